@@ -46,19 +46,22 @@ class Cells:
         parts = np.array_split(points, len(points) // _POINTS_PER_PRODUCT + 1)
         return np.concatenate([(part @ self.centres.T).argmax(axis=1) for part in parts])
 
-    def by_nearness(self, points: np.ndarray) -> np.ndarray:
-        """For each point all cells, its own first."""
-        return np.argsort(-points @ self.centres.T, axis=1, kind="stable")
+    def worth_visiting(
+        self, points: np.ndarray, home: np.ndarray, floor: np.ndarray, limit: np.ndarray
+    ) -> np.ndarray:
+        """Per point, which other cells of its ``limit`` nearest could hold a cosine of ``floor``.
 
-    def ceilings(self, points: np.ndarray, home: np.ndarray) -> np.ndarray:
-        """For each point and cell, the highest cosine that anything in that cell can have with it.
-
-        All of another cell lies beyond the plane halfway between its centre and the home centre.
+        All of another cell lies beyond the plane halfway between its centre and the home centre,
+        and the point's distance from that plane caps the cosine.
         """
+        own = np.arange(len(points))
         nearness = points @ self.centres.T
-        lead = np.take_along_axis(nearness, home[:, None], axis=1) - nearness
+        lead = nearness[own, home][:, None] - nearness
         apart = np.sqrt(2 + 1e-9 - 2 * self.centres[home] @ self.centres.T)
-        return np.sqrt(1 - np.clip(lead / apart, 0, 1) ** 2)
+        worth = np.sqrt(1 - np.clip(lead / apart, 0, 1) ** 2) >= floor[:, None] - 1e-6
+        worth &= nearness >= np.sort(nearness, axis=1)[own, -limit][:, None]
+        worth[own, home] = False
+        return worth
 
     def visits_for(self, recall: float, points: np.ndarray, groups: np.ndarray) -> int:
         """How many of its nearest cells a point must visit to meet its nearest neighbour.
@@ -67,7 +70,7 @@ class Cells:
         are farther apart than in the full data, so it errs on the side of more cells.
         """
         homes, needed = self.home(points), []
-        for trial, order in enumerate(self.by_nearness(points[:_TRIAL_POINTS])):
+        for trial, order in enumerate(np.argsort(-points[:_TRIAL_POINTS] @ self.centres.T, axis=1)):
             cosines = np.where(groups == groups[trial], points @ points[trial], -2)
             cosines[trial] = -3
             needed.append(np.flatnonzero(order == homes[cosines.argmax()])[0] + 1)

@@ -100,14 +100,15 @@ def _tails(sets: DataFrame) -> DataFrame:
 
 
 def _by_sorting(search: TopSearch, entries: Snapshot) -> DataFrame:
-    minima = [
-        f"array_min(transform(items, item -> xxhash64(sorting, {n}, item))) AS minimum{n}"
-        for n in range(_HASHES_PER_SORTING)
-    ]
-    copies = entries.frame.selectExpr("*", f"explode(sequence(1, {_SORTINGS})) AS sorting")
-    signed = materialize(copies.selectExpr("id", "size", "items", "sorting", *minima))
-    order = ["sorting", *signed.columns[-_HASHES_PER_SORTING:], "id"]
-    tasks = task_count(signed.sparkSession, entries.rows * _SORTINGS, _SETS_PER_TASK)
+    tasks = task_count(entries.frame.sparkSession, entries.rows * _SORTINGS, _SETS_PER_TASK)
+    sets = entries.frame.select("id", "size", "items").repartition(tasks, "id")
+    hashes = "sort_array(transform(items, item -> hash(sorting, item)))"
+    signed = materialize(
+        sets.selectExpr("*", f"explode(sequence(1, {_SORTINGS})) AS sorting")
+        .selectExpr("*", f"slice({hashes}, 1, {_HASHES_PER_SORTING}) AS signature")
+        .selectExpr("*", "shiftleft(bigint(sorting), 33) + signature[0] AS lead")
+    )
+    order = ["lead", "signature", "id"]
     ranges = signed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     # Any shared item scores far above this floor, so only disjoint sets fall below it.
     runs = ranges.selectExpr("id", "size", "items", "1E-9 AS floor")

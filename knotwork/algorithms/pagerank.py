@@ -5,55 +5,69 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.operators.groups import with_group_totals
-from knotwork.operators.projection import endpoints, weighted_pairs
-from knotwork.runtime import snapshot
+from knotwork.graph import Graph
+from knotwork.operators.groups import lookup
+from knotwork.operators.projection import weighted_pairs
+from knotwork.runtime import snapshot, task_edges
 
 DAMPING = 0.85
 UPDATES = 20
 # Updates in one plan share a single shuffle of the edges; longer plans take longer to optimize.
-_UPDATES_PER_SNAPSHOT = 5
-
-
-def base_score(damping: float = DAMPING) -> float:
-    """The score of a node that no edge leads to: ``1 - damping``, free of rounding noise."""
-    return round(1 - damping, 15)
+_UPDATES_PER_SNAPSHOT = 7
 
 
 def pagerank(
-    edges: DataFrame,
-    *,
-    weight: str | None = None,
-    damping: float = DAMPING,
-    updates: int = UPDATES,
+    graph: Graph, *, weight: str | None = None, damping: float = DAMPING, updates: int = UPDATES
 ) -> DataFrame:
-    """``id, score`` for every node at an edge.
+    """The graph's nodes with a ``score``.
 
     Scores start at ``1 - damping``. Each update sets them to that plus ``damping`` times the
     inflow, where a node divides its score among its outgoing edges by ``weight``, or evenly.
     Parallel edges and self-loops count, sinks pass nothing on, and nothing is normalized.
     """
-    if not 0 <= damping < 1:
-        raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    base = f"{base_score(damping)!r}D"
-    pairs = snapshot(weighted_pairs(edges, weight))
-    flows = with_group_totals(pairs.frame, "src", outflow=F.sum("weight"))
-    # A loop that carries nothing keeps each node in the result without a second join.
-    shares = snapshot(
-        flows.selectExpr("src", "dst", "weight / outflow AS share").unionByName(
-            endpoints(pairs.frame).selectExpr("id AS src", "id AS dst", "0D AS share")
-        )
-    )
-    pairs.release()
+    if not 0 <= damping < 1 or updates < 1:
+        raise ValueError("damping must be at least 0 and below 1, and updates at least 1")
+    base = round(1.0 - damping, 15)
+    flows = snapshot(_flows(weighted_pairs(graph.edges, weight), base), widest=F.max("fan_out"))
+    arcs = flows.frame.drop("fan_out")
+    # A plain join keeps the scores where the last update left them, but cannot split a hub.
+    hub_free = (flows.metrics["widest"] or 0) <= task_edges(arcs.sparkSession)
 
-    updated = F.expr(f"{base} + {damping!r}D * sum(share * score)")
-    scores = shares.frame.where("share = 0 AND src = dst").selectExpr("src", f"{base} AS score")
-    state = None
-    for done in range(1, updates + 1):
-        scores = shares.frame.join(scores, "src").groupBy("dst").agg(updated).toDF("src", "score")
+    updated = F.expr(f"{base!r}D + {damping!r}D * sum(share * score + steady)")
+    sent, state = arcs.withColumn("score", F.lit(base)), None
+    for done in range(1, updates):
+        scores = sent.groupBy("dst").agg(updated).toDF("src", "score")
         if done % _UPDATES_PER_SNAPSHOT == 0:
             earlier, state = state, snapshot(scores)
             scores = state.frame
             if earlier:
                 earlier.release()
-    return scores.toDF("id", "score")
+        sent = arcs.join(scores, "src") if hub_free else lookup(arcs, scores, "src")
+    scores = sent.groupBy("dst").agg(updated).toDF("id", "score")
+    return graph.with_results(scores).nodes.fillna(base, ["score"])
+
+
+def _flows(pairs: DataFrame, base: float) -> DataFrame:
+    """``src, dst``, the ``share`` of the source's score that moves, and a ``steady`` extra inflow.
+
+    A node that no edge leads to keeps the base score for good. Its edges become loops on their
+    targets that carry a steady inflow, so the updates deal only with scores that change.
+    """
+    ends = pairs.selectExpr("stack(2, src, weight, dst, NULL) AS (src, outgoing)")
+    sources = ends.groupBy("src").agg(
+        F.expr("sum(outgoing) AS outflow"),
+        F.expr("count(outgoing) AS fan_out"),
+        F.expr("count(*) > count(outgoing) AS fed"),
+    )
+    parts = lookup(pairs, sources, "src").selectExpr(
+        "if(fed, src, dst) AS src",
+        "dst",
+        "if(fed, weight / outflow, 0D) AS share",
+        f"if(fed, 0D, {base!r}D * weight / outflow) AS steady",
+        "fan_out",
+    )
+    return parts.groupBy("src", "dst").agg(
+        F.expr("sum(share) AS share"),
+        F.expr("sum(steady) AS steady"),
+        F.expr("max(fan_out) AS fan_out"),
+    )

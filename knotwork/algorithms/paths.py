@@ -129,8 +129,9 @@ def _prepare_search(
     edges: DataFrame, targets: DataFrame
 ) -> tuple[Pieces, DataFrame, DataFrame | None]:
     """The backward arcs, the small ones marked ``from_target``, and the large ones' targets."""
-    pieces = split_by_component(reverse(simple_edges(edges)))
     marks = targets.selectExpr("id AS src", "true AS from_target")
+    # A path ends at the first target it meets, so edges that leave one are of no use.
+    pieces = split_by_component(reverse(simple_edges(lookup(edges, marks, "src", "left_anti"))))
     marked = pieces.small.join(marks, "src", "left").fillna(False, ["from_target"])
     if pieces.large is None:
         return pieces, marked, None

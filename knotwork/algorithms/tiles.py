@@ -22,8 +22,8 @@ from knotwork.operators.groups import lookup, top_per_group
 from knotwork.runtime import task_count
 
 TILE_ROWS = 2048
-_PROBE_SHARE = 4
 _ENTRIES_PER_TASK = 100_000
+_STRETCHES_PER_MATCH = 3
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,11 @@ class Scorer:
         """``src, dst, similarity``, down to each probe's ``floor``."""
         scores = self.similarity(probes, indexed)
         keep = min(self.keep, indexed.num_rows)
-        last = np.partition(scores, -keep, axis=1)[:, -keep]
+        # The best scores of separate stretches of a row belong to different matches. So the
+        # keep-th of them is a bar that enough matches clear, found without sorting the row.
+        stride = max(1, indexed.num_rows // (_STRETCHES_PER_MATCH * keep))
+        peaks = np.maximum.reduceat(scores, np.arange(0, indexed.num_rows, stride), axis=1)
+        last = np.partition(peaks, -keep, axis=1)[:, -keep]
         bar = np.maximum(last, probes["floor"].to_numpy()) - 2 / 10**self.decimals
         row, column = np.divmod(np.flatnonzero(scores >= bar[:, None]), indexed.num_rows)
         value, by_id = scores[row, column], dense_ranks(indexed["id"])[column]
@@ -98,9 +102,8 @@ class TopSearch:
         sides = probes.selectExpr(*columns, "true AS probe", "floor").unionByName(
             indexed.selectExpr(*columns, "false AS probe", "0D AS floor")
         )
-        probe_rows = max(1, self.tile_rows // _PROBE_SHARE)
         grids = sides.groupBy(*bucket).agg(
-            F.expr(f"ceil(count_if(probe) / {probe_rows}) AS high"),
+            F.expr(f"ceil(count_if(probe) / {self.tile_rows}) AS high"),
             F.expr(f"ceil(count_if(NOT probe) / {self.tile_rows}) AS wide"),
         )
         # A probe goes to every tile of one row of the grid, an indexed row to one column.

@@ -1,14 +1,16 @@
-"""Consecutive numbers for the rows of a table, without sorting it in one task."""
+"""Giving nodes 64-bit ids, without sorting them in one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.runtime import materialize
+from knotwork.graph import Graph
+from knotwork.operators.groups import lookup
+from knotwork.runtime import materialize, snapshot
 
 # monotonically_increasing_id() keeps the partition above these bits and the row in them.
 _ROW_BITS = 33
@@ -28,3 +30,32 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0
     firsts = ", ".join(f"{first}L" for first in accumulate(earlier_sizes, initial=start))
     number = F.expr(f"array({firsts})[{part}] + (_place & {2**_ROW_BITS - 1})")
     return placed.withColumn(name, number).drop("_place")
+
+
+def merge_id_spaces(edges: DataFrame, labels: Sequence[str]) -> Graph:
+    """One graph from edges between kinds of node that are numbered separately.
+
+    ``edges`` names each end by one of ``labels`` and a number: ``src_label, src, dst_label, dst``.
+    The nodes at their ends become ``id, labels, label, number``, with ids that sort by label and
+    then by number. The labels' ranges are laid end to end if they fit in 64 bits, which needs no
+    join; otherwise the nodes are numbered afresh.
+    """
+    held = snapshot(edges, low=F.expr("min(least(src, dst))"), top=F.expr("max(greatest(src, dst))"))
+    low, edges = held.metrics["low"] or 0, held.frame
+    span = (held.metrics["top"] or 0) - low + 1
+    ends = edges.selectExpr("stack(2, src_label, src, dst_label, dst) AS (label, number)").distinct()
+    if span * len(labels) < 2**63:
+        starts = " ".join(f"WHEN '{name}' THEN {n * span}L" for n, name in enumerate(sorted(labels)))
+
+        def placed(label: str, number: str) -> Column:
+            return F.expr(f"CASE {label} {starts} END + ({number} - ({low}L))")
+
+        nodes = materialize(ends.withColumn("id", placed("label", "number")))
+        edges = edges.withColumns({end: placed(f"{end}_label", end) for end in ("src", "dst")})
+    else:
+        nodes = number_rows(ends, ["label", "number"], "id")
+        for end in ("src", "dst"):
+            found = lookup(edges, nodes.toDF(f"{end}_label", end, "id"), [f"{end}_label", end])
+            edges = found.withColumn(end, F.col("id")).drop("id")
+    nodes = nodes.selectExpr("id", "array(label) AS labels", "label", "number")
+    return Graph(nodes, edges.drop("src_label", "dst_label"))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.operators.groups import lookup
+from knotwork.operators.projection import edges_touching, endpoints
+from knotwork.runtime import materialize, snapshot
 
-_ENDS_PRESENT = "src IS NOT NULL AND dst IS NOT NULL"
+MAX_PACKED_NEIGHBORS = 2048
 
 
 def _at(nodes: DataFrame, end: str) -> DataFrame:
@@ -52,33 +56,77 @@ def hubs(edges: DataFrame, max_in_degree: int) -> DataFrame:
 def shared_neighbor_pairs(edges: DataFrame, all_edges: DataFrame, max_in_degree: int) -> DataFrame:
     """``src < dst`` and ``neighbor``, for each rarely used node that both point to in ``edges``.
 
-    A node is rarely used if at most ``max_in_degree`` of ``all_edges`` lead to it. Hubs go before
-    the self-join, so the pairs per node are bounded by that limit and not by the data.
+    A node is rarely used if at most ``max_in_degree`` of ``all_edges`` lead to it. Hubs go first,
+    so the pairs per node are bounded by that limit and not by the data.
     """
-    ends = edges.where(_ENDS_PRESENT).select("src", "dst")
-    rare = lookup(ends, hubs(all_edges, max_in_degree), "dst", "left_anti")
-    # One shuffle on the neighbour serves both the deduplication and the self-join.
-    held = rare.repartition("dst").distinct()
-    pairs = held.toDF("src", "neighbor").join(held.toDF("dst", "neighbor"), "neighbor")
-    return pairs.where("src < dst").select("src", "dst", "neighbor")
+    rare = lookup(edges.select("src", "dst"), hubs(all_edges, max_in_degree), "dst", "left_anti")
+    users = rare.groupBy(F.col("dst").alias("neighbor")).agg(F.expr("collect_set(src) AS users"))
+    pairs = (
+        users.where("size(users) > 1")
+        .selectExpr("explode(users) AS src", "users", "neighbor")
+        .selectExpr("src", "explode(users) AS dst", "neighbor")
+    )
+    return pairs.where("src < dst")
+
 
+def count_common_neighbors(
+    pairs: DataFrame,
+    edges: DataFrame,
+    kinds: Mapping[str, Sequence[str]],
+    max_packed: int = MAX_PACKED_NEIGHBORS,
+) -> DataFrame:
+    """For distinct rows with a ``src`` and a ``dst``: the distinct nodes that both point to.
 
-def common_neighbors(pairs: DataFrame, edges: DataFrame, alike: Sequence[str] = ()) -> DataFrame:
-    """For distinct ``src, dst`` pairs: one row per ``neighbor`` that both point to, hubs included.
+    ``kinds`` maps a column name to the edge types that it counts; ``<name>_either`` counts the
+    nodes that at least one of the two points to. Pairs with nothing in common are left out.
 
-    The two edges must agree in the columns ``alike``. Each pair walks its smaller neighbour set and
-    probes the larger, so neither a busy account nor a popular neighbour multiplies rows. Rows also
-    carry the two sets' sizes, ``src_degree`` and ``dst_degree``, and the number of ``parallel``
-    edges walked.
+    Work follows the pairs, so a popular neighbour costs no more than any other. A node's
+    neighbours travel as one array if it has at most ``max_packed`` edges. The pairs of busier
+    nodes are counted by joins instead.
     """
-    held = edges.where(_ENDS_PRESENT).groupBy("src", "dst", *alike).count()
-    degrees = held.groupBy("src").count().toDF("id", "degree")
-    sized = expand(degrees, pairs, degrees)
-    oriented = sized.selectExpr(
+    tests = {name: F.col("type").isin(*types) for name, types in kinds.items()}
+    edges = edges.where(reduce(or_, tests.values())).select("src", "dst", "type")
+    busy = snapshot(edges.groupBy("src").count().where(f"count > {max_packed}").select("src"))
+    if not busy.rows:
+        return _intersect_arrays(pairs, edges, tests)
+    pairs = materialize(pairs)
+    ordinary = _intersect_arrays(pairs, lookup(edges, busy.frame, "src", "left_anti"), tests)
+    others = _intersect_by_joins(edges_touching(pairs, busy.frame.toDF("id")), edges, tests)
+    return ordinary.unionByName(others)
+
+
+def _intersect_arrays(pairs: DataFrame, edges: DataFrame, tests: dict[str, Column]) -> DataFrame:
+    """Pairs with an end that has no ``edges`` drop out."""
+    lists = [F.collect_set(F.when(test, F.col("dst"))).alias(name) for name, test in tests.items()]
+    packed = edges.groupBy(F.col("src").alias("id")).agg(*lists)
+    counts = []
+    for name in tests:
+        common = f"bigint(size(array_intersect(src_{name}, dst_{name})))"
+        either = f"size(src_{name}) + size(dst_{name}) - {common}"
+        counts += [f"{common} AS {name}", f"{either} AS {name}_either"]
+    counted = expand(packed, pairs, packed).selectExpr(*pairs.columns, *counts)
+    return counted.where(" OR ".join(f"{name} > 0" for name in tests))
+
+
+def _intersect_by_joins(pairs: DataFrame, edges: DataFrame, tests: dict[str, Column]) -> DataFrame:
+    """Each pair walks its smaller set of neighbours and looks them up in the larger."""
+    pairs = materialize(pairs)
+    held = materialize(
+        lookup(edges, endpoints(pairs).toDF("src"), "src", "left_semi")
+        .groupBy("src", "dst")
+        .agg(F.struct(*(F.bool_or(test).alias(name) for name, test in tests.items())).alias("by"))
+    )
+    sizes = [F.expr(f"count_if(by.{name}) AS {name}") for name in tests]
+    degrees = held.groupBy(F.col("src").alias("id")).agg(F.expr("count(*) AS degree"), *sizes)
+    oriented = expand(degrees, pairs, degrees).selectExpr(
         "*",
         "if(src_degree <= dst_degree, src, dst) AS walker",
-        "if(src_degree <= dst_degree, dst, src) AS probed",
+        "if(src_degree <= dst_degree, dst, src) AS other",
     )
-    walked = lookup(oriented, held.toDF("walker", "neighbor", *alike, "parallel"), "walker")
-    probe = ["probed", "neighbor", *alike]
-    return lookup(walked, held.toDF(*probe, "count"), probe, "left_semi").drop("walker", "probed")
+    walked = lookup(oriented, held.toDF("walker", "neighbor", "walker_by"), "walker")
+    met = lookup(walked, held.toDF("other", "neighbor", "other_by"), ["other", "neighbor"])
+    counts = []
+    for name in tests:
+        common = f"count_if(walker_by.{name} AND other_by.{name})"
+        counts += [f"{common} AS {name}", f"max(src_{name} + dst_{name}) - {common} {name}_either"]
+    return met.groupBy(pairs.columns).agg(*map(F.expr, counts))

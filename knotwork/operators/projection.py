@@ -97,9 +97,9 @@ def project_links(graph: Graph, label: str, *types: str) -> Graph:
     return construct(nodes, low_to_high(edges))
 
 
-def project_property(graph: Graph, name: str) -> Graph:
-    """The nodes that have the property ``name``, carrying it and their labels, and their edges."""
-    nodes = graph.nodes.where(F.col(name).isNotNull()).select("id", "labels", name)
+def project_property(graph: Graph, name: str, *also: str) -> Graph:
+    """The subgraph of the nodes that have the property ``name``, with it, labels and ``also``."""
+    nodes = graph.nodes.where(F.col(name).isNotNull()).select("id", "labels", name, *also)
     return construct(nodes, graph.edges.select("src", "dst"))
 
 

@@ -14,10 +14,13 @@ from knotwork.graph import Graph
 from knotwork.operators import patterns, profile
 from knotwork.operators.frames import report_frame
 from knotwork.operators.groups import lookup, with_group_totals
-from knotwork.operators.projection import both_ways, construct, project_property
+from knotwork.operators.projection import both_ways, construct, from_edges, project_property
 from knotwork.plans.payments.flows import AMOUNT, exchange_totals
 from knotwork.plans.payments.links import DEFAULT_RULES
 from knotwork.plans.payments.model import (
+    ADDRESS,
+    CARD,
+    DEVICE,
     FLAG,
     IDENTIFIERS,
     TRANSFER,
@@ -28,6 +31,7 @@ from knotwork.plans.payments.model import (
     read_nodes,
     users,
 )
+from knotwork.runtime import materialize
 from knotwork.sources.store import NODES, Store
 
 
@@ -44,11 +48,10 @@ def graph_edge_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def graph_hub_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nodes too widely used to serve as evidence, with who uses them and how."""
     edges = read_edges(spark, data_dir)
-    by_type = edges.groupBy("dst", "type").count()
-    hubs = patterns.hubs(edges, DEFAULT_RULES.max_in_degree)
-    sources = lookup(edges, hubs, "dst").groupBy("dst", "in_degree").agg(F.count_distinct("src"))
-    types = lookup(by_type, hubs, "dst").groupBy("dst").agg(F.sort_array(F.collect_list("type")))
-    return sources.join(types, "dst").toDF("node_id", "in_degree", "source_count", "rel_types")
+    hubs = materialize(patterns.hubs(edges, DEFAULT_RULES.max_in_degree))
+    uses = lookup(edges, hubs, "dst").groupBy("dst", "in_degree")
+    described = uses.agg(F.count_distinct("src"), F.sort_array(F.collect_set("type")))
+    return described.toDF("node_id", "in_degree", "source_count", "rel_types")
 
 
 def graph_expand_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,11 +94,9 @@ def graph_shared_neighbor_pairs(spark: SparkSession, data_dir: str) -> DataFrame
 def graph_pair_common_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cards, devices and addresses that each sender has in common with a receiver."""
     pairs = read_edges(spark, data_dir, TRANSFER).where("src != dst").select("src", "dst")
-    held = read_edges(spark, data_dir, *IDENTIFIERS)
-    shared = patterns.common_neighbors(pairs.distinct(), held, alike=["type"])
-    counts = [F.count_if(F.col("type") == kind) for kind in IDENTIFIERS]
-    counted = shared.groupBy("src", "dst").agg(*counts)
-    return counted.toDF("src_id", "dst_id", "shared_cards", "shared_devices", "shared_ips")
+    kinds = {"shared_cards": [CARD], "shared_devices": [DEVICE], "shared_ips": [ADDRESS]}
+    counted = patterns.count_common_neighbors(pairs.distinct(), read_edges(spark, data_dir), kinds)
+    return as_export(counted.select("src", "dst", *kinds))
 
 
 def identifier_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,7 +166,7 @@ def transfer_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transfer_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     """The importance of every account in the transfer network."""
-    return as_export(pagerank(read_edges(spark, data_dir, TRANSFER)))
+    return as_export(pagerank(from_edges(read_edges(spark, data_dir, TRANSFER))))
 
 
 def transfer_communities(spark: SparkSession, data_dir: str) -> DataFrame:

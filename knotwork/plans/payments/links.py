@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from knotwork.graph import Graph
 from knotwork.operators.groups import lookup, top_per_group
 from knotwork.operators.merge import new_rows
-from knotwork.operators.patterns import common_neighbors, shared_neighbor_pairs
+from knotwork.operators.patterns import count_common_neighbors, shared_neighbor_pairs
 from knotwork.operators.projection import both_ways, edges_touching
 from knotwork.plans.payments.model import (
     CARD,
@@ -50,29 +50,31 @@ def shared_card_links(graph: Graph, around: DataFrame | None = None) -> DataFram
     The card must be reached through two different edges, so paying oneself counts only for a card
     held twice. ``around`` restricts the work to links with an end among its ``id`` values.
     """
-    pairs = _from_users(graph, graph.typed(TRANSFER).select("src", "dst").distinct(), around)
-    cards = common_neighbors(pairs, graph.typed(CARD)).where("src != dst OR parallel > 1")
-    return cards.groupBy("src", "dst").agg(F.expr("count(*) AS shared"))
+    pairs = _from_users(graph, _paying_pairs(graph).distinct(), around)
+    counted = count_common_neighbors(pairs, graph.edges, {"shared": [CARD]})
+    return counted.select("src", "dst", "shared").unionByName(_self_links(graph, around))
 
 
-def shared_id_links(
-    graph: Graph, rules: LinkRules = DEFAULT_RULES, around: DataFrame | None = None
-) -> DataFrame:
+def shared_id_links(graph: Graph, rules: LinkRules = DEFAULT_RULES) -> DataFrame:
     """``src < dst, shared``: a user and an account with that many identifiers in common."""
-    close = shared_neighbor_pairs(graph.typed(*rules.personal), graph.edges, rules.max_in_degree)
-    pairs = _from_users(graph, close.select("src", "dst").distinct(), around)
-    shared = common_neighbors(pairs, graph.typed(*rules.identifiers))
-    counted = shared.groupBy("src", "dst").agg(F.expr("count(*) AS shared"))
-    return counted.where(f"shared >= {rules.min_shared}")
+    pairs = _from_users(graph, _close_pairs(graph, rules).distinct())
+    counted = count_common_neighbors(pairs, graph.edges, {"shared": rules.identifiers})
+    return counted.where(f"shared >= {rules.min_shared}").select("src", "dst", "shared")
 
 
 def identity_links(
     graph: Graph, rules: LinkRules = DEFAULT_RULES, around: DataFrame | None = None
 ) -> DataFrame:
-    """``src, dst, type``: the links of both kinds, as edges."""
-    by_card = shared_card_links(graph, around).withColumn("type", F.lit(SHARED_CARD_LINK))
-    by_ids = shared_id_links(graph, rules, around).withColumn("type", F.lit(SHARED_IDS_LINK))
-    return by_card.unionByName(by_ids).drop("shared")
+    """``src, dst, type``: the links of both kinds as edges, checked in one pass."""
+    by_card = f"'{SHARED_CARD_LINK}' AS type"
+    paying = _paying_pairs(graph).selectExpr("*", by_card)
+    close = _close_pairs(graph, rules).selectExpr("*", f"'{SHARED_IDS_LINK}' AS type")
+    candidates = _from_users(graph, paying.unionByName(close).distinct(), around)
+    kinds = {"identifiers": rules.identifiers, "cards": [CARD]}
+    holds = f"if(type = '{SHARED_CARD_LINK}', cards > 0, identifiers >= {rules.min_shared})"
+    links = count_common_neighbors(candidates, graph.edges, kinds).where(holds)
+    loops = _self_links(graph, around).selectExpr("src", "dst", by_card)
+    return links.select(loops.columns).unionByName(loops)
 
 
 def merge_links(store: Store, name: str, links: DataFrame) -> DataFrame:
@@ -110,13 +112,31 @@ def likely_duplicates(graph: Graph, k: int = 10, rules: LinkRules = DEFAULT_RULE
     """
     held = _from_users(graph, graph.typed(*rules.identifiers))
     close = shared_neighbor_pairs(held, graph.edges, rules.max_in_degree)
-    shared = common_neighbors(close.select("src", "dst").distinct(), held)
-    jaccard = F.expr("count(*) / (max(src_degree + dst_degree) - count(*)) AS similarity")
-    scored = both_ways(shared.groupBy("src", "dst").agg(jaccard))
+    pairs = close.select("src", "dst").distinct()
+    counted = count_common_neighbors(pairs, graph.edges, {"shared": rules.identifiers})
+    scored = both_ways(counted.selectExpr("src", "dst", "shared / shared_either AS similarity"))
     best = top_per_group(scored, ["src"], [F.desc("similarity"), "dst"], k)
     return best.select("src", "rank", "dst", "similarity")
 
 
+def _paying_pairs(graph: Graph) -> DataFrame:
+    return graph.typed(TRANSFER).where("src != dst").select("src", "dst")
+
+
+def _close_pairs(graph: Graph, rules: LinkRules) -> DataFrame:
+    personal = graph.typed(*rules.personal)
+    return shared_neighbor_pairs(personal, graph.edges, rules.max_in_degree).select("src", "dst")
+
+
+def _self_links(graph: Graph, around: DataFrame | None) -> DataFrame:
+    """Users who paid themselves, with the number of cards that they hold twice."""
+    doubled = graph.typed(CARD).groupBy("src", "dst").count().where("count > 1")
+    holders = doubled.groupBy("src").agg(F.expr("count(*) AS shared"))
+    payers = _from_users(graph, graph.typed(TRANSFER).where("src = dst"), around)
+    linked = holders.join(payers.select("src").distinct(), "src")
+    return linked.selectExpr("src", "src AS dst", "shared")
+
+
 def _from_users(graph: Graph, edges: DataFrame, around: DataFrame | None = None) -> DataFrame:
     edges = edges if around is None else edges_touching(edges, around)
     return lookup(edges, graph.labelled(USER).selectExpr("id AS src"), "src", "left_semi")

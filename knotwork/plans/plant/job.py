@@ -34,47 +34,42 @@ def assess_plant_risk(spark: SparkSession, input_dir: str, output_dir: str) -> S
     store = Store(spark, output_dir)
     machines, feeds, logs = read_tables(spark, input_dir, *model.WORKFLOW_TABLES)
     with snapshot_scope(spark):
-        saved = save_workflow(store, model.workflow_edges(machines, feeds, logs))
-        graph = Graph(saved.nodes, structure.workflow(saved.edges).edges)
+        saved = store.save_graph(PROJECTION, model.full_workflow(machines, feeds, logs))
+        merged = saved.edges.groupBy("src", "dst", "type").agg(F.count("*").alias(model.PARALLEL))
+        graph = Graph(saved.nodes, materialize(merged))
         members, loops, scores, embedded = run_together(
             spark,
             lambda: structure.subsystems(graph),
-            lambda: store.write("rework_loops", structure.rework_loops(structure.flow_of(graph))),
-            lambda: structure.criticality(graph),
+            lambda: materialize(structure.loop_members(graph)),
+            lambda: materialize(structure.criticality(graph)),
             lambda: _embed_and_match(store, saved, graph),
         )
-        looped = loops.select(model.node_id(MACHINE, "machine_id").alias("id"), "scc")
-        own_loop = F.expr(f"if({structure.IS_MACHINE}, coalesce(scc, id.number), NULL)")
-        results = (
-            members.join(looped, "id", "left")
-            .withColumn("scc", own_loop)
-            .join(scores.withColumnRenamed("score", "pagerank"), "id")
-            .join(embedded, "id")
+        assessed = (
+            members.join(loops.select("id", "scc"), "id", "left")
+            .withColumn("scc", F.expr(f"if({model.IS_MACHINE}, coalesce(scc, number), NULL)"))
+            .join(scores.selectExpr("id", "score AS pagerank"), "id")
+            .join(embedded.select("id", "embedding"), "id")
         )
+        looped = loops.join(graph.nodes, "id")
         store.write_all(
-            assessed_nodes=with_idle_machines(saved, machines).with_results(results).nodes,
+            assessed_nodes=with_idle_machines(assessed, machines),
             largest_subsystems=structure.largest_subsystems(members),
+            rework_loops=looped.selectExpr("number AS machine_id", "scc", "size AS loop_size"),
             critical_machines=structure.most_critical(scores),
         )
     return store
 
 
-def save_workflow(store: Store, edges: DataFrame) -> Graph:
-    """Replace the saved projection of all feeds and readings; nodes without edges are left out."""
-    return store.save_graph(PROJECTION, model.labelled_graph(materialize(edges)))
-
-
-def with_idle_machines(graph: Graph, machines: DataFrame) -> Graph:
-    """The graph with every listed machine as a node, even those without an edge."""
-    listed = machines.select(model.node_id(MACHINE, "machine_id").alias("id"))
-    ids = graph.nodes.select("id").unionByName(listed).distinct()
-    return Graph(ids.selectExpr("id", "array(id.label) AS labels"), graph.edges)
+def with_idle_machines(nodes: DataFrame, machines: DataFrame) -> DataFrame:
+    """The nodes by label and number, and with null results each listed machine without an edge."""
+    listed = machines.selectExpr(f"'{MACHINE}' AS label", "machine_id AS number").distinct()
+    return nodes.drop("id", "labels").join(listed, list(model.NODE_KEY), "full")
 
 
 def _embed_and_match(store: Store, saved: Graph, graph: Graph) -> DataFrame:
     """Return the embeddings, after saving the projection that carries them and the twins."""
     embedded = roles.embeddings(graph)
-    projection = project_property(saved.with_results(embedded), "embedding")
+    projection = project_property(saved.with_results(embedded), "embedding", *model.NODE_KEY)
     carriers = store.save_graph(EMBEDDED_PROJECTION, projection).nodes
     peers = store.write("twins", roles.twins(carriers))
     store.write("closest_pairs", roles.closest_pairs(peers))

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.functions.times import iso_instant
-from knotwork.operators.frames import report_frame, union_all
+from knotwork.graph import Graph
+from knotwork.operators.frames import report_frame
 from knotwork.operators.merge import new_rows, upsert
 from knotwork.operators.profile import rejected_edges
 from knotwork.plans.plant import model
 from knotwork.plans.plant.model import FEEDS_INTO, LOGS, MACHINE, SENSOR
-from knotwork.runtime import materialize, snapshot_scope
+from knotwork.runtime import materialize, run_together, snapshot_scope
 from knotwork.sources.csv import MALFORMED, read_csv_text
 from knotwork.sources.store import NODES, Changes, Store
 from knotwork.sources.tables import read_table, read_tables
@@ -21,8 +22,8 @@ from knotwork.sources.tables import read_table, read_tables
 INPUT_TABLES = ("machines", "sensors", "machine_feeds", "sensor_logs")
 
 GRAPH = "plant"
-FEED_EDGES = "edges_feeds"
-READING_EDGES = "edges_readings"
+FEED_EDGES = "feed_edges"
+READING_EDGES = "reading_edges"
 REJECTED_FEEDS = "rejected_feeds"
 REJECTED_READINGS = "rejected_readings"
 
@@ -36,7 +37,10 @@ _NODE_PROPERTIES = (*model.MACHINE_PROPERTIES, "sensor_type")
 
 @dataclass(frozen=True)
 class StoredPlant:
-    """A plant graph in a store: what it holds, and the changes that merge a delivery into it."""
+    """A plant graph in a store: what it holds, and the changes that merge a delivery into it.
+
+    Each edge type has a table of its own, so rewriting the feeds leaves the readings alone.
+    """
 
     store: Store
     name: str = GRAPH
@@ -47,16 +51,19 @@ class StoredPlant:
 
     def upsert_feeds(self, feeds: DataFrame, numbers: DataFrame) -> Changes:
         """Apply the feed writes between known machine ``numbers``; a pair's last write wins."""
-        writes = model.feed_edges(model.production_flow(feeds, numbers))
+        writes = model.production_flow(feeds, numbers)
         flow = upsert(self._stored(FEED_EDGES, writes), writes, ["src", "dst"], "write_seq")
         return Changes(replace={FEED_EDGES: flow})
 
     def merge_readings(self, logs: DataFrame) -> Changes:
         """Insert the complete readings that are new, and a bare node for each unknown end."""
-        complete = model.reading_edges(logs.where(model.COMPLETE_READING))
-        ends = _records(model.labelled_graph(complete).nodes, listed=False)
+        complete = logs.where(model.COMPLETE_READING).select(*model.READING_COLUMNS)
+        both = f"stack(2, '{SENSOR}', src_sensor_id, '{MACHINE}', dst_machine_id) AS (label, number)"
+        pairs = complete.drop(*model.READING_PROPERTIES).distinct()
+        ends = _records(pairs.selectExpr(both), listed=False)
         edges = new_rows(complete, self._stored(READING_EDGES, complete))
-        nodes = new_rows(ends, self._stored(NODES, ends), ["id"])
+        unknown = new_rows(ends.select(*model.NODE_KEY), self._stored(NODES, ends))
+        nodes = _records(unknown, listed=False)
         return Changes(append={READING_EDGES: edges, NODES: nodes})
 
     def commit(self, changes: Changes) -> dict[str, int]:
@@ -65,23 +72,25 @@ class StoredPlant:
 
     def listed(self, label: str) -> DataFrame:
         """As ``id``, the numbers of the nodes that a listing and not only a reading names."""
-        nodes = self._stored(NODES).where(f"listed AND id.label = '{label}'")
-        return nodes.selectExpr("id.number AS id").distinct()
+        nodes = self._stored(NODES).where(f"listed AND label = '{label}'")
+        return nodes.selectExpr("number AS id").distinct()
 
     def feeds(self) -> DataFrame:
         """The production flow, under the column names of a delivery."""
         return self._stored(FEED_EDGES).selectExpr(
-            "src.number AS src_machine_id",
-            "dst.number AS dst_machine_id",
+            "src AS src_machine_id",
+            "dst AS dst_machine_id",
             "throughput_rate",
             "write_seq AS last_write_seq",
         )
 
     def readings(self) -> DataFrame:
         """The readings, under the column names of a delivery."""
-        return self._stored(READING_EDGES).selectExpr(
-            "src.number AS src_sensor_id", "dst.number AS dst_machine_id", *model.READING_PROPERTIES
-        )
+        return self._stored(READING_EDGES)
+
+    def graph(self) -> Graph:
+        """The stored feeds and readings as one graph, with their properties."""
+        return model.plant_graph(self._stored(FEED_EDGES), self.readings())
 
     def _stored(self, table: str, like: DataFrame | None = None) -> DataFrame:
         return self.store.read(self.name, table, like=like)
@@ -89,12 +98,14 @@ class StoredPlant:
 
 def machine_records(machines: DataFrame) -> DataFrame:
     """Machine listings as node records."""
-    return _records(machines.withColumn("id", model.node_id(MACHINE, "machine_id")), listed=True)
+    keyed = machines.selectExpr("*", f"'{MACHINE}' AS label", "machine_id AS number")
+    return _records(keyed, listed=True)
 
 
 def sensor_records(sensors: DataFrame) -> DataFrame:
     """Sensor listings as node records."""
-    return _records(sensors.withColumn("id", model.node_id(SENSOR, "sensor_id")), listed=True)
+    keyed = sensors.selectExpr("*", f"'{SENSOR}' AS label", "sensor_id AS number")
+    return _records(keyed, listed=True)
 
 
 def rejected_feeds(feeds: DataFrame, numbers: DataFrame) -> DataFrame:
@@ -111,7 +122,7 @@ def rejected_readings(logs: DataFrame) -> DataFrame:
 
 def _records(rows: DataFrame, listed: bool) -> DataFrame:
     properties = [p if p in rows.columns else f"string(NULL) AS {p}" for p in _NODE_PROPERTIES]
-    return rows.selectExpr("id", "array(id.label) AS labels", *properties, f"{listed} AS listed")
+    return rows.selectExpr(*model.NODE_KEY, *properties, f"{listed} AS listed")
 
 
 def load_plant_graph(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
@@ -138,24 +149,16 @@ def load_plant_graph(spark: SparkSession, input_dir: str, output_dir: str) -> St
 
 
 def _load_report(store: Store, delivery: dict[str, DataFrame]) -> DataFrame:
-    graph = store.load_graph(GRAPH)
-    entries = [
-        report_frame(store.spark, [(kind, None) for kind in delivery], "kind STRING, fate STRING"),
-        *(rows.selectExpr(f"'{kind}'", "'read'") for kind, rows in delivery.items()),
-        store.read(GRAPH, REJECTED_FEEDS).selectExpr(f"'{FEEDS_INTO}'", "'rejected'"),
-        store.read(GRAPH, REJECTED_READINGS).selectExpr(f"'{LOGS}'", "'rejected'"),
-        graph.nodes.selectExpr("id.label", "'stored'"),
-        graph.edges.selectExpr("type", "'stored'"),
-    ]
-    return (
-        union_all(rows.toDF("element_kind", "fate") for rows in entries)
-        .groupBy("element_kind")
-        .agg(
-            F.expr("count_if(fate = 'read') AS rows_read"),
-            F.expr("count_if(fate = 'rejected') AS rows_rejected"),
-            F.expr("count_if(fate = 'stored') AS stored_count"),
-        )
-    )
+    """Edge counts come from the commit, so the report never scans the stored readings."""
+    nodes_by_label = store.read(GRAPH, NODES).groupBy("label").count()
+    counters = [rows.count for rows in delivery.values()]
+    nodes, *read = run_together(store.spark, nodes_by_label.collect, *counters)
+    tables = store.row_counts(GRAPH)
+    stored = dict(nodes) | {FEEDS_INTO: tables[FEED_EDGES], LOGS: tables[READING_EDGES]}
+    rejected = {FEEDS_INTO: tables[REJECTED_FEEDS], LOGS: tables[REJECTED_READINGS]}
+    report = [(k, n, rejected.get(k, 0), stored.get(k, 0)) for k, n in zip(delivery, read)]
+    counts = "rows_read BIGINT, rows_rejected BIGINT, stored_count BIGINT"
+    return report_frame(store.spark, report, f"element_kind STRING, {counts}")
 
 
 def reload_plant_tables(spark: SparkSession, input_dir: str, output_dir: str) -> Store:

@@ -1,17 +1,17 @@
 """The plant graph: machines that feed each other, and sensors that log readings to machines.
 
-Machines and sensors are numbered separately, so a node's id is the struct ``(label, number)``.
-Machines sort before sensors, which makes the smallest id of any component a machine's.
+Machines and sensors are numbered separately, so a node is known by its ``label`` and ``number``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.graph import Graph
 from knotwork.operators.merge import last_writes
-from knotwork.operators.projection import edges_among, endpoints
+from knotwork.operators.numbering import merge_id_spaces
+from knotwork.operators.projection import edges_among
 
 # Node labels and edge types of the plant graph.
 MACHINE = "Machine"
@@ -25,10 +25,9 @@ READING_COLUMNS = ("src_sensor_id", "dst_machine_id", *READING_PROPERTIES)
 COMPLETE_READING = " AND ".join(f"{name} IS NOT NULL" for name in READING_COLUMNS)
 WORKFLOW_TABLES = ("machines", "machine_feeds", "sensor_logs")
 
-
-def node_id(label: str, number: str) -> Column:
-    """The id of the machine or sensor whose number is in the column ``number``."""
-    return F.expr(f"struct('{label}' AS label, {number} AS number)")
+NODE_KEY = ("label", "number")
+IS_MACHINE = f"label = '{MACHINE}'"
+PARALLEL = "parallel"
 
 
 def machine_numbers(machines: DataFrame) -> DataFrame:
@@ -56,25 +55,30 @@ def distinct_readings(logs: DataFrame) -> DataFrame:
     return logs.where(COMPLETE_READING).select(*READING_COLUMNS).distinct()
 
 
-def feed_edges(flow: DataFrame) -> DataFrame:
-    """The production flow as edges of the plant graph."""
-    ends = {end: node_id(MACHINE, end) for end in ("src", "dst")}
-    return flow.withColumns(ends | {"type": F.lit(FEEDS_INTO)})
-
+def plant_graph(flow: DataFrame, readings: DataFrame) -> Graph:
+    """The graph of the production flow and the readings; nodes without an edge are left out.
 
-def reading_edges(readings: DataFrame) -> DataFrame:
-    """Readings as edges of the plant graph; other columns become properties."""
-    ends = {"src": node_id(SENSOR, "src_sensor_id"), "dst": node_id(MACHINE, "dst_machine_id")}
-    return readings.withColumns(ends | {"type": F.lit(LOGS)}).drop(*READING_COLUMNS[:2])
+    The other columns of both become edge properties. Machines get smaller ids than sensors, so
+    the smallest id of any component is a machine's.
+    """
+    fed = flow.selectExpr("*", f"'{MACHINE}' AS src_label", f"'{FEEDS_INTO}' AS type")
+    logged = readings.withColumnsRenamed({"src_sensor_id": "src", "dst_machine_id": "dst"})
+    logged = logged.selectExpr("*", f"'{SENSOR}' AS src_label", f"'{LOGS}' AS type")
+    edges = fed.unionByName(logged, allowMissingColumns=True)
+    return merge_id_spaces(edges.withColumn("dst_label", F.lit(MACHINE)), [MACHINE, SENSOR])
 
 
-def workflow_edges(machines: DataFrame, feeds: DataFrame, logs: DataFrame) -> DataFrame:
-    """``src, dst, type``: an edge for every current feed and for every distinct reading."""
+def full_workflow(machines: DataFrame, feeds: DataFrame, logs: DataFrame) -> Graph:
+    """The graph with an edge for every current feed and for every distinct reading."""
     flow = production_flow(feeds, machine_numbers(machines)).select("src", "dst")
-    logged = reading_edges(distinct_readings(logs)).select("src", "dst", "type")
-    return feed_edges(flow).unionByName(logged)
+    return plant_graph(flow, distinct_readings(logs).drop(*READING_PROPERTIES))
 
 
-def labelled_graph(edges: DataFrame) -> Graph:
-    """The graph of ``edges`` and the labelled nodes at their ends."""
-    return Graph(endpoints(edges).selectExpr("id", "array(id.label) AS labels"), edges)
+def workflow(machines: DataFrame, feeds: DataFrame, logs: DataFrame) -> Graph:
+    """The same graph as the analyses use it: one edge per pair, standing for ``parallel`` edges."""
+    flow = production_flow(feeds, machine_numbers(machines))
+    logged = distinct_readings(logs).groupBy("src_sensor_id", "dst_machine_id")
+    return plant_graph(
+        flow.selectExpr("src", "dst", f"1L AS {PARALLEL}"),
+        logged.agg(F.expr(f"count(*) AS {PARALLEL}")),
+    )

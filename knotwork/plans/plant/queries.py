@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.fastrp import start_vector
-from knotwork.algorithms.pagerank import base_score, pagerank
+from knotwork.algorithms.pagerank import pagerank
 from knotwork.algorithms.reach import downstream_reach
+from knotwork.algorithms.strong_components import cycle_members
 from knotwork.graph import Graph
 from knotwork.operators.frames import report_frame, union_all
 from knotwork.operators.groups import with_ranked_list
@@ -20,7 +21,7 @@ from knotwork.runtime import run_together
 from knotwork.sources.store import NODES, Changes, Store
 from knotwork.sources.tables import read_table, read_tables
 
-_NODE_KEY = ("id.label AS node_label", "id.number AS node_id")
+_NODE_KEY = ("label AS node_label", "number AS node_id")
 
 
 def plant_graph_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,8 @@ def plant_merge_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def plant_full_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the graph of all feeds and readings, and list each node's edges by type."""
     store = Store.scratch(spark)
-    saved = job.save_workflow(store, _workflow_edges(spark, data_dir))
+    projection = model.full_workflow(*read_tables(spark, data_dir, *model.WORKFLOW_TABLES))
+    saved = store.save_graph(job.PROJECTION, projection)
     store.write("projection_size", store.graph_size(job.PROJECTION))
     ends = saved.edges.selectExpr("stack(2, src, true, dst, false) AS (id, leaves)", "type")
     degrees = ends.groupBy("id").agg(
@@ -102,8 +104,8 @@ def plant_full_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def plant_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the plant risk job, and list each machine's stored results."""
     store = job.assess_plant_risk(spark, data_dir, Store.scratch(spark).root)
-    machines = store.read(job.ASSESSED_NODES).where(structure.IS_MACHINE)
-    return machines.selectExpr("id.number AS machine_id", "wcc", "scc", "pagerank", "embedding")
+    machines = store.read(job.ASSESSED_NODES).where(model.IS_MACHINE)
+    return machines.selectExpr("number AS machine_id", "wcc", "scc", "pagerank", "embedding")
 
 
 def plant_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,16 +117,14 @@ def plant_subsystem_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame
     """Every subsystem's size, sensor coverage and machines in loops."""
     graph = _workflow(spark, data_dir)
     members, loops = run_together(
-        spark,
-        lambda: structure.subsystems(graph),
-        lambda: structure.rework_loops(structure.flow_of(graph)),
+        spark, lambda: structure.subsystems(graph), lambda: structure.loop_members(graph)
     )
     return structure.blind_spots(graph, members, loops)
 
 
 def plant_rework_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machines caught in rework or recycling loops."""
-    return structure.rework_loops(_flow(spark, data_dir).edges)
+    return cycle_members(_flow(spark, data_dir).edges).toDF("machine_id", "scc", "loop_size")
 
 
 def plant_critical_machines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,9 +140,7 @@ def plant_monitoring_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plant_throughput_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every machine's criticality, with each feed weighted by its current throughput."""
-    flow = _flow(spark, data_dir)
-    scored = flow.with_results(pagerank(flow.edges, weight="throughput_rate"))
-    return scored.nodes.fillna(base_score(), ["score"]).toDF("machine_id", "score")
+    return pagerank(_flow(spark, data_dir), weight="throughput_rate").toDF("machine_id", "score")
 
 
 def plant_downstream_impact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,11 +157,11 @@ def plant_interchangeable_machines(spark: SparkSession, data_dir: str) -> DataFr
 
 def plant_node_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write embeddings to the stored nodes, and list them beside the vectors they start from."""
-    graph = _workflow(spark, data_dir)
-    whole = job.with_idle_machines(graph, read_table(spark, data_dir, "machines"))
-    stored = Store.scratch(spark).write(NODES, whole.with_results(roles.embeddings(graph)).nodes)
-    embedded = stored.where("embedding IS NOT NULL").withColumn("start_vector", start_vector("id"))
-    return embedded.selectExpr(*_NODE_KEY, "start_vector", "embedding")
+    embedded = roles.embeddings(_workflow(spark, data_dir))
+    nodes = job.with_idle_machines(embedded, read_table(spark, data_dir, "machines"))
+    stored = Store.scratch(spark).write(NODES, nodes).where("embedding IS NOT NULL")
+    started = stored.withColumn("start_vector", start_vector(model.NODE_KEY))
+    return started.selectExpr(*_NODE_KEY, "start_vector", "embedding")
 
 
 def plant_machine_twins(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,8 +172,8 @@ def plant_machine_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_ranked_list(embedded, peers, "peers").selectExpr(
         *_NODE_KEY,
         "embedding",
-        "peers.dst.label AS peer_labels",
-        "peers.dst.number AS peer_ids",
+        "peers.dst_label AS peer_labels",
+        "peers.dst_number AS peer_ids",
         "peers.similarity AS similarities",
     )
 
@@ -202,9 +200,5 @@ def _flow(spark: SparkSession, data_dir: str) -> Graph:
     return Graph(numbers, model.production_flow(feeds, numbers))
 
 
-def _workflow_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model.workflow_edges(*read_tables(spark, data_dir, *model.WORKFLOW_TABLES))
-
-
 def _workflow(spark: SparkSession, data_dir: str) -> Graph:
-    return structure.workflow(_workflow_edges(spark, data_dir))
+    return model.workflow(*read_tables(spark, data_dir, *model.WORKFLOW_TABLES))

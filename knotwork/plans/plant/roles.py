@@ -11,8 +11,8 @@ from knotwork.algorithms.knn import nearest_neighbors
 from knotwork.functions.vectors import length
 from knotwork.graph import Graph
 from knotwork.operators.groups import top_rows
-from knotwork.plans.plant.model import latest_listings
-from knotwork.plans.plant.structure import IS_MACHINE, PARALLEL
+from knotwork.operators.patterns import expand
+from knotwork.plans.plant.model import IS_MACHINE, NODE_KEY, PARALLEL, latest_listings
 from knotwork.runtime import materialize
 
 TWIN_COUNT = 5
@@ -23,18 +23,19 @@ _RECALL = 0.97
 
 
 def embeddings(graph: Graph) -> DataFrame:
-    """``id, embedding``, computed once. Machines with the same consumers get the same vector."""
-    return materialize(fastrp(graph, weight=PARALLEL).select("id", "embedding"))
+    """The nodes with an ``embedding``; machines with the same consumers get the same one."""
+    return materialize(fastrp(graph, weight=PARALLEL, key=NODE_KEY))
 
 
 def of_machines(embedded: DataFrame) -> DataFrame:
     """``machine_id, embedding``, without the sensors."""
-    return embedded.where(IS_MACHINE).selectExpr("id.number AS machine_id", "embedding")
+    return embedded.where(IS_MACHINE).selectExpr("number AS machine_id", "embedding")
 
 
 def twins(embedded: DataFrame, k: int = TWIN_COUNT) -> DataFrame:
-    """``src, rank, dst, similarity``: each node's most similar peers, of either label."""
-    return nearest_neighbors(_usable(embedded, "id"), k, recall=_RECALL)
+    """Each node's most similar peers of either label, ranked, with both labels and numbers."""
+    names = embedded.select("id", *NODE_KEY)
+    return expand(names, nearest_neighbors(_usable(embedded, "id"), k, recall=_RECALL), names)
 
 
 def closest_pairs(peers: DataFrame, k: int = 10) -> DataFrame:
@@ -42,10 +43,10 @@ def closest_pairs(peers: DataFrame, k: int = 10) -> DataFrame:
     best = top_rows(peers, [F.round("similarity", 9).desc(), "src", "dst"], k, "pair_rank")
     return best.selectExpr(
         "pair_rank",
-        "src.label AS node_label",
-        "src.number AS node_id",
-        "dst.label AS peer_label",
-        "dst.number AS peer_id",
+        "src_label AS node_label",
+        "src_number AS node_id",
+        "dst_label AS peer_label",
+        "dst_number AS peer_id",
         "similarity",
     )
 

@@ -143,3 +143,11 @@ SELECT id AS machine_id, min(id) OVER alike AS group_id, count(*) OVER alike AS
        len(suppliers) AS supplier_count, len(consumers) AS consumer_count
 FROM places WHERE len(suppliers) + len(consumers) > 0
 WINDOW alike AS (PARTITION BY suppliers, consumers) QUALIFY group_size > 1"""
+
+MACHINE_RISKS = f"""{WITH_PLANT}
+SELECT id::BIGINT AS number, c.component::BIGINT AS wcc,
+       coalesce(l.component, n.number) AS scc, score AS pagerank
+FROM listed FULL JOIN (FROM nodes WHERE is_machine) n USING (id)
+LEFT JOIN {components("nodes", "edges")} c USING (id)
+LEFT JOIN {cycles("flow")} l USING (id)
+LEFT JOIN {pagerank("nodes", "edges")} USING (id)"""

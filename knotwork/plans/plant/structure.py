@@ -1,4 +1,7 @@
-"""Structural risk: subsystems, rework loops, criticality and interchangeable machines."""
+"""Structural risk: subsystems, rework loops, criticality and interchangeable machines.
+
+A ``graph`` is the plant's workflow, and a ``flow`` its feeds alone, between machine numbers.
+"""
 
 from __future__ import annotations
 
@@ -10,29 +13,27 @@ from knotwork.algorithms.pagerank import pagerank
 from knotwork.algorithms.strong_components import cycle_members
 from knotwork.functions.times import iso_instant
 from knotwork.graph import Graph
-from knotwork.operators.groups import top_rows, with_group_totals
+from knotwork.operators.groups import lookup, top_rows, with_group_totals
 from knotwork.operators.projection import simple_edges
 from knotwork.plans.plant import model
-from knotwork.plans.plant.model import FEEDS_INTO, LOGS, MACHINE, SENSOR
-from knotwork.runtime import materialize
+from knotwork.plans.plant.model import FEEDS_INTO, IS_MACHINE, LOGS, PARALLEL
 
-PARALLEL = "parallel"
-IS_MACHINE = f"id.label = '{MACHINE}'"
 _FINGERPRINT_WORDS = 3
 
 
-def workflow(edges: DataFrame) -> Graph:
-    """The graph that the analyses run on, computed once.
+def subsystems(graph: Graph) -> DataFrame:
+    """The nodes with ``wcc``: the smallest machine number that each is connected to."""
+    return _named_by_number(weak_components(graph), graph, "wcc")
 
-    A sensor's many readings to one machine become one edge, with their number in ``parallel``.
-    """
-    merged = edges.groupBy("src", "dst", "type").agg(F.expr(f"count(*) AS {PARALLEL}"))
-    return model.labelled_graph(materialize(merged))
 
+def loop_members(graph: Graph) -> DataFrame:
+    """``id, size, scc`` for the machines in a loop; ``scc`` is its smallest machine number."""
+    return _named_by_number(cycle_members(graph.typed(FEEDS_INTO)), graph, "scc")
 
-def subsystems(graph: Graph) -> DataFrame:
-    """``id, wcc``: the smallest machine number that each node is connected to."""
-    return weak_components(graph).selectExpr("id", "component.number AS wcc")
+
+def _named_by_number(members: DataFrame, graph: Graph, name: str) -> DataFrame:
+    numbers = graph.nodes.selectExpr("id AS component", f"number AS {name}")
+    return lookup(members, numbers, "component").drop("component")
 
 
 def largest_subsystems(members: DataFrame, k: int = 5) -> DataFrame:
@@ -41,38 +42,27 @@ def largest_subsystems(members: DataFrame, k: int = 5) -> DataFrame:
     return top_rows(sizes, [F.desc("machine_count"), "component"], k, "size_rank")
 
 
-def rework_loops(flow: DataFrame) -> DataFrame:
-    """``machine_id, scc, loop_size`` for the machines that material can leave and return to."""
-    return cycle_members(flow).toDF("machine_id", "scc", "loop_size")
-
-
-def flow_of(graph: Graph) -> DataFrame:
-    """The feeds of a plant graph, between machine numbers. Sensors lie on no cycle."""
-    return graph.typed(FEEDS_INTO).selectExpr("src.number AS src", "dst.number AS dst")
-
-
 def criticality(graph: Graph) -> DataFrame:
-    """``id, score``: PageRank over feeds and readings."""
-    return pagerank(graph.edges, weight=PARALLEL)
+    """The nodes with ``score``: PageRank over feeds and readings."""
+    return pagerank(graph, weight=PARALLEL)
 
 
 def most_critical(scores: DataFrame, k: int = 10) -> DataFrame:
     """``score_rank, machine_id, score``; scores equal to six decimals tie."""
-    machines = scores.where(IS_MACHINE).selectExpr("id.number AS machine_id", "score")
+    machines = scores.where(IS_MACHINE).selectExpr("number AS machine_id", "score")
     return top_rows(machines, [F.round("score", 6).desc(), "machine_id"], k, "score_rank")
 
 
 def blind_spots(graph: Graph, members: DataFrame, loops: DataFrame) -> DataFrame:
     """Per subsystem: its machines and sensors, and its machines without readings or in a loop."""
     watched = graph.typed(LOGS).selectExpr("dst AS id", "true AS watched").distinct()
-    looped = loops.select(model.node_id(MACHINE, "machine_id").alias("id"), "scc")
     return (
         members.join(watched, "id", "left")
-        .join(looped, "id", "left")
+        .join(loops, "id", "left")
         .groupBy(F.col("wcc").alias("component"))
         .agg(
             F.expr(f"count_if({IS_MACHINE}) AS machine_count"),
-            F.expr(f"count_if(id.label = '{SENSOR}') AS sensor_count"),
+            F.expr(f"count_if(NOT {IS_MACHINE}) AS sensor_count"),
             F.expr(f"count_if({IS_MACHINE} AND watched IS NULL) AS unmonitored_count"),
             F.expr("count(scc) AS looped_count"),
         )
@@ -86,7 +76,7 @@ def watchlist(machines: DataFrame, logs: DataFrame, scores: DataFrame) -> DataFr
         F.expr("count(DISTINCT src_sensor_id) AS sensor_count"),
         F.expr("max(instant) AS last_reading_time"),
     )
-    scored = scores.where(IS_MACHINE).selectExpr("id.number AS machine_id", "score")
+    scored = scores.where(IS_MACHINE).selectExpr("number AS machine_id", "score")
     return (
         model.latest_listings(machines)
         .join(scored, "machine_id", "left")

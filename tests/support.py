@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -68,6 +69,14 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(rows(result), expected)
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run ``result`` and return the physical plan that adaptive execution settled on."""
+    result.collect()
+    with redirect_stdout(StringIO()) as text:
+        result.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Session settings for the length of a block."""
