@@ -47,6 +47,29 @@ def louvain(
     return _communities(pairs, 2 * (pairs.metrics["total"] or 0.0), max_levels, max_sweeps)
 
 
+def community_quality(edges: DataFrame, members: DataFrame, weight: str | None = None) -> DataFrame:
+    """``community, size, inside, crossing, modularity`` for any ``id, community`` partition.
+
+    ``inside`` and ``crossing`` weigh the edges with both ends and with one end in the community.
+    ``modularity`` is its term of the partition's modularity, so the column adds up to that.
+    """
+    pairs = snapshot(weighted_pairs(edges, weight), total=F.sum("weight"))
+    volume = f"{2 * (pairs.metrics['total'] or 1.0)!r}D"
+    placed = members.select("id", "community")
+    between = expand(placed, pairs.frame, placed).selectExpr(
+        "src_community AS src", "dst_community AS dst", "weight"
+    )
+    by_community = both_ways(between).groupBy(F.col("src").alias("community"))
+    weights = by_community.agg(
+        F.expr("sum(if(src = dst, weight / 2, 0D)) AS inside"),
+        F.expr("sum(if(src = dst, 0D, weight)) AS crossing"),
+    )
+    sizes = placed.groupBy("community").agg(F.expr("count(*) AS size"))
+    term = f"2 * inside / {volume} - pow((2 * inside + crossing) / {volume}, 2) AS modularity"
+    weighed = sizes.join(weights, "community", "left").fillna(0.0, ["inside", "crossing"])
+    return weighed.selectExpr("*", term)
+
+
 def _communities(pairs: Snapshot, volume: float, levels: int, sweeps: int) -> DataFrame:
     node = type_of(pairs.frame, "src")
     pieces = split_by_component(pairs)

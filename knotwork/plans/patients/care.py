@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.louvain import louvain
+from knotwork.algorithms.louvain import community_quality, louvain
 from knotwork.graph import Graph
 from knotwork.operators.groups import lookup
 from knotwork.operators.projection import both_ways, from_edges, low_to_high, simple_edges
@@ -43,6 +43,18 @@ def communities(peers: DataFrame) -> DataFrame:
     return degrees.join(louvain(pairs), "id")
 
 
+def cohesion(peers: DataFrame) -> DataFrame:
+    """Per community: its members, their ties inside it and to others, and its modularity."""
+    pairs = materialize(simple_edges(low_to_high(peers)))
+    return community_quality(pairs, materialize(louvain(pairs))).selectExpr(
+        "community",
+        "size AS member_count",
+        "bigint(inside) AS inside_ties",
+        "bigint(crossing) AS outside_ties",
+        "modularity",
+    )
+
+
 def programs(treatments: DataFrame, members: DataFrame) -> DataFrame:
     """Per member: their codes, those of more than half of their community, and those they lack."""
     sizes = members.groupBy("community").agg(F.expr("count(*) AS size"))

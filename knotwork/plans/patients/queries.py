@@ -108,6 +108,11 @@ def patient_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return _named(care.communities(materialize(node_similarity(graph.edges))), graph)
 
 
+def patient_community_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each community holds together, to judge whether it deserves its own program."""
+    return care.cohesion(node_similarity(_treatments(patient_cohort(spark, data_dir)).edges))
+
+
 def patient_community_programs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A treatment program for each community, and what each member lacks of it."""
     graph = _treatments(patient_cohort(spark, data_dir))

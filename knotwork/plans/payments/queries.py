@@ -12,7 +12,6 @@ from knotwork.operators.projection import project_links
 from knotwork.plans.payments import flows, job, links, rings, scoring
 from knotwork.plans.payments.model import (
     FLAGGED_USER,
-    FRAUD_RISK_USER,
     LINKS,
     TRANSFER,
     USER,
@@ -82,8 +81,8 @@ def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the nodes with their fraud risk, and list the users at risk."""
     graph = read_graph(spark, data_dir)
     assessed = rings.with_risk(graph, rings.account_groups(graph))
-    stored = Graph(Store.scratch(spark).write(NODES, assessed.nodes), graph.edges)
-    return stored.labelled(FRAUD_RISK_USER).select(
+    stored = Store.scratch(spark).write(NODES, assessed.nodes)
+    return stored.where("fraud_risk = 1").select(
         F.col("id").alias("user_id"),
         "wcc_id",
         label_set().alias("node_labels"),
@@ -91,6 +90,11 @@ def fraud_risk_propagation(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fraud_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many accounts are flagged, and how many more their groups put at risk."""
+    return rings.risk_summary(rings.account_groups(read_graph(spark, data_dir)))
+
+
 def fraud_community_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account groups by size, with the users and the fraud risks in each band."""
     report = rings.size_report(rings.account_groups(read_graph(spark, data_dir)))

@@ -70,6 +70,28 @@ def size_report(groups: DataFrame) -> DataFrame:
     )
 
 
+def risk_summary(groups: DataFrame) -> DataFrame:
+    """One row on what grouping adds to the flags: how many more accounts it puts at risk."""
+    sizes = groups.groupBy("wcc_id").agg(
+        F.expr("count(*) AS users"),
+        F.expr("count_if(flagged) AS flagged"),
+        F.expr("count(fraud_risk) - count_if(flagged) AS found"),
+    )
+    totals = sizes.selectExpr(
+        "coalesce(sum(users), 0) AS user_count",
+        "coalesce(sum(flagged), 0) AS flagged_count",
+        "count_if(users = 1 AND flagged = 1) AS flagged_alone_count",
+        "coalesce(sum(found), 0) AS newly_found_count",
+    )
+    found = F.col("newly_found_count")
+    return totals.withColumns(
+        {
+            "increase": share(found, F.col("flagged_count")),
+            "share_of_users": share(found, F.col("user_count")),
+        }
+    )
+
+
 def group_members(groups: DataFrame) -> DataFrame:
     """One row per group with its sorted members.
 

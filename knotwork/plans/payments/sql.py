@@ -99,6 +99,14 @@ SELECT id AS user_id, wcc_id,
        NOT flagged AS newly_found
 FROM grouped WHERE at_risk"""
 
+FRAUD_RISK_SUMMARY = f"""{WITH_GROUPS}
+SELECT count(*) AS user_count, count(*) FILTER (flagged) AS flagged_count,
+       count(*) FILTER (flagged AND size = 1) AS flagged_alone_count,
+       count(*) FILTER (at_risk AND NOT flagged) AS newly_found_count,
+       round(newly_found_count / nullif(flagged_count, 0), 3) AS increase,
+       round(newly_found_count / nullif(user_count, 0), 3) AS share_of_users
+FROM (SELECT *, count(*) OVER (PARTITION BY wcc_id) AS size FROM grouped)"""
+
 FRAUD_COMMUNITY_REPORT = f"""{WITH_GROUPS},
 sizes AS (SELECT count(*) AS n, count(*) FILTER (at_risk) AS risky FROM grouped GROUP BY wcc_id)
 SELECT CASE WHEN n <= 3 THEN ' ' || n WHEN n <= 10 THEN ' 4-10' WHEN n <= 50 THEN '11-50'

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knotwork.algorithms.components import weak_components
 from knotwork.algorithms.fastrp import start_vector
 from knotwork.algorithms.pagerank import pagerank
 from knotwork.algorithms.reach import downstream_reach
-from knotwork.algorithms.strong_components import cycle_members
+from knotwork.algorithms.strong_components import cycle_members, strong_components
 from knotwork.graph import Graph
 from knotwork.operators.frames import report_frame, union_all
 from knotwork.operators.groups import with_ranked_list
@@ -17,10 +18,11 @@ from knotwork.operators.projection import with_known_ends
 from knotwork.plans.plant import job, loading, model, roles, structure
 from knotwork.plans.plant.loading import StoredPlant
 from knotwork.plans.plant.model import FEEDS_INTO, LOGS, MACHINE, SENSOR
-from knotwork.runtime import run_together
+from knotwork.runtime import materialize, run_together
 from knotwork.sources.store import NODES, Changes, Store
 from knotwork.sources.tables import read_table, read_tables
 
+PREVIEW_ROWS = 5
 _NODE_KEY = ("label AS node_label", "number AS node_id")
 
 
@@ -113,6 +115,17 @@ def plant_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return structure.largest_subsystems(structure.subsystems(_workflow(spark, data_dir)))
 
 
+def plant_machine_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listed machine's weak and strong component in the production flow alone, sorted."""
+    flow = _flow(spark, data_dir)
+    weak, strong = run_together(
+        spark,
+        lambda: weak_components(flow).toDF("machine_id", "wcc"),
+        lambda: strong_components(flow).toDF("machine_id", "scc"),
+    )
+    return materialize(weak.join(strong, "machine_id")).orderBy("wcc", "scc", "machine_id")
+
+
 def plant_subsystem_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every subsystem's size, sensor coverage and machines in loops."""
     graph = _workflow(spark, data_dir)
@@ -164,6 +177,17 @@ def plant_node_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return started.selectExpr(*_NODE_KEY, "start_vector", "embedding")
 
 
+def plant_embedding_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at the embeddings of the whole plant: those of the five lowest machine ids."""
+    machines = roles.of_machines(roles.embeddings(_workflow(spark, data_dir)))
+    return machines.orderBy("machine_id").limit(PREVIEW_ROWS)
+
+
+def plant_closest_twins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten pairs of nodes whose places in the workflow are most alike."""
+    return roles.closest_pairs(roles.twins(roles.embeddings(_workflow(spark, data_dir))))
+
+
 def plant_machine_twins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's five structurally most similar peers; the ten closest pairs are stored."""
     embedded, store = roles.embeddings(_workflow(spark, data_dir)), Store.scratch(spark)

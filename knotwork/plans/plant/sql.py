@@ -91,6 +91,10 @@ SELECT (row_number() OVER (ORDER BY count(*) DESC, c.component))::INT AS size_ra
 FROM nodes JOIN {components("nodes", "edges")} c USING (id)
 WHERE is_machine GROUP BY c.component QUALIFY size_rank <= 5"""
 
+PLANT_MACHINE_COMPONENTS = f"""{WITH_PLANT}
+SELECT id AS machine_id, c.component AS wcc, coalesce(l.component, id) AS scc
+FROM {components("listed", "flow")} c LEFT JOIN {cycles("flow")} l USING (id)"""
+
 PLANT_SUBSYSTEM_BLIND_SPOTS = f"""{WITH_PLANT}
 SELECT c.component::BIGINT AS component, count(*) FILTER (is_machine) AS machine_count,
        count(*) FILTER (NOT is_machine) AS sensor_count,

@@ -1,8 +1,9 @@
 """CSV files with a header, read against a declared schema.
 
-Quoting follows RFC 4180, and lines may end in LF or CRLF. Header names are compared with the
-schema, ignoring case, and a file that differs fails the read. Since quoted text may hold line
-breaks, each file is one task; pass ``multiline=False`` to split large files that have none.
+Quoting follows RFC 4180. Lines may end in LF or CRLF; in a CRLF file, Spark's parser also reads a
+CRLF inside quoted text as LF. Header names are compared with the schema, ignoring case, and a file
+that differs fails the read. Since quoted text may hold line breaks, each file is one task; pass
+``multiline=False`` to split large files that have none.
 """
 
 from __future__ import annotations

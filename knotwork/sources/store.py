@@ -160,6 +160,10 @@ class Store:
         log.info("%s is at version %d; rows written: %s", name, version + 1, written)
         return written
 
+    def compact(self, name: str, table: str = ROWS) -> None:
+        """Rewrite a table that many appends have scattered over small folders."""
+        self.commit(name, Changes(replace={table: self.read(name, table)}))
+
     def prune(self, name: str) -> None:
         """Remove the folders that this very object wrote and the dataset no longer uses.
 

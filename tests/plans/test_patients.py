@@ -31,7 +31,13 @@ def assert_good_communities(community: dict, edges: list[tuple]) -> None:
 def test_communities(spark, any_dir):
     found, edges = rows(queries.patient_communities(spark, any_dir)), peer_edges(any_dir)
     assert {row[0]: row[1] for row in found} == Counter(end for edge in edges for end in edge[:2])
-    assert_good_communities({row[0]: row[2] for row in found}, edges)
+    community = {row[0]: row[2] for row in found}
+    assert_good_communities(community, edges)
+
+    cohesion = rows(queries.patient_community_cohesion(spark, any_dir))
+    assert {row[0]: row[1] for row in cohesion} == Counter(community.values())
+    assert sum(row[2] + row[3] / 2 for row in cohesion) == len(edges)
+    assert sum(row[4] for row in cohesion) == pytest.approx(brute_force.modularity(edges, community))
 
 
 def test_programs_hold_what_most_members_had(spark, any_dir):

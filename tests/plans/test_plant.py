@@ -63,6 +63,16 @@ def test_twins(spark, embedded, any_dir):
         assert scores == pytest.approx([brute_force.cosine(own, vectors[peer]) for peer in peers])
 
 
+def test_the_preview_and_the_closest_twins(spark, embedded, any_dir):
+    first = [(number, embedded[label, number][1]) for label, number in sorted(embedded)[:5]]
+    assert_same_rows(rows(queries.plant_embedding_preview(spark, any_dir)), first)
+
+    peers = brute_force.nearest_vectors(usable(embedded, "Machine", "Sensor"), 5)
+    best = sorted((-round(score, 9), src, dst) for src, _, dst, score in peers)[:10]
+    expected = [(rank, *src, *dst, -score) for rank, (score, src, dst) in enumerate(best, 1)]
+    assert_same_rows(rows(queries.plant_closest_twins(spark, any_dir)), expected)
+
+
 def test_backups(spark, embedded, any_dir):
     latest = "SELECT DISTINCT ON (machine_id) machine_id, machine_type FROM machines"
     kinds = dict(sql_rows(f"{latest} ORDER BY line_no DESC", any_dir))

@@ -28,7 +28,9 @@ def test_the_newest_of_many_versions_is_found(spark, store):
     for count in range(1, 11):
         store.commit("log", Changes(append={ROWS: spark.range(1)}), batch=("ticks", count))
         assert (store.row_counts("log"), store.last_batch("log", "ticks")) == ({ROWS: count}, count)
-    assert store.read("log").count() == 10
+    store.compact("log")
+    assert (store.read("log").count(), store.last_batch("log", "ticks")) == (10, 10)
+    assert len({Path(file).parent for file in store.read("log").inputFiles()}) == 1
 
 
 def test_appended_rows_must_have_the_stored_columns(spark, store):
