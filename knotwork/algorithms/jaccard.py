@@ -12,11 +12,13 @@ a common item from bringing all of its holders together:
 
 The approximate search sorts the sets by MinHash signature several times over and compares each
 with the run it lands in (after Carey et al., "Stars: Tera-Scale Graph Building", 2022). Its cost
-is linear, and the scores it reports are exact.
+is close to linear, and the scores it reports are exact.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -33,7 +35,6 @@ TOP_K = 10
 MAX_PACKED_SET = 1024
 
 _LONG_TAIL_SHARE = 0.5
-_SORTINGS = 10
 _HASHES_PER_SORTING = 6
 _RUNS_PER_TILE = 8
 _SETS_PER_TASK = 200_000
@@ -100,11 +101,13 @@ def _tails(sets: DataFrame) -> DataFrame:
 
 
 def _by_sorting(search: TopSearch, entries: Snapshot) -> DataFrame:
-    tasks = task_count(entries.frame.sparkSession, entries.rows * _SORTINGS, _SETS_PER_TASK)
+    # The more sets there are, the less of a neighbourhood fits one run.
+    sortings = 1 + math.ceil(math.log10(entries.rows + 1))
+    tasks = task_count(entries.frame.sparkSession, entries.rows * sortings, _SETS_PER_TASK)
     sets = entries.frame.select("id", "size", "items").repartition(tasks, "id")
     hashes = "sort_array(transform(items, item -> hash(sorting, item)))"
     signed = materialize(
-        sets.selectExpr("*", f"explode(sequence(1, {_SORTINGS})) AS sorting")
+        sets.selectExpr("*", f"explode(sequence(1, {sortings})) AS sorting")
         .selectExpr("*", f"slice({hashes}, 1, {_HASHES_PER_SORTING}) AS signature")
         .selectExpr("*", "shiftleft(bigint(sorting), 33) + signature[0] AS lead")
     )

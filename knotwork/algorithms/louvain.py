@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from knotwork.algorithms.blocks import Adjacency, encode, smallest_member
 from knotwork.algorithms.components import split_by_component
 from knotwork.operators.frames import type_of
-from knotwork.operators.groups import lookup, named_by_smallest_member
+from knotwork.operators.groups import lookup, named_by_smallest_member, with_group_totals
 from knotwork.operators.patterns import expand
 from knotwork.operators.projection import both_ways, low_to_high, weighted_pairs
 from knotwork.runtime import Snapshot, materialize, snapshot
@@ -112,16 +112,16 @@ def _move_by_joins(edges: DataFrame, volume: float, sweeps: int, salt: int) -> D
 
 def _best_moves(state: DataFrame, arcs: DataFrame, volume: float) -> DataFrame:
     """The state after the source of each arc has joined the community that gains most."""
-    volumes = state.groupBy("community").agg(F.expr("sum(strength) AS held"))
+    sized = with_group_totals(state, "community", held=F.sum("strength"))
     ties = (
-        arcs.join(state.selectExpr("id AS dst", "community"), "dst")
+        lookup(arcs, sized.selectExpr("id AS dst", "community", "held"), "dst")
         .groupBy(F.col("src").alias("id"), "community")
-        .agg(F.expr("sum(weight) AS tie"))
+        .agg(F.expr("sum(weight) AS tie"), F.expr("max(held) AS held"))
     )
-    homes = lookup(state, volumes, "community").selectExpr(
+    homes = sized.selectExpr(
         "id", "strength", "community AS home", "held - strength AS held_at_home"
     )
-    options = lookup(lookup(ties, volumes, "community"), homes, "id")
+    options = lookup(ties, homes, "id")
     # Both figures are relative to staying at home without any tie to it.
     loss = f"strength * (held - held_at_home) - tie * {volume!r}D"
     choices = options.groupBy("id").agg(

@@ -8,10 +8,21 @@ from pyspark.sql import functions as F
 
 def length(vector: str) -> Column:
     """The Euclidean length."""
-    return F.expr(f"sqrt(aggregate({vector}, 0D, (squares, x) -> squares + double(x) * x))")
+    return F.expr(_length(vector))
+
+
+def direction(vector: str, shortest: float | str) -> Column:
+    """The vector scaled to length 1, or null if it is shorter than the expression ``shortest``."""
+    scaled = f"if(norm < {shortest}, NULL, transform({vector}, x -> x / norm))"
+    # The one-element array binds the length to a name, so that it is computed once per row.
+    return F.expr(f"transform(array({_length(vector)}), norm -> {scaled})[0]")
 
 
 def has_direction(vector: str) -> Column:
     """Whether a cosine is defined: every element is a finite number, and not all are 0."""
     finite = f"forall({vector}, x -> x IS NOT NULL AND abs(x) < double('Infinity'))"
     return F.expr(f"coalesce({finite} AND exists({vector}, x -> x != 0), false)")
+
+
+def _length(vector: str) -> str:
+    return f"sqrt(aggregate({vector}, 0D, (squares, x) -> squares + double(x) * x))"

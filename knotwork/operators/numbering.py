@@ -40,12 +40,14 @@ def merge_id_spaces(edges: DataFrame, labels: Sequence[str]) -> Graph:
     then by number. The labels' ranges are laid end to end if they fit in 64 bits, which needs no
     join; otherwise the nodes are numbered afresh.
     """
-    held = snapshot(edges, low=F.expr("min(least(src, dst))"), top=F.expr("max(greatest(src, dst))"))
+    held = snapshot(edges, low=F.min(F.least("src", "dst")), high=F.max(F.greatest("src", "dst")))
     low, edges = held.metrics["low"] or 0, held.frame
-    span = (held.metrics["top"] or 0) - low + 1
-    ends = edges.selectExpr("stack(2, src_label, src, dst_label, dst) AS (label, number)").distinct()
+    span = (held.metrics["high"] or 0) - low + 1
+    both = edges.selectExpr("stack(2, src_label, src, dst_label, dst) AS (label, number)")
+    ends = both.distinct()
     if span * len(labels) < 2**63:
-        starts = " ".join(f"WHEN '{name}' THEN {n * span}L" for n, name in enumerate(sorted(labels)))
+        ranges = enumerate(sorted(labels))
+        starts = " ".join(f"WHEN '{label}' THEN {index * span}L" for index, label in ranges)
 
         def placed(label: str, number: str) -> Column:
             return F.expr(f"CASE {label} {starts} END + ({number} - ({low}L))")

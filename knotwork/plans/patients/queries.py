@@ -85,7 +85,7 @@ def patient_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_similarity_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Similar patients across the whole population, at a cost that grows only linearly."""
+    """Similar patients across the whole population, at a cost that is close to linear."""
     graph = _treatments(_procedures(spark, data_dir))
     sized = graph.edges.groupBy("src").count().toDF("id", "code_count")
     peers = node_similarity(graph.edges, exact=False).join(graph.nodes.toDF("dst", "peer"), "dst")
@@ -109,7 +109,7 @@ def patient_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def patient_community_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How well each community holds together, to judge whether it deserves its own program."""
+    """How well each community holds together, to show whether it deserves its own program."""
     return care.cohesion(node_similarity(_treatments(patient_cohort(spark, data_dir)).edges))
 
 

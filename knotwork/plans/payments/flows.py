@@ -50,7 +50,7 @@ def ring_money(transfers: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def exchange_totals(transfers: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Per ``id, flagged`` account: transfers, partners and money either way, and with fraudsters."""
+    """Per ``id, flagged`` account: its transfers, partners, money, and money with fraudsters."""
     seen = both_ways(transfers.select("src", "dst", AMOUNT), loops_once=True)
     partners = seen.groupBy("src", "dst").agg(
         F.expr("count(*) AS transfers"), total(AMOUNT).alias("amount")

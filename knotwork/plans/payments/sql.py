@@ -59,7 +59,7 @@ grouped AS (
            bool_or(flagged) OVER (PARTITION BY component) AS at_risk
     FROM users JOIN {components("users", "links")} USING (id))"""
 
-_TRANSFERS_WITH_ENDS = "transfers LEFT JOIN grouped s ON s.id = src LEFT JOIN grouped d ON d.id = dst"
+_BOTH_ENDS = "transfers LEFT JOIN grouped s ON s.id = src LEFT JOIN grouped d ON d.id = dst"
 
 FRAUD_RING_JOB = f"""{WITH_GROUPS}
 SELECT id AS user_id, flagged, wcc_id, CASE WHEN at_risk THEN 1 END AS fraud_risk FROM grouped"""
@@ -117,16 +117,16 @@ FROM sizes GROUP BY 1"""
 
 FRAUD_FLAGGED_FLOW_SHARE = f"""{WITH_GROUPS}
 SELECT round(sum(if(s.at_risk AND d.at_risk, money, 0)) / nullif(sum(money), 0), 3) AS p
-FROM {_TRANSFERS_WITH_ENDS} WHERE (s.flagged IS TRUE) != (d.flagged IS TRUE)"""
+FROM {_BOTH_ENDS} WHERE (s.flagged IS TRUE) != (d.flagged IS TRUE)"""
 
 FRAUD_TOTAL_FLOW_SHARE = f"""{WITH_GROUPS}
 SELECT round(sum(if(s.at_risk AND NOT s.flagged, money, 0)
                  + if(d.at_risk AND NOT d.flagged AND src != dst, money, 0))
              / nullif(sum(money) FILTER (s.id IS NOT NULL), 0), 3) AS p
-FROM {_TRANSFERS_WITH_ENDS}"""
+FROM {_BOTH_ENDS}"""
 
 FRAUD_RING_MONEY_PROFILE = f"""{WITH_GROUPS},
-moves AS (SELECT s.wcc_id AS payer, d.wcc_id AS payee, money FROM {_TRANSFERS_WITH_ENDS}),
+moves AS (SELECT s.wcc_id AS payer, d.wcc_id AS payee, money FROM {_BOTH_ENDS}),
 rings AS (SELECT wcc_id, count(*) AS member_count FROM grouped WHERE at_risk GROUP BY wcc_id)
 SELECT wcc_id, member_count,
        round(coalesce(sum(money) FILTER (payer = payee), 0), 2) AS amount_inside,
@@ -194,7 +194,7 @@ SELECT u.id AS user_id, count(other) AS transfer_count, count(DISTINCT other) AS
 FROM users u LEFT JOIN seen ON own = u.id LEFT JOIN users p ON p.id = other GROUP BY u.id"""
 
 GRAPH_OPTIONAL_FLAGGED_PAYEES = f"""{WITH_GRAPH},
-suspect AS (SELECT * FROM transfers WHERE src != dst AND dst IN (SELECT id FROM users WHERE flagged))
+suspect AS (FROM transfers WHERE src != dst AND dst IN (SELECT id FROM users WHERE flagged))
 SELECT id AS user_id, edge_id, dst AS payee_id, total_amount
 FROM users LEFT JOIN suspect ON src = id"""
 

@@ -58,12 +58,11 @@ class StoredPlant:
     def merge_readings(self, logs: DataFrame) -> Changes:
         """Insert the complete readings that are new, and a bare node for each unknown end."""
         complete = logs.where(model.COMPLETE_READING).select(*model.READING_COLUMNS)
-        both = f"stack(2, '{SENSOR}', src_sensor_id, '{MACHINE}', dst_machine_id) AS (label, number)"
-        pairs = complete.drop(*model.READING_PROPERTIES).distinct()
-        ends = _records(pairs.selectExpr(both), listed=False)
+        pairs = complete.select("src_sensor_id", "dst_machine_id").distinct()
+        both = f"stack(2, '{SENSOR}', src_sensor_id, '{MACHINE}', dst_machine_id)"
+        ends = pairs.selectExpr(both).toDF(*model.NODE_KEY)
         edges = new_rows(complete, self._stored(READING_EDGES, complete))
-        unknown = new_rows(ends.select(*model.NODE_KEY), self._stored(NODES, ends))
-        nodes = _records(unknown, listed=False)
+        nodes = _records(new_rows(ends, self._stored(NODES, ends)), listed=False)
         return Changes(append={READING_EDGES: edges, NODES: nodes})
 
     def commit(self, changes: Changes) -> dict[str, int]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from knotwork.algorithms.fastrp import fastrp
 from knotwork.algorithms.kmeans import kmeans
 from knotwork.algorithms.knn import nearest_neighbors
-from knotwork.functions.vectors import length
+from knotwork.functions.vectors import direction, length
 from knotwork.graph import Graph
 from knotwork.operators.groups import top_rows
 from knotwork.operators.patterns import expand
@@ -72,8 +72,7 @@ def unusual_scores(embedded: DataFrame, k: int = TWIN_COUNT) -> DataFrame:
 def role_clusters(embedded: DataFrame, k: int = ROLE_COUNT) -> DataFrame:
     """Per machine, its embedding direction's cluster and squared distance to the cluster's mean."""
     machines = of_machines(embedded)
-    measured = _usable(machines, "machine_id").withColumn("norm", length("vector"))
-    points = measured.selectExpr("id", "transform(vector, x -> x / norm) AS vector")
+    points = _usable(machines, "machine_id").withColumn("vector", direction("vector", shortest=0))
     clusters = kmeans(points, k).toDF("machine_id", "cluster_no", "distance")
     return machines.join(clusters, "machine_id", "left")
 

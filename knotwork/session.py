@@ -19,7 +19,7 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
-_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m"
+_LOCAL_JVM_OPTIONS = "-XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
 
 def build_session(name: str = "knotwork", settings: dict[str, str] | None = None) -> SparkSession:

@@ -24,7 +24,8 @@ def noisy_groups(seed: int, size: int = 400) -> list[tuple]:
 
 
 def test_cliques_joined_by_one_edge_stay_apart(spark, either_method):
-    edges = [*combinations(range(6), 2), *combinations(range(10, 16), 2), (5, 10), (20, 21), (30, 30)]
+    edges = [*combinations(range(6), 2), *combinations(range(10, 16), 2)]
+    edges += [(5, 10), (20, 21), (30, 30)]
     found = dict(rows(louvain(edge_frame(spark, edges))))
     assert found == {node: node - node % 10 for edge in edges for node in edge}
 

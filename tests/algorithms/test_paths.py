@@ -25,7 +25,8 @@ def test_weighted_routes_with_and_without_a_closed_node(spark, either_method):
 
 def test_a_tie_goes_to_the_smaller_id_at_the_first_difference(spark, either_method):
     """Both detours take seven hops; the one through 27 has the smaller last stop, and loses."""
-    lines = chain([69, 68, 67, 32, 104, 230, 24]) + chain([32, 34, 29, 25, 24]) + chain([104, 27, 25])
+    lines = chain([69, 68, 67, 32, 104, 230, 24]) + chain([32, 34, 29, 25, 24])
+    lines += chain([104, 27, 25])
     router = Router(edge_frame(spark, brute_force.undirected(lines)))
     trips = frame(spark, [(69, 24, None), (69, 24, 230), (69, 24, 32)], TRIP)
     assert rows(router.route(trips, "closed").select("closed", "path")) == [

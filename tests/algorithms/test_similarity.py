@@ -66,7 +66,8 @@ def test_exact_neighbors(spark, tile_rows):
 def test_approximate_neighbors_reach_the_recall_asked_for(spark, shape):
     uniform = dict(enumerate(np.random.default_rng(5).normal(size=(3000, 32)).tolist()))
     vectors = uniform if shape == "uniform" else blobs(3000)
-    found = rows(nearest_neighbors(frame(spark, vectors.items(), VECTOR), recall=0.9, tile_rows=200))
+    table = frame(spark, vectors.items(), VECTOR)
+    found = rows(nearest_neighbors(table, recall=0.9, tile_rows=200))
     fifth = {src: score for src, _, _, score in brute_force.nearest_vectors(vectors, 5)}
     assert len({(src, dst) for src, _, dst, _ in found if src != dst}) == 5 * len(vectors)
     assert all(math.isclose(s, brute_force.cosine(vectors[a], vectors[b])) for a, _, b, s in found)

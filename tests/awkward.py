@@ -40,7 +40,7 @@ def _payments(chance: random.Random) -> dict:
     accounts, identifiers = [*LIMITS, *range(60)], list(range(100, 190))
     labels = [["User"]] * 6 + [["Verified", "User", "User", None], ["user"], ["Business"], [None]]
     flags = [0] * 8 + [1, None, 2]
-    nodes = [(n, chance.choice(labels), chance.choice(NOTES), chance.choice(flags)) for n in accounts]
+    nodes = [(n, *map(chance.choice, (labels, NOTES, flags))) for n in accounts]
     nodes = nodes[:-3] + [(n, chance.choice([["Card"], []]), None, None) for n in identifiers[3:]]
     nodes.append((70, ["FlaggedUser", "FraudRiskUser", "User"], None, 0))
     amounts = [10.25, 0.1, 0.2, -0.3, 4000.0, 0.0, None, math.nan, math.inf, -math.inf]

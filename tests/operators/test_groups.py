@@ -22,8 +22,8 @@ AS_IF_LARGE = {
 @pytest.fixture
 def skewed(spark):
     """Edges of which a third lead to node 0."""
-    numbers = spark.range(90_000, numPartitions=8)
-    return numbers.selectExpr("id AS src", "if(id % 3 = 0, 0, id) AS dst", "md5(string(id)) AS note")
+    ids = spark.range(90_000, numPartitions=8)
+    return ids.selectExpr("id AS src", "if(id % 3 = 0, 0, id) AS dst", "md5(string(id)) AS note")
 
 
 def test_a_null_key_finds_the_null_key(spark):

@@ -19,7 +19,7 @@ TYPED = "src BIGINT, dst BIGINT, type STRING"
 def test_common_neighbors_by_arrays_by_joins_and_by_both(spark, max_packed):
     chance = random.Random(2)
     sources = [*range(15), *[0] * 8]
-    edges = [(chance.choice(sources), chance.randrange(40), chance.choice("abc")) for _ in range(330)]
+    edges = [tuple(map(chance.choice, (sources, range(40), "abc"))) for _ in range(330)]
     kinds = {"first": ["a"], "both": ["a", "b"]}
     sets = [brute_force.neighbors(e for e in edges if e[2] in types) for types in kinds.values()]
     pairs, expected = list(product(range(16), repeat=2)), []
@@ -35,7 +35,8 @@ def test_common_neighbors_by_arrays_by_joins_and_by_both(spark, max_packed):
 def test_every_edge_counts_towards_making_a_hub(spark):
     cards = [(1, 8, "card"), (2, 8, "card"), (2, 8, "card"), (1, 9, "card"), (2, 9, "card")]
     edges = frame(spark, [*cards, (3, 9, "other"), (3, 9, "other")], TYPED)
-    assert rows(patterns.shared_neighbor_pairs(edges.where("type = 'card'"), edges, 3)) == [(1, 2, 8)]
+    pairs = patterns.shared_neighbor_pairs(edges.where("type = 'card'"), edges, max_in_degree=3)
+    assert rows(pairs) == [(1, 2, 8)]
 
 
 def test_an_optional_hop_keeps_sources_whose_edges_all_fail(spark):

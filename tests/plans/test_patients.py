@@ -23,9 +23,11 @@ def peer_edges(data_dir: str) -> list[tuple]:
 def assert_good_communities(community: dict, edges: list[tuple]) -> None:
     sequential = brute_force.louvain(edges)
     assert community.keys() == sequential.keys()
-    assert brute_force.modularity(edges, community) > brute_force.modularity(edges, sequential) - 0.03
+    attainable = brute_force.modularity(edges, sequential)
+    assert brute_force.modularity(edges, community) > attainable - 0.03
     component = brute_force.weak_components(community, edges)
-    assert len({(label, component[n]) for n, label in community.items()}) == len({*community.values()})
+    spans = {(label, component[node]) for node, label in community.items()}
+    assert len(spans) == len(set(community.values()))
 
 
 def test_communities(spark, any_dir):
@@ -37,7 +39,8 @@ def test_communities(spark, any_dir):
     cohesion = rows(queries.patient_community_cohesion(spark, any_dir))
     assert {row[0]: row[1] for row in cohesion} == Counter(community.values())
     assert sum(row[2] + row[3] / 2 for row in cohesion) == len(edges)
-    assert sum(row[4] for row in cohesion) == pytest.approx(brute_force.modularity(edges, community))
+    modularity = brute_force.modularity(edges, community)
+    assert sum(row[4] for row in cohesion) == pytest.approx(modularity)
 
 
 def test_programs_hold_what_most_members_had(spark, any_dir):
@@ -89,7 +92,8 @@ def test_repeating_a_load_changes_no_id(spark, store):
     first = frame(spark, [(7, "b"), (9, "a"), (8, None)], SCHEMAS["patient_procedures"])
     second = frame(spark, [(1, "a"), (3, "c"), (2, "d")], SCHEMAS["patient_procedures"])
     loads = [first, first, second, first, second]
-    assert [keys.extend_mapping(store, load, n, 100) for n, load in enumerate(loads)] == [2, 0, 2, 0, 0]
+    added = [keys.extend_mapping(store, load, n, first_id=100) for n, load in enumerate(loads)]
+    assert added == [2, 0, 2, 0, 0]
     assert rows(store.read(keys.MAPPING)) == [
         ("a", 101, 0),
         ("b", 100, 0),

@@ -31,7 +31,7 @@ def small_export(spark, tmp_path) -> str:
     nodes = [(user, ["User"], None, int(user in (1, 7))) for user in USERS]
     for kind, holders in HOLDERS.items():
         nodes += [(identifier, []) for identifier in holders]
-        edges += [(user, identifier, kind) for identifier in holders for user in holders[identifier]]
+        edges += [(user, held, kind) for held in holders for user in holders[held]]
     numbered = [(number, *edge) for number, edge in enumerate(edges)]
     return write_tables(tmp_path / "in", pay_nodes=nodes, pay_edges=numbered)
 

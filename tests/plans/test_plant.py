@@ -93,7 +93,8 @@ def test_unusual_machines(spark, embedded, any_dir):
     best = best_scores(usable(embedded, "Machine"), 5)
     machines = [node for node in embedded if node[0] == "Machine"]
     expected = [(m[1], 1 - float(np.mean(best[m])) if m in best else None) for m in machines]
-    assert_same_rows(rows(queries.plant_unusual_machines(spark, any_dir).drop("embedding")), expected)
+    found = queries.plant_unusual_machines(spark, any_dir)
+    assert_same_rows(rows(found.drop("embedding")), expected)
 
 
 def test_role_clusters(spark, embedded, any_dir):
@@ -114,8 +115,9 @@ def test_the_risk_job_agrees_with_the_separate_analyses(spark, embedded, any_dir
     assert_matches_sql(store.read("critical_machines"), sql.PLANT_CRITICAL_MACHINES, any_dir)
     machines = store.read(job.ASSESSED_NODES).where("label = 'Machine'")
     assert_matches_sql(machines.drop("label", "embedding"), sql.MACHINE_RISKS, any_dir)
-    carriers = store.load_graph(job.EMBEDDED_PROJECTION).nodes.select("label", "number", "embedding")
-    assert_same_rows(rows(carriers), [(*node, pair[1]) for node, pair in embedded.items()])
+    carriers = store.load_graph(job.EMBEDDED_PROJECTION).nodes
+    expected = [(*node, pair[1]) for node, pair in embedded.items()]
+    assert_same_rows(rows(carriers.select("label", "number", "embedding")), expected)
     assert store.read("closest_pairs").count() == 10
 
 
@@ -133,7 +135,8 @@ def test_a_later_delivery_may_feed_machines_of_an_earlier_one(spark, tmp_path, s
 
     plant = loading.StoredPlant(loading.load_plant_graph(spark, second, store.root))
     assert rows(plant.feeds()) == [(1, 2, 50, 5), (2, 1, None, 6)]
-    assert rows(store.read(loading.GRAPH, loading.REJECTED_FEEDS)) == [(7, 2, 3, None, "unknown_end")]
+    rejected = store.read(loading.GRAPH, loading.REJECTED_FEEDS)
+    assert rows(rejected) == [(7, 2, 3, None, "unknown_end")]
     nodes = [("Machine", 1), ("Machine", 2), ("Machine", 3), ("Sensor", 1)]
     assert rows(plant.graph().nodes.select("label", "number")) == nodes
 

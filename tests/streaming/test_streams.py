@@ -122,13 +122,15 @@ def test_readings(replay, store, awkward_dir):
     expected = f"{plant_sql.WITH_PLANT} SELECT * FROM readings"
     assert_matches_sql(loading.StoredPlant(store).readings(), expected, awkward_dir)
     rejected = store.read(loading.GRAPH, loading.REJECTED_READINGS).drop("reason")
-    assert_same_rows(rows(rejected), [row for row in awkward_tables()["sensor_logs"] if None in row])
+    incomplete = [row for row in awkward_tables()["sensor_logs"] if None in row]
+    assert_same_rows(rows(rejected), incomplete)
 
 
 def test_feeds(spark, replay, store, awkward_dir):
     machines = read_table(spark, awkward_dir, "machines")
     replay("machine_feeds", lambda feeds, sink: plant.start_feeds(feeds, machines, sink))
-    assert_matches_sql(loading.StoredPlant(store).feeds(), plant_sql.PLANT_UPSERT_FEEDS, awkward_dir)
+    stored = loading.StoredPlant(store).feeds()
+    assert_matches_sql(stored, plant_sql.PLANT_UPSERT_FEEDS, awkward_dir)
 
 
 def test_cohort(replay, store, awkward_dir):

@@ -53,7 +53,9 @@ def test_only_complete_and_real_instants_are_parsed(spark):
 
 def test_amounts_that_cancel_leave_no_share(spark):
     amounts = frame(spark, zip([0.1, 0.2, -0.3, None, math.nan, math.inf]), "amount DOUBLE")
-    figures = amounts.agg(
-        share(F.lit(1.0), total("amount")), total("amount", F.lit(False)), share(F.lit(1), F.lit(16))
-    )
-    assert rows(figures) == [(None, 0.0, 0.063)]
+    figures = amounts.agg(share(F.lit(1.0), total("amount")), total("amount", F.lit(False)))
+    assert rows(figures) == [(None, 0.0)]
+
+
+def test_a_share_on_the_half_goes_up(spark):
+    assert rows(spark.range(1).select(share(F.lit(1), F.lit(16)))) == [(0.063,)]
