@@ -1,17 +1,22 @@
-"""Run a batch job: ``python -m knotwork JOB INPUT_DIR OUTPUT_DIR``."""
+"""Run a batch job or a stream: ``python -m knotwork JOB INPUT_DIR OUTPUT_DIR``."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from knotwork.plans.patients.job import map_patient_journeys
 from knotwork.plans.payments.job import find_fraud_rings
 from knotwork.plans.plant.job import assess_plant_risk
 from knotwork.plans.plant.loading import load_plant_graph, load_readings, reload_plant_tables
 from knotwork.plans.transit.job import plan_disruption
+from knotwork.runtime import snapshot_scope
 from knotwork.session import build_session
+from knotwork.sources.store import Store
+from knotwork.streaming import jobs as streams
+from knotwork.streaming.batches import Sink, read_stream
 
 JOBS = {
     "fraud-rings": find_fraud_rings,
@@ -22,27 +27,56 @@ JOBS = {
     "transit-disruption": plan_disruption,
     "patient-journeys": map_patient_journeys,
 }
+STREAMS = {
+    "stream-daily-totals": streams.DAILY_TOTALS,
+    "stream-card-links": streams.CARD_LINKS,
+    "stream-fraud-groups": streams.FRAUD_GROUPS,
+    "stream-risk-alerts": streams.RISK_ALERTS,
+    "stream-readings": streams.READINGS,
+    "stream-feeds": streams.FEEDS,
+    "stream-cohort": streams.COHORT,
+    "stream-trip-routes": streams.TRIP_ROUTES,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Parse the command line and run the job that it names."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("knotwork").setLevel(logging.INFO)
+    spark = build_session(f"knotwork {options.job}")
+    if options.job in JOBS:
+        JOBS[options.job](spark, options.input_dir, options.output_dir)
+        return
+    job = STREAMS[options.job]
+    arriving = read_stream(spark, options.input_dir, job.table, options.files_per_batch)
+    sink = Sink(Store(spark, options.output_dir), options.interval)
+    with snapshot_scope(spark):
+        job.start(arriving, sink, options.static_dir).awaitTermination()
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="knotwork", description="Graph analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
-        command = commands.add_parser(
-            name,
-            help=job.__doc__.splitlines()[0],
-            description=job.__doc__,
-            formatter_class=argparse.RawDescriptionHelpFormatter,
-        )
-        command.add_argument("input_dir", help="folder with the input tables, as Parquet or CSV")
+
+    def add_command(name: str, function: Callable, reads: str) -> argparse.ArgumentParser:
+        text, layout = inspect.getdoc(function), argparse.RawDescriptionHelpFormatter
+        summary = text.splitlines()[0]
+        command = commands.add_parser(name, help=summary, description=text, formatter_class=layout)
+        command.add_argument("input_dir", help=reads)
         command.add_argument("output_dir", help="folder of the store that receives the results")
-    options = parser.parse_args(arguments)
+        return command
 
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("knotwork").setLevel(logging.INFO)
-    spark = build_session(f"knotwork {options.job}")
-    JOBS[options.job](spark, options.input_dir, options.output_dir)
+    for name, function in JOBS.items():
+        add_command(name, function, "folder with the input files")
+    for name, job in STREAMS.items():
+        command = add_command(name, job.begin, f"folder that Parquet files of {job.table} land in")
+        command.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
+        command.add_argument("--files-per-batch", type=int, help="the most files in a micro-batch")
+        command.set_defaults(static_dir=None)
+        if job.static_inputs:
+            command.add_argument("--static-dir", required=True, help="folder with the other tables")
+    return parser
 
 
 if __name__ == "__main__":

@@ -1,13 +1,17 @@
-"""Array helpers for the block of edges that one task holds."""
+"""Handing bounded blocks of rows to tasks, and the array helpers that the tasks use on them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from knotwork.operators.groups import lookup
 
 Kernel = Callable[[pa.Table], pa.Table]
 
@@ -26,6 +30,43 @@ def map_blocks(
     return frame.mapInArrow(apply, schema)
 
 
+def map_slices(
+    shared: DataFrame,
+    work: DataFrame,
+    keys: Sequence[str],
+    kernel: Callable[[pa.Table, pa.Table], pa.Table],
+    schema: str,
+    *,
+    slices: Column,
+    by: Sequence[str],
+    tasks: int,
+) -> DataFrame:
+    """Apply ``kernel`` to each key's ``shared`` rows and one slice after another of its ``work``.
+
+    The aggregate ``slices`` says into how many slices a key's work is cut, by a hash of the
+    columns ``by``. Each slice gets a copy of the shared rows, so a busy key spreads over many
+    tasks. A key that is missing on either side is skipped.
+    """
+    needed = work.groupBy(*keys).agg(slices.alias("_slices"))
+    counts = lookup(needed, shared.select(*keys).distinct(), keys, "left_semi")
+    shared_columns, work_columns = shared.columns, work.columns
+
+    def cut(rows: DataFrame, slice_numbers: str) -> GroupedData:
+        placed = lookup(rows, counts, keys).selectExpr(*rows.columns, slice_numbers)
+        numbered = placed.toDF(*rows.columns, "_slice")
+        return numbered.repartition(tasks, *keys, "_slice").groupBy(*keys, "_slice")
+
+    def apply(copy: pa.Table, part: pa.Table) -> pa.Table:
+        if not part.num_rows:
+            return nothing
+        return kernel(copy.select(shared_columns), part.select(work_columns))
+
+    nothing = to_arrow_schema(StructType.fromDDL(schema)).empty_table()
+    copies = cut(shared, "explode(sequence(0L, _slices - 1))")
+    parts = cut(work, f"pmod(xxhash64({', '.join(by)}), _slices)")
+    return copies.cogroup(parts).applyInArrow(apply, schema)
+
+
 def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int | None) -> Iterator[pa.Table]:
     held, count = [], 0
     for batch in batches:

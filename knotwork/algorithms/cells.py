@@ -1,77 +1,180 @@
-"""A division of the unit sphere into cells around centres, learnt from a bounded sample."""
+"""A tree of cells that divides crowded groups of vectors by direction.
+
+Every crowded cell gets centres of its own, learnt in a task from a bounded sample, and is split
+into their cells, until all are small (a hierarchical k-means tree; Fukunaga and Narendra, 1975).
+A row's ``cell`` is the number that spells its path from the root. The centres stay in DataFrames,
+so the tree can grow with the data.
+"""
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from knotwork.algorithms.blocks import map_slices
+from knotwork.operators.frames import union_all
+from knotwork.operators.groups import lookup
+from knotwork.runtime import Snapshot, materialize, snapshot, task_count
 
-TRAINING_POINTS_PER_CELL = 32
+ROOT = 1
+FAN_OUT = 1024
+
+# Vectors that differ only by rounding cannot be told apart at any depth.
+_MAX_DEPTH = 5
+_SAMPLE_SHARE = 0.25
+# A sample holds about this many numbers at most (64 MB).
+_SAMPLE_NUMBERS = 2**23
+_TRAINING_POINTS_PER_CELL = 32
 _REFINEMENTS = 5
-_POINTS_PER_PRODUCT = 1024
 _TRIAL_POINTS = 512
+_ROWS_PER_SLICE = 4096
+_ROWS_PER_TASK = 200_000
+
+
+@dataclass(frozen=True)
+class CellTree:
+    """The ``entries`` with the ``cell`` they ended in, and the centres of each level of splits.
+
+    ``bucket`` names the columns that identify a cell: those of the group, and ``cell``.
+    """
+
+    bucket: list[str]
+    entries: DataFrame
+    levels: list[DataFrame]
 
+    def send_further(self, probes: DataFrame, probe_count: int) -> tuple[DataFrame, int]:
+        """A row for each probe and each other ``cell`` that may beat its ``floor``, and a count."""
+        moving = probes.withColumns({"home": F.col("cell"), "cell": F.lit(ROOT).cast("bigint")})
+        arrived, visits = [], probe_count
+        for splits in self.levels:
+            arrived.append(lookup(moving, splits, self.bucket, "left_anti"))
+            routed = _descend(moving, splits, self.bucket, visits, _promising_children)
+            sent = snapshot(routed, visits=F.expr("sum(size(children))"))
+            moving, visits = _into_children(sent.frame), visits + (sent.metrics["visits"] or 0)
+        return union_all([*arrived, moving]).where("cell != home"), visits
 
-def unit_rows(vectors: pa.ChunkedArray, width: int | None = None) -> np.ndarray:
-    """Non-zero vectors scaled to length 1, as rows padded with zeros or cut to ``width``."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    rows = np.zeros((len(lengths), max(lengths.max(), width or 0)))
-    rows[np.arange(rows.shape[1]) < lengths[:, None]] = pc.list_flatten(vectors).to_numpy()
+
+def grow_tree(
+    entries: Snapshot, group: list[str], leaf_rows: int, crowd: int, recall: float | None
+) -> CellTree:
+    """Split every cell with more than ``crowd`` indexed rows into cells of about ``leaf_rows``."""
+    bucket, levels, settled = [*group, "cell"], [], []
+    unsettled = entries.frame.withColumn("cell", F.lit(ROOT).cast("bigint"))
+    while entries.rows > crowd and len(levels) < _MAX_DEPTH:
+        indexed = unsettled.where("indexed")
+        crowded = snapshot(indexed.groupBy(bucket).count().where(f"count > {crowd}"))
+        if not crowded.rows:
+            break
+        splits = _learn_splits(lookup(indexed, crowded.frame, bucket), bucket, leaf_rows, recall)
+        levels.append(materialize(splits))
+        settled.append(lookup(unsettled, crowded.frame, bucket, "left_anti"))
+        homed = _descend(unsettled, levels[-1], bucket, entries.rows, _nearest_child)
+        unsettled = materialize(_into_children(homed))
+    return CellTree(bucket, union_all([*settled, unsettled]), levels)
+
+
+def unit_rows(vectors: pa.ChunkedArray) -> np.ndarray:
+    """Non-zero vectors of one length, as the rows of a matrix and scaled to length 1."""
+    rows = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)
     # Dividing by the largest element first keeps the squares from overflowing or vanishing.
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-    return rows[:, :width]
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-@dataclass(frozen=True)
-class Cells:
-    """A point lies in the cell of the centre with which it has the largest dot product."""
-
-    centres: np.ndarray
-
-    @classmethod
-    def fit(cls, points: np.ndarray, count: int) -> Cells:
-        """Spherical k-means, started from the first ``count`` of the shuffled ``points``."""
-        cells = cls(points[:count])
-        for _ in range(_REFINEMENTS):
-            sums = cells.centres * 1e-6
-            np.add.at(sums, cells.home(points), points)
-            cells = cls(sums / np.linalg.norm(sums, axis=1, keepdims=True))
-        return cells
-
-    def home(self, points: np.ndarray) -> np.ndarray:
-        """The cell of each point."""
-        parts = np.array_split(points, len(points) // _POINTS_PER_PRODUCT + 1)
-        return np.concatenate([(part @ self.centres.T).argmax(axis=1) for part in parts])
-
-    def worth_visiting(
-        self, points: np.ndarray, home: np.ndarray, floor: np.ndarray, limit: np.ndarray
-    ) -> np.ndarray:
-        """Per point, which other cells of its ``limit`` nearest could hold a cosine of ``floor``.
-
-        All of another cell lies beyond the plane halfway between its centre and the home centre,
-        and the point's distance from that plane caps the cosine.
-        """
-        own = np.arange(len(points))
-        nearness = points @ self.centres.T
-        lead = nearness[own, home][:, None] - nearness
-        apart = np.sqrt(2 + 1e-9 - 2 * self.centres[home] @ self.centres.T)
-        worth = np.sqrt(1 - np.clip(lead / apart, 0, 1) ** 2) >= floor[:, None] - 1e-6
-        worth &= nearness >= np.sort(nearness, axis=1)[own, -limit][:, None]
-        worth[own, home] = False
-        return worth
-
-    def visits_for(self, recall: float, points: np.ndarray, groups: np.ndarray) -> int:
-        """How many of its nearest cells a point must visit to meet its nearest neighbour.
-
-        The answer holds for the share ``recall`` of a held-out sample. Neighbours within a sample
-        are farther apart than in the full data, so it errs on the side of more cells.
-        """
-        homes, needed = self.home(points), []
-        for trial, order in enumerate(np.argsort(-points[:_TRIAL_POINTS] @ self.centres.T, axis=1)):
-            cosines = np.where(groups == groups[trial], points @ points[trial], -2)
-            cosines[trial] = -3
-            needed.append(np.flatnonzero(order == homes[cosines.argmax()])[0] + 1)
-        return int(np.quantile(needed or [len(self.centres)], recall, method="higher"))
+def _learn_splits(
+    members: DataFrame, bucket: list[str], leaf_rows: int, recall: float | None
+) -> DataFrame:
+    """Per cell, given its members and their ``count``: the ``centres`` and a search ``reach``."""
+
+    def learn(sample: pa.Table) -> pa.Table:
+        points = unit_rows(sample.sort_by("draw")["vector"])
+        wanted = math.ceil(sample["count"][0].as_py() / leaf_rows)
+        count = min(wanted, FAN_OUT, math.ceil(len(points) / 4))
+        training = max(count, min(count * _TRAINING_POINTS_PER_CELL, len(points) // 2))
+        centres = _fit_centres(points[:training], count)
+        reach = 1.0 if recall is None else _reach_for(recall, centres, points[training:])
+        split = sample.select(bucket).slice(0, 1).append_column("reach", [[reach]])
+        return split.append_column("centres", [[centres.ravel()]])
+
+    drawn = members.selectExpr(
+        *bucket, "count", "vector", "pmod(xxhash64(cell, id), 1000000000000) / 1E12 AS draw"
+    )
+    size = f"least(greatest(count * {_SAMPLE_SHARE}, {_TRIAL_POINTS}), {_SAMPLE_NUMBERS} / width)"
+    schema = f"{members.select(bucket).schema.toDDL()}, reach DOUBLE, centres ARRAY<DOUBLE>"
+    return drawn.where(f"draw * count < {size}").groupBy(bucket).applyInArrow(learn, schema)
+
+
+def _descend(
+    rows: DataFrame, splits: DataFrame, bucket: list[str], row_count: int, choose: Callable
+) -> DataFrame:
+    """The rows in cells that are split, with the ``children`` that ``choose`` marks for them."""
+
+    def route(split: pa.Table, block: pa.Table) -> pa.Table:
+        points = unit_rows(block["vector"])
+        centres = pc.list_flatten(split["centres"]).to_numpy().reshape(-1, points.shape[1])
+        chosen = choose(points @ centres.T, centres, split, block)
+        offsets = np.concatenate(([0], np.cumsum(chosen.sum(axis=1))))
+        children = pa.ListArray.from_arrays(offsets, np.nonzero(chosen)[1])
+        return block.append_column("children", children)
+
+    slices = F.ceil(F.count("*") / _ROWS_PER_SLICE)
+    tasks = task_count(rows.sparkSession, row_count, _ROWS_PER_TASK)
+    schema = f"{rows.schema.toDDL()}, children ARRAY<BIGINT>"
+    return map_slices(splits, rows, bucket, route, schema, slices=slices, by=["id"], tasks=tasks)
+
+
+def _into_children(routed: DataFrame) -> DataFrame:
+    moved = routed.withColumn("child", F.explode("children"))
+    return moved.withColumn("cell", F.expr(f"cell * {FAN_OUT} + child")).drop("child", "children")
+
+
+def _nearest_child(nearness: np.ndarray, *_) -> np.ndarray:
+    return np.arange(nearness.shape[1]) == nearness.argmax(axis=1)[:, None]
+
+
+def _promising_children(
+    nearness: np.ndarray, centres: np.ndarray, split: pa.Table, probes: pa.Table
+) -> np.ndarray:
+    """Whatever beats the floor lies within the sine of its angle. A reach below 1 cuts corners."""
+    floor = probes["floor"].to_numpy() - 1e-8
+    radius = split["reach"][0].as_py() * np.sqrt(1 - np.clip(floor, 0, 1) ** 2)
+    return _borders(nearness, centres) <= np.where(floor > 0, radius, np.inf)[:, None]
+
+
+def _borders(nearness: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Each point's distance to the plane between its nearest centre and each of the others."""
+    lead = nearness.max(axis=1, keepdims=True) - nearness
+    return lead / np.sqrt(2 + 1e-9 - 2 * centres @ centres.T)[nearness.argmax(axis=1)]
+
+
+def _homes(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    parts = np.array_split(points, len(points) // _ROWS_PER_SLICE + 1)
+    return np.concatenate([(part @ centres.T).argmax(axis=1) for part in parts])
+
+
+def _fit_centres(points: np.ndarray, count: int) -> np.ndarray:
+    """Spherical k-means, started from the first ``count`` of the shuffled ``points``."""
+    centres = points[:count]
+    for _ in range(_REFINEMENTS):
+        sums = centres * 1e-6
+        np.add.at(sums, _homes(points, centres), points)
+        centres = sums / np.linalg.norm(sums, axis=1, keepdims=True)
+    return centres
+
+
+def _reach_for(recall: float, centres: np.ndarray, held_out: np.ndarray) -> float:
+    """How far across the borders, as a share of its distance, that many nearest neighbours lie."""
+    homes, shares = _homes(held_out, centres), []
+    trials = held_out[:_TRIAL_POINTS]
+    for point, borders in zip(trials, _borders(trials @ centres.T, centres)):
+        cosines = held_out @ point
+        nearest = np.where(cosines < 1 - 1e-9, cosines, -1).argmax()
+        shares.append(borders[homes[nearest]] / np.sqrt(1 + 1e-9 - cosines[nearest] ** 2))
+    return float(np.quantile(shares or [1], recall, method="higher"))

@@ -13,20 +13,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.blocks import Adjacency, encode
+from knotwork.algorithms.blocks import Adjacency, encode, map_slices
 from knotwork.algorithms.components import Pieces, split_by_component, with_component
 from knotwork.algorithms.spread import spread_minimum
 from knotwork.operators.frames import type_of, union_all
-from knotwork.operators.groups import lookup, with_group_totals
+from knotwork.operators.groups import lookup
 from knotwork.operators.projection import reverse, simple_edges
-from knotwork.runtime import materialize, snapshot, task_count
+from knotwork.runtime import materialize, snapshot, task_count, task_edges
 
-# A component with many trips is copied to several tasks, which take about this many each.
-_TRIPS_PER_SLICE = 512
+# A component with many searches is copied to several tasks, which take about this many each.
+_SEARCHES_PER_SLICE = 256
+_TRIPS_PER_TASK = 10_000
 # Searches times arcs that a task explores at once.
 _ARCS_PER_SWEEP = 4_000_000
 _HOPS_PER_SNAPSHOT = 4
 
+# The columns that trips must agree in to share a search.
+_SEARCH = ["target", "shunned"]
 _AT_TARGET = "struct(0D AS cost, 0 AS hops, id AS via) AS label"
 _ONE_HOP_MORE = "struct(label.cost + weight AS cost, label.hops + 1 AS hops, src AS via)"
 
@@ -71,27 +74,18 @@ class Router:
         return lookup(asked, found, keys, "left").withColumns(answer).drop("shunned")
 
     def _route_small(self, trips: DataFrame, trip_count: int) -> DataFrame:
-        slice_count = F.expr(f"ceil(count(*) / {_TRIPS_PER_SLICE})")
-        slices = trips.groupBy("component").agg(slice_count.alias("slices"))
-        arcs = lookup(self._backward.small, slices, "component").withColumn(
-            "slice", F.expr("explode(sequence(0L, slices - 1))")
+        spark, node = trips.sparkSession, self._node
+        by_work = F.approx_count_distinct(F.xxhash64(*_SEARCH)) / _SEARCHES_PER_SLICE
+        return map_slices(
+            self._backward.small,
+            trips,
+            ["component"],
+            _route_in_block,
+            f"source {node}, target {node}, shunned {node}, cost DOUBLE, path ARRAY<{node}>",
+            slices=F.ceil(F.greatest(by_work, F.count("*") / task_edges(spark))),
+            by=_SEARCH,
+            tasks=max(task_count(spark, trip_count, _TRIPS_PER_TASK), self._backward.tasks),
         )
-        sliced = with_group_totals(trips, "component", slices=slice_count).withColumn(
-            "slice", F.expr("pmod(xxhash64(target, shunned), slices)")
-        )
-        if self._backward.large is not None:
-            sliced = lookup(sliced, _components(self._backward.large), "component", "left_anti")
-        tasks = task_count(trips.sparkSession, trip_count, 16 * _TRIPS_PER_SLICE)
-        tasks = max(tasks, self._backward.tasks)
-        arcs, sliced = (
-            side.withColumnRenamed("component", key)
-            .repartition(tasks, key, "slice")
-            .groupBy(key, "slice")
-            for side, key in ((arcs, "arc_component"), (sliced, "trip_component"))
-        )
-        node = self._node
-        schema = f"source {node}, target {node}, shunned {node}, cost DOUBLE, path ARRAY<{node}>"
-        return arcs.cogroup(sliced).applyInArrow(_route_in_block, schema)
 
 
 def nearest_target(edges: DataFrame, targets: DataFrame) -> DataFrame:
@@ -145,20 +139,19 @@ def _components(edges: DataFrame) -> DataFrame:
 
 def _route_large(arcs: DataFrame, trips: DataFrame) -> DataFrame:
     """Route by joins. All searches advance together, each until its sources are settled."""
-    search = ["target", "shunned"]
     inside = lookup(trips, _components(arcs), "component", "left_semi")
     trips = materialize(inside.drop("component"))
 
     def worth_sending(offers: DataFrame, labels: DataFrame) -> DataFrame:
-        sources = trips.withColumnRenamed("source", "id").join(labels, [*search, "id"], "left")
+        sources = trips.withColumnRenamed("source", "id").join(labels, [*_SEARCH, "id"], "left")
         farthest = F.expr("max(coalesce(label.cost, double('Infinity'))) AS farthest")
-        bounded = lookup(offers, sources.groupBy(search).agg(farthest), search)
+        bounded = lookup(offers, sources.groupBy(_SEARCH).agg(farthest), _SEARCH)
         return bounded.where("id != shunned AND label.cost < farthest").drop("farthest")
 
-    seeds = trips.selectExpr(*search, "target AS id").distinct().selectExpr("*", _AT_TARGET)
-    labels = spread_minimum(seeds, arcs, _ONE_HOP_MORE, search, worth_sending)
-    costs = labels.selectExpr(*search, "id AS source", "label.cost")
-    return _follow(trips.join(costs, [*search, "source"]), labels, search)
+    seeds = trips.selectExpr(*_SEARCH, "target AS id").distinct().selectExpr("*", _AT_TARGET)
+    labels = spread_minimum(seeds, arcs, _ONE_HOP_MORE, _SEARCH, worth_sending)
+    costs = labels.selectExpr(*_SEARCH, "id AS source", "label.cost")
+    return _follow(trips.join(costs, [*_SEARCH, "source"]), labels, _SEARCH)
 
 
 def _follow(starts: DataFrame, labels: DataFrame, search: list[str]) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,6 @@ from knotwork.runtime import materialize, run_together
 from knotwork.sources.store import Store
 from knotwork.sources.tables import read_table
 
-FIRST_LOAD_CUTOFF = "2024-02-01"
-
 
 def patient_journey_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the patient journey job, and list each kidney patient's peers and community."""
@@ -48,10 +48,12 @@ def patient_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def patient_rekey_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Number the patients of an early delivery and then of the rest, keeping every id given."""
+def patient_rekey_append(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 2, 1)
+) -> DataFrame:
+    """Number the patients treated before ``cutoff`` and then the rest, keeping every id given."""
     procedures, store = _procedures(spark, data_dir), Store.scratch(spark)
-    early = F.expr(f"(performed_at < TIMESTAMP_NTZ '{FIRST_LOAD_CUTOFF}') IS TRUE")
+    early = F.expr(f"(performed_at < TIMESTAMP_NTZ '{cutoff}') IS TRUE")
     keys.extend_mapping(store, procedures.where(early), load_no=1)
     keys.extend_mapping(store, procedures.where(~early), load_no=2)
     return store.read(keys.MAPPING)

@@ -8,7 +8,7 @@ from knotwork.graph import Graph
 from knotwork.operators.profile import label_counts, type_counts
 from knotwork.operators.projection import project_links
 from knotwork.plans.payments import flows, rings
-from knotwork.plans.payments.links import DEFAULT_RULES, LINK_TABLE, LinkRules, identity_links
+from knotwork.plans.payments.links import DEFAULT_RULES, LinkRules, identity_links, link_additions
 from knotwork.plans.payments.model import (
     FLAGGED_USER,
     LINKS,
@@ -33,11 +33,13 @@ def find_fraud_rings(
     Reads ``pay_nodes`` and ``pay_edges``, and saves in ``output_dir``:
 
     * the graph ``payments``, with the derived links, both fraud labels, ``wcc_id`` and
-      ``fraud_risk``, and the projection ``linked_users``;
+      ``fraud_risk``, and the projection ``linked_users`` with its ``projection_size``;
     * ``label_counts``, ``edge_type_counts`` and ``flag_counts``, which describe the input;
     * ``community_report``, ``flagged_flow_share`` and ``total_flow_share``.
 
-    Every output is replaced as a whole, so the job can be repeated or restarted at any point.
+    Links are merged into the stored ones, so those of earlier runs stay on record, while groups
+    follow the links that hold now. All else is replaced as a whole, so the job can be repeated or
+    restarted at any point.
     """
     store = Store(spark, output_dir)
     export = read_graph(spark, input_dir)
@@ -55,11 +57,12 @@ def find_fraud_rings(
         projection = project_links(Graph(graph.nodes, links), USER, *LINKS)
         linked = store.save_graph(PROJECTION, projection)
         groups = materialize(rings.group_accounts(users(export.nodes), linked.edges))
-        tables = {NODES: rings.with_risk(export, groups).nodes, EDGES: export.edges}
+        assessed = rings.with_risk(export, groups)
+        update = Changes(replace={NODES: assessed.nodes, EDGES: assessed.edges})
         transfers = export.typed(TRANSFER)
         run_together(
             spark,
-            lambda: store.commit(GRAPH, Changes(replace=tables | {LINK_TABLE: links})),
+            lambda: store.commit(GRAPH, update | link_additions(store, GRAPH, links)),
             lambda: store.write_all(
                 projection_size=store.graph_size(PROJECTION),
                 community_report=rings.size_report(groups),

@@ -77,6 +77,11 @@ def identity_links(
     return links.select(loops.columns).unionByName(loops)
 
 
+def link_additions(store: Store, name: str, links: DataFrame) -> Changes:
+    """The change that gives the stored graph ``name`` those of ``links`` that it lacks."""
+    return Changes(append={LINK_TABLE: new_rows(links, store.read(name, LINK_TABLE, like=links))})
+
+
 def merge_links(store: Store, name: str, links: DataFrame) -> DataFrame:
     """Add ``links`` to those stored, and return every stored link with its ``merge_state``.
 
@@ -85,7 +90,7 @@ def merge_links(store: Store, name: str, links: DataFrame) -> DataFrame:
     """
     links = materialize(links)
     before = store.read(name, LINK_TABLE, like=links)
-    store.commit(name, Changes(append={LINK_TABLE: new_rows(links, before)}))
+    store.commit(name, link_additions(store, name, links))
     state = "CASE WHEN old IS NULL THEN 'created' WHEN found THEN 'matched' ELSE 'kept' END"
     return (
         store.read(name, LINK_TABLE)

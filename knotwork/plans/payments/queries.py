@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +23,6 @@ from knotwork.plans.payments.model import (
 )
 from knotwork.sources.store import NODES, Store
 
-FIRST_RUN_CUTOFF = "2024-10-01"
-
 
 def fraud_ring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the fraud ring job, and list each user's flag, group and risk as stored."""
@@ -51,10 +51,12 @@ def fraud_shared_id_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.toDF("src_id", "dst_id", "shared_count")
 
 
-def graph_merge_derived_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive links from the older edges and then from all, merging both into one store."""
+def graph_merge_derived_edges(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2024, 10, 1)
+) -> DataFrame:
+    """Derive links from the edges before ``cutoff`` and then from all, and merge the two."""
     graph, store = read_graph(spark, data_dir), Store.scratch(spark)
-    older = graph.edges.where(f"created_at < TIMESTAMP_NTZ '{FIRST_RUN_CUTOFF}'")
+    older = graph.edges.where(f"created_at < TIMESTAMP_NTZ '{cutoff}'")
     for report, edges in (("first_run", older), ("second_run", graph.edges)):
         found = links.identity_links(Graph(graph.nodes, edges))
         merged = links.merge_links(store, job.GRAPH, found)

@@ -177,7 +177,7 @@ def plant_node_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return started.selectExpr(*_NODE_KEY, "start_vector", "embedding")
 
 
-def plant_embedding_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def plant_machine_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """A first look at the embeddings of the whole plant: those of the five lowest machine ids."""
     machines = roles.of_machines(roles.embeddings(_workflow(spark, data_dir)))
     return machines.orderBy("machine_id").limit(PREVIEW_ROWS)

@@ -103,18 +103,22 @@ SELECT id AS station_id,
 FROM nodes"""
 
 TRANSIT_CLOSURE_IMPACT = f"""{WITH_NETWORK},
+networks AS {components("nodes", "hops")},
+exposed AS (
+    SELECT c.id, r.source, r.target, len(route_before) AS usual
+    FROM routed r JOIN networks t ON t.id = r.target JOIN networks c USING (component)
+    WHERE route_before IS NOT NULL AND c.id IN (FROM closed)),
 detours(shut, target, source, length) USING KEY (shut, target, source) AS (
-    SELECT DISTINCT id, target, target, 1 FROM closed, trips WHERE id != target
+    SELECT DISTINCT id, target, target, 1 FROM exposed WHERE id != target
     UNION ALL
     SELECT DISTINCT d.shut, d.target, src, d.length + 1
     FROM detours d JOIN hops ON dst = d.source AND src != d.shut
     ANTI JOIN recurring.detours seen
     ON seen.shut = d.shut AND seen.target = d.target AND seen.source = src),
 effects AS (
-    SELECT id, id IN (r.source, r.target) AS blocked, d.length - len(route_before) AS rise
-    FROM closed CROSS JOIN routed r
-    LEFT JOIN detours d ON d.shut = id AND d.source = r.source AND d.target = r.target
-    WHERE route_before IS NOT NULL)
+    SELECT id, id IN (e.source, e.target) AS blocked, d.length - usual AS rise
+    FROM exposed e
+    LEFT JOIN detours d ON d.shut = id AND d.source = e.source AND d.target = e.target)
 SELECT id AS station_id, count(*) FILTER (blocked) AS trips_blocked,
        count(*) FILTER (NOT blocked AND rise IS NULL) AS trips_cut_off,
        count(*) FILTER (rise > 0) AS trips_longer, coalesce(sum(rise), 0)::BIGINT AS extra_hops

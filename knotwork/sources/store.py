@@ -88,8 +88,7 @@ class Store:
             if like is None:
                 raise KeyError(f"{self.root} holds no table {table!r} under the name {name!r}")
             return like.limit(0)
-        paths = [f"{self.root}/{name}/{folder}" for folder in entry["folders"]]
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+        return self._open(name, entry)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace all rows of a single-table dataset, and return them as stored."""
@@ -108,9 +107,11 @@ class Store:
 
     def load_graph(self, name: str) -> Graph:
         """A saved graph. Its edges are all of its tables whose name starts with ``edges``."""
-        nodes = self.read(name, NODES)
-        tables = [table for table in self.row_counts(name) if table.startswith(EDGES)]
-        return Graph(nodes, union_all(self.read(name, table) for table in tables))
+        tables = self._latest(name)[1]["tables"]
+        edges = [self._open(name, entry) for key, entry in tables.items() if key.startswith(EDGES)]
+        if NODES not in tables or not edges:
+            raise KeyError(f"{self.root} holds no graph under the name {name!r}")
+        return Graph(self._open(name, tables[NODES]), union_all(edges))
 
     def graph_size(self, name: str) -> DataFrame:
         """One row with the ``node_count`` and ``edge_count`` of a saved graph."""
@@ -175,6 +176,10 @@ class Store:
             files.remove(self.spark, f"{self.root}/{name}/{folder}")
         self._own_folders[name] -= unused
 
+    def _open(self, name: str, entry: dict) -> DataFrame:
+        paths = [f"{self.root}/{name}/{folder}" for folder in entry["folders"]]
+        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
+
     def _write_folder(self, name: str, table: str, rows: DataFrame) -> tuple[str, int]:
         folder = f"{_checked(table)}-{uuid.uuid4().hex}"
         count = write_measured(rows, f"{self.root}/{name}/{folder}")["rows"]

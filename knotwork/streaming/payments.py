@@ -63,24 +63,31 @@ def start_card_links(pay_edges: DataFrame, nodes: DataFrame, sink: Sink) -> Stre
 
 
 def start_fraud_groups(
-    pay_edges: DataFrame, nodes: DataFrame, sink: Sink, rules: LinkRules = DEFAULT_RULES
+    pay_edges: DataFrame,
+    nodes: DataFrame,
+    sink: Sink,
+    rules: LinkRules = DEFAULT_RULES,
+    rebuild_share: float = 0.1,
 ) -> StreamingQuery:
     """Keep ``fraud_groups``: every user's ``id, flagged, wcc_id, fraud_risk``.
 
     Groups merge as links appear, and split when an identifier becomes too popular to count. A
     batch derives links again only around the accounts it affects, and regroups only the groups in
-    which a link came or went.
+    which a link came or went. One that adds ``rebuild_share`` or more to the stored edges affects
+    nearly everyone, and rebuilds the groups instead.
     """
     store, accounts = sink.store, users(nodes)
 
     def changes_for(batch: DataFrame) -> Changes:
-        if not store.exists(FRAUD_GROUPS):
-            links = materialize(identity_links(Graph(nodes, batch), rules))
+        earlier = store.read(FRAUD_GROUPS, EDGES, like=batch)
+        graph = Graph(nodes, earlier.unionByName(batch))
+        if batch.count() >= rebuild_share * store.row_counts(FRAUD_GROUPS).get(EDGES, 0):
+            links = materialize(identity_links(graph, rules))
             groups = group_accounts(accounts, links)
         else:
-            earlier, old_links = (store.read(FRAUD_GROUPS, table) for table in (EDGES, _LINKS))
+            old_links = store.read(FRAUD_GROUPS, _LINKS)
             affected = materialize(_affected_accounts(earlier, batch, rules))
-            renewed = identity_links(Graph(nodes, earlier.unionByName(batch)), rules, affected)
+            renewed = identity_links(graph, rules, affected)
             links = materialize(edges_avoiding(old_links, affected).unionByName(renewed))
             groups = _regroup(store.read(FRAUD_GROUPS), old_links, links)
         return Changes(replace={_LINKS: links, ROWS: groups}, append={EDGES: batch})

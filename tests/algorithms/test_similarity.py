@@ -8,6 +8,7 @@ import random
 import numpy as np
 import pytest
 
+from knotwork.algorithms import cells
 from knotwork.algorithms.jaccard import node_similarity
 from knotwork.algorithms.knn import nearest_neighbors
 from tests import brute_force
@@ -62,6 +63,13 @@ def test_exact_neighbors(spark, tile_rows):
     assert_same_rows(rows(found), brute_force.nearest_vectors(vectors, 5))
 
 
+def test_cells_that_stay_crowded_are_split_again(spark, monkeypatch):
+    monkeypatch.setattr(cells, "FAN_OUT", 3)
+    vectors = blobs(600, width=3)
+    found = nearest_neighbors(frame(spark, vectors.items(), VECTOR), tile_rows=16)
+    assert_same_rows(rows(found), brute_force.nearest_vectors(vectors, 5))
+
+
 @pytest.mark.parametrize("shape", ["clustered", "uniform"])
 def test_approximate_neighbors_reach_the_recall_asked_for(spark, shape):
     uniform = dict(enumerate(np.random.default_rng(5).normal(size=(3000, 32)).tolist()))

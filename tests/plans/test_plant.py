@@ -65,7 +65,7 @@ def test_twins(spark, embedded, any_dir):
 
 def test_the_preview_and_the_closest_twins(spark, embedded, any_dir):
     first = [(number, embedded[label, number][1]) for label, number in sorted(embedded)[:5]]
-    assert_same_rows(rows(queries.plant_embedding_preview(spark, any_dir)), first)
+    assert_same_rows(rows(queries.plant_machine_embeddings(spark, any_dir)), first)
 
     peers = brute_force.nearest_vectors(usable(embedded, "Machine", "Sensor"), 5)
     best = sorted((-round(score, 9), src, dst) for src, _, dst, score in peers)[:10]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from functools import partial
 from itertools import count
 from pathlib import Path
 
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from knotwork.__main__ import main
 from knotwork.plans.patients import sql as patients_sql
 from knotwork.plans.patients.cohort import KIDNEY_REASONS
 from knotwork.plans.payments import sql as payments_sql
@@ -82,9 +84,11 @@ def test_card_links(spark, replay, store, awkward_dir):
     assert_matches_sql(store.read(payments.CARD_LINKS), expected, awkward_dir)
 
 
-def test_fraud_groups(spark, replay, store, awkward_dir):
+@pytest.mark.parametrize("rebuild_share", [0, 100], ids=["rebuilt", "incremental"])
+def test_fraud_groups(spark, replay, store, awkward_dir, rebuild_share):
     nodes = read_nodes(spark, awkward_dir)
-    replay("pay_edges", lambda edges, sink: payments.start_fraud_groups(edges, nodes, sink))
+    start = partial(payments.start_fraud_groups, rebuild_share=rebuild_share)
+    replay("pay_edges", lambda edges, sink: start(edges, nodes, sink))
     groups = store.read(payments.FRAUD_GROUPS).select("id", "flagged", "wcc_id", "fraud_risk")
     assert_same_rows(rows(groups), sql_rows(payments_sql.FRAUD_RING_JOB, awkward_dir))
 
@@ -96,7 +100,8 @@ def test_a_group_splits_when_strangers_make_its_device_a_hub(spark, tmp_path, st
 
     def groups_after(edges: list[tuple]) -> list[tuple]:
         landing.deliver([(0, *edge) for edge in edges])
-        payments.start_fraud_groups(landing.stream, nodes, Sink(store)).awaitTermination()
+        query = payments.start_fraud_groups(landing.stream, nodes, Sink(store), rebuild_share=100)
+        query.awaitTermination()
         return rows(store.read(payments.FRAUD_GROUPS).select("id", "wcc_id", "fraud_risk"))
 
     shared = [(100, "USED"), (101, "HAS_IP"), (102, "HAS_IP")]
@@ -154,3 +159,10 @@ def test_trip_routes(spark, replay, store, awkward_dir):
                route_after
         FROM routed"""
     assert_same_rows(rows(store.read(transit.ANSWERS)), sql_rows(expected, awkward_dir))
+
+
+def test_the_command_line_runs_a_stream(spark, tmp_path, store, awkward_dir):
+    Landing(spark, tmp_path, "machine_feeds").deliver(awkward_tables()["machine_feeds"])
+    main(["stream-feeds", str(tmp_path / "landing"), store.root, "--static-dir", awkward_dir])
+    stored = loading.StoredPlant(store).feeds()
+    assert_matches_sql(stored, plant_sql.PLANT_UPSERT_FEEDS, awkward_dir)
