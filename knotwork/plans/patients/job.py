@@ -12,8 +12,9 @@ from knotwork.operators.groups import with_ranked_list
 from knotwork.plans.patients import care, cohort, keys
 from knotwork.runtime import materialize, run_together, snapshot_scope
 from knotwork.sources.store import Store
-from knotwork.sources.tables import read_tables
+from knotwork.sources.tables import check_delivery, read_tables
 
+INPUT_TABLES = ("patients", "patient_procedures")
 PROCEDURE_GRAPH = "patient_procedures"
 SIMILARITY_GRAPH = "patient_similarity"
 COMMUNITIES = "communities"
@@ -37,7 +38,8 @@ def map_patient_journeys(
     Every output is replaced as a whole, so the job can be repeated or restarted at any point.
     """
     store = Store(spark, output_dir)
-    patients, procedures = read_tables(spark, input_dir, "patients", "patient_procedures")
+    check_delivery(spark, input_dir, *INPUT_TABLES)
+    patients, procedures = read_tables(spark, input_dir, *INPUT_TABLES)
     with snapshot_scope(spark):
         numbers, *_ = run_together(
             spark,

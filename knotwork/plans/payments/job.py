@@ -20,6 +20,7 @@ from knotwork.plans.payments.model import (
 )
 from knotwork.runtime import materialize, run_together, snapshot_scope
 from knotwork.sources.store import EDGES, NODES, Changes, Store
+from knotwork.sources.tables import check_delivery
 
 GRAPH = "payments"
 PROJECTION = "linked_users"
@@ -42,6 +43,7 @@ def find_fraud_rings(
     restarted at any point.
     """
     store = Store(spark, output_dir)
+    check_delivery(spark, input_dir, "pay_nodes", "pay_edges")
     export = read_graph(spark, input_dir)
     graph = export.with_label(FLAGGED_USER, is_flagged())
     with snapshot_scope(spark):

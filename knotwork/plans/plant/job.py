@@ -11,7 +11,7 @@ from knotwork.plans.plant import model, roles, structure
 from knotwork.plans.plant.model import MACHINE
 from knotwork.runtime import materialize, run_together, snapshot_scope
 from knotwork.sources.store import Store
-from knotwork.sources.tables import read_tables
+from knotwork.sources.tables import check_delivery, read_tables
 
 PROJECTION = "workflow"
 EMBEDDED_PROJECTION = "embedded_workflow"
@@ -32,6 +32,7 @@ def assess_plant_risk(spark: SparkSession, input_dir: str, output_dir: str) -> S
     Every output is replaced as a whole, so the job can be repeated or restarted at any point.
     """
     store = Store(spark, output_dir)
+    check_delivery(spark, input_dir, *model.WORKFLOW_TABLES)
     machines, feeds, logs = read_tables(spark, input_dir, *model.WORKFLOW_TABLES)
     with snapshot_scope(spark):
         saved = store.save_graph(PROJECTION, model.full_workflow(machines, feeds, logs))

@@ -17,7 +17,7 @@ from knotwork.plans.plant.model import FEEDS_INTO, LOGS, MACHINE, SENSOR
 from knotwork.runtime import materialize, run_together, snapshot_scope
 from knotwork.sources.csv import MALFORMED, read_csv_text
 from knotwork.sources.store import NODES, Changes, Store
-from knotwork.sources.tables import read_table, read_tables
+from knotwork.sources.tables import check_delivery, read_table, read_tables
 
 INPUT_TABLES = ("machines", "sensors", "machine_feeds", "sensor_logs")
 
@@ -132,6 +132,7 @@ def load_plant_graph(spark: SparkSession, input_dir: str, output_dir: str) -> St
     reading names does not count as known to a feed, or a second load would accept more feeds.
     """
     store = Store(spark, output_dir)
+    check_delivery(spark, input_dir, *INPUT_TABLES)
     machines, sensors, feeds, logs = read_tables(spark, input_dir, *INPUT_TABLES)
     plant = StoredPlant(store)
     plant.commit(plant.merge_nodes(machine_records(machines).unionByName(sensor_records(sensors))))
@@ -167,7 +168,8 @@ def reload_plant_tables(spark: SparkSession, input_dir: str, output_dir: str) ->
     ``plant_tables`` change in one step. Rows are stored as they come.
     """
     store = Store(spark, output_dir)
-    delivery = {table: read_table(spark, input_dir, table, strict=True) for table in INPUT_TABLES}
+    check_delivery(spark, input_dir, *INPUT_TABLES, exact=True)
+    delivery = {table: read_table(spark, input_dir, table) for table in INPUT_TABLES}
     store.commit(TABLES, Changes(replace=delivery))
     return store
 

@@ -9,8 +9,9 @@ from knotwork.plans.transit import routing
 from knotwork.plans.transit.network import build_network, crosswalk, input_faults, station_ids
 from knotwork.runtime import materialize, run_together, snapshot_scope
 from knotwork.sources.store import Store
-from knotwork.sources.tables import read_tables
+from knotwork.sources.tables import check_delivery, read_tables
 
+INPUT_TABLES = ("stations", "station_links", "trip_requests", "station_closures")
 NETWORK = "network"
 OPEN_NETWORK = "open_network"
 ROUTES = "routes"
@@ -30,9 +31,8 @@ def plan_disruption(spark: SparkSession, input_dir: str, output_dir: str) -> Sto
     Every output is replaced as a whole, so the job can be repeated or restarted at any point.
     """
     store = Store(spark, output_dir)
-    stations, links, requests, closures = read_tables(
-        spark, input_dir, "stations", "station_links", "trip_requests", "station_closures"
-    )
+    check_delivery(spark, input_dir, *INPUT_TABLES)
+    stations, links, requests, closures = read_tables(spark, input_dir, *INPUT_TABLES)
     closed = station_ids(closures)
     with snapshot_scope(spark):
         network, names, _ = run_together(

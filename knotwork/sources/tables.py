@@ -2,23 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from knotwork.runtime import run_together
 from knotwork.sources import files
 from knotwork.sources.csv import read_csv
 from knotwork.sources.schemas import SCHEMAS, check_schema, schema_of
 
 
-def read_table(spark: SparkSession, folder: str, table: str, *, strict: bool = False) -> DataFrame:
-    """``<folder>/<table>.parquet``, or else ``<table>.csv``; either is a file or a folder.
-
-    With ``strict``, Parquet columns and types must be exactly the declared ones; without it,
-    extra columns are ignored and missing ones are null. CSV headers are always checked.
-    """
+def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """``<folder>/<table>.parquet``, or else ``<table>.csv``; either is a file or a folder."""
     parquet, csv = f"{folder}/{table}.parquet", f"{folder}/{table}.csv"
     if files.exists(spark, parquet):
-        if strict:
-            check_schema(spark.read.parquet(parquet).schema, schema_of(table), table)
         return spark.read.schema(SCHEMAS[table]).parquet(parquet)
     if files.exists(spark, csv):
         return read_csv(spark, csv, schema_of(table))
@@ -28,3 +26,19 @@ def read_table(spark: SparkSession, folder: str, table: str, *, strict: bool = F
 def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFrame]:
     """Several input tables, in the order asked for."""
     return [read_table(spark, folder, table) for table in tables]
+
+
+def check_delivery(spark: SparkSession, folder: str, *tables: str, exact: bool = False) -> None:
+    """Raise if a table lacks a declared column or type, or with ``exact``, has any other.
+
+    Spark would read a missing Parquet column as nulls. CSV headers are checked as they are read.
+    """
+
+    def check(table: str) -> None:
+        path, declared = f"{folder}/{table}.parquet", schema_of(table)
+        if files.exists(spark, path):
+            found = spark.read.parquet(path).schema
+            relevant = [field for field in found if exact or field.name in declared.names]
+            check_schema(StructType(relevant), declared, table)
+
+    run_together(spark, *(partial(check, table) for table in tables))

@@ -61,6 +61,7 @@ class Sink:
                 # Even a repeated batch is read in full, or its state would not be committed.
                 arrived = snapshot(batch, session=store.spark).frame
                 if number > store.last_batch(name, stream):
+                    # Pruning first gives readers of the replaced version one batch to finish.
                     store.prune(name)
                     store.commit(name, changes_for(arrived), batch=(stream, number))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from knotwork import Graph
 from knotwork.plans.payments import exploration, job, queries, scoring
 from knotwork.plans.payments.links import LinkRules, shared_id_links
 from knotwork.plans.payments.model import FLAG, FRAUD_RISK_USER, LINKS, read_graph
+from knotwork.sources.schemas import SchemaMismatch
 from tests import brute_force
 from tests.support import assert_same_rows, rows, sql_rows, write_tables
 
@@ -54,6 +56,13 @@ def test_the_job_stores_links_labels_and_reports(spark, small_export, store):
     assert rows(store.read("total_flow_share")) == [(0.46,)]
 
 
+def test_an_export_without_the_flag_is_refused_rather_than_found_clean(spark, small_export, store):
+    nodes = f"{small_export}/pay_nodes.parquet"
+    pq.write_table(pq.read_table(nodes).drop_columns(FLAG), nodes)
+    with pytest.raises(SchemaMismatch, match=FLAG):
+        job.find_fraud_rings(spark, small_export, store.root)
+
+
 def test_the_link_rules_can_be_loosened(spark, small_export):
     links = shared_id_links(read_graph(spark, small_export), LinkRules(max_in_degree=11))
     assert rows(links) == [(2, 3, 3), (5, 6, 3)]
