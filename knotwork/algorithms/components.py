@@ -98,6 +98,10 @@ class Pieces:
     large: DataFrame | None
     tasks: int
 
+    def in_large(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``component`` is a large one."""
+        return lookup(rows, self.large.select("component").distinct(), "component", "left_semi")
+
     def map_small(self, kernel: Kernel, schema: str, edges: DataFrame | None = None) -> DataFrame:
         """Apply ``kernel`` to blocks of whole small components.
 

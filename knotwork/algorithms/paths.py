@@ -1,9 +1,7 @@
-"""Shortest paths: between given pairs of nodes, and from every node to the nearest of a set.
+"""Shortest routes for a whole table of trips at once.
 
-Searches run backward from the target and relax a whole frontier per step. Of the cheapest paths
-the one with the fewest hops wins, and of those the one with the smaller id at the first
-difference. That path is found by always stepping to the smallest best neighbour, so a search
-keeps one ``via`` per node and no paths.
+Of the cheapest routes the one with the fewest hops wins, and of those the one with the smaller id
+at the first difference.
 """
 
 from __future__ import annotations
@@ -14,24 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.blocks import Adjacency, encode, map_slices
-from knotwork.algorithms.components import Pieces, split_by_component, with_component
+from knotwork.algorithms.components import split_by_component, with_component
+from knotwork.algorithms.searches import AT_TARGET, ONE_HOP_MORE, follow_by_joins, relax, trace
 from knotwork.algorithms.spread import spread_minimum
-from knotwork.operators.frames import type_of, union_all
+from knotwork.operators.frames import type_of
 from knotwork.operators.groups import lookup
-from knotwork.operators.projection import reverse, simple_edges
+from knotwork.operators.projection import reverse
 from knotwork.runtime import materialize, snapshot, task_count, task_edges
 
+# The columns that trips must agree in to share a search.
+_SEARCH = ["target", "shunned"]
 # A component with many searches is copied to several tasks, which take about this many each.
 _SEARCHES_PER_SLICE = 256
 _TRIPS_PER_TASK = 10_000
 # Searches times arcs that a task explores at once.
 _ARCS_PER_SWEEP = 4_000_000
-_HOPS_PER_SNAPSHOT = 4
-
-# The columns that trips must agree in to share a search.
-_SEARCH = ["target", "shunned"]
-_AT_TARGET = "struct(0D AS cost, 0 AS hops, id AS via) AS label"
-_ONE_HOP_MORE = "struct(label.cost + weight AS cost, label.hops + 1 AS hops, src AS via)"
 
 
 class Router:
@@ -61,11 +56,12 @@ class Router:
         asked = trips.selectExpr("*", shunned)
         keys = ["source", "target", "shunned"]
         distinct = asked.where("source != target AND shunned IS NOT NULL").select(keys).distinct()
-        wanted = snapshot(with_component(distinct, self._backward.labels, "target"))
+        wanted = snapshot(self._within_one_component(distinct))
 
         found = self._route_small(wanted.frame, wanted.rows)
         if self._backward.large is not None:
-            found = found.unionByName(_route_large(self._backward.large, wanted.frame))
+            others = materialize(self._backward.in_large(wanted.frame).select(keys))
+            found = found.unionByName(_route_large(self._backward.large, others))
         stays = "source = target AND shunned IS NOT NULL"
         answer = {
             "cost": F.expr(f"if({stays}, 0D, cost)"),
@@ -73,6 +69,11 @@ class Router:
         }
         return lookup(asked, found, keys, "left").withColumns(answer).drop("shunned")
 
+    def _within_one_component(self, trips: DataFrame) -> DataFrame:
+        labels = self._backward.labels
+        started = with_component(trips, labels, "source").withColumnRenamed("component", "start")
+        return with_component(started, labels, "target").where("start = component").drop("start")
+
     def _route_small(self, trips: DataFrame, trip_count: int) -> DataFrame:
         spark, node = trips.sparkSession, self._node
         by_work = F.approx_count_distinct(F.xxhash64(*_SEARCH)) / _SEARCHES_PER_SLICE
@@ -88,59 +89,8 @@ class Router:
         )
 
 
-def nearest_target(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """``id, hops, target`` for the distinct ``targets`` and every node that can reach one.
-
-    Among targets equally near, the smallest id wins.
-    """
-    pieces, marked, seeds = _prepare_search(edges, targets)
-    node = type_of(edges, "src")
-    found = [pieces.map_small(_nearest_in_block, f"id {node}, hops INT, target {node}", marked)]
-    if pieces.large is not None:
-        labels = spread_minimum(
-            seeds.selectExpr("id", "struct(0 AS hops, id AS target) AS label"),
-            pieces.large,
-            "struct(label.hops + 1 AS hops, label.target AS target)",
-        )
-        found.append(labels.select("id", "label.*").where("hops > 0"))
-    return union_all([*found, targets.selectExpr("id", "0 AS hops", "id AS target")])
-
-
-def path_to_nearest(edges: DataFrame, targets: DataFrame) -> DataFrame:
-    """``id, path`` for every other node that can reach one of the distinct ``targets``."""
-    pieces, marked, seeds = _prepare_search(edges, targets)
-    node = type_of(edges, "src")
-    found = pieces.map_small(_paths_in_block, f"id {node}, path ARRAY<{node}>", marked)
-    if pieces.large is None:
-        return found
-    arcs = pieces.large.withColumn("weight", F.lit(1.0))
-    labels = spread_minimum(seeds.selectExpr("id", _AT_TARGET), arcs, _ONE_HOP_MORE)
-    starts = labels.where("label.hops > 0").selectExpr("id AS source")
-    return found.unionByName(_follow(starts, labels, []).selectExpr("source AS id", "path"))
-
-
-def _prepare_search(
-    edges: DataFrame, targets: DataFrame
-) -> tuple[Pieces, DataFrame, DataFrame | None]:
-    """The backward arcs, the small ones marked ``from_target``, and the large ones' targets."""
-    marks = targets.selectExpr("id AS src", "true AS from_target")
-    # A path ends at the first target it meets, so edges that leave one are of no use.
-    pieces = split_by_component(reverse(simple_edges(lookup(edges, marks, "src", "left_anti"))))
-    marked = pieces.small.join(marks, "src", "left").fillna(False, ["from_target"])
-    if pieces.large is None:
-        return pieces, marked, None
-    placed = with_component(targets.select("id"), pieces.labels, "id")
-    return pieces, marked, lookup(placed, _components(pieces.large), "component", "left_semi")
-
-
-def _components(edges: DataFrame) -> DataFrame:
-    return edges.select("component").distinct()
-
-
 def _route_large(arcs: DataFrame, trips: DataFrame) -> DataFrame:
     """Route by joins. All searches advance together, each until its sources are settled."""
-    inside = lookup(trips, _components(arcs), "component", "left_semi")
-    trips = materialize(inside.drop("component"))
 
     def worth_sending(offers: DataFrame, labels: DataFrame) -> DataFrame:
         sources = trips.withColumnRenamed("source", "id").join(labels, [*_SEARCH, "id"], "left")
@@ -148,68 +98,10 @@ def _route_large(arcs: DataFrame, trips: DataFrame) -> DataFrame:
         bounded = lookup(offers, sources.groupBy(_SEARCH).agg(farthest), _SEARCH)
         return bounded.where("id != shunned AND label.cost < farthest").drop("farthest")
 
-    seeds = trips.selectExpr(*_SEARCH, "target AS id").distinct().selectExpr("*", _AT_TARGET)
-    labels = spread_minimum(seeds, arcs, _ONE_HOP_MORE, _SEARCH, worth_sending)
+    seeds = trips.selectExpr(*_SEARCH, "target AS id").distinct().selectExpr("*", AT_TARGET)
+    labels = spread_minimum(seeds, arcs, ONE_HOP_MORE, _SEARCH, worth_sending)
     costs = labels.selectExpr(*_SEARCH, "id AS source", "label.cost")
-    return _follow(trips.join(costs, [*_SEARCH, "source"]), labels, _SEARCH)
-
-
-def _follow(starts: DataFrame, labels: DataFrame, search: list[str]) -> DataFrame:
-    """Add the ``path`` that the ``via`` pointers of its search lay out from each ``source``."""
-    pointers = labels.where("label.hops > 0").select(*search, "id", "label.via", "label.hops")
-    walks = starts.selectExpr("*", "source AS id", "array(source) AS path")
-    state = None
-    while state is None or state.metrics["under_way"]:
-        for _ in range(_HOPS_PER_SNAPSHOT):
-            walks = walks.join(pointers, [*search, "id"], "left").selectExpr(
-                *starts.columns,
-                "coalesce(via, id) AS id",
-                "if(via IS NULL, path, array_append(path, via)) AS path",
-                "hops > 1 AS under_way",
-            )
-        earlier, state = state, snapshot(walks, under_way=F.count_if("under_way"))
-        walks = state.frame
-        if earlier:
-            earlier.release()
-    return walks.select(*starts.columns, "path")
-
-
-def _relax(arcs: Adjacency, cost: np.ndarray, frontier: np.ndarray) -> np.ndarray:
-    """Lower ``cost`` in place and return ``via``; a cell is ``search * arcs.size + node``.
-
-    Only a strictly lower cost is accepted, and step k finds the paths of k hops, so the last
-    change to a cell comes from its cheapest path with the fewest hops.
-    """
-    via = np.full(len(cost), arcs.size)
-    while len(frontier):
-        node = frontier % arcs.size
-        owner, arc = arcs.leaving(node)
-        cell = (frontier - node)[owner] + arcs.dst[arc]
-        offer = cost[frontier][owner] + arcs.weight[arc]
-        better = np.flatnonzero(offer < cost[cell])
-        np.minimum.at(cost, cell[better], offer[better])
-        best = better[offer[better] == cost[cell[better]]]
-        cell, sender = cell[best], node[owner[best]]
-        via[cell] = arcs.size
-        np.minimum.at(via, cell, sender)
-        frontier = cell[via[cell] == sender]
-    return via
-
-
-def _trace(ids: pa.Array, via: np.ndarray, cells: np.ndarray) -> pa.ListArray:
-    """The ids met on following ``via`` from each of ``cells`` to its end."""
-    walker = np.arange(len(cells))
-    walkers, nodes = [walker], [cells % len(ids)]
-    while len(cells):
-        going = via[cells] < len(ids)
-        walker, cells = walker[going], cells[going]
-        walkers.append(walker)
-        nodes.append(via[cells])
-        cells = cells - cells % len(ids) + via[cells]
-    walker = np.concatenate(walkers)
-    steps = np.concatenate(nodes)[np.argsort(walker, kind="stable")]
-    offsets = np.concatenate(([0], np.cumsum(np.bincount(walker))))
-    return pa.ListArray.from_arrays(offsets, ids.take(steps))
+    return follow_by_joins(trips.join(costs, [*_SEARCH, "source"]), labels, _SEARCH)
 
 
 def _route_in_block(edges: pa.Table, trips: pa.Table) -> pa.Table:
@@ -226,33 +118,10 @@ def _route_in_block(edges: pa.Table, trips: pa.Table) -> pa.Table:
         cost = np.full(len(targets) * size, np.inf)
         cost[origin + closed] = -np.inf
         cost[origin + targets] = 0
-        via = _relax(arcs, cost, origin + targets)
         rows = np.flatnonzero((search_of >= first) & (search_of < first + width))
         cells = (search_of[rows] - first) * size + source[rows]
+        via = relax(arcs, cost, origin + targets, goals=cells)
         reached = np.isfinite(cost[cells])
         found = trips.take(rows[reached]).append_column("cost", pa.array(cost[cells[reached]]))
-        routed.append(found.append_column("path", _trace(ids, via, cells[reached])))
+        routed.append(found.append_column("path", trace(ids, via, cells[reached])))
     return pa.concat_tables(routed)
-
-
-def _nearest_in_block(edges: pa.Table) -> pa.Table:
-    ids, (src, dst) = encode(edges["src"], edges["dst"])
-    size, targets = len(ids), np.unique(src[edges["from_target"].to_numpy()])
-    # A cost of hops * size + target orders by distance first and by the target's id second.
-    cost = np.full(size, np.inf)
-    cost[targets] = targets
-    reached = np.flatnonzero(_relax(Adjacency(size, src, dst, size), cost, targets) < size)
-    hops, target = np.divmod(cost[reached].astype(np.int64), size)
-    return pa.table(
-        {"id": ids.take(reached), "hops": hops.astype(np.int32), "target": ids.take(target)}
-    )
-
-
-def _paths_in_block(edges: pa.Table) -> pa.Table:
-    ids, (src, dst) = encode(edges["src"], edges["dst"])
-    targets = np.unique(src[edges["from_target"].to_numpy()])
-    cost = np.full(len(ids), np.inf)
-    cost[targets] = 0
-    via = _relax(Adjacency(len(ids), src, dst), cost, targets)
-    reached = np.flatnonzero(via < len(ids))
-    return pa.table({"id": ids.take(reached), "path": _trace(ids, via, reached)})

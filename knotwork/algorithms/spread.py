@@ -1,4 +1,10 @@
-"""Label propagation by joins, for components too large for one task."""
+"""Label propagation by joins, for components too large for one task.
+
+Most labels settle in a few busy steps, followed by a long tail in which few nodes change. A busy
+step rewrites all labels. A quiet step only scans them, and writes its few improvements beside
+them (compare Shun and Blelloch, "Ligra", 2013). Its small tables are broadcast by their true
+size, so that it shuffles neither the arcs nor the labels.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +13,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.runtime import snapshot
+from knotwork.operators.frames import union_all
+from knotwork.runtime import Snapshot, materialize, snapshot, task_edges
+
+_QUIET_SHARE = 0.02
+_MAX_QUIET_STEPS_IN_A_ROW = 16
+_SMALLEST = "min(label) AS label"
 
 
 def spread_minimum(
@@ -21,27 +32,46 @@ def spread_minimum(
 
     ``seeds`` has ``keys``, ``id`` and ``label``. In each step, the nodes whose label just improved
     send the SQL expression ``offer``, over ``label`` and the arc's columns, along their arcs.
-    ``prune(offers, labels)`` may discard offers that cannot matter. There is no step limit:
-    offers never undercut the label they come from, so the loop ends.
+    ``prune(offers, labels)`` may discard offers that cannot matter; the labels that it sees may
+    include superseded ones. There is no step limit: offers never undercut the label they come
+    from, so the loop ends.
 
-    A small frontier is broadcast by its true size and leaves the arcs unshuffled. Offers to a hub
-    are combined on the map side, and adaptive execution splits the arcs that leave one.
+    Offers to a hub are combined on the map side, and adaptive execution splits the arcs from one.
     """
-    improved = F.count_if("improved")
-    start = seeds.selectExpr(*keys, "id", "label", "true AS improved")
-    state = snapshot(start, improved=improved)
-    while state.metrics["improved"]:
-        labels = state.frame.drop("improved")
-        frontier = state.frame.where("improved").withColumnRenamed("id", "src")
-        offers = arcs.join(frontier, "src").selectExpr(*keys, "dst AS id", f"{offer} AS label")
+    node, budget = [*keys, "id"], task_edges(seeds.sparkSession)
+    parts = [snapshot(seeds.select(*node, "label"))]
+    labels = frontier = parts[0].frame
+    active = parts[0].rows
+    while active:
+        senders = arcs.join(frontier.withColumnRenamed("id", "src"), "src")
+        offers = senders.selectExpr(*keys, "dst AS id", f"{offer} AS label")
         if prune:
             offers = prune(offers, labels)
-        best = (
-            labels.selectExpr("*", "label AS held")
-            .unionByName(offers, allowMissingColumns=True)
-            .groupBy(*keys, "id")
-            .agg(F.expr("min(label) AS label"), F.expr("NOT min(label) <=> min(held) AS improved"))
-        )
-        earlier, state = state, snapshot(best, improved=improved)
-        earlier.release()
-    return state.frame.drop("improved")
+        quiet = parts[0].rows > max(budget, active / _QUIET_SHARE)
+        if quiet and len(parts) <= _MAX_QUIET_STEPS_IN_A_ROW:
+            parts.append(_improvements(labels, offers, node))
+            frontier, active = parts[-1].frame, parts[-1].rows
+        else:
+            superseded, parts = parts, [_rewritten(labels, offers, node)]
+            frontier, active = parts[0].frame.where("improved"), parts[0].metrics["improved"]
+            for part in superseded:
+                part.release()
+        labels = union_all(part.frame.drop("improved") for part in parts)
+    return labels if len(parts) == 1 else materialize(labels.groupBy(node).agg(F.expr(_SMALLEST)))
+
+
+def _rewritten(labels: DataFrame, offers: DataFrame, node: list[str]) -> Snapshot:
+    """Every node's best label, and whether an offer ``improved`` it."""
+    both = labels.selectExpr("*", "label AS held").unionByName(offers, allowMissingColumns=True)
+    improved = F.expr("NOT min(label) <=> min(held) AS improved")
+    best = both.groupBy(node).agg(F.expr(_SMALLEST), improved)
+    return snapshot(best, improved=F.count_if("improved"))
+
+
+def _improvements(labels: DataFrame, offers: DataFrame, node: list[str]) -> Snapshot:
+    """Each node's best offer, where it beats every label that the node has held."""
+    best = snapshot(offers.groupBy(node).agg(F.expr(_SMALLEST)))
+    contests = labels.withColumnRenamed("label", "held").join(best.frame, node)
+    winners = snapshot(best.frame.join(contests.where("held <= label"), node, "left_anti"))
+    best.release()
+    return winners

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.components import weak_components
-from knotwork.algorithms.paths import nearest_target, path_to_nearest
+from knotwork.algorithms.nearest import nearest_target, path_to_nearest
 from knotwork.functions.labels import has_label
 from knotwork.functions.money import share
 from knotwork.graph import Graph

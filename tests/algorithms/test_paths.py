@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 import random
 
-from knotwork.algorithms.paths import Router, nearest_target, path_to_nearest
+from knotwork.algorithms.nearest import nearest_target, path_to_nearest
+from knotwork.algorithms.paths import Router
 from tests import brute_force
 from tests.algorithms.graphs import chain, tangle, unweighted
 from tests.support import assert_same_rows, edge_frame, frame, rows
