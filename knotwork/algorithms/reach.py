@@ -7,12 +7,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.blocks import Adjacency, encode
+from knotwork.algorithms.blocks import Adjacency, encode, map_slices
 from knotwork.algorithms.components import split_by_component
 from knotwork.algorithms.spread import spread_minimum
 from knotwork.operators.frames import type_of
 from knotwork.operators.projection import simple_edges
 
+# A block with many nodes is copied to several tasks, which search from this many each.
+_ORIGINS_PER_SLICE = 16_000
 # Searches times arcs that a task explores at once.
 _ARCS_PER_SWEEP = 16_000_000
 
@@ -27,7 +29,13 @@ def downstream_reach(edges: DataFrame) -> DataFrame:
     """
     pieces = split_by_component(simple_edges(edges))
     schema = f"id {type_of(edges, 'src')}, direct BIGINT, reached BIGINT, max_hops INT"
-    found = pieces.map_small(_reach_in_block, schema)
+    tasks = pieces.tasks
+    packed = pieces.small.selectExpr("src", "dst", f"pmod(xxhash64(component), {tasks}) AS block")
+    origins = packed.selectExpr("block", "src AS id").distinct()
+    slices = F.ceil(F.count("*") / _ORIGINS_PER_SLICE)
+    found = map_slices(
+        packed, origins, ["block"], _reach_in_block, schema, slices=slices, by=["id"], tasks=tasks
+    )
     if pieces.large is None:
         return found
     seeds = pieces.large.selectExpr("src AS origin", "dst AS id", "1 AS label")
@@ -38,16 +46,16 @@ def downstream_reach(edges: DataFrame) -> DataFrame:
     return found.unionByName(totals.toDF(*found.columns))
 
 
-def _reach_in_block(edges: pa.Table) -> pa.Table:
+def _reach_in_block(edges: pa.Table, starts: pa.Table) -> pa.Table:
     """Breadth-first searches, many at a time; a cell is ``search * size + node``."""
-    ids, (src, dst) = encode(edges["src"], edges["dst"])
+    ids, (src, dst, origins) = encode(edges["src"], edges["dst"], starts["id"])
     size, arcs = len(ids), Adjacency(len(ids), src, dst)
-    width = min(size, max(1, _ARCS_PER_SWEEP // len(src)))
+    width = min(len(origins), max(1, _ARCS_PER_SWEEP // len(src)))
     seen = np.zeros(width * size, bool)
-    reached, max_hops = np.full(size, -1), np.zeros(size, np.int32)
-    for first in range(0, size, width):
-        origins = np.arange(first, min(first + width, size))
-        frontier, levels = (origins - first) * size + origins, []
+    reached, max_hops = np.full(len(origins), -1), np.zeros(len(origins), np.int32)
+    for first in range(0, len(origins), width):
+        batch = origins[first : first + width]
+        frontier, levels = np.arange(len(batch)) * size + batch, []
         while len(frontier):
             seen[frontier] = True
             search, node = np.divmod(frontier, size)
@@ -58,6 +66,6 @@ def _reach_in_block(edges: pa.Table) -> pa.Table:
             cells = search[owner] * size + arcs.dst[arc]
             frontier = np.unique(cells[~seen[cells]])
         seen[np.concatenate(levels)] = False
-    direct = np.diff(arcs.starts)
-    counts = pa.table({"id": ids, "direct": direct, "reached": reached, "max_hops": max_hops})
-    return counts.filter(direct > 0)
+    direct = np.diff(arcs.starts)[origins]
+    counts = {"direct": direct, "reached": reached, "max_hops": max_hops}
+    return pa.table({"id": starts["id"], **counts})

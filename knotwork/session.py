@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     # Snapshots get their figures through this queue, which drops events when it is full.
     "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
+    # The cohort stream keeps state for every patient, which must not have to fit in the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.ui.enabled": "false",
 }
 

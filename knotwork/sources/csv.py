@@ -9,8 +9,12 @@ that differs fails the read. Since quoted text may hold line breaks, each file i
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from knotwork.operators.numbering import number_rows
+from knotwork.runtime import materialize
+
 MALFORMED = "malformed_record"
 
 
@@ -34,17 +38,34 @@ def read_csv_text(
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType, *, multiline: bool = True
+    spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = True
 ) -> DataFrame:
     """Typed rows; a malformed record or value fails the read rather than turning into null.
 
     Text is kept to the letter, other values may be padded with spaces, and empty fields are null.
+    Without a ``schema`` the types are inferred, at the cost of one more pass over the files.
     """
     reader = _reader(spark, multiline).option("mode", "FAILFAST")
+    if schema is None:
+        guessing = _reader(spark, multiline).option("ignoreTrailingWhiteSpace", True)
+        schema = guessing.csv(path, inferSchema=True).schema
     text = reader.schema(_as_text(schema.names)).csv(path)
     return text.selectExpr(*(_strictly_typed(field) for field in schema))
 
 
+def with_file_order(rows: DataFrame, name: str) -> DataFrame:
+    """Number freshly read rows from 1, by file name and then by their place in the file.
+
+    This gives a delivery without a sequence column the order that "the last one wins" needs.
+    """
+    order = {
+        "_file": F.col("_metadata.file_path"),
+        "_split": F.col("_metadata.file_block_start"),
+        "_row": F.monotonically_increasing_id(),
+    }
+    return number_rows(materialize(rows.withColumns(order)), list(order), name, 1).drop(*order)
+
+
 def _strictly_typed(field: StructField) -> str:
     column = f"`{field.name}`"
     if field.dataType == StringType():

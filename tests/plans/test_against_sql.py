@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from knotwork.plans.audit import queries as audit
@@ -17,7 +19,7 @@ from knotwork.plans.transit import queries as transit
 from knotwork.plans.transit import sql as transit_sql
 from knotwork.plans.vectors import queries as vectors
 from knotwork.plans.vectors import sql as vectors_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 
 MODULES = [
     (fraud, payments_sql),
@@ -38,4 +40,6 @@ CASES = [
 
 @pytest.mark.parametrize(("query", "sql"), CASES)
 def test_query_matches_its_sql(spark, any_dir, query, sql):
-    assert_matches_sql(query(spark, any_dir), sql, any_dir)
+    result = query(spark, any_dir)
+    assert_matches_sql(result, sql, any_dir)
+    assert not re.findall("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))

@@ -69,14 +69,19 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(rows(result), expected)
 
 
-def executed_plan(result: DataFrame) -> str:
-    """Run ``result`` and return the physical plan that adaptive execution settled on."""
-    result.collect()
+def physical_plan(result: DataFrame) -> str:
+    """The physical plan of ``result`` as it stands."""
     with redirect_stdout(StringIO()) as text:
         result.explain()
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+def executed_plan(result: DataFrame) -> str:
+    """Run ``result`` and return the plan that adaptive execution settled on."""
+    result.collect()
+    return physical_plan(result)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Session settings for the length of a block."""
@@ -87,7 +92,9 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
         yield
     finally:
         for key, value in earlier.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+            spark.conf.unset(key)
+            if value is not None:
+                spark.conf.set(key, value)
 
 
 def _run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
