@@ -64,16 +64,22 @@ class CellTree:
 def grow_tree(
     entries: Snapshot, group: list[str], leaf_rows: int, crowd: int, recall: float | None
 ) -> CellTree:
-    """Split every cell with more than ``crowd`` indexed rows into cells of about ``leaf_rows``."""
+    """Split crowded cells into cells of about ``leaf_rows`` indexed rows.
+
+    A cell is crowded if it has more than ``crowd`` probes and as many indexed rows. With fewer of
+    either, searching all of it is already linear in the other.
+    """
     bucket, levels, settled = [*group, "cell"], [], []
     unsettled = entries.frame.withColumn("cell", F.lit(ROOT).cast("bigint"))
     while entries.rows > crowd and len(levels) < _MAX_DEPTH:
-        indexed = unsettled.where("indexed")
-        crowded = snapshot(indexed.groupBy(bucket).count().where(f"count > {crowd}"))
+        sizes = unsettled.groupBy(bucket).agg(
+            F.expr("count_if(indexed) AS count"), F.expr("count_if(probe) AS probes")
+        )
+        crowded = snapshot(sizes.where(f"least(count, probes) > {crowd}"))
         if not crowded.rows:
             break
-        splits = _learn_splits(lookup(indexed, crowded.frame, bucket), bucket, leaf_rows, recall)
-        levels.append(materialize(splits))
+        members = lookup(unsettled.where("indexed"), crowded.frame, bucket)
+        levels.append(materialize(_learn_splits(members, bucket, leaf_rows, recall)))
         settled.append(lookup(unsettled, crowded.frame, bucket, "left_anti"))
         homed = _descend(unsettled, levels[-1], bucket, entries.rows, _nearest_child)
         unsettled = materialize(_into_children(homed))

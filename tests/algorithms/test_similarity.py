@@ -88,7 +88,7 @@ def test_neighbors_stay_within_their_group_whatever_its_size(spark):
     table = frame(spark, [(n, vectors[n], kinds[n]) for n in vectors], VECTOR)
     groups = [{n: vectors[n] for n in vectors if kinds[n] == kind} for kind in set(kinds.values())]
     expected = [row for group in groups for row in brute_force.nearest_vectors(group, 5)]
-    assert_same_rows(rows(nearest_neighbors(table, within=["kind"], tile_rows=40)), expected)
+    assert_same_rows(rows(nearest_neighbors(table, within=["kind"], tile_rows=16)), expected)
 
 
 def test_only_vectors_with_a_direction_and_the_same_length_are_compared(spark):
@@ -98,8 +98,15 @@ def test_only_vectors_with_a_direction_and_the_same_length_are_compared(spark):
     assert rows(found) == [(1, 1, 2, -1.0), (2, 1, 1, -1.0)]
 
 
-def test_queries_need_not_be_candidates(spark):
-    candidates = frame(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.0, 1.0])], VECTOR)
-    queries = frame(spark, [(8, [0.0, 2.0]), (9, [0.0, 2.0])], VECTOR)
-    found = nearest_neighbors(candidates, 1, queries=queries)
-    assert rows(found) == [(8, 1, 2, 1.0), (9, 1, 2, 1.0)]
+@pytest.mark.parametrize("tile_rows", [2048, 8])
+def test_queries_need_not_be_candidates(spark, tile_rows):
+    vectors = blobs(300)
+    table = frame(spark, vectors.items(), VECTOR)
+    expected = []
+    for query in range(150):
+        cosines = {n: brute_force.cosine(vectors[query], vectors[n]) for n in range(150, 300)}
+        best = max(cosines, key=lambda n: round(cosines[n], 9))
+        expected.append((query, 1, best, cosines[best]))
+    candidates, queries = table.where("id >= 150"), table.where("id < 150")
+    found = nearest_neighbors(candidates, 1, queries=queries, tile_rows=tile_rows)
+    assert_same_rows(rows(found), expected)
