@@ -112,7 +112,10 @@ class Pieces:
 
 
 def split_by_component(edges: DataFrame | Snapshot) -> Pieces:
-    """Find the weak components of ``edges`` and check each one's size against the task budget."""
+    """Find the weak components of ``edges`` and check each one's size against the task budget.
+
+    A snapshot passed in is taken over, and may be released.
+    """
     held = edges if isinstance(edges, Snapshot) else snapshot(edges)
     spark = held.frame.sparkSession
     budget = task_edges(spark)
@@ -120,6 +123,7 @@ def split_by_component(edges: DataFrame | Snapshot) -> Pieces:
     small, large, small_rows = with_component(held.frame, labels, "src"), None, held.rows
     if held.rows > budget:
         tagged = materialize(small)
+        held.release()
         sizes = tagged.groupBy("component").count()
         oversized = snapshot(sizes.where(f"count > {budget}"), edges=F.sum("count"))
         small = lookup(tagged, oversized.frame, "component", "left_anti")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from knotwork.graph import Graph
 from knotwork.operators.groups import lookup, top_per_group
 from knotwork.operators.merge import new_rows
-from knotwork.operators.patterns import count_common_neighbors, shared_neighbor_pairs
-from knotwork.operators.projection import both_ways, edges_touching
+from knotwork.operators.patterns import count_common_neighbors, hubs, shared_neighbor_pairs
+from knotwork.operators.projection import both_ways, edges_touching, endpoints
 from knotwork.plans.payments.model import (
     CARD,
     DEVICE,
@@ -44,15 +44,15 @@ class LinkRules:
 DEFAULT_RULES = LinkRules()
 
 
-def shared_card_links(graph: Graph, around: DataFrame | None = None) -> DataFrame:
+def shared_card_links(graph: Graph) -> DataFrame:
     """``src, dst, shared``: users who paid someone with whom they share that many cards.
 
     The card must be reached through two different edges, so paying oneself counts only for a card
-    held twice. ``around`` restricts the work to links with an end among its ``id`` values.
+    held twice.
     """
-    pairs = _from_users(graph, _paying_pairs(graph).distinct(), around)
+    pairs = _from_users(graph, _paying_pairs(graph).distinct())
     counted = count_common_neighbors(pairs, graph.edges, {"shared": [CARD]})
-    return counted.select("src", "dst", "shared").unionByName(_self_links(graph, around))
+    return counted.select("src", "dst", "shared").unionByName(_self_links(graph))
 
 
 def shared_id_links(graph: Graph, rules: LinkRules = DEFAULT_RULES) -> DataFrame:
@@ -62,21 +62,46 @@ def shared_id_links(graph: Graph, rules: LinkRules = DEFAULT_RULES) -> DataFrame
     return counted.where(f"shared >= {rules.min_shared}").select("src", "dst", "shared")
 
 
-def identity_links(
-    graph: Graph, rules: LinkRules = DEFAULT_RULES, around: DataFrame | None = None
-) -> DataFrame:
+def identity_links(graph: Graph, rules: LinkRules = DEFAULT_RULES) -> DataFrame:
     """``src, dst, type``: the links of both kinds as edges, checked in one pass."""
     by_card = f"'{SHARED_CARD_LINK}' AS type"
     paying = _paying_pairs(graph).selectExpr("*", by_card)
     close = _close_pairs(graph, rules).selectExpr("*", f"'{SHARED_IDS_LINK}' AS type")
-    candidates = _from_users(graph, paying.unionByName(close).distinct(), around)
+    candidates = _from_users(graph, paying.unionByName(close).distinct())
     kinds = {"identifiers": rules.identifiers, "cards": [CARD]}
     holds = f"if(type = '{SHARED_CARD_LINK}', cards > 0, identifiers >= {rules.min_shared})"
     links = count_common_neighbors(candidates, graph.edges, kinds).where(holds)
-    loops = _self_links(graph, around).selectExpr("src", "dst", by_card)
+    loops = _self_links(graph).selectExpr("src", "dst", by_card)
     return links.select(loops.columns).unionByName(loops)
 
 
+def card_links_around(graph: Graph, accounts: DataFrame) -> DataFrame:
+    """The :func:`shared_card_links` with an end among the ``id`` values of ``accounts``."""
+    transfers = materialize(edges_touching(graph.typed(TRANSFER), accounts))
+    cards = lookup(graph.typed(CARD), endpoints(transfers).toDF("src"), "src", "left_semi")
+    return shared_card_links(Graph(graph.nodes, transfers.unionByName(materialize(cards))))
+
+
+def identity_links_around(
+    graph: Graph, accounts: DataFrame, rules: LinkRules = DEFAULT_RULES
+) -> DataFrame:
+    """The :func:`identity_links` with an end among ``accounts``, from the edges that decide them.
+
+    Those are all edges into the accounts' personal identifiers, which settle whether these are
+    rare, and all edges of the accounts, their transfer partners and their close sharers.
+    """
+    held = lookup(graph.typed(*rules.personal), accounts.toDF("src"), "src", "left_semi")
+    personal = materialize(held.select("dst").distinct())
+    uses = materialize(lookup(graph.edges, personal, "dst", "left_semi"))
+    sharers = lookup(uses, hubs(uses, rules.max_in_degree), "dst", "left_anti").select("src")
+    partners = endpoints(edges_touching(graph.typed(TRANSFER), accounts)).toDF("src")
+    involved = materialize(sharers.unionByName(partners).distinct())
+
+    theirs = lookup(graph.edges, involved, "src", "left_semi")
+    nearby = materialize(theirs.unionByName(lookup(uses, involved, "src", "left_anti")))
+    return edges_touching(identity_links(Graph(graph.nodes, nearby), rules), accounts)
+
+
 def link_additions(store: Store, name: str, links: DataFrame) -> Changes:
     """The change that gives the stored graph ``name`` those of ``links`` that it lacks."""
     return Changes(append={LINK_TABLE: new_rows(links, store.read(name, LINK_TABLE, like=links))})
@@ -133,15 +158,14 @@ def _close_pairs(graph: Graph, rules: LinkRules) -> DataFrame:
     return shared_neighbor_pairs(personal, graph.edges, rules.max_in_degree).select("src", "dst")
 
 
-def _self_links(graph: Graph, around: DataFrame | None) -> DataFrame:
+def _self_links(graph: Graph) -> DataFrame:
     """Users who paid themselves, with the number of cards that they hold twice."""
     doubled = graph.typed(CARD).groupBy("src", "dst").count().where("count > 1")
     holders = doubled.groupBy("src").agg(F.expr("count(*) AS shared"))
-    payers = _from_users(graph, graph.typed(TRANSFER).where("src = dst"), around)
+    payers = _from_users(graph, graph.typed(TRANSFER).where("src = dst"))
     linked = holders.join(payers.select("src").distinct(), "src")
     return linked.selectExpr("src", "src AS dst", "shared")
 
 
-def _from_users(graph: Graph, edges: DataFrame, around: DataFrame | None = None) -> DataFrame:
-    edges = edges if around is None else edges_touching(edges, around)
+def _from_users(graph: Graph, edges: DataFrame) -> DataFrame:
     return lookup(edges, graph.labelled(USER).selectExpr("id AS src"), "src", "left_semi")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.components import weak_components
-from knotwork.algorithms.fastrp import start_vector
+from knotwork.algorithms.fastrp import fastrp, start_vector
 from knotwork.algorithms.pagerank import pagerank
 from knotwork.algorithms.reach import downstream_reach
 from knotwork.algorithms.strong_components import cycle_members, strong_components
@@ -14,7 +14,7 @@ from knotwork.graph import Graph
 from knotwork.operators.frames import report_frame, union_all
 from knotwork.operators.groups import with_ranked_list
 from knotwork.operators.profile import column_profile
-from knotwork.operators.projection import with_known_ends
+from knotwork.operators.projection import both_ways, with_known_ends
 from knotwork.plans.plant import job, loading, model, roles, structure
 from knotwork.plans.plant.loading import StoredPlant
 from knotwork.plans.plant.model import FEEDS_INTO, LOGS, MACHINE, SENSOR
@@ -22,7 +22,6 @@ from knotwork.runtime import materialize, run_together
 from knotwork.sources.store import NODES, Changes, Store
 from knotwork.sources.tables import read_table, read_tables
 
-PREVIEW_ROWS = 5
 _NODE_KEY = ("label AS node_label", "number AS node_id")
 
 
@@ -178,9 +177,14 @@ def plant_node_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def plant_machine_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first look at the embeddings of the whole plant: those of the five lowest machine ids."""
-    machines = roles.of_machines(roles.embeddings(_workflow(spark, data_dir)))
-    return machines.orderBy("machine_id").limit(PREVIEW_ROWS)
+    """Every machine's embedding by what lies both upstream and downstream of it, in id order.
+
+    Following the edges alone gives all machines at the end of a line the zero vector. This one
+    tells them apart by their suppliers.
+    """
+    flow = _flow(spark, data_dir)
+    embedded = materialize(fastrp(Graph(flow.nodes, both_ways(flow.edges))))
+    return embedded.toDF("machine_id", "embedding").orderBy("machine_id")
 
 
 def plant_closest_twins(spark: SparkSession, data_dir: str) -> DataFrame:

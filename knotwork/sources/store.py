@@ -161,9 +161,15 @@ class Store:
         log.info("%s is at version %d; rows written: %s", name, version + 1, written)
         return written
 
-    def compact(self, name: str, table: str = ROWS) -> None:
-        """Rewrite a table that many appends have scattered over small folders."""
-        self.commit(name, Changes(replace={table: self.read(name, table)}))
+    def compact(self, name: str, max_folders: int = 1) -> None:
+        """Rewrite the tables that appends have scattered over more than ``max_folders`` folders."""
+        scattered = {
+            table: self._open(name, entry)
+            for table, entry in self._latest(name)[1]["tables"].items()
+            if len(entry["folders"]) > max_folders
+        }
+        if scattered:
+            self.commit(name, Changes(replace=scattered))
 
     def prune(self, name: str) -> None:
         """Remove the folders that this very object wrote and the dataset no longer uses.

@@ -28,11 +28,13 @@ class Sink:
     """Where a stream keeps its results and checkpoints, and how often it runs.
 
     ``interval`` is a trigger such as ``"1 minute"``. Without one, the stream works off what has
-    arrived and stops.
+    arrived and stops. A table that has grown to more than ``max_folders`` folders, one per batch,
+    is gathered into one.
     """
 
     store: Store
     interval: str | None = None
+    max_folders: int = 256
 
     def writer(self, rows: DataFrame, stream: str) -> DataStreamWriter:
         """A writer with the trigger, and the checkpoint folder of the stream named ``stream``."""
@@ -63,6 +65,7 @@ class Sink:
                 if number > store.last_batch(name, stream):
                     # Pruning first gives readers of the replaced version one batch to finish.
                     store.prune(name)
+                    store.compact(name, self.max_folders)
                     store.commit(name, changes_for(arrived), batch=(stream, number))
 
         return self.writer(rows, stream).outputMode(mode).foreachBatch(apply).start()

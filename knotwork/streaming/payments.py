@@ -16,8 +16,9 @@ from knotwork.plans.payments.flows import AMOUNT
 from knotwork.plans.payments.links import (
     DEFAULT_RULES,
     LinkRules,
+    card_links_around,
     identity_links,
-    shared_card_links,
+    identity_links_around,
 )
 from knotwork.plans.payments.model import CARD, TRANSFER, as_edges, users
 from knotwork.plans.payments.rings import group_accounts
@@ -53,7 +54,7 @@ def start_card_links(pay_edges: DataFrame, nodes: DataFrame, sink: Sink) -> Stre
 
     def changes_for(batch: DataFrame) -> Changes:
         edges = sink.store.read(CARD_LINKS, EDGES, like=batch).unionByName(batch)
-        found = shared_card_links(Graph(nodes, edges), _sources(batch))
+        found = card_links_around(Graph(nodes, edges), _sources(batch))
         links = found.selectExpr("src AS src_id", "dst AS dst_id")
         completed = new_rows(links, sink.store.read(CARD_LINKS, like=links))
         return Changes(append={EDGES: batch, ROWS: completed})
@@ -87,7 +88,7 @@ def start_fraud_groups(
         else:
             old_links = store.read(FRAUD_GROUPS, _LINKS)
             affected = materialize(_affected_accounts(earlier, batch, rules))
-            renewed = identity_links(graph, rules, affected)
+            renewed = identity_links_around(graph, affected, rules)
             links = materialize(edges_avoiding(old_links, affected).unionByName(renewed))
             groups = _regroup(store.read(FRAUD_GROUPS), old_links, links)
         return Changes(replace={_LINKS: links, ROWS: groups}, append={EDGES: batch})
@@ -124,7 +125,7 @@ def _sources(edges: DataFrame) -> DataFrame:
 
 def _affected_accounts(earlier: DataFrame, batch: DataFrame, rules: LinkRules) -> DataFrame:
     """Those with a new edge, and the few holders of each identifier that may stop being rare."""
-    reused = lookup(earlier, batch.select("dst").distinct(), "dst", "left_semi")
+    reused = materialize(lookup(earlier, batch.select("dst").distinct(), "dst", "left_semi"))
     was_rare = lookup(reused, hubs(reused, rules.max_in_degree), "dst", "left_anti")
     return _sources(batch.unionByName(was_rare.where(F.col("type").isin(*rules.personal))))
 

@@ -9,12 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from knotwork import Graph
-from knotwork.plans.payments import exploration, job, queries, scoring
-from knotwork.plans.payments.links import LinkRules, shared_id_links
+from knotwork.plans.payments import exploration, job, links, queries, scoring
+from knotwork.plans.payments.links import LinkRules
 from knotwork.plans.payments.model import FLAG, FRAUD_RISK_USER, LINKS, read_graph
 from knotwork.sources.schemas import SchemaMismatch
 from tests import brute_force
-from tests.support import assert_same_rows, rows, sql_rows, write_tables
+from tests.support import assert_same_rows, frame, rows, sql_rows, write_tables
 
 USERS = [*range(1, 10), *range(11, 20)]
 HOLDERS = {
@@ -64,8 +64,24 @@ def test_an_export_without_the_flag_is_refused_rather_than_found_clean(spark, sm
 
 
 def test_the_link_rules_can_be_loosened(spark, small_export):
-    links = shared_id_links(read_graph(spark, small_export), LinkRules(max_in_degree=11))
-    assert rows(links) == [(2, 3, 3), (5, 6, 3)]
+    found = links.shared_id_links(read_graph(spark, small_export), LinkRules(max_in_degree=11))
+    assert rows(found) == [(2, 3, 3), (5, 6, 3)]
+
+
+@pytest.mark.parametrize(
+    ("everywhere", "around"),
+    [
+        (links.shared_card_links, links.card_links_around),
+        (links.identity_links, links.identity_links_around),
+    ],
+)
+def test_links_around_some_accounts_are_those_of_the_whole(spark, any_dir, everywhere, around):
+    graph = read_graph(spark, any_dir)
+    whole = rows(everywhere(graph))
+    chosen = {whole[0][0], whole[-1][1], *(node for (node,) in rows(graph.nodes.select("id"))[::8])}
+    expected = [link for link in whole if chosen & set(link[:2])]
+    assert 0 < len(expected) < len(whole)
+    assert rows(around(graph, frame(spark, zip(chosen), "id BIGINT"))) == expected
 
 
 def test_the_model_beats_counting_cards_without_seeing_its_own_fold(spark, data_dir):

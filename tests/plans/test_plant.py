@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from knotwork.algorithms.fastrp import start_vector
 from knotwork.plans.plant import job, loading, queries, sql
 from knotwork.sources.schemas import SchemaMismatch
 from tests import brute_force
@@ -15,6 +16,7 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
+    frame,
     rows,
     sql_rows,
     write_tables,
@@ -63,10 +65,15 @@ def test_twins(spark, embedded, any_dir):
         assert scores == pytest.approx([brute_force.cosine(own, vectors[peer]) for peer in peers])
 
 
-def test_the_preview_and_the_closest_twins(spark, embedded, any_dir):
-    first = [(number, embedded[label, number][1]) for label, number in sorted(embedded)[:5]]
-    assert_same_rows(rows(queries.plant_machine_embeddings(spark, any_dir)), first)
+def test_embeddings_that_look_both_ways(spark, any_dir):
+    numbers = frame(spark, sql_rows("SELECT DISTINCT machine_id FROM machines", any_dir), "id LONG")
+    start = dict(rows(numbers.select("id", start_vector())))
+    feeds = sql_rows(f"{sql.WITH_PLANT} SELECT src, dst FROM flow", any_dir)
+    expected = brute_force.fastrp(start, brute_force.undirected(feeds))
+    assert_same_rows(rows(queries.plant_machine_embeddings(spark, any_dir)), expected.items())
+
 
+def test_the_closest_twins(spark, embedded, any_dir):
     peers = brute_force.nearest_vectors(usable(embedded, "Machine", "Sensor"), 5)
     best = sorted((-round(score, 9), src, dst) for src, _, dst, score in peers)[:10]
     expected = [(rank, *src, *dst, -score) for rank, (score, src, dst) in enumerate(best, 1)]

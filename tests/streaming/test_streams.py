@@ -52,7 +52,7 @@ class StoppingStore(Store):
 
 @pytest.fixture
 def replay(spark, tmp_path, store):
-    """Stream an awkward table in three shuffled batches, with a stop after the second."""
+    """Stream an awkward table in three shuffled batches, with a stop and a compaction."""
 
     def run(table: str, start) -> None:
         landing, records = Landing(spark, tmp_path, table), awkward_tables()[table]
@@ -63,7 +63,7 @@ def replay(spark, tmp_path, store):
         with pytest.raises(StreamingQueryException, match="stopped"):
             start(landing.stream, Sink(StoppingStore(spark, store.root))).awaitTermination()
         landing.deliver(records[2::3])
-        start(landing.stream, Sink(store)).awaitTermination()
+        start(landing.stream, Sink(store, max_folders=1)).awaitTermination()
 
     return run
 
