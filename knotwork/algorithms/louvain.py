@@ -1,6 +1,6 @@
 """Communities by modularity (Blondel et al., "Fast unfolding of communities", 2008).
 
-Nodes move to the neighbouring community that gains most, each community contracts to one node,
+Nodes move to the neighbouring community that gains most, each community shrinks to one node,
 and the process repeats. A component beyond the task budget moves its nodes by joins, a hashed
 half at a time (after Hamann et al., "Distributed Graph Clustering using Modularity and Map
 Equation", 2018). Once a component fits, as given or by contraction, a task finishes it. Either

@@ -17,7 +17,8 @@ class Graph:
     ``nodes`` has an ``id`` and, for labelled graphs, a ``labels`` array. ``edges`` has ``src``,
     ``dst`` and, for typed graphs, a ``type``. Every other column is a property, so that scans
     read only the properties in use. Ids are never null and may be numbers, text, or flat
-    structs of those.
+    structs of those. Both ends of every edge must be nodes; ``operators.projection.construct``
+    drops the edges for which that does not hold.
     """
 
     nodes: DataFrame

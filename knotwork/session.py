@@ -43,6 +43,7 @@ def local_session(
         "spark.driver.extraJavaOptions": _LOCAL_JVM_OPTIONS,
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     return build_session(settings=local | (settings or {}))

@@ -19,6 +19,7 @@ from knotwork.plans.payments.links import (
     card_links_around,
     identity_links,
     identity_links_around,
+    shared_card_links,
 )
 from knotwork.plans.payments.model import CARD, TRANSFER, as_edges, users
 from knotwork.plans.payments.rings import group_accounts
@@ -30,6 +31,8 @@ DAILY_TOTALS = "daily_edge_totals"
 CARD_LINKS = "shared_card_links"
 FRAUD_GROUPS = "fraud_groups"
 ALERTS = "risk_alerts"
+# A batch that adds this share to the stored edges affects nearly every account.
+REBUILD_SHARE = 0.1
 
 _LINKS = "links"
 _ALERT = "edge_id BIGINT, src_id BIGINT, dst_id BIGINT, total_amount DOUBLE, risk_side STRING"
@@ -45,16 +48,21 @@ def start_daily_totals(pay_edges: DataFrame, sink: Sink) -> StreamingQuery:
     )
 
 
-def start_card_links(pay_edges: DataFrame, nodes: DataFrame, sink: Sink) -> StreamingQuery:
+def start_card_links(
+    pay_edges: DataFrame, nodes: DataFrame, sink: Sink, rebuild_share: float = REBUILD_SHARE
+) -> StreamingQuery:
     """Add a link to ``shared_card_links`` once its transfer and both card edges have arrived.
 
-    The three may come in any order and any time apart. A batch examines only the transfers of the
-    accounts that it brings an edge of.
+    The three may come in any order and any time apart. A batch below ``rebuild_share`` of the
+    stored edges examines only the transfers of the accounts that it brings an edge of.
     """
 
     def changes_for(batch: DataFrame) -> Changes:
-        edges = sink.store.read(CARD_LINKS, EDGES, like=batch).unionByName(batch)
-        found = card_links_around(Graph(nodes, edges), _sources(batch))
+        graph = Graph(nodes, sink.store.read(CARD_LINKS, EDGES, like=batch).unionByName(batch))
+        if _adds_at_least(rebuild_share, batch, sink.store, CARD_LINKS):
+            found = shared_card_links(graph)
+        else:
+            found = card_links_around(graph, _sources(batch))
         links = found.selectExpr("src AS src_id", "dst AS dst_id")
         completed = new_rows(links, sink.store.read(CARD_LINKS, like=links))
         return Changes(append={EDGES: batch, ROWS: completed})
@@ -68,21 +76,20 @@ def start_fraud_groups(
     nodes: DataFrame,
     sink: Sink,
     rules: LinkRules = DEFAULT_RULES,
-    rebuild_share: float = 0.1,
+    rebuild_share: float = REBUILD_SHARE,
 ) -> StreamingQuery:
     """Keep ``fraud_groups``: every user's ``id, flagged, wcc_id, fraud_risk``.
 
     Groups merge as links appear, and split when an identifier becomes too popular to count. A
-    batch derives links again only around the accounts it affects, and regroups only the groups in
-    which a link came or went. One that adds ``rebuild_share`` or more to the stored edges affects
-    nearly everyone, and rebuilds the groups instead.
+    batch below ``rebuild_share`` of the stored edges derives links again only around the accounts
+    it affects, and regroups only the groups in which a link came or went.
     """
     store, accounts = sink.store, users(nodes)
 
     def changes_for(batch: DataFrame) -> Changes:
         earlier = store.read(FRAUD_GROUPS, EDGES, like=batch)
         graph = Graph(nodes, earlier.unionByName(batch))
-        if batch.count() >= rebuild_share * store.row_counts(FRAUD_GROUPS).get(EDGES, 0):
+        if _adds_at_least(rebuild_share, batch, store, FRAUD_GROUPS):
             links = materialize(identity_links(graph, rules))
             groups = group_accounts(accounts, links)
         else:
@@ -119,6 +126,10 @@ def read_alerts(store: Store) -> DataFrame:
     return store.spark.read.schema(_ALERT).parquet(f"{store.root}/{ALERTS}")
 
 
+def _adds_at_least(share: float, batch: DataFrame, store: Store, name: str) -> bool:
+    return batch.count() >= share * store.row_counts(name).get(EDGES, 0)
+
+
 def _sources(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("src AS id").distinct()
 

@@ -77,9 +77,11 @@ def test_daily_totals(replay, store, awkward_dir):
     assert_same_rows(rows(store.read(payments.DAILY_TOTALS)), sql_rows(expected, awkward_dir))
 
 
-def test_card_links(spark, replay, store, awkward_dir):
+@pytest.mark.parametrize("rebuild_share", [0, 100], ids=["rebuilt", "incremental"])
+def test_card_links(spark, replay, store, awkward_dir, rebuild_share):
     nodes = read_nodes(spark, awkward_dir)
-    replay("pay_edges", lambda edges, sink: payments.start_card_links(edges, nodes, sink))
+    start = partial(payments.start_card_links, rebuild_share=rebuild_share)
+    replay("pay_edges", lambda edges, sink: start(edges, nodes, sink))
     expected = f"SELECT src_id, dst_id FROM ({payments_sql.FRAUD_SHARED_CARD_LINKS})"
     assert_matches_sql(store.read(payments.CARD_LINKS), expected, awkward_dir)
 
