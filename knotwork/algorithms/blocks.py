@@ -24,7 +24,7 @@ def map_blocks(
     """Apply ``kernel`` to runs of ``block_rows`` rows, or to whole partitions of a known size."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, block_rows):
+        for block in row_blocks(batches, block_rows):
             yield from kernel(block).to_batches(_OUTPUT_BATCH_ROWS)
 
     return frame.mapInArrow(apply, schema)
@@ -67,7 +67,8 @@ def map_slices(
     return copies.cogroup(parts).applyInArrow(apply, schema)
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int | None) -> Iterator[pa.Table]:
+def row_blocks(batches: Iterator[pa.RecordBatch], block_rows: int | None) -> Iterator[pa.Table]:
+    """The rows of ``batches``, ``block_rows`` at a time or else all at once."""
     held, count = [], 0
     for batch in batches:
         held.append(batch)
@@ -153,6 +154,17 @@ def roots_of(parent: np.ndarray) -> np.ndarray:
     return parent
 
 
+def lowest_connected(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each of ``size`` positions, the lowest one that the edges connect it to, either way."""
+    root = np.arange(size)
+    while len(src):
+        np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
+        root = roots_of(root)
+        apart = root[src] != root[dst]
+        src, dst = root[src[apart]], root[dst[apart]]
+    return root
+
+
 def smallest_member(group: np.ndarray) -> np.ndarray:
     """For every position, the first position that has the same ``group``."""
     _, first, index = np.unique(group, return_index=True, return_inverse=True)

@@ -1,10 +1,9 @@
 """Weakly connected components, and the division of a graph along them.
 
-Components come from contraction (Łącki, Mirrokni and Włodarczyk, "Connected Components at Scale
-via Local Contractions", 2018). Each task first reduces its own edges to a spanning forest. While
-the forests together exceed the task budget, every node merges into its neighbour with the lowest
-hash, which removes a constant share of the nodes whatever the diameter. What remains is merged
-in one last step, and the labels travel back down.
+Components come from repeated pruning (after Lulli and others, "Fast Connected Components
+Computation in Large Graphs by Vertex Pruning", 2017). Every task reduces its own edges to trees.
+A node that lies in the trees of several tasks ties their roots together, and only those ties go on
+to the next level. When no tie is left, the labels travel back down.
 """
 
 from __future__ import annotations
@@ -16,14 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.blocks import Kernel, encode, map_blocks, roots_of
+from knotwork.algorithms.blocks import Kernel, encode, lowest_connected, map_blocks
 from knotwork.graph import Graph
 from knotwork.operators.frames import type_of
 from knotwork.operators.groups import lookup, named_by_smallest_member
-from knotwork.operators.patterns import expand
-from knotwork.operators.projection import both_ways, low_to_high, simple_edges
 from knotwork.runtime import Snapshot, materialize, snapshot, task_count, task_edges
 
+# Rooting trees at their smallest id names components for free, but a path with ascending ids would
+# lose one node per level. Later levels root them by a hash, which prunes a share of any graph.
+_LEVELS_BY_ID = 2
+
 
 def weak_components(graph: Graph) -> DataFrame:
     """The graph's nodes with ``component``: the smallest id they are connected to, either way."""
@@ -36,52 +37,41 @@ def with_component(rows: DataFrame, labels: DataFrame, node: str) -> DataFrame:
     return labelled.withColumn("component", F.coalesce("component", node))
 
 
-def component_labels(edges: DataFrame, edge_count: int | None = None) -> DataFrame:
-    """``id, component`` for at least every node that is not the smallest of its component.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``id, component`` for every node with an edge; a component goes by its smallest id."""
+    return _labels(edges.select("src", "dst"), level=0)
 
-    ``edge_count``, if the caller knows it, can save the pass that measures the forests.
-    """
-    budget = task_edges(edges.sparkSession)
-    schema = f"src {type_of(edges, 'src')}, dst {type_of(edges, 'src')}"
-    remaining = map_blocks(edges.select("src", "dst"), _star_forest, schema, budget)
-    merges = []
-    if edge_count is None or edge_count > budget:
-        level = snapshot(remaining)
-        while level.rows > budget:
-            merge, level = _contract(level)
-            merges.append(merge)
-        remaining = level.frame
-
-    labels = map_blocks(remaining.repartition(1), _star_forest, schema).toDF("id", "component")
-    for merge in reversed(merges):
-        labels = materialize(with_component(merge, labels, "leader").drop("leader"))
-    return materialize(named_by_smallest_member(labels, "component") if merges else labels)
-
-
-def _contract(level: Snapshot) -> tuple[DataFrame, Snapshot]:
-    """Each node's ``leader``, and the edges between different leaders."""
-    lowest = F.expr("min_by(dst, xxhash64(dst, salt)) AS dst")
-    salted = both_ways(level.frame).withColumn("salt", F.lit(level.rows))
-    choices = salted.groupBy("src", "salt").agg(lowest)
-    leader = "if((xxhash64(dst, salt), dst) < (xxhash64(src, salt), src), dst, src) AS leader"
-    merge = materialize(choices.selectExpr("src AS id", leader))
-    moved = expand(merge, level.frame, merge).selectExpr("src_leader AS src", "dst_leader AS dst")
-    contracted = snapshot(simple_edges(low_to_high(moved)))
-    level.release()
-    return merge, contracted
-
-
-def _star_forest(edges: pa.Table) -> pa.Table:
-    """An edge from every node to the smallest node that this block connects it to."""
+
+def _labels(edges: DataFrame, level: int) -> DataFrame:
+    def priority(node: str) -> str:
+        return "0L" if level < _LEVELS_BY_ID else f"xxhash64({node}, {level})"
+
+    kind = type_of(edges, "src")
+    ranked = edges.selectExpr("*", *(f"{priority(end)} AS {end}_rank" for end in ("src", "dst")))
+    trees = map_blocks(ranked, _trees, f"id {kind}, root {kind}", task_edges(edges.sparkSession))
+    # However many edges a node has, it has at most one root per block.
+    roots = F.expr(f"sort_array(collect_set(struct({priority('root')}, root))).root AS roots")
+    found = snapshot(trees.groupBy("id").agg(roots), ties=F.sum(F.size("roots") - 1))
+    leaders = found.frame.selectExpr("id", "roots[0] AS leader")
+    if not found.metrics["ties"]:
+        return leaders.withColumnRenamed("leader", "component")
+
+    ties = found.frame.selectExpr("explode(slice(roots, 2, size(roots))) AS src", "roots[0] AS dst")
+    above = _labels(ties.distinct(), level + 1)
+    if level + 1 == _LEVELS_BY_ID:
+        above = named_by_smallest_member(above, "component")
+    return materialize(with_component(leaders, above, "leader").drop("leader"))
+
+
+def _trees(edges: pa.Table) -> pa.Table:
+    """Every node with its root: the node of lowest rank, then id, that this block joins it to."""
     ids, (src, dst) = encode(edges["src"], edges["dst"])
-    root = np.arange(len(ids))
-    while len(src):
-        np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
-        root = roots_of(root)
-        apart = root[src] != root[dst]
-        src, dst = root[src[apart]], root[dst[apart]]
-    members = np.flatnonzero(root != np.arange(len(ids)))
-    return pa.table({"src": ids.take(members), "dst": ids.take(root[members])})
+    rank = np.empty(len(ids), np.int64)
+    rank[src], rank[dst] = edges["src_rank"].to_numpy(), edges["dst_rank"].to_numpy()
+    order = np.argsort(rank, kind="stable")
+    place = np.argsort(order)
+    root = order[lowest_connected(len(ids), place[src], place[dst])[place]]
+    return pa.table({"id": ids, "root": ids.take(root)})
 
 
 @dataclass(frozen=True)
@@ -119,7 +109,7 @@ def split_by_component(edges: DataFrame | Snapshot) -> Pieces:
     held = edges if isinstance(edges, Snapshot) else snapshot(edges)
     spark = held.frame.sparkSession
     budget = task_edges(spark)
-    labels = component_labels(held.frame, held.rows)
+    labels = component_labels(held.frame)
     small, large, small_rows = with_component(held.frame, labels, "src"), None, held.rows
     if held.rows > budget:
         tagged = materialize(small)
