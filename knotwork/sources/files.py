@@ -20,6 +20,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and root that Spark would assume for it."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)
