@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,10 +19,8 @@ Kernel = Callable[[pa.Table], pa.Table]
 _OUTPUT_BATCH_ROWS = 65_536
 
 
-def map_blocks(
-    frame: DataFrame, kernel: Kernel, schema: str, block_rows: int | None = None
-) -> DataFrame:
-    """Apply ``kernel`` to runs of ``block_rows`` rows, or to whole partitions of a known size."""
+def map_blocks(frame: DataFrame, kernel: Kernel, schema: str, block_rows: int) -> DataFrame:
+    """Apply ``kernel`` to runs of ``block_rows`` rows."""
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in row_blocks(batches, block_rows):
@@ -30,6 +29,19 @@ def map_blocks(
     return frame.mapInArrow(apply, schema)
 
 
+def map_whole_groups(
+    frame: DataFrame, key: str, kernel: Kernel, schema: str, tasks: int
+) -> DataFrame:
+    """Apply ``kernel`` to blocks of whole groups, whose size the caller has checked."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in group_blocks(batches, ["_group"]):
+            yield from kernel(pa.table(block.drop_columns("_group"))).to_batches(_OUTPUT_BATCH_ROWS)
+
+    dealt = frame.withColumn("_group", F.xxhash64(key)).repartition(tasks, "_group")
+    return dealt.sortWithinPartitions("_group").mapInArrow(apply, schema)
+
+
 def map_slices(
     shared: DataFrame,
     work: DataFrame,
@@ -67,13 +79,13 @@ def map_slices(
     return copies.cogroup(parts).applyInArrow(apply, schema)
 
 
-def row_blocks(batches: Iterator[pa.RecordBatch], block_rows: int | None) -> Iterator[pa.Table]:
-    """The rows of ``batches``, ``block_rows`` at a time or else all at once."""
+def row_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
+    """The rows of ``batches``, ``block_rows`` at a time."""
     held, count = [], 0
     for batch in batches:
         held.append(batch)
         count += batch.num_rows
-        while block_rows and count >= block_rows:
+        while count >= block_rows:
             table = pa.Table.from_batches(held)
             yield table.slice(0, block_rows)
             held, count = table.slice(block_rows).to_batches(), count - block_rows
@@ -81,6 +93,23 @@ def row_blocks(batches: Iterator[pa.RecordBatch], block_rows: int | None) -> Ite
         yield pa.Table.from_batches(held)
 
 
+def group_blocks(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Batches that are sorted by integer ``keys``, cut anew so that none splits a group.
+
+    A block is about one batch and one group large, however much the task gets in all.
+    """
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        columns = [batch[key].to_numpy() for key in keys]
+        last_group = np.logical_and.reduce([column == column[-1] for column in columns]).argmax()
+        if last_group or (held and any(held[-1][key][-1] != batch[key][0] for key in keys)):
+            yield pa.concat_batches([*held, batch[:last_group]])
+            held = []
+        held.append(batch[last_group:])
+    if held:
+        yield pa.concat_batches(held)
+
+
 def encode(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
     """The sorted distinct ids of all columns, and each column as positions among them."""
     chunks = [chunk for column in columns for chunk in column.chunks]

@@ -15,7 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.blocks import Kernel, encode, lowest_connected, map_blocks
+from knotwork.algorithms.blocks import (
+    Kernel,
+    encode,
+    lowest_connected,
+    map_blocks,
+    map_whole_groups,
+)
 from knotwork.graph import Graph
 from knotwork.operators.frames import type_of
 from knotwork.operators.groups import lookup, named_by_smallest_member
@@ -98,7 +104,7 @@ class Pieces:
         ``edges`` stands in for ``small`` when the kernel needs more columns.
         """
         edges = self.small if edges is None else edges
-        return map_blocks(edges.repartition(self.tasks, "component"), kernel, schema)
+        return map_whole_groups(edges, "component", kernel, schema, self.tasks)
 
 
 def split_by_component(edges: DataFrame | Snapshot) -> Pieces:
@@ -120,5 +126,4 @@ def split_by_component(edges: DataFrame | Snapshot) -> Pieces:
         if oversized.rows:
             large = materialize(lookup(tagged, oversized.frame, "component", "left_semi"))
             small_rows -= oversized.metrics["edges"]
-    # Tasks are half full on average, which leaves room for uneven hashing.
-    return Pieces(labels, small, large, task_count(spark, 2 * small_rows, budget))
+    return Pieces(labels, small, large, task_count(spark, small_rows, budget))

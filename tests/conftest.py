@@ -29,10 +29,23 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+def generated_tables(scale: str) -> str:
+    """The folder of the generated tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The generated tables at a scale that the brute-force checks can handle."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """The generated tables at a scale where recall and accuracy can be measured."""
+    return generated_tables("sf0.1")
 
 
 @pytest.fixture
@@ -41,6 +54,13 @@ def store(spark: SparkSession, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def scratch_store(store: Store, monkeypatch: pytest.MonkeyPatch) -> Store:
+    """The store in which a query leaves its reports."""
+    monkeypatch.setattr(Store, "scratch", lambda spark: store)
+    return store
+
+
 @pytest.fixture(params=["inside tasks", "by joins"])
 def either_method(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test twice: as usual, and with a task budget that its larger components exceed."""

@@ -99,8 +99,8 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
 
 def _run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         result = connection.execute(sql)
         return [column[0] for column in result.description], _ordered(result.fetchall())
 
