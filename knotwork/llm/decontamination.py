@@ -17,10 +17,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.llm.arrays import bounds_of, from_lists, merge_spans, owners, to_lists
+from knotwork.llm.arrays import bounds_of, from_lists, owners, to_lists
 from knotwork.llm.suffix_automaton import SuffixAutomaton
 from knotwork.llm.tasks import checkpoint, map_texts, named, share, unused_name
-from knotwork.llm.text import ALPHANUMERIC, SPANS, Texts, block_spans, outside_spans, span_lists
+from knotwork.llm.text import (
+    ALPHANUMERIC,
+    SPANS,
+    Texts,
+    block_spans,
+    maximal_runs,
+    outside_spans,
+    span_lists,
+)
 
 _FINDINGS = (
     f"n_words: bigint, n_hit: bigint, longest_match: bigint, item_ids: array<string>, spans: {SPANS}"
@@ -121,9 +129,8 @@ def _match(shared: Broadcast, texts: Texts, so_far: pa.StructArray) -> Sequence:
     np.maximum.at(longest, doc, matched)
 
     old_starts, old_ends = block_spans(texts.bounds, so_far.field("spans"))
-    starts, ends = merge_spans(
-        np.append(old_starts, words.starts[last - size + 1]), np.append(old_ends, words.ends[last])
-    )
+    starts = np.append(old_starts, words.starts[last - size + 1])
+    starts, ends = maximal_runs(texts, starts, np.append(old_ends, words.ends[last]))
     first, stop = np.searchsorted(words.starts, (starts, ends))
     n_hit = np.bincount(doc[first], stop - first, len(texts)).astype(np.int64)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.llm.anchors import CHUNK_BYTES, PIECE_FIELDS, PieceCutter, anchor_bytes
-from knotwork.llm.arrays import from_lists, merge_spans, owners
+from knotwork.llm.arrays import from_lists, owners
 from knotwork.llm.deep_shallow import shared_extents
 from knotwork.llm.tasks import (
     checkpoint,
@@ -31,7 +31,7 @@ from knotwork.llm.tasks import (
     text_blocks,
     unused_name,
 )
-from knotwork.llm.text import SPANS, Texts, block_spans, outside_spans, span_lists
+from knotwork.llm.text import SPANS, Texts, block_spans, maximal_runs, outside_spans, span_lists
 from knotwork.operators.frames import union_all
 from knotwork.operators.groups import lookup
 from knotwork.runtime import Snapshot
@@ -57,7 +57,7 @@ def find_repeats(
     """
 
     def report(texts: Texts, found: pa.Array) -> Sequence:
-        spans = _maximal_runs(texts, found)
+        spans = maximal_runs(texts, *block_spans(texts.bounds, found))
         kept = list(map(b"".join, outside_spans(texts, *spans)))
         return np.diff(texts.bounds), span_lists(texts.bounds, *spans), kept
 
@@ -74,7 +74,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int, bucket_limit: int = 1_024) -
     """
 
     def cut(texts: Texts, original: pa.Array, found: pa.Array) -> Sequence:
-        stretches = outside_spans(texts, *_maximal_runs(texts, found))
+        stretches = outside_spans(texts, *maximal_runs(texts, *block_spans(texts.bounds, found)))
         kept = ["".join(part.decode(errors="ignore") for part in parts) for parts in stretches]
         return [pa.array(kept, pa.string(), mask=original.is_null().to_numpy(zero_copy_only=False))]
 
@@ -189,12 +189,3 @@ def _sort_buckets(batch: pa.RecordBatch, buckets: np.ndarray, min_bytes: int) ->
         before, after = shared_extents(pieces, leads, anchor_bytes(min_bytes), min_bytes)
         hit = np.flatnonzero(after)
         yield rows["id"].take(hit), (leads - before)[hit], (leads + after)[hit]
-
-
-def _maximal_runs(texts: Texts, found: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's spans merged, as positions in the block."""
-    # Spaced out by one byte, runs of neighbouring texts cannot touch.
-    spaced = texts.bounds + np.arange(len(texts.bounds))
-    starts, ends = merge_spans(*block_spans(spaced, found))
-    doc = np.searchsorted(spaced, starts, "right") - 1
-    return starts - doc, ends - doc

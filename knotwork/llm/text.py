@@ -10,7 +10,15 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from knotwork.llm.arrays import GOLDEN, from_lists, mix, owners, sliding_words, to_lists
+from knotwork.llm.arrays import (
+    GOLDEN,
+    from_lists,
+    merge_spans,
+    mix,
+    owners,
+    sliding_words,
+    to_lists,
+)
 
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
@@ -101,6 +109,15 @@ def block_spans(bounds: np.ndarray, column: pa.Array) -> tuple[np.ndarray, np.nd
     return spans.field("start").to_numpy() + origin, spans.field("end").to_numpy() + origin
 
 
+def maximal_runs(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Non-empty spans of a block, merged where they overlap or touch within one text."""
+    # Spaced out by one byte, spans of neighbouring texts cannot touch.
+    shift = np.searchsorted(texts.bounds, starts, "right") - 1
+    starts, ends = merge_spans(starts + shift, ends + shift)
+    shift = np.searchsorted(texts.bounds + np.arange(len(texts.bounds)), starts, "right") - 1
+    return starts - shift, ends - shift
+
+
 def outside_spans(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> Iterator[list[bytes]]:
     """For every text, the stretches before, between and after its ordered, disjoint spans."""
     lists = pairwise(np.searchsorted(starts, texts.bounds).tolist())
