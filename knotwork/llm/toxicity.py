@@ -30,9 +30,11 @@ from knotwork.llm.tasks import checkpoint, map_batches, map_texts, text_blocks
 from knotwork.llm.text import ALPHANUMERIC, Texts, span_lists
 
 _ENDS_SENTENCE = bytes(byte in b".!?\n" for byte in range(256))
-_STEM_BYTES = (5, 7)
+_STEM_BYTES = range(4, 9)
 # The log odds of a sentence without cues: a million of them raise a text's score by about 2%.
 _INNOCENT = -18.0
+# Before its documents are seen, about one term in a thousand is expected to offend.
+_ACCIDENT_LOG_ODDS = 7.0
 _SCORE_FIELDS = "score double, offending array<struct<start: bigint, end: bigint, score: double>>"
 
 
@@ -84,7 +86,7 @@ def fit_toxicity(
     max_examples: int = 50_000,
     max_cues: int = 2_048,
     max_occurrences: int = 1_000_000,
-    sparsity: float = 0.2,
+    sparsity: float = 0.5,
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, label``) marks 0 or 1.
 
@@ -99,10 +101,10 @@ def fit_toxicity(
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = labelled.selectExpr("label", "string(text) AS text").distinct()
     examples = checkpoint(texts, toxic=F.count_if(F.col("label") == 1))
-    cues = _telling_terms(examples.frame, examples.rows, examples.metrics["toxic"], max_cues)
+    cues, doubts = _telling_terms(examples.frame, examples.rows, examples.metrics["toxic"], max_cues)
     bags = _bags(examples.frame, cues, max_occurrences)
     examples.release()
-    weights, leak_log_odds = _maximise_likelihood(bags, len(cues), sparsity)
+    weights, leak_log_odds = _maximise_likelihood(bags, sparsity * doubts)
     return ToxicityModel(cues[weights > 0], weights[weights > 0], leak_log_odds)
 
 
@@ -129,8 +131,14 @@ def score_toxicity(
     return map_texts(docs, score, _SCORE_FIELDS, keep)
 
 
-def _telling_terms(examples: DataFrame, total: int, toxic: int, limit: int) -> np.ndarray:
-    """Terms whose documents are mostly toxic, best likelihood ratio against chance first."""
+def _telling_terms(
+    examples: DataFrame, total: int, toxic: int, limit: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The terms whose documents are most clearly toxic, and how likely each is a mere accident.
+
+    Only that doubt is penalised in the fit. Otherwise an insult that always comes with others would
+    be explained away.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for rows, texts in text_blocks(batches):
@@ -146,8 +154,9 @@ def _telling_terms(examples: DataFrame, total: int, toxic: int, limit: int) -> n
     chance, share = (toxic + 1) / (total + 2), F.col("toxic") / (F.col("docs") + 1e-6)
     divergence = share * F.log(share / chance) + (1 - share) * F.log((1 - share) / (1 - chance))
     telling = totals.where((F.col("toxic") > 1) & (share > (1 + chance) / 2))
-    best = telling.orderBy((F.col("docs") * divergence).desc(), "term").limit(limit)
-    return np.array([row.term for row in best.collect()], np.int64)
+    weighed = telling.select("term", (F.col("docs") * divergence).alias("evidence"))
+    best = weighed.orderBy(F.desc("evidence"), "term").limit(limit).toArrow()
+    return best["term"].to_numpy(), _sigmoid(_ACCIDENT_LOG_ODDS - best["evidence"].to_numpy())
 
 
 def _bags(examples: DataFrame, cues: np.ndarray, max_occurrences: int) -> pa.Table:
@@ -169,12 +178,11 @@ def _bags(examples: DataFrame, cues: np.ndarray, max_occurrences: int) -> pa.Tab
 
 
 def _maximise_likelihood(
-    bags: pa.Table, n_cues: int, sparsity: float, steps: int = 600
+    bags: pa.Table, penalties: np.ndarray, steps: int = 600
 ) -> tuple[np.ndarray, float]:
     """Cue weights and the leak's log odds, by Adam steps on the L1-penalised noisy-or likelihood.
 
     Every cue starts out sufficient, because a sentence that is not suspected yields no gradient.
-    The most telling ones start highest, so the penalty removes their redundant rivals first.
     """
     toxic = bags["label"].to_numpy() == 1
     bounds, sentence = from_lists(bags["sentence"].combine_chunks())
@@ -182,19 +190,18 @@ def _maximise_likelihood(
     runs = run_bounds(owners(bounds), sentence.to_numpy())
     sentence, doc = owners(runs), owners(bounds)[runs[:-1]]
 
-    head_start = 12 / np.sqrt(1 + np.arange(n_cues))
-    values = np.append(3 - _INNOCENT + head_start, -3.0)
+    values = np.append(np.full(len(penalties), 4 - _INNOCENT), -3.0)
     momentum, scale = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
         log_odds = _INNOCENT + np.bincount(sentence, values[cue], len(doc))
         leak = _sigmoid(values[-1])
         hazard = np.bincount(doc, np.logaddexp(0, log_odds), len(toxic)) - np.log1p(-leak)
         pull = np.where(toxic, -1 / np.expm1(np.minimum(hazard, 50)), 1.0)
-        by_cue = np.bincount(cue, (pull[doc] * _sigmoid(log_odds))[sentence], n_cues)
-        gradient = np.append(by_cue + sparsity, pull.sum() * leak)
+        by_cue = np.bincount(cue, (pull[doc] * _sigmoid(log_odds))[sentence], len(penalties))
+        gradient = np.append(by_cue + penalties, pull.sum() * leak)
         momentum += 0.3 * (gradient - momentum)
         scale += 0.1 * (gradient**2 - scale)
-        values -= 0.3 * (1 - step / steps) * momentum / np.sqrt(scale + 1e-12)
+        values -= 0.3 * (1 - step / steps) * momentum / np.sqrt(scale + 1e-4)
         values[:-1], values[-1] = np.maximum(values[:-1], 0), np.clip(values[-1], -12, 12)
     return values[:-1], float(values[-1])
 
