@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -70,18 +71,17 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000) -> DataFr
     ) -> Iterator[pa.RecordBatch]:
         first_number = key[0].as_py()
         for instalment in row_blocks(batches, 2 * shard_pieces):
-            rows = instalment.sort_by(order).drop_columns("sequence_id")
-            sequence, offset = sum_of_squares(rows["length"].to_pylist(), capacity)
+            rows = instalment["row"].combine_chunks()
+            rows = rows.take(pc.sort_indices(rows, order))
+            sequence, offset = sum_of_squares(rows.field("length").to_pylist(), capacity)
             numbers = first_number + sequence * shards
             first_number = numbers.max() + shards
-            numbered = rows.append_column("sequence_id", [numbers])
-            yield from numbered.append_column("offset", [offset]).to_batches()
-
-    # Until it is packed, a piece holds the number of its shard's first sequence.
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards))
-    dealt = held.frame.withColumn("sequence_id", shard).repartition(shards, "sequence_id")
-    schema = StructType(list(held.frame.schema)).add("sequence_id", "long").add("offset", "long")
-    return dealt.groupBy("sequence_id").applyInArrow(place, schema)
+            yield pa.record_batch({"row": rows, "sequence_id": numbers, "offset": offset})
+
+    shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)).alias("shard")
+    dealt = held.frame.select(F.struct("*").alias("row"), shard).repartition(shards, "shard")
+    schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    return dealt.groupBy("shard").applyInArrow(place, schema).select("row.*", *schema.names[1:])
 
 
 def assemble(placed: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from knotwork.algorithms.blocks import group_blocks
 from knotwork.llm.arrays import bounds_of, run_bounds, slices
 from knotwork.llm.text import Texts
 from knotwork.runtime import Snapshot, snapshot
@@ -122,7 +123,9 @@ def map_texts(
             new = pa.record_batch(list(found), schema=new_schema).columns
             yield pa.record_batch(block.columns[: len(kept)] + new, kept + new_schema.names)
 
-    return narrow.mapInArrow(apply, StructType(narrow.schema.fields[: len(kept)] + added.fields))
+    # Spark cannot hand over a column with a dot in its name, so all go by position.
+    numbered = narrow.toDF(*(f"column_{index}" for index in range(len(sent))))
+    return numbered.mapInArrow(apply, StructType(narrow.schema.fields[: len(kept)] + added.fields))
 
 
 def map_groups(
@@ -138,19 +141,8 @@ def map_groups(
     a grouped map, many small groups share one call.
     """
 
-    def complete(held: list[pa.RecordBatch]) -> Iterable[Sequence]:
-        batch = pa.concat_batches(held)
-        return kernel(batch, run_bounds(*(batch[key].to_numpy() for key in keys)))
-
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        held: list[pa.RecordBatch] = []
-        for batch in batches:
-            last_group = run_bounds(*(batch[key].to_numpy() for key in keys))[-2]
-            if last_group or (held and any(held[-1][key][-1] != batch[key][0] for key in keys)):
-                yield from complete([*held, batch[:last_group]])
-                held = []
-            held.append(batch[last_group:])
-        if held:
-            yield from complete(held)
+        for batch in group_blocks(batches, keys):
+            yield from kernel(batch, run_bounds(*(batch[key].to_numpy() for key in keys)))
 
     return map_batches(rows.repartition(*keys).sortWithinPartitions(*keys, *order), apply, fields)
