@@ -10,34 +10,35 @@ a common item from bringing all of its holders together:
   "Top-k Set Similarity Joins", 2009). Long tails go first, and a short one is tried only if it
   could still beat what they found.
 
-The approximate search sorts the sets by MinHash signature several times over and compares each
-with the run it lands in (after Carey et al., "Stars: Tera-Scale Graph Building", 2022). Its cost
-is close to linear, and the scores it reports are exact.
+The approximate search compares the sets that share a bucket of MinHash values (see ``forest``).
+Its cost is close to linear, and the scores it reports are exact.
 """
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.blocks import dense_ranks, encode, map_blocks
-from knotwork.algorithms.tiles import TILE_ROWS, TopSearch, match_schema
+from knotwork.algorithms.blocks import encode
+from knotwork.algorithms.forest import DIGITS, search_forest
+from knotwork.algorithms.tiles import TILE_ROWS, TopSearch
 from knotwork.operators.groups import lookup, top_per_group
-from knotwork.runtime import Snapshot, materialize, snapshot, task_count
+from knotwork.operators.patterns import count_common_neighbors
+from knotwork.operators.projection import edges_avoiding, edges_touching
+from knotwork.runtime import Snapshot, materialize, snapshot
 
 TOP_K = 10
 # Larger sets are never packed into one row; they are scored by joins instead.
 MAX_PACKED_SET = 1024
 
 _LONG_TAIL_SHARE = 0.5
-_HASHES_PER_SORTING = 6
-_RUNS_PER_TILE = 8
-_SETS_PER_TASK = 200_000
+# A missed match gives way to one that is nearly as good, so most of the similarity is still found.
+_RECALL = 0.8
+# Any shared item scores far above this floor, so only disjoint sets fall below it.
+_ANY_OVERLAP = 1e-9
 _ITEMS_PER_PRODUCT = 2048
 
 
@@ -45,6 +46,7 @@ def node_similarity(
     edges: DataFrame,
     k: int = TOP_K,
     *,
+    among: DataFrame | None = None,
     exact: bool = True,
     tile_rows: int = TILE_ROWS,
     max_packed_set: int = MAX_PACKED_SET,
@@ -52,20 +54,39 @@ def node_similarity(
     """``src, rank, dst, similarity``: the up to ``k`` sources most like each source of ``edges``.
 
     Only nodes with a target in common are similar. Ties go to the smaller id, so a row need not
-    have its mirror. Parallel edges count once. Without ``exact`` some matches may be missed.
+    have its mirror. Parallel edges count once. Without ``exact`` some matches may be missed, the
+    same ones in every run. With ``among``, matches are its ``id`` values, sought for the others.
     """
     held = _measured_items(edges)
-    packed = held.frame.where(f"size <= {max_packed_set} AND holders > 1")
+    oversized = (held.metrics["largest"] or 0) > max_packed_set
+    packable = f"size <= {max_packed_set}"
+    if not exact:
+        # An oversized set is searched by about as many of its items, and then scored in full.
+        packable = f"pmod(xxhash64(item), 1048576) * size < {max_packed_set} * 1048576L"
     rarest_first = F.expr("sort_array(collect_list(struct(holders, item))).item AS items")
-    sets = packed.groupBy("id", "size").agg(rarest_first)
+    sets = held.frame.where(f"{packable} AND holders > 1").groupBy("id", "size").agg(rarest_first)
 
     search = TopSearch(["size", "items"], _jaccard, k, decimals=15, tile_rows=tile_rows)
-    entries = snapshot(search.entries(sets))
-    matches = _by_tails(search, entries.frame, held) if exact else _by_sorting(search, entries)
-    similar = search.share_out(sets, entries.frame, search.merge(matches))
-    if (held.metrics["largest"] or 0) <= max_packed_set:
+    candidates, queries = sets, None
+    if among is not None:
+        among = among.select("id").distinct()
+        candidates, queries = (sets.join(among, "id", how) for how in ("left_semi", "left_anti"))
+    entries = snapshot(search.entries(candidates, queries))
+    if exact:
+        matches = search.merge(_by_tails(search, entries.frame, held))
+    else:
+        matches = search_forest(search, entries, _min_hashes, _RECALL, _ANY_OVERLAP)
+    similar = search.share_out(sets if queries is None else queries, entries.frame, matches)
+    if not oversized:
         return similar
-    scored = similar.drop("rank").unionByName(_by_joins(held.frame, max_packed_set))
+    scored = similar.drop("rank")
+    if exact:
+        scored = scored.unionByName(_by_joins(held.frame, max_packed_set))
+        if among is not None:
+            scored = lookup(scored, among.toDF("dst"), "dst", "left_semi")
+            scored = lookup(scored, among.toDF("src"), "src", "left_anti")
+    else:
+        scored = _rescored(scored, held.frame, max_packed_set)
     return top_per_group(scored, ["src"], [F.desc("similarity"), "dst"], k).select(similar.columns)
 
 
@@ -81,7 +102,8 @@ def _measured_items(edges: DataFrame) -> Snapshot:
 def _by_tails(search: TopSearch, entries: DataFrame, held: Snapshot) -> DataFrame:
     probes = entries.where("probe")
     tails = _tails(probes.withColumn("floor", F.lit(0.0)))
-    indexed = top_per_group(_tails(entries), ["item", "items"], ["size", "id"], search.k + 1)
+    indexed = _tails(entries.where("indexed"))
+    indexed = top_per_group(indexed, ["item", "items"], ["size", "id"], search.k + 1)
     if (held.metrics["crowding"] or 0) <= search.tile_rows / 2:
         return search.compare(tails, indexed, ["item"], held.rows)
 
@@ -100,30 +122,22 @@ def _tails(sets: DataFrame) -> DataFrame:
     return placed.withColumn("items", F.expr("slice(items, place + 1, size(items))"))
 
 
-def _by_sorting(search: TopSearch, entries: Snapshot) -> DataFrame:
-    # The more sets there are, the less of a neighbourhood fits one run.
-    sortings = 1 + math.ceil(math.log10(entries.rows + 1))
-    tasks = task_count(entries.frame.sparkSession, entries.rows * sortings, _SETS_PER_TASK)
-    sets = entries.frame.select("id", "size", "items").repartition(tasks, "id")
-    hashes = "sort_array(transform(items, item -> hash(sorting, item)))"
-    signed = materialize(
-        sets.selectExpr("*", f"explode(sequence(1, {sortings})) AS sorting")
-        .selectExpr("*", f"slice({hashes}, 1, {_HASHES_PER_SORTING}) AS signature")
-        .selectExpr("*", "shiftleft(bigint(sorting), 33) + signature[0] AS lead")
-    )
-    order = ["lead", "signature", "id"]
-    ranges = signed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    # Any shared item scores far above this floor, so only disjoint sets fall below it.
-    runs = ranges.selectExpr("id", "size", "items", "1E-9 AS floor")
-    run_rows = max(search.tile_rows // _RUNS_PER_TILE, 2 * (search.k + 1))
-    scorer = search.scorer
-
-    def best_in_run(run: pa.Table) -> pa.Table:
-        # A run that spans two sortings can hold a set twice.
-        distinct = run.take(np.unique(dense_ranks(run["id"]), return_index=True)[1])
-        return scorer.best(distinct, distinct)
-
-    return map_blocks(runs, best_in_run, match_schema(runs), run_rows)
+def _min_hashes(entries: DataFrame, tables: range) -> DataFrame:
+    """All sets start in one bucket, and each digit is the item that one hash function puts first."""
+    firsts = (f"array_min(transform(items, x -> xxhash64(table, {d}, x)))" for d in range(DIGITS))
+    each = entries.selectExpr("*", f"explode(sequence({tables[0]}L, {tables[-1]}L)) AS table")
+    digits = f"array({', '.join(firsts)}) AS digits"
+    return each.selectExpr("id", "probe", "indexed", "table AS bucket", digits)
+
+
+def _rescored(matches: DataFrame, held: DataFrame, max_packed_set: int) -> DataFrame:
+    """The matches, with the similarity of the whole sets where one of them is oversized."""
+    large = materialize(held.where(f"size > {max_packed_set}").select("id").distinct())
+    matches, edges = materialize(matches), held.selectExpr("id src", "item dst", "'' type")
+    pairs = edges_touching(matches, large).select("src", "dst")
+    counted = count_common_neighbors(pairs, edges, {"shared": [""]}, max_packed_set)
+    whole = counted.selectExpr("src", "dst", "shared / shared_either AS similarity")
+    return edges_avoiding(matches, large).unionByName(whole)
 
 
 def _by_joins(held: DataFrame, max_packed_set: int) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.blocks import dense_ranks
@@ -24,6 +24,7 @@ from knotwork.runtime import task_count
 TILE_ROWS = 2048
 _ENTRIES_PER_TASK = 100_000
 _STRETCHES_PER_MATCH = 3
+_FINGERPRINT = ["content_low", "content_high"]
 
 
 @dataclass(frozen=True)
@@ -83,11 +84,10 @@ class TopSearch:
 
     def entries(self, candidates: DataFrame, queries: DataFrame | None = None) -> DataFrame:
         """The rows that stand for their copies: one as ``probe``, the first few as ``indexed``."""
-        same = [F.xxhash64(*self.content), *self.content]
-        kept = top_per_group(candidates, same, ["id"], self.k + 1)
+        kept = top_per_group(self._fingerprinted(candidates), _FINGERPRINT, ["id"], self.k + 1)
         if queries is None:
             return kept.selectExpr("*", "rank = 1 AS probe", "true AS indexed").drop("rank")
-        probes = top_per_group(queries, same, ["id"], 1)
+        probes = top_per_group(self._fingerprinted(queries), _FINGERPRINT, ["id"], 1)
         return (
             kept.selectExpr("*", "false AS probe", "true AS indexed")
             .unionByName(probes.selectExpr("*", "true AS probe", "false AS indexed"))
@@ -118,10 +118,10 @@ class TopSearch:
         grouped = tiles.repartition(tasks, *bucket, "tile").groupBy(*bucket, "tile")
         return grouped.applyInArrow(lambda tile: scorer.best_in_tile(tile), match_schema(probes))
 
-    def merge(self, matches: DataFrame) -> DataFrame:
+    def merge(self, matches: DataFrame, *totals: Column) -> DataFrame:
         """Each probe's best over all tiles, with a ``rank``; a pair keeps its highest score."""
         highest = F.expr("max(similarity) AS similarity")
-        pairs = matches.repartition("src").groupBy("src", "dst").agg(highest)
+        pairs = matches.repartition("src").groupBy("src", "dst").agg(highest, *totals)
         order = [F.expr(f"-rint(similarity * 1E{self.scorer.decimals})"), "dst"]
         return top_per_group(pairs, ["src"], order, self.k + 1)
 
@@ -133,12 +133,18 @@ class TopSearch:
     def share_out(self, queries: DataFrame, entries: DataFrame, merged: DataFrame) -> DataFrame:
         """``src, rank, dst, similarity``: every query gets its probe's matches, less itself."""
         ranked = F.expr("sort_array(collect_list(struct(rank, dst, similarity))) AS matches")
-        probes = entries.where("probe").selectExpr("id AS src", *self.content)
+        probes = entries.where("probe").selectExpr("id AS src", *_FINGERPRINT)
         lists = merged.groupBy("src").agg(ranked).join(probes, "src").drop("src")
         others = f"slice(filter(matches, m -> m.dst != id), 1, {self.k})"
-        rows = lookup(queries, lists, self.content).selectExpr("id", f"posexplode({others})")
+        served = lookup(self._fingerprinted(queries), lists, _FINGERPRINT)
+        rows = served.selectExpr("id", f"posexplode({others})")
         return rows.selectExpr("id AS src", "pos + 1 AS rank", "col.dst", "col.similarity")
 
+    def _fingerprinted(self, rows: DataFrame) -> DataFrame:
+        """Add 128 bits that stand for the content, which is too long to sort and join on."""
+        hashes = {name: F.xxhash64(F.lit(name), *self.content) for name in _FINGERPRINT}
+        return rows.withColumns(hashes)
+
 
 def match_schema(rows: DataFrame) -> str:
     """The schema of scored pairs of ``rows``."""

@@ -8,11 +8,10 @@ import random
 import numpy as np
 import pytest
 
-from knotwork.algorithms import cells
 from knotwork.algorithms.jaccard import node_similarity
 from knotwork.algorithms.knn import nearest_neighbors
 from tests import brute_force
-from tests.support import assert_same_rows, edge_frame, frame, rows
+from tests.support import assert_same_rows, edge_frame, frame, rows, settings
 
 VECTOR = "id BIGINT, vector ARRAY<DOUBLE>, kind STRING"
 
@@ -45,10 +44,11 @@ def test_exact_set_similarity(spark, limits):
     assert_same_rows(rows(node_similarity(edge_frame(spark, edges), 5, **limits)), expected)
 
 
-def test_approximate_set_similarity_reports_true_scores_and_misses_little(spark):
+@pytest.mark.parametrize("max_packed_set", [1024, 7])
+def test_approximate_set_similarity_reports_true_scores_and_misses_little(spark, max_packed_set):
     edges = baskets(1200)
-    sets = brute_force.neighbors(edges)
-    found = rows(node_similarity(edge_frame(spark, edges), exact=False, tile_rows=256))
+    sets, limits = brute_force.neighbors(edges), {"tile_rows": 256, "max_packed_set": max_packed_set}
+    found = rows(node_similarity(edge_frame(spark, edges), exact=False, **limits))
     assert all(src != dst for src, _, dst, _ in found)
     assert len({(src, dst) for src, _, dst, _ in found}) == len(found)
     assert all(0 < score == brute_force.jaccard(sets[a], sets[b]) for a, _, b, score in found)
@@ -63,11 +63,32 @@ def test_exact_neighbors(spark, tile_rows):
     assert_same_rows(rows(found), brute_force.nearest_vectors(vectors, 5))
 
 
-def test_cells_that_stay_crowded_are_split_again(spark, monkeypatch):
-    monkeypatch.setattr(cells, "FAN_OUT", 3)
-    vectors = blobs(600, width=3)
-    found = nearest_neighbors(frame(spark, vectors.items(), VECTOR), tile_rows=16)
-    assert_same_rows(rows(found), brute_force.nearest_vectors(vectors, 5))
+def test_approximate_searches_miss_the_same_matches_in_every_run(spark):
+    def search(edges, vectors, partitions: int) -> tuple:
+        sets = edge_frame(spark, edges).repartition(partitions)
+        points = frame(spark, vectors, VECTOR).repartition(partitions)
+        similar = node_similarity(sets, exact=False, tile_rows=256)
+        return rows(similar), rows(nearest_neighbors(points, recall=0.8, tile_rows=64).drop("similarity"))
+
+    edges, vectors = baskets(1200), list(blobs(1000).items())
+    first = search(edges, vectors, 1)
+    scattered = {
+        "spark.sql.shuffle.partitions": 3,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, scattered):
+        assert search(edges[::-1], vectors[::-1], 5) == first
+
+
+@pytest.mark.parametrize("max_packed_set", [1024, 4])
+def test_matches_can_be_limited_to_some_sets(spark, max_packed_set):
+    edges, expected = baskets(120), []
+    sets = brute_force.neighbors(edges)
+    for node in sets.keys() - range(60):
+        known = {other: sets[other] for other in sets if other < 60 or other == node}
+        expected += [row for row in brute_force.most_similar_sets(known, 3) if row[0] == node]
+    limits = {"among": spark.range(60), "max_packed_set": max_packed_set}
+    assert_same_rows(rows(node_similarity(edge_frame(spark, edges), 3, **limits)), expected)
 
 
 @pytest.mark.parametrize("shape", ["clustered", "uniform"])

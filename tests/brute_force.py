@@ -45,6 +45,33 @@ def strong_components(nodes, edges) -> dict:
     return {node: min(other for other in reach[node] if node in reach[other]) for node in nodes}
 
 
+def betweenness(edges) -> dict:
+    """Each inner node's share of the shortest paths, summed over all pairs."""
+    targets, hops, paths, total = neighbors(edges), {}, {}, defaultdict(float)
+    for origin in list(targets):
+        hops[origin], paths[origin] = distances(targets, origin), defaultdict(int, {origin: 1})
+        for node, far in hops[origin].items():
+            for other in targets.get(node, ()):
+                paths[origin][other] += paths[origin][node] * (hops[origin][other] == far + 1)
+    for a in hops:
+        for inner in hops[a].keys() & hops.keys() - {a}:
+            for b in hops[inner].keys() - {inner}:
+                if hops[a][inner] + hops[inner][b] == hops[a][b]:
+                    total[inner] += paths[a][inner] * paths[inner][b] / paths[a][b]
+    return total
+
+
+def assert_loops_are_broken(edges, marked) -> None:
+    """``src, dst, component, is_cut`` rows leave no cycle, spare no cut and starve no node."""
+    arcs = {(src, dst) for src, dst, *_ in edges if src != dst}
+    loop = strong_components({end for arc in arcs for end in arc}, arcs)
+    assert [r[:3] for r in marked] == sorted((a, b, loop[a]) for a, b in arcs if loop[a] == loop[b])
+    arcs |= {("supply", origin) for origin in loop.keys() - {dst for _, dst in arcs}}
+    remaining = neighbors(arcs - {row[:2] for row in marked if row[3]})
+    assert all(is_cut == (src in distances(remaining, dst)) for src, dst, _, is_cut in marked)
+    assert distances(remaining, "supply").keys() == distances(neighbors(arcs), "supply").keys()
+
+
 def best_path(edges, source, goals, closed=None) -> tuple:
     """The least ``(cost, path)`` to any of ``goals`` by cost, length and ids, or two Nones."""
     heap, done = [(0.0, 1, [source])], {closed}
@@ -132,6 +159,13 @@ def nearest_vectors(vectors: dict, k: int) -> list:
     return found
 
 
+def share_among_best(vectors: np.ndarray, scores: list[list[float]]) -> float:
+    """How many of each vector's k listed cosines are as high as its true k-th best."""
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    bars = [np.sort(units @ unit)[-len(own) - 1] for unit, own in zip(units, scores)]
+    return np.mean([score > bar - 1e-6 for own, bar in zip(scores, bars) for score in own])
+
+
 def modularity(edges, community: dict) -> float:
     """The modularity of a partition of the undirected ``(a, b, weight)`` edges."""
     total, inside, volume = sum(weight for _, _, weight in edges), 0, Counter()
