@@ -1,50 +1,57 @@
 """Communities by modularity (Blondel et al., "Fast unfolding of communities", 2008).
 
-Nodes move to the neighbouring community that gains most, each community shrinks to one node,
-and the process repeats. A component beyond the task budget moves its nodes by joins, a hashed
-half at a time (after Hamann et al., "Distributed Graph Clustering using Modularity and Map
-Equation", 2018). Once a component fits, as given or by contraction, a task finishes it. Either
-way the gain uses the weight of the whole graph, and all ties are broken by id.
+Nodes move to the neighbouring community that gains most, each community shrinks to one node, and
+the process repeats. Every step is a few joins in which a hashed share of the nodes moves at once
+(after Hamann et al., "Distributed Graph Clustering using Modularity and Map Equation", 2018).
+All sums are exact and all draws depend on ids alone, so the partition depends only on the graph.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from functools import partial
+import math
+from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.blocks import Adjacency, encode, smallest_member
-from knotwork.algorithms.components import split_by_component
-from knotwork.operators.frames import type_of
 from knotwork.operators.groups import lookup, named_by_smallest_member, with_group_totals
 from knotwork.operators.patterns import expand
-from knotwork.operators.projection import both_ways, low_to_high, weighted_pairs
+from knotwork.operators.projection import both_ways, weighted_pairs
 from knotwork.runtime import Snapshot, materialize, snapshot
 
-MAX_LEVELS = 10
-MAX_SWEEPS = 10
-# Once a sweep moves fewer nodes than this share, contracting gains more than sweeping again.
-_SETTLED_SHARE = 0.02
+TOLERANCE = 0.002
+# Neighbours that all moved at once would keep missing each other.
+_MOVING_SHARE = 0.65
+# Modularity is added up in whole multiples of this, which makes the sum independent of its order.
+_GRAIN = 2.0**-58
 
 
 def louvain(
-    edges: DataFrame,
-    *,
-    weight: str | None = None,
-    max_levels: int = MAX_LEVELS,
-    max_sweeps: int = MAX_SWEEPS,
+    edges: DataFrame, *, weight: str | None = None, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """``id, community`` for every node at an edge; a community goes by its smallest id.
 
     Direction is ignored, and all edges between two nodes add up, each as 1 or as its ``weight``.
-    ``max_levels`` and ``max_sweeps`` per level bound the part that runs as joins.
+    A level ends when a step adds less than ``tolerance`` to the modularity, and the search ends
+    when all the merges on offer together promise less than half of that.
     """
-    pairs = snapshot(weighted_pairs(low_to_high(edges), weight), total=F.sum("weight"))
-    return _communities(pairs, 2 * (pairs.metrics["total"] or 0.0), max_levels, max_sweeps)
+    if tolerance <= 0:
+        raise ValueError("The tolerance must be positive")
+    arcs, levels = _merged(both_ways(_whole_weights(edges, weight))), []
+    while True:
+        members, settled = _move_nodes(arcs, tolerance, salt=len(levels))
+        levels.append(members)
+        if settled:
+            break
+        between = expand(members, arcs.frame, members)
+        finer, arcs = arcs, _merged(between.selectExpr("src_community", "dst_community", "weight"))
+        finer.release()
+    arcs.release()
+    members = levels.pop()
+    for finer in reversed(levels):
+        lifted = lookup(finer, members.toDF("community", "merged"), "community")
+        members = lifted.selectExpr("id", "merged AS community")
+    return named_by_smallest_member(materialize(members), "community")
 
 
 def community_quality(edges: DataFrame, members: DataFrame, weight: str | None = None) -> DataFrame:
@@ -70,110 +77,77 @@ def community_quality(edges: DataFrame, members: DataFrame, weight: str | None =
     return weighed.selectExpr("*", term)
 
 
-def _communities(pairs: Snapshot, volume: float, levels: int, sweeps: int) -> DataFrame:
-    node = type_of(pairs.frame, "src")
-    pieces = split_by_component(pairs)
-    kernel = partial(_communities_in_block, volume=volume)
-    finished = pieces.map_small(kernel, f"id {node}, community {node}")
-    if pieces.large is None:
-        return finished
-
-    edges = pieces.large.drop("component")
-    moved = _move_by_joins(edges, volume, sweeps, salt=levels)
-    level = snapshot(moved, merged=F.expr("count_if(id != community)"))
-    if levels <= 1 or not level.metrics["merged"]:
-        return finished.unionByName(level.frame)
-    between = expand(level.frame, edges, level.frame).selectExpr(
-        "src_community AS src", "dst_community AS dst", "weight"
+def _whole_weights(edges: DataFrame, weight: str | None) -> DataFrame:
+    """``src, dst, weight`` in whole units, as fine as lets their total fit in 64 bits."""
+    if weight is None:
+        return edges.selectExpr("src", "dst", "1L AS weight")
+    weighed = edges.selectExpr("src", "dst", f"double(`{weight}`) AS weight")
+    carrying = weighed.where("weight > 0 AND weight < double('Infinity')")
+    rows, heaviest = carrying.agg(F.count("*"), F.max("weight")).first()
+    unit = math.ldexp(1, math.frexp(heaviest or 1)[1] + rows.bit_length() - 61)
+    return carrying.withColumn("weight", F.ceil(F.col("weight") / unit))
+
+
+def _merged(arcs: DataFrame) -> Snapshot:
+    """Parallel arcs added up, and a loop at every node, so that staying is always an option."""
+    looped = arcs.toDF("src", "other", "amount").selectExpr(
+        "src", "stack(2, other, amount, src, 0L) AS (dst, weight)"
     )
-    contracted = snapshot(weighted_pairs(low_to_high(between), "weight"))
-    above = materialize(_communities(contracted, volume, levels - 1, sweeps))
-    lifted = lookup(level.frame, above.toDF("community", "merged"), "community")
-    return finished.unionByName(lifted.selectExpr("id", "merged AS community"))
-
-
-def _move_by_joins(edges: DataFrame, volume: float, sweeps: int, salt: int) -> DataFrame:
-    """One level of moves. Neighbours that all moved at once would keep swapping places."""
-    arcs = both_ways(edges)
-    strengths = arcs.groupBy("src").agg(F.expr("sum(weight) AS strength"))
-    state = snapshot(strengths.selectExpr("src AS id", "strength", "src AS community"))
-    for sweep in range(sweeps):
-        moves = 0
-        for half in (0, 1):
-            movers = arcs.where(f"src != dst AND pmod(xxhash64(src, {salt}, {sweep}), 2) = {half}")
-            earlier = state
-            state = snapshot(_best_moves(state.frame, movers, volume), moves=F.count_if("moved"))
-            earlier.release()
-            moves += state.metrics["moves"]
-        if moves <= _SETTLED_SHARE * state.rows:
+    pairs = looped.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
+    return snapshot(pairs, volume=F.sum("weight"))
+
+
+def _move_nodes(arcs: Snapshot, tolerance: float, salt: int) -> tuple[DataFrame, bool]:
+    """``id, community`` after one level of moves, and whether none was worth making.
+
+    A step that does not raise the modularity is tried again with fewer movers. The best move always
+    takes part and is a gain on its own, so every level makes progress.
+    """
+    strengths = arcs.frame.groupBy("src").agg(F.expr("sum(weight) AS strength"))
+    state = _assess(strengths.selectExpr("src AS id", "strength", "src AS community"), arcs)
+    settled = (state.metrics["promised"] or 0) * _GRAIN < tolerance / 2
+    share = _MOVING_SHARE
+    for step in () if settled else count():
+        drawn = f"pmod(xxhash64(id, {salt}, {step}), 1048576) < {int(share * 1048576)}"
+        moves = f"{drawn} OR xxhash64(id) = {state.metrics['keenest']}L"
+        moved = state.frame.selectExpr("id", "strength", f"if({moves}, wanted, community) community")
+        trial = _assess(moved, arcs)
+        gained = trial.metrics["modularity"] - state.metrics["modularity"]
+        if gained <= 0 and share * state.rows >= 0.1:
+            trial.release()
+            share /= 2
+            continue
+        state.release()
+        state = trial
+        if min(gained, state.metrics["promised"]) * _GRAIN < tolerance:
             break
-    return named_by_smallest_member(state.frame, "community")
+    return state.frame.select("id", "community"), settled
+
 
+def _assess(state: DataFrame, arcs: Snapshot) -> Snapshot:
+    """Add the community that each node ``wanted`` most, and measure the state as it is.
 
-def _best_moves(state: DataFrame, arcs: DataFrame, volume: float) -> DataFrame:
-    """The state after the source of each arc has joined the community that gains most."""
+    The ``modularity`` leaves out the terms that no move can change.
+    """
+    volume = f"{arcs.metrics['volume'] or 1}D"
     sized = with_group_totals(state, "community", held=F.sum("strength"))
+    offers = sized.selectExpr("id dst", "community option", "held there", "held = strength lone")
     ties = (
-        lookup(arcs, sized.selectExpr("id AS dst", "community", "held"), "dst")
-        .groupBy(F.col("src").alias("id"), "community")
-        .agg(F.expr("sum(weight) AS tie"), F.expr("max(held) AS held"))
-    )
-    homes = sized.selectExpr(
-        "id", "strength", "community AS home", "held - strength AS held_at_home"
+        lookup(arcs.frame, offers, "dst")
+        .groupBy(F.col("src").alias("id"), "option", "there", "lone")
+        .agg(F.expr("sum(if(src = dst, 0, weight)) AS tie"))
     )
-    options = lookup(ties, homes, "id")
-    # Both figures are relative to staying at home without any tie to it.
-    loss = f"strength * (held - held_at_home) - tie * {volume!r}D"
-    choices = options.groupBy("id").agg(
-        F.expr(f"min(struct({loss} AS loss, community)) FILTER (WHERE community != home) AS best"),
-        F.expr(f"sum(if(community = home, tie, 0D)) * {volume!r}D AS stay"),
+    # Two lone nodes must not trade places, so only the weaker may join the other.
+    stronger = "strength > there OR strength = there AND xxhash64(community) > xxhash64(option)"
+    others = "(there - if(option = community, strength, 0))"
+    worth = f"bigint((tie - strength * ({others} / {volume})) / {volume} / {_GRAIN!r}D) AS worth"
+    options = lookup(ties, sized, "id").where(f"NOT (lone AND held = strength AND ({stronger}))")
+    best = "max(struct(worth, option = community, xxhash64(id, option), option)) AS best"
+    choices = (
+        options.selectExpr("*", worth)
+        .groupBy("id", "strength", "community")
+        .agg(F.expr(best), F.expr("max(worth) FILTER (WHERE option = community) AS stay"))
+        .selectExpr(*state.columns, "best.option AS wanted", "stay", "best.worth - stay AS gain")
     )
-    moves = choices.where("-best.loss > stay").selectExpr("id", "best.community AS chosen")
-    return state.join(moves, "id", "left").selectExpr(
-        "id", "strength", "coalesce(chosen, community) AS community", "chosen IS NOT NULL AS moved"
-    )
-
-
-def _communities_in_block(edges: pa.Table, volume: float) -> pa.Table:
-    ids, (low_end, high_end) = encode(edges["src"], edges["dst"])
-    src, dst = np.concatenate((low_end, high_end)), np.concatenate((high_end, low_end))
-    weight = np.tile(edges["weight"].to_numpy(), 2)
-    size, community = len(ids), np.arange(len(ids))
-    while True:
-        apart = src != dst
-        arcs = Adjacency(size, src[apart], dst[apart], weight[apart])
-        moved = _move_in_turn(arcs, np.bincount(src, weight, size).tolist(), volume)
-        kept, merged = np.unique(moved, return_inverse=True)
-        if len(kept) == size:
-            return pa.table({"id": ids, "community": ids.take(smallest_member(community))})
-        size, community = len(kept), merged[community]
-        pairs, pair_of = np.unique(merged[src] * size + merged[dst], return_inverse=True)
-        (src, dst), weight = np.divmod(pairs, size), np.bincount(pair_of, weight)
-
-
-def _move_in_turn(arcs: Adjacency, strength: list[float], volume: float) -> list[int]:
-    """One level of moves, node by node; a move puts the neighbours it leaves back in line."""
-    starts, dst, weight = arcs.starts.tolist(), arcs.dst.tolist(), arcs.weight.tolist()
-    community, held = list(range(arcs.size)), list(strength)
-    line, in_line = deque(community), [True] * arcs.size
-    while line:
-        node = line.popleft()
-        in_line[node], home, span = False, community[node], slice(starts[node], starts[node + 1])
-        ties = {home: 0.0}
-        for other, tie in zip(dst[span], weight[span]):
-            ties[community[other]] = ties.get(community[other], 0.0) + tie
-        held[home] -= strength[node]
-        pull = strength[node] / volume
-        # The margin keeps floating-point noise from moving a node back and forth.
-        best, most = home, ties[home] - pull * held[home] + 1e-12 * strength[node]
-        for option, tie in ties.items():
-            if (gain := tie - pull * held[option]) > most:
-                best, most = option, gain
-        held[best] += strength[node]
-        if best != home:
-            community[node] = best
-            for other in dst[span]:
-                if not in_line[other] and community[other] != best:
-                    in_line[other] = True
-                    line.append(other)
-    return community
+    keenest = F.expr("max(struct(gain, xxhash64(id) AS node)).node")
+    return snapshot(choices, modularity=F.sum("stay"), promised=2 * F.sum("gain"), keenest=keenest)

@@ -5,8 +5,6 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-import pytest
-
 from knotwork.algorithms.louvain import louvain
 from knotwork.runtime import TASK_EDGES
 from tests import brute_force
@@ -23,23 +21,29 @@ def noisy_groups(seed: int, size: int = 400) -> list[tuple]:
     return edges
 
 
-def test_cliques_joined_by_one_edge_stay_apart(spark, either_method):
+def test_cliques_joined_by_one_edge_stay_apart(spark):
     edges = [*combinations(range(6), 2), *combinations(range(10, 16), 2)]
     edges += [(5, 10), (20, 21), (30, 30)]
     found = dict(rows(louvain(edge_frame(spark, edges))))
     assert found == {node: node - node % 10 for edge in edges for node in edge}
 
 
-@pytest.mark.parametrize("budget", [300, 1_000_000])
-def test_modularity_is_close_to_the_sequential_method(spark, budget):
-    edges = noisy_groups(seed=1)
-    with settings(spark, {TASK_EDGES: budget}):
-        found = dict(rows(louvain(edge_frame(spark, edges), weight="weight")))
+def test_the_partition_is_good_and_depends_on_the_graph_alone(spark):
+    edges = [(src, dst, weight / 7) for src, dst, weight in noisy_groups(seed=1)]
+    found = rows(louvain(edge_frame(spark, edges), weight="weight"))
     sequential = brute_force.modularity(edges, brute_force.louvain(edges))
-    assert brute_force.modularity(edges, found) > sequential - 0.02
+    assert brute_force.modularity(edges, dict(found)) > sequential - 0.02
+
+    turned = edge_frame(spark, [(dst, src, weight) for src, dst, weight in reversed(edges)])
+    scattered = {
+        TASK_EDGES: 10,
+        "spark.sql.shuffle.partitions": 3,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, scattered):
+        assert rows(louvain(turned.repartition(5), weight="weight")) == found
 
 
-def test_row_order_and_partitioning_do_not_matter(spark):
-    edges = noisy_groups(seed=2)
-    turned = edge_frame(spark, [(dst, src) for src, dst, _ in reversed(edges)]).repartition(5)
-    assert rows(louvain(edge_frame(spark, edges))) == rows(louvain(turned))
+def test_no_edges_or_only_loops(spark):
+    assert rows(louvain(edge_frame(spark, []))) == []
+    assert rows(louvain(edge_frame(spark, [(1, 1), (2, 2)]))) == [(1, 1), (2, 2)]
