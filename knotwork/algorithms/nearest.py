@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.blocks import Adjacency, encode
-from knotwork.algorithms.components import Pieces, split_by_component, with_component
+from knotwork.algorithms.components import split_by_component, with_component
 from knotwork.algorithms.searches import AT_TARGET, ONE_HOP_MORE, follow_by_joins, relax, trace
 from knotwork.algorithms.spread import spread_minimum
-from knotwork.operators.frames import type_of, union_all
+from knotwork.operators.frames import type_of
 from knotwork.operators.groups import lookup
 from knotwork.operators.projection import reverse, simple_edges
+from knotwork.runtime import snapshot
 
 
 def nearest_target(edges: DataFrame, targets: DataFrame) -> DataFrame:
@@ -21,17 +22,12 @@ def nearest_target(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
     Among targets equally near, the smallest id wins.
     """
-    pieces, marked, seeds = _prepare_search(edges, targets)
-    node = type_of(edges, "src")
-    found = [pieces.map_small(_nearest_in_block, f"id {node}, hops INT, target {node}", marked)]
-    if pieces.large is not None:
-        labels = spread_minimum(
-            seeds.selectExpr("id", "struct(0 AS hops, id AS target) AS label"),
-            pieces.large,
-            "struct(label.hops + 1 AS hops, label.target AS target)",
-        )
-        found.append(labels.select("id", "label.*").where("hops > 0"))
-    return union_all([*found, targets.selectExpr("id", "0 AS hops", "id AS target")])
+    seeds = targets.selectExpr("id", "struct(0 AS hops, id AS target) AS label")
+    arcs = snapshot(_backward_arcs(edges, targets))
+    onward = "struct(label.hops + 1 AS hops, label.target AS target)"
+    labels = spread_minimum(seeds, arcs.frame, onward)
+    arcs.release()
+    return labels.select("id", "label.*")
 
 
 def path_to_nearest(edges: DataFrame, targets: DataFrame) -> DataFrame:
@@ -39,42 +35,23 @@ def path_to_nearest(edges: DataFrame, targets: DataFrame) -> DataFrame:
 
     Among paths equally short, to whichever target, the smaller id at the first difference wins.
     """
-    pieces, marked, seeds = _prepare_search(edges, targets)
+    pieces = split_by_component(_backward_arcs(edges, targets))
+    marks = targets.selectExpr("id AS src", "true AS from_target")
+    marked = pieces.small.join(marks, "src", "left").fillna(False, ["from_target"])
     node = type_of(edges, "src")
     found = pieces.map_small(_paths_in_block, f"id {node}, path ARRAY<{node}>", marked)
     if pieces.large is None:
         return found
+    seeds = pieces.in_large(with_component(targets.select("id"), pieces.labels, "id"))
     arcs = pieces.large.withColumn("weight", F.lit(1.0))
     labels = spread_minimum(seeds.selectExpr("id", AT_TARGET), arcs, ONE_HOP_MORE)
     starts = labels.where("label.hops > 0").selectExpr("id AS source")
     return found.unionByName(follow_by_joins(starts, labels, []).selectExpr("source AS id", "path"))
 
 
-def _prepare_search(
-    edges: DataFrame, targets: DataFrame
-) -> tuple[Pieces, DataFrame, DataFrame | None]:
-    """The backward arcs, the small ones marked ``from_target``, and the large ones' targets."""
-    marks = targets.selectExpr("id AS src", "true AS from_target")
+def _backward_arcs(edges: DataFrame, targets: DataFrame) -> DataFrame:
     # A path ends at the first target it meets, so edges that leave one are of no use.
-    pieces = split_by_component(reverse(simple_edges(lookup(edges, marks, "src", "left_anti"))))
-    marked = pieces.small.join(marks, "src", "left").fillna(False, ["from_target"])
-    if pieces.large is None:
-        return pieces, marked, None
-    placed = with_component(targets.select("id"), pieces.labels, "id")
-    return pieces, marked, pieces.in_large(placed)
-
-
-def _nearest_in_block(edges: pa.Table) -> pa.Table:
-    ids, (src, dst) = encode(edges["src"], edges["dst"])
-    size, targets = len(ids), np.unique(src[edges["from_target"].to_numpy()])
-    # A cost of hops * size + target orders by distance first and by the target's id second.
-    cost = np.full(size, np.inf)
-    cost[targets] = targets
-    reached = np.flatnonzero(relax(Adjacency(size, src, dst, size), cost, targets) < size)
-    hops, target = np.divmod(cost[reached].astype(np.int64), size)
-    return pa.table(
-        {"id": ids.take(reached), "hops": hops.astype(np.int32), "target": ids.take(target)}
-    )
+    return reverse(simple_edges(lookup(edges, targets.selectExpr("id AS src"), "src", "left_anti")))
 
 
 def _paths_in_block(edges: pa.Table) -> pa.Table:

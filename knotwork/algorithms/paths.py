@@ -76,6 +76,7 @@ class Router:
 
     def _route_small(self, trips: DataFrame, trip_count: int) -> DataFrame:
         spark, node = trips.sparkSession, self._node
+        # The trips of one search differ in their source, so they are no more than the nodes.
         by_work = F.approx_count_distinct(F.xxhash64(*_SEARCH)) / _SEARCHES_PER_SLICE
         return map_slices(
             self._backward.small,

@@ -1,71 +1,143 @@
-"""How many nodes each node reaches along directed edges, and how far away the last one is."""
+"""What a breadth-first search from every node shows: how far each reaches, and what lies between.
+
+Both results are exact, so the work grows with the number of connected ordered pairs: little for
+flow lines, much for a graph with a giant cycle. Small components are searched side by side inside
+tasks, and large ones by joins that write each hop's new pairs once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.blocks import Adjacency, encode, map_slices
-from knotwork.algorithms.components import split_by_component
-from knotwork.algorithms.spread import spread_minimum
-from knotwork.operators.frames import type_of
+from knotwork.algorithms.blocks import Adjacency, Kernel, encode, map_slices
+from knotwork.algorithms.components import Pieces, split_by_component
+from knotwork.operators.frames import type_of, union_all
+from knotwork.operators.groups import lookup
 from knotwork.operators.projection import simple_edges
+from knotwork.runtime import materialize, snapshot
 
-# A block with many nodes is copied to several tasks, which search from this many each.
-_ORIGINS_PER_SLICE = 16_000
+# A component with many nodes is copied to several tasks, which search from this many each.
+_ORIGINS_PER_SLICE = 1_000
 # Searches times arcs that a task explores at once.
-_ARCS_PER_SWEEP = 16_000_000
+_ARCS_PER_SWEEP = 8_000_000
 
 
 def downstream_reach(edges: DataFrame) -> DataFrame:
     """``id, direct, reached, max_hops`` for every node with an edge to another.
 
     ``direct`` counts the other nodes one hop away, ``reached`` those at any distance, and
-    ``max_hops`` is the longest of the shortest distances. The counts are exact, so the work
-    grows with the number of connected ordered pairs: little for flow lines, much for a graph
-    with a giant cycle.
+    ``max_hops`` is the longest of the shortest distances.
     """
     pieces = split_by_component(simple_edges(edges))
-    schema = f"id {type_of(edges, 'src')}, direct BIGINT, reached BIGINT, max_hops INT"
-    tasks = pieces.tasks
-    packed = pieces.small.selectExpr("src", "dst", f"pmod(xxhash64(component), {tasks}) AS block")
-    origins = packed.selectExpr("block", "src AS id").distinct()
-    slices = F.ceil(F.count("*") / _ORIGINS_PER_SLICE)
-    found = map_slices(
-        packed, origins, ["block"], _reach_in_block, schema, slices=slices, by=["id"], tasks=tasks
-    )
+    found = _search_small(pieces, _reach_in_block, "direct BIGINT, reached BIGINT, max_hops INT")
     if pieces.large is None:
         return found
-    seeds = pieces.large.selectExpr("src AS origin", "dst AS id", "1 AS label")
-    distances = spread_minimum(seeds, pieces.large, "label + 1", ["origin"]).where("id != origin")
-    totals = distances.groupBy("origin").agg(
-        F.expr("count_if(label = 1)"), F.count("*"), F.max("label")
-    )
+    layers = enumerate(_layers(pieces.large), start=1)
+    pairs = union_all(layer.withColumn("hops", F.lit(hops)) for hops, layer in layers)
+    totals = pairs.groupBy("origin").agg(F.expr("count_if(hops = 1)"), F.count("*"), F.max("hops"))
     return found.unionByName(totals.toDF(*found.columns))
 
 
+def betweenness(edges: DataFrame) -> DataFrame:
+    """``id, betweenness`` for the nodes that lie inside a shortest directed path.
+
+    Every connected ordered pair divides a weight of 1 evenly among its paths with the fewest hops.
+    The weights are gathered backward, layer by layer (Brandes, "A Faster Algorithm for Betweenness
+    Centrality", 2001). Nothing is normalized.
+    """
+    pieces = split_by_component(simple_edges(edges))
+    shares = [_search_small(pieces, _betweenness_in_block, "through DOUBLE")]
+    layers = [] if pieces.large is None else _layers(pieces.large)
+    beyond = layers.pop().selectExpr("*", "0D AS through") if layers else None
+    for layer in reversed(layers):
+        owed = beyond.selectExpr("origin", "id AS dst", "(1 + through) / paths AS owed")
+        due = lookup(owed, pieces.large, "dst").groupBy("origin", F.col("src").alias("id"))
+        paid = layer.join(due.agg(F.expr("sum(owed) AS owed")), ["origin", "id"], "left")
+        beyond = materialize(paid.withColumn("through", F.expr("paths * coalesce(owed, 0)")))
+        shares.append(beyond.select("id", "through"))
+    totals = union_all(shares).where("through > 0").groupBy("id")
+    return totals.agg(F.expr("sum(through) AS betweenness"))
+
+
+def _layers(arcs: DataFrame) -> list[DataFrame]:
+    """For 1, 2, ... hops: the ``origin, id`` pairs that far apart, and their shortest ``paths``."""
+    frontier, layers = snapshot(arcs.selectExpr("src AS origin", "dst AS id", "1D AS paths")), []
+    while frontier.rows:
+        layers.append(frontier.frame)
+        steps = lookup(frontier.frame.withColumnRenamed("id", "src"), arcs, "src")
+        ends = steps.where("dst != origin").groupBy("origin", F.col("dst").alias("id"))
+        offers = snapshot(ends.agg(F.expr("sum(paths) AS paths")))
+        # Narrowed to the offers first, the earlier layers are scanned but need not be shuffled.
+        seen = union_all(layers).join(offers.frame, ["origin", "id"], "left_semi")
+        frontier = snapshot(offers.frame.join(seen, ["origin", "id"], "left_anti"))
+        offers.release()
+    return layers
+
+
+def _search_small(pieces: Pieces, kernel: Kernel, fields: str) -> DataFrame:
+    return map_slices(
+        pieces.small,
+        pieces.small.selectExpr("component", "src AS id").distinct(),
+        ["component"],
+        kernel,
+        f"id {type_of(pieces.small, 'src')}, {fields}",
+        slices=F.ceil(F.count("*") / _ORIGINS_PER_SLICE),
+        by=["id"],
+        tasks=pieces.tasks,
+    )
+
+
+def _sweeps(arcs: Adjacency, origins: np.ndarray) -> Iterator[tuple[int, list[tuple]]]:
+    """Many searches at a time: the index of the first one's origin, and their layers.
+
+    A layer has its cells (``search * size + node``), and the arcs into it as two positions each:
+    one in the layer before and one in its own.
+    """
+    width = min(len(origins), max(1, _ARCS_PER_SWEEP // len(arcs.dst)))
+    seen = np.zeros(width * arcs.size, bool)
+    for first in range(0, len(origins), width):
+        batch = origins[first : first + width]
+        cells, tails, heads, layers = np.arange(len(batch)) * arcs.size + batch, None, None, []
+        while len(cells):
+            seen[cells] = True
+            layers.append((cells, tails, heads))
+            node = cells % arcs.size
+            tails, arc = arcs.leaving(node)
+            ends = (cells - node)[tails] + arcs.dst[arc]
+            tails = tails[~seen[ends]]
+            cells, heads = np.unique(ends[~seen[ends]], return_inverse=True)
+        yield first, layers
+        seen[np.concatenate([layer[0] for layer in layers])] = False
+
+
 def _reach_in_block(edges: pa.Table, starts: pa.Table) -> pa.Table:
-    """Breadth-first searches, many at a time; a cell is ``search * size + node``."""
     ids, (src, dst, origins) = encode(edges["src"], edges["dst"], starts["id"])
-    size, arcs = len(ids), Adjacency(len(ids), src, dst)
-    width = min(len(origins), max(1, _ARCS_PER_SWEEP // len(src)))
-    seen = np.zeros(width * size, bool)
+    arcs = Adjacency(len(ids), src, dst)
     reached, max_hops = np.full(len(origins), -1), np.zeros(len(origins), np.int32)
-    for first in range(0, len(origins), width):
-        batch = origins[first : first + width]
-        frontier, levels = np.arange(len(batch)) * size + batch, []
-        while len(frontier):
-            seen[frontier] = True
-            search, node = np.divmod(frontier, size)
-            np.add.at(reached, first + search, 1)
-            max_hops[first + search] = len(levels)
-            levels.append(frontier)
-            owner, arc = arcs.leaving(node)
-            cells = search[owner] * size + arcs.dst[arc]
-            frontier = np.unique(cells[~seen[cells]])
-        seen[np.concatenate(levels)] = False
-    direct = np.diff(arcs.starts)[origins]
-    counts = {"direct": direct, "reached": reached, "max_hops": max_hops}
+    for first, layers in _sweeps(arcs, origins):
+        for hops, (cells, _, _) in enumerate(layers):
+            np.add.at(reached, first + cells // arcs.size, 1)
+            max_hops[first + cells // arcs.size] = hops
+    counts = {"direct": np.diff(arcs.starts)[origins], "reached": reached, "max_hops": max_hops}
     return pa.table({"id": starts["id"], **counts})
+
+
+def _betweenness_in_block(edges: pa.Table, starts: pa.Table) -> pa.Table:
+    ids, (src, dst, origins) = encode(edges["src"], edges["dst"], starts["id"])
+    total = np.zeros(len(ids))
+    for _, layers in _sweeps(Adjacency(len(ids), src, dst), origins):
+        paths = [np.ones(len(layers[0][0]))]
+        for _, tails, heads in layers[1:]:
+            paths.append(np.bincount(heads, paths[-1][tails]))
+        through = 0
+        for hops in range(len(layers) - 2, 0, -1):
+            (cells, _, _), (_, tails, heads) = layers[hops : hops + 2]
+            owed = ((1 + through) / paths[hops + 1])[heads]
+            through = paths[hops] * np.bincount(tails, owed, len(cells))
+            np.add.at(total, cells % len(ids), through)
+    return pa.table({"id": ids, "through": total}).filter(total > 0)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.blocks import Adjacency
+from knotwork.operators.frames import union_all
 from knotwork.runtime import snapshot
 
 # The first label of a search by joins, and what a node offers its neighbours.
@@ -25,22 +26,25 @@ _HOPS_PER_SNAPSHOT = 4
 
 def follow_by_joins(starts: DataFrame, labels: DataFrame, search: list[str]) -> DataFrame:
     """Add the ``path`` that the ``via`` pointers of its search lay out from each ``source``."""
-    pointers = labels.where("label.hops > 0").select(*search, "id", "label.via", "label.hops")
-    walks = starts.selectExpr("*", "source AS id", "array(source) AS path")
-    state = None
-    while state is None or state.metrics["under_way"]:
+    onward = labels.where("label.hops > 0")
+    pointers = onward.selectExpr(*search, "id", "0L AS berth", "label.via", "label.hops")
+    walks = starts.selectExpr("*", "source AS id", "array(source) AS path", "true AS under_way")
+    finished = []
+    while True:
         for _ in range(_HOPS_PER_SNAPSHOT):
-            walks = walks.join(pointers, [*search, "id"], "left").selectExpr(
+            # A walk that has arrived waits under a key of its own rather than at its busy target.
+            waiting = walks.withColumn("berth", F.expr("if(under_way, 0, xxhash64(source) | 1)"))
+            walks = waiting.join(pointers, [*search, "id", "berth"], "left").selectExpr(
                 *starts.columns,
                 "coalesce(via, id) AS id",
                 "if(via IS NULL, path, array_append(path, via)) AS path",
-                "hops > 1 AS under_way",
+                "coalesce(hops > 1, false) AS under_way",
             )
-        earlier, state = state, snapshot(walks, under_way=F.count_if("under_way"))
-        walks = state.frame
-        if earlier:
-            earlier.release()
-    return walks.select(*starts.columns, "path")
+        state = snapshot(walks, under_way=F.count_if("under_way"))
+        finished.append(state.frame.where("NOT under_way").select(*starts.columns, "path"))
+        if not state.metrics["under_way"]:
+            return union_all(finished)
+        walks = state.frame.where("under_way")
 
 
 def relax(

@@ -1,4 +1,4 @@
-"""Label propagation by joins, for components too large for one task.
+"""Label propagation by joins.
 
 Most labels settle in a few busy steps, followed by a long tail in which few nodes change. A busy
 step rewrites all labels. A quiet step only scans them, and writes its few improvements beside

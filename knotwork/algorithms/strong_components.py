@@ -1,10 +1,10 @@
 """Strongly connected components: the sets of nodes that all reach each other.
 
-Small weak components are solved inside tasks with Kosaraju's two searches. A large one is cut by
-colouring (after Slota, Rajamanickam and Madduri, "BFS and Coloring-based Parallel Algorithms for
-Strongly Connected Components", 2014): every node learns its best ancestor and its best
-descendant. Where the two are one node, a component is found. No cycle crosses between nodes that
-learnt different pairs, so those edges go, and the rest falls apart into smaller weak components.
+The graph is cut by colouring (after Slota, Rajamanickam and Madduri, "BFS and Coloring-based
+Parallel Algorithms for Strongly Connected Components", 2014): by joins, every node learns its best
+ancestor and its best descendant. Where the two are one node, a component is found. No cycle crosses
+between nodes that learnt different pairs, so those edges go, and the rest falls apart. The small
+fragments are solved side by side with Kosaraju's two searches, and the others are coloured again.
 """
 
 from __future__ import annotations
@@ -25,16 +25,24 @@ from knotwork.operators.projection import edges_among, reverse, simple_edges
 from knotwork.runtime import materialize, run_together
 
 
-def strong_components(graph: Graph) -> DataFrame:
+def strong_components(graph: Graph, *, fragmented: bool = False) -> DataFrame:
     """The graph's nodes with ``component``: the smallest id they reach and are reached from."""
-    return with_component(graph.nodes, cycle_members(graph.edges).drop("size"), "id")
+    members = cycle_members(graph.edges, fragmented=fragmented)
+    return with_component(graph.nodes, members.drop("size"), "id")
 
 
-def cycle_members(edges: DataFrame) -> DataFrame:
-    """``id, component, size`` for the nodes in strong components of two or more."""
+def cycle_members(edges: DataFrame, *, fragmented: bool = False) -> DataFrame:
+    """``id, component, size`` for the nodes in strong components of two or more.
+
+    A colouring takes a step per hop. ``fragmented`` skips the first one, for a graph that consists
+    of many separate parts as it is. The result is the same.
+    """
     node = type_of(edges, "src")
     schema = f"id {node}, component {node}, size BIGINT"
     found, undecided = [], simple_edges(edges)
+    if not fragmented:
+        members, undecided = _cut_by_colour(undecided, salt=0)
+        found.append(members)
     while True:
         pieces = split_by_component(undecided)
         found.append(pieces.map_small(_cycles_in_block, schema))

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 
 from knotwork import Graph
 from knotwork.algorithms.components import split_by_component, weak_components
 from knotwork.algorithms.cut_nodes import cut_nodes
-from knotwork.algorithms.reach import downstream_reach
+from knotwork.algorithms.loops import loop_breaking_edges
+from knotwork.algorithms.reach import betweenness, downstream_reach
 from knotwork.algorithms.strong_components import cycle_members, strong_components
 from knotwork.operators.projection import from_edges
 from knotwork.runtime import TASK_EDGES
 from tests import brute_force
 from tests.algorithms.graphs import chain, tangle
-from tests.support import edge_frame, frame, rows, settings
+from tests.support import assert_same_rows, edge_frame, frame, rows, settings
 
 
 def graph_of(spark, nodes, edges) -> Graph:
@@ -49,16 +51,18 @@ def test_only_components_within_the_budget_count_as_small(spark):
     assert rows(pieces.large.groupBy("component").count()) == [(10, 6)]
 
 
-def test_strong_components(spark, either_method):
+@pytest.mark.parametrize("fragmented", [False, True])
+def test_strong_components(spark, either_method, fragmented):
     nodes, edges = tangle(seed=3)
     loops_in_a_row = chain(range(16)) + [(n + 1, n, 1.0) for n in range(0, 16, 2)]
     nodes, edges = [*nodes, *range(16)], edges + loops_in_a_row
-    found = strong_components(graph_of(spark, nodes, edges))
+    found = strong_components(graph_of(spark, nodes, edges), fragmented=fragmented)
     assert dict(rows(found)) == brute_force.strong_components(nodes, edges)
 
 
 def test_a_cycle_may_be_deeper_than_the_call_stack(spark):
-    found = cycle_members(edge_frame(spark, chain([*range(5000), 0]) + [(-1, -1, 1.0)]))
+    edges = edge_frame(spark, chain([*range(5000), 0]) + [(-1, -1, 1.0)])
+    found = cycle_members(edges, fragmented=True)
     assert rows(found) == [(node, 0, 5000) for node in range(5000)]
 
 
@@ -77,3 +81,24 @@ def test_downstream_reach(spark, either_method):
         if len(hops) > 1:
             expected.append((node, hops.count(1), len(hops) - 1, max(hops)))
     assert rows(downstream_reach(edge_frame(spark, edges))) == sorted(expected)
+
+
+def test_a_task_holds_only_a_few_small_components_at_a_time(spark):
+    edges = [edge for first in range(0, 2000, 10) for edge in chain(range(first, first + 4))]
+    pieces = split_by_component(edge_frame(spark, edges))
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 10}):
+        blocks = rows(pieces.map_small(lambda block: pa.table({"n": [len(block)]}), "n BIGINT"))
+    assert sum(n for (n,) in blocks) == len(edges)
+    assert all(n <= 12 and n % 3 == 0 for (n,) in blocks)
+
+
+def test_betweenness(spark, either_method):
+    edges = tangle(seed=6, size=20, density=2)[1] + chain([1, 2, 4]) + chain([1, 3, 4])
+    found = rows(betweenness(edge_frame(spark, edges)))
+    assert_same_rows(found, brute_force.betweenness(edges).items())
+
+
+def test_loop_breaking_enters_a_loop_where_supply_does(spark):
+    """The loop of 1, 2 and 3 is fed at 1 by a loop without supply, and at 3 from an origin."""
+    edges = tangle(seed=7)[1] + chain([7, 8, 7, 1, 2, 3, 1]) + chain([9, 3])
+    brute_force.assert_loops_are_broken(edges, rows(loop_breaking_edges(edge_frame(spark, edges))))
