@@ -9,12 +9,14 @@ from __future__ import annotations
 
 import math
 import tempfile
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
+from functools import cache
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -26,6 +28,7 @@ from knotwork.sources import files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 TASK_EDGES = "spark.knotwork.taskEdges"
 DEFAULT_TASK_EDGES = 1_000_000
+_EVENT_SECONDS = 20
 
 _scoped_paths: ContextVar[list[str] | None] = ContextVar("scoped_paths", default=None)
 
@@ -47,17 +50,28 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     if not root:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="knotwork-"))
-        root = context.getCheckpointDir()
+        root = _single_machine_folder().name
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+@cache
+def _single_machine_folder() -> tempfile.TemporaryDirectory:
+    """Scratch space for a local session that names none. It is removed when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="knotwork-", ignore_cleanup_errors=True)
+
+
 def write_measured(frame: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
     """Write a new Parquet folder; return ``rows`` and the given aggregates from the same job."""
     observation = Observation()
-    named = [metric.alias(name) for name, metric in metrics.items()]
-    frame.observe(observation, F.expr("count(*) AS rows"), *named).write.parquet(path)
-    return observation.get
+    named = [F.expr("count(*) AS rows"), *(metric.alias(name) for name, metric in metrics.items())]
+    frame.observe(observation, *named).write.parquet(path)
+    # The figures arrive as an event, which an overloaded session may drop.
+    arrival, deadline = observation._jo.future(), time.monotonic() + _EVENT_SECONDS
+    while time.monotonic() < deadline:
+        if arrival.isCompleted():
+            return observation.get
+        time.sleep(0.002)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path).agg(*named).first().asDict()
 
 
 @dataclass(frozen=True)

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from knotwork import runtime
 from knotwork.runtime import CHECKPOINT_DIR, run_together, scratch_path, snapshot, snapshot_scope
 
 
@@ -21,6 +22,11 @@ def test_a_snapshot_lies_in_the_shared_folder_and_is_measured(spark):
     assert folder_of(held).parent == Path(spark.conf.get(CHECKPOINT_DIR))
 
 
+def test_figures_that_do_not_arrive_are_taken_from_the_files(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "_EVENT_SECONDS", 0)
+    assert snapshot(spark.range(10), highest=F.max("id")).metrics == {"rows": 10, "highest": 9}
+
+
 def test_a_scope_removes_its_own_snapshots_only(spark):
     outside = snapshot(spark.range(3))
     with snapshot_scope(spark):
