@@ -26,6 +26,13 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly inside a folder, in order; none if it does not exist."""
+    system, location = _locate(spark, folder)
+    found = system.listStatus(location) if system.exists(location) else []
+    return sorted(status.getPath().getName() for status in found)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     system, location = _locate(spark, path)

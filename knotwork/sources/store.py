@@ -7,7 +7,8 @@ last, says which folders make up the dataset::
     <root>/<name>/<table>-<random>/part-*.parquet
     <root>/<name>/manifests/<version>.json
 
-A name has one writer at a time and any number of readers.
+A name has one writer at a time and any number of readers. A run removes the superseded folders that
+it wrote itself. It only lists those of earlier runs, which others may still be reading.
 """
 
 from __future__ import annotations
@@ -18,15 +19,18 @@ import re
 import uuid
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from knotwork.graph import Graph
 from knotwork.operators.frames import report_frame, union_all
+from knotwork.operators.groups import lookup
+from knotwork.operators.merge import last_writes
 from knotwork.runtime import run_together, scratch_path, write_measured
 from knotwork.sources import files
 from knotwork.sources.schemas import check_schema
@@ -35,15 +39,35 @@ ROWS = "rows"
 NODES = "nodes"
 EDGES = "edges"
 
+_BUCKET = "_bucket"
+_BUCKETS = 16_384
+
 log = logging.getLogger(__name__)
 
+# By dataset path, the folders that this process has written.
+_own_folders: dict[str, set[str]] = defaultdict(set)
+
+
+@dataclass(frozen=True)
+class Layout:
+    """How a table that grows batch by batch is kept.
+
+    Its files are sorted by a hash of ``lookup_key``, so that :meth:`Store.find` can skip most of
+    their pages. With a ``unique_key``, an appended row supersedes those with a lower ``sequence``.
+    """
+
+    lookup_key: Sequence[str] = ()
+    unique_key: Sequence[str] = ()
+    sequence: str | None = None
+
 
 @dataclass(frozen=True)
 class Changes:
-    """The tables of a dataset to replace, and the rows to append to others."""
+    """The tables of a dataset to replace, the rows to append to others, and new tables' layouts."""
 
     replace: Mapping[str, DataFrame] = field(default_factory=dict)
     append: Mapping[str, DataFrame] = field(default_factory=dict)
+    layouts: Mapping[str, Layout] = field(default_factory=dict)
 
     @property
     def tables(self) -> dict[str, DataFrame]:
@@ -53,7 +77,11 @@ class Changes:
     def __or__(self, other: Changes) -> Changes:
         if both := self.tables.keys() & other.tables.keys():
             raise ValueError(f"Two changes to {sorted(both)} cannot share a commit")
-        return Changes({**self.replace, **other.replace}, {**self.append, **other.append})
+        return Changes(
+            {**self.replace, **other.replace},
+            {**self.append, **other.append},
+            {**self.layouts, **other.layouts},
+        )
 
 
 class Store:
@@ -62,7 +90,6 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self._own_folders: dict[str, set[str]] = defaultdict(set)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
@@ -74,8 +101,11 @@ class Store:
         return bool(self._latest(name)[1]["tables"])
 
     def row_counts(self, name: str) -> dict[str, int]:
-        """The rows in each table of a dataset, as counted when they were written."""
-        return {table: entry["rows"] for table, entry in self._latest(name)[1]["tables"].items()}
+        """The rows in each table of a dataset. Only a table with superseded rows is read for it."""
+        return {
+            table: self._open(name, entry).count() if _may_supersede(entry) else entry["rows"]
+            for table, entry in self._latest(name)[1]["tables"].items()
+        }
 
     def last_batch(self, name: str, stream: str) -> int:
         """The last micro-batch of ``stream`` that the dataset holds, or -1."""
@@ -90,6 +120,20 @@ class Store:
             return like.limit(0)
         return self._open(name, entry)
 
+    def find(self, name: str, table: str, keys: DataFrame, *, like: DataFrame) -> DataFrame:
+        """The rows of a table whose lookup key is among ``keys``, which is read twice.
+
+        The keys' hash buckets, of which there is a fixed number, become a filter on the scan.
+        """
+        entry = self._latest(name)[1]["tables"].get(table)
+        if not entry or not entry["rows"]:
+            return like.limit(0)
+        key = _layout(entry).lookup_key
+        wanted = keys.toDF(*key).distinct()
+        buckets = wanted.agg(F.collect_set(_bucket(key))).first()[0]
+        selective = len(buckets) < _BUCKETS / 16
+        return lookup(self._open(name, entry, buckets if selective else None), wanted, key, "semi")
+
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace all rows of a single-table dataset, and return them as stored."""
         self.commit(name, Changes({ROWS: rows}))
@@ -103,6 +147,7 @@ class Store:
     def save_graph(self, name: str, graph: Graph) -> Graph:
         """Save a graph in place of whatever had the name, and return it as stored."""
         self.commit(name, Changes({NODES: graph.nodes, EDGES: graph.edges}), keep_others=False)
+        self.prune(name)
         return self.load_graph(name)
 
     def load_graph(self, name: str) -> Graph:
@@ -146,51 +191,94 @@ class Store:
             if table in tables and table in changes.append:
                 check_schema(rows.schema, StructType.fromJson(tables[table]["schema"]), table)
             else:
-                tables[table] = {"schema": rows.schema.jsonValue(), "folders": [], "rows": 0}
-
-        steps = [partial(self._write_folder, name, *change) for change in changes.tables.items()]
-        written = {}
-        for table, (folder, count) in zip(changes.tables, run_together(self.spark, *steps)):
-            written[table] = count
-            if count:
-                tables[table]["folders"].append(folder)
-                tables[table]["rows"] += count
+                layout = asdict(changes.layouts.get(table) or _layout(tables.get(table, {})))
+                content = {"folders": [], "sizes": {}, "rows": 0}
+                tables[table] = {"schema": rows.schema.jsonValue(), "layout": layout, **content}
         if batch:
             manifest["batches"].update([batch])
-        files.publish_text(self.spark, self._manifest_path(name, version + 1), json.dumps(manifest))
-        log.info("%s is at version %d; rows written: %s", name, version + 1, written)
-        return written
+        return self._publish(name, version + 1, manifest, changes.tables)
 
     def compact(self, name: str, max_folders: int = 1) -> None:
-        """Rewrite the tables that appends have scattered over more than ``max_folders`` folders."""
-        scattered = {
-            table: self._open(name, entry)
-            for table, entry in self._latest(name)[1]["tables"].items()
-            if len(entry["folders"]) > max_folders
-        }
-        if scattered:
-            self.commit(name, Changes(replace=scattered))
+        """Merge the smallest folders of each table that has more than ``max_folders``.
 
-    def prune(self, name: str) -> None:
-        """Remove the folders that this very object wrote and the dataset no longer uses.
-
-        Folders of earlier runs are never touched: they are left to a retention policy.
+        Beyond the few that must go, a folder joins in only if it at most doubles the merge. So the
+        bulk of a table is rewritten about once per doubling of its size.
         """
-        tables = self._latest(name)[1]["tables"].values()
-        unused = self._own_folders[name] - {f for entry in tables for f in entry["folders"]}
-        for folder in unused:
-            files.remove(self.spark, f"{self.root}/{name}/{folder}")
-        self._own_folders[name] -= unused
-
-    def _open(self, name: str, entry: dict) -> DataFrame:
+        version, manifest = self._latest(name)
+        merged = {}
+        for table, entry in manifest["tables"].items():
+            sizes = {folder: entry.get("sizes", {}).get(folder, 0) for folder in entry["folders"]}
+            if len(sizes) <= max_folders:
+                continue
+            kept = sorted(sizes, key=sizes.get, reverse=True)
+            small, kept = kept[max_folders - 1 :], kept[: max_folders - 1]
+            while kept and sizes[kept[-1]] <= sum(map(sizes.get, small)):
+                small.append(kept.pop())
+            merged[table] = self._open(name, entry | {"folders": small})
+            sizes = {folder: sizes[folder] for folder in kept}
+            entry.update(folders=kept, sizes=sizes, rows=sum(sizes.values()))
+        if merged:
+            self._publish(name, version + 1, manifest, merged)
+
+    def prune(self, *names: str) -> None:
+        """Remove the folders that this run wrote and the named datasets, or all, no longer use."""
+        for name in names or self._names():
+            own = _own_folders[f"{self.root}/{name}"]
+            for folder in own - self._folders_in_use(name):
+                files.remove(self.spark, f"{self.root}/{name}/{folder}")
+                own.remove(folder)
+
+    def unused_folders(self) -> list[str]:
+        """The data folders that no dataset uses: superseded, dropped, or left by a stopped job."""
+        return [
+            f"{self.root}/{name}/{folder}"
+            for name in self._names()
+            for folder in sorted(
+                set(files.names_in(self.spark, f"{self.root}/{name}")) - self._folders_in_use(name)
+            )
+            if re.fullmatch(r".+-[0-9a-f]{32}", folder)
+        ]
+
+    def _names(self) -> list[str]:
+        names = files.names_in(self.spark, self.root)
+        return [name for name in names if files.exists(self.spark, f"{self.root}/{name}/manifests")]
+
+    def _folders_in_use(self, name: str) -> set[str]:
+        return {f for entry in self._latest(name)[1]["tables"].values() for f in entry["folders"]}
+
+    def _open(self, name: str, entry: dict, buckets: list[int] | None = None) -> DataFrame:
         paths = [f"{self.root}/{name}/{folder}" for folder in entry["folders"]]
-        return self.spark.read.schema(StructType.fromJson(entry["schema"])).parquet(*paths)
-
-    def _write_folder(self, name: str, table: str, rows: DataFrame) -> tuple[str, int]:
-        folder = f"{_checked(table)}-{uuid.uuid4().hex}"
-        count = write_measured(rows, f"{self.root}/{name}/{folder}")["rows"]
-        self._own_folders[name].add(folder)
-        return folder, count
+        schema, layout = StructType.fromJson(entry["schema"]), _layout(entry)
+        if buckets is None:
+            rows = self.spark.read.schema(schema).parquet(*paths)
+        else:
+            rows = self.spark.read.schema(schema.add(_BUCKET, "integer")).parquet(*paths)
+            rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, [-1, *buckets]))})").drop(_BUCKET)
+        return last_writes(rows, layout.unique_key, layout.sequence) if _may_supersede(entry) else rows
+
+    def _publish(
+        self, name: str, version: int, manifest: dict, additions: Mapping[str, DataFrame]
+    ) -> dict[str, int]:
+        """Write a new folder for each of some tables, and then the manifest that lists them."""
+
+        def add_folder(table: str) -> int:
+            entry, rows = manifest["tables"][table], additions[table]
+            if key := _layout(entry).lookup_key:
+                rows = rows.withColumn(_BUCKET, _bucket(key)).hint("rebalance")
+                rows = rows.sortWithinPartitions(_BUCKET)
+            folder = f"{_checked(table)}-{uuid.uuid4().hex}"
+            _own_folders[f"{self.root}/{name}"].add(folder)
+            if count := write_measured(rows, f"{self.root}/{name}/{folder}")["rows"]:
+                entry["folders"].append(folder)
+                entry.setdefault("sizes", {})[folder] = count
+                entry["rows"] += count
+            return count
+
+        counts = run_together(self.spark, *(partial(add_folder, table) for table in additions))
+        files.publish_text(self.spark, self._manifest_path(name, version), json.dumps(manifest))
+        written = dict(zip(additions, counts))
+        log.info("%s is at version %d; rows written: %s", name, version, written)
+        return written
 
     def _manifest_path(self, name: str, version: int) -> str:
         return f"{self.root}/{_checked(name)}/manifests/{version}.json"
@@ -214,6 +302,18 @@ def _empty_manifest() -> dict:
     return {"tables": {}, "batches": {}}
 
 
+def _layout(entry: dict) -> Layout:
+    return Layout(**entry.get("layout", {}))
+
+
+def _may_supersede(entry: dict) -> bool:
+    return bool(_layout(entry).unique_key) and len(entry["folders"]) > 1
+
+
+def _bucket(key: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*key), F.lit(_BUCKETS))
+
+
 def _checked(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][\w-]*", name):
         raise ValueError(f"{name!r} is no valid name: use letters, digits, '_' and '-'")

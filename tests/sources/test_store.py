@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from knotwork import Graph, Store
 from knotwork.operators.projection import from_edges
 from knotwork.sources import files
 from knotwork.sources.schemas import SchemaMismatch
-from knotwork.sources.store import ROWS, Changes
+from knotwork.sources.store import ROWS, Changes, Layout
 from tests.support import edge_frame, rows
 
 
@@ -49,11 +50,40 @@ def test_a_dropped_name_is_gone_and_can_be_used_again(spark, store):
     assert rows(store.write("t", spark.range(1))) == [(0,)]
 
 
-def test_only_folders_written_in_this_run_are_removed(spark, store):
-    [earlier] = Store(spark, store.root).write("t", spark.range(1, numPartitions=1)).inputFiles()
-    store.write("t", spark.range(2))
-    store.drop("t")
-    assert [path.as_uri() for path in Path(store.root).rglob("*.parquet")] == [earlier]
+def test_replacing_and_dropping_reclaim_what_this_run_wrote(spark, store):
+    for size in range(1, 4):
+        graph = from_edges(edge_frame(spark, [(0, size)]))
+        Store(spark, store.root).save_graph("g", graph)
+    assert len(list(Path(store.root).glob("g/*-*"))) == 2
+    Store(spark, store.root).drop("g")
+    assert not list(Path(store.root).rglob("*.parquet"))
+
+
+def test_folders_of_other_runs_are_listed_but_never_removed(spark, store, tmp_path):
+    store.write("t", spark.range(1))
+    root = shutil.copytree(store.root, tmp_path / "from_another_run")
+    [earlier], later = root.glob("t/rows-*"), Store(spark, str(root))
+    (root / "t" / "notes").mkdir()
+    assert later.unused_folders() == []
+    later.write("t", spark.range(2))
+    later.drop("t")
+    assert later.unused_folders() == [str(earlier)]
+    assert {path.name for path in root.glob("t/*")} == {"manifests", "notes", earlier.name}
+
+
+def test_later_rows_supersede_and_compaction_leaves_the_bulk_alone(spark, store):
+    layouts = {ROWS: Layout(["id"], unique_key=["id"], sequence="version")}
+    for version, size in ((1, 100), (4, 2), (2, 3), (3, 1)):
+        new = spark.range(size).selectExpr("id", f"{version} AS version")
+        store.commit("t", Changes(append={ROWS: new}, layouts=layouts))
+        if version == 1:
+            bulk = set(store.read("t").inputFiles())
+    expected = [(0, 4), (1, 4), (2, 2), *((n, 1) for n in range(3, 100))]
+    assert (rows(store.read("t")), store.row_counts("t")) == (expected, {ROWS: 100})
+    store.compact("t", max_folders=2)
+    assert len(set(store.read("t").inputFiles()) ^ bulk) == 1
+    assert rows(store.read("t")) == expected
+    assert rows(store.find("t", ROWS, spark.range(1, 4), like=new)) == expected[1:4]
 
 
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_checkpoints", "*"])
