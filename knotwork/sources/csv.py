@@ -1,9 +1,8 @@
 """CSV files with a header, read against a declared schema.
 
-Quoting follows RFC 4180. Lines may end in LF or CRLF; in a CRLF file, Spark's parser also reads a
-CRLF inside quoted text as LF. Header names are compared with the schema, ignoring case, and a file
-that differs fails the read. Since quoted text may hold line breaks, each file is one task; pass
-``multiline=False`` to split large files that have none.
+Quoting follows RFC 4180, and lines may end in LF or CRLF. Header names are compared with the
+schema, ignoring case, and a file that differs fails the read. Since quoted text may hold line
+breaks, each file is one task; pass ``multiline=False`` to split large files that have none.
 """
 
 from __future__ import annotations
@@ -26,6 +25,11 @@ def _as_text(names: list[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The column names in the first of the files, or none if they are empty."""
+    return _reader(spark, multiline=True).csv(path).columns
+
+
 def read_csv_text(
     spark: SparkSession, path: str, columns: list[str], *, multiline: bool = True
 ) -> DataFrame:
@@ -43,9 +47,14 @@ def read_csv(
     """Typed rows; a malformed record or value fails the read rather than turning into null.
 
     Text is kept to the letter, other values may be padded with spaces, and empty fields are null.
-    Without a ``schema`` the types are inferred, at the cost of one more pass over the files.
+    All files must end their lines like the first. Without a ``schema`` the types are inferred, at
+    the cost of one more pass over the files.
     """
     reader = _reader(spark, multiline).option("mode", "FAILFAST")
+    first_line = spark.read.text(path, lineSep="\n").first() if multiline else None
+    if first_line:
+        # Left to detect the line end, the parser would rewrite it inside quoted text too.
+        reader = reader.option("lineSep", "\r\n" if first_line.value.endswith("\r") else "\n")
     if schema is None:
         guessing = _reader(spark, multiline).option("ignoreTrailingWhiteSpace", True)
         schema = guessing.csv(path, inferSchema=True).schema

@@ -1,7 +1,8 @@
-"""Input tables by name, from a folder of Parquet or CSV deliveries."""
+"""Input tables by name, from a folder of Parquet or CSV deliveries or of imported tables."""
 
 from __future__ import annotations
 
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,15 +12,18 @@ from knotwork.runtime import run_together
 from knotwork.sources import files
 from knotwork.sources.csv import read_csv
 from knotwork.sources.schemas import SCHEMAS, check_schema, schema_of
+from knotwork.sources.store import Store
 
 
 def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """``<folder>/<table>.parquet``, or else ``<table>.csv``; either is a file or a folder."""
+    """``<folder>/<table>.parquet``, ``<table>.csv`` (files or folders), or a store's ``table``."""
     parquet, csv = f"{folder}/{table}.parquet", f"{folder}/{table}.csv"
     if files.exists(spark, parquet):
         return spark.read.schema(SCHEMAS[table]).parquet(parquet)
     if files.exists(spark, csv):
         return read_csv(spark, csv, schema_of(table))
+    if (store := Store(spark, folder)).exists(table):
+        return store.read(table).select(schema_of(table).names)
     raise FileNotFoundError(f"Found neither {parquet} nor {csv}")
 
 
@@ -28,6 +32,22 @@ def read_tables(spark: SparkSession, folder: str, *tables: str) -> list[DataFram
     return [read_table(spark, folder, table) for table in tables]
 
 
+def empty_table(spark: SparkSession, table: str) -> DataFrame:
+    """An input table without rows."""
+    return spark.read.schema(SCHEMAS[table]).parquet().limit(0)
+
+
+def read_present(spark: SparkSession, folder: str, *tables: str) -> dict[str, DataFrame]:
+    """By name, those of ``tables`` that the folder holds. If it holds none, that is an error."""
+    found = {}
+    for table in tables:
+        with suppress(FileNotFoundError):
+            found[table] = read_table(spark, folder, table)
+    if not found:
+        raise FileNotFoundError(f"{folder} holds none of {', '.join(tables)}")
+    return found
+
+
 def check_delivery(spark: SparkSession, folder: str, *tables: str, exact: bool = False) -> None:
     """Raise if a table lacks a declared column or type, or with ``exact``, has any other.
 

@@ -24,11 +24,7 @@ def test_csv_files_come_back_to_the_letter(spark, tmp_path, table, line_end):
         with open(folder / f"{part}.csv", "w", encoding="utf-8", newline="") as file:
             writer = csv.writer(file, lineterminator=line_end, quoting=quoting)
             writer.writerows([schema_of(table).names, *records[part::2]])
-    # Empty text is null, and the file's own line end stands for a line break inside text too.
-    expected = [
-        [(v.replace(line_end, "\n") or None) if isinstance(v, str) else v for v in row]
-        for row in records
-    ]
+    expected = [[None if value == "" else value for value in row] for row in records]
     assert_same_rows(rows(read_table(spark, str(tmp_path), table)), expected)
 
 
