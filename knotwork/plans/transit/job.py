@@ -1,9 +1,11 @@
-"""The disruption job: every requested trip's route before and after the planned closures."""
+"""Transit jobs: all requested trips around the planned closures, or one journey by name."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from knotwork.algorithms.paths import Router
+from knotwork.operators.frames import report_frame
 from knotwork.operators.projection import exclude_nodes
 from knotwork.plans.transit import routing
 from knotwork.plans.transit.network import build_network, crosswalk, input_faults, station_ids
@@ -52,4 +54,25 @@ def plan_disruption(spark: SparkSession, input_dir: str, output_dir: str) -> Sto
             itineraries_before=routing.itineraries(routes, "route_before", names),
             itineraries_after=routing.itineraries(routes, "route_after", names),
         )
+    store.prune()
     return store
+
+
+def route_by_name(
+    spark: SparkSession, input_dir: str, source: str, target: str, closed: str | None = None
+) -> DataFrame:
+    """List the stops of the shortest route between two stations, with one optionally closed.
+
+    Reads ``stations`` and ``station_links``, and returns ``step_no, station_id, station_name`` in
+    travel order; no rows if there is no route. A name that means no station is an error.
+    """
+    stations, links = read_tables(spark, input_dir, "stations", "station_links")
+    names, asked = materialize(crosswalk(stations)), {source, target, closed} - {None}
+    known = names.where(names.station_name.isin(*asked)).select("station_name", "station_id")
+    ids = dict(known.collect())
+    if unknown := asked - ids.keys():
+        raise ValueError(f"No station is called {' or '.join(map(repr, sorted(unknown)))}")
+    ends = (0, ids[source], ids[target], ids.get(closed))
+    trip = report_frame(spark, [ends], "request_id INT, source BIGINT, target BIGINT, closed BIGINT")
+    route = Router(build_network(stations, links).edges).route(trip, avoid="closed")
+    return routing.itineraries(materialize(route), "path", names).drop("request_id").sort("step_no")

@@ -70,6 +70,25 @@ def transit_closure_reroute(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.itineraries(diverted, "route_after", transit_station_crosswalk(spark, data_dir))
 
 
+def transit_fallback_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each requested journey's usual route, and a fallback for every stop on the way.
+
+    Journeys with an unknown name or without a route are stored as ``unrouted_journeys``.
+    """
+    names = materialize(transit_station_crosswalk(spark, data_dir))
+    asked = read_table(spark, data_dir, "trip_requests").select("source_station", "target_station")
+    router = Router(_network(spark, data_dir).edges)
+    usual = materialize(router.route(routing.resolve_names(asked.distinct(), names)))
+    Store.scratch(spark).write("unrouted_journeys", routing.unrouted(usual))
+    return routing.with_stop_names(materialize(routing.fallbacks(router, usual)), names).selectExpr(
+        *asked.columns,
+        "closed AS closed_station_id",
+        "path AS station_ids",
+        "stop_names AS station_names",
+        "extra_hops",
+    )
+
+
 def transit_station_load_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trips through each station before and after the closures."""
     return routing.station_loads(_network(spark, data_dir), _before_and_after(spark, data_dir))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from knotwork.algorithms.paths import Router
 from knotwork.graph import Graph
+from knotwork.operators.frames import union_all
 from knotwork.operators.groups import lookup
 from knotwork.operators.projection import exclude_nodes
 from knotwork.runtime import materialize, run_together
@@ -16,7 +17,12 @@ UNKNOWN_NAME = "source IS NULL OR target IS NULL"
 
 def resolve_trips(requests: DataFrame, names: DataFrame) -> DataFrame:
     """Each distinct request with the ``source`` and ``target`` ids its names mean, or nulls."""
-    trips = requests.select("request_id", "source_station", "target_station").distinct()
+    asked = requests.select("request_id", "source_station", "target_station")
+    return resolve_names(asked.distinct(), names)
+
+
+def resolve_names(trips: DataFrame, names: DataFrame) -> DataFrame:
+    """Add the ``source`` and ``target`` ids that the two station names mean, or nulls."""
     for end in ("source", "target"):
         meanings = names.selectExpr(f"station_name AS {end}_station", f"station_id AS {end}")
         trips = lookup(trips, meanings, f"{end}_station", "left")
@@ -33,13 +39,20 @@ def route_while_closed(router: Router, trips: DataFrame, closed: DataFrame) -> D
 
 
 def before_and_after(network: Graph, trips: DataFrame, closed: DataFrame) -> DataFrame:
-    """``request_id, route_before, route_after, outcome``, with all of ``closed`` shut together."""
-    reduced = exclude_nodes(network, closed)
-    before, after = run_together(
+    """``request_id, route_before, route_after, outcome``, with all of ``closed`` shut together.
+
+    A route that stays open remains the first choice, so only the others are searched again.
+    """
+    usual, open_router = run_together(
         trips.sparkSession,
-        lambda: Router(network.edges).route(trips).selectExpr("request_id", "path AS route_before"),
-        lambda: route_while_closed(Router(reduced.edges), trips, closed),
+        lambda: materialize(Router(network.edges).route(trips).drop("cost")),
+        lambda: Router(exclude_nodes(network, closed).edges),
     )
+    stops = usual.selectExpr("request_id", "source", "target", "explode(path) AS id")
+    blocked = materialize(lookup(stops, closed, "id", "left_semi").drop("id").distinct())
+    detours = route_while_closed(open_router, blocked, closed).drop("source", "target")
+    both = usual.withColumnRenamed("path", "route_before").join(detours, "request_id", "left")
+    both = both.withColumn("path", F.expr("if(end_closed IS NULL, route_before, path)"))
     outcome = f"""
         CASE WHEN {UNKNOWN_NAME} THEN 'unknown_station'
              WHEN route_before IS NULL THEN 'no_route'
@@ -47,7 +60,6 @@ def before_and_after(network: Graph, trips: DataFrame, closed: DataFrame) -> Dat
              WHEN path IS NULL THEN 'cut_off'
              WHEN size(path) > size(route_before) THEN 'longer'
              ELSE 'same_length' END AS outcome"""
-    both = before.join(after, "request_id")
     return both.selectExpr("request_id", "route_before", "path AS route_after", outcome)
 
 
@@ -58,18 +70,34 @@ def itineraries(routes: DataFrame, route: str, names: DataFrame) -> DataFrame:
     return lookup(stops, shown, "station_id", "left")
 
 
+def fallbacks(router: Router, routes: DataFrame) -> DataFrame:
+    """Each routed trip as it is, and once more for every inner stop as the one ``closed``.
+
+    ``extra_hops`` compares the new ``path`` with the usual one; both are null if none remains.
+    """
+    usual = routes.where("path IS NOT NULL").withColumn("usual", F.col("cost"))
+    inner = F.expr("explode(slice(path, 2, greatest(size(path) - 2, 0)))")
+    detours = router.route(usual.withColumn("closed", inner).drop("cost", "path"), avoid="closed")
+    return union_all([usual, detours]).withColumn("extra_hops", F.expr("int(cost - usual)"))
+
+
+def with_stop_names(routes: DataFrame, names: DataFrame) -> DataFrame:
+    """Add ``stop_names``: the display name of each stop of ``path``. ``routes`` is read twice."""
+    paths = routes.select("path").distinct().withColumn("request_id", F.col("path"))
+    in_order = F.expr("sort_array(collect_list(struct(step_no, station_name))).station_name")
+    named = itineraries(paths, "path", names).groupBy("request_id").agg(in_order)
+    return lookup(routes, named.toDF("path", "stop_names"), "path", "left")
+
+
 def unrouted(routes: DataFrame) -> DataFrame:
     """The requests without a ``path``, and the ``reason``."""
     reason = f"if({UNKNOWN_NAME}, 'unknown_station', 'no_route') AS reason"
     missing = routes.where("path IS NULL")
-    return missing.selectExpr("request_id", "source_station", "target_station", reason)
+    return missing.selectExpr("*", reason).drop("source", "target", "cost", "path")
 
 
 def diverted(compared: DataFrame) -> DataFrame:
-    """The trips whose usual route passes a closed station, and that have another.
-
-    A route that stays open remains the first choice, so these are the routes that differ.
-    """
+    """The trips whose usual route passes a closed station, and that have another."""
     return compared.where("route_before != route_after")
 
 

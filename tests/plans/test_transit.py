@@ -1,9 +1,13 @@
-"""The disruption job, from CSV files to named itineraries."""
+"""Transit jobs and reports, from CSV files to named itineraries."""
 
 from __future__ import annotations
 
-from knotwork.plans.transit import job
-from tests.support import rows
+import pytest
+
+from knotwork.__main__ import main
+from knotwork.plans.transit import job, queries, sql
+from tests import brute_force
+from tests.support import assert_same_rows, rows, sql_rows
 
 DELIVERY = {
     "stations": ["line_no,station_id,station_name", '1,1,"Quay, East"', "2,2,Mill", "3,3,Old Yard"]
@@ -16,10 +20,15 @@ DELIVERY = {
 }
 
 
-def test_a_closure_diverts_a_trip(spark, tmp_path, store):
+@pytest.fixture
+def delivery(tmp_path) -> str:
     for table, lines in DELIVERY.items():
         (tmp_path / f"{table}.csv").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
-    job.plan_disruption(spark, str(tmp_path), store.root)
+    return str(tmp_path)
+
+
+def test_a_closure_diverts_a_trip(spark, delivery, store):
+    job.plan_disruption(spark, delivery, store.root)
 
     assert rows(store.read(job.ROUTES)) == [
         (1, [1, 2, 4], [1, 3, 4], "same_length"),
@@ -32,3 +41,43 @@ def test_a_closure_diverts_a_trip(spark, tmp_path, store):
     assert rows(store.read("unknown_names").select("target_station")) == [("mill",)]
     assert rows(store.graph_size(job.NETWORK)) == [(4, 8)]
     assert rows(store.graph_size(job.OPEN_NETWORK)) == [(3, 4)]
+
+
+def test_one_journey_by_name(spark, delivery, capsys):
+    main(["route", delivery, "Quay, East", "Écluse", "--closed", "Mill"])
+    assert capsys.readouterr().out == "0\t1\tQuay, East\n1\t3\tNew Yard\n2\t4\tÉcluse\n"
+    assert rows(job.route_by_name(spark, delivery, "Old Yard", "New Yard")) == [(0, 3, "New Yard")]
+    with pytest.raises(ValueError, match="'mill'"):
+        job.route_by_name(spark, delivery, "Mill", "mill")
+
+
+def test_requests_without_a_route_are_reported(spark, delivery, scratch_store):
+    queries.transit_named_routes(spark, delivery)
+    assert rows(scratch_store.read("unrouted_requests")) == [(2, "Mill", "mill", "unknown_station")]
+
+
+def test_every_inner_stop_has_its_fallback(spark, any_dir, scratch_store):
+    known = "IN (SELECT station_id FROM stations)"
+    links = f"SELECT source_node_id a, target_node_id b FROM station_links WHERE a {known} AND b {known}"
+    onward = brute_force.neighbors(brute_force.undirected(sql_rows(links, any_dir)))
+    crosswalk = sql_rows(sql.TRANSIT_STATION_CROSSWALK, any_dir)
+    ids, shown = {row[0]: row[1] for row in crosswalk}, {r[1]: r[0] for r in crosswalk if r[3]}
+
+    def route(source, target, closed) -> list | None:
+        hops, path = brute_force.distances(onward, target, closed), [source]
+        while hops.get(path[-1]):
+            path.append(min(n for n in onward[path[-1]] if hops.get(n) == hops[path[-1]] - 1))
+        return path if source in hops else None
+
+    expected, unrouted = [], []
+    for pair in sql_rows("SELECT DISTINCT source_station, target_station FROM trip_requests", any_dir):
+        ends = [ids.get(name) for name in pair]
+        if None in ends or not (usual := route(*ends, None)):
+            unrouted.append((*pair, "unknown_station" if None in ends else "no_route"))
+            continue
+        for closed in (None, *usual[1:-1]):
+            path = route(*ends, closed)
+            details = (list(map(shown.get, path)), len(path) - len(usual)) if path else (None, None)
+            expected.append((*pair, closed, path, *details))
+    assert_same_rows(rows(queries.transit_fallback_routes(spark, any_dir)), expected)
+    assert_same_rows(rows(scratch_store.read("unrouted_journeys")), unrouted)
