@@ -53,6 +53,7 @@ def map_patient_journeys(
             lambda: keys.save_rekeyed(store, numbers, patients=patients, procedures=procedures),
             lambda: _find_communities(store, store.save_graph(PROCEDURE_GRAPH, graph)),
         )
+    store.prune()
     return store
 
 

@@ -11,7 +11,7 @@ from knotwork.algorithms.jaccard import node_similarity
 from knotwork.graph import Graph
 from knotwork.operators.groups import with_group_totals, with_ranked_list
 from knotwork.operators.patterns import expand
-from knotwork.plans.patients import care, cohort, job, keys
+from knotwork.plans.patients import care, cohort, intake, job, keys
 from knotwork.runtime import materialize, run_together
 from knotwork.sources.store import Store
 from knotwork.sources.tables import read_table
@@ -23,6 +23,14 @@ def patient_journey_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(job.COMMUNITIES)
 
 
+def patient_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the established kidney patients, place the new ones among them, and list both."""
+    store = intake.admit_patients(spark, data_dir, Store.scratch(spark).root)
+    old = store.read(intake.ESTABLISHED, intake.MEMBERS).withColumn("is_new", F.lit(False))
+    new = store.read(intake.PLACEMENTS).withColumn("is_new", F.lit(True))
+    return old.unionByName(new.drop("placed")).select("patient_id", "is_new", "peer_ids", "community")
+
+
 def patient_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lengths of the procedure codes, to choose patient ids that cannot collide with them."""
     return keys.code_lengths(_procedures(spark, data_dir))

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from knotwork.plans.patients import job, keys, queries, sql
+from knotwork.plans.patients.cohort import KIDNEY_REASONS
 from knotwork.sources.schemas import SCHEMAS
 from tests import brute_force
 from tests.support import frame, rows, sql_rows, write_tables
@@ -100,3 +101,24 @@ def test_repeating_a_load_changes_no_id(spark, store):
         ("c", 103, 2),
         ("d", 102, 2),
     ]
+
+
+def test_new_patients_join_the_community_of_most_of_their_peers(spark, any_dir):
+    facts = f"""
+        SELECT patient_id, min(line_no), count_if(qualifies AND performed_at < '2024-04-01') > 0
+        FROM (SELECT *, reason_code IN {KIDNEY_REASONS} AS qualifies FROM patient_procedures)
+        WHERE patient_id IS NOT NULL GROUP BY ALL HAVING bool_or(qualifies)"""
+    cohort, sets = sql_rows(facts, any_dir), brute_force.neighbors(sql_rows(CODES, any_dir))
+    lines = {patient: line for patient, line, early in cohort if early}
+    found = rows(queries.patient_intake_job(spark, any_dir))
+    assert [row[:2] for row in found] == [(patient, not early) for patient, _, early in cohort]
+
+    community = {row[0]: row[3] for row in found if not row[1] and row[3] is not None}
+    ties = {(*sorted([row[0], peer]), 1) for row in found if not row[1] for peer in row[2]}
+    if ties:
+        assert_good_communities(community, sorted(ties))
+    for patient, is_new, peers, placed in found:
+        scores = {p: brute_force.jaccard(sets[patient], sets[p]) for p in lines if sets[p] & sets[patient]}
+        assert peers == sorted(scores.keys() - {patient}, key=lambda p: (-scores[p], lines[p]))[:10]
+        votes = [community[peer] for peer in peers if peer in community]
+        assert not is_new or placed == max(votes, key=votes.count, default=None)
