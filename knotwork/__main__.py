@@ -4,28 +4,38 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, is_dataclass, replace
+from datetime import date
+from typing import Any
 
+from knotwork.plans.patients.intake import admit_patients
 from knotwork.plans.patients.job import map_patient_journeys
+from knotwork.plans.payments.backtest import backtest_rules
 from knotwork.plans.payments.job import find_fraud_rings
 from knotwork.plans.plant.job import assess_plant_risk
 from knotwork.plans.plant.loading import load_plant_graph, load_readings, reload_plant_tables
-from knotwork.plans.transit.job import plan_disruption
+from knotwork.plans.transit.job import plan_disruption, route_by_name
 from knotwork.runtime import snapshot_scope
 from knotwork.session import build_session
+from knotwork.sources.importing import import_csv
 from knotwork.sources.store import Store
 from knotwork.streaming import jobs as streams
 from knotwork.streaming.batches import Sink, read_stream
 
 JOBS = {
+    "import-csv": import_csv,
     "fraud-rings": find_fraud_rings,
+    "fraud-backtest": backtest_rules,
     "plant-load": load_plant_graph,
     "plant-reload": reload_plant_tables,
     "plant-readings": load_readings,
     "plant-risk": assess_plant_risk,
     "transit-disruption": plan_disruption,
     "patient-journeys": map_patient_journeys,
+    "patient-intake": admit_patients,
 }
 STREAMS = {
     "stream-daily-totals": streams.DAILY_TOTALS,
@@ -46,13 +56,55 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("knotwork").setLevel(logging.INFO)
     spark = build_session(f"knotwork {options.job}")
     if options.job in JOBS:
-        JOBS[options.job](spark, options.input_dir, options.output_dir)
-        return
-    job = STREAMS[options.job]
-    arriving = read_stream(spark, options.input_dir, job.table, options.files_per_batch)
-    sink = Sink(Store(spark, options.output_dir), options.interval)
-    with snapshot_scope(spark):
-        job.start(arriving, sink, options.static_dir).awaitTermination()
+        job = JOBS[options.job]
+        job(spark, options.input_dir, options.output_dir, **_chosen_settings(job, options))
+    elif options.job == "route":
+        with snapshot_scope(spark):
+            ends = options.source, options.target, options.closed
+            for stop in route_by_name(spark, options.input_dir, *ends).collect():
+                print(*stop, sep="\t")
+    elif options.job == "unused":
+        for folder in Store(spark, options.store_dir).unused_folders():
+            print(folder)
+    else:
+        job = STREAMS[options.job]
+        arriving = read_stream(spark, options.input_dir, job.table, options.files_per_batch)
+        sink = Sink(Store(spark, options.output_dir), options.interval)
+        with snapshot_scope(spark):
+            job.start(arriving, sink, options.static_dir).awaitTermination()
+
+
+def _settings(job: Callable) -> dict[str, Any]:
+    """The defaults of a job's parameters, after the session and the two folders."""
+    return {p.name: p.default for p in list(inspect.signature(job).parameters.values())[3:]}
+
+
+def _add_settings(command: argparse.ArgumentParser, settings: dict[str, Any]) -> None:
+    """An option per setting, or per field of a group of settings, typed like its default."""
+    for name, default in settings.items():
+        if is_dataclass(default):
+            _add_settings(command, asdict(default))
+            continue
+        kind = {"type": type(default)}
+        if isinstance(default, tuple):
+            kind = {"type": type(default[0]), "nargs": "+"}
+        elif isinstance(default, bool):
+            kind = {"action": argparse.BooleanOptionalAction}
+        elif isinstance(default, date):
+            kind = {"type": date.fromisoformat}
+        elif default is inspect.Parameter.empty:
+            kind = {"type": json.loads, "required": True, "help": "as JSON"}
+        flag = "--" + name.replace("_", "-")
+        command.add_argument(flag, **{"default": default, "help": "default: %(default)s"} | kind)
+
+
+def _chosen_settings(job: Callable, options: argparse.Namespace) -> dict[str, Any]:
+    def chosen(name: str, default: Any) -> Any:
+        if is_dataclass(default):
+            return replace(default, **{field: getattr(options, field) for field in asdict(default)})
+        return getattr(options, name)
+
+    return {name: chosen(name, default) for name, default in _settings(job).items()}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -68,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     for name, function in JOBS.items():
-        add_command(name, function, "folder with the input files")
+        _add_settings(add_command(name, function, "folder with the input files"), _settings(function))
     for name, job in STREAMS.items():
         command = add_command(name, job.begin, f"folder that Parquet files of {job.table} land in")
         command.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')
@@ -76,6 +128,14 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(static_dir=None)
         if job.static_inputs:
             command.add_argument("--static-dir", required=True, help="folder with the other tables")
+
+    route = commands.add_parser("route", help=inspect.getdoc(route_by_name).splitlines()[0])
+    route.add_argument("input_dir", help="folder with the stations and their links")
+    route.add_argument("source", help="name of the first station")
+    route.add_argument("target", help="name of the last station")
+    route.add_argument("--closed", help="name of a station to avoid")
+    unused = commands.add_parser("unused", help="List the folders of a store that can be deleted.")
+    unused.add_argument("store_dir", help="folder of a store that no job is writing to")
     return parser
 
 

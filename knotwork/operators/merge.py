@@ -29,11 +29,3 @@ def last_writes(writes: DataFrame, keys: Sequence[str], sequence: str) -> DataFr
     values = [name for name in writes.columns if name not in keys]
     latest = [F.expr(f"max_by(`{name}`, `{sequence}`) AS `{name}`") for name in values]
     return writes.groupBy(*keys).agg(*latest).select(writes.columns)
-
-
-def upsert(stored: DataFrame, writes: DataFrame, keys: Sequence[str], sequence: str) -> DataFrame:
-    """``stored`` after ``writes``: one row per key, and a late write never replaces a newer one."""
-    written = writes.select(*keys).distinct()
-    untouched = lookup(stored, written, keys, "left_anti")
-    contested = lookup(stored, written, keys, "left_semi").unionByName(writes)
-    return untouched.unionByName(last_writes(contested, keys, sequence))

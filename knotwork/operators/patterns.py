@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from knotwork.operators.groups import lookup
 from knotwork.operators.projection import edges_touching, endpoints
-from knotwork.runtime import materialize, snapshot
+from knotwork.runtime import materialize, run_together, snapshot
 
 MAX_PACKED_NEIGHBORS = 2048
 
@@ -47,19 +47,22 @@ def optional_expand(
     return lookup(edges, starts, "src").unionByName(unmatched, allowMissingColumns=True)
 
 
-def hubs(edges: DataFrame, max_in_degree: int) -> DataFrame:
-    """``dst, in_degree`` of the nodes above ``max_in_degree``; parallel edges all count."""
-    in_degrees = edges.groupBy("dst").agg(F.expr("count(*) AS in_degree"))
+def hubs(edges: DataFrame, max_in_degree: int, weight: str = "1") -> DataFrame:
+    """``dst, in_degree`` of the nodes above ``max_in_degree``; each row is ``weight`` edges."""
+    in_degrees = edges.groupBy("dst").agg(F.expr(f"sum({weight}) AS in_degree"))
     return in_degrees.where(f"in_degree > {max_in_degree}")
 
 
-def shared_neighbor_pairs(edges: DataFrame, all_edges: DataFrame, max_in_degree: int) -> DataFrame:
+def shared_neighbor_pairs(
+    edges: DataFrame, all_edges: DataFrame, max_in_degree: int, weight: str = "1"
+) -> DataFrame:
     """``src < dst`` and ``neighbor``, for each rarely used node that both point to in ``edges``.
 
-    A node is rarely used if at most ``max_in_degree`` of ``all_edges`` lead to it. Hubs go first,
-    so the pairs per node are bounded by that limit and not by the data.
+    A node is rarely used if it is none of the :func:`hubs` of ``all_edges``. Hubs go first, so the
+    pairs per node are bounded by that limit and not by the data.
     """
-    rare = lookup(edges.select("src", "dst"), hubs(all_edges, max_in_degree), "dst", "left_anti")
+    popular = hubs(all_edges, max_in_degree, weight)
+    rare = lookup(edges.select("src", "dst"), popular, "dst", "left_anti")
     users = rare.groupBy(F.col("dst").alias("neighbor")).agg(F.expr("collect_set(src) AS users"))
     pairs = (
         users.where("size(users) > 1")
@@ -86,10 +89,13 @@ def count_common_neighbors(
     """
     tests = {name: F.col("type").isin(*types) for name, types in kinds.items()}
     edges = edges.where(reduce(or_, tests.values())).select("src", "dst", "type")
-    busy = snapshot(edges.groupBy("src").count().where(f"count > {max_packed}").select("src"))
+    crowded = edges.groupBy("src").count().where(f"count > {max_packed}").select("src")
+    pairs, busy = run_together(
+        edges.sparkSession, partial(materialize, pairs), partial(snapshot, crowded)
+    )
+    edges = lookup(edges, endpoints(pairs).toDF("src"), "src", "left_semi")
     if not busy.rows:
         return _intersect_arrays(pairs, edges, tests)
-    pairs = materialize(pairs)
     ordinary = _intersect_arrays(pairs, lookup(edges, busy.frame, "src", "left_anti"), tests)
     others = _intersect_by_joins(edges_touching(pairs, busy.frame.toDF("id")), edges, tests)
     return ordinary.unionByName(others)

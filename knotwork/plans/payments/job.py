@@ -72,4 +72,5 @@ def find_fraud_rings(
                 total_flow_share=flows.total_flow_share(transfers, groups),
             ),
         )
+    store.prune()
     return store

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.graph import Graph
+from knotwork.operators.frames import union_all
 from knotwork.operators.groups import lookup, top_per_group
 from knotwork.operators.merge import new_rows
 from knotwork.operators.patterns import count_common_neighbors, hubs, shared_neighbor_pairs
-from knotwork.operators.projection import both_ways, edges_touching, endpoints
+from knotwork.operators.projection import both_ways, edges_among, low_to_high
 from knotwork.plans.payments.model import (
     CARD,
     DEVICE,
@@ -25,6 +26,7 @@ from knotwork.runtime import materialize
 from knotwork.sources.store import Changes, Store
 
 LINK_TABLE = "edges_derived"
+_PARALLEL = "parallel"
 
 
 @dataclass(frozen=True)
@@ -57,49 +59,40 @@ def shared_card_links(graph: Graph) -> DataFrame:
 
 def shared_id_links(graph: Graph, rules: LinkRules = DEFAULT_RULES) -> DataFrame:
     """``src < dst, shared``: a user and an account with that many identifiers in common."""
-    pairs = _from_users(graph, _close_pairs(graph, rules).distinct())
+    graph = _tallied(graph)
+    pairs = _from_users(graph, _close_pairs(graph, rules).select("src", "dst").distinct())
     counted = count_common_neighbors(pairs, graph.edges, {"shared": rules.identifiers})
     return counted.where(f"shared >= {rules.min_shared}").select("src", "dst", "shared")
 
 
 def identity_links(graph: Graph, rules: LinkRules = DEFAULT_RULES) -> DataFrame:
-    """``src, dst, type``: the links of both kinds as edges, checked in one pass."""
-    by_card = f"'{SHARED_CARD_LINK}' AS type"
+    """``src, dst, type``: the links of both kinds as edges, from one scan of the graph's edges."""
+    graph, by_card = _tallied(graph), f"'{SHARED_CARD_LINK}' AS type"
     paying = _paying_pairs(graph).selectExpr("*", by_card)
-    close = _close_pairs(graph, rules).selectExpr("*", f"'{SHARED_IDS_LINK}' AS type")
+    close = _close_pairs(graph, rules).selectExpr("src", "dst", f"'{SHARED_IDS_LINK}' AS type")
     candidates = _from_users(graph, paying.unionByName(close).distinct())
     kinds = {"identifiers": rules.identifiers, "cards": [CARD]}
     holds = f"if(type = '{SHARED_CARD_LINK}', cards > 0, identifiers >= {rules.min_shared})"
     links = count_common_neighbors(candidates, graph.edges, kinds).where(holds)
-    loops = _self_links(graph).selectExpr("src", "dst", by_card)
+    loops = _self_links(graph, _PARALLEL).selectExpr("src", "dst", by_card)
     return links.select(loops.columns).unionByName(loops)
 
 
-def card_links_around(graph: Graph, accounts: DataFrame) -> DataFrame:
-    """The :func:`shared_card_links` with an end among the ``id`` values of ``accounts``."""
-    transfers = materialize(edges_touching(graph.typed(TRANSFER), accounts))
-    cards = lookup(graph.typed(CARD), endpoints(transfers).toDF("src"), "src", "left_semi")
-    return shared_card_links(Graph(graph.nodes, transfers.unionByName(materialize(cards))))
+def link_evidence(graph: Graph, loosest: LinkRules) -> DataFrame:
+    """``src < dst, by_card, rarest, shared`` for the pairs of users that ``loosest`` might link.
 
-
-def identity_links_around(
-    graph: Graph, accounts: DataFrame, rules: LinkRules = DEFAULT_RULES
-) -> DataFrame:
-    """The :func:`identity_links` with an end among ``accounts``, from the edges that decide them.
-
-    Those are all edges into the accounts' personal identifiers, which settle whether these are
-    rare, and all edges of the accounts, their transfer partners and their close sharers.
+    ``rarest`` is the lowest in-degree among their shared personal identifiers and ``shared`` counts
+    all shared ones, so any stricter limits can be applied to the same rows.
     """
-    held = lookup(graph.typed(*rules.personal), accounts.toDF("src"), "src", "left_semi")
-    personal = materialize(held.select("dst").distinct())
-    uses = materialize(lookup(graph.edges, personal, "dst", "left_semi"))
-    sharers = lookup(uses, hubs(uses, rules.max_in_degree), "dst", "left_anti").select("src")
-    partners = endpoints(edges_touching(graph.typed(TRANSFER), accounts)).toDF("src")
-    involved = materialize(sharers.unionByName(partners).distinct())
-
-    theirs = lookup(graph.edges, involved, "src", "left_semi")
-    nearby = materialize(theirs.unionByName(lookup(uses, involved, "src", "left_anti")))
-    return edges_touching(identity_links(Graph(graph.nodes, nearby), rules), accounts)
+    graph = _tallied(graph)
+    in_degrees = hubs(graph.edges, 0, _PARALLEL).toDF("neighbor", "rarest")
+    close = lookup(_close_pairs(graph, loosest), in_degrees, "neighbor")
+    paying = low_to_high(_paying_pairs(graph)).withColumn("paid", F.lit(True))
+    met = edges_among(union_all([close, paying]), graph.labelled(USER)).groupBy("src", "dst")
+    pairs = met.agg(F.expr("min(rarest) AS rarest"), F.expr("count(paid) > 0 AS paid"))
+    kinds = {"shared": loosest.identifiers, "cards": [CARD]}
+    counted = count_common_neighbors(pairs, graph.edges, kinds)
+    return counted.selectExpr("src", "dst", "paid AND cards > 0 AS by_card", "rarest", "shared")
 
 
 def link_additions(store: Store, name: str, links: DataFrame) -> Changes:
@@ -149,19 +142,25 @@ def likely_duplicates(graph: Graph, k: int = 10, rules: LinkRules = DEFAULT_RULE
     return best.select("src", "rank", "dst", "similarity")
 
 
+def _tallied(graph: Graph) -> Graph:
+    """The graph with parallel edges merged and counted, stored for the rules to read in turn."""
+    merged = graph.edges.groupBy("src", "dst", "type").agg(F.count("*").alias(_PARALLEL))
+    return Graph(graph.nodes, materialize(merged))
+
+
 def _paying_pairs(graph: Graph) -> DataFrame:
     return graph.typed(TRANSFER).where("src != dst").select("src", "dst")
 
 
 def _close_pairs(graph: Graph, rules: LinkRules) -> DataFrame:
     personal = graph.typed(*rules.personal)
-    return shared_neighbor_pairs(personal, graph.edges, rules.max_in_degree).select("src", "dst")
+    return shared_neighbor_pairs(personal, graph.edges, rules.max_in_degree, _PARALLEL)
 
 
-def _self_links(graph: Graph) -> DataFrame:
+def _self_links(graph: Graph, weight: str = "1") -> DataFrame:
     """Users who paid themselves, with the number of cards that they hold twice."""
-    doubled = graph.typed(CARD).groupBy("src", "dst").count().where("count > 1")
-    holders = doubled.groupBy("src").agg(F.expr("count(*) AS shared"))
+    cards = graph.typed(CARD).groupBy("src", "dst").agg(F.expr(f"sum({weight}) AS edges"))
+    holders = cards.where("edges > 1").groupBy("src").agg(F.expr("count(*) AS shared"))
     payers = _from_users(graph, graph.typed(TRANSFER).where("src = dst"))
     linked = holders.join(payers.select("src").distinct(), "src")
     return linked.selectExpr("src", "src AS dst", "shared")

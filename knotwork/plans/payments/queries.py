@@ -7,11 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knotwork.functions.labels import label_set
+from knotwork.functions.labels import add_label, label_set
 from knotwork.graph import Graph
 from knotwork.operators.patterns import optional_expand
 from knotwork.operators.projection import project_links
-from knotwork.plans.payments import flows, job, links, rings, scoring
+from knotwork.plans.payments import backtest, flows, job, links, rings, scoring
 from knotwork.plans.payments.model import (
     FLAGGED_USER,
     LINKS,
@@ -20,6 +20,7 @@ from knotwork.plans.payments.model import (
     as_export,
     is_flagged,
     read_graph,
+    read_nodes,
 )
 from knotwork.sources.store import NODES, Store
 
@@ -33,10 +34,17 @@ def fraud_ring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fraud_rule_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What nine settings of the link limits would each rediscover and newly put at risk."""
+    store = backtest.backtest_rules(spark, data_dir, Store.scratch(spark).root)
+    return store.read(backtest.COMPARISON)
+
+
 def fraud_flag_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the nodes with known fraudsters labelled, and count the users by their flag."""
-    labelled = read_graph(spark, data_dir).with_label(FLAGGED_USER, is_flagged())
-    return rings.flag_counts(Store.scratch(spark).write(NODES, labelled.nodes))
+    labels = F.when(is_flagged(), add_label(FLAGGED_USER)).otherwise(F.col("labels"))
+    labelled = read_nodes(spark, data_dir).withColumn("labels", labels)
+    return rings.flag_counts(Store.scratch(spark).write(NODES, labelled))
 
 
 def fraud_shared_card_links(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,49 +1,77 @@
-"""The plant risk job: from plant data to a graph annotated with its structural risks."""
+"""The plant risk job: from plant deliveries to a stored graph that carries its structural risks."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knotwork.algorithms.fastrp import DIMENSION, SEED
+from knotwork.algorithms.pagerank import DAMPING, UPDATES
 from knotwork.graph import Graph
 from knotwork.operators.projection import project_property
 from knotwork.plans.plant import model, roles, structure
-from knotwork.plans.plant.model import MACHINE
+from knotwork.plans.plant.loading import INPUT_TABLES, StoredPlant, load_plant_graph
 from knotwork.runtime import materialize, run_together, snapshot_scope
 from knotwork.sources.store import Store
-from knotwork.sources.tables import check_delivery, read_tables
 
 PROJECTION = "workflow"
 EMBEDDED_PROJECTION = "embedded_workflow"
-ASSESSED_NODES = "assessed_nodes"
 
 
-def assess_plant_risk(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
-    """Find a plant's subsystems, rework loops, critical machines and twins.
+@dataclass(frozen=True)
+class RiskSettings:
+    """The choices in ranking, embedding and matching the plant's nodes."""
+
+    damping: float = DAMPING
+    updates: int = UPDATES
+    embedding_size: int = DIMENSION
+    seed: int = SEED
+    peer_count: int = roles.TWIN_COUNT
+
+
+DEFAULT_SETTINGS = RiskSettings()
 
-    Reads ``machines``, ``machine_feeds`` and ``sensor_logs``, and saves in ``output_dir``:
 
+def assess_plant_risk(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    settings: RiskSettings = DEFAULT_SETTINGS,
+    tables: Sequence[str] = INPUT_TABLES,
+) -> Store:
+    """Merge a delivery into the plant graph, and find its subsystems, loops, key machines and twins.
+
+    Merges those of ``tables`` that the delivery has into the graph ``plant`` in ``output_dir``, as
+    ``plant-load`` does, and analyses all that this graph then holds. Saves:
+
+    * ``wcc``, ``scc``, ``pagerank`` and ``embedding`` on its nodes, null for one without edges;
     * the projection ``workflow``, on which every analysis runs, and ``embedded_workflow``;
-    * ``assessed_nodes``, with ``wcc``, ``scc``, ``pagerank`` and ``embedding``, all of them null
-      for a machine without edges;
     * ``largest_subsystems``, ``rework_loops``, ``critical_machines``, ``twins`` and
       ``closest_pairs``.
 
-    Every output is replaced as a whole, so the job can be repeated or restarted at any point.
+    The job can be repeated or restarted at any point.
     """
-    store = Store(spark, output_dir)
-    check_delivery(spark, input_dir, *model.WORKFLOW_TABLES)
-    machines, feeds, logs = read_tables(spark, input_dir, *model.WORKFLOW_TABLES)
+    store = load_plant_graph(spark, input_dir, output_dir, tables)
+    analyse_stored_plant(StoredPlant(store), settings)
+    return store
+
+
+def analyse_stored_plant(plant: StoredPlant, settings: RiskSettings = DEFAULT_SETTINGS) -> None:
+    """Replace the results on a stored plant's nodes, and the reports beside it."""
+    store, spark = plant.store, plant.store.spark
     with snapshot_scope(spark):
-        saved = store.save_graph(PROJECTION, model.full_workflow(machines, feeds, logs))
+        saved = store.save_graph(PROJECTION, plant.workflow())
         merged = saved.edges.groupBy("src", "dst", "type").agg(F.count("*").alias(model.PARALLEL))
         graph = Graph(saved.nodes, materialize(merged))
         members, loops, scores, embedded = run_together(
             spark,
             lambda: structure.subsystems(graph),
             lambda: materialize(structure.loop_members(graph)),
-            lambda: materialize(structure.criticality(graph)),
-            lambda: _embed_and_match(store, saved, graph),
+            lambda: materialize(structure.criticality(graph, settings.damping, settings.updates)),
+            lambda: _embed_and_match(store, saved, graph, settings),
         )
         assessed = (
             members.join(loops.select("id", "scc"), "id", "left")
@@ -52,26 +80,23 @@ def assess_plant_risk(spark: SparkSession, input_dir: str, output_dir: str) -> S
             .join(embedded.select("id", "embedding"), "id")
         )
         looped = loops.join(graph.nodes, "id")
-        store.write_all(
-            assessed_nodes=with_idle_machines(assessed, machines),
-            largest_subsystems=structure.largest_subsystems(members),
-            rework_loops=looped.selectExpr("number AS machine_id", "scc", "size AS loop_size"),
-            critical_machines=structure.most_critical(scores),
+        run_together(
+            spark,
+            lambda: plant.commit(plant.with_results(assessed)),
+            lambda: store.write_all(
+                largest_subsystems=structure.largest_subsystems(members),
+                rework_loops=looped.selectExpr("number AS machine_id", "scc", "size AS loop_size"),
+                critical_machines=structure.most_critical(scores),
+            ),
         )
-    return store
-
-
-def with_idle_machines(nodes: DataFrame, machines: DataFrame) -> DataFrame:
-    """The nodes by label and number, and with null results each listed machine without an edge."""
-    listed = machines.selectExpr(f"'{MACHINE}' AS label", "machine_id AS number").distinct()
-    return nodes.drop("id", "labels").join(listed, list(model.NODE_KEY), "full")
+    store.prune()
 
 
-def _embed_and_match(store: Store, saved: Graph, graph: Graph) -> DataFrame:
+def _embed_and_match(store: Store, saved: Graph, graph: Graph, settings: RiskSettings) -> DataFrame:
     """Return the embeddings, after saving the projection that carries them and the twins."""
-    embedded = roles.embeddings(graph)
+    embedded = roles.embeddings(graph, settings.embedding_size, settings.seed)
     projection = project_property(saved.with_results(embedded), "embedding", *model.NODE_KEY)
     carriers = store.save_graph(EMBEDDED_PROJECTION, projection).nodes
-    peers = store.write("twins", roles.twins(carriers))
+    peers = store.write("twins", roles.twins(carriers, settings.peer_count))
     store.write("closest_pairs", roles.closest_pairs(peers))
     return embedded

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,21 +10,24 @@ from pyspark.sql import functions as F
 
 from knotwork.functions.times import iso_instant
 from knotwork.graph import Graph
-from knotwork.operators.frames import report_frame
-from knotwork.operators.merge import new_rows, upsert
+from knotwork.operators.frames import report_frame, union_all
+from knotwork.operators.merge import new_rows
+from knotwork.operators.numbering import merge_id_spaces
 from knotwork.operators.profile import rejected_edges
+from knotwork.operators.projection import endpoints
 from knotwork.plans.plant import model
 from knotwork.plans.plant.model import FEEDS_INTO, LOGS, MACHINE, SENSOR
 from knotwork.runtime import materialize, run_together, snapshot_scope
 from knotwork.sources.csv import MALFORMED, read_csv_text
-from knotwork.sources.store import NODES, Changes, Store
-from knotwork.sources.tables import check_delivery, read_table, read_tables
+from knotwork.sources.store import NODES, Changes, Layout, Store
+from knotwork.sources.tables import check_delivery, empty_table, read_present, read_table
 
 INPUT_TABLES = ("machines", "sensors", "machine_feeds", "sensor_logs")
 
 GRAPH = "plant"
-FEED_EDGES = "feed_edges"
-READING_EDGES = "reading_edges"
+FEED_EDGES = "edges_feeds"
+READING_EDGES = "edges_readings"
+STREAMED_EDGES = "edges_streamed_readings"
 REJECTED_FEEDS = "rejected_feeds"
 REJECTED_READINGS = "rejected_readings"
 
@@ -33,13 +37,22 @@ VALID = "valid"
 QUARANTINE = "quarantine"
 
 _NODE_PROPERTIES = (*model.MACHINE_PROPERTIES, "sensor_type")
+_MAX_FOLDERS = 16
+_NODE_ID = "struct(label, number) AS id"
+_LAYOUTS = {
+    NODES: Layout(lookup_key=["id"]),
+    FEED_EDGES: Layout(unique_key=["src", "dst"], sequence="write_seq"),
+    READING_EDGES: Layout(lookup_key=["src", "ts"]),
+    STREAMED_EDGES: Layout(lookup_key=["src", "ts"]),
+}
 
 
 @dataclass(frozen=True)
 class StoredPlant:
     """A plant graph in a store: what it holds, and the changes that merge a delivery into it.
 
-    Each edge type has a table of its own, so rewriting the feeds leaves the readings alone.
+    A node's ``id`` is its label and number. Records that differ in a property are kept side by side
+    under one id. A merge appends, and reads only the stored rows that its own could match.
     """
 
     store: Store
@@ -47,23 +60,38 @@ class StoredPlant:
 
     def merge_nodes(self, records: DataFrame) -> Changes:
         """Insert the node records that are not stored with the same id and properties."""
-        return Changes(append={NODES: new_rows(records, self._stored(NODES, records))})
+        fresh = new_rows(records, self._like(NODES, records), ["id", *_NODE_PROPERTIES, "listed"])
+        return Changes(append={NODES: fresh}, layouts=_LAYOUTS)
 
     def upsert_feeds(self, feeds: DataFrame, numbers: DataFrame) -> Changes:
         """Apply the feed writes between known machine ``numbers``; a pair's last write wins."""
+        ends = _end(MACHINE, "src", "src"), _end(MACHINE, "dst", "dst")
         writes = model.production_flow(feeds, numbers)
-        flow = upsert(self._stored(FEED_EDGES, writes), writes, ["src", "dst"], "write_seq")
-        return Changes(replace={FEED_EDGES: flow})
-
-    def merge_readings(self, logs: DataFrame) -> Changes:
-        """Insert the complete readings that are new, and a bare node for each unknown end."""
-        complete = logs.where(model.COMPLETE_READING).select(*model.READING_COLUMNS)
-        pairs = complete.select("src_sensor_id", "dst_machine_id").distinct()
-        both = f"stack(2, '{SENSOR}', src_sensor_id, '{MACHINE}', dst_machine_id)"
-        ends = pairs.selectExpr(both).toDF(*model.NODE_KEY)
-        edges = new_rows(complete, self._stored(READING_EDGES, complete))
-        nodes = _records(new_rows(ends, self._stored(NODES, ends)), listed=False)
-        return Changes(append={READING_EDGES: edges, NODES: nodes})
+        edges = writes.selectExpr(*ends, f"'{FEEDS_INTO}' AS type", "throughput_rate", "write_seq")
+        return Changes(append={FEED_EDGES: edges}, layouts=_LAYOUTS)
+
+    def merge_readings(self, logs: DataFrame, *, streamed: bool = False) -> Changes:
+        """Insert the complete readings that are new, and a bare node for each unknown end.
+
+        Readings that are ``streamed`` go to a table of their own, and the stream's state must
+        already have removed those that it holds.
+        """
+        ends = _end(SENSOR, "src_sensor_id", "src"), _end(MACHINE, "dst_machine_id", "dst")
+        complete = logs.where(model.COMPLETE_READING)
+        edges = complete.selectExpr(*ends, f"'{LOGS}' AS type", *model.READING_PROPERTIES)
+        tables = [READING_EDGES] if streamed else [READING_EDGES, STREAMED_EDGES]
+        fresh = new_rows(edges, union_all(self._like(table, edges) for table in tables))
+        bare = _records(endpoints(edges).select("id.*"), listed=False)
+        nodes = new_rows(bare, self._like(NODES, bare), ["id"])
+        table = STREAMED_EDGES if streamed else READING_EDGES
+        return Changes(append={table: fresh, NODES: nodes}, layouts=_LAYOUTS)
+
+    def with_results(self, results: DataFrame) -> Changes:
+        """Replace some of the ``RESULTS`` on all nodes, by label and number; null where absent."""
+        nodes = self.store.read(self.name, NODES)
+        new = results.selectExpr(_NODE_ID, *(c for c in model.RESULTS if c in results.columns))
+        updated = nodes.drop(*new.columns[1:]).join(new, "id", "left")
+        return Changes(replace={NODES: updated.select(nodes.columns)})
 
     def commit(self, changes: Changes) -> dict[str, int]:
         """Apply ``changes`` in one step; return the rows written to each table."""
@@ -71,28 +99,37 @@ class StoredPlant:
 
     def listed(self, label: str) -> DataFrame:
         """As ``id``, the numbers of the nodes that a listing and not only a reading names."""
-        nodes = self._stored(NODES).where(f"listed AND label = '{label}'")
+        nodes = self.store.read(self.name, NODES).where(f"listed AND label = '{label}'")
         return nodes.selectExpr("number AS id").distinct()
 
     def feeds(self) -> DataFrame:
         """The production flow, under the column names of a delivery."""
-        return self._stored(FEED_EDGES).selectExpr(
-            "src AS src_machine_id",
-            "dst AS dst_machine_id",
+        return self.store.read(self.name, FEED_EDGES).selectExpr(
+            "src.number AS src_machine_id",
+            "dst.number AS dst_machine_id",
             "throughput_rate",
             "write_seq AS last_write_seq",
         )
 
     def readings(self) -> DataFrame:
         """The readings, under the column names of a delivery."""
-        return self._stored(READING_EDGES)
+        ends = "src.number AS src_sensor_id", "dst.number AS dst_machine_id"
+        logged = self.store.load_graph(self.name).typed(LOGS)
+        return logged.selectExpr(*ends, *model.READING_PROPERTIES)
 
-    def graph(self) -> Graph:
-        """The stored feeds and readings as one graph, with their properties."""
-        return model.plant_graph(self._stored(FEED_EDGES), self.readings())
+    def workflow(self) -> Graph:
+        """All stored edges and the nodes at their ends, under the numeric ids that analyses use."""
+        ends = (f"{end}.label AS {end}_label" for end in ("src", "dst"))
+        numbers = (f"{end}.number AS {end}" for end in ("src", "dst"))
+        edges = self.store.load_graph(self.name).edges.selectExpr(*ends, *numbers, "type")
+        return merge_id_spaces(edges, [MACHINE, SENSOR])
 
-    def _stored(self, table: str, like: DataFrame | None = None) -> DataFrame:
-        return self.store.read(self.name, table, like=like)
+    def _like(self, table: str, rows: DataFrame) -> DataFrame:
+        return self.store.find(self.name, table, rows.select(_LAYOUTS[table].lookup_key), like=rows)
+
+
+def _end(label: str, number: str, end: str) -> str:
+    return f"struct('{label}' AS label, {number} AS number) AS {end}"
 
 
 def machine_records(machines: DataFrame) -> DataFrame:
@@ -121,19 +158,25 @@ def rejected_readings(logs: DataFrame) -> DataFrame:
 
 def _records(rows: DataFrame, listed: bool) -> DataFrame:
     properties = [p if p in rows.columns else f"string(NULL) AS {p}" for p in _NODE_PROPERTIES]
-    return rows.selectExpr(*model.NODE_KEY, *properties, f"{listed} AS listed")
+    unset = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in model.RESULTS.items()]
+    identity = _NODE_ID, "array(label) AS labels", *model.NODE_KEY
+    return rows.selectExpr(*identity, *properties, f"{listed} AS listed", *unset)
 
 
-def load_plant_graph(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
+def load_plant_graph(
+    spark: SparkSession, input_dir: str, output_dir: str, tables: Sequence[str] = INPUT_TABLES
+) -> Store:
     """Merge a delivery of machines, sensors, feeds and readings into the stored plant graph.
 
     Saves the graph ``plant`` in ``output_dir``, with the delivery's rejected rows and their
     reasons, and a ``load_report`` of the rows read, rejected and stored. A machine that only a
     reading names does not count as known to a feed, or a second load would accept more feeds.
+    Only ``tables`` are read, and the delivery may lack some of them.
     """
     store = Store(spark, output_dir)
-    check_delivery(spark, input_dir, *INPUT_TABLES)
-    machines, sensors, feeds, logs = read_tables(spark, input_dir, *INPUT_TABLES)
+    check_delivery(spark, input_dir, *tables)
+    found = read_present(spark, input_dir, *tables)
+    machines, sensors, feeds, logs = (found.get(t, empty_table(spark, t)) for t in INPUT_TABLES)
     plant = StoredPlant(store)
     plant.commit(plant.merge_nodes(machine_records(machines).unionByName(sensor_records(sensors))))
     known = plant.listed(MACHINE)
@@ -143,8 +186,10 @@ def load_plant_graph(spark: SparkSession, input_dir: str, output_dir: str) -> St
     }
     accepted = plant.upsert_feeds(feeds, known) | plant.merge_readings(logs)
     plant.commit(accepted | Changes(replace=rejected))
+    store.compact(GRAPH, _MAX_FOLDERS)
     delivery = {MACHINE: machines, SENSOR: sensors, FEEDS_INTO: feeds, LOGS: logs}
     store.write("load_report", _load_report(store, delivery))
+    store.prune()
     return store
 
 
@@ -171,6 +216,7 @@ def reload_plant_tables(spark: SparkSession, input_dir: str, output_dir: str) ->
     check_delivery(spark, input_dir, *INPUT_TABLES, exact=True)
     delivery = {table: read_table(spark, input_dir, table) for table in INPUT_TABLES}
     store.commit(TABLES, Changes(replace=delivery))
+    store.prune()
     return store
 
 
@@ -195,4 +241,5 @@ def load_readings(spark: SparkSession, input_dir: str, output_dir: str) -> Store
         rows = materialize(parsed.selectExpr(*typed, f"if({usable}, NULL, raw) AS raw"))
         good, bad = rows.where("raw IS NULL").drop("raw"), rows.where("raw IS NOT NULL")
         store.commit(READINGS, Changes(replace={VALID: good, QUARANTINE: bad}))
+    store.prune()
     return store

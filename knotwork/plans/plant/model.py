@@ -28,6 +28,8 @@ WORKFLOW_TABLES = ("machines", "machine_feeds", "sensor_logs")
 NODE_KEY = ("label", "number")
 IS_MACHINE = f"label = '{MACHINE}'"
 PARALLEL = "parallel"
+# The properties that analyses write to stored nodes.
+RESULTS = {"wcc": "BIGINT", "scc": "BIGINT", "pagerank": "DOUBLE", "embedding": "ARRAY<DOUBLE>"}
 
 
 def machine_numbers(machines: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from knotwork.algorithms.components import weak_components
 from knotwork.algorithms.fastrp import fastrp, start_vector
+from knotwork.algorithms.loops import loop_breaking_edges
 from knotwork.algorithms.pagerank import pagerank
-from knotwork.algorithms.reach import downstream_reach
+from knotwork.algorithms.reach import betweenness, downstream_reach
 from knotwork.algorithms.strong_components import cycle_members, strong_components
 from knotwork.graph import Graph
 from knotwork.operators.frames import report_frame, union_all
@@ -29,7 +30,8 @@ def plant_graph_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the plant graph twice, and report what is stored and what the replay added."""
     output = Store.scratch(spark).root
     first, second = (
-        loading.load_plant_graph(spark, data_dir, output).read("load_report") for _ in range(2)
+        materialize(loading.load_plant_graph(spark, data_dir, output).read("load_report"))
+        for _ in range(2)
     )
     before = first.selectExpr("element_kind", "stored_count AS stored_before")
     return second.join(before, "element_kind").selectExpr(
@@ -105,8 +107,23 @@ def plant_full_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 def plant_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the plant risk job, and list each machine's stored results."""
     store = job.assess_plant_risk(spark, data_dir, Store.scratch(spark).root)
-    machines = store.read(job.ASSESSED_NODES).where(model.IS_MACHINE)
-    return machines.selectExpr("number AS machine_id", "wcc", "scc", "pagerank", "embedding")
+    machines = store.load_graph(loading.GRAPH).labelled(MACHINE).dropDuplicates(["number"])
+    return machines.selectExpr("number AS machine_id", *model.RESULTS)
+
+
+def plant_graph_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Analyse the plant after its machines and feeds arrive, and again after its readings do."""
+    output, key = Store.scratch(spark).root, ["number", *model.MACHINE_PROPERTIES]
+
+    def machines_after(*tables: str) -> DataFrame:
+        store = job.assess_plant_risk(spark, data_dir, output, tables=tables)
+        return store.load_graph(loading.GRAPH).labelled(MACHINE).dropDuplicates(key)
+
+    first = machines_after("machines", "machine_feeds").select("number", "wcc", "pagerank")
+    first = materialize(first.distinct().toDF("number", "first_wcc", "first_pagerank"))
+    both = machines_after("sensors", "sensor_logs").join(first, "number", "left")
+    results = *first.columns[1:], "wcc", "scc", "pagerank"
+    return both.selectExpr("number AS machine_id", *model.MACHINE_PROPERTIES, *results)
 
 
 def plant_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,7 +137,7 @@ def plant_machine_components(spark: SparkSession, data_dir: str) -> DataFrame:
     weak, strong = run_together(
         spark,
         lambda: weak_components(flow).toDF("machine_id", "wcc"),
-        lambda: strong_components(flow).toDF("machine_id", "scc"),
+        lambda: strong_components(flow, fragmented=True).toDF("machine_id", "scc"),
     )
     return materialize(weak.join(strong, "machine_id")).orderBy("wcc", "scc", "machine_id")
 
@@ -136,7 +153,21 @@ def plant_subsystem_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame
 
 def plant_rework_loops(spark: SparkSession, data_dir: str) -> DataFrame:
     """The machines caught in rework or recycling loops."""
-    return cycle_members(_flow(spark, data_dir).edges).toDF("machine_id", "scc", "loop_size")
+    members = cycle_members(_flow(spark, data_dir).edges, fragmented=True)
+    return members.toDF("machine_id", "scc", "loop_size")
+
+
+def plant_loop_breaking_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feeds inside rework loops, and which to cut so that no loop and no starvation remains."""
+    marked = loop_breaking_edges(_flow(spark, data_dir).edges)
+    return marked.toDF("src_machine_id", "dst_machine_id", "scc", "is_cut")
+
+
+def plant_flow_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's share of the shortest production paths between other machines."""
+    flow = _flow(spark, data_dir)
+    scored = flow.with_results(betweenness(flow.edges)).nodes.fillna(0.0)
+    return scored.withColumnRenamed("id", "machine_id")
 
 
 def plant_critical_machines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -170,7 +201,9 @@ def plant_interchangeable_machines(spark: SparkSession, data_dir: str) -> DataFr
 def plant_node_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write embeddings to the stored nodes, and list them beside the vectors they start from."""
     embedded = roles.embeddings(_workflow(spark, data_dir))
-    nodes = job.with_idle_machines(embedded, read_table(spark, data_dir, "machines"))
+    listed = model.latest_listings(read_table(spark, data_dir, "machines"))
+    records = loading.machine_records(listed).select(*model.NODE_KEY, *model.MACHINE_PROPERTIES)
+    nodes = records.join(embedded.drop("id", "labels"), list(model.NODE_KEY), "full")
     stored = Store.scratch(spark).write(NODES, nodes).where("embedding IS NOT NULL")
     started = stored.withColumn("start_vector", start_vector(model.NODE_KEY))
     return started.selectExpr(*_NODE_KEY, "start_vector", "embedding")

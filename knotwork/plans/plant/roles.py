@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.algorithms.fastrp import fastrp
+from knotwork.algorithms.fastrp import DIMENSION, SEED, fastrp
 from knotwork.algorithms.kmeans import kmeans
 from knotwork.algorithms.knn import nearest_neighbors
 from knotwork.functions.vectors import direction, length
@@ -22,9 +22,10 @@ _USABLE_LENGTH = 1e-9
 _RECALL = 0.97
 
 
-def embeddings(graph: Graph) -> DataFrame:
+def embeddings(graph: Graph, size: int = DIMENSION, seed: int = SEED) -> DataFrame:
     """The nodes with an ``embedding``; machines with the same consumers get the same one."""
-    return materialize(fastrp(graph, weight=PARALLEL, key=NODE_KEY))
+    embedded = fastrp(graph, weight=PARALLEL, key=NODE_KEY, dimension=size, seed=seed, ready=True)
+    return materialize(embedded)
 
 
 def of_machines(embedded: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.components import weak_components
-from knotwork.algorithms.pagerank import pagerank
+from knotwork.algorithms.pagerank import DAMPING, UPDATES, pagerank
 from knotwork.algorithms.strong_components import cycle_members
 from knotwork.functions.times import iso_instant
 from knotwork.graph import Graph
@@ -28,7 +28,7 @@ def subsystems(graph: Graph) -> DataFrame:
 
 def loop_members(graph: Graph) -> DataFrame:
     """``id, size, scc`` for the machines in a loop; ``scc`` is its smallest machine number."""
-    return _named_by_number(cycle_members(graph.typed(FEEDS_INTO)), graph, "scc")
+    return _named_by_number(cycle_members(graph.typed(FEEDS_INTO), fragmented=True), graph, "scc")
 
 
 def _named_by_number(members: DataFrame, graph: Graph, name: str) -> DataFrame:
@@ -42,9 +42,9 @@ def largest_subsystems(members: DataFrame, k: int = 5) -> DataFrame:
     return top_rows(sizes, [F.desc("machine_count"), "component"], k, "size_rank")
 
 
-def criticality(graph: Graph) -> DataFrame:
+def criticality(graph: Graph, damping: float = DAMPING, updates: int = UPDATES) -> DataFrame:
     """The nodes with ``score``: PageRank over feeds and readings."""
-    return pagerank(graph, weight=PARALLEL)
+    return pagerank(graph, weight=PARALLEL, damping=damping, updates=updates)
 
 
 def most_critical(scores: DataFrame, k: int = 10) -> DataFrame:

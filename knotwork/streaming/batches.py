@@ -29,12 +29,12 @@ class Sink:
 
     ``interval`` is a trigger such as ``"1 minute"``. Without one, the stream works off what has
     arrived and stops. A table that has grown to more than ``max_folders`` folders, one per batch,
-    is gathered into one.
+    has its smallest ones merged.
     """
 
     store: Store
     interval: str | None = None
-    max_folders: int = 256
+    max_folders: int = 32
 
     def writer(self, rows: DataFrame, stream: str) -> DataStreamWriter:
         """A writer with the trigger, and the checkpoint folder of the stream named ``stream``."""

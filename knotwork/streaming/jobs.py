@@ -12,7 +12,7 @@ from knotwork.plans.payments.model import read_graph, read_nodes
 from knotwork.plans.payments.rings import account_groups
 from knotwork.runtime import materialize
 from knotwork.sources.tables import read_tables
-from knotwork.streaming import patients, payments, plant, transit
+from knotwork.streaming import patients, payments, plant, rings, transit
 from knotwork.streaming.batches import Sink
 
 
@@ -47,8 +47,8 @@ def _network(spark: SparkSession, folder: str) -> list[DataFrame]:
 
 
 DAILY_TOTALS = StreamJob("pay_edges", payments.start_daily_totals)
-CARD_LINKS = StreamJob("pay_edges", payments.start_card_links, _payment_nodes)
-FRAUD_GROUPS = StreamJob("pay_edges", payments.start_fraud_groups, _payment_nodes)
+CARD_LINKS = StreamJob("pay_edges", rings.start_card_links, _payment_nodes)
+FRAUD_GROUPS = StreamJob("pay_edges", rings.start_fraud_groups, _payment_nodes)
 RISK_ALERTS = StreamJob("pay_edges", payments.start_risk_alerts, _accounts_at_risk)
 READINGS = StreamJob("sensor_logs", plant.start_readings)
 FEEDS = StreamJob("machine_feeds", plant.start_feeds, _machines)

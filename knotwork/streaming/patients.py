@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from knotwork.plans.patients.cohort import KIDNEY_REASONS, qualifies
-from knotwork.sources.store import ROWS, Changes
+from knotwork.sources.store import ROWS, Changes, Layout
 from knotwork.streaming.batches import Sink
 
 COHORT = "cohort"
@@ -21,7 +21,7 @@ def start_cohort(
     """Keep ``cohort``: each member's first qualifying line, row count and distinct codes.
 
     Anyone may qualify later, so Spark's state holds that summary for every patient. It is bounded
-    by the number of codes however many rows a patient has.
+    by the number of codes however many rows a patient has. A batch appends only what it changed.
     """
     summaries = (
         procedures.where("patient_id IS NOT NULL")
@@ -34,8 +34,8 @@ def start_cohort(
     )
 
     def changes_for(updated: DataFrame) -> Changes:
-        others = sink.store.read(COHORT, like=updated).join(updated, "patient_id", "left_anti")
-        return Changes(replace={ROWS: others.unionByName(updated)})
+        latest = Layout(unique_key=["patient_id"], sequence="row_count")
+        return Changes(append={ROWS: updated}, layouts={ROWS: latest})
 
     members = summaries.where("first_qualifying_line IS NOT NULL")
     return sink.maintain(COHORT, members, changes_for, mode="update")

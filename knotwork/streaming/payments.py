@@ -1,4 +1,4 @@
-"""The payment graph as it grows. ``pay_edges`` is a stream of rows of the edge export."""
+"""Totals and alerts on payments. ``pay_edges`` is a stream of rows of the edge export."""
 
 from __future__ import annotations
 
@@ -7,34 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from knotwork.functions.money import total_to_cents
-from knotwork.graph import Graph
-from knotwork.operators.groups import lookup
-from knotwork.operators.merge import new_rows
-from knotwork.operators.patterns import expand, hubs
-from knotwork.operators.projection import edges_avoiding, endpoints
+from knotwork.operators.patterns import expand
 from knotwork.plans.payments.flows import AMOUNT
-from knotwork.plans.payments.links import (
-    DEFAULT_RULES,
-    LinkRules,
-    card_links_around,
-    identity_links,
-    identity_links_around,
-    shared_card_links,
-)
-from knotwork.plans.payments.model import CARD, TRANSFER, as_edges, users
-from knotwork.plans.payments.rings import group_accounts
-from knotwork.runtime import materialize
-from knotwork.sources.store import EDGES, ROWS, Changes, Store
+from knotwork.plans.payments.model import TRANSFER, as_edges
+from knotwork.sources.store import ROWS, Changes, Store
 from knotwork.streaming.batches import Sink
 
 DAILY_TOTALS = "daily_edge_totals"
-CARD_LINKS = "shared_card_links"
-FRAUD_GROUPS = "fraud_groups"
 ALERTS = "risk_alerts"
-# A batch that adds this share to the stored edges affects nearly every account.
-REBUILD_SHARE = 0.1
 
-_LINKS = "links"
 _ALERT = "edge_id BIGINT, src_id BIGINT, dst_id BIGINT, total_amount DOUBLE, risk_side STRING"
 
 
@@ -48,62 +29,6 @@ def start_daily_totals(pay_edges: DataFrame, sink: Sink) -> StreamingQuery:
     )
 
 
-def start_card_links(
-    pay_edges: DataFrame, nodes: DataFrame, sink: Sink, rebuild_share: float = REBUILD_SHARE
-) -> StreamingQuery:
-    """Add a link to ``shared_card_links`` once its transfer and both card edges have arrived.
-
-    The three may come in any order and any time apart. A batch below ``rebuild_share`` of the
-    stored edges examines only the transfers of the accounts that it brings an edge of.
-    """
-
-    def changes_for(batch: DataFrame) -> Changes:
-        graph = Graph(nodes, sink.store.read(CARD_LINKS, EDGES, like=batch).unionByName(batch))
-        if _adds_at_least(rebuild_share, batch, sink.store, CARD_LINKS):
-            found = shared_card_links(graph)
-        else:
-            found = card_links_around(graph, _sources(batch))
-        links = found.selectExpr("src AS src_id", "dst AS dst_id")
-        completed = new_rows(links, sink.store.read(CARD_LINKS, like=links))
-        return Changes(append={EDGES: batch, ROWS: completed})
-
-    relevant = Graph(nodes, as_edges(pay_edges)).typed(TRANSFER, CARD).select("src", "dst", "type")
-    return sink.maintain(CARD_LINKS, relevant, changes_for)
-
-
-def start_fraud_groups(
-    pay_edges: DataFrame,
-    nodes: DataFrame,
-    sink: Sink,
-    rules: LinkRules = DEFAULT_RULES,
-    rebuild_share: float = REBUILD_SHARE,
-) -> StreamingQuery:
-    """Keep ``fraud_groups``: every user's ``id, flagged, wcc_id, fraud_risk``.
-
-    Groups merge as links appear, and split when an identifier becomes too popular to count. A
-    batch below ``rebuild_share`` of the stored edges derives links again only around the accounts
-    it affects, and regroups only the groups in which a link came or went.
-    """
-    store, accounts = sink.store, users(nodes)
-
-    def changes_for(batch: DataFrame) -> Changes:
-        earlier = store.read(FRAUD_GROUPS, EDGES, like=batch)
-        graph = Graph(nodes, earlier.unionByName(batch))
-        if _adds_at_least(rebuild_share, batch, store, FRAUD_GROUPS):
-            links = materialize(identity_links(graph, rules))
-            groups = group_accounts(accounts, links)
-        else:
-            old_links = store.read(FRAUD_GROUPS, _LINKS)
-            affected = materialize(_affected_accounts(earlier, batch, rules))
-            renewed = identity_links_around(graph, affected, rules)
-            links = materialize(edges_avoiding(old_links, affected).unionByName(renewed))
-            groups = _regroup(store.read(FRAUD_GROUPS), old_links, links)
-        return Changes(replace={_LINKS: links, ROWS: groups}, append={EDGES: batch})
-
-    edges = as_edges(pay_edges).select("src", "dst", "type")
-    return sink.maintain(FRAUD_GROUPS, edges, changes_for)
-
-
 def start_risk_alerts(pay_edges: DataFrame, at_risk: DataFrame, sink: Sink) -> StreamingQuery:
     """Append an alert for every transfer with an end among the distinct ids of ``at_risk``.
 
@@ -124,27 +49,3 @@ def start_risk_alerts(pay_edges: DataFrame, at_risk: DataFrame, sink: Sink) -> S
 def read_alerts(store: Store) -> DataFrame:
     """The alerts raised so far."""
     return store.spark.read.schema(_ALERT).parquet(f"{store.root}/{ALERTS}")
-
-
-def _adds_at_least(share: float, batch: DataFrame, store: Store, name: str) -> bool:
-    return batch.count() >= share * store.row_counts(name).get(EDGES, 0)
-
-
-def _sources(edges: DataFrame) -> DataFrame:
-    return edges.selectExpr("src AS id").distinct()
-
-
-def _affected_accounts(earlier: DataFrame, batch: DataFrame, rules: LinkRules) -> DataFrame:
-    """Those with a new edge, and the few holders of each identifier that may stop being rare."""
-    reused = materialize(lookup(earlier, batch.select("dst").distinct(), "dst", "left_semi"))
-    was_rare = lookup(reused, hubs(reused, rules.max_in_degree), "dst", "left_anti")
-    return _sources(batch.unionByName(was_rare.where(F.col("type").isin(*rules.personal))))
-
-
-def _regroup(groups: DataFrame, old_links: DataFrame, links: DataFrame) -> DataFrame:
-    """No unchanged link leaves a group, so the groups without a changed one stand as they are."""
-    changed = old_links.unionByName(links).groupBy(links.columns).count().where("count = 1")
-    stale = groups.join(endpoints(changed), "id", "left_semi").select("wcc_id").distinct()
-    stale = materialize(stale)
-    members = lookup(groups, stale, "wcc_id", "left_semi").select("id", "flagged")
-    return lookup(groups, stale, "wcc_id", "left_anti").unionByName(group_accounts(members, links))

@@ -11,19 +11,24 @@ from pyspark.sql.streaming import StreamingQuery
 
 from knotwork.plans.plant import loading
 from knotwork.plans.plant.loading import GRAPH, StoredPlant
-from knotwork.plans.plant.model import machine_numbers
+from knotwork.plans.plant.model import COMPLETE_READING, READING_COLUMNS, machine_numbers
 from knotwork.sources.store import Changes
 from knotwork.streaming.batches import Sink
 
 
 def start_readings(logs: DataFrame, sink: Sink, name: str = GRAPH) -> StreamingQuery:
-    """Merge readings into the graph; a replay adds no edge, and incomplete rows are set aside."""
+    """Merge readings into the graph; a replay adds no edge, and incomplete rows are set aside.
+
+    Spark's state remembers the streamed readings, so a batch never looks at their stored edges.
+    """
 
     def changes_for(batch: DataFrame) -> Changes:
         rejected = Changes(append={loading.REJECTED_READINGS: loading.rejected_readings(batch)})
-        return StoredPlant(sink.store, name).merge_readings(batch) | rejected
+        return StoredPlant(sink.store, name).merge_readings(batch, streamed=True) | rejected
 
-    return sink.maintain(name, logs, changes_for, stream=f"{name}_readings")
+    firsts = logs.where(COMPLETE_READING).dropDuplicates(READING_COLUMNS)
+    arrivals = firsts.union(logs.where(f"NOT ({COMPLETE_READING})"))
+    return sink.maintain(name, arrivals, changes_for, stream=f"{name}_readings")
 
 
 def start_feeds(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from knotwork.algorithms.paths import Router
-from knotwork.operators.merge import new_rows
 from knotwork.operators.projection import exclude_nodes
 from knotwork.plans.transit.network import build_network, crosswalk, station_ids
 from knotwork.plans.transit.routing import UNKNOWN_NAME, resolve_trips, route_while_closed
@@ -28,7 +27,8 @@ def start_trip_routes(
 ) -> StreamingQuery:
     """Add ``request_id, outcome, station_ids`` to ``trip_answers`` when a request first arrives.
 
-    The network is prepared once, at the start. Restart the stream to pick up other closures.
+    Spark's state remembers the requests. The network is prepared once, at the start, so restart the
+    stream to pick up other closures.
     """
     closed = station_ids(closures)
     router, names = run_together(
@@ -38,10 +38,9 @@ def start_trip_routes(
     )
 
     def changes_for(batch: DataFrame) -> Changes:
-        answered = sink.store.read(ANSWERS, like=batch)
-        trips = materialize(resolve_trips(new_rows(batch, answered, ["request_id"]), names))
+        trips = materialize(resolve_trips(batch, names))
         routes = route_while_closed(router, trips, closed)
         answers = routes.selectExpr("request_id", _OUTCOME, "path AS station_ids")
         return Changes(append={ROWS: answers})
 
-    return sink.maintain(ANSWERS, requests, changes_for)
+    return sink.maintain(ANSWERS, requests.dropDuplicates(["request_id"]), changes_for)

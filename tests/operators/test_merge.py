@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from knotwork.operators.merge import new_rows, upsert
+from knotwork.operators.merge import last_writes, new_rows
 from knotwork.operators.numbering import merge_id_spaces, number_rows
 from knotwork.operators.patterns import expand
 from tests import support
@@ -25,7 +25,7 @@ def test_the_last_write_wins_however_the_writes_arrive(spark, changes, chance):
     arriving = chance.sample(2 * writes, 2 * len(writes))
     cut, stored = chance.randint(0, len(arriving)), frame(spark, [], WRITE)
     for batch in (arriving[:cut], arriving[cut:]):
-        stored = upsert(stored, frame(spark, batch, WRITE), ["key"], "sequence")
+        stored = last_writes(stored.union(frame(spark, batch, WRITE)), ["key"], "sequence")
     assert rows(stored) == sorted({write[1]: write for write in writes}.values())
 
 

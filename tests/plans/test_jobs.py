@@ -13,7 +13,7 @@ from knotwork.sources import files
 from knotwork.sources.store import Store
 from tests.support import assert_same_rows, rows
 
-TABLE_JOBS = [name for name in JOBS if name != "plant-readings"]
+TABLE_JOBS = [name for name in JOBS if name not in ("plant-readings", "import-csv")]
 
 
 def content(store: Store) -> dict[tuple, list]:
@@ -43,6 +43,7 @@ def test_a_stop_and_a_rerun_leave_the_same_outputs(spark, awkward_dir, store, mo
     for table in expected:
         assert_same_rows(found[table], expected[table])
     assert set(scratch.iterdir()) == scratch_before
+    assert store.unused_folders() == []
 
 
 @pytest.mark.parametrize("name", TABLE_JOBS)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from itertools import combinations, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from knotwork import Graph
 from knotwork.plans.payments import exploration, job, links, queries, scoring
 from knotwork.plans.payments.links import LinkRules
 from knotwork.plans.payments.model import FLAG, FRAUD_RISK_USER, LINKS, read_graph
-from knotwork.sources.schemas import SchemaMismatch
+from knotwork.sources.schemas import SCHEMAS, SchemaMismatch
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows, sql_rows, write_tables
 
@@ -132,3 +133,71 @@ def test_identifier_reach_is_close_to_the_exact_count(spark, any_dir):
     for node, _, reach in found:
         true = len(set().union(*(holders[target] for target in owned[node]))) - 1
         assert abs(reach - true) <= 0.06 * true
+
+
+def test_transfer_communities(spark, any_dir):
+    transfers = "SELECT src_id, dst_id, 1 FROM pay_edges WHERE rel_type = 'P2P' AND src_id != dst_id"
+    edges, found = sql_rows(transfers, any_dir), rows(exploration.transfer_communities(spark, any_dir))
+    assert {row[0]: row[1] for row in found} == Counter(end for edge in edges for end in edge[:2])
+    community = {row[0]: row[2] for row in found}
+    attainable = brute_force.modularity(edges, brute_force.louvain(edges))
+    assert brute_force.modularity(edges, community) > attainable - 0.03
+    component = brute_force.weak_components(community, edges)
+    assert all(component[node] == component[label] for node, label in community.items())
+
+
+def test_merge_reports_count_what_each_run_found(spark, awkward_dir, scratch_store):
+    merged = rows(queries.graph_merge_derived_edges(spark, awkward_dir))
+    first, second = [], []
+    for kind in LINKS:
+        states = Counter(row[3] for row in merged if row[2] == kind)
+        matched, created, earlier = states["matched"], states["created"], states["matched"] + states["kept"]
+        first += [(kind, 0, earlier, earlier)] * bool(earlier)
+        second += [(kind, matched, created, matched + created)] * bool(matched + created)
+    assert first and rows(scratch_store.read("first_run")) == first
+    assert rows(scratch_store.read("second_run")) == second
+
+
+def test_the_write_report_counts_the_nodes_written(spark, awkward_dir, scratch_store):
+    exploration.graph_write_node_property(spark, awkward_dir)
+    senders = "node_id IN (SELECT src_id FROM pay_edges WHERE rel_type = 'P2P')"
+    expected = sql_rows(f"SELECT count(*) FROM pay_nodes WHERE {senders}", awkward_dir)
+    assert rows(scratch_store.read("write_report")) == expected
+
+
+def test_flagging_users_needs_no_edges(spark, tmp_path):
+    nodes = frame(spark, [(1, ["User"], None, 1), (2, ["Card"], None, 1)], SCHEMAS["pay_nodes"])
+    nodes.write.parquet(f"{tmp_path}/pay_nodes.parquet")
+    assert rows(queries.fraud_flag_users(spark, str(tmp_path))) == [(1, 1, 1)]
+
+
+def test_the_link_rules_read_a_tally_and_not_the_export(spark, awkward_dir):
+    found = links.identity_links(read_graph(spark, awkward_dir))
+    assert not any("pay_edges" in file for file in found.inputFiles())
+
+
+def test_the_backtest_agrees_with_applying_each_setting(spark, any_dir):
+    flags = f"SELECT node_id, {FLAG} = 1 FROM pay_nodes WHERE list_contains(node_labels, 'User')"
+    flagged = dict(sql_rows(flags, any_dir))
+    edges = sql_rows("SELECT src_id, dst_id, rel_type FROM pay_edges", any_dir)
+    paid, cards, devices, addresses = (
+        brute_force.neighbors(edge for edge in edges if edge[2] == kind)
+        for kind in ("P2P", "HAS_CC", "USED", "HAS_IP")
+    )
+    in_degree, evidence = Counter(edge[1] for edge in edges), []
+    personal = {user: cards[user] | devices[user] for user in flagged}
+    for a, b in combinations(flagged, 2):
+        if common := personal[a] & personal[b]:
+            by_card = cards[a] & cards[b] and (a in paid[b] or b in paid[a])
+            shared = (personal[a] | addresses[a]) & (personal[b] | addresses[b])
+            evidence.append((a, b, by_card, min(map(in_degree.get, common)), len(shared)))
+
+    expected = []
+    for limit, least in product((5, 10, 20), (2, 3, 4)):
+        linked = [e for e in evidence if e[2] or e[3] <= limit and e[4] >= least]
+        group = brute_force.weak_components(flagged, linked)
+        known = Counter(group[user] for user in flagged if flagged[user])
+        found = sum(group[user] in known for user in flagged if not flagged[user])
+        counts = max(Counter(group.values()).values()), sum(n for n in known.values() if n > 1), found
+        expected.append((limit, least, len(linked), *counts))
+    assert rows(queries.fraud_rule_backtest_job(spark, any_dir)) == expected

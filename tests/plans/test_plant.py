@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
+from knotwork.__main__ import main
 from knotwork.algorithms.fastrp import start_vector
 from knotwork.plans.plant import job, loading, queries, sql
 from knotwork.sources.schemas import SchemaMismatch
@@ -120,14 +121,46 @@ def test_the_risk_job_agrees_with_the_separate_analyses(spark, embedded, any_dir
     assert_matches_sql(store.read("largest_subsystems"), sql.PLANT_CONNECTIVITY, any_dir)
     assert_matches_sql(store.read("rework_loops"), sql.PLANT_REWORK_LOOPS, any_dir)
     assert_matches_sql(store.read("critical_machines"), sql.PLANT_CRITICAL_MACHINES, any_dir)
-    machines = store.read(job.ASSESSED_NODES).where("label = 'Machine'")
-    assert_matches_sql(machines.drop("label", "embedding"), sql.MACHINE_RISKS, any_dir)
+    machines = store.load_graph(loading.GRAPH).labelled("Machine")
+    results = machines.select("number", "wcc", "scc", "pagerank").distinct()
+    assert_matches_sql(results, sql.MACHINE_RISKS, any_dir)
     carriers = store.load_graph(job.EMBEDDED_PROJECTION).nodes
     expected = [(*node, pair[1]) for node, pair in embedded.items()]
     assert_same_rows(rows(carriers.select("label", "number", "embedding")), expected)
     assert store.read("closest_pairs").count() == 10
 
 
+def test_twins_are_mostly_the_true_ones_in_a_large_plant(spark, large_dir):
+    found = rows(queries.plant_machine_twins(spark, large_dir))
+    vectors = np.array([row[2] for row in found if row[5]])
+    assert brute_force.share_among_best(vectors, [row[5] for row in found if row[5]]) >= 0.9
+
+
+def test_bottlenecks_and_loop_breaking_feeds(spark, any_dir):
+    feeds = sql_rows(f"{sql.WITH_PLANT} SELECT src, dst FROM flow", any_dir)
+    listed = sql_rows("SELECT DISTINCT machine_id FROM machines", any_dir)
+    scores = brute_force.betweenness(feeds)
+    found = rows(queries.plant_flow_bottlenecks(spark, any_dir))
+    assert_same_rows(found, [(machine, scores[machine]) for (machine,) in listed])
+    brute_force.assert_loops_are_broken(feeds, rows(queries.plant_loop_breaking_feeds(spark, any_dir)))
+
+
+def test_merging_the_listings_again_is_reported_to_create_nothing(spark, awkward_dir, scratch_store):
+    labels = [row[0] for row in rows(queries.plant_merge_nodes(spark, awkward_dir))]
+    created = [labels.count("Machine"), labels.count("Sensor"), 0, 0]
+    expected = list(zip(range(1, 5), ["Machine", "Sensor"] * 2, created))
+    assert rows(scratch_store.read("merge_report")) == expected
+
+
+def test_results_with_chosen_settings_lie_beside_the_properties(spark, tmp_path, store):
+    machines = [(1, 1, "Press"), (2, 2, "Saw"), (3, 3, "Spare")]
+    main(["plant-load", write_tables(tmp_path / "a", machines=machines), store.root])
+    feeds = write_tables(tmp_path / "b", machine_feeds=[(1, 1, 2, 50)])
+    main(["plant-risk", feeds, store.root, "--damping", "0.5", "--embedding-size", "3"])
+    nodes = store.load_graph("plant").nodes.selectExpr("machine_type", "pagerank", "size(embedding)")
+    assert rows(nodes) == [("Press", 0.5, 3), ("Saw", 0.75, 3), ("Spare", None, None)]
+
+
 def test_a_later_delivery_may_feed_machines_of_an_earlier_one(spark, tmp_path, store):
     first = write_tables(
         tmp_path / "first",
@@ -145,7 +178,7 @@ def test_a_later_delivery_may_feed_machines_of_an_earlier_one(spark, tmp_path, s
     rejected = store.read(loading.GRAPH, loading.REJECTED_FEEDS)
     assert rows(rejected) == [(7, 2, 3, None, "unknown_end")]
     nodes = [("Machine", 1), ("Machine", 2), ("Machine", 3), ("Sensor", 1)]
-    assert rows(plant.graph().nodes.select("label", "number")) == nodes
+    assert rows(plant.workflow().nodes.select("label", "number")) == nodes
 
 
 def test_a_reload_replaces_all_rows_unless_a_type_is_wrong(spark, tmp_path, store):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 from collections import Counter
-from functools import partial
+from contextlib import ExitStack
 from itertools import count
 from pathlib import Path
 
@@ -23,10 +23,21 @@ from knotwork.plans.transit import sql as transit_sql
 from knotwork.sources.schemas import SCHEMAS
 from knotwork.sources.store import Store
 from knotwork.sources.tables import read_table, read_tables
-from knotwork.streaming import patients, payments, plant, transit
+from knotwork.streaming import jobs, patients, payments, plant, rings, transit
 from knotwork.streaming.batches import Sink, read_stream
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, rows, sql_rows
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rows,
+    settings,
+    sql_rows,
+    write_tables,
+)
+
+NODES = "id BIGINT, labels ARRAY<STRING>, fraud_money_transfer INT"
 
 
 class Landing:
@@ -38,8 +49,8 @@ class Landing:
         self.stream = read_stream(spark, str(self._folder), table, files_per_batch=1)
 
     def deliver(self, records: list[tuple]) -> None:
-        path = self._folder / f"{next(self._numbers)}.parquet"
-        pq.write_table(arrow_table(records, SCHEMAS[self._table]), path)
+        pq.write_table(arrow_table(records, SCHEMAS[self._table]), self._folder / "_draft")
+        (self._folder / "_draft").rename(self._folder / f"{next(self._numbers)}.parquet")
 
 
 class StoppingStore(Store):
@@ -77,41 +88,37 @@ def test_daily_totals(replay, store, awkward_dir):
     assert_same_rows(rows(store.read(payments.DAILY_TOTALS)), sql_rows(expected, awkward_dir))
 
 
-@pytest.mark.parametrize("rebuild_share", [0, 100], ids=["rebuilt", "incremental"])
-def test_card_links(spark, replay, store, awkward_dir, rebuild_share):
+def test_card_links(spark, replay, store, awkward_dir):
     nodes = read_nodes(spark, awkward_dir)
-    start = partial(payments.start_card_links, rebuild_share=rebuild_share)
-    replay("pay_edges", lambda edges, sink: start(edges, nodes, sink))
+    replay("pay_edges", lambda edges, sink: rings.start_card_links(edges, nodes, sink))
     expected = f"SELECT src_id, dst_id FROM ({payments_sql.FRAUD_SHARED_CARD_LINKS})"
-    assert_matches_sql(store.read(payments.CARD_LINKS), expected, awkward_dir)
+    assert_matches_sql(store.read(rings.CARD_LINKS), expected, awkward_dir)
 
 
-@pytest.mark.parametrize("rebuild_share", [0, 100], ids=["rebuilt", "incremental"])
-def test_fraud_groups(spark, replay, store, awkward_dir, rebuild_share):
+def test_fraud_groups(spark, replay, store, awkward_dir):
     nodes = read_nodes(spark, awkward_dir)
-    start = partial(payments.start_fraud_groups, rebuild_share=rebuild_share)
-    replay("pay_edges", lambda edges, sink: start(edges, nodes, sink))
-    groups = store.read(payments.FRAUD_GROUPS).select("id", "flagged", "wcc_id", "fraud_risk")
+    replay("pay_edges", lambda edges, sink: rings.start_fraud_groups(edges, nodes, sink))
+    groups = store.read(rings.FRAUD_GROUPS).select("id", "flagged", "wcc_id", "fraud_risk")
     assert_same_rows(rows(groups), sql_rows(payments_sql.FRAUD_RING_JOB, awkward_dir))
 
 
-def test_a_group_splits_when_strangers_make_its_device_a_hub(spark, tmp_path, store):
+def test_groups_follow_new_hubs_users_and_flags(spark, tmp_path, store):
     users = [(1, ["User"], 1), (2, ["User"], 0), (3, ["User"], 0), (4, ["User"], 0)]
-    nodes = frame(spark, users, "id BIGINT, labels ARRAY<STRING>, fraud_money_transfer INT")
     landing = Landing(spark, tmp_path, "pay_edges")
 
     def groups_after(edges: list[tuple]) -> list[tuple]:
         landing.deliver([(0, *edge) for edge in edges])
-        query = payments.start_fraud_groups(landing.stream, nodes, Sink(store), rebuild_share=100)
-        query.awaitTermination()
-        return rows(store.read(payments.FRAUD_GROUPS).select("id", "wcc_id", "fraud_risk"))
+        nodes = frame(spark, users, NODES)
+        rings.start_fraud_groups(landing.stream, nodes, Sink(store)).awaitTermination()
+        return rows(store.read(rings.FRAUD_GROUPS).select("id", "wcc_id", "fraud_risk"))
 
     shared = [(100, "USED"), (101, "HAS_IP"), (102, "HAS_IP")]
     others = [(3, 4, "P2P"), (3, 200, "HAS_CC"), (4, 200, "HAS_CC")]
     joined = groups_after([(user, *held) for user in (1, 2) for held in shared] + others)
     assert joined == [(1, 1, 1), (2, 1, 1), (3, 3, None), (4, 3, None)]
+    users[3:] = [(4, ["User"], 1), (5, ["User"], None)]
     split = groups_after([(stranger, 100, "USED") for stranger in range(50, 59)])
-    assert split == [(1, 1, 1), (2, 2, None), (3, 3, None), (4, 3, None)]
+    assert split == [(1, 1, 1), (2, 2, None), (3, 3, 1), (4, 3, 1), (5, 5, None)]
 
 
 def test_each_alert_is_raised_once_across_restarts(spark, tmp_path, store):
@@ -168,3 +175,50 @@ def test_the_command_line_runs_a_stream(spark, tmp_path, store, awkward_dir):
     main(["stream-feeds", str(tmp_path / "landing"), store.root, "--static-dir", awkward_dir])
     stored = loading.StoredPlant(store).feeds()
     assert_matches_sql(stored, plant_sql.PLANT_UPSERT_FEEDS, awkward_dir)
+
+
+def payment(n: int) -> tuple:
+    """Three edges in a row make a pair of accounts share a card and a transfer."""
+    first = n - n % 3
+    return n, *[(first, -first - 1, "HAS_CC"), (n, -first - 1, "HAS_CC"), (first, n - 1, "P2P")][n % 3]
+
+
+def scanned_rows(stored) -> int:
+    """How many rows Spark takes from the files to compute ``stored``."""
+    with settings(stored.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        plan = stored.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    scan = plan.collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize(
+    ("job", "record"),
+    [
+        (jobs.CARD_LINKS, payment),
+        (jobs.FRAUD_GROUPS, payment),
+        (jobs.READINGS, lambda n: (n, n, "noise", 1.0, "noon")),
+        (jobs.FEEDS, lambda n: (n, n, n, 1)),
+        (jobs.COHORT, lambda n: (n, str(n), 1, KIDNEY_REASONS[0])),
+        (jobs.TRIP_ROUTES, lambda n: (n, "here", "there")),
+    ],
+    ids=["card links", "fraud groups", "readings", "feeds", "cohort", "trip routes"],
+)
+def test_a_small_batch_reads_and_writes_little(spark, tmp_path, store, monkeypatch, job, record):
+    size, landing = 30_000, Landing(spark, tmp_path, job.table)
+    accounts, machines = zip(*(((n, ["User"]), (n, n)) for n in range(size + 6)))
+    static = write_tables(tmp_path / "static", pay_nodes=accounts, machines=machines)
+
+    def files_after(numbers: range) -> set[tuple]:
+        landing.deliver([record(n) for n in numbers])
+        query.processAllAvailable()
+        return {(f, pq.read_metadata(f).num_rows) for f in Path(store.root).rglob("*.parquet")}
+
+    with settings(spark, {"parquet.page.row.count.limit": 100}), ExitStack() as running:
+        query = job.start(landing.stream, Sink(store, interval="100 milliseconds"), static)
+        running.callback(query.stop)
+        bulk, opened, open_table = files_after(range(size + 2)), [], Store._open
+        monkeypatch.setattr(Store, "_open", lambda *a: opened.append(open_table(*a)) or opened[-1])
+        changed = files_after(range(size + 2, size + 6)) ^ bulk
+    assert 0 < sum(row_count for _, row_count in changed) < 30
+    assert sum(map(scanned_rows, opened)) < size / 4
