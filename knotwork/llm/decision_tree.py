@@ -21,7 +21,10 @@ Tree = Split | bool
 
 
 def grow(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int) -> Tree:
-    """Ties go to the earliest feature, then to the lowest threshold; an even leaf says False."""
+    """Ties go to the earliest feature, then to the lowest threshold; an even leaf says False.
+
+    A subtree is pruned unless it mends more errors than it has splits.
+    """
     size, positives = len(labels), labels.sum()
     majority = bool(2 * positives > size)
     if not max_depth or positives in (0, size):
@@ -36,8 +39,11 @@ def grow(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int
     feature, place = np.unravel_index(np.where(allowed, purity, -1).argmax(), purity.shape)
     threshold = float(values[feature, place : place + 2].mean())
     goes_low = features[:, feature] <= threshold
-    low, high = (grow(features[s], labels[s], max_depth - 1, min_leaf) for s in (goes_low, ~goes_low))
-    return low if low == high else Split(int(feature), threshold, low, high)
+    sides = (goes_low, ~goes_low)
+    low, high = (grow(features[side], labels[side], max_depth - 1, min_leaf) for side in sides)
+    split = Split(int(feature), threshold, low, high)
+    mended = (labels != majority).sum() - (labels != predict(split, features)).sum()
+    return split if mended > _splits(split) else majority
 
 
 def predict(tree: Tree, features: np.ndarray) -> np.ndarray:
@@ -46,3 +52,7 @@ def predict(tree: Tree, features: np.ndarray) -> np.ndarray:
         return np.full(len(features), tree)
     goes_low = features[:, tree.feature] <= tree.threshold
     return np.where(goes_low, predict(tree.low, features), predict(tree.high, features))
+
+
+def _splits(tree: Tree) -> int:
+    return 0 if isinstance(tree, bool) else 1 + _splits(tree.low) + _splits(tree.high)

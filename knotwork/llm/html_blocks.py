@@ -13,7 +13,6 @@ FEATURES = (
     "words",
     "heading",
     "paragraph",
-    "sentence",
     "previous_words",
     "previous_link_density",
     "next_words",
@@ -114,19 +113,20 @@ def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
         else:
             region = 0 if not content else 1 if block.marks & content else -1
         heading = 2 if block.marks & _TITLE else bool(block.marks & _HEADING)
-        kind = heading, bool(block.marks & _PARAGRAPH), block.text[-1] in '.!?:"”。'
+        kind = heading, bool(block.marks & _PARAGRAPH)
         around = previous.words, previous.link_density, following.words, following.link_density
         rows.append((region, block.link_density, block.words, *kind, *around))
     return rows
 
 
 def _content_mark(blocks: list[Block]) -> int:
-    """The narrowest mark that covers the top heading or a fair share of the plain words."""
+    """The narrowest mark on a top heading, on what follows one, or on a fair share of words."""
     plain = [b for b in blocks if not b.marks & (_FURNITURE | _FORM) and b.link_density < 1]
     total = sum(block.words for block in plain)
+    openings = [b for i, top in enumerate(plain) if top.marks & _TITLE for b in plain[i : i + 2]]
     for mark in (_ARTICLE, _CONTAINER):
-        inside = [block for block in plain if block.marks & mark]
-        if 4 * sum(b.words for b in inside) > total or any(b.marks & _TITLE for b in inside):
+        inside = sum(block.words for block in plain if block.marks & mark)
+        if 4 * inside > total or any(block.marks & mark for block in openings):
             return mark
     return 0
 

@@ -39,7 +39,7 @@ def example_pages(spark: SparkSession) -> DataFrame:
 
 
 def label_blocks(pages: DataFrame) -> DataFrame:
-    """The ``FEATURES`` of all blocks of ``html``, and ``is_main``: whether ``main_text`` has them."""
+    """The ``FEATURES`` of each block of ``html``, and ``is_main``: whether ``main_text`` has it."""
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for rows, htmls in text_blocks(batches, "html"):
