@@ -93,15 +93,17 @@ def fit_toxicity(
     The fit uses a sample, chosen by hash, of at most ``max_examples`` labels. Spark narrows their
     terms down to the ``max_cues`` most telling ones. If these occur more than ``max_occurrences``
     times, the sample is thinned to about that, in whole documents, before the weights are fitted.
-    Other labels and null ids are ignored, and copies of a text count once. Without examples of
-    label 1, nothing is toxic.
+    Other labels and null ids are ignored, and near copies of a text mostly count once. Without
+    examples of label 1, nothing is toxic.
     """
     marks = labels.where("label IN (0, 1)").selectExpr("doc_id", "int(label) AS label").distinct()
     sample = marks.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    texts = labelled.selectExpr("label", "string(text) AS text").distinct()
+    families = map_texts(labelled, _family, "family bigint", keep=["label", "text"])
+    texts = families.groupBy("label", "family").agg(F.min("text").alias("text"))
     examples = checkpoint(texts, toxic=F.count_if(F.col("label") == 1))
-    cues, doubts = _telling_terms(examples.frame, examples.rows, examples.metrics["toxic"], max_cues)
+    counts = examples.rows, examples.metrics["toxic"]
+    cues, doubts = _telling_terms(examples.frame, *counts, max_cues)
     bags = _bags(examples.frame, cues, max_occurrences)
     examples.release()
     weights, leak_log_odds = _maximise_likelihood(bags, sparsity * doubts)
@@ -131,6 +133,16 @@ def score_toxicity(
     return map_texts(docs, score, _SCORE_FIELDS, keep)
 
 
+def _family(texts: Texts) -> Sequence:
+    """A min-hash that near copies tend to share. Counted apart, they make any word look telling."""
+    words = texts.words(ALPHANUMERIC)
+    keys = np.zeros(len(texts), np.uint64)
+    for index, own in enumerate(np.split(words.hashes, words.bounds[1:-1])):
+        phrases = mix(mix(mix(own[:-2]) + own[1:-1]) + own[2:]) if len(own) > 2 else own
+        keys[index] = distinct(phrases)[:2].sum()
+    return [keys.view(np.int64)]
+
+
 def _telling_terms(
     examples: DataFrame, total: int, toxic: int, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +168,9 @@ def _telling_terms(
     telling = totals.where((F.col("toxic") > 1) & (share > (1 + chance) / 2))
     weighed = telling.select("term", (F.col("docs") * divergence).alias("evidence"))
     best = weighed.orderBy(F.desc("evidence"), "term").limit(limit).toArrow()
-    return best["term"].to_numpy(), _sigmoid(_ACCIDENT_LOG_ODDS - best["evidence"].to_numpy())
+    # Passages that examples share make for ever larger accidents as the sample grows.
+    bar = max(_ACCIDENT_LOG_ODDS, 0.4 * toxic**0.5)
+    return best["term"].to_numpy(), _sigmoid(bar - best["evidence"].to_numpy())
 
 
 def _bags(examples: DataFrame, cues: np.ndarray, max_occurrences: int) -> pa.Table:
@@ -170,7 +184,8 @@ def _bags(examples: DataFrame, cues: np.ndarray, max_occurrences: int) -> pa.Tab
 
     drawn = examples.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     fields = "sentence array<bigint>, cue array<bigint>"
-    bags = checkpoint(map_texts(drawn, reduce, fields, ["label", "draw"]), size=F.sum(F.size("cue")))
+    reduced = map_texts(drawn, reduce, fields, ["label", "draw"])
+    bags = checkpoint(reduced, size=F.sum(F.size("cue")))
     share = max_occurrences / (bags.metrics["size"] or 1)
     table = bags.frame.where(F.col("draw") <= share).toArrow()
     bags.release()
