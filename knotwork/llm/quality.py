@@ -42,7 +42,7 @@ _KIND_OF_BYTE = bytes(
 )
 _IN_LINE = bytes(byte != ord("\n") for byte in range(256))
 # Added to the denominator of every share, since a few words prove little.
-_PRIOR_COUNT = 8
+_PRIOR_COUNT = 32
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,7 @@ class QualityModel:
 
 
 def fit_quality(
-    docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.1
+    docs: DataFrame, labels: DataFrame, pooling: float = 0.1, shrinkage: float = 0.02
 ) -> QualityModel:
     """Learn from all ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, label``) marks 0 or 1.
 
