@@ -30,7 +30,7 @@ def anchor_bytes(window: int) -> int:
 class PieceCutter:
     """Computes the ``PIECE_FIELDS`` of blocks of texts.
 
-    A piece's anchor starts ``lead`` bytes in and hashes to ``key``. Where a text has a short period,
+    A piece's anchor starts ``lead`` bytes in and hashes to ``key``. Where text has a short period,
     the same piece follows itself over and over. Only the first is listed then, and the whole
     stretch, which is known to repeat, is listed as ``periodic``.
     """
@@ -54,7 +54,8 @@ class PieceCutter:
     def _cut(self, data: bytes, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not self._powers:
             bases = np.array([_BASE, pow(_BASE, -1, 2**64)], np.uint64)
-            self._powers = [np.full(CHUNK_BYTES + self._window, b).cumprod() * GOLDEN for b in bases]
+            size = CHUNK_BYTES + self._window
+            self._powers = [np.full(size, base).cumprod() * GOLDEN for base in bases]
         forward, backward = self._powers
         sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(np.frombuffer(data, np.uint8) * forward[: len(data)], out=sums[1:])
@@ -87,7 +88,7 @@ class PieceCutter:
 
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
-    """For every ``width`` consecutive hashes, the position of the first with the lowest top bits."""
+    """For every ``width`` consecutive hashes, the place of the first with the lowest top bits."""
     low_bits = np.uint64(2**24 - 1)
     lowest = hashes & ~low_bits | np.arange(len(hashes), dtype=np.uint64)
     covered = 1

@@ -1,4 +1,4 @@
-"""Array helpers for tasks. A ragged array is flat values plus ``bounds``, one more than its rows."""
+"""Array helpers for tasks. A ragged array is flat values plus the ``bounds`` of its rows."""
 
 from __future__ import annotations
 

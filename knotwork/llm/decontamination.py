@@ -31,7 +31,8 @@ from knotwork.llm.text import (
 )
 
 _FINDINGS = (
-    f"n_words: bigint, n_hit: bigint, longest_match: bigint, item_ids: array<string>, spans: {SPANS}"
+    "n_words: bigint, n_hit: bigint, longest_match: bigint, "
+    f"item_ids: array<string>, spans: {SPANS}"
 )
 
 

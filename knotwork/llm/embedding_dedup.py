@@ -57,8 +57,9 @@ def near_duplicate_vectors(
         raise ValueError("The threshold must be above 0 and at most 1")
     finite = "forall(embedding, x -> coalesce(abs(double(x)) < double('inf'), false))"
     usable = f"label IS NOT NULL AND {finite} AND exists(embedding, x -> x != 0)"
-    hashes = "struct(xxhash64(label, embedding) AS a, xxhash64(size(embedding), embedding, label) AS b)"
-    rows = vectors.selectExpr("vec_id", "embedding", "label", f"if({usable}, {hashes}, NULL) AS content")
+    hashes = (F.xxhash64(F.lit(half), "label", "embedding").alias(half) for half in ("a", "b"))
+    content = F.when(F.expr(usable), F.struct(*hashes)).alias("content")
+    rows = vectors.select("vec_id", "embedding", "label", content)
     space = F.first(F.xxhash64("label", F.size("embedding"))).alias("space")
     nodes = content_nodes(rows, "vec_id", space, F.first("embedding").alias("embedding"))
 
@@ -113,9 +114,10 @@ class _Search:
                 rows = batch.filter(lengths == dimension)
                 matrix, norms = _scaled(rows["embedding"])
                 codes = quantizer.encode(matrix / norms[:, None])
-                bands = (matrix @ planes > 0).reshape(-1, self.band_bits) @ 2 ** np.arange(self.band_bits)
+                sides = (matrix @ planes > 0).reshape(-1, self.band_bits)
                 each = np.arange(len(rows) + 1)
-                found = to_binary(each * codes.itemsize, codes.view(np.uint8)), to_lists(each * self.tables, bands)
+                bands = to_lists(each * self.tables, sides @ 2 ** np.arange(self.band_bits))
+                found = to_binary(each * codes.itemsize, codes.view(np.uint8)), bands
                 yield rows["node"], rows["space"], np.full(len(rows), dimension), *found
 
     def screen(self, batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Sequence]:
@@ -126,7 +128,7 @@ class _Search:
         yield batch.select([*_BUCKET, "tile", "side", "node"]).filter(doubtful).columns
 
     def confirm(self, batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Sequence]:
-        """The ``LINK_FIELDS`` of the open pairs that reach the threshold and met nowhere earlier."""
+        """``LINK_FIELDS`` of the open pairs that reach the threshold and met nowhere earlier."""
         nodes, copies, table = (batch[name].to_numpy() for name in ("node", "copies", "table"))
         bands = batch["bands"].flatten().to_numpy().reshape(len(batch), -1).T
         found = [np.empty((3, 0), np.int64)]
@@ -149,7 +151,7 @@ class _Search:
         types = {size: code_type(size) for size in batch["dimension"].unique().to_pylist()}
         dimensions = batch["dimension"].take(tiles[:-1]).to_pylist()
         for (first, stop), dimension in zip(pairwise(tiles), dimensions):
-            left, right = np.flatnonzero(side[first:stop] <= 0), np.flatnonzero(side[first:stop] >= 0)
+            left, right = (np.flatnonzero(sign * side[first:stop] >= 0) for sign in (-1, 1))
             data = codes.data[codes.bounds[first] : codes.bounds[stop]]
             records = np.frombuffer(data, types[dimension])
             pairs = may_reach(records[left], records[right], self.threshold, self.deviations)

@@ -77,7 +77,8 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     rows = docs.where(has_words).select(F.struct("*").alias("row"), digest("text").alias("content"))
     firsts = top_per_group(rows, ["content"], [F.asc_nulls_last("row.doc_id")], 1)
-    return firsts.join(followers, "content", "left_anti").select("row.*").union(docs.where(~has_words))
+    leaders = firsts.join(followers, "content", "left_anti").select("row.*")
+    return leaders.union(docs.where(~has_words))
 
 
 def _join(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +88,8 @@ def _join(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame,
     counted = min(1, _PROOF_MARGIN * (100 - percent) / 100)
     keyed = docs.select("doc_id", "text", digest("text").alias("content"))
     shingled = _with_shingles(keyed, ["doc_id", "content"], shingle_words, counted)
-    first_pass = checkpoint(shingled.withColumn("content", F.expr("if(n_shingles > 0, content, NULL)")))
+    linkable = F.expr("if(n_shingles > 0, content, NULL)")
+    first_pass = checkpoint(shingled.withColumn("content", linkable))
     rows = checkpoint(first_pass.frame.drop("shingles")).frame
     nodes = content_nodes(rows, "doc_id", F.first("n_shingles").alias("n_shingles"))
     hopeful = checkpoint(_able_to_link(nodes, first_pass.frame, percent))
@@ -130,8 +132,9 @@ def _with_shingles(
 def _able_to_link(nodes: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
     """The nodes that are not shown to have more shingles to themselves than a link allows."""
     owner = F.xxhash64("content").alias("owner")
-    postings = rows.select(owner, "shingles").select("owner", F.explode("shingles").alias("shingle"))
-    users = postings.groupBy("shingle").agg(F.min("owner").alias("owner"), F.max("owner").alias("last"))
+    postings = rows.select(owner, "shingles").selectExpr("owner", "explode(shingles) AS shingle")
+    extremes = F.min("owner").alias("owner"), F.max("owner").alias("last")
+    users = postings.groupBy("shingle").agg(*extremes)
     private = users.where("owner = last").groupBy("owner").count()
     counted = nodes.select("*", owner).join(private, "owner", "left")
     able = counted.where(f"100 * (n_shingles - coalesce(count, 0)) >= {percent} * n_shingles")
@@ -143,7 +146,8 @@ def _rare_first(sets: DataFrame, percent: int) -> DataFrame:
     postings = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
     shared = postings.groupBy("shingle").count().where("count > 1")
     in_order = F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS shingles")
-    ranked = lookup(postings, shared, "shingle").groupBy("node", "n_shingles", "copies").agg(in_order)
+    counted = lookup(postings, shared, "shingle")
+    ranked = counted.groupBy("node", "n_shingles", "copies").agg(in_order)
     return checkpoint(ranked.where(f"100L * size(shingles) >= {percent} * n_shingles")).frame
 
 
@@ -176,7 +180,8 @@ def _candidates(bundles: DataFrame) -> DataFrame:
     """``low, high``: the pairs of bundles that may hold a link, a bundle with itself included."""
 
     def probe(batch: pa.RecordBatch, lists: np.ndarray) -> Iterator[Sequence]:
-        bundle, side, size, reach = (batch[c].to_numpy() for c in ("bundle", "side", "size", "reach"))
+        columns = ("bundle", "side", "size", "reach")
+        bundle, side, size, reach = (batch[name].to_numpy() for name in columns)
         names, bundle = np.unique(bundle, return_inverse=True)
         for one, other in probe_lists(lists, size, reach):
             low, high = np.sort([bundle[one], bundle[other]], axis=0)
@@ -206,7 +211,8 @@ def _link_bundles(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[S
         for same, low, high in zip(batch["same"].to_pylist(), lows, highs):
             left, right = low.links(high, percent)
             if same:
-                found.append(link_rows(low.nodes, low.copies, left[left < right], right[left < right]))
+                once = left < right
+                found.append(link_rows(low.nodes, low.copies, left[once], right[once]))
             elif len(left):
                 nodes, copies = np.append(low.nodes, high.nodes), np.append(low.copies, high.copies)
                 found.append(link_rows(nodes, copies, left, len(low.nodes) + right))

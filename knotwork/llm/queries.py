@@ -1,8 +1,9 @@
 """Each corpus operator applied to a whole table, as a function of a session and an input folder.
 
-The folder holds ``documents`` (``doc_id, text``), ``labels`` (``doc_id, quality, toxic``), ``pages``
-(``page_id, url, html``), ``benchmark`` (``item_id, text``) and ``embeddings`` (``vec_id, embedding,
-label``) as ``<name>.parquet``. Tokenizer files lie in ``tokenizer_dir``, by default the folder that
+The folder holds, each as ``<name>.parquet``: ``documents`` (``doc_id, text``), ``labels``
+(``doc_id, quality, toxic``), ``pages`` (``page_id, url, html``), ``benchmark`` (``item_id, text``)
+and ``embeddings`` (``vec_id, embedding, label``). Tokenizer files lie in ``tokenizer_dir``, by
+default ``$TOKENIZER_DIR``. The operators state how odd rows are treated.
 the environment variable ``TOKENIZER_DIR`` names. The operators state how odd rows are treated.
 """
 
@@ -46,7 +47,7 @@ def training_labels(spark: SparkSession, folder: str, column: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """``doc_id, held_out, score, predicted``: whether each document is good, from a score of 0.5."""
+    """``doc_id, held_out, score, predicted``: a document counts as good from a score of 0.5."""
     docs = read_corpus_table(spark, folder, "documents")
     model = fit_quality(docs, training_labels(spark, folder, "quality"))
     return score_quality(docs, model).select(*_verdict(0.5))
@@ -57,9 +58,9 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, folder, "documents"), _in_fold(2, of=7)
     model = fit_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
-    return score_language(docs, model).select(
-        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score"
-    )
+    counts = "n_tokens", "n_known", train_tokens
+    scored = score_language(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
 
 
 def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -134,7 +135,7 @@ def stored_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 
 
 def _in_fold(fold: int, of: int) -> Column:
-    """Whether the checksum of ``doc_id`` puts a row in one of ``of`` folds; a null id is in none."""
+    """Whether the checksum of ``doc_id`` puts a row in this fold; a null id is in none."""
     return F.expr(f"crc32(string(doc_id)) % {of} <=> {fold}")
 
 

@@ -1,6 +1,8 @@
 """What some of the corpus queries return, stated as brute-force SQL for DuckDB."""
 
-_LOWERED = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
+from string import ascii_lowercase, ascii_uppercase
+
+_LOWERED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 # Expects ``nodes(id)`` and ``links(a, b)`` with every link listed both ways.
 _GROUPS = """
@@ -57,7 +59,8 @@ windows AS (
 docs AS (SELECT doc_id, {_PLAIN_WORDS} AS w FROM documents),
 phrases AS (
     SELECT doc_id, size, unnest(range(1, len(w) - size + 2)) AS place,
-        unnest([array_to_string(w[i:i + size - 1], ' ') FOR i IN range(1, len(w) - size + 2)]) phrase
+        unnest([array_to_string(w[i:i + size - 1], ' ')
+            FOR i IN range(1, len(w) - size + 2)]) AS phrase
     FROM docs JOIN (SELECT DISTINCT size FROM items WHERE size > 0) ON size <= len(w)
 ),
 hits AS (

@@ -1,4 +1,4 @@
-"""A generalised suffix automaton over words (Blumer and others, 1985), walked many lanes at once."""
+"""A generalised suffix automaton over words (Blumer and others, 1985), walked in many lanes."""
 
 from __future__ import annotations
 
@@ -27,7 +27,8 @@ class SuffixAutomaton:
         self._vocabulary, self._window = pd.Index(vocabulary), window
         moves, links, lengths = _construct(symbols.tolist(), items.bounds.tolist())
         self._link, self._length = np.array(links), np.array(lengths)
-        keys = [state * len(vocabulary) + symbol for state, out in enumerate(moves) for symbol in out]
+        width = len(vocabulary)
+        keys = [state * width + symbol for state, out in enumerate(moves) for symbol in out]
         self._moves = pd.Index(np.array(keys, np.int64))
         self._target = np.array([state for out in moves for state in out.values()], np.int64)
 

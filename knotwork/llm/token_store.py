@@ -2,7 +2,7 @@
 
 A store is a folder of little-endian files:
 
-- ``*.ids``: nothing but ids, 16 bits wide if the vocabulary allows and else 32, in ``doc_id`` order.
+- ``*.ids``: nothing but ids in ``doc_id`` order, 16 bits wide if the vocabulary allows, else 32.
 - ``*.keys``: the ``KEY`` record of each of that shard's documents, for listing the store.
 - ``*.index``: for one hash range of the keys, a minimal perfect hash function (``perfect_hash``),
   the bounds of each slot's entries, and the ``ENTRY`` records. An entry holds a fingerprint instead
@@ -76,10 +76,10 @@ class TokenStore:
         return self._listing(spark).select("doc_id")
 
     def read(self, keys: DataFrame) -> DataFrame:
-        """``doc_id, start, n_tokens, ids`` of each document stored under any ``doc_id`` of ``keys``.
+        """``doc_id, start, n_tokens, ids`` of each document stored under a ``doc_id`` of ``keys``.
 
-        ``start`` counts the ids of all documents before it, and ``ids`` holds little-endian unsigned
-        32-bit integers. Unknown keys give no row and repeated ones count once.
+        ``start`` counts the ids of all documents before it, and ``ids`` holds little-endian
+        unsigned 32-bit integers. Unknown keys give no row and repeated ones count once.
         """
         shared = share(keys.sparkSession, self)
 
@@ -104,7 +104,8 @@ class TokenStore:
         by_part = _with_part(wanted, len(self._manifest["index"])).repartition("part")
         places = map_batches(by_part.sortWithinPartitions("part"), locate, _PLACES)
         in_order = places.repartition("shard").sortWithinPartitions("shard", "offset")
-        return map_batches(in_order, fetch, "doc_id bigint, start bigint, n_tokens bigint, ids binary")
+        fields = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
+        return map_batches(in_order, fetch, fields)
 
     def _entries(self, part: int, hashes: np.ndarray, fingerprints: np.ndarray) -> tuple:
         """The entries of the keys with these hashes and fingerprints, each with its key's index."""
@@ -161,8 +162,8 @@ def write_token_store(
     """Encode every whole ``text`` and write a new store, in ascending order of ``doc_id``.
 
     A shard holds up to about ``shard_tokens`` ids and never splits a document; an index file holds
-    about ``index_keys`` keys. A null or empty text is the end id alone. Rows that share a ``doc_id``
-    are all stored, ordered by a hash of their text, and null is a key that sorts last. Other columns
+    about ``index_keys`` keys. A null or empty text is the end id alone. Rows that share an id are
+    all stored, ordered by a hash of their text, and null is a key that sorts last. Other columns
     are ignored. No rows give an empty store, and a folder that holds a store already is an error.
     """
     spark = docs.sparkSession

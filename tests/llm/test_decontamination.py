@@ -47,7 +47,8 @@ def test_overlapping_short_and_odd_items(spark, automaton_bytes):
     items += [items[0], (0, "x y"), (None, "ba co"), (50, None), (51, "?!"), (52, "y")]
     docs = [(n, babble(50)) for n in range(80)] + odd_rows() + [(90, "x"), (91, "X, y")]
     benchmark = with_clashes(frame(spark, items, ITEMS))
-    found = find_contamination(documents(spark, docs), benchmark, 5, automaton_bytes=automaton_bytes)
+    corpus = documents(spark, docs)
+    found = find_contamination(corpus, benchmark, 5, automaton_bytes=automaton_bytes)
     summary = found.select("doc_id", "n_words", "n_hit", "item_ids")
     assert_same_rows(rows(summary), every_window(docs, items, 5))
 

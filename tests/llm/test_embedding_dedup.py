@@ -26,7 +26,8 @@ def test_pairs_around_the_threshold_and_a_crowd(spark):
     points[:100] = points[100:200]
     labels = chance.integers(2, size=len(points))
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
-    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels) & ~np.eye(len(points), dtype=bool)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
     ids = list(range(len(points)))
     n_links, component = np.transpose(grouped(ids, np.argwhere(linked).tolist()))
 

@@ -32,7 +32,8 @@ def edited(text: str, chance: random.Random, edits: int) -> str:
     words = text.split()
     for _ in range(edits):
         place = chance.randint(0, len(words))
-        words[place : place + chance.randrange(2)] = [f"e{chance.randrange(9)}"] * chance.randrange(3)
+        stop = place + chance.randrange(2)
+        words[place:stop] = [f"e{chance.randrange(9)}"] * chance.randrange(3)
     return " ".join(words) or text
 
 

@@ -17,7 +17,7 @@ PASSAGE = prose("passage", 51)
 def write_corpus(folder, texts=(), labels=(), items=()) -> str:
     docs = [(doc_id, text, "xx", "web", text and len(text) or 0) for doc_id, text in texts]
     for name, records, schema in [
-        ("documents", docs, "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT"),
+        ("documents", docs, "doc_id LONG, text STRING, lang STRING, source STRING, n_chars LONG"),
         ("labels", labels, "doc_id BIGINT, quality INT"),
         ("benchmark", items, "item_id BIGINT, text STRING"),
     ]:
@@ -33,7 +33,8 @@ def test_each_stage_mends_its_own_flaw_and_nothing_else(spark, tmp_path):
     quoting = [(n, f"{prose(n, 90)} {PASSAGE} {prose(-n, 90)}") for n in (300, 301)]
     leaking = [(400, f"{prose(400, 90)} {QUESTION} {prose(-400, 90)}")]
     labels = [(n, int(n < 100)) for n in range(130)]
-    folder = write_corpus(tmp_path, clean + junk + copies + quoting + leaking, labels, [(1, QUESTION)])
+    texts = clean + junk + copies + quoting + leaking
+    folder = write_corpus(tmp_path, texts, labels, [(1, QUESTION)])
 
     docs = with_clashes(spark.read.parquet(f"{folder}/documents.parquet"))
     for (_, stage), flawed in zip(corpus_pipeline.STAGES, [junk, copies, quoting, leaking]):

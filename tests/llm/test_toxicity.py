@@ -62,7 +62,8 @@ def test_odd_rows_are_harmless(spark, model):
 
 def test_a_thinned_sample_still_finds_the_insults(spark):
     model = fit_toxicity(*training_data(spark), max_examples=150, max_occurrences=50)
-    assert all(s > 0.7 for _, s, _ in rows(score_toxicity(documents(spark, enumerate(INSULTS)), model)))
+    found = rows(score_toxicity(documents(spark, enumerate(INSULTS)), model))
+    assert all(score > 0.7 for _, score, _ in found)
 
 
 def test_without_examples_nothing_is_toxic(spark):
