@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes a session, what the stage before it kept, and the folder of the input tables. All
-but the last return the columns of ``documents``.
+but the last return the columns of ``documents``, extra ones included whatever their names. Texts of
+any length are processed whole, and no documents in give no rows out.
 """
 
 from __future__ import annotations
@@ -21,27 +22,43 @@ REPEAT_BYTES = 200
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the quality classifier on the labelled documents, and drop those that it rejects."""
+    """Train the quality classifier on the labelled documents, and drop those that it rejects.
+
+    A null text is judged like an empty one, and repeated rows share their verdict. Without labels,
+    all documents stay.
+    """
     return keep_good(docs, fit_quality(docs, training_labels(spark, sf_dir, "quality")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group that shares 80% of its 5-word shingles, link by link."""
+    """Keep one document of each group that shares 80% of its 5-word shingles, link by link.
+
+    The smallest id stays, and one of repeated rows. Null, empty and blank texts all stay.
+    """
     return keep_one_per_group(docs, shingle_words=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage that still occurs twice; a document with nothing else goes."""
+    """Cut out every passage that still occurs twice; a document with nothing else goes.
+
+    Null, empty and short texts stay as they are. Repeated rows count as repeats of each other.
+    """
     return _recounted(remove_repeats(docs, REPEAT_BYTES))
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every 10 words in a row of a test item; a document that is mostly those goes."""
+    """Cut out every 10 words in a row of a test item; a document that is mostly those goes.
+
+    Null and empty texts stay as they are, and repeated rows are each treated alike.
+    """
     return _recounted(decontaminate(docs, read_corpus_table(spark, sf_dir, "benchmark"), window=10))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence."""
+    """Give every piece of every document its place in a training sequence.
+
+    A null or empty text is one end token, and every row is packed, repeated or not.
+    """
     return packing_plan(docs)
 
 
@@ -55,11 +72,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each written as Parquet and read again by the next.
-
-    Null and empty texts are for the classifier to judge; no later stage drops them. Of repeated
-    rows with words, one stays. Extra columns pass through, and no documents give no pieces.
-    """
+    """Apply the stages to ``documents``, each written as Parquet and read again by the next."""
     docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
     for _, stage in STAGES:
         written = checkpoint(stage(spark, docs, sf_dir))
