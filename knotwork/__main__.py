@@ -120,7 +120,8 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     for name, function in JOBS.items():
-        _add_settings(add_command(name, function, "folder with the input files"), _settings(function))
+        command = add_command(name, function, "folder with the input files")
+        _add_settings(command, _settings(function))
     for name, job in STREAMS.items():
         command = add_command(name, job.begin, f"folder that Parquet files of {job.table} land in")
         command.add_argument("--interval", help='such as "1 minute"; without it, catch up and stop')

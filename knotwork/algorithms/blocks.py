@@ -93,7 +93,9 @@ def row_blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[p
         yield pa.Table.from_batches(held)
 
 
-def group_blocks(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+def group_blocks(
+    batches: Iterator[pa.RecordBatch], keys: Sequence[str]
+) -> Iterator[pa.RecordBatch]:
     """Batches that are sorted by integer ``keys``, cut anew so that none splits a group.
 
     A block is about one batch and one group large, however much the task gets in all.

@@ -59,7 +59,7 @@ def search_forest(
             matches = matches.unionByName(found.frame.drop("rank"))
             spent.append(found)
         tallies = {"all": "finds > 0", "once": "finds = 1", "twice": "finds = 2"}
-        metrics = {name: F.expr(f"count_if(src != dst AND {test})") for name, test in tallies.items()}
+        metrics = {key: F.expr(f"count_if(src != dst AND {tallies[key]})") for key in tallies}
         found = snapshot(search.merge(matches, F.expr("sum(finds) AS finds")), **metrics)
         for held in spent:
             held.release()
@@ -67,7 +67,7 @@ def search_forest(
         seen, once, twice = map(found.metrics.get, tallies)
         unseen = once * (once - 1) / (2 * (twice + 1))
         missed, scored = unseen / max(seen + unseen, 1), scored + pairs
-        log.info("%d tables scored %d pairs; estimated recall %.3f", tables.stop, scored, 1 - missed)
+        log.info("%d tables scored %d pairs; recall is about %.3f", tables.stop, scored, 1 - missed)
         if missed <= 1 - recall:
             return found.frame.drop("finds")
         growth = min(3, 1.2 * math.log(1 - recall) / math.log(missed))

@@ -123,7 +123,7 @@ def _tails(sets: DataFrame) -> DataFrame:
 
 
 def _min_hashes(entries: DataFrame, tables: range) -> DataFrame:
-    """All sets start in one bucket, and each digit is the item that one hash function puts first."""
+    """All sets start in one bucket, and each digit is the item that one hash puts first."""
     firsts = (f"array_min(transform(items, x -> xxhash64(table, {d}, x)))" for d in range(DIGITS))
     each = entries.selectExpr("*", f"explode(sequence({tables[0]}L, {tables[-1]}L)) AS table")
     digits = f"array({', '.join(firsts)}) AS digits"

@@ -53,7 +53,8 @@ def _reached_from_origins(arcs: DataFrame) -> DataFrame:
     """As ``src``, the nodes without incoming edges and all that they reach."""
     fed = arcs.selectExpr("dst AS id").distinct()
     origins = arcs.selectExpr("src AS id").distinct().join(fed, "id", "left_anti")
-    return spread_minimum(origins.selectExpr("id", "0 AS label"), arcs, "label").selectExpr("id src")
+    reached = spread_minimum(origins.selectExpr("id", "0 AS label"), arcs, "label")
+    return reached.selectExpr("id AS src")
 
 
 def _mark_back_edges(edges: pa.Table) -> pa.Table:

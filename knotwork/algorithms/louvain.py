@@ -110,7 +110,8 @@ def _move_nodes(arcs: Snapshot, tolerance: float, salt: int) -> tuple[DataFrame,
     for step in () if settled else count():
         drawn = f"pmod(xxhash64(id, {salt}, {step}), 1048576) < {int(share * 1048576)}"
         moves = f"{drawn} OR xxhash64(id) = {state.metrics['keenest']}L"
-        moved = state.frame.selectExpr("id", "strength", f"if({moves}, wanted, community) community")
+        chosen = f"if({moves}, wanted, community) AS community"
+        moved = state.frame.selectExpr("id", "strength", chosen)
         trial = _assess(moved, arcs)
         gained = trial.metrics["modularity"] - state.metrics["modularity"]
         if gained <= 0 and share * state.rows >= 0.1:

@@ -31,7 +31,7 @@ def admit_patients(
     """Place a cohort's new patients in the communities of their most similar established ones.
 
     Reads ``patient_procedures``. Patients who qualified before ``new_from`` are established. Saves
-    in ``output_dir`` the dataset ``established``, with their ``treatments`` and as ``members`` their
+    in ``output_dir`` the dataset ``established``, with their ``treatments`` and as ``members`` the
     peers and communities, and ``placements``, which also shows who could not be ``placed``.
     """
     store = Store(spark, output_dir)

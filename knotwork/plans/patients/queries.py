@@ -28,7 +28,8 @@ def patient_intake_job(spark: SparkSession, data_dir: str) -> DataFrame:
     store = intake.admit_patients(spark, data_dir, Store.scratch(spark).root)
     old = store.read(intake.ESTABLISHED, intake.MEMBERS).withColumn("is_new", F.lit(False))
     new = store.read(intake.PLACEMENTS).withColumn("is_new", F.lit(True))
-    return old.unionByName(new.drop("placed")).select("patient_id", "is_new", "peer_ids", "community")
+    both = old.unionByName(new.drop("placed"))
+    return both.select("patient_id", "is_new", "peer_ids", "community")
 
 
 def patient_code_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ def assess_plant_risk(
     settings: RiskSettings = DEFAULT_SETTINGS,
     tables: Sequence[str] = INPUT_TABLES,
 ) -> Store:
-    """Merge a delivery into the plant graph, and find its subsystems, loops, key machines and twins.
+    """Merge a delivery into the plant graph; find its subsystems, loops, key machines and twins.
 
     Merges those of ``tables`` that the delivery has into the graph ``plant`` in ``output_dir``, as
     ``plant-load`` does, and analyses all that this graph then holds. Saves:

@@ -161,7 +161,8 @@ feeds AS (SELECT src, dst, 1 AS weight FROM flow),
 fed AS (SELECT src AS id FROM flow UNION SELECT dst FROM flow)
 SELECT records.*, first.component AS first_wcc, ranked.score AS first_pagerank, wcc, scc, pagerank
 FROM ({_MACHINE_RECORDS} UNION BY NAME
-      SELECT dst_machine_id AS machine_id FROM readings WHERE machine_id NOT IN (FROM listed)) records
+      SELECT dst_machine_id AS machine_id FROM readings
+      WHERE machine_id NOT IN (FROM listed)) records
 LEFT JOIN {components("fed", "feeds")} first ON first.id = machine_id
 LEFT JOIN {pagerank("fed", "feeds")} ranked ON ranked.id = machine_id
 LEFT JOIN ({MACHINE_RISKS}) final ON final.number = machine_id"""

@@ -73,6 +73,6 @@ def route_by_name(
     if unknown := asked - ids.keys():
         raise ValueError(f"No station is called {' or '.join(map(repr, sorted(unknown)))}")
     ends = (0, ids[source], ids[target], ids.get(closed))
-    trip = report_frame(spark, [ends], "request_id INT, source BIGINT, target BIGINT, closed BIGINT")
+    trip = report_frame(spark, [ends], "request_id INT, source LONG, target LONG, closed LONG")
     route = Router(build_network(stations, links).edges).route(trip, avoid="closed")
     return routing.itineraries(materialize(route), "path", names).drop("request_id").sort("step_no")

@@ -254,7 +254,9 @@ class Store:
         else:
             rows = self.spark.read.schema(schema.add(_BUCKET, "integer")).parquet(*paths)
             rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, [-1, *buckets]))})").drop(_BUCKET)
-        return last_writes(rows, layout.unique_key, layout.sequence) if _may_supersede(entry) else rows
+        if _may_supersede(entry):
+            rows = last_writes(rows, layout.unique_key, layout.sequence)
+        return rows
 
     def _publish(
         self, name: str, version: int, manifest: dict, additions: Mapping[str, DataFrame]

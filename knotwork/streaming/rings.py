@@ -65,7 +65,8 @@ def start_card_links(pay_edges: DataFrame, nodes: DataFrame, sink: Sink) -> Stre
         cards = materialize(history.leaving(endpoints(transfers)).where(F.col("type") == CARD))
         found = shared_card_links(Graph(nodes, transfers.unionByName(cards)))
         links = materialize(found.selectExpr("src AS src_id", "dst AS dst_id"))
-        completed = new_rows(links, store.find(CARD_LINKS, ROWS, links.select("src_id"), like=links))
+        known = store.find(CARD_LINKS, ROWS, links.select("src_id"), like=links)
+        completed = new_rows(links, known)
         return Changes(append={_HISTORY: history.filed, ROWS: completed}, layouts=_CARD_LAYOUTS)
 
     relevant = Graph(nodes, as_edges(pay_edges)).typed(TRANSFER, CARD).select("src", "dst", "type")
@@ -151,7 +152,7 @@ class _GroupKeeper:
     ) -> DataFrame:
         """``src, dst, holds`` for the links of ``affected`` accounts that came or went, both ways.
 
-        They are decided by the uses of those accounts' personal identifiers, and by all edges of the
+        They are decided by the uses of those accounts' personal identifiers, and all edges of the
         accounts, their transfer partners and those with whom they share a rare identifier.
         """
         own = materialize(history.of(affected))
@@ -171,7 +172,7 @@ class _GroupKeeper:
         return tally.where("sides = 1").drop("sides")
 
     def _changed_users(self, changed_links: DataFrame) -> DataFrame:
-        """The rows that differ after regrouping. No unchanged link leaves a group, so most stand."""
+        """The rows that differ once the groups with a changed link or user are formed anew."""
         alone = users(self.nodes).selectExpr("*", "id AS wcc_id", "int(NULL) AS fraud_risk")
         seeds = changed_links.selectExpr("src AS id")
         if self.just_started:

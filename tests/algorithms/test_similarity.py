@@ -47,7 +47,8 @@ def test_exact_set_similarity(spark, limits):
 @pytest.mark.parametrize("max_packed_set", [1024, 7])
 def test_approximate_set_similarity_reports_true_scores_and_misses_little(spark, max_packed_set):
     edges = baskets(1200)
-    sets, limits = brute_force.neighbors(edges), {"tile_rows": 256, "max_packed_set": max_packed_set}
+    sets = brute_force.neighbors(edges)
+    limits = {"tile_rows": 256, "max_packed_set": max_packed_set}
     found = rows(node_similarity(edge_frame(spark, edges), exact=False, **limits))
     assert all(src != dst for src, _, dst, _ in found)
     assert len({(src, dst) for src, _, dst, _ in found}) == len(found)
@@ -68,7 +69,8 @@ def test_approximate_searches_miss_the_same_matches_in_every_run(spark):
         sets = edge_frame(spark, edges).repartition(partitions)
         points = frame(spark, vectors, VECTOR).repartition(partitions)
         similar = node_similarity(sets, exact=False, tile_rows=256)
-        return rows(similar), rows(nearest_neighbors(points, recall=0.8, tile_rows=64).drop("similarity"))
+        near = nearest_neighbors(points, recall=0.8, tile_rows=64)
+        return rows(similar), rows(near.drop("similarity"))
 
     edges, vectors = baskets(1200), list(blobs(1000).items())
     first = search(edges, vectors, 1)

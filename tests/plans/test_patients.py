@@ -118,7 +118,8 @@ def test_new_patients_join_the_community_of_most_of_their_peers(spark, any_dir):
     if ties:
         assert_good_communities(community, sorted(ties))
     for patient, is_new, peers, placed in found:
-        scores = {p: brute_force.jaccard(sets[patient], sets[p]) for p in lines if sets[p] & sets[patient]}
+        own = sets[patient]
+        scores = {p: brute_force.jaccard(own, sets[p]) for p in lines if sets[p] & own}
         assert peers == sorted(scores.keys() - {patient}, key=lambda p: (-scores[p], lines[p]))[:10]
         votes = [community[peer] for peer in peers if peer in community]
         assert not is_new or placed == max(votes, key=votes.count, default=None)

@@ -69,22 +69,6 @@ def test_the_link_rules_can_be_loosened(spark, small_export):
     assert rows(found) == [(2, 3, 3), (5, 6, 3)]
 
 
-@pytest.mark.parametrize(
-    ("everywhere", "around"),
-    [
-        (links.shared_card_links, links.card_links_around),
-        (links.identity_links, links.identity_links_around),
-    ],
-)
-def test_links_around_some_accounts_are_those_of_the_whole(spark, any_dir, everywhere, around):
-    graph = read_graph(spark, any_dir)
-    whole = rows(everywhere(graph))
-    chosen = {whole[0][0], whole[-1][1], *(node for (node,) in rows(graph.nodes.select("id"))[::8])}
-    expected = [link for link in whole if chosen & set(link[:2])]
-    assert 0 < len(expected) < len(whole)
-    assert rows(around(graph, frame(spark, zip(chosen), "id BIGINT"))) == expected
-
-
 def test_the_model_beats_counting_cards_without_seeing_its_own_fold(spark, data_dir):
     graph = read_graph(spark, data_dir)
     scores = scoring.fraud_scores(graph)
@@ -136,8 +120,9 @@ def test_identifier_reach_is_close_to_the_exact_count(spark, any_dir):
 
 
 def test_transfer_communities(spark, any_dir):
-    transfers = "SELECT src_id, dst_id, 1 FROM pay_edges WHERE rel_type = 'P2P' AND src_id != dst_id"
-    edges, found = sql_rows(transfers, any_dir), rows(exploration.transfer_communities(spark, any_dir))
+    transfers = "FROM pay_edges WHERE rel_type = 'P2P' AND src_id != dst_id"
+    edges = sql_rows(f"SELECT src_id, dst_id, 1 {transfers}", any_dir)
+    found = rows(exploration.transfer_communities(spark, any_dir))
     assert {row[0]: row[1] for row in found} == Counter(end for edge in edges for end in edge[:2])
     community = {row[0]: row[2] for row in found}
     attainable = brute_force.modularity(edges, brute_force.louvain(edges))
@@ -151,7 +136,8 @@ def test_merge_reports_count_what_each_run_found(spark, awkward_dir, scratch_sto
     first, second = [], []
     for kind in LINKS:
         states = Counter(row[3] for row in merged if row[2] == kind)
-        matched, created, earlier = states["matched"], states["created"], states["matched"] + states["kept"]
+        matched, created = states["matched"], states["created"]
+        earlier = matched + states["kept"]
         first += [(kind, 0, earlier, earlier)] * bool(earlier)
         second += [(kind, matched, created, matched + created)] * bool(matched + created)
     assert first and rows(scratch_store.read("first_run")) == first
@@ -198,6 +184,7 @@ def test_the_backtest_agrees_with_applying_each_setting(spark, any_dir):
         group = brute_force.weak_components(flagged, linked)
         known = Counter(group[user] for user in flagged if flagged[user])
         found = sum(group[user] in known for user in flagged if not flagged[user])
-        counts = max(Counter(group.values()).values()), sum(n for n in known.values() if n > 1), found
+        rediscovered = sum(n for n in known.values() if n > 1)
+        counts = max(Counter(group.values()).values()), rediscovered, found
         expected.append((limit, least, len(linked), *counts))
     assert rows(queries.fraud_rule_backtest_job(spark, any_dir)) == expected

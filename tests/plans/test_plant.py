@@ -142,10 +142,11 @@ def test_bottlenecks_and_loop_breaking_feeds(spark, any_dir):
     scores = brute_force.betweenness(feeds)
     found = rows(queries.plant_flow_bottlenecks(spark, any_dir))
     assert_same_rows(found, [(machine, scores[machine]) for (machine,) in listed])
-    brute_force.assert_loops_are_broken(feeds, rows(queries.plant_loop_breaking_feeds(spark, any_dir)))
+    marked = rows(queries.plant_loop_breaking_feeds(spark, any_dir))
+    brute_force.assert_loops_are_broken(feeds, marked)
 
 
-def test_merging_the_listings_again_is_reported_to_create_nothing(spark, awkward_dir, scratch_store):
+def test_a_second_merge_is_reported_to_create_nothing(spark, awkward_dir, scratch_store):
     labels = [row[0] for row in rows(queries.plant_merge_nodes(spark, awkward_dir))]
     created = [labels.count("Machine"), labels.count("Sensor"), 0, 0]
     expected = list(zip(range(1, 5), ["Machine", "Sensor"] * 2, created))
@@ -157,7 +158,8 @@ def test_results_with_chosen_settings_lie_beside_the_properties(spark, tmp_path,
     main(["plant-load", write_tables(tmp_path / "a", machines=machines), store.root])
     feeds = write_tables(tmp_path / "b", machine_feeds=[(1, 1, 2, 50)])
     main(["plant-risk", feeds, store.root, "--damping", "0.5", "--embedding-size", "3"])
-    nodes = store.load_graph("plant").nodes.selectExpr("machine_type", "pagerank", "size(embedding)")
+    stored = store.load_graph("plant")
+    nodes = stored.nodes.selectExpr("machine_type", "pagerank", "size(embedding)")
     assert rows(nodes) == [("Press", 0.5, 3), ("Saw", 0.75, 3), ("Spare", None, None)]
 
 

@@ -58,7 +58,8 @@ def test_requests_without_a_route_are_reported(spark, delivery, scratch_store):
 
 def test_every_inner_stop_has_its_fallback(spark, any_dir, scratch_store):
     known = "IN (SELECT station_id FROM stations)"
-    links = f"SELECT source_node_id a, target_node_id b FROM station_links WHERE a {known} AND b {known}"
+    ends = "source_node_id a, target_node_id b"
+    links = f"SELECT {ends} FROM station_links WHERE a {known} AND b {known}"
     onward = brute_force.neighbors(brute_force.undirected(sql_rows(links, any_dir)))
     crosswalk = sql_rows(sql.TRANSIT_STATION_CROSSWALK, any_dir)
     ids, shown = {row[0]: row[1] for row in crosswalk}, {r[1]: r[0] for r in crosswalk if r[3]}
@@ -70,7 +71,7 @@ def test_every_inner_stop_has_its_fallback(spark, any_dir, scratch_store):
         return path if source in hops else None
 
     expected, unrouted = [], []
-    for pair in sql_rows("SELECT DISTINCT source_station, target_station FROM trip_requests", any_dir):
+    for pair in set(sql_rows("SELECT source_station, target_station FROM trip_requests", any_dir)):
         ends = [ids.get(name) for name in pair]
         if None in ends or not (usual := route(*ends, None)):
             unrouted.append((*pair, "unknown_station" if None in ends else "no_route"))

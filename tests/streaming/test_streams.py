@@ -102,6 +102,20 @@ def test_fraud_groups(spark, replay, store, awkward_dir):
     assert_same_rows(rows(groups), sql_rows(payments_sql.FRAUD_RING_JOB, awkward_dir))
 
 
+def test_a_neighbourhood_is_enough_to_take_in_a_few_late_edges(spark, tmp_path, store, data_dir):
+    landing = Landing(spark, tmp_path, "pay_edges")
+    edges = sql_rows("FROM pay_edges", data_dir)
+    random.Random(2).shuffle(edges)
+    for records in (edges[600:], edges[:600]):
+        landing.deliver(records)
+        for job in (jobs.CARD_LINKS, jobs.FRAUD_GROUPS):
+            job.start(landing.stream, Sink(store), data_dir).awaitTermination()
+    expected = f"SELECT src_id, dst_id FROM ({payments_sql.FRAUD_SHARED_CARD_LINKS})"
+    assert_matches_sql(store.read(rings.CARD_LINKS), expected, data_dir)
+    groups = store.read(rings.FRAUD_GROUPS).select("id", "flagged", "wcc_id", "fraud_risk")
+    assert_same_rows(rows(groups), sql_rows(payments_sql.FRAUD_RING_JOB, data_dir))
+
+
 def test_groups_follow_new_hubs_users_and_flags(spark, tmp_path, store):
     users = [(1, ["User"], 1), (2, ["User"], 0), (3, ["User"], 0), (4, ["User"], 0)]
     landing = Landing(spark, tmp_path, "pay_edges")
@@ -180,7 +194,7 @@ def test_the_command_line_runs_a_stream(spark, tmp_path, store, awkward_dir):
 def payment(n: int) -> tuple:
     """Three edges in a row make a pair of accounts share a card and a transfer."""
     first = n - n % 3
-    return n, *[(first, -first - 1, "HAS_CC"), (n, -first - 1, "HAS_CC"), (first, n - 1, "P2P")][n % 3]
+    return (n, first, n - 1, "P2P") if n % 3 == 2 else (n, n, -first - 1, "HAS_CC")
 
 
 def scanned_rows(stored) -> int:
