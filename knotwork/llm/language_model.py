@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.llm.arrays import run_bounds, to_binary, to_lists
-from knotwork.llm.maxent import FAN_OUT, FEATURES, Classes, Tally, Tokens, log10_probabilities
+from knotwork.llm.maxent import FAN_OUT, FEATURES, Classes, Predictor, Tally, Tokens
 from knotwork.llm.tasks import BLOCK_BYTES, checkpoint, map_batches, map_texts, share, text_blocks
 from knotwork.llm.text import Texts
 from knotwork.operators.groups import lookup
@@ -45,7 +46,7 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     frequent_tokens: int = 2**18,
-    hash_bits: int = 16,
+    hash_bits: int = 17,
     steps: int = 4,
     rate: float = 0.6,
     damping: float = 4.0,
@@ -62,17 +63,17 @@ def fit_language_model(
     totals = partial.groupBy("token").agg(F.sum("count").alias("count"))
     counts = checkpoint(totals, tokens=F.sum("count"))
     train_tokens = counts.metrics["tokens"] or 0
-    frequent = counts.frame.orderBy(F.desc("count"), "token").limit(frequent_tokens).toArrow()
+    frequent = _most_frequent(counts.frame, frequent_tokens)
     masses = frequent["count"].to_numpy() + 1
     masses = np.append(masses, train_tokens + counts.rows + 1 - masses.sum())
     classes = Classes.of(frequent["token"].to_numpy(), masses)
 
     weights = np.zeros((len(FEATURES), 2**hash_bits, FAN_OUT), np.float32)
-    # A task's gradient has a fixed size, so each task gets a full split's worth of its batch.
-    tasks = max(1, math.ceil(texts.rdd.getNumPartitions() / steps))
+    # A task's gradient has a fixed size, so each task gets half a split's worth of its batch.
+    tasks = max(1, math.ceil(2 * texts.rdd.getNumPartitions() / steps))
     for step in range(steps):
         batch = texts.where(F.pmod(F.xxhash64("text"), F.lit(steps)) == step).coalesce(tasks)
-        current = share(docs.sparkSession, (classes, weights))
+        current = share(docs.sparkSession, Predictor(classes, weights))
         observed, expected = _tally(batch, current, weights.shape)
         current.destroy()
         move = (observed - expected) / ((observed + expected) / 2 + damping)
@@ -86,19 +87,20 @@ def score_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     ``score`` is the model's log10 probability of the text, ``base_score`` that of an add-one
     unigram model, and ``n_known`` counts the tokens that occurred in training. A null or empty text
-    is the end token alone. Repeated rows and null ids each get their row; other columns are ignored.
+    is the end token alone. Repeated rows and null ids each get a row; other columns are ignored.
     """
-    shared = share(docs.sparkSession, (model.classes, model.weights, np.log10(model.leaf_masses)))
+    parts = Predictor(model.classes, model.weights), np.log10(model.leaf_masses)
+    shared = share(docs.sparkSession, parts)
 
     def score(texts: Texts) -> Sequence:
-        classes, weights, log_masses = shared.value
+        predictor, log_masses = shared.value
         tokens = Tokens.of(texts)
-        leaves = classes.leaves(tokens.keys)
-        rare = np.flatnonzero(leaves == classes.rare)
+        leaves = predictor.classes.leaves(tokens.keys)
+        rare = np.flatnonzero(leaves == predictor.classes.rare)
         return (
             np.diff(tokens.bounds),
             tokens.totals(log_masses[leaves]),
-            tokens.totals(log10_probabilities(classes, weights, tokens, leaves)),
+            tokens.totals(predictor.log10_probabilities(tokens, leaves)),
             to_lists(np.searchsorted(rare, tokens.bounds), tokens.keys[rare]),
         )
 
@@ -128,14 +130,23 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         yield keys[runs[:-1]], np.diff(runs)
 
 
+def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
+    """At most ``limit`` rows from the top, cut by a histogram so that no task gathers them all."""
+    band = F.floor(16 * F.log2("count"))
+    histogram = sorted(counts.groupBy(band).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in histogram)
+    beyond = next((row[0] for row, total in zip(histogram, totals) if total > limit), -1)
+    return counts.where(band > beyond).toArrow().sort_by("token")
+
+
 def _tally(texts: DataFrame, model: Broadcast, shape: tuple[int, ...]) -> np.ndarray:
     """The observed and the expected count of every weight's feature in ``texts``."""
 
     def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        tally = Tally(*model.value)
+        tally = Tally(model.value)
         for _, block in text_blocks(batches):
             tally.add(Tokens.of(block))
-        both = np.hstack([part.reshape(_SLICES, -1) for part in (tally.observed, tally.expected)])
+        both = tally.counts.reshape(_SLICES, -1)
         for numbers in np.split(np.arange(_SLICES), 32):
             yield numbers, to_binary(np.arange(len(numbers) + 1) * both.shape[1], both[numbers])
 
@@ -147,8 +158,10 @@ def _tally(texts: DataFrame, model: Broadcast, shape: tuple[int, ...]) -> np.nda
         yield pa.record_batch({"slice": [key[0]], "sums": [total.astype(np.float32).tobytes()]})
 
     fields = "slice bigint, sums binary"
-    summed = map_batches(texts, in_task, fields).groupBy("slice").applyInArrow(add_up, fields)
-    totals = np.zeros((2, _SLICES, math.prod(shape) // _SLICES), np.float32)
-    for number, sums in summed.collect():
-        totals[:, number] = np.frombuffer(sums, np.float32).reshape(2, -1)
-    return totals.reshape(2, *shape)
+    slices = map_batches(texts, in_task, fields).groupBy("slice")
+    summed = checkpoint(slices.applyInArrow(add_up, fields))
+    totals = np.zeros((*shape[:-1], 2, FAN_OUT), np.float32)
+    for number, sums in summed.frame.collect():
+        totals.reshape(_SLICES, -1)[number] = np.frombuffer(sums, np.float32)
+    summed.release()
+    return np.moveaxis(totals, -2, 0)

@@ -19,11 +19,14 @@ import pandas as pd
 from knotwork.llm.arrays import GOLDEN, mix, owners
 from knotwork.llm.text import NON_SPACE, Texts
 
-FAN_OUT = 16
+FAN_OUT = 8
 END = 0
 # How far back each feature looks: the bigram, the trigram, and the bigram that skips a token.
 FEATURES = ((1,), (1, 2), (2,))
 
+_BATCH_TOKENS = 16_384
+_ONES = np.ones(FAN_OUT, np.float32)
+
 
 @dataclass(frozen=True)
 class Tokens:
@@ -46,7 +49,7 @@ class Tokens:
             for distance in distances:
                 row *= GOLDEN
                 row += np.where(place < distance, END, np.roll(self.keys, distance)).view(np.uint64)
-        return hashes
+        return mix(hashes).astype(np.uint32)
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """The sum of each text's ``values``."""
@@ -64,21 +67,21 @@ class Classes:
     tokens: pd.Index
     parent: np.ndarray
     choice: np.ndarray
-    log_shares: np.ndarray
+    shares: np.ndarray
 
     @classmethod
     def of(cls, tokens: np.ndarray, masses: np.ndarray) -> Classes:
         heap = sorted(zip(masses.tolist(), range(len(masses))))
         count = max(1, -(-(len(masses) - 1) // (FAN_OUT - 1)))
         parent, choice = np.full((2, len(masses) + count), -1)
-        log_shares = np.full((count, FAN_OUT), -np.inf, np.float32)
+        shares = np.zeros((count, FAN_OUT), np.float32)
         for index in range(count):
             size = len(heap) - (count - 1 - index) * (FAN_OUT - 1)
             weights, nodes = map(list, zip(*(heapq.heappop(heap) for _ in range(size))))
             parent[nodes], choice[nodes] = index, range(size)
-            log_shares[index, :size] = np.log(np.divide(weights, sum(weights)))
+            shares[index, :size] = np.divide(weights, sum(weights))
             heapq.heappush(heap, (sum(weights), len(masses) + index))
-        return cls(pd.Index(tokens), parent, choice, log_shares)
+        return cls(pd.Index(tokens), parent, choice, shares)
 
     @property
     def rare(self) -> int:
@@ -93,64 +96,69 @@ class Classes:
 
 @dataclass(frozen=True)
 class Softmaxes:
-    """One factor for each of the tokens ``at``: weight ``rows`` by feature, and the outcome."""
+    """One factor for each of the tokens ``at``: weight ``rows`` by feature, and the outcome.
+
+    A choice's probability is its share of the ``total`` of its row of ``odds``.
+    """
 
     at: np.ndarray
     rows: np.ndarray
     chosen: np.ndarray
-    probabilities: np.ndarray
-
-
-def softmaxes(
-    classes: Classes, weights: np.ndarray, tokens: Tokens, leaves: np.ndarray, batch: int = 8_192
-) -> Iterator[Softmaxes]:
-    """Every factor of every token, from the leaves up, in batches that fit a processor's cache."""
-    contexts, root = tokens.contexts(), len(classes.log_shares) - 1
-    salts = mix(np.arange(1, root + 2, dtype=np.uint64))
-    shift = np.uint64(64 - (weights.shape[1] - 1).bit_length())
-    pending, nodes = np.arange(len(leaves)), leaves
-    while len(pending):
-        parents = classes.parent[nodes]
-        for first in range(0, len(pending), batch):
-            part = slice(first, first + batch)
-            at, parent = pending[part], parents[part]
-            rows = ((contexts.take(at, axis=1) ^ salts[parent]) * GOLDEN >> shift).view(np.int64)
-            scores = classes.log_shares.take(parent, axis=0)
-            for table, row in zip(weights, rows):
-                scores += table.take(row, axis=0)
-            np.exp(scores, out=scores)
-            scores /= np.einsum("ij->i", scores)[:, None]
-            yield Softmaxes(at, rows, classes.choice[nodes[part]], scores)
-        pending, nodes = pending[parents < root], parents[parents < root] + classes.rare + 1
-
-
-def log10_probabilities(
-    classes: Classes, weights: np.ndarray, tokens: Tokens, leaves: np.ndarray
-) -> np.ndarray:
-    """For every token, the probability of its leaf given the tokens before it."""
-    total = np.zeros(len(leaves))
-    for step in softmaxes(classes, weights, tokens, leaves):
-        total[step.at] += np.log10(step.probabilities[np.arange(len(step.at)), step.chosen])
-    return total
+    odds: np.ndarray
+    total: np.ndarray
+
+
+class Predictor:
+    """The model at fixed weights. It multiplies their exponentials, so a token needs no ``exp``."""
+
+    def __init__(self, classes: Classes, weights: np.ndarray) -> None:
+        self.classes, self.factors = classes, np.exp(weights)
+        self._salts = mix(np.arange(1, len(classes.shares) + 1, dtype=np.uint64)).astype(np.uint32)
+
+    def softmaxes(self, tokens: Tokens, leaves: np.ndarray) -> Iterator[Softmaxes]:
+        """Every factor of every token, from the leaves up, in batches that fit a CPU's cache."""
+        classes, last_row = self.classes, self.factors.shape[1] - 1
+        contexts, root = tokens.contexts(), len(classes.shares) - 1
+        for first in range(0, len(leaves), _BATCH_TOKENS):
+            nodes = leaves[first : first + _BATCH_TOKENS]
+            at = first + np.arange(len(nodes))
+            while len(at):
+                parent = classes.parent.take(nodes)
+                hashes = contexts.take(at, axis=1) ^ self._salts.take(parent)
+                rows = (hashes & last_row).astype(np.int64)
+                odds = classes.shares.take(parent, axis=0)
+                for table, row in zip(self.factors, rows):
+                    odds *= table.take(row, axis=0)
+                yield Softmaxes(at, rows, classes.choice.take(nodes), odds, odds @ _ONES)
+                below = np.flatnonzero(parent < root)
+                at, nodes = at.take(below), parent.take(below) + classes.rare + 1
+
+    def log10_probabilities(self, tokens: Tokens, leaves: np.ndarray) -> np.ndarray:
+        """For every token, the probability of its leaf given the tokens before it."""
+        product = np.ones(len(leaves))
+        for step in self.softmaxes(tokens, leaves):
+            outcomes = np.arange(0, step.odds.size, FAN_OUT) + step.chosen
+            np.multiply.at(product, step.at, (step.odds.take(outcomes) / step.total).astype(float))
+        return np.log10(product)
 
 
 class Tally:
     """How often each weight's feature was observed, and how often the model expected it.
 
-    Their difference is the gradient of the log-likelihood.
+    Their difference is the gradient of the log-likelihood. ``counts[feature, row]`` holds the two
+    side by side, so that one cache line serves both.
     """
 
-    def __init__(self, classes: Classes, weights: np.ndarray) -> None:
-        self._classes, self._weights = classes, weights
-        self.observed, self.expected = np.zeros_like(weights), np.zeros_like(weights)
+    def __init__(self, predictor: Predictor) -> None:
+        self._predictor = predictor
+        self.counts = np.zeros((*predictor.factors.shape[:2], 2, FAN_OUT), np.float32)
 
     def add(self, tokens: Tokens) -> None:
-        leaves = self._classes.leaves(tokens.keys)
-        # Two floats viewed as one complex number are scattered for the price of one.
-        halves = np.arange(FAN_OUT // 2)
-        for step in softmaxes(self._classes, self._weights, tokens, leaves):
-            pairs = step.probabilities.view(np.complex64).ravel()
-            for observed, expected, row in zip(self.observed, self.expected, step.rows):
-                np.add.at(observed.ravel(), row * FAN_OUT + step.chosen, np.float32(1))
-                places = (row[:, None] * len(halves) + halves).ravel()
-                np.add.at(expected.view(np.complex64).ravel(), places, pairs)
+        leaves = self._predictor.classes.leaves(tokens.keys)
+        for step in self._predictor.softmaxes(tokens, leaves):
+            # Two floats viewed as one complex number are scattered for the price of one.
+            pairs = (step.odds / step.total[:, None]).view(np.complex64).T
+            for table, rows in zip(self.counts.reshape(len(FEATURES), -1), step.rows * FAN_OUT):
+                np.add.at(table, 2 * rows + step.chosen, np.float32(1))
+                for place, pair in enumerate(pairs, FAN_OUT // 2):
+                    np.add.at(table.view(np.complex64)[place:], rows, pair)

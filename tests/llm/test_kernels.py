@@ -17,7 +17,7 @@ from knotwork.llm.arrays import bounds_of
 from knotwork.llm.binary_codes import Quantizer, estimates, may_reach
 from knotwork.llm.decision_tree import grow, predict
 from knotwork.llm.deep_shallow import Suffixes
-from knotwork.llm.maxent import FAN_OUT, FEATURES, Classes, Tally, Tokens, log10_probabilities
+from knotwork.llm.maxent import FAN_OUT, FEATURES, Classes, Predictor, Tally, Tokens
 from knotwork.llm.packing import sum_of_squares
 from knotwork.llm.set_relations import Bundle, probe_lists
 from knotwork.llm.suffix_automaton import SuffixAutomaton
@@ -109,7 +109,8 @@ families = st.lists(st.sets(st.integers(0, 9), min_size=1), min_size=1, max_size
 def test_answers_derived_from_pivots_are_exact(these, those, percent):
     def bundle(sets):
         sizes = np.array(list(map(len, sets)))
-        return Bundle.of(sizes, sizes, sizes, bounds_of(sizes), np.concatenate(list(map(list, sets))))
+        elements = np.concatenate(list(map(list, sets)))
+        return Bundle.of(sizes, sizes, sizes, bounds_of(sizes), elements)
 
     assert list(zip(*bundle(these).links(bundle(those), percent))) == [
         (i, j)
@@ -153,20 +154,22 @@ def small_model():
 
 def test_next_token_probabilities_add_up_to_one(small_model):
     tokens = Tokens.of(block([f"w1 w2 {w}" for w in [*(f"w{n}" for n in range(60)), "rare", ""]]))
-    found = log10_probabilities(*small_model, tokens, small_model[0].leaves(tokens.keys))
+    found = Predictor(*small_model).log10_probabilities(tokens, small_model[0].leaves(tokens.keys))
     assert (10 ** found[tokens.bounds[:-1] + 2]).sum() == pytest.approx(1, abs=1e-5)
 
 
 def test_the_tally_is_the_gradient_of_the_likelihood(small_model):
     classes, weights = small_model
-    tokens, tally = Tokens.of(block(["w1 w59 w59 rare w7", "w58 w1"])), Tally(classes, weights)
+    tokens = Tokens.of(block(["w1 w59 w59 rare w7", "w58 w1"]))
+    leaves, tally = classes.leaves(tokens.keys), Tally(Predictor(classes, weights))
     tally.add(tokens)
     nudge = np.random.default_rng(1).normal(size=weights.shape).astype(np.float32) / 100
     below, above = (
-        log10_probabilities(classes, moved, tokens, classes.leaves(tokens.keys)).sum() * np.log(10)
+        Predictor(classes, moved).log10_probabilities(tokens, leaves).sum() * np.log(10)
         for moved in (weights - nudge, weights + nudge)
     )
-    slope = ((tally.observed - tally.expected) * nudge).sum()
+    observed, expected = np.moveaxis(tally.counts, 2, 0)
+    slope = ((observed - expected) * nudge).sum()
     assert (above - below) / 2 == pytest.approx(slope, rel=0.01)
 
 
