@@ -47,14 +47,15 @@ def search_forest(
     if not 0 < recall < 1:
         raise ValueError(f"The recall must lie between 0 and 1, not at {recall}")
     tables, found, scored = range(_FIRST_TABLES), None, 0
+    content = entries.frame.selectExpr("id", "probe AS asks", *search.content)
     while True:
-        hashed = snapshot(hasher(entries.frame, tables))
+        hashed = snapshot(hasher(entries.frame, tables).withColumn("asks", F.col("probe")))
         dealt, pairs = _split_crowds(hashed.frame, bucket_rows(search))
-        rows = snapshot(dealt.drop("digits").join(entries.frame, ["id", "probe", "indexed"]))
-        probes = rows.frame.where("probe").withColumn("floor", F.lit(floor))
-        matches = search.compare(probes, rows.frame.where("indexed"), ["bucket"], rows.rows)
-        matches = matches.withColumn("finds", F.lit(1))
-        spent = [hashed, rows]
+        # Only ids are dealt out; the content joins them on the way to their tiles.
+        tiles = search.in_tiles(dealt.drop("digits"), ["bucket"])
+        filled = tiles.join(content, ["id", "asks"]).withColumn("floor", F.lit(floor))
+        matches = search.score(filled, ["bucket"], hashed.rows).withColumn("finds", F.lit(1))
+        spent = [hashed]
         if found:
             matches = matches.unionByName(found.frame.drop("rank"))
             spent.append(found)

@@ -12,7 +12,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from knotwork.runtime import task_count
 TILE_ROWS = 2048
 _ENTRIES_PER_TASK = 100_000
 _STRETCHES_PER_MATCH = 3
+_MATCH = ["src", "dst", "similarity"]
 _FINGERPRINT = ["content_low", "content_high"]
 
 
@@ -54,11 +54,14 @@ class Scorer:
         order = np.lexsort((by_id, -np.rint(value * 10.0**self.decimals), row))
         kept = order[np.arange(len(row)) - np.searchsorted(row, row) < keep]
         src, dst = probes["id"].take(row[kept]), indexed["id"].take(column[kept])
-        return pa.table({"src": src, "dst": dst, "similarity": value[kept]})
+        return pa.table([src, dst, value[kept]], _MATCH)
 
     def best_in_tile(self, tile: pa.Table) -> pa.Table:
-        """:meth:`best` for a table that holds both sides, told apart by ``probe``."""
-        return self.best(tile.filter(tile["probe"]), tile.filter(pc.invert(tile["probe"])))
+        """:meth:`best` for a table that holds both sides, marked ``probe`` and ``indexed``."""
+        probes, indexed = tile.filter(tile["probe"]), tile.filter(tile["indexed"])
+        if not probes.num_rows or not indexed.num_rows:
+            return tile.select(["id", "id", "floor"])[:0].rename_columns(_MATCH)
+        return self.best(probes, indexed)
 
 
 class TopSearch:
@@ -99,24 +102,37 @@ class TopSearch:
     ) -> DataFrame:
         """``src, dst, similarity``: each probe's best per tile, down to the probe's ``floor``."""
         columns = list(dict.fromkeys([*bucket, "id", *self.content]))
-        sides = probes.selectExpr(*columns, "true AS probe", "floor").unionByName(
-            indexed.selectExpr(*columns, "false AS probe", "0D AS floor")
+        sides = probes.selectExpr(*columns, "true probe", "false indexed", "floor").unionByName(
+            indexed.selectExpr(*columns, "false probe", "true indexed", "0D floor")
         )
-        grids = sides.groupBy(*bucket).agg(
+        return self.score(self.in_tiles(sides, bucket), bucket, entry_count)
+
+    def in_tiles(self, rows: DataFrame, bucket: Sequence[str]) -> DataFrame:
+        """Copy a ``probe`` to a row of its bucket's grid of tiles, an ``indexed`` one to a column.
+
+        A row that is both is sent once to the ``tile`` where the two cross.
+        """
+        grids = rows.groupBy(*bucket).agg(
             F.expr(f"ceil(count_if(probe) / {self.tile_rows}) AS high"),
-            F.expr(f"ceil(count_if(NOT probe) / {self.tile_rows}) AS wide"),
-        )
-        # A probe goes to every tile of one row of the grid, an indexed row to one column.
-        row, column = "pmod(xxhash64(id), high) * wide", "pmod(xxhash64(id), wide)"
-        across = f"sequence({row}, {row} + wide - 1)"
-        down = f"sequence({column}, high * wide - 1, wide)"
-        tiles = lookup(sides, grids.where("high > 0 AND wide > 0"), bucket).selectExpr(
-            *sides.columns, f"explode(if(probe, {across}, {down})) AS tile"
+            F.expr(f"ceil(count_if(indexed) / {self.tile_rows}) AS wide"),
         )
+        row, column = "pmod(xxhash64(id), high)", "pmod(xxhash64(id), wide)"
+        across = f"if(probe, sequence({row} * wide, {row} * wide + wide - 1), array())"
+        down = f"if(indexed, sequence({column}, high * wide - 1, wide), array())"
+        roles = {
+            "probe": F.expr(f"probe AND tile div wide = {row}"),
+            "indexed": F.expr(f"indexed AND tile % wide = {column}"),
+        }
+        sized = lookup(rows, grids.where("high > 0 AND wide > 0"), bucket)
+        copies = sized.selectExpr("*", f"explode(array_union({across}, {down})) AS tile")
+        return copies.withColumns(roles).drop("high", "wide")
+
+    def score(self, tiles: DataFrame, bucket: Sequence[str], entry_count: int) -> DataFrame:
+        """The matches within each tile of rows that carry their content and a ``floor``."""
         scorer = self.scorer
-        tasks = task_count(probes.sparkSession, entry_count, _ENTRIES_PER_TASK)
+        tasks = task_count(tiles.sparkSession, entry_count, _ENTRIES_PER_TASK)
         grouped = tiles.repartition(tasks, *bucket, "tile").groupBy(*bucket, "tile")
-        return grouped.applyInArrow(lambda tile: scorer.best_in_tile(tile), match_schema(probes))
+        return grouped.applyInArrow(lambda tile: scorer.best_in_tile(tile), match_schema(tiles))
 
     def merge(self, matches: DataFrame, *totals: Column) -> DataFrame:
         """Each probe's best over all tiles, with a ``rank``; a pair keeps its highest score."""
