@@ -7,6 +7,8 @@ any length are processed whole, and no documents in give no rows out.
 
 from __future__ import annotations
 
+from contextvars import copy_context
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from knotwork.llm.quality import fit_quality, keep_good
 from knotwork.llm.queries import packing_plan, read_corpus_table, training_labels
 from knotwork.llm.repeats import remove_repeats
 from knotwork.llm.tasks import checkpoint
+from knotwork.runtime import snapshot_scope
 
 # Even fifty short words are longer than this, and a stock phrase or a licence line is shorter.
 REPEAT_BYTES = 200
@@ -74,8 +77,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each written as Parquet and read again by the next."""
     docs, previous = read_corpus_table(spark, sf_dir, "documents"), None
+    lasting = copy_context()
     for _, stage in STAGES:
-        written = checkpoint(stage(spark, docs, sf_dir))
+        # A stage's working tables go when it ends; only its result is written outside the scope.
+        with snapshot_scope(spark):
+            written = lasting.run(checkpoint, stage(spark, docs, sf_dir))
         if previous:
             previous.release()
         docs, previous = written.frame, written
