@@ -220,13 +220,16 @@ def reload_plant_tables(spark: SparkSession, input_dir: str, output_dir: str) ->
     return store
 
 
-def load_readings(spark: SparkSession, input_dir: str, output_dir: str) -> Store:
+def load_readings(
+    spark: SparkSession, input_dir: str, output_dir: str, multiline: bool = True
+) -> Store:
     """Type the sensor readings in a folder of untidy CSV files, and set the bad ones aside.
 
     Saves ``readings`` in ``output_dir``. Its table ``valid`` has the rows with five usable values,
-    and ``quarantine`` has the others, with what could be read and the ``raw`` text.
+    and ``quarantine`` has the others, with what could be read and the ``raw`` text. Without
+    ``multiline``, quoted text must hold no line break, and large files are split.
     """
-    text = read_csv_text(spark, input_dir, list(model.READING_COLUMNS))
+    text = read_csv_text(spark, input_dir, list(model.READING_COLUMNS), multiline=multiline)
     typed = {
         "src_sensor_id": F.expr("try_cast(trim(src_sensor_id) AS BIGINT)"),
         "dst_machine_id": F.expr("try_cast(trim(dst_machine_id) AS BIGINT)"),
