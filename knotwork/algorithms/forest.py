@@ -48,12 +48,13 @@ def search_forest(
         raise ValueError(f"The recall must lie between 0 and 1, not at {recall}")
     tables, found, scored = range(_FIRST_TABLES), None, 0
     content = entries.frame.selectExpr("id", "probe AS asks", *search.content)
+    informed = content.withColumn("floor", F.lit(floor))
     while True:
         hashed = snapshot(hasher(entries.frame, tables).withColumn("asks", F.col("probe")))
         dealt, pairs = _split_crowds(hashed.frame, bucket_rows(search))
         # Only ids are dealt out; the content joins them on the way to their tiles.
         tiles = search.in_tiles(dealt.drop("digits"), ["bucket"])
-        filled = tiles.join(content, ["id", "asks"]).withColumn("floor", F.lit(floor))
+        filled = tiles.join(informed, ["id", "asks"])
         matches = search.score(filled, ["bucket"], hashed.rows).withColumn("finds", F.lit(1))
         spent = [hashed]
         if found:
@@ -71,6 +72,7 @@ def search_forest(
         log.info("%d tables scored %d pairs; recall is about %.3f", tables.stop, scored, 1 - missed)
         if missed <= 1 - recall:
             return found.frame.drop("finds")
+        informed = search.with_floor(content, found.frame, floor)
         growth = min(3, 1.2 * math.log(1 - recall) / math.log(missed))
         tables = range(tables.stop, math.ceil(tables.stop * growth))
 
