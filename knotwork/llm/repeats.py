@@ -2,7 +2,7 @@
 
 The aim is that of Lee and others, "Deduplicating Training Data Makes Language Models Better", 2022.
 Instead of sorting every suffix on one machine, only the suffixes at anchors are sorted (see
-``anchors``), in buckets by the anchor's hash (see ``deep_shallow``). A bucket's suffixes bring along
+``anchors``), in buckets by the anchor's hash (see ``deep_shallow``). A suffix brings along
 just the piece of text around them, and only if the anchor occurs more than once.
 """
 
@@ -36,6 +36,7 @@ from knotwork.operators.frames import union_all
 from knotwork.operators.groups import lookup
 from knotwork.runtime import Snapshot
 
+BUCKET_LIMIT = 256
 _OCCURRENCES = "owner binary, start bigint, key bigint, lead bigint, piece binary"
 
 
@@ -43,7 +44,7 @@ def find_repeats(
     docs: DataFrame,
     min_bytes: int,
     keep: Sequence[str] = ("doc_id",),
-    bucket_limit: int = 1_024,
+    bucket_limit: int = BUCKET_LIMIT,
 ) -> DataFrame:
     """For every row, the columns ``keep`` and ``n_bytes, spans, kept`` of its whole ``text``.
 
@@ -66,7 +67,7 @@ def find_repeats(
     return map_texts(rows, report, fields, keep, ("text", found))
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int, bucket_limit: int = 1_024) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
     """``docs`` with the spans of ``find_repeats`` cut out of ``text``, in whole characters.
 
     A row that loses all of its text goes. Rows without a repeat stay exactly as they are, null and
@@ -84,7 +85,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int, bucket_limit: int = 1_024) -
 
 
 def _with_spans(docs: DataFrame, min_bytes: int, bucket_limit: int) -> tuple[DataFrame, str]:
-    """``docs`` with a column of overlapping repeated spans, null if none, and that column's name."""
+    """``docs`` with a column of overlapping repeated spans, null if none, and its name."""
     if not 1 < min_bytes <= CHUNK_BYTES:
         raise ValueError(f"min_bytes must be 2 to {CHUNK_BYTES}")
     keyed = docs.select(digest("text").alias("owner"), "text")
@@ -102,7 +103,8 @@ def _with_spans(docs: DataFrame, min_bytes: int, bucket_limit: int) -> tuple[Dat
     matched.release()
 
     owner, found = unused_name(docs, "owner"), unused_name(docs, "found")
-    rows = lookup(docs.withColumn(owner, digest("text")), by_text.frame.toDF(owner, found), owner, "left")
+    identified = docs.withColumn(owner, digest("text"))
+    rows = lookup(identified, by_text.frame.toDF(owner, found), owner, "left")
     return rows.drop(owner), found
 
 
@@ -126,12 +128,13 @@ def _shared_pieces(docs: DataFrame, outline: DataFrame) -> DataFrame:
 
 
 def _repeated_spans(pieces: Snapshot, min_bytes: int, bucket_limit: int, stride: int) -> Snapshot:
-    """``owner, start, end`` of what repeats among ``_OCCURRENCES`` of up to ``stride`` windows each.
+    """``owner, start, end`` of what repeats among ``_OCCURRENCES`` of up to ``stride`` windows.
 
     Identical pieces are sorted once. The snapshot passed in is released.
     """
     occurrences = pieces.frame.withColumn("id", digest("piece"))
-    kinds = checkpoint(pieces.frame.groupBy("key", "lead", "piece").count().withColumn("id", digest("piece")))
+    counted = pieces.frame.groupBy("key", "lead", "piece").count()
+    kinds = checkpoint(counted.withColumn("id", digest("piece")))
     sizes = kinds.frame.groupBy("key").count()
     crowded = checkpoint(sizes.where(f"count > {bucket_limit} AND {stride} > 1").select("key"))
 
@@ -150,7 +153,8 @@ def _repeated_spans(pieces: Snapshot, min_bytes: int, bucket_limit: int, stride:
         found.append(finished[-1].frame.toDF("id", "low", "high"))
 
     # Every span of a piece includes its anchor, so together they are one span.
-    extents = union_all(found).groupBy("id").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    widest = F.min("low").alias("low"), F.max("high").alias("high")
+    extents = union_all(found).groupBy("id").agg(*widest)
     placed = lookup(occurrences.select("owner", "start", "id"), extents, "id")
     spans = checkpoint(placed.selectExpr("owner", "start + low AS start", "start + high AS end"))
     for held in finished:
