@@ -9,7 +9,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Split:
-    """Rows whose ``feature`` is at most ``threshold`` go ``low``. A leaf is just its verdict."""
+    """Rows whose ``feature`` is at most ``threshold`` go ``low``. A leaf is just its decision."""
 
     feature: int
     threshold: float
@@ -47,7 +47,7 @@ def grow(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf: int
 
 
 def predict(tree: Tree, features: np.ndarray) -> np.ndarray:
-    """The verdict on every row."""
+    """The decision on every row."""
     if isinstance(tree, bool):
         return np.full(len(features), tree)
     goes_low = features[:, tree.feature] <= tree.threshold

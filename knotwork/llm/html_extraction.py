@@ -77,9 +77,9 @@ def extract_main_text(
 
     def extract(htmls: Texts) -> Sequence:
         blocks, features = _parse(htmls)
-        verdicts = predict(tree, features).tolist()
+        is_main = predict(tree, features).tolist()
         spans = pairwise(bounds_of(list(map(len, blocks))))
-        kept = (compress(page, verdicts[first:stop]) for page, (first, stop) in zip(blocks, spans))
+        kept = (compress(page, is_main[first:stop]) for page, (first, stop) in zip(blocks, spans))
         return [[_BETWEEN_BLOCKS.join(block.text for block in page) for page in kept]]
 
     return map_texts(pages, extract, "text string", keep, inputs=["html"])

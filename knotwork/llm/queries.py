@@ -50,7 +50,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """``doc_id, held_out, score, predicted``: a document counts as good from a score of 0.5."""
     docs = read_corpus_table(spark, folder, "documents")
     model = fit_quality(docs, training_labels(spark, folder, "quality"))
-    return score_quality(docs, model).select(*_verdict(0.5))
+    return score_quality(docs, model).select(*_decision(0.5))
 
 
 def language_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,7 +79,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_corpus_table(spark, folder, "documents")
     model = fit_toxicity(docs, training_labels(spark, folder, "toxic"))
     n_offending = F.size("offending").alias("n_offending")
-    return score_toxicity(docs, model).select(*_verdict(0.7), n_offending)
+    return score_toxicity(docs, model).select(*_decision(0.7), n_offending)
 
 
 def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +139,7 @@ def _in_fold(fold: int, of: int) -> Column:
     return F.expr(f"crc32(string(doc_id)) % {of} <=> {fold}")
 
 
-def _verdict(threshold: float) -> list[Column | str]:
+def _decision(threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return ["doc_id", _in_fold(1, of=3).alias("held_out"), "score", predicted]
 

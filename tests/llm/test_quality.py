@@ -30,8 +30,8 @@ def test_held_out_documents_are_classified_well(spark, data_dir):
     assert len(found) == len(table(data_dir, "documents", "doc_id"))
     assert all(predicted == (score >= 0.5) for _, _, score, predicted in found)
     for label in (0, 1):
-        verdicts = [p for doc, held_out, _, p in found if held_out and labels.get(doc) == label]
-        assert verdicts.count(label) > 0.9 * len(verdicts)
+        decisions = [p for doc, held_out, _, p in found if held_out and labels.get(doc) == label]
+        assert decisions.count(label) > 0.9 * len(decisions)
 
 
 def test_the_cached_factor_gives_the_gaussian_density():
