@@ -4,7 +4,6 @@ The folder holds, each as ``<name>.parquet``: ``documents`` (``doc_id, text``),
 (``doc_id, quality, toxic``), ``pages`` (``page_id, url, html``), ``benchmark`` (``item_id, text``)
 and ``embeddings`` (``vec_id, embedding, label``). Tokenizer files lie in ``tokenizer_dir``, by
 default ``$TOKENIZER_DIR``. The operators state how odd rows are treated.
-the environment variable ``TOKENIZER_DIR`` names. The operators state how odd rows are treated.
 """
 
 from __future__ import annotations
