@@ -3,6 +3,7 @@
 Vectors meet in buckets of random-hyperplane signs, in as many tables as the allowed miss rate
 needs. Only their codes travel there (see ``binary_codes``). Full vectors are fetched just for the
 pairs whose confidence bound reaches the threshold. A pair counts in the first table where it meets.
+Near copies that overfill a bucket are compared with their centre instead of with each other.
 """
 
 from __future__ import annotations
@@ -17,14 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.functions.vectors import length
 from knotwork.llm.arrays import from_lists, to_binary, to_lists
 from knotwork.llm.binary_codes import Quantizer, code_type, may_reach
 from knotwork.llm.links import (
     LINK_FIELDS,
     content_nodes,
+    crowd_links,
     in_tiles,
     link_rows,
     linked_groups,
+    parties,
     with_groups,
 )
 from knotwork.llm.tasks import checkpoint, map_batches, map_groups
@@ -33,6 +37,8 @@ from knotwork.operators.groups import lookup
 
 _BUCKET = ["space", "table", "band"]
 _BUCKET_VECTORS = 64
+_OVERFULL = 4 * _BUCKET_VECTORS
+_ROUNDING = 1e-9
 
 
 def near_duplicate_vectors(
@@ -67,19 +73,51 @@ def near_duplicate_vectors(
     search = _Search.sized(largest, threshold, miss_rate, deviations, seed)
     sent = nodes.selectExpr("node", "space", "CAST(embedding AS array<double>) AS embedding")
     fields = "node bigint, space bigint, dimension bigint, code binary, bands array<bigint>"
-    coded = checkpoint(map_batches(sent, search.encode, fields))
+    codes = checkpoint(map_batches(sent, search.encode, fields))
+    crowds = _crowds(nodes, _entries(codes.frame), threshold)
+    coded = checkpoint(codes.frame.join(crowds.drop("copies"), "node", "left"))
+    codes.release()
 
-    entries = coded.frame.select("*", F.posexplode("bands").alias("table", "band")).drop("bands")
     tile, places = [*_BUCKET, "tile"], "space bigint, table int, band bigint, tile bigint"
-    tiles = in_tiles(entries, _BUCKET, "node")
+    tiles = in_tiles(_entries(coded.frame), _BUCKET, "node")
     doubtful = map_groups(tiles, tile, search.screen, f"{places}, side tinyint, node bigint")
     whole = coded.frame.drop("space").join(nodes.select("node", "copies", "embedding"), "node")
     found = map_groups(lookup(doubtful, whole, "node"), tile, search.confirm, LINK_FIELDS)
-    groups = linked_groups(nodes, found)
+    groups = linked_groups(nodes, found.union(crowd_links(crowds)))
     coded.release()
     return with_groups(rows, groups, "vec_id").select("vec_id", "n_links", "component_id")
 
 
+def _entries(coded: DataFrame) -> DataFrame:
+    """Every vector once for each ``table``, with its ``band`` there."""
+    return coded.select("*", F.posexplode("bands").alias("table", "band")).drop("bands")
+
+
+def _crowds(nodes: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
+    """``node, copies, crowd`` of the vectors near the centre of their fullest overfull bucket.
+
+    Vectors within half of the threshold's angle from one centre all link with each other.
+    """
+    overfull = entries.groupBy(*_BUCKET).count().where(f"count > {_OVERFULL}")
+    fullest = F.max(F.struct("count", F.xxhash64(*_BUCKET).alias("crowd")))["crowd"].alias("crowd")
+    homes = lookup(entries, overfull, _BUCKET).groupBy("node").agg(fullest)
+    scale = F.expr("double(greatest(array_max(embedding), -array_min(embedding)))")
+    held = checkpoint(nodes.join(homes, "node").withColumn("scale", scale))
+    vector = "transform(embedding, x -> x / scale) AS vector"
+    members = held.frame.selectExpr("node", "copies", "crowd", vector)
+    axes = members.select("crowd", F.posexplode("vector").alias("axis", "value"))
+    sums = axes.groupBy("crowd", "axis").agg(F.sum("value").alias("value"))
+    centre = F.expr("sort_array(collect_list(struct(axis, value))).value AS centre")
+    placed = lookup(members, sums.groupBy("crowd").agg(centre), "crowd")
+
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + _ROUNDING
+    dot = F.expr("aggregate(zip_with(vector, centre, (x, y) -> x * y), 0D, (sum, x) -> sum + x)")
+    near = placed.where(dot > half_angle_cosine * length("vector") * length("centre"))
+    crowds = checkpoint(near.select("node", "copies", "crowd"))
+    held.release()
+    return crowds.frame
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps that run inside tasks."""
@@ -148,6 +186,7 @@ class _Search:
     def _open_pairs(self, batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[tuple]:
         """Per tile: the rows on its two sides, and which pairs of them may reach the threshold."""
         codes, side = Texts.of(batch["code"]), batch["side"].to_numpy()
+        party = parties(batch, "node")
         types = {size: code_type(size) for size in batch["dimension"].unique().to_pylist()}
         dimensions = batch["dimension"].take(tiles[:-1]).to_pylist()
         for (first, stop), dimension in zip(pairwise(tiles), dimensions):
@@ -155,6 +194,7 @@ class _Search:
             data = codes.data[codes.bounds[first] : codes.bounds[stop]]
             records = np.frombuffer(data, types[dimension])
             pairs = may_reach(records[left], records[right], self.threshold, self.deviations)
+            pairs &= party[first + left, None] != party[first + right]
             if not side[first]:
                 pairs = np.triu(pairs | pairs.T, 1)
             if pairs.any():

@@ -6,9 +6,10 @@ fingerprints. No step can lose a link:
 1. Copies of a text become one node.
 2. A set with too many shingles of its own can link with nothing. Counting one hash range of the
    shingles over the whole corpus proves that for most sets.
-3. The other sets order their shingles from rare to common, and similar ones form bundles.
-4. Bundles whose prefixes meet in a block-skipping index are compared through their pivots
-   (see ``set_relations``).
+3. The other sets order their shingles from rare to common, and similar ones form families.
+4. In a large family, the links among the sets near its centre follow from their overlaps with it.
+5. Families are cut into bundles. Those whose prefixes meet in a block-skipping index are compared
+   through their pivots (see ``set_relations``), unless step 4 has settled them.
 """
 
 from __future__ import annotations
@@ -25,11 +26,14 @@ from pyspark.sql import functions as F
 from knotwork.llm.arrays import GOLDEN, bounds_of, distinct, from_lists, mix, to_lists
 from knotwork.llm.links import (
     LINK_FIELDS,
+    SMALLEST_CHUNK,
     chunk_count,
     content_nodes,
+    crowd_links,
     in_tiles,
     link_rows,
     linked_groups,
+    parties,
     with_groups,
 )
 from knotwork.llm.set_relations import Bundle, index_entries, probe_lists
@@ -61,7 +65,7 @@ def similar_documents(docs: DataFrame, shingle_words: int = 5, percent: int = 80
     other; sharing only a ``doc_id`` links nothing. A null id names no component unless there is no
     other. Other columns are ignored.
     """
-    rows, groups = _join(docs, shingle_words, percent)
+    rows, groups = _join(docs, shingle_words, percent, count_links=True)
     return with_groups(rows, groups, "doc_id").select(
         "doc_id", "n_shingles", "component_id", "n_links"
     )
@@ -72,7 +76,7 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, percent: int = 8
 
     Rows without words all stay, and so do all columns.
     """
-    _, groups = _join(docs, shingle_words, percent)
+    _, groups = _join(docs, shingle_words, percent, count_links=False)
     followers = checkpoint(groups.where("NOT leads").select("content")).frame
     has_words = F.coalesce(F.col("text").rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
     rows = docs.where(has_words).select(F.struct("*").alias("row"), digest("text").alias("content"))
@@ -81,8 +85,13 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = 5, percent: int = 8
     return leaders.union(docs.where(~has_words))
 
 
-def _join(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame, DataFrame]:
-    """Every row's ``doc_id, n_shingles, content``, and the ``linked_groups`` of the contents."""
+def _join(
+    docs: DataFrame, shingle_words: int, percent: int, count_links: bool
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's ``doc_id, n_shingles, content``, and the ``linked_groups`` of the contents.
+
+    The groups have ``n_links`` only with ``count_links``; components alone need fewer comparisons.
+    """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("A shingle needs at least one word, and percent must be 1 to 100")
     counted = min(1, _PROOF_MARGIN * (100 - percent) / 100)
@@ -97,12 +106,16 @@ def _join(docs: DataFrame, shingle_words: int, percent: int) -> tuple[DataFrame,
 
     texts = distinct_texts(docs).join(hopeful.frame, "content")
     sets = checkpoint(_with_shingles(texts, ["node", "copies"], shingle_words))
-    bundles = checkpoint(_bundles(_rare_first(sets.frame, percent), percent))
+    ordered = checkpoint(_rare_first(sets.frame, percent))
     sets.release()
-    groups = linked_groups(nodes, _compare(bundles.frame, _candidates(bundles.frame), percent))
-    hopeful.release()
-    bundles.release()
-    return rows, groups
+    crowds = checkpoint(_crowds(ordered.frame, percent, count_links))
+    bundles = checkpoint(_bundles(ordered.frame, crowds.frame, percent))
+    ordered.release()
+    compared = _compare(bundles.frame, _candidates(bundles.frame), percent)
+    groups = linked_groups(nodes, compared.union(crowd_links(crowds.frame)))
+    for held in (hopeful, crowds, bundles):
+        held.release()
+    return rows, groups if count_links else groups.drop("n_links")
 
 
 def _with_shingles(
@@ -142,20 +155,50 @@ def _able_to_link(nodes: DataFrame, rows: DataFrame, percent: int) -> DataFrame:
 
 
 def _rare_first(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets that can still link, with the ``shingles`` that they share, from rare to common."""
+    """The sets that can still link, with their ``family`` and shared ``shingles``, rarest first."""
     postings = sets.withColumn("shingle", F.explode("shingles")).drop("shingles")
     shared = postings.groupBy("shingle").count().where("count > 1")
     in_order = F.expr("sort_array(collect_list(struct(count, shingle))).shingle AS shingles")
     counted = lookup(postings, shared, "shingle")
     ranked = counted.groupBy("node", "n_shingles", "copies").agg(in_order)
-    return checkpoint(ranked.where(f"100L * size(shingles) >= {percent} * n_shingles")).frame
-
-
-def _bundles(sets: DataFrame, percent: int) -> DataFrame:
-    """A row per ``bundle`` of similar sets: the fields of ``Bundle`` and its index entries."""
+    able = ranked.where(f"100L * size(shingles) >= {percent} * n_shingles")
     # A min-hash of the middle of the order, where neither edits nor boilerplate get a say.
     middle = "slice(shingles, int(size(shingles) / 4) + 1, int((size(shingles) + 1) / 2))"
-    families = sets.withColumn("family", F.expr(f"array_min({middle})"))
+    return able.withColumn("family", F.expr(f"array_min({middle})"))
+
+
+def _crowds(sets: DataFrame, percent: int, count_links: bool) -> DataFrame:
+    """``node, copies, crowd`` of the sets whose links follow from the centre of a large family.
+
+    The centre holds the shingles that most of the family has, so at most twice its average set.
+    Two sets overlap in at least the centre less what each lacks of it, and thus link if their
+    ``slack`` adds up to 0 or more. With ``count_links`` all sets of a crowd link with each other;
+    otherwise it is enough that they link with the one of most slack.
+    """
+    sizes = sets.groupBy("family").agg(F.count("*").alias("members"))
+    large = lookup(sets, sizes.where(f"members > {SMALLEST_CHUNK}"), "family")
+    named = large.selectExpr("xxhash64(family) AS crowd", "members", "explode(shingles) AS shingle")
+    usual = checkpoint(named.groupBy(*named.columns).count().where("2 * count > members")).frame
+    centres = usual.groupBy("crowd").agg(F.collect_list("shingle").alias("centre"))
+    # An edit can put a near copy in another family, which a shingle of the same centre then names.
+    largest = F.expr("max(struct(members, crowd)).crowd AS crowd")
+    homes = usual.groupBy(F.col("shingle").alias("family")).agg(largest).join(sizes, "family")
+
+    surplus = "2L * size(array_intersect(shingles, centre)) - size(centre)"
+    slack = f"{100 + percent} * ({surplus}) - {2 * percent} * n_shingles AS slack"
+    placed = lookup(sets, lookup(homes, centres, "crowd"), "family")
+    comparable = placed.where("size(centre) <= 2 * n_shingles")
+    scored = comparable.selectExpr("node", "copies", "crowd", slack)
+    if count_links:
+        return scored.where("slack >= 0").drop("slack")
+    ranked = with_group_totals(checkpoint(scored).frame, "crowd", most=F.max("slack"))
+    return ranked.where("slack + most >= 0").drop("slack", "most")
+
+
+def _bundles(sets: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:
+    """A row per ``bundle`` of similar sets: its ``crowd``, ``Bundle`` fields and index entries."""
+    marked = sets.join(crowds.select("node", "crowd"), "node", "left")
+    families = marked.withColumn("family", F.coalesce("crowd", "family"))
     parts = F.greatest(chunk_count(F.count("*")), F.ceil(F.sum("n_shingles") / _BUNDLE_SHINGLES))
     part = F.pmod(F.xxhash64("node"), F.col("parts"))
     dealt = with_group_totals(families, "family", parts=parts)
@@ -170,29 +213,33 @@ def _bundles(sets: DataFrame, percent: int) -> DataFrame:
             content = bounds, shingles.to_numpy()
             bundle = Bundle.of(nodes, sizes, copies, *content)
             rows.append((*bundle, *index_entries(sizes, *content, percent)))
-        yield batch["bundle"].take(groups[:-1]), *map(_lists, zip(*rows))
+        names = batch.select(["bundle", "crowd"]).take(groups[:-1])
+        yield *names.columns, *map(_lists, zip(*rows))
 
     arrays = ", ".join(f"{name} array<bigint>" for name in (*Bundle._fields, *_ENTRY_COLUMNS))
-    return map_groups(dealt, ["bundle"], gather, f"bundle bigint, {arrays}")
+    return map_groups(dealt, ["bundle"], gather, f"bundle bigint, crowd bigint, {arrays}")
 
 
 def _candidates(bundles: DataFrame) -> DataFrame:
-    """``low, high``: the pairs of bundles that may hold a link, a bundle with itself included."""
+    """``low, high``: the pairs of bundles that may hold a new link, a bundle with itself too."""
 
     def probe(batch: pa.RecordBatch, lists: np.ndarray) -> Iterator[Sequence]:
         columns = ("bundle", "side", "size", "reach")
         bundle, side, size, reach = (batch[name].to_numpy() for name in columns)
         names, bundle = np.unique(bundle, return_inverse=True)
+        party = parties(batch, "bundle")
         for one, other in probe_lists(lists, size, reach):
             low, high = np.sort([bundle[one], bundle[other]], axis=0)
-            pairs = distinct((low * len(names) + high)[side[one] + side[other] == 0])
+            meet = (side[one] + side[other] == 0) & (party[one] != party[other])
+            pairs = distinct((low * len(names) + high)[meet])
             yield names[pairs // len(names)], names[pairs % len(names)]
 
-    entries = bundles.select("bundle", F.inline(F.arrays_zip(*_ENTRY_COLUMNS)))
+    entries = bundles.select("bundle", "crowd", F.inline(F.arrays_zip(*_ENTRY_COLUMNS)))
     lists = in_tiles(entries, ["shingle"], "bundle")
     order = ["size", F.desc("reach")]
     pairs = map_groups(lists, ["shingle", "tile"], probe, "low bigint, high bigint", order)
-    return pairs.distinct().union(bundles.where("size(nodes) > 1").select("bundle", "bundle"))
+    unsettled = bundles.where("crowd IS NULL AND size(nodes) > 1")
+    return pairs.distinct().union(unsettled.select("bundle", "bundle"))
 
 
 def _compare(bundles: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:

@@ -1,8 +1,10 @@
 """What the near-duplicate operators share: counting links and grouping by them, without pair rows.
 
 Rows with the same content become one *node*. Nodes meet in bounded tiles, and a tile reports only
-each node's number of links and a spanning forest. A group of a million near copies therefore
-spreads over many tasks and never turns into a row per pair.
+each node's number of links and a spanning forest, never a row per pair.
+
+A *crowd* is a large group of nodes so close to one centre that they are known to link. Its members
+need not meet each other, so a million near copies cost a million comparisons with their centre.
 """
 
 from __future__ import annotations
@@ -10,6 +12,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +23,7 @@ from knotwork.llm.tasks import checkpoint
 from knotwork.operators.groups import lookup, with_group_totals
 
 LINK_FIELDS = "node bigint, root bigint, links bigint"
+SMALLEST_CHUNK = 128
 
 
 def content_nodes(rows: DataFrame, row_id: str, *more: Column) -> DataFrame:
@@ -34,22 +39,48 @@ def chunk_count(members: Column) -> Column:
     Chunks grow with the root of the group, up to what a task holds easily: small ones spread a
     modest group over many tasks, and large ones keep a huge group from being copied too often.
     """
-    return F.ceil(members / F.least(F.greatest(4 * F.sqrt(members), F.lit(128)), F.lit(2048)))
+    size = F.least(F.greatest(4 * F.sqrt(members), F.lit(SMALLEST_CHUNK)), F.lit(2048))
+    return F.ceil(members / size)
 
 
 def in_tiles(rows: DataFrame, group: Sequence[str], member: str) -> DataFrame:
-    """Copy rows into a ``tile`` of their group, so that any two of a group meet exactly once.
+    """Copy rows into a ``tile`` of their group, so that any two of different ``parties`` meet once.
 
-    Two rows of a tile meet if their ``side``s add up to 0. A row that is alone in its group goes.
+    Two rows of a tile meet if their ``side``s add up to 0. The largest ``crowd`` of a group gets
+    chunks of its own, which meet only the rest. A row that has nobody to meet goes.
     """
     sizes = rows.groupBy(*group).count().where("count > 1")
-    chunks = sizes.select(*group, chunk_count(F.col("count")).alias("chunks"))
-    own, other = f"pmod(xxhash64({member}), chunks)", "explode(sequence(0L, chunks - 1))"
-    copies = lookup(rows, chunks, group).selectExpr("*", f"{own} AS own", f"{other} AS other")
-    tile = "least(own, other) * chunks + greatest(own, other) AS tile"
+    crowds = rows.where("crowd IS NOT NULL").groupBy(*group, "crowd").count()
+    large = crowds.where(f"count > {SMALLEST_CHUNK}").groupBy(*group)
+    largest = large.agg(F.max(F.struct("count", "crowd")).alias("largest"))
+    inside = F.coalesce("largest.count", F.lit(0))
+    chunks = sizes.join(largest, list(group), "left").select(
+        *group,
+        F.col("largest.crowd").alias("settled"),
+        chunk_count(F.col("count") - inside).alias("mixed"),
+        chunk_count(inside).alias("pure"),
+    )
+    spread = f"xxhash64({member})"
+    copies = lookup(rows, chunks.where("mixed > 0"), group).selectExpr(
+        "*",
+        f"if(crowd = settled, mixed + pmod({spread}, pure), pmod({spread}, mixed)) AS own",
+        "explode(sequence(0L, if(crowd = settled, mixed, mixed + pure) - 1)) AS other",
+    )
+    tile = "least(own, other) * (mixed + pure) + greatest(own, other) AS tile"
     return copies.selectExpr(*rows.columns, tile, "tinyint(sign(own - other)) AS side")
 
 
+def parties(batch: pa.RecordBatch, member: str) -> np.ndarray:
+    """Each row's ``crowd``, or its own id outside one. Rows of one party are not compared."""
+    return pc.coalesce(batch["crowd"], batch[member]).to_numpy()
+
+
+def crowd_links(members: DataFrame) -> DataFrame:
+    """``LINK_FIELDS`` of ``node, copies, crowd``, given that all nodes of a crowd link."""
+    totals = with_group_totals(members, "crowd", root=F.min("node"), total=F.sum("copies"))
+    return totals.selectExpr("node", "root", "total - copies AS links").where("links > 0")
+
+
 def link_rows(
     nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray
 ) -> np.ndarray:

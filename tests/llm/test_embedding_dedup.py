@@ -37,6 +37,21 @@ def test_pairs_around_the_threshold_and_a_crowd(spark):
     assert np.mean(found_component == component) >= 0.999
 
 
+def test_two_tight_crowds_that_link_and_their_fringe(spark):
+    chance = np.random.default_rng(1)
+    centre, step = chance.normal(size=(2, 32))
+    noise = np.repeat([0.01, 0.02, 0.17, 3.0], [900, 400, 200, 300])[:, None]
+    points = centre + noise * chance.normal(size=(len(noise), 32))
+    points[900:1_300] += 0.18 * step
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    n_links = (units @ units.T >= 0.98).sum(axis=1) - 1
+
+    points *= 10.0 ** chance.choice([-200, 0, 200], size=noise.shape)
+    table = frame(spark, [(n, point, 0) for n, point in enumerate(points.tolist())], VECTORS)
+    found = near_duplicate_vectors(table.repartition(3), 0.98, miss_rate=1e-9)
+    assert [links for _, links, _ in rows(found)] == n_links.tolist()
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     records = [(n, vector, 1) for n, vector in enumerate(alone, 10)]

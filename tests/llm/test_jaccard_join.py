@@ -7,7 +7,7 @@ from itertools import permutations
 
 import pytest
 
-from knotwork.llm import sql
+from knotwork.llm import jaccard_join, sql
 from knotwork.llm.jaccard_join import keep_one_per_group, similar_documents
 from knotwork.llm.queries import shingle_components
 from tests.llm.corpus import documents, grouped, odd_rows, prose, spaced_words
@@ -54,6 +54,33 @@ def test_drifting_copies_a_crowd_and_odd_rows(spark, size, percent):
     assert_same_rows(found, all_pairs(docs, size, percent))
 
 
+def test_a_crowd_with_a_fringe_that_partly_links(spark):
+    chance, base = random.Random(0), prose("crowd", 300)
+    texts = [edited(base, chance, edits) for edits in [1, 2, 3] * 150 + [6, 9, 12] * 40]
+    texts += [f"{base} {prose(n, 20 * n)}" for n in range(1, 6)]
+    docs = list(enumerate(texts))
+    expected = all_pairs(docs, 5, 80)
+    assert_same_rows(rows(similar_documents(documents(spark, docs))), expected)
+    leaders = [(doc_id,) for doc_id, _, first, _ in expected if doc_id == first]
+    assert 1 < len(leaders) < 120
+    assert rows(keep_one_per_group(documents(spark, docs)).select("doc_id")) == leaders
+
+
+def test_a_tight_crowd_is_counted_without_comparing_its_members(spark, monkeypatch):
+    compare, compared = jaccard_join._compare, []
+
+    def counting(bundles, pairs, percent):
+        compared.append(pairs.count())
+        return compare(bundles, pairs, percent)
+
+    monkeypatch.setattr(jaccard_join, "_compare", counting)
+    words, size = prose("crowd", 150).split(), 3_000
+    texts = (" ".join([*words[: n % 150], f"e{n}", *words[n % 150 + 1 :]]) for n in range(size))
+    found = similar_documents(documents(spark, enumerate(texts)))
+    assert rows(found.groupBy("component_id", "n_links").count()) == [(0, size - 1, size)]
+    assert compared == [0]
+
+
 def test_a_similarity_right_at_the_threshold_links(spark):
     words = [f"w{n}" for n in range(40)]
     docs = enumerate(" ".join(part) for part in (words[:20], words[:17], words[20:], words[24:]))
