@@ -33,12 +33,19 @@ from knotwork.llm.links import (
 )
 from knotwork.llm.tasks import checkpoint, map_batches, map_groups
 from knotwork.llm.text import Texts
+from knotwork.operators.frames import union_all
 from knotwork.operators.groups import lookup
+from knotwork.runtime import Snapshot
 
 _BUCKET = ["space", "table", "band"]
+_TILE = [*_BUCKET, "tile"]
+_PLACES = "space bigint, table int, band bigint, tile bigint, side tinyint, node bigint"
 _BUCKET_VECTORS = 64
 _OVERFULL = 4 * _BUCKET_VECTORS
 _ROUNDING = 1e-9
+_TABLES_PER_PASS = 3
+# Fewer full vectors are not worth a pass of their own.
+_SMALLEST_PASS = 100_000
 
 
 def near_duplicate_vectors(
@@ -77,12 +84,7 @@ def near_duplicate_vectors(
     crowds = _crowds(nodes, _entries(codes.frame), threshold)
     coded = checkpoint(codes.frame.join(crowds.drop("copies"), "node", "left"))
     codes.release()
-
-    tile, places = [*_BUCKET, "tile"], "space bigint, table int, band bigint, tile bigint"
-    tiles = in_tiles(_entries(coded.frame), _BUCKET, "node")
-    doubtful = map_groups(tiles, tile, search.screen, f"{places}, side tinyint, node bigint")
-    whole = coded.frame.drop("space").join(nodes.select("node", "copies", "embedding"), "node")
-    found = map_groups(lookup(doubtful, whole, "node"), tile, search.confirm, LINK_FIELDS)
+    found = _links(nodes, coded, search)
     groups = linked_groups(nodes, found.union(crowd_links(crowds)))
     coded.release()
     return with_groups(rows, groups, "vec_id").select("vec_id", "n_links", "component_id")
@@ -118,6 +120,29 @@ def _crowds(nodes: DataFrame, entries: DataFrame, threshold: float) -> DataFrame
     return crowds.frame
 
 
+def _links(nodes: DataFrame, coded: Snapshot, search: _Search) -> DataFrame:
+    """The ``LINK_FIELDS`` of all tiles.
+
+    Tables grow in number with the input. They are worked off in passes that each shuffle about
+    the input's size and then free it, so that the disk needed stays in proportion.
+    """
+    entries, screened = _entries(coded.frame), []
+    for turn in range(math.ceil(search.tables / _TABLES_PER_PASS)):
+        tiles = in_tiles(entries.where(f"table div {_TABLES_PER_PASS} = {turn}"), _BUCKET, "node")
+        screened.append(checkpoint(map_groups(tiles, _TILE, search.screen, _PLACES)))
+
+    doubtful, found = union_all(held.frame for held in screened), []
+    whole = coded.frame.drop("space").join(nodes.select("node", "copies", "embedding"), "node")
+    passes = 1 + sum(held.rows for held in screened) // max(coded.rows, _SMALLEST_PASS)
+    for turn in range(passes):
+        due = doubtful.where(F.pmod(F.xxhash64(*_TILE), F.lit(passes)) == turn)
+        confirmed = map_groups(lookup(due, whole, "node"), _TILE, search.confirm, LINK_FIELDS)
+        found.append(checkpoint(confirmed).frame)
+    for held in screened:
+        held.release()
+    return union_all(found)
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps that run inside tasks."""
@@ -163,7 +188,7 @@ class _Search:
         doubtful = np.zeros(len(batch), bool)
         for left, right, pairs in self._open_pairs(batch, tiles):
             doubtful[left[pairs.any(axis=1)]] = doubtful[right[pairs.any(axis=0)]] = True
-        yield batch.select([*_BUCKET, "tile", "side", "node"]).filter(doubtful).columns
+        yield batch.select([*_TILE, "side", "node"]).filter(doubtful).columns
 
     def confirm(self, batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Sequence]:
         """``LINK_FIELDS`` of the open pairs that reach the threshold and met nowhere earlier."""
