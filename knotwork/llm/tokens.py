@@ -38,6 +38,10 @@ class Encoder:
         self._tokenizer.no_padding()
         self.largest_id = max(end_id, *self._tokenizer.get_vocab().values())
         self._cache_ids, self._by_word = cache_ids, True
+        # An added token is split off first, so the gap before it belongs to no word.
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        openers = {token.content.encode()[0] for token in added}
+        self._solid = bytes(solid and byte not in openers for byte, solid in enumerate(_SOLID))
         self._forget()
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
         self._by_word = self.encode(Texts.of(pa.array([_PROBE])))[0][:-1].tolist() == whole
@@ -54,10 +58,11 @@ class Encoder:
     def _cuts(self, texts: Texts) -> np.ndarray:
         cut = np.zeros(len(texts.data) + 1, bool)
         if self._by_word:
-            gap, solid, letter, stop = (
-                texts.translated(table).view(bool) for table in (_GAPS, _SOLID, _LETTERS, _STOPS)
-            )
+            tables = _GAPS, self._solid, _LETTERS, _STOPS
+            gap, solid, letter, stop = (texts.translated(table).view(bool) for table in tables)
             cut[:-2] = gap[:-1] & solid[1:]
+            # The gap that ends a text does not lead the first word of the next.
+            cut[texts.bounds - 1] = False
             cut[1:-1] |= letter[:-1] & stop[1:]
         cut[texts.bounds] = True
         return np.flatnonzero(cut)

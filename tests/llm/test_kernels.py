@@ -8,7 +8,7 @@ from os.path import commonprefix
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -19,10 +19,12 @@ from knotwork.llm.decision_tree import grow, predict
 from knotwork.llm.deep_shallow import Suffixes
 from knotwork.llm.maxent import FAN_OUT, FEATURES, Classes, Predictor, Tally, Tokens
 from knotwork.llm.packing import sum_of_squares
+from knotwork.llm.quality import statistics
 from knotwork.llm.set_relations import Bundle, probe_lists
 from knotwork.llm.suffix_automaton import SuffixAutomaton
 from knotwork.llm.text import ALPHANUMERIC, NON_SPACE, Texts
 from knotwork.llm.tokens import Encoder
+from knotwork.llm.toxicity import Sentences
 from tests.llm.corpus import plain_words, spaced_words, tokenizer_path
 
 patient = settings(deadline=None, derandomize=True)
@@ -44,6 +46,17 @@ def test_equal_words_and_only_those_share_a_fingerprint(texts):
         assert len(set(zip(flat, words.hashes))) == len(set(flat)) == len(set(words.hashes))
 
 
+@patient
+@given(awkward_texts)
+def test_a_text_is_measured_alike_whatever_shares_its_block(texts):
+    measured, together = statistics(block(texts)), Sentences.of(block(texts))
+    for index, text in enumerate(texts):
+        assert np.allclose(measured[index], statistics(block([text]))[0])
+        alone = Sentences.of(block([text]))
+        assert (together.doc == index).sum() == len(alone.doc)
+        assert sorted(together.term[together.doc[together.sentence] == index]) == sorted(alone.term)
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_cached_pieces_give_the_ids_of_whole_texts(name):
     encoder = Encoder(tokenizer_path(name), end_id=7, cache_ids=500)
@@ -51,6 +64,8 @@ def test_cached_pieces_give_the_ids_of_whole_texts(name):
 
     @settings(patient, max_examples=400)
     @given(awkward_texts)
+    @example(["ends in a blank line\n\n", "next"])
+    @example(["a blank line\n\n<|endoftext|>"])
     def check(texts):
         ids, bounds = encoder.encode(block(texts))
         expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 7] for text in texts]
