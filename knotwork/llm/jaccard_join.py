@@ -47,6 +47,7 @@ from knotwork.llm.tasks import (
 )
 from knotwork.llm.text import NON_SPACE, Texts
 from knotwork.operators.groups import lookup, top_per_group, with_group_totals
+from knotwork.runtime import Snapshot
 
 # The counted hash range holds this many times the shingles that a set may have to itself.
 _PROOF_MARGIN = 1.6
@@ -108,7 +109,7 @@ def _join(
     sets = checkpoint(_with_shingles(texts, ["node", "copies"], shingle_words))
     ordered = checkpoint(_rare_first(sets.frame, percent))
     sets.release()
-    crowds = checkpoint(_crowds(ordered.frame, percent, count_links))
+    crowds = _crowds(ordered.frame, percent, count_links)
     bundles = checkpoint(_bundles(ordered.frame, crowds.frame, percent))
     ordered.release()
     compared = _compare(bundles.frame, _candidates(bundles.frame), percent)
@@ -167,7 +168,7 @@ def _rare_first(sets: DataFrame, percent: int) -> DataFrame:
     return able.withColumn("family", F.expr(f"array_min({middle})"))
 
 
-def _crowds(sets: DataFrame, percent: int, count_links: bool) -> DataFrame:
+def _crowds(sets: DataFrame, percent: int, count_links: bool) -> Snapshot:
     """``node, copies, crowd`` of the sets whose links follow from the centre of a large family.
 
     The centre holds the shingles that most of the family has, so at most twice its average set.
@@ -178,21 +179,25 @@ def _crowds(sets: DataFrame, percent: int, count_links: bool) -> DataFrame:
     sizes = sets.groupBy("family").agg(F.count("*").alias("members"))
     large = lookup(sets, sizes.where(f"members > {SMALLEST_CHUNK}"), "family")
     named = large.selectExpr("xxhash64(family) AS crowd", "members", "explode(shingles) AS shingle")
-    usual = checkpoint(named.groupBy(*named.columns).count().where("2 * count > members")).frame
-    centres = usual.groupBy("crowd").agg(F.collect_list("shingle").alias("centre"))
+    usual = checkpoint(named.groupBy(*named.columns).count().where("2 * count > members"))
+    centres = usual.frame.groupBy("crowd").agg(F.collect_list("shingle").alias("centre"))
     # An edit can put a near copy in another family, which a shingle of the same centre then names.
     largest = F.expr("max(struct(members, crowd)).crowd AS crowd")
-    homes = usual.groupBy(F.col("shingle").alias("family")).agg(largest).join(sizes, "family")
+    homes = usual.frame.groupBy(F.col("shingle").alias("family")).agg(largest).join(sizes, "family")
 
     surplus = "2L * size(array_intersect(shingles, centre)) - size(centre)"
     slack = f"{100 + percent} * ({surplus}) - {2 * percent} * n_shingles AS slack"
     placed = lookup(sets, lookup(homes, centres, "crowd"), "family")
     comparable = placed.where("size(centre) <= 2 * n_shingles")
-    scored = comparable.selectExpr("node", "copies", "crowd", slack)
+    scored = checkpoint(comparable.selectExpr("node", "copies", "crowd", slack))
+    usual.release()
     if count_links:
-        return scored.where("slack >= 0").drop("slack")
-    ranked = with_group_totals(checkpoint(scored).frame, "crowd", most=F.max("slack"))
-    return ranked.where("slack + most >= 0").drop("slack", "most")
+        near = scored.frame.where("slack >= 0")
+    else:
+        near = with_group_totals(scored.frame, "crowd", most=F.max("slack")).where("slack >= -most")
+    crowds = checkpoint(near.select("node", "copies", "crowd"))
+    scored.release()
+    return crowds
 
 
 def _bundles(sets: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:

@@ -13,9 +13,9 @@ MEMBERS = "bucket INT, node BIGINT, crowd BIGINT"
 
 def test_all_pairs_meet_once_but_those_inside_the_largest_crowd(spark):
     crowds = [7] * 400 + [8] * 150 + [None] * 100
-    records = [(1, node, crowd) for node, crowd in enumerate(crowds)]
+    bucket = frame(spark, [(1, node, crowd) for node, crowd in enumerate(crowds)], MEMBERS)
     tiles = defaultdict(list)
-    for _, node, _, tile, side in rows(in_tiles(frame(spark, records, MEMBERS), ["bucket"], "node")):
+    for _, node, _, tile, side in rows(in_tiles(bucket, ["bucket"], "node")):
         tiles[tile].append((node, side))
     pairs = (pair for members in tiles.values() for pair in combinations(sorted(members), 2))
     met = sorted((one, other) for (one, a), (other, b) in pairs if a + b == 0)
