@@ -168,18 +168,46 @@ def _rare_first(sets: DataFrame, percent: int) -> DataFrame:
     return able.withColumn("family", F.expr(f"array_min({middle})"))
 
 
+def _family_sizes(sets: DataFrame) -> DataFrame:
+    """Each ``family`` with its number of ``members``, and of ``parts`` that a task holds easily."""
+    parts = F.greatest(chunk_count(F.count("*")), F.ceil(F.sum("n_shingles") / _BUNDLE_SHINGLES))
+    return sets.groupBy("family").agg(F.count("*").alias("members"), parts.alias("parts"))
+
+
+def _in_bundles(sets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """The sets of the families in ``sizes``, each dealt into a ``bundle``: one of their parts."""
+    part = F.pmod(F.xxhash64("node"), F.col("parts"))
+    return lookup(sets, sizes, "family").withColumn("bundle", F.xxhash64("family", part))
+
+
+def _usual_shingles(sets: DataFrame, sizes: DataFrame) -> DataFrame:
+    """``crowd, members, shingle``: what most sets have in most bundles of a family of ``sizes``."""
+
+    def vote(batch: pa.RecordBatch, bundles: np.ndarray) -> Iterator[Sequence]:
+        majorities = []
+        for first, stop in pairwise(bundles):
+            shingles = batch["shingles"][first:stop].flatten().to_numpy()
+            values, counts = np.unique(shingles, return_counts=True)
+            majorities.append(values[2 * counts > stop - first])
+        families = batch.select(["family", "members", "parts"]).take(bundles[:-1])
+        yield *families.columns, _lists(majorities)
+
+    fields = "family bigint, members bigint, parts bigint, shingle array<bigint>"
+    ballots = map_groups(_in_bundles(sets, sizes), ["bundle"], vote, fields)
+    votes = ballots.withColumn("shingle", F.explode("shingle")).groupBy(*ballots.columns).count()
+    usual = votes.where("2 * count > parts")
+    return usual.selectExpr("xxhash64(family) AS crowd", "members", "shingle")
+
+
 def _crowds(sets: DataFrame, percent: int, count_links: bool) -> Snapshot:
     """``node, copies, crowd`` of the sets whose links follow from the centre of a large family.
 
-    The centre holds the shingles that most of the family has, so at most twice its average set.
     Two sets overlap in at least the centre less what each lacks of it, and thus link if their
     ``slack`` adds up to 0 or more. With ``count_links`` all sets of a crowd link with each other;
     otherwise it is enough that they link with the one of most slack.
     """
-    sizes = sets.groupBy("family").agg(F.count("*").alias("members"))
-    large = lookup(sets, sizes.where(f"members > {SMALLEST_CHUNK}"), "family")
-    named = large.selectExpr("xxhash64(family) AS crowd", "members", "explode(shingles) AS shingle")
-    usual = checkpoint(named.groupBy(*named.columns).count().where("2 * count > members"))
+    sizes = _family_sizes(sets)
+    usual = checkpoint(_usual_shingles(sets, sizes.where(f"members > {SMALLEST_CHUNK}")))
     centres = usual.frame.groupBy("crowd").agg(F.collect_list("shingle").alias("centre"))
     # An edit can put a near copy in another family, which a shingle of the same centre then names.
     largest = F.expr("max(struct(members, crowd)).crowd AS crowd")
@@ -204,10 +232,7 @@ def _bundles(sets: DataFrame, crowds: DataFrame, percent: int) -> DataFrame:
     """A row per ``bundle`` of similar sets: its ``crowd``, ``Bundle`` fields and index entries."""
     marked = sets.join(crowds.select("node", "crowd"), "node", "left")
     families = marked.withColumn("family", F.coalesce("crowd", "family"))
-    parts = F.greatest(chunk_count(F.count("*")), F.ceil(F.sum("n_shingles") / _BUNDLE_SHINGLES))
-    part = F.pmod(F.xxhash64("node"), F.col("parts"))
-    dealt = with_group_totals(families, "family", parts=parts)
-    dealt = dealt.withColumn("bundle", F.xxhash64("family", part))
+    dealt = _in_bundles(families, _family_sizes(families))
 
     def gather(batch: pa.RecordBatch, groups: np.ndarray) -> Iterator[Sequence]:
         rows = []
