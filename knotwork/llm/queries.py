@@ -1,6 +1,6 @@
 """Each corpus operator applied to a whole table, as a function of a session and an input folder.
 
-The folder holds, each as ``<name>.parquet``: ``documents`` (``doc_id, text``), ``labels``
+The folder holds, each as ``<name>.parquet``: ``documents`` (``doc_id, text, lang``), ``labels``
 (``doc_id, quality, toxic``), ``pages`` (``page_id, url, html``), ``benchmark`` (``item_id, text``)
 and ``embeddings`` (``vec_id, embedding, label``). Tokenizer files lie in ``tokenizer_dir``, by
 default ``$TOKENIZER_DIR``. The operators state how odd rows are treated.
@@ -13,6 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knotwork.llm.collocations import mine_collocations
 from knotwork.llm.decontamination import find_contamination
 from knotwork.llm.embedding_dedup import near_duplicate_vectors
 from knotwork.llm.html_extraction import (
@@ -133,6 +134,12 @@ def stored_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None =
     return fetched.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two or three words that occur ten times."""
+    docs = read_corpus_table(spark, folder, "documents")
+    return mine_collocations(docs, max_words=3, min_count=10, absorb_percent=50, top=2_000)
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row in this fold; a null id is in none."""
     return F.expr(f"crc32(string(doc_id)) % {of} <=> {fold}")

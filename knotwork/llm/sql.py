@@ -71,3 +71,40 @@ SELECT doc_id, len(w) AS n_words, count(DISTINCT word) AS n_hit, count(DISTINCT
     sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
     n_hit > 0 AS contaminated
 FROM docs LEFT JOIN hits USING (doc_id) GROUP BY doc_id, len(w)"""
+
+PHRASE_COLLOCATIONS = rf"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, regexp_extract_all(
+        unnest(regexp_split_to_array({_LOWERED}, '[.,;:!?\x0A-\x0D]')), '[^\x20\x09]+') AS w
+    FROM documents
+),
+occurrences AS (
+    SELECT lang, unnest([w[i:i + size - 1] FOR i IN range(1, len(w) - size + 2)]) AS words
+    FROM pieces, range(1, 4) sizes(size)
+),
+counts AS MATERIALIZED (SELECT lang, words, count(*) AS a FROM occurrences GROUP BY ALL),
+totals AS (SELECT lang, sum(a)::BIGINT AS n FROM counts WHERE len(words) = 1 GROUP BY lang),
+candidates AS MATERIALIZED (FROM counts WHERE len(words) > 1 AND a >= 10),
+longer AS (
+    SELECT lang, a, unnest([words[2:], words[:2]]) AS inside, unnest([1, 0]) AS leftward
+    FROM candidates WHERE len(words) = 3
+),
+extensions AS (
+    SELECT lang, array_to_string(inside, ' ') AS phrase, max(a) AS commonest,
+        sum(leftward)::BIGINT AS to_left, sum(1 - leftward)::BIGINT AS to_right
+    FROM longer GROUP BY ALL
+),
+cuts AS (SELECT *, unnest(range(1, len(words))) AS k FROM candidates),
+weakest AS (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.a, x.a AS l, y.a AS r,
+        (1000000::HUGEINT * c.a * c.a // (x.a::HUGEINT * y.a))::BIGINT AS score
+    FROM cuts c
+    JOIN counts x ON x.lang = c.lang AND x.words = c.words[:k]
+    JOIN counts y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score,
+    coalesce(to_left, 0) AS left_extensions, coalesce(to_right, 0) AS right_extensions
+FROM weakest JOIN totals USING (lang) LEFT JOIN extensions USING (lang, phrase)
+WHERE 100 * coalesce(commonest, 0) < 50 * a QUALIFY rank <= 2000"""
