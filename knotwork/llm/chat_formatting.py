@@ -107,7 +107,8 @@ def digest_chats(formatted: DataFrame, template: ChatTemplate = INSTRUCTIONS) ->
                 loss_chars += len(masked)
                 chars += len(text)
                 rewrites |= bool(rewritten_at)
-            yield conv_id, n_turns, said.hexdigest(), loss_chars, learnt.hexdigest(), chars, rewrites
+            digests = n_turns, said.hexdigest(), loss_chars, learnt.hexdigest()
+            yield conv_id, *digests, chars, rewrites
 
     def digested(parts: DataFrame) -> DataFrame:
         fields = f"conv_id {type_of(formatted, 'conv_id')}, {_DIGESTS}"

@@ -43,8 +43,8 @@ def rank_collocations(counts: PhraseCounts, absorb_percent: int, top: int) -> Da
     ``a`` counts the phrase, ``l`` and ``r`` the parts of its lowest-scoring cut (the first of equal
     ones), and ``n`` the language's words. ``score`` is ``a² / (l r)`` in whole millionths. The
     extensions are the numbers of candidates that add a word on that side. A phrase goes if a longer
-    candidate accounts for ``absorb_percent`` of its occurrences. Ranks follow the score, then ``a``,
-    both falling, and then the phrase's bytes.
+    candidate accounts for ``absorb_percent`` of its occurrences. Ranks follow the score, then
+    ``a``, both falling, and then the phrase's bytes.
     """
     frequent = counts.frequent.frame
     scored = lookup(_weakest_cuts(frequent), _extensions(frequent), ["lang", "phrase"], "left")

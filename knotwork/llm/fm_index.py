@@ -48,7 +48,7 @@ class FMIndex:
         return cls(np.stack([_transform(ids, depth), _transform(ids[::-1], depth)]), depth)
 
     def to_bytes(self) -> bytes:
-        """The transforms, compressed. Equal bytes of the ids go together, as most high ones are 0."""
+        """The transforms, compressed one byte of the ids at a time, as most high ones are 0."""
         planes = self.transforms.astype("<i4").reshape(-1, 1).view(np.uint8).T
         return pa.compress(planes.tobytes(), "zstd", asbytes=True)
 

@@ -204,5 +204,6 @@ def _spell(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[Sequence]:
                 places = pc.index_in(prints, asked)
                 ids = level.words[places.is_valid().to_numpy(zero_copy_only=False)].T - 1
                 phrases = pc.binary_join_element_wise(*map(shard.vocabulary["word"].take, ids), " ")
-                langs, sizes = shard.vocabulary["lang"].take(ids[0]), np.full(len(phrases), len(ids))
-                yield langs, phrases, sizes, totals.take(places.drop_null())
+                langs = shard.vocabulary["lang"].take(ids[0])
+                counts = totals.take(places.drop_null())
+                yield langs, phrases, np.full(len(phrases), len(ids)), counts

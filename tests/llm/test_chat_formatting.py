@@ -102,7 +102,8 @@ def test_a_closing_mark_and_a_sliding_window_rewrite_history():
 def test_a_text_that_is_left_out_takes_no_loss(spark):
     records = [(1, place, *turn) for place, turn in enumerate(CHAT)]
     window = ChatTemplate(lambda turns: "".join(f"{role}={text};" for role, text in turns[-2:]), [])
-    found = format_chats(frame(spark, records, TURNS), window).select("text", "loss", "rewritten_at")
+    formatted = format_chats(frame(spark, records, TURNS), window)
+    found = formatted.select("text", "loss", "rewritten_at")
     assert rows(found) == [("user= 1 ;assistant=(well) assistant;", [(19, 35)], [2, 3, 4])]
 
 
