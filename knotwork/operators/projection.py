@@ -52,6 +52,12 @@ def endpoints(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("explode(array(src, dst)) AS id").distinct()
 
 
+def origins(edges: DataFrame) -> DataFrame:
+    """The distinct ``id`` values that edges leave and none enters."""
+    entered = edges.selectExpr("dst AS id").distinct()
+    return edges.selectExpr("src AS id").distinct().join(entered, "id", "left_anti")
+
+
 def edges_among(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """The edges with both ends among ``nodes``, which may list an id more than once."""
     for end in ("src", "dst"):

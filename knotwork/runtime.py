@@ -11,7 +11,7 @@ import math
 import tempfile
 import time
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
@@ -103,6 +103,41 @@ def materialize(frame: DataFrame) -> DataFrame:
     return snapshot(frame).frame
 
 
+@dataclass(frozen=True)
+class BucketedTable:
+    """A table in scratch space that joins and groups on its ``keys`` without being shuffled."""
+
+    spark: SparkSession
+    name: str
+    keys: Sequence[str]
+    buckets: int
+
+    def read(self) -> DataFrame:
+        """All rows written so far."""
+        return self.spark.table(self.name)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that have the table's columns in order."""
+        rows.repartition(self.buckets, *self.keys).write.insertInto(self.name)
+
+
+@contextmanager
+def bucketed(frame: DataFrame, keys: Sequence[str], buckets: int) -> Iterator[BucketedTable]:
+    """``frame`` as a bucketed table for the length of a block.
+
+    Plain files forget how they were partitioned, so the table is entered in the session's catalog.
+    """
+    spark, name = frame.sparkSession, f"knotwork_{uuid.uuid4().hex}"
+    path = files.qualified(spark, scratch_path(spark, "buckets"))
+    try:
+        writer = frame.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+        writer.saveAsTable(name, format="parquet", path=path)
+        yield BucketedTable(spark, name, keys, buckets)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        files.remove(spark, path)
+
+
 @contextmanager
 def snapshot_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the snapshots taken inside the block when it ends.

@@ -29,3 +29,13 @@ def chain(ids) -> list[tuple]:
 def unweighted(edges) -> list[tuple]:
     """The edges with a weight of 1."""
     return [(src, dst, 1.0) for src, dst, _ in edges]
+
+
+def grid(side: int, seed: int) -> list[tuple]:
+    """A square street plan with shuffled ids, where each direction of a street takes 1 or 2."""
+    chance = random.Random(seed)
+    ids = chance.sample(range(side * side), side * side)
+    streets = [(n, n + side) for n in range(side * (side - 1))]
+    streets += [(n, n + 1) for n in range(side * side) if (n + 1) % side]
+    ways = [*streets, *((b, a) for a, b in streets)]
+    return [(ids[a], ids[b], float(chance.randint(1, 2))) for a, b in ways]

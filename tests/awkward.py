@@ -23,7 +23,7 @@ NOTES = [None, "", " padded ", 'a, "quoted" \\ text', "two\nlines\r\nor\rthree",
 def awkward_tables(seed: int = 0) -> dict[str, list[tuple]]:
     """Rows for every input table."""
     chance = random.Random(seed)
-    makers = (_payments, _plant, _transit, _patients, _vectors)
+    makers = (_payments, _plant, _transit, _patients, _vectors, _supplies)
     return {name: rows for make in makers for name, rows in make(chance).items()}
 
 
@@ -104,3 +104,14 @@ def _vectors(chance: random.Random) -> dict:
     vectors = [list(v) for width in (2, 3) for v in _draw(chance, 30, *[[-1.0, 0.0, 2.0]] * width)]
     vectors += [None, [], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0] * 4]
     return {"embeddings": _numbered(chance, [(vector, None) for vector in vectors])}
+
+
+def _supplies(chance: random.Random) -> dict:
+    texts = [None, "", " ", "007", "a,b", '"', "two\r\nlines", "ends\r", "ends\n", "e\u0301 "]
+    amounts, keys = [None, -0.5, 1e22, math.nan], [None, *range(14)]
+    times = [None, datetime(2024, 3, 31, 2, 30, 0, 1)]
+    return {
+        "supplier": [(key, *row) for key, row in enumerate(_draw(chance, 12, texts, amounts))],
+        "part": [(key, *row) for key, row in enumerate(_draw(chance, 20, texts, [None, 3]))],
+        "lineitem": _draw(chance, 40, [1, 2**62], keys, keys, amounts, times, texts) * 2,
+    }

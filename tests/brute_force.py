@@ -74,7 +74,9 @@ def assert_loops_are_broken(edges, marked) -> None:
 
 def best_path(edges, source, goals, closed=None) -> tuple:
     """The least ``(cost, path)`` to any of ``goals`` by cost, length and ids, or two Nones."""
-    heap, done = [(0.0, 1, [source])], {closed}
+    heap, done, leaving = [(0.0, 1, [source])], {closed}, defaultdict(list)
+    for src, dst, weight in edges:
+        leaving[src].append((dst, weight))
     while heap:
         cost, length, path = heapq.heappop(heap)
         if path[-1] in done:
@@ -82,12 +84,24 @@ def best_path(edges, source, goals, closed=None) -> tuple:
         if path[-1] in goals:
             return cost, path
         done.add(path[-1])
-        for src, dst, weight in edges:
-            if src == path[-1]:
-                heapq.heappush(heap, (cost + weight, length + 1, [*path, dst]))
+        for dst, weight in leaving[path[-1]]:
+            heapq.heappush(heap, (cost + weight, length + 1, [*path, dst]))
     return None, None
 
 
+def dominators(nodes, edges) -> list:
+    """``(node, reached, dominated, dominators, nearest)``, by closing every node in turn."""
+    arcs = [(src, dst) for src, dst, *_ in edges if src != dst]
+    targets = neighbors(arcs) | {"supply": set(nodes) - {dst for _, dst in arcs}}
+    hops, above = distances(targets, "supply"), defaultdict(list)
+    halted = {n: hops.keys() - distances(targets, "supply", n).keys() - {n} for n in nodes}
+    for node in nodes:
+        for other in halted[node]:
+            above[other].append(node)
+    nearest = {node: max(above[node], key=hops.get, default=None) for node in nodes}
+    return [(n, n in hops, len(halted[n]), len(above[n]), nearest[n]) for n in sorted(nodes)]
+
+
 def cut_nodes(edges) -> list:
     """``(node, pieces, stranded)``, found by removing every node in turn."""
     targets, found = neighbors(undirected(edges)), []

@@ -12,12 +12,23 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from knotwork.sources.schemas import SCHEMAS
 
+# Tables of a user's own, for the jobs that take any.
+OTHER_SCHEMAS = {
+    "supplier": "s_suppkey BIGINT, s_name STRING, s_acctbal DOUBLE",
+    "part": "p_partkey BIGINT, p_name STRING, p_size INT",
+    "lineitem": (
+        "l_orderkey BIGINT, l_suppkey BIGINT, l_partkey BIGINT, l_extendedprice DOUBLE, "
+        "l_shipdate TIMESTAMP_NTZ, l_returnflag STRING"
+    ),
+}
+
 
 def arrow_table(records: Iterable[Sequence], schema: str) -> pa.Table:
     """Tuples as an Arrow table with a schema in Spark's notation."""
@@ -38,7 +49,7 @@ def edge_frame(spark: SparkSession, edges: Iterable[Sequence]) -> DataFrame:
 def write_tables(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Write the given input tables, and an empty one for every other, into ``folder``."""
     folder.mkdir(exist_ok=True)
-    for name, schema in SCHEMAS.items():
+    for name, schema in (SCHEMAS | OTHER_SCHEMAS).items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
@@ -82,6 +93,23 @@ def executed_plan(result: DataFrame) -> str:
     return physical_plan(result)
 
 
+def shuffled_above(plan: str, operator: str) -> bool:
+    """Whether an exchange lies between the plan's root and the first scan below ``operator``."""
+    lines = plan.splitlines()
+    first = next(number for number, line in enumerate(lines) if operator in line)
+    scan = next(number for number in range(first, len(lines)) if "FileScan" in lines[number])
+    depth, shuffled = math.inf, False
+    for line in reversed(lines[: scan + 1]):
+        if (indent := len(line) - len(line.lstrip(" :+-"))) < depth:
+            depth, shuffled = indent, shuffled or "Exchange" in line
+    return shuffled
+
+
+def logged(caplog: pytest.LogCaptureFixture, module: str) -> list[tuple]:
+    """The figures in each message that a module of the library has logged."""
+    return [record.args for record in caplog.records if record.name.endswith(f".{module}")]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
     """Session settings for the length of a block."""
