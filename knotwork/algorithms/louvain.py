@@ -3,27 +3,34 @@
 Nodes move to the neighbouring community that gains most, each community shrinks to one node, and
 the process repeats. Every step is a few joins in which a hashed share of the nodes moves at once
 (after Hamann et al., "Distributed Graph Clustering using Modularity and Map Equation", 2018).
+A level's arcs stay where they are, and only the neighbours of movers look at their ties again (see
+``ties``). The other nodes just weigh their last wish against the communities' new sizes.
 All sums are exact and all draws depend on ids alone, so the partition depends only on the graph.
 """
 
 from __future__ import annotations
 
 import math
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.operators.groups import lookup, named_by_smallest_member, with_group_totals
+from knotwork.algorithms.ties import Ties, tracked_ties
+from knotwork.operators.groups import lookup, named_by_smallest_member
 from knotwork.operators.patterns import expand
 from knotwork.operators.projection import both_ways, weighted_pairs
-from knotwork.runtime import Snapshot, materialize, snapshot
+from knotwork.runtime import Snapshot, materialize, run_together, snapshot
 
 TOLERANCE = 0.002
 # Neighbours that all moved at once would keep missing each other.
 _MOVING_SHARE = 0.65
+# A tie that chance explains at most this share of is worth nearly its whole weight.
+_SLIGHT = 0.1
 # Modularity is added up in whole multiples of this, which makes the sum independent of its order.
 _GRAIN = 2.0**-58
+_NODE = ["id", "strength", "mirrors", "community"]
 
 
 def louvain(
@@ -39,14 +46,13 @@ def louvain(
         raise ValueError("The tolerance must be positive")
     arcs, levels = _merged(both_ways(_whole_weights(edges, weight))), []
     while True:
-        members, settled = _move_nodes(arcs, tolerance, salt=len(levels))
-        levels.append(members)
-        if settled:
-            break
-        between = expand(members, arcs.frame, members)
-        finer, arcs = arcs, _merged(between.selectExpr("src_community", "dst_community", "weight"))
-        finer.release()
-    arcs.release()
+        volume = arcs.metrics["volume"] or 1
+        with tracked_ties(arcs) as ties:
+            members, settled = _move_nodes(ties, volume, tolerance, salt=len(levels))
+            levels.append(members.drop("mirrors"))
+            if settled:
+                break
+            arcs = _merged(ties.between(members))
     members = levels.pop()
     for finer in reversed(levels):
         lifted = lookup(finer, members.toDF("community", "merged"), "community")
@@ -97,24 +103,26 @@ def _merged(arcs: DataFrame) -> Snapshot:
     return snapshot(pairs, volume=F.sum("weight"))
 
 
-def _move_nodes(arcs: Snapshot, tolerance: float, salt: int) -> tuple[DataFrame, bool]:
-    """``id, community`` after one level of moves, and whether none was worth making.
+def _move_nodes(ties: Ties, volume: int, tolerance: float, salt: int) -> tuple[DataFrame, bool]:
+    """``id, mirrors, community`` after one level of moves, and whether none was worth making.
 
     A step that does not raise the modularity is tried again with fewer movers. The best move always
     takes part and is a gain on its own, so every level makes progress.
     """
-    strengths = arcs.frame.groupBy("src").agg(F.expr("sum(weight) AS strength"))
-    state = _assess(strengths.selectExpr("src AS id", "strength", "src AS community"), arcs)
+    alone = "id AS community", "0L AS inside", "id AS wanted", "0L AS pull"
+    state = _assess(ties.nodes.selectExpr("*", *alone), ties, volume, opening=salt == 0)
     settled = (state.metrics["promised"] or 0) * _GRAIN < tolerance / 2
     share = _MOVING_SHARE
     for step in () if settled else count():
         drawn = f"pmod(xxhash64(id, {salt}, {step}), 1048576) < {int(share * 1048576)}"
-        moves = f"{drawn} OR xxhash64(id) = {state.metrics['keenest']}L"
-        chosen = f"if({moves}, wanted, community) AS community"
-        moved = state.frame.selectExpr("id", "strength", chosen)
-        trial = _assess(moved, arcs)
+        moves = f"wanted != community AND ({drawn} OR xxhash64(id) = {state.metrics['keenest']}L)"
+        store_moves = ties.move(state.frame.where(moves))
+        moved = state.frame.withColumn("community", F.expr(f"if({moves}, wanted, community)"))
+        assess = partial(_assess, moved, ties, volume)
+        trial, _ = run_together(moved.sparkSession, assess, store_moves)
         gained = trial.metrics["modularity"] - state.metrics["modularity"]
         if gained <= 0 and share * state.rows >= 0.1:
+            ties.undo()
             trial.release()
             share /= 2
             continue
@@ -122,33 +130,47 @@ def _move_nodes(arcs: Snapshot, tolerance: float, salt: int) -> tuple[DataFrame,
         state = trial
         if min(gained, state.metrics["promised"]) * _GRAIN < tolerance:
             break
-    return state.frame.select("id", "community"), settled
+    return state.frame.select("id", "mirrors", "community"), settled
+
 
+def _assess(state: DataFrame, ties: Ties, volume: int, opening: bool = False) -> Snapshot:
+    """Renew the community that each node ``wanted`` most, and measure the state as it is.
 
-def _assess(state: DataFrame, arcs: Snapshot) -> Snapshot:
-    """Add the community that each node ``wanted`` most, and measure the state as it is.
+    A node remembers its tie ``inside`` its community and the ``pull`` of the wanted one. These
+    hold until a neighbour moves; then its fresh ties outrank them. The ``modularity`` leaves out
+    the terms that no move can change.
 
-    The ``modularity`` leaves out the terms that no move can change.
+    In the ``opening`` step most options are worth nearly the same. Among those a node prefers the
+    strongest, so that neighbours agree on whom to join instead of scattering in pairs.
     """
-    volume = f"{arcs.metrics['volume'] or 1}D"
-    sized = with_group_totals(state, "community", held=F.sum("strength"))
-    offers = sized.selectExpr("id dst", "community option", "held there", "held = strength lone")
-    ties = (
-        lookup(arcs.frame, offers, "dst")
-        .groupBy(F.col("src").alias("id"), "option", "there", "lone")
-        .agg(F.expr("sum(if(src = dst, 0, weight)) AS tie"))
+    known = "stack(2, community, inside, wanted, pull) AS (option, tie)"
+    remembered = state.selectExpr(*_NODE, known, "false AS fresh")
+    fresh = ties.changed(state.select(_NODE)).selectExpr("*", "true AS fresh")
+    sizes = state.groupBy(F.col("community").alias("option")).agg(
+        F.expr("sum(strength) AS there"), F.expr("count(*) = 1 AS lone")
     )
+    expected = f"strength * ((there - if(option = community, strength, 0)) / {volume}D)"
+    worth = f"bigint((tie - {expected}) / {volume}D / {_GRAIN!r}D) AS worth"
+    ranking = f"fresh, {worth}, option = community, xxhash64(id, option)"
+    if opening:
+        appeal = f"tie + if({expected} <= {_SLIGHT}D * tie, 1, -1) * {expected}"
+        ranking = f"fresh, {appeal}, {worth}, option = community, xxhash64(option)"
+    offer = f"struct({ranking}, option, tie, lone)"
     # Two lone nodes must not trade places, so only the weaker may join the other.
     stronger = "strength > there OR strength = there AND xxhash64(community) > xxhash64(option)"
-    others = "(there - if(option = community, strength, 0))"
-    worth = f"bigint((tie - strength * ({others} / {volume})) / {volume} / {_GRAIN!r}D) AS worth"
-    options = lookup(ties, sized, "id").where(f"NOT (lone AND held = strength AND ({stronger}))")
-    best = "max(struct(worth, option = community, xxhash64(id, option), option)) AS best"
+    home = "(max(offer) FILTER (WHERE option = community))"
+    best = f"if({home}.lone, max(offer) FILTER (WHERE NOT (lone AND ({stronger}))), max(offer))"
     choices = (
-        options.selectExpr("*", worth)
-        .groupBy("id", "strength", "community")
-        .agg(F.expr(best), F.expr("max(worth) FILTER (WHERE option = community) AS stay"))
-        .selectExpr(*state.columns, "best.option AS wanted", "stay", "best.worth - stay AS gain")
+        lookup(fresh.unionByName(remembered), sizes, "option")
+        .selectExpr("*", f"{offer} AS offer")
+        .groupBy(_NODE)
+        .agg(
+            F.expr(f"{home}.tie AS inside"),
+            F.expr(f"{best}.option AS wanted"),
+            F.expr(f"{best}.tie AS pull"),
+            F.expr(f"{home}.worth AS stay"),
+            F.expr(f"{best}.worth - {home}.worth AS gain"),
+        )
     )
     keenest = F.expr("max(struct(gain, xxhash64(id) AS node)).node")
     return snapshot(choices, modularity=F.sum("stay"), promised=2 * F.sum("gain"), keenest=keenest)

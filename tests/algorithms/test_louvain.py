@@ -6,9 +6,10 @@ import random
 from itertools import combinations
 
 from knotwork.algorithms.louvain import louvain
-from knotwork.runtime import TASK_EDGES
+from knotwork.algorithms.ties import tracked_ties
+from knotwork.runtime import TASK_EDGES, snapshot
 from tests import brute_force
-from tests.support import edge_frame, rows, settings
+from tests.support import edge_frame, executed_plan, frame, rows, settings, shuffled_above
 
 
 def noisy_groups(seed: int, size: int = 400) -> list[tuple]:
@@ -47,3 +48,42 @@ def test_the_partition_is_good_and_depends_on_the_graph_alone(spark):
 def test_no_edges_or_only_loops(spark):
     assert rows(louvain(edge_frame(spark, []))) == []
     assert rows(louvain(edge_frame(spark, [(1, 1), (2, 2)]))) == [(1, 1), (2, 2)]
+
+
+def level_arcs(spark, pairs: list[tuple]):
+    """Unit arcs both ways, and an empty loop at every node."""
+    arcs = [(a, b, 1) for a, b in brute_force.undirected(pairs)]
+    loops = {(a, a, 0) for a, _, _ in arcs}
+    return snapshot(frame(spark, [*arcs, *loops], "src BIGINT, dst BIGINT, weight BIGINT"))
+
+
+def test_only_movers_and_their_neighbours_are_looked_at_again(spark):
+    def after_move(node: int, wanted: int) -> list[tuple]:
+        wishes = ties.nodes.selectExpr("*", "id AS community", f"{wanted}L AS wanted")
+        ties.move(wishes.where(f"id = {node}"))()
+        moved = ties.nodes.selectExpr("*", f"if(id = {node}, {wanted}, id) AS community")
+        return rows(ties.changed(moved).select("id", "option", "tie"))
+
+    with tracked_ties(level_arcs(spark, [(n, n + 1) for n in range(50)])) as ties:
+        assert after_move(0, 1) == [(0, 1, 1), (1, 1, 1), (1, 2, 1)]
+        ties.undo()
+        assert after_move(2, 0) == [
+            *[(1, 0, 2), (1, 1, 0)],
+            *[(2, 0, 0), (2, 1, 1), (2, 3, 1)],
+            *[(3, 0, 1), (3, 3, 0), (3, 4, 1)],
+        ]
+    assert not spark.catalog.tableExists(ties.table.name)
+
+
+def test_a_hub_is_spread_over_the_buckets_and_only_nodes_are_shuffled(spark):
+    star = level_arcs(spark, [(0, leaf) for leaf in range(1, 40_001)])
+    with settings(spark, {TASK_EDGES: 500}), tracked_ties(star) as ties:
+        shares = rows(ties.table.read().where("src = 0").groupBy("_metadata.file_name").count())
+        assert len(shares) == ties.table.buckets > 1
+        assert max(count for _, count in shares) < 2 * 40_000 / len(shares)
+
+        ties.move(ties.nodes.where("id > 0").selectExpr("*", "id AS community", "0L AS wanted"))
+        changed = ties.changed(ties.nodes.selectExpr("*", "0L AS community"))
+        assert rows(changed.where("id < 2").select("option", "tie")) == [(0, 1), (0, 40_000)]
+        plan = executed_plan(changed)
+    assert "Union" in plan and not shuffled_above(plan, "Union")
