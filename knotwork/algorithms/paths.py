@@ -1,7 +1,8 @@
 """Shortest routes for a whole table of trips at once.
 
 Of the cheapest routes the one with the fewest hops wins, and of those the one with the smaller id
-at the first difference.
+at the first difference. Networks within the task budget are searched side by side. A larger one is
+divided into cells, and searched from border to border (see ``cell_search``).
 """
 
 from __future__ import annotations
@@ -12,21 +13,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.blocks import Adjacency, encode, map_slices
+from knotwork.algorithms.cell_search import border_labels, map_cells
+from knotwork.algorithms.cells import divide_into_cells
 from knotwork.algorithms.components import split_by_component, with_component
-from knotwork.algorithms.searches import AT_TARGET, ONE_HOP_MORE, follow_by_joins, relax, trace
-from knotwork.algorithms.spread import spread_minimum
+from knotwork.algorithms.searches import (
+    ARCS_PER_SWEEP,
+    SEARCH,
+    SEARCHES_PER_SLICE,
+    follow_pointers,
+    relax,
+    trace,
+)
 from knotwork.operators.frames import type_of
 from knotwork.operators.groups import lookup
 from knotwork.operators.projection import reverse
 from knotwork.runtime import materialize, snapshot, task_count, task_edges
 
-# The columns that trips must agree in to share a search.
-_SEARCH = ["target", "shunned"]
-# A component with many searches is copied to several tasks, which take about this many each.
-_SEARCHES_PER_SLICE = 256
 _TRIPS_PER_TASK = 10_000
-# Searches times arcs that a task explores at once.
-_ARCS_PER_SWEEP = 4_000_000
 
 
 class Router:
@@ -41,7 +44,10 @@ class Router:
         usable = edges.where(f"src != dst AND {cost} >= 0 AND {cost} < double('Infinity')")
         hops = usable.groupBy("src", "dst").agg(F.expr(f"min({cost}) AS weight"))
         self._backward = split_by_component(reverse(hops))
-        self._node = type_of(edges, "src")
+        large, node = self._backward.large, type_of(edges, "src")
+        self._cells = None if large is None else divide_into_cells(large.drop("component"))
+        trip = f"source {node}, target {node}, shunned {node}"
+        self._routed = f"{trip}, cost DOUBLE, path ARRAY<{node}>"
 
     def route(self, trips: DataFrame, avoid: str | None = None) -> DataFrame:
         """Add ``cost`` and ``path`` to rows with a ``source`` and a ``target``; null if no route.
@@ -59,9 +65,9 @@ class Router:
         wanted = snapshot(self._within_one_component(distinct))
 
         found = self._route_small(wanted.frame, wanted.rows)
-        if self._backward.large is not None:
+        if self._cells:
             others = materialize(self._backward.in_large(wanted.frame).select(keys))
-            found = found.unionByName(_route_large(self._backward.large, others))
+            found = found.unionByName(self._route_large(others))
         stays = "source = target AND shunned IS NOT NULL"
         answer = {
             "cost": F.expr(f"if({stays}, 0D, cost)"),
@@ -75,34 +81,37 @@ class Router:
         return with_component(started, labels, "target").where("start = component").drop("start")
 
     def _route_small(self, trips: DataFrame, trip_count: int) -> DataFrame:
-        spark, node = trips.sparkSession, self._node
+        spark = trips.sparkSession
         # The trips of one search differ in their source, so they are no more than the nodes.
-        by_work = F.approx_count_distinct(F.xxhash64(*_SEARCH)) / _SEARCHES_PER_SLICE
+        by_work = F.approx_count_distinct(F.xxhash64(*SEARCH)) / SEARCHES_PER_SLICE
         return map_slices(
             self._backward.small,
             trips,
             ["component"],
             _route_in_block,
-            f"source {node}, target {node}, shunned {node}, cost DOUBLE, path ARRAY<{node}>",
+            self._routed,
             slices=F.ceil(F.greatest(by_work, F.count("*") / task_edges(spark))),
-            by=_SEARCH,
+            by=SEARCH,
             tasks=max(task_count(spark, trip_count, _TRIPS_PER_TASK), self._backward.tasks),
         )
 
-
-def _route_large(arcs: DataFrame, trips: DataFrame) -> DataFrame:
-    """Route by joins. All searches advance together, each until its sources are settled."""
-
-    def worth_sending(offers: DataFrame, labels: DataFrame) -> DataFrame:
-        sources = trips.withColumnRenamed("source", "id").join(labels, [*_SEARCH, "id"], "left")
-        farthest = F.expr("max(coalesce(label.cost, double('Infinity'))) AS farthest")
-        bounded = lookup(offers, sources.groupBy(_SEARCH).agg(farthest), _SEARCH)
-        return bounded.where("id != shunned AND label.cost < farthest").drop("farthest")
-
-    seeds = trips.selectExpr(*_SEARCH, "target AS id").distinct().selectExpr("*", AT_TARGET)
-    labels = spread_minimum(seeds, arcs, ONE_HOP_MORE, _SEARCH, worth_sending)
-    costs = labels.selectExpr(*_SEARCH, "id AS source", "label.cost")
-    return follow_by_joins(trips.join(costs, [*_SEARCH, "source"]), labels, _SEARCH)
+    def _route_large(self, trips: DataFrame) -> DataFrame:
+        """Find the gates that each route passes, and then the legs between them inside cells."""
+        labels = border_labels(self._cells, trips).frame.where("hops > 0")
+        costs = labels.selectExpr(*SEARCH, "id AS source", "cost")
+        reached = trips.join(costs, [*SEARCH, "source"])
+        pointers = labels.selectExpr(*SEARCH, "id", "gate AS via", "gate = target AS arrives")
+        outlines = follow_pointers(reached, pointers, SEARCH)
+        stops = outlines.selectExpr(*reached.columns, "posexplode(path) AS (leg, id)")
+        onward = labels.select(*SEARCH, "id", "gate", "across")
+        legs = materialize(lookup(stops, onward, [*SEARCH, "id"]))
+
+        asked = legs.selectExpr("id source", "gate target", "shunned", "across cell").distinct()
+        inside = map_cells(self._cells, asked, _route_in_block, self._routed)
+        filled = inside.selectExpr("source id", "target gate", "shunned", "path")
+        steps = "sort_array(collect_list(struct(leg, slice(path, 2, size(path)) AS steps))).steps"
+        whole = F.expr(f"array_prepend(flatten({steps}), source) AS path")
+        return lookup(legs, filled, ["id", "gate", "shunned"]).groupBy(reached.columns).agg(whole)
 
 
 def _route_in_block(edges: pa.Table, trips: pa.Table) -> pa.Table:
@@ -111,7 +120,7 @@ def _route_in_block(edges: pa.Table, trips: pa.Table) -> pa.Table:
     size = len(ids)
     arcs = Adjacency(size, src, dst, edges["weight"].to_numpy())
     searches, search_of = np.unique(target * size + shunned, return_inverse=True)
-    width = max(1, _ARCS_PER_SWEEP // max(size, len(src)))
+    width = max(1, ARCS_PER_SWEEP // max(size, len(src)))
     routed = []
     for first in range(0, len(searches), width):
         targets, closed = np.divmod(searches[first : first + width], size)

@@ -21,13 +21,26 @@ from knotwork.runtime import snapshot
 AT_TARGET = "struct(0D AS cost, 0 AS hops, id AS via) AS label"
 ONE_HOP_MORE = "struct(label.cost + weight AS cost, label.hops + 1 AS hops, src AS via)"
 
+# The columns that trips must agree in to share a search.
+SEARCH = ["target", "shunned"]
+# Arcs with many searches are copied to several tasks, which take about this many each.
+SEARCHES_PER_SLICE = 256
+# Searches times arcs that a task explores at once.
+ARCS_PER_SWEEP = 4_000_000
+
 _HOPS_PER_SNAPSHOT = 4
 
 
 def follow_by_joins(starts: DataFrame, labels: DataFrame, search: list[str]) -> DataFrame:
     """Add the ``path`` that the ``via`` pointers of its search lay out from each ``source``."""
     onward = labels.where("label.hops > 0")
-    pointers = onward.selectExpr(*search, "id", "0L AS berth", "label.via", "label.hops")
+    pointers = onward.selectExpr(*search, "id", "label.via", "label.hops = 1 AS arrives")
+    return follow_pointers(starts, pointers, search)
+
+
+def follow_pointers(starts: DataFrame, pointers: DataFrame, search: list[str]) -> DataFrame:
+    """Add the ``path`` from each ``source`` along ``id, via`` rows, up to one that ``arrives``."""
+    pointers = pointers.selectExpr("*", "0L AS berth")
     walks = starts.selectExpr("*", "source AS id", "array(source) AS path", "true AS under_way")
     finished = []
     while True:
@@ -38,7 +51,7 @@ def follow_by_joins(starts: DataFrame, labels: DataFrame, search: list[str]) ->
                 *starts.columns,
                 "coalesce(via, id) AS id",
                 "if(via IS NULL, path, array_append(path, via)) AS path",
-                "coalesce(hops > 1, false) AS under_way",
+                "arrives IS FALSE AS under_way",
             )
         state = snapshot(walks, under_way=F.count_if("under_way"))
         finished.append(state.frame.where("NOT under_way").select(*starts.columns, "path"))

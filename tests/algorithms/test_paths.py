@@ -5,11 +5,13 @@ from __future__ import annotations
 import math
 import random
 
+from knotwork.algorithms.cells import divide_into_cells
 from knotwork.algorithms.nearest import nearest_target, path_to_nearest
 from knotwork.algorithms.paths import Router
+from knotwork.runtime import TASK_EDGES
 from tests import brute_force
-from tests.algorithms.graphs import chain, tangle, unweighted
-from tests.support import assert_same_rows, edge_frame, frame, rows
+from tests.algorithms.graphs import chain, grid, tangle, unweighted
+from tests.support import assert_same_rows, edge_frame, frame, logged, rows, settings
 
 TRIP = "source BIGINT, target BIGINT, closed BIGINT"
 
@@ -63,3 +65,29 @@ def test_path_to_the_nearest_of_several_targets(spark, either_method):
     paths = {n: brute_force.best_path(unweighted(edges), n, goals)[1] for n in set(nodes) - goals}
     found = path_to_nearest(edge_frame(spark, edges), frame(spark, zip(goals), "id BIGINT"))
     assert rows(found) == sorted((node, path) for node, path in paths.items() if path)
+
+
+def test_a_giant_network_keeps_labels_only_at_cell_borders(spark, caplog):
+    caplog.set_level("INFO", "knotwork")
+    side, chance = 150, random.Random(2)
+    edges = grid(side, seed=1)
+    trips = [(*chance.sample(range(side * side), 2), None) for _ in range(6)]
+    usual = brute_force.best_path(edges, trips[0][0], {trips[0][1]})[1]
+    trips += [(usual[0], usual[-1], usual[len(usual) // 2]), (usual[1], usual[-1], None)]
+    with settings(spark, {TASK_EDGES: 20_000}):
+        router = Router(edge_frame(spark, edges), "weight")
+        found = rows(router.route(frame(spark, trips, TRIP), "closed"))
+    expected = [(a, b, c, *brute_force.best_path(edges, a, {b}, c)) for a, b, c in trips]
+    assert_same_rows(found, expected)
+    [(steps, labels)], searches = logged(caplog, "cell_search"), len(trips) - 1
+    assert labels < searches * side * side / 8
+    assert steps < max(len(path) for *_, path in found) / 5
+
+
+def test_no_cell_exceeds_the_budget_even_at_a_hub(spark):
+    edges = grid(12, seed=3) + [(-1, node, 1.0) for node in range(1000)]
+    with settings(spark, {TASK_EDGES: 100}):
+        cells = divide_into_cells(edge_frame(spark, edges))
+    assert rows(cells.arcs.drop("cell", "exits")) == sorted(edges)
+    assert max(size for _, size in rows(cells.arcs.groupBy("cell").count())) <= 100
+    assert rows(cells.homes.groupBy("id").count().where("count > 1")) == [(-1, 20)]
