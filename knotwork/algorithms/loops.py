@@ -3,6 +3,12 @@
 Each strong component is searched depth first from a node at which supply enters it. The edges that
 lead back to a node whose search is still open close all cycles, each its own, and the search tree
 keeps every node supplied. Components are independent, so they are searched side by side.
+
+A component beyond the task budget is first made smaller by joins. A node with a single supplier
+folds into it, as that edge can never be cut (Hecht and Ullman, "Flow Graph Reducibility", 1972).
+When little folds, one long path from the entry is taken as the start of the search, and what hangs
+from it falls into smaller components (Aggarwal and Anderson, "A Random NC Algorithm for Depth
+First Search", 1988).
 """
 
 from __future__ import annotations
@@ -13,52 +19,104 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.blocks import Adjacency, encode, map_whole_groups
+from knotwork.algorithms.searches import AT_TARGET, ONE_HOP_MORE, follow_by_joins
+from knotwork.algorithms.shrinking import climb
 from knotwork.algorithms.spread import spread_minimum
 from knotwork.algorithms.strong_components import cycle_members
+from knotwork.operators.frames import union_all
 from knotwork.operators.groups import lookup
 from knotwork.operators.patterns import expand
-from knotwork.operators.projection import simple_edges
-from knotwork.runtime import TASK_EDGES, materialize, run_together, snapshot, task_count, task_edges
+from knotwork.operators.projection import origins, simple_edges
+from knotwork.runtime import Snapshot, materialize, snapshot, task_count, task_edges
+
+# Folding is tried again as long as it leaves at most this share of the edges.
+_STALLED = 0.9
+_EDGE = ["src", "dst"]
 
 
 def loop_breaking_edges(edges: DataFrame) -> DataFrame:
     """``src, dst, component, is_cut`` for the distinct edges inside strong components.
 
     Without the cut edges no cycle remains, and restoring any one brings a cycle back. Whatever a
-    node without incoming edges reached, some such node still reaches. Self-loops are ignored. A
-    strong component beyond the task budget is refused: a depth-first search cannot be divided.
+    node without incoming edges reached, some such node still reaches. Self-loops are ignored.
+    Many choices keep these rules, and which one is made depends on the graph and the task budget.
     """
-    spark, arcs = edges.sparkSession, materialize(simple_edges(edges))
-    members, supplied = run_together(
-        spark,
-        lambda: materialize(cycle_members(arcs, fragmented=True)),
-        lambda: _reached_from_origins(arcs),
+    loops = _loops(simple_edges(edges))
+    marked = loops.frame.join(_cuts(loops).withColumn("cut", F.lit(True)), _EDGE, "left")
+    return marked.selectExpr(*_EDGE, "component", "cut IS NOT NULL AS is_cut")
+
+
+def _loops(edges: DataFrame) -> Snapshot:
+    """The edges inside each strong ``component``, with the ``entry`` that supply comes in at."""
+    arcs = materialize(edges)
+    members = materialize(cycle_members(arcs, fragmented=True).drop("size"))
+    placed = materialize(expand(members, arcs, members, "left"))
+    # With each component as one node, supply does not have to find its way round them.
+    outside = placed.where("(src_component = dst_component) IS NOT TRUE").selectExpr(
+        "coalesce(src_component, src) AS src",
+        "coalesce(dst_component, dst) AS dst",
+        "dst_component AS component",
+        "dst AS entry",
     )
-    placed = expand(members, arcs, members, "left").withColumnRenamed("dst_component", "component")
-    inside = snapshot(placed.where("src_component = component").select("src", "dst", "component"))
-    largest = inside.frame.groupBy("component").count().agg(F.max("count")).first()[0] or 0
-    if largest > task_edges(spark):
-        raise ValueError(f"A loop of {largest} edges is larger than {TASK_EDGES} allows")
-
-    inflows = placed.where("component IS NOT NULL AND NOT src_component <=> component")
-    entries = lookup(inflows, supplied, "src", "left_semi").groupBy("component").agg(F.min("dst"))
-    entered = lookup(inside.frame, entries.toDF("component", "entry"), "component", "left")
-    rooted = entered.withColumn("entry", F.coalesce("entry", "component"))
-    schema = f"{inside.frame.schema.toDDL()}, is_cut BOOLEAN"
-    tasks = task_count(spark, inside.rows, task_edges(spark))
-    return map_whole_groups(rooted, "component", _mark_back_edges, schema, tasks)
-
-
-def _reached_from_origins(arcs: DataFrame) -> DataFrame:
-    """As ``src``, the nodes without incoming edges and all that they reach."""
-    fed = arcs.selectExpr("dst AS id").distinct()
-    origins = arcs.selectExpr("src AS id").distinct().join(fed, "id", "left_anti")
-    reached = spread_minimum(origins.selectExpr("id", "0 AS label"), arcs, "label")
-    return reached.selectExpr("id AS src")
-
-
-def _mark_back_edges(edges: pa.Table) -> pa.Table:
+    supplied = spread_minimum(origins(arcs).selectExpr("id", "0 AS label"), outside, "label")
+    inflows = lookup(outside, supplied.selectExpr("id AS src"), "src", "left_semi")
+    entries = inflows.groupBy("component").agg(F.expr("min(entry) AS entry"))
+    inside = placed.where("src_component = dst_component").select(*_EDGE, "src_component")
+    entered = lookup(inside.toDF(*_EDGE, "component"), entries, "component", "left")
+    return snapshot(entered.withColumn("entry", F.coalesce("entry", "component")))
+
+
+def _cuts(loops: Snapshot) -> DataFrame:
+    """The ``src, dst`` to cut in strong components with an ``entry``."""
+    spark = loops.frame.sparkSession
+    budget, schema = task_edges(spark), loops.frame.select(_EDGE).schema.toDDL()
+    sizes = loops.frame.groupBy("component").count()
+    oversized = snapshot(sizes.where(f"count > {budget}"), edges=F.sum("count"))
+    small = lookup(loops.frame, oversized.frame, "component", "left_anti")
+    tasks = task_count(spark, loops.rows, max(budget, 1_000))
+    found = map_whole_groups(small, "component", _back_edges, schema, tasks)
+    if not oversized.rows:
+        return found
+
+    folded = _fold(lookup(loops.frame, oversized.frame, "component", "left_semi"))
+    joining = folded.where("root != dst").selectExpr("root AS src", "dst", "component", "entry")
+    fewer, size = snapshot(joining.distinct()), oversized.metrics["edges"]
+    inner = _cuts(fewer) if fewer.rows <= _STALLED * size else _cuts_along_a_path(fewer.frame)
+    unfolded = lookup(folded, inner.toDF("root", "dst"), ["root", "dst"], "left_semi")
+    return materialize(union_all([found, folded.where("root = dst"), unfolded]).select(_EDGE))
+
+
+def _fold(loops: DataFrame) -> DataFrame:
+    """The edges that could be cut, each with the ``root`` that its source folds into."""
+    only = F.expr("if(count(*) = 1, min(src), NULL) AS parent")
+    suppliers = loops.where("dst != entry").groupBy(F.col("dst").alias("id")).agg(only)
+    roots = climb(suppliers.where("parent IS NOT NULL")).frame
+    open_edges = lookup(loops, roots.selectExpr("id AS dst"), "dst", "left_anti")
+    rooted = lookup(open_edges, roots.selectExpr("id AS src", "root"), "src", "left")
+    return materialize(rooted.withColumn("root", F.coalesce("root", "src")))
+
+
+def _cuts_along_a_path(loops: DataFrame) -> DataFrame:
+    """``_cuts`` by a search that first goes straight to the node farthest from the entry.
+
+    On its way back it finds every other node from the deepest stop that leads there. So the edges
+    into the path are decided at once, and cycles can remain only among the finds of one stop.
+    """
+    arcs = loops.selectExpr(*_EDGE, "1D AS weight")
+    entries = loops.selectExpr("component", "entry AS id").distinct()
+    tree = spread_minimum(entries.selectExpr("*", AT_TARGET), arcs, ONE_HOP_MORE, ["component"])
+    ends = tree.groupBy("component").agg(F.expr("max(struct(label.hops, id)).id AS source"))
+    paths = follow_by_joins(ends, tree, ["component"])
+    stops = materialize(paths.selectExpr("posexplode(path) AS (label, id)"))
+    aside = materialize(lookup(arcs, stops.selectExpr("id AS dst"), "dst", "left_anti"))
+    finds = spread_minimum(stops, aside, "label")
+    back = expand(finds, arcs, stops).where("src_label <= dst_label")
+    hanging = expand(finds, aside, finds).where("src_label = dst_label")
+    return back.select(_EDGE).unionByName(_cuts(_loops(hanging.select(_EDGE))))
+
+
+def _back_edges(edges: pa.Table) -> pa.Table:
     ids, (src, dst, entry) = encode(edges["src"], edges["dst"], edges["entry"])
     _, left, _ = Adjacency(len(ids), src, dst).depth_first(np.unique(entry).tolist())
     finished = np.argsort(left)
-    return edges.drop_columns("entry").append_column("is_cut", [finished[dst] > finished[src]])
+    return edges.select(_EDGE).filter(finished[dst] > finished[src])

@@ -1,10 +1,12 @@
 """Strongly connected components: the sets of nodes that all reach each other.
 
-The graph is cut by colouring (after Slota, Rajamanickam and Madduri, "BFS and Coloring-based
-Parallel Algorithms for Strongly Connected Components", 2014): by joins, every node learns its best
-ancestor and its best descendant. Where the two are one node, a component is found. No cycle crosses
-between nodes that learnt different pairs, so those edges go, and the rest falls apart. The small
-fragments are solved side by side with Kosaraju's two searches, and the others are coloured again.
+Joins take the graph apart (after Slota, Rajamanickam and Madduri, "BFS and Coloring-based Parallel
+Algorithms for Strongly Connected Components", 2014). Trimming removes the sources and sinks that
+hold separate loops together, and long chains contract to one node (see ``shrinking``). In what
+resists both, every node learns its best ancestor and its best descendant. Where the two are one
+node, a component is found. No cycle crosses between nodes that learnt different pairs, so those
+edges go. Small fragments are solved side by side with Kosaraju's two searches, and the others go
+through the same steps again.
 """
 
 from __future__ import annotations
@@ -16,10 +18,11 @@ from pyspark.sql import functions as F
 
 from knotwork.algorithms.blocks import Adjacency, encode, roots_of, smallest_member
 from knotwork.algorithms.components import split_by_component, with_component
+from knotwork.algorithms.shrinking import contract_chains, trim
 from knotwork.algorithms.spread import spread_minimum
 from knotwork.graph import Graph
 from knotwork.operators.frames import type_of, union_all
-from knotwork.operators.groups import with_group_totals
+from knotwork.operators.groups import lookup, with_group_totals
 from knotwork.operators.patterns import expand
 from knotwork.operators.projection import edges_among, reverse, simple_edges
 from knotwork.runtime import materialize, run_together
@@ -37,19 +40,34 @@ def cycle_members(edges: DataFrame, *, fragmented: bool = False) -> DataFrame:
     A colouring takes a step per hop. ``fragmented`` skips the first one, for a graph that consists
     of many separate parts as it is. The result is the same.
     """
-    node = type_of(edges, "src")
-    schema = f"id {node}, component {node}, size BIGINT"
-    found, undecided = [], simple_edges(edges)
-    if not fragmented:
-        members, undecided = _cut_by_colour(undecided, salt=0)
-        found.append(members)
-    while True:
-        pieces = split_by_component(undecided)
-        found.append(pieces.map_small(_cycles_in_block, schema))
-        if pieces.large is None:
-            return union_all(found)
-        members, undecided = _cut_by_colour(pieces.large.drop("component"), salt=len(found))
+    arcs = simple_edges(edges)
+    return _by_fragments(arcs, salt=0) if fragmented else _by_joins(trim(arcs).frame, salt=0)
+
+
+def _by_fragments(edges: DataFrame, salt: int) -> DataFrame:
+    node, pieces = type_of(edges, "src"), split_by_component(trim(edges))
+    found = pieces.map_small(_cycles_in_block, f"id {node}, component {node}, size BIGINT")
+    if pieces.large is None:
+        return found
+    return found.unionByName(_by_joins(pieces.large.drop("component"), salt))
+
+
+def _by_joins(edges: DataFrame, salt: int) -> DataFrame:
+    """Contract the chains, and colour the rest unless that alone took away a third of the edges."""
+    absorbed, shorter = contract_chains(edges)
+    found, undecided = [], shorter.frame
+    if 2 * absorbed.rows < shorter.rows:
+        members, undecided = _cut_by_colour(undecided, salt)
         found.append(members)
+    members = union_all([*found, _by_fragments(undecided, salt + 1)])
+    if not absorbed.rows:
+        return members
+    members = materialize(members.drop("size"))
+    rings = absorbed.frame.where("id = root").selectExpr("id", "id AS component")
+    restored = lookup(absorbed.frame, members.union(rings).toDF("root", "component"), "root")
+    whole = materialize(members.union(restored.select(members.columns)))
+    named = with_group_totals(whole, "component", smallest=F.min("id"), size=F.count("*"))
+    return named.selectExpr("id", "smallest AS component", "size")
 
 
 def _cut_by_colour(edges: DataFrame, salt: int) -> tuple[DataFrame, DataFrame]:

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from itertools import permutations
+
 import pyarrow as pa
 import pytest
 
 from knotwork import Graph
 from knotwork.algorithms.components import split_by_component, weak_components
 from knotwork.algorithms.cut_nodes import cut_nodes
+from knotwork.algorithms.dominators import dominators
 from knotwork.algorithms.loops import loop_breaking_edges
 from knotwork.algorithms.reach import betweenness, downstream_reach
+from knotwork.algorithms.shrinking import climb, trim
 from knotwork.algorithms.strong_components import cycle_members, strong_components
 from knotwork.operators.projection import from_edges
 from knotwork.runtime import TASK_EDGES
@@ -102,3 +106,42 @@ def test_loop_breaking_enters_a_loop_where_supply_does(spark):
     """The loop of 1, 2 and 3 is fed at 1 by a loop without supply, and at 3 from an origin."""
     edges = tangle(seed=7)[1] + chain([7, 8, 7, 1, 2, 3, 1]) + chain([9, 3])
     brute_force.assert_loops_are_broken(edges, rows(loop_breaking_edges(edge_frame(spark, edges))))
+
+
+def test_pointers_end_at_a_root_or_at_the_smallest_id_of_a_ring(spark):
+    pointers = chain(range(100, 130)) + chain([1, 2, 15, 12, 14, 11, 13, 15]) + chain([7, 8, 7])
+    found = climb(frame(spark, pointers, "id BIGINT, parent BIGINT")).frame.select("id", "root")
+    expected = dict.fromkeys(range(100, 129), 129) | dict.fromkeys([1, 2, *range(11, 16)], 11)
+    assert dict(rows(found)) == expected | {7: 7, 8: 7}
+
+
+def test_trimming_parts_the_loops_that_one_sink_holds_together(spark):
+    sites = [chain([n, n + 1, n + 2, n + 1, n + 3, -1]) for n in range(0, 500, 10)]
+    pieces = split_by_component(trim(edge_frame(spark, sum(sites, [])).drop("weight")))
+    assert rows(pieces.small.groupBy("component").count()) == [(n, 2) for n in range(1, 500, 10)]
+
+
+def test_long_loops_beyond_the_budget_contract_instead_of_taking_a_step_per_hop(spark):
+    ring, eight = [*range(1000, 1200), 1000], [*range(200), 0, *range(200, 400), 0]
+    edges = chain(ring) + chain(eight) + chain([7, *range(2000, 2200)])
+    with settings(spark, {TASK_EDGES: 100}):
+        found = rows(cycle_members(edge_frame(spark, edges), fragmented=True))
+    assert found == [*((n, 0, 400) for n in range(400)), *((n, 1000, 200) for n in ring[:-1])]
+
+
+@pytest.mark.parametrize("shape", ["nested returns", "everyone feeds everyone"])
+def test_a_loop_beyond_the_budget_is_broken_too(spark, shape):
+    edges = chain([-1, *range(10, 30), *range(10), 10]) + [(n + 2, n, 1.0) for n in range(0, 27, 3)]
+    if shape == "everyone feeds everyone":
+        edges = [(-1, 2), *permutations(range(5), 2)]
+    with settings(spark, {TASK_EDGES: 12}):
+        marked = rows(loop_breaking_edges(edge_frame(spark, edges)))
+    brute_force.assert_loops_are_broken(edges, marked)
+
+
+def test_dominators(spark, either_method):
+    """Beside a random graph: a bypass, a loop with two entries, and a loop without supply."""
+    edges = chain([1, 2, 3, 4, 5, 6, 7, 8]) + chain([2, 5, 7, 6]) + chain([11, 12, 11, 8, 9, 8])
+    edges += tangle(seed=8, size=9, density=1.3)[1]
+    nodes = {end for src, dst, _ in edges if src != dst for end in (src, dst)}
+    assert rows(dominators(edge_frame(spark, edges))) == brute_force.dominators(nodes, edges)
