@@ -12,6 +12,8 @@ a common item from bringing all of its holders together:
 
 The approximate search compares the sets that share a bucket of MinHash values (see ``forest``).
 Its cost is close to linear, and the scores it reports are exact.
+
+Both searches pack a set into one row. Sets too large for that are matched by ``large_sets``.
 """
 
 from __future__ import annotations
@@ -24,10 +26,10 @@ from pyspark.sql import functions as F
 
 from knotwork.algorithms.blocks import encode
 from knotwork.algorithms.forest import DIGITS, search_forest
+from knotwork.algorithms.large_sets import with_large_sets
 from knotwork.algorithms.tiles import TILE_ROWS, TopSearch
+from knotwork.operators.frames import union_all
 from knotwork.operators.groups import lookup, top_per_group
-from knotwork.operators.patterns import count_common_neighbors
-from knotwork.operators.projection import edges_avoiding, edges_touching
 from knotwork.runtime import Snapshot, materialize, snapshot
 
 TOP_K = 10
@@ -35,8 +37,9 @@ TOP_K = 10
 MAX_PACKED_SET = 1024
 
 _LONG_TAIL_SHARE = 0.5
-# A missed match gives way to one that is nearly as good, so most of the similarity is still found.
-_RECALL = 0.8
+_RECALL = 0.9
+# Items are ordered by this number: by their holders, and equally common ones in sixteen parts.
+_PART = "holders * 16 + pmod(xxhash64(item), 16)"
 # Any shared item scores far above this floor, so only disjoint sets fall below it.
 _ANY_OVERLAP = 1e-9
 _ITEMS_PER_PRODUCT = 2048
@@ -59,35 +62,28 @@ def node_similarity(
     """
     held = _measured_items(edges)
     oversized = (held.metrics["largest"] or 0) > max_packed_set
-    packable = f"size <= {max_packed_set}"
-    if not exact:
-        # An oversized set is searched by about as many of its items, and then scored in full.
-        packable = f"pmod(xxhash64(item), 1048576) * size < {max_packed_set} * 1048576L"
-    rarest_first = F.expr("sort_array(collect_list(struct(holders, item))).item AS items")
-    sets = held.frame.where(f"{packable} AND holders > 1").groupBy("id", "size").agg(rarest_first)
-
-    search = TopSearch(["size", "items"], _jaccard, k, decimals=15, tile_rows=tile_rows)
+    shared = held.frame.where("holders > 1").selectExpr("id", "size", "item", f"{_PART} AS part")
+    small, large = (shared.where(f"size {side} {max_packed_set}") for side in ("<=", ">"))
+    rarest_first = F.expr("sort_array(collect_list(struct(part, item))).item AS items")
+    sets = small.groupBy("id", "size").agg(rarest_first)
+    if oversized:
+        digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(n), "size", "item")) for n in range(2)))
+        sets = union_all([sets, large.groupBy("id", "size").agg(digest.alias("digest"))])
+
+    search = TopSearch(sets.columns[1:], _jaccard, k, decimals=15, tile_rows=tile_rows)
     candidates, queries = sets, None
     if among is not None:
         among = among.select("id").distinct()
         candidates, queries = (sets.join(among, "id", how) for how in ("left_semi", "left_anti"))
     entries = snapshot(search.entries(candidates, queries))
+    packed = snapshot(entries.frame.where("items IS NOT NULL")) if oversized else entries
     if exact:
-        matches = search.merge(_by_tails(search, entries.frame, held))
-    else:
-        matches = search_forest(search, entries, _min_hashes, _RECALL, _ANY_OVERLAP)
-    similar = search.share_out(sets if queries is None else queries, entries.frame, matches)
-    if not oversized:
-        return similar
-    scored = similar.drop("rank")
-    if exact:
-        scored = scored.unionByName(_by_joins(held.frame, max_packed_set))
-        if among is not None:
-            scored = lookup(scored, among.toDF("dst"), "dst", "left_semi")
-            scored = lookup(scored, among.toDF("src"), "src", "left_anti")
+        matches = search.merge(_by_tails(search, packed.frame, held))
     else:
-        scored = _rescored(scored, held.frame, max_packed_set)
-    return top_per_group(scored, ["src"], [F.desc("similarity"), "dst"], k).select(similar.columns)
+        matches = search_forest(search, packed, _min_hashes, _RECALL, _ANY_OVERLAP)
+    if oversized:
+        matches = with_large_sets(search, entries.frame, large.drop("size"), matches, exact)
+    return search.share_out(sets if queries is None else queries, entries.frame, matches)
 
 
 def _measured_items(edges: DataFrame) -> Snapshot:
@@ -130,26 +126,6 @@ def _min_hashes(entries: DataFrame, tables: range) -> DataFrame:
     return each.selectExpr("id", "probe", "indexed", "table AS bucket", digits)
 
 
-def _rescored(matches: DataFrame, held: DataFrame, max_packed_set: int) -> DataFrame:
-    """The matches, with the similarity of the whole sets where one of them is oversized."""
-    large = materialize(held.where(f"size > {max_packed_set}").select("id").distinct())
-    matches, edges = materialize(matches), held.selectExpr("id src", "item dst", "'' type")
-    pairs = edges_touching(matches, large).select("src", "dst")
-    counted = count_common_neighbors(pairs, edges, {"shared": [""]}, max_packed_set)
-    whole = counted.selectExpr("src", "dst", "shared / shared_either AS similarity")
-    return edges_avoiding(matches, large).unionByName(whole)
-
-
-def _by_joins(held: DataFrame, max_packed_set: int) -> DataFrame:
-    """The scores, both ways, between every oversized set and each set that overlaps it."""
-    large = held.where(f"size > {max_packed_set}").selectExpr("id AS src", "size AS own", "item")
-    meetings = lookup(held.selectExpr("id AS dst", "size", "item"), large, "item")
-    overlaps = meetings.where("src != dst").groupBy("src", "own", "dst", "size").count()
-    forth, back = "struct(src, dst)", "struct(dst AS src, src AS dst)"
-    ends = f"if(size > {max_packed_set}, array({forth}), array({forth}, {back}))"
-    return overlaps.selectExpr(f"inline({ends})", "count / (own + size - count) AS similarity")
-
-
 def _jaccard(probes: pa.Table, indexed: pa.Table) -> np.ndarray:
     """Overlaps as a product of 0/1 matrices over the items that both sides have."""
     sides = (probes, indexed)

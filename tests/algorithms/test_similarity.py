@@ -11,7 +11,7 @@ import pytest
 from knotwork.algorithms.jaccard import node_similarity
 from knotwork.algorithms.knn import nearest_neighbors
 from tests import brute_force
-from tests.support import assert_same_rows, edge_frame, frame, rows, settings
+from tests.support import assert_same_rows, edge_frame, frame, logged, rows, settings
 
 VECTOR = "id BIGINT, vector ARRAY<DOUBLE>, kind STRING"
 
@@ -133,3 +133,43 @@ def test_queries_need_not_be_candidates(spark, tile_rows):
     candidates, queries = table.where("id >= 150"), table.where("id < 150")
     found = nearest_neighbors(candidates, 1, queries=queries, tile_rows=tile_rows)
     assert_same_rows(rows(found), expected)
+
+
+@pytest.mark.parametrize("exact", [True, False])
+def test_large_sets_use_all_their_items_but_meet_few_sets(spark, caplog, exact):
+    """All sets overlap in item 0. The large ones come in families, and one has many copies."""
+    caplog.set_level("INFO", "knotwork")
+    chance = random.Random(5)
+    sets = {n: {0, *chance.sample(range(1, 3000), chance.randrange(6))} for n in range(1200)}
+    for family in range(2000, 2040, 4):
+        core = chance.sample(range(1, 3000), 150)
+        sets |= {family + n: {0, *chance.sample(core, 120)} for n in range(4)}
+    sets |= dict.fromkeys(range(3000, 3030), sets[2000])
+    edges = edge_frame(spark, [(node, item) for node in sets for item in sets[node]])
+    found = rows(node_similarity(edges, 5, exact=exact, max_packed_set=50))
+    expected = brute_force.most_similar_sets(sets, 5)
+    if exact:
+        assert_same_rows(found, expected)
+    fifth = {src: score for src, _, _, score in expected}
+    assert all(score == brute_force.jaccard(sets[a], sets[b]) for a, _, b, score in found)
+    assert sum(score >= fifth[a] for a, _, _, score in found if a >= 2000) >= 0.9 * 5 * 70
+    assert sum(pairs for (pairs,) in logged(caplog, "large_sets")) < 70 * len(sets) / 10
+
+
+def test_exact_search_scores_a_small_share_of_clustered_vectors(spark, caplog):
+    caplog.set_level("INFO", "knotwork")
+    chance, count = np.random.default_rng(6), 4000
+    centres = chance.normal(size=(40, 32))
+    points = centres[chance.integers(40, size=count)] + 0.2 * chance.normal(size=(count, 32))
+    found = nearest_neighbors(frame(spark, enumerate(points.tolist()), VECTOR), tile_rows=128)
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    nearest = np.argsort(-unit @ unit.T, axis=1)[:, 1:6]
+    assert [dst for _, _, dst, _ in rows(found)] == nearest.ravel().tolist()
+    [(pairs, _, _)] = logged(caplog, "balls")
+    assert pairs < 0.06 * count**2
+
+
+def test_vectors_of_one_direction_tie_although_no_centre_can_part_them(spark):
+    vectors = {n: [(n + 1.0) * (-1) ** (n % 7 == 0), 0.0] for n in range(60)}
+    found = nearest_neighbors(frame(spark, vectors.items(), VECTOR), tile_rows=16)
+    assert_same_rows(rows(found), brute_force.nearest_vectors(vectors, 5))

@@ -20,4 +20,4 @@ def test_most_neighbors_are_among_the_true_five(spark, large_dir):
     assert scores == pytest.approx(true)
     assert (np.diff(scores.reshape(-1, 5)) <= 0).all()
     points = np.array(list(vectors.values()))
-    assert brute_force.share_among_best(points, scores.reshape(-1, 5)) >= 0.85
+    assert brute_force.share_among_best(points, scores.reshape(-1, 5)) >= 0.9
