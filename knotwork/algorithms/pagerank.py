@@ -1,4 +1,9 @@
-"""PageRank (Brin and Page, 1998), as one join and one aggregation per update."""
+"""PageRank (Brin and Page, 1998), as one join and one aggregation per update.
+
+The edges are partitioned by a vertex cut (Gonzalez and others, "PowerGraph", 2012). A node with
+many outgoing edges has several *mirrors* that share them, and its score is copied to each. Inflows
+are added up on the map side, so a hub is spread over the tasks in both directions.
+"""
 
 from __future__ import annotations
 
@@ -8,12 +13,13 @@ from pyspark.sql import functions as F
 from knotwork.graph import Graph
 from knotwork.operators.groups import lookup
 from knotwork.operators.projection import weighted_pairs
-from knotwork.runtime import snapshot, task_edges
+from knotwork.runtime import materialize, snapshot, task_edges
 
 DAMPING = 0.85
 UPDATES = 20
 # Updates in one plan share a single shuffle of the edges; longer plans take longer to optimize.
 _UPDATES_PER_SNAPSHOT = 7
+_EDGES_PER_MIRROR = 4_096
 
 
 def pagerank(
@@ -28,46 +34,42 @@ def pagerank(
     if not 0 <= damping < 1 or updates < 1:
         raise ValueError("damping must be at least 0 and below 1, and updates at least 1")
     base = round(1.0 - damping, 15)
-    flows = snapshot(_flows(weighted_pairs(graph.edges, weight), base), widest=F.max("fan_out"))
-    arcs = flows.frame.drop("fan_out")
-    # A plain join keeps the scores where the last update left them, but cannot split a hub.
-    hub_free = (flows.metrics["widest"] or 0) <= task_edges(arcs.sparkSession)
-
+    arcs = materialize(mirrored_flows(weighted_pairs(graph.edges, weight), base))
     updated = F.expr(f"{base!r}D + {damping!r}D * sum(share * score + steady)")
     sent, state = arcs.withColumn("score", F.lit(base)), None
     for done in range(1, updates):
-        scores = sent.groupBy("dst").agg(updated).toDF("src", "score")
+        scores = sent.groupBy("dst").agg(updated, F.max("mirrors")).toDF("src", "score", "copies")
         if done % _UPDATES_PER_SNAPSHOT == 0:
             earlier, state = state, snapshot(scores)
             scores = state.frame
             if earlier:
                 earlier.release()
-        sent = arcs.join(scores, "src") if hub_free else lookup(arcs, scores, "src")
+        copies = scores.selectExpr("src", "explode(sequence(0L, copies - 1)) AS mirror", "score")
+        sent = arcs.join(copies, ["src", "mirror"])
     scores = sent.groupBy("dst").agg(updated).toDF("id", "score")
     return graph.with_results(scores).nodes.fillna(base, ["score"])
 
 
-def _flows(pairs: DataFrame, base: float) -> DataFrame:
-    """``src, dst``, the ``share`` of the source's score that moves, and a ``steady`` extra inflow.
+def mirrored_flows(pairs: DataFrame, base: float) -> DataFrame:
+    """``src, mirror, dst``, the ``share`` of the score that moves, and a ``steady`` extra inflow.
 
     A node that no edge leads to keeps the base score for good. Its edges become loops on their
-    targets that carry a steady inflow, so the updates deal only with scores that change.
+    targets that carry a steady inflow, so the updates deal only with scores that change. A hub gets
+    a loop that carries nothing but its number of ``mirrors``.
     """
+    per_mirror = min(_EDGES_PER_MIRROR, task_edges(pairs.sparkSession))
     ends = pairs.selectExpr("stack(2, src, weight, dst, NULL) AS (src, outgoing)")
     sources = ends.groupBy("src").agg(
         F.expr("sum(outgoing) AS outflow"),
-        F.expr("count(outgoing) AS fan_out"),
+        F.expr(f"ceil(count(outgoing) / {per_mirror}) AS mirrors"),
         F.expr("count(*) > count(outgoing) AS fed"),
     )
+    moving = "src, pmod(xxhash64(dst), mirrors), dst, weight / outflow, 0D, 1L, fed"
+    steady = f"dst, 0L, dst, 0D, {base!r}D * weight / outflow, 1L, NOT fed"
+    marking = "src, 0L, src, 0D, 0D, mirrors, fed AND mirrors > 1"
+    columns = "src, mirror, dst, share, steady, mirrors, applies"
     parts = lookup(pairs, sources, "src").selectExpr(
-        "if(fed, src, dst) AS src",
-        "dst",
-        "if(fed, weight / outflow, 0D) AS share",
-        f"if(fed, 0D, {base!r}D * weight / outflow) AS steady",
-        "fan_out",
-    )
-    return parts.groupBy("src", "dst").agg(
-        F.expr("sum(share) AS share"),
-        F.expr("sum(steady) AS steady"),
-        F.expr("max(fan_out) AS fan_out"),
+        f"stack(3, {moving}, {steady}, {marking}) AS ({columns})"
     )
+    totals = "sum(share) AS share", "sum(steady) AS steady", "max(mirrors) AS mirrors"
+    return parts.where("applies").groupBy("src", "mirror", "dst").agg(*map(F.expr, totals))

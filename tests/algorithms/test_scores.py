@@ -10,9 +10,9 @@ import pytest
 from knotwork import Graph
 from knotwork.algorithms.fastrp import fastrp, start_vector
 from knotwork.algorithms.kmeans import kmeans
-from knotwork.algorithms.pagerank import pagerank
+from knotwork.algorithms.pagerank import mirrored_flows, pagerank
 from knotwork.algorithms.sketches import shared_neighbor_reach
-from knotwork.operators.projection import from_edges
+from knotwork.operators.projection import both_ways, from_edges
 from tests import brute_force
 from tests.algorithms.graphs import chain, tangle, unweighted
 from tests.support import assert_same_rows, edge_frame, frame, rows
@@ -33,6 +33,17 @@ def test_weighted_pagerank_with_a_hub(spark, either_method):
     assert_same_rows(rows(found), expected.items())
 
 
+def test_a_hubs_edges_are_spread_over_the_tasks_and_every_mirror_gets_its_score(spark):
+    spokes = 300_000
+    star = both_ways(spark.range(1, spokes + 1).selectExpr("0L src", "id dst", "1D weight"))
+    dealt = mirrored_flows(star, base=0.5).where("src = 0").repartition(8, "src", "mirror")
+    shares = rows(dealt.selectExpr("spark_partition_id() AS task").groupBy("task").count())
+    assert len(shares) > 5 and max(count for _, count in shares) < spokes / 3
+
+    scores = pagerank(from_edges(star), damping=0.5, updates=2).where("id > 0").groupBy("score")
+    assert_same_rows(rows(scores.count()), [(0.5 + 0.5 * (0.5 + 0.25 * spokes) / spokes, spokes)])
+
+
 def test_the_hub_of_two_production_lines_ranks_first(spark):
     others = [(6, 5), (9, 8), (3, 11), (10, 19), (1, 20), (2, 20), (3, 20), (4, 20)]
     edges = edge_frame(spark, [*chain(range(1, 11)), *chain(range(11, 21)), *others])
