@@ -1,33 +1,44 @@
-"""CSV files with a header, read against a declared schema.
+"""CSV files with a header, as text or as typed rows.
 
-Quoting follows RFC 4180, and lines may end in LF or CRLF. Header names are compared with the
-schema, ignoring case, and a file that differs fails the read. Since quoted text may hold line
-breaks, each file is one task; pass ``multiline=False`` to split large files that have none.
+Quoting follows RFC 4180, and every line may end in LF or CRLF. Header names are compared with the
+columns expected, ignoring case, and a file that differs fails the read. Large files are read by
+many tasks even if their quoted text holds line breaks (see ``records``). That takes up to two more
+passes, which ``multiline=False`` saves for files that have none.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from knotwork.operators.numbering import number_rows
 from knotwork.runtime import materialize
+from knotwork.sources.records import OPEN_FIELD, ORDER, read_records
+from knotwork.sources.schemas import SchemaMismatch
 
 MALFORMED = "malformed_record"
 
-
-def _reader(spark: SparkSession, multiline: bool) -> DataFrameReader:
-    return spark.read.options(header=True, enforceSchema=False, escape='"', multiLine=multiline)
-
-
-def _as_text(names: list[str]) -> StructType:
-    return StructType([StructField(name, StringType()) for name in names])
+_FIELD = rf'\G({OPEN_FIELD}" *+|(?!")[^,]*+),'
+_DAY = r"\d{4}-\d\d-\d\d"
+_TIME = r"[T ]\d\d:\d\d(:\d\d(\.\d{1,6})?)?"
+# The types that can be inferred, narrowest first, with the form of their values. Whole numbers with
+# leading zeros or more digits than the type holds match none, so that no digit is ever lost.
+_FORMS = {
+    "bigint": r"-?(0|[1-9]\d*)",
+    "double": r"-?(?!\d{16,}$)((0|[1-9]\d*)(\.\d*)?|\.\d+)([eE][-+]?\d+)?|NaN|-?Infinity",
+    "boolean": "(?i)true|false",
+    "date": _DAY,
+    "timestamp_ntz": f"{_DAY}({_TIME})?",
+    "timestamp_ltz": rf"{_DAY}{_TIME}(Z|[-+]\d\d:\d\d)",
+}
 
 
 def read_header(spark: SparkSession, path: str) -> list[str]:
     """The column names in the first of the files, or none if they are empty."""
-    return _reader(spark, multiline=True).csv(path).columns
+    return spark.read.csv(path, header=True, escape='"', multiLine=True).columns
 
 
 def read_csv_text(
@@ -35,51 +46,87 @@ def read_csv_text(
 ) -> DataFrame:
     """Every field as the text it is, for loaders that set bad rows aside.
 
-    ``malformed_record`` holds the whole record if it has too few or too many fields.
+    ``malformed_record`` holds the whole record if it has too few or too many fields, or a quoted
+    field that does not end properly.
     """
-    reader = _reader(spark, multiline).option("columnNameOfCorruptRecord", MALFORMED)
-    return reader.schema(_as_text([*columns, MALFORMED])).csv(path)
+    texts = (_text(place).alias(name) for place, name in enumerate(columns))
+    malformed = F.expr(f"if(sound, NULL, record) AS {MALFORMED}")
+    return _split(spark, path, columns, multiline).select(*texts, malformed)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, *, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    *,
+    multiline: bool = True,
+    number_as: str | None = None,
 ) -> DataFrame:
     """Typed rows; a malformed record or value fails the read rather than turning into null.
 
     Text is kept to the letter, other values may be padded with spaces, and empty fields are null.
-    All files must end their lines like the first. Without a ``schema`` the types are inferred, at
-    the cost of one more pass over the files.
+    Without a ``schema`` the types are inferred. ``number_as`` names a last column that counts the
+    records from 1, by file name and then place in the file. This gives a delivery without a
+    sequence column the order that "the last one wins" needs.
     """
-    reader = _reader(spark, multiline).option("mode", "FAILFAST")
-    first_line = spark.read.text(path, lineSep="\n").first() if multiline else None
-    if first_line:
-        # Left to detect the line end, the parser would rewrite it inside quoted text too.
-        reader = reader.option("lineSep", "\r\n" if first_line.value.endswith("\r") else "\n")
-    if schema is None:
-        guessing = _reader(spark, multiline).option("ignoreTrailingWhiteSpace", True)
-        schema = guessing.csv(path, inferSchema=True).schema
-    text = reader.schema(_as_text(schema.names)).csv(path)
-    return text.selectExpr(*(_strictly_typed(field) for field in schema))
-
-
-def with_file_order(rows: DataFrame, name: str) -> DataFrame:
-    """Number freshly read rows from 1, by file name and then by their place in the file.
-
-    This gives a delivery without a sequence column the order that "the last one wins" needs.
-    """
-    order = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
-    }
-    return number_rows(materialize(rows.withColumns(order)), list(order), name, 1).drop(*order)
-
-
-def _strictly_typed(field: StructField) -> str:
-    column = f"`{field.name}`"
+    schema = schema or infer_schema(spark, path, multiline=multiline)
+    refuse = "raise_error(concat('Malformed record in ', file, ': ', left(record, 200)))"
+    records = _split(spark, path, schema.names, multiline).where(f"if(sound, true, {refuse})")
+    values = [_strictly_typed(_text(place), field) for place, field in enumerate(schema)]
+    if number_as is None:
+        return records.select(values)
+    rows = materialize(records.select(F.struct(*values).alias("row"), *ORDER))
+    return number_rows(rows, ORDER, "number", 1).select("row.*", F.col("number").alias(number_as))
+
+
+def infer_schema(
+    spark: SparkSession,
+    path: str,
+    declared: Mapping[str, str] | None = None,
+    *,
+    multiline: bool = True,
+) -> StructType:
+    """The header's columns, each with its ``declared`` type or the narrowest that fits."""
+    names = read_header(spark, path)
+    declared = {name.lower(): kind for name, kind in (declared or {}).items()}
+    if names and (unknown := declared.keys() - {name.lower() for name in names}):
+        raise SchemaMismatch(f"{path} has the headers {names}, and none of {sorted(unknown)}")
+
+    def kind(place: int) -> Column:
+        value, fitting = F.nullif(F.trim(_text(place)), F.lit("")), []
+        for name, form in _FORMS.items():
+            fits = value.rlike(f"^(?:{form})\\z") & value.try_cast(name).isNotNull()
+            fitting.append(F.when(F.bool_and(F.when(value.isNotNull(), fits)), name))
+        return F.coalesce(*fitting, F.lit("string")).alias(names[place].lower())
+
+    if others := [place for place, name in enumerate(names) if name.lower() not in declared]:
+        declared |= _split(spark, path, names, multiline).agg(*map(kind, others)).first().asDict()
+    return StructType([StructField(n, DataType.fromDDL(declared[n.lower()])) for n in names])
+
+
+def _split(spark: SparkSession, path: str, names: list[str], multiline: bool) -> DataFrame:
+    """The records below the headers with their raw ``fields``, and whether those are ``sound``."""
+    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD), 1)
+    # As a generator the expression runs once, instead of being copied into every filter on it.
+    split = read_records(spark, path, multiline).withColumn("fields", F.explode(F.array(fields)))
+    sound = F.expr(f"size(fields) = {len(names)} AND array_join(fields, ',') = record")
+    found = F.array(*(F.lower(F.trim(_text(place))) for place in range(len(names))))
+    conforms = sound & (found == F.array(*(F.lower(F.trim(F.lit(name))) for name in names)))
+    complaint = F.concat(F.lit(f"The CSV header does not conform to {names} in "), "file")
+    below = F.when(~F.col("header"), True).when(conforms, False).otherwise(F.raise_error(complaint))
+    return split.where(below).withColumn("sound", sound)
+
+
+def _text(place: int) -> Column:
+    raw = f"get(fields, {place})"
+    unquoted = f"""replace(substring({raw}, 2, length(rtrim({raw})) - 2), '""', '"')"""
+    return F.expr(f"""nullif(if(startswith({raw}, '"'), {unquoted}, {raw}), '')""")
+
+
+def _strictly_typed(text: Column, field: StructField) -> Column:
     if field.dataType == StringType():
-        return f"nullif({column}, '') AS {column}"
-    kind = field.dataType.simpleString()
-    refuse = f"raise_error(concat('Not a {kind} in {column}: ', {column}))"
-    parsed = f"coalesce(try_cast(trim({column}) AS {kind}), {refuse})"
-    return f"CASE WHEN trim({column}) != '' THEN {parsed} END AS {column}"
+        return text.alias(field.name)
+    complaint = F.lit(f"Not a {field.dataType.simpleString()} in `{field.name}`: ")
+    parsed = F.trim(text).try_cast(field.dataType)
+    strict = F.coalesce(parsed, F.raise_error(F.concat(complaint, text)))
+    return F.when(F.trim(text) != "", strict).alias(field.name)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from knotwork.runtime import snapshot_scope
-from knotwork.sources.csv import read_csv, read_header, with_file_order
+from knotwork.sources.csv import read_csv, read_header
 from knotwork.sources.schemas import SchemaMismatch, schema_of
 from knotwork.sources.store import Store
 
@@ -35,7 +35,7 @@ def import_csv(
     ``line_no`` and ``write_seq`` count the records from 1, by file name and then place in the file.
 
     ``output_dir`` then serves as another job's input folder, and each table in it is replaced as a
-    whole. Without ``multiline``, quoted text must hold no line break, and large files are split.
+    whole. Without ``multiline``, quoted text must hold no line break, which saves a pass.
     """
     store = Store(spark, output_dir)
     with snapshot_scope(spark):
@@ -61,11 +61,9 @@ def _mapped(
 
     kinds = {header: declared[column].dataType for column, header in filled.items()}
     schema = StructType([StructField(header, kinds.get(header, StringType())) for header in found])
-    typed = read_csv(spark, path, schema, multiline=multiline)
-    rows = typed.select(*(F.col(f"`{header}`").alias(name) for name, header in filled.items()))
-    for field in declared:
-        if field.name in ORDER_COLUMNS and field.name not in filled:
-            rows = with_file_order(rows, field.name)
-        elif field.name not in filled:
-            rows = rows.withColumn(field.name, F.lit(None).cast(field.dataType))
-    return rows.select(declared.names)
+    missing = [field for field in declared if field.name not in filled]
+    order = next((field.name for field in missing if field.name in ORDER_COLUMNS), None)
+    typed = read_csv(spark, path, schema, multiline=multiline, number_as=order)
+    rows = typed.toDF(*(columns[header] or "_left_out" for header in found), *filter(None, [order]))
+    nulls = {f.name: F.lit(None).cast(f.dataType) for f in missing if f.name != order}
+    return rows.select(*(nulls.get(name, F.col(name)).alias(name) for name in declared.names))

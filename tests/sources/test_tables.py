@@ -7,7 +7,7 @@ import csv
 import pytest
 
 from knotwork.plans.payments.model import TRANSFER, read_edges
-from knotwork.sources.csv import read_csv, with_file_order
+from knotwork.sources.csv import read_csv
 from knotwork.sources.schemas import schema_of
 from knotwork.sources.tables import read_table
 from tests.awkward import awkward_tables
@@ -46,7 +46,7 @@ def test_a_file_that_does_not_fit_the_schema_is_refused(spark, tmp_path, text, c
 def test_undeclared_files_get_types_and_their_own_order(spark, tmp_path):
     (tmp_path / "b.csv").write_text("id,name\n" + "".join(f"{n} ,late\n" for n in (3, 1, 2)))
     (tmp_path / "a.csv").write_text("id,name\n9007199254740993,x \n")
-    numbered = with_file_order(read_csv(spark, str(tmp_path)), "line_no")
+    numbered = read_csv(spark, str(tmp_path), number_as="line_no")
     assert rows(numbered.select("line_no", "id", "name")) == [
         (1, 9007199254740993, "x "),
         (2, 3, "late"),
