@@ -17,7 +17,7 @@ from knotwork.operators.profile import rejected_edges
 from knotwork.operators.projection import endpoints
 from knotwork.plans.plant import model
 from knotwork.plans.plant.model import FEEDS_INTO, LOGS, MACHINE, SENSOR
-from knotwork.runtime import materialize, run_together, snapshot_scope
+from knotwork.runtime import materialize, run_together, snapshot, snapshot_scope
 from knotwork.sources.csv import MALFORMED, read_csv_text
 from knotwork.sources.store import NODES, Changes, Layout, Store
 from knotwork.sources.tables import check_delivery, empty_table, read_present, read_table
@@ -70,21 +70,25 @@ class StoredPlant:
         edges = writes.selectExpr(*ends, f"'{FEEDS_INTO}' AS type", "throughput_rate", "write_seq")
         return Changes(append={FEED_EDGES: edges}, layouts=_LAYOUTS)
 
-    def merge_readings(self, logs: DataFrame, *, streamed: bool = False) -> Changes:
-        """Insert the complete readings that are new, and a bare node for each unknown end.
+    def merge_readings(self, logs: DataFrame) -> Changes:
+        """Insert the complete readings that are new, and a bare node for each unknown end."""
+        edges = _reading_edges(logs)
+        fresh, nodes = self._new_readings(edges, doubtful=edges), self._new_ends(edges)
+        return Changes(append={READING_EDGES: fresh, NODES: nodes}, layouts=_LAYOUTS)
 
-        Readings that are ``streamed`` go to a table of their own, and the stream's state must
-        already have removed those that it holds.
+    def merge_streamed_readings(self, logs: DataFrame) -> Changes:
+        """As ``merge_readings``, for a stream that has not sent its ``recent`` ones before.
+
+        Its readings go to a table of their own, in which those need no lookup. A ``postdated`` one
+        will be recent later without the stream having seen it so, and goes to the common table.
         """
-        ends = _end(SENSOR, "src_sensor_id", "src"), _end(MACHINE, "dst_machine_id", "dst")
-        complete = logs.where(model.COMPLETE_READING)
-        edges = complete.selectExpr(*ends, f"'{LOGS}' AS type", *model.READING_PROPERTIES)
-        tables = [READING_EDGES] if streamed else [READING_EDGES, STREAMED_EDGES]
-        fresh = new_rows(edges, union_all(self._like(table, edges) for table in tables))
-        bare = _records(endpoints(edges).select("id.*"), listed=False)
-        nodes = new_rows(bare, self._like(NODES, bare), ["id"])
-        table = STREAMED_EDGES if streamed else READING_EDGES
-        return Changes(append={table: fresh, NODES: nodes}, layouts=_LAYOUTS)
+        edges = _reading_edges(logs, "postdated")
+        doubtful = _reading_edges(logs.where("NOT recent"))
+        fresh = snapshot(self._new_readings(edges, doubtful), postdated=F.count_if("postdated"))
+        tables = {STREAMED_EDGES: fresh.frame.where("NOT postdated").drop("postdated")}
+        if fresh.metrics["postdated"]:
+            tables[READING_EDGES] = fresh.frame.where("postdated").drop("postdated")
+        return Changes(append=tables | {NODES: self._new_ends(fresh.frame)}, layouts=_LAYOUTS)
 
     def with_results(self, results: DataFrame) -> Changes:
         """Replace some of the ``RESULTS`` on all nodes, by label and number; null where absent."""
@@ -124,6 +128,14 @@ class StoredPlant:
         edges = self.store.load_graph(self.name).edges.selectExpr(*ends, *numbers, "type")
         return merge_id_spaces(edges, [MACHINE, SENSOR])
 
+    def _new_readings(self, edges: DataFrame, doubtful: DataFrame) -> DataFrame:
+        stored = self._like(READING_EDGES, edges), self._like(STREAMED_EDGES, doubtful)
+        return new_rows(edges, union_all(stored), doubtful.columns)
+
+    def _new_ends(self, edges: DataFrame) -> DataFrame:
+        bare = _records(endpoints(edges).select("id.*"), listed=False)
+        return new_rows(bare, self._like(NODES, bare), ["id"])
+
     def _like(self, table: str, rows: DataFrame) -> DataFrame:
         return self.store.find(self.name, table, rows.select(_LAYOUTS[table].lookup_key), like=rows)
 
@@ -132,6 +144,12 @@ def _end(label: str, number: str, end: str) -> str:
     return f"struct('{label}' AS label, {number} AS number) AS {end}"
 
 
+def _reading_edges(logs: DataFrame, *also: str) -> DataFrame:
+    ends = _end(SENSOR, "src_sensor_id", "src"), _end(MACHINE, "dst_machine_id", "dst")
+    complete = logs.where(model.COMPLETE_READING)
+    return complete.selectExpr(*ends, f"'{LOGS}' AS type", *model.READING_PROPERTIES, *also)
+
+
 def machine_records(machines: DataFrame) -> DataFrame:
     """Machine listings as node records."""
     keyed = machines.selectExpr("*", f"'{MACHINE}' AS label", "machine_id AS number")
@@ -227,7 +245,7 @@ def load_readings(
 
     Saves ``readings`` in ``output_dir``. Its table ``valid`` has the rows with five usable values,
     and ``quarantine`` has the others, with what could be read and the ``raw`` text. Without
-    ``multiline``, quoted text must hold no line break, and large files are split.
+    ``multiline``, every line is a record, so a quote that never ends spoils only its own line.
     """
     text = read_csv_text(spark, input_dir, list(model.READING_COLUMNS), multiline=multiline)
     typed = {

@@ -6,28 +6,51 @@ them side by side, give each a ``name`` of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from knotwork.functions.times import iso_instant
 from knotwork.plans.plant import loading
 from knotwork.plans.plant.loading import GRAPH, StoredPlant
 from knotwork.plans.plant.model import COMPLETE_READING, READING_COLUMNS, machine_numbers
 from knotwork.sources.store import Changes
 from knotwork.streaming.batches import Sink
 
+# State outlives its use by this much, in case the clock is behind after a restart.
+_CLOCK_SLACK = timedelta(hours=1)
+
 
-def start_readings(logs: DataFrame, sink: Sink, name: str = GRAPH) -> StreamingQuery:
+def start_readings(
+    logs: DataFrame,
+    sink: Sink,
+    name: str = GRAPH,
+    *,
+    remember: timedelta = timedelta(days=2),
+    clock: Column | None = None,
+) -> StreamingQuery:
     """Merge readings into the graph; a replay adds no edge, and incomplete rows are set aside.
 
-    Spark's state remembers the streamed readings, so a batch never looks at their stored edges.
+    Spark's state holds only the readings taken within ``remember`` before the ``clock``, by default
+    the time of the batch, and removes their replays. All others bypass it and are looked up in the
+    stored edges, so none is ever too late. ``remember`` may be shortened later, but not lengthened.
     """
 
     def changes_for(batch: DataFrame) -> Changes:
-        rejected = Changes(append={loading.REJECTED_READINGS: loading.rejected_readings(batch)})
-        return StoredPlant(sink.store, name).merge_readings(batch, streamed=True) | rejected
+        incomplete = loading.rejected_readings(batch.select(logs.columns))
+        rejected = Changes(append={loading.REJECTED_READINGS: incomplete})
+        return StoredPlant(sink.store, name).merge_streamed_readings(batch) | rejected
 
-    firsts = logs.where(COMPLETE_READING).dropDuplicates(READING_COLUMNS)
-    arrivals = firsts.union(logs.where(f"NOT ({COMPLETE_READING})"))
+    now, taken = F.current_timestamp() if clock is None else clock, F.col("taken")
+    recent = F.expr(COMPLETE_READING) & taken.between(now - F.lit(remember), now)
+    ages = {"recent": recent.eqNullSafe(True), "postdated": (taken > now).eqNullSafe(True)}
+    aged = logs.withColumn("taken", iso_instant("ts")).withColumns(ages)
+    lifetime = f"{int((remember + _CLOCK_SLACK).total_seconds())} seconds"
+    watched = aged.where("recent").withWatermark("taken", lifetime)
+    firsts = watched.dropDuplicates([*READING_COLUMNS, "taken"]).drop("taken")
+    arrivals = firsts.union(aged.where("NOT recent").drop("taken"))
     return sink.maintain(name, arrivals, changes_for, stream=f"{name}_readings")
 
 

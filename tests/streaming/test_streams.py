@@ -11,6 +11,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from knotwork.__main__ import main
 from knotwork.plans.patients import sql as patients_sql
@@ -154,6 +155,22 @@ def test_readings(replay, store, awkward_dir):
     assert_same_rows(rows(rejected), incomplete)
 
 
+def test_the_state_forgets_old_readings_and_still_none_is_lost_or_doubled(spark, tmp_path, store):
+    def of_day(day: int, sensors: range = range(10)) -> list[tuple]:
+        return [(n, 1, "noise", 1.0, f"2024-03-{day}T08:00:00Z") for n in sensors]
+
+    landing, sent = Landing(spark, tmp_path, "sensor_logs"), set()
+    postdated, undated, late = of_day(20, range(1)), [(1, 1, "noise", 1.0, "n/a")], of_day(11)
+    for today, others in ((10, postdated + undated), (20, of_day(10) + undated + late)):
+        landing.deliver(2 * of_day(today) + others)
+        sent |= {*of_day(today), *others}
+        clock = F.expr(f"TIMESTAMP '2024-03-{today} 12:00:00Z'")
+        query = plant.start_readings(landing.stream, Sink(store), clock=clock)
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 10
+        assert_same_rows(rows(loading.StoredPlant(store).readings()), sent)
+
+
 def test_feeds(spark, replay, store, awkward_dir):
     machines = read_table(spark, awkward_dir, "machines")
     replay("machine_feeds", lambda feeds, sink: plant.start_feeds(feeds, machines, sink))
