@@ -7,10 +7,12 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, is_dataclass, replace
+from dataclasses import asdict, fields, is_dataclass, replace
 from datetime import date
 from typing import Any
 
+from knotwork.plans.graphs.building import EdgeTable, NodeTable, build_graph
+from knotwork.plans.graphs.running import ALGORITHMS, run_algorithm
 from knotwork.plans.patients.intake import admit_patients
 from knotwork.plans.patients.job import map_patient_journeys
 from knotwork.plans.payments.backtest import backtest_rules
@@ -58,6 +60,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.job in JOBS:
         job = JOBS[options.job]
         job(spark, options.input_dir, options.output_dir, **_chosen_settings(job, options))
+    elif options.job == "build-graph":
+        nodes = [NodeTable(**table) for table in options.nodes]
+        edges = [EdgeTable(**table) for table in options.edges]
+        report = build_graph(Store(spark, options.store_dir), options.graph, nodes, edges)
+        report.show(len(nodes) + len(edges), truncate=False)
+    elif options.job == "run-algorithm":
+        call = Store(spark, options.store_dir), options.graph, options.algorithm, options.property
+        part = {"labels": options.labels, "types": options.types}
+        print(run_algorithm(*call, **part, settings=options.settings), "nodes got a value")
     elif options.job == "route":
         with snapshot_scope(spark):
             ends = options.source, options.target, options.closed
@@ -111,10 +122,13 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="knotwork", description="Graph analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
 
-    def add_command(name: str, function: Callable, reads: str) -> argparse.ArgumentParser:
+    def add_described(name: str, function: Callable) -> argparse.ArgumentParser:
         text, layout = inspect.getdoc(function), argparse.RawDescriptionHelpFormatter
         summary = text.splitlines()[0]
-        command = commands.add_parser(name, help=summary, description=text, formatter_class=layout)
+        return commands.add_parser(name, help=summary, description=text, formatter_class=layout)
+
+    def add_command(name: str, function: Callable, reads: str) -> argparse.ArgumentParser:
+        command = add_described(name, function)
         command.add_argument("input_dir", help=reads)
         command.add_argument("output_dir", help="folder of the store that receives the results")
         return command
@@ -130,6 +144,23 @@ def _parser() -> argparse.ArgumentParser:
         if job.static_inputs:
             command.add_argument("--static-dir", required=True, help="folder with the other tables")
 
+    def add_graph_command(name: str, function: Callable) -> argparse.ArgumentParser:
+        command = add_described(name, function)
+        command.add_argument("store_dir", help="folder of the store")
+        command.add_argument("graph", help="name of the graph in the store")
+        return command
+
+    build = add_graph_command("build-graph", build_graph)
+    for flag, table in (("--nodes", NodeTable), ("--edges", EdgeTable)):
+        keys = f"per table, as JSON: {', '.join(field.name for field in fields(table))}"
+        build.add_argument(flag, type=json.loads, nargs="+", required=True, help=keys)
+    run = add_graph_command("run-algorithm", run_algorithm)
+    run.add_argument("algorithm", choices=ALGORITHMS)
+    run.add_argument("property", help="name of the node property to write")
+    run.add_argument("--labels", nargs="+", default=(), help="see only nodes with one of these")
+    run.add_argument("--types", nargs="+", default=(), help="see only edges of these types")
+    run.add_argument("--settings", type=json.loads, help="the algorithm's settings, as JSON")
+
     route = commands.add_parser("route", help=inspect.getdoc(route_by_name).splitlines()[0])
     route.add_argument("input_dir", help="folder with the stations and their links")
     route.add_argument("source", help="name of the first station")
