@@ -11,7 +11,7 @@ from knotwork.algorithms.jaccard import node_similarity
 from knotwork.graph import Graph
 from knotwork.operators.groups import with_group_totals, with_ranked_list
 from knotwork.operators.patterns import expand
-from knotwork.plans.patients import care, cohort, intake, job, keys
+from knotwork.plans.patients import care, cohort, intake, job, keys, pathways
 from knotwork.runtime import materialize, run_together
 from knotwork.sources.store import Store
 from knotwork.sources.tables import read_table
@@ -137,6 +137,11 @@ def patient_procedure_suggestions(spark: SparkSession, data_dir: str) -> DataFra
     return _named(care.suggestions(graph.edges, node_similarity(graph.edges)), graph)
 
 
+def patient_care_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which procedure follows which among kidney patients, for how many of them and how soon."""
+    return pathways.transitions(patient_cohort(spark, data_dir))
+
+
 def _procedures(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "patient_procedures")
 

@@ -68,3 +68,13 @@ SELECT p.patient_id, theirs.procedure_code, count(*) AS peer_count, sum(similari
 FROM peers p JOIN had theirs ON theirs.patient_id = peer_id
 ANTI JOIN had own ON own.patient_id = p.patient_id AND own.procedure_code = theirs.procedure_code
 GROUP BY ALL"""
+
+PATIENT_CARE_PATHWAYS = f"""{WITH_COHORT},
+visits AS (
+    SELECT DISTINCT patient_id, performed_at::DATE AS day, procedure_code AS code,
+           dense_rank() OVER (PARTITION BY patient_id ORDER BY performed_at::DATE) AS visit
+    FROM history WHERE procedure_code IS NOT NULL AND performed_at IS NOT NULL)
+SELECT a.code AS from_code, b.code AS to_code, count(*) AS transition_count,
+       count(DISTINCT a.patient_id) AS patient_count, median(b.day - a.day) AS median_days
+FROM visits a JOIN visits b ON a.patient_id = b.patient_id AND b.visit = a.visit + 1
+GROUP BY ALL"""

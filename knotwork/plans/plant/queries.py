@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knotwork.algorithms.components import weak_components
+from knotwork.algorithms.dominators import dominators
 from knotwork.algorithms.fastrp import fastrp, start_vector
 from knotwork.algorithms.loops import loop_breaking_edges
 from knotwork.algorithms.pagerank import pagerank
@@ -170,6 +171,18 @@ def plant_flow_bottlenecks(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumnRenamed("id", "machine_id")
 
 
+def plant_single_points_of_failure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the plant needs redundancy: the machines that each one's failure alone would starve.
+
+    Supply starts at the machines that nothing feeds, which includes those without any feed.
+    """
+    flow = _flow(spark, data_dir)
+    unconnected = {"reached": True, "dominated": 0, "dominators": 0}
+    machines = flow.with_results(dominators(flow.edges)).nodes.fillna(unconnected)
+    counts = "halted_count", "dependency_count"
+    return machines.toDF("machine_id", "is_supplied", *counts, "nearest_dependency_id")
+
+
 def plant_critical_machines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten machines on which production depends most."""
     return structure.most_critical(structure.criticality(_workflow(spark, data_dir)))

@@ -9,7 +9,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from knotwork.__main__ import main
+from knotwork.algorithms.components import split_by_component
 from knotwork.algorithms.fastrp import start_vector
+from knotwork.algorithms.shrinking import trim
 from knotwork.plans.plant import job, loading, queries, sql
 from knotwork.sources.schemas import SchemaMismatch
 from tests import brute_force
@@ -146,6 +148,23 @@ def test_bottlenecks_and_loop_breaking_feeds(spark, any_dir):
     brute_force.assert_loops_are_broken(feeds, marked)
 
 
+def test_single_points_of_failure(spark, any_dir):
+    feeds = sql_rows(f"{sql.WITH_PLANT} SELECT src, dst FROM flow", any_dir)
+    listed = [row[0] for row in sql_rows("SELECT DISTINCT machine_id FROM machines", any_dir)]
+    found = rows(queries.plant_single_points_of_failure(spark, any_dir))
+    assert found == brute_force.dominators(listed, feeds)
+
+
+def test_the_sites_of_the_largest_subsystem_are_searched_for_loops_apart(spark, large_dir):
+    feeds = sql_rows(f"{sql.WITH_PLANT} SELECT src, dst FROM flow WHERE src != dst", large_dir)
+    edges = frame(spark, feeds, "src BIGINT, dst BIGINT")
+    whole, trimmed = (
+        max(size for _, size in rows(split_by_component(part).small.groupBy("component").count()))
+        for part in (edges, trim(edges))
+    )
+    assert trimmed < whole / 10
+
+
 def test_a_second_merge_is_reported_to_create_nothing(spark, awkward_dir, scratch_store):
     labels = [row[0] for row in rows(queries.plant_merge_nodes(spark, awkward_dir))]
     created = [labels.count("Machine"), labels.count("Sensor"), 0, 0]
