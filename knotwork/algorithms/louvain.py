@@ -26,8 +26,10 @@ from knotwork.runtime import Snapshot, materialize, run_together, snapshot
 TOLERANCE = 0.002
 # Neighbours that all moved at once would keep missing each other.
 _MOVING_SHARE = 0.65
-# A tie that chance explains at most this share of is worth nearly its whole weight.
-_SLIGHT = 0.1
+# A tie is one of many if it is this factor above chance, and as far below its node's strength.
+_MANY = 8
+# Once moves promise only this share of a level's gain, merging whole communities gets there sooner.
+_EXHAUSTED = 0.02
 # Modularity is added up in whole multiples of this, which makes the sum independent of its order.
 _GRAIN = 2.0**-58
 _NODE = ["id", "strength", "mirrors", "community"]
@@ -39,8 +41,8 @@ def louvain(
     """``id, community`` for every node at an edge; a community goes by its smallest id.
 
     Direction is ignored, and all edges between two nodes add up, each as 1 or as its ``weight``.
-    A level ends when a step adds less than ``tolerance`` to the modularity, and the search ends
-    when all the merges on offer together promise less than half of that.
+    A level ends at the latest when a step adds less than ``tolerance`` to the modularity, and the
+    search ends when all the merges on offer together promise less than half of that.
     """
     if tolerance <= 0:
         raise ValueError("The tolerance must be positive")
@@ -128,7 +130,8 @@ def _move_nodes(ties: Ties, volume: int, tolerance: float, salt: int) -> tuple[D
             continue
         state.release()
         state = trial
-        if min(gained, state.metrics["promised"]) * _GRAIN < tolerance:
+        promised, so_far = state.metrics["promised"], state.metrics["modularity"]
+        if min(gained, promised) * _GRAIN < tolerance or promised < _EXHAUSTED * so_far:
             break
     return state.frame.select("id", "mirrors", "community"), settled
 
@@ -140,8 +143,8 @@ def _assess(state: DataFrame, ties: Ties, volume: int, opening: bool = False) ->
     hold until a neighbour moves; then its fresh ties outrank them. The ``modularity`` leaves out
     the terms that no move can change.
 
-    In the ``opening`` step most options are worth nearly the same. Among those a node prefers the
-    strongest, so that neighbours agree on whom to join instead of scattering in pairs.
+    In the ``opening`` step, a node with many options of nearly equal worth prefers the strongest,
+    so that its neighbours agree on whom to join instead of scattering in pairs.
     """
     known = "stack(2, community, inside, wanted, pull) AS (option, tie)"
     remembered = state.selectExpr(*_NODE, known, "false AS fresh")
@@ -150,11 +153,11 @@ def _assess(state: DataFrame, ties: Ties, volume: int, opening: bool = False) ->
         F.expr("sum(strength) AS there"), F.expr("count(*) = 1 AS lone")
     )
     expected = f"strength * ((there - if(option = community, strength, 0)) / {volume}D)"
-    worth = f"bigint((tie - {expected}) / {volume}D / {_GRAIN!r}D) AS worth"
-    ranking = f"fresh, {worth}, option = community, xxhash64(id, option)"
-    if opening:
-        appeal = f"tie + if({expected} <= {_SLIGHT}D * tie, 1, -1) * {expected}"
-        ranking = f"fresh, {appeal}, {worth}, option = community, xxhash64(option)"
+    in_grains = f"bigint((tie {{}} {expected}) / {volume}D / {_GRAIN!r}D)".format
+    one_of_many = f"{opening} AND tie BETWEEN {_MANY} * {expected} AND strength / {_MANY}"
+    appeal = f"if({one_of_many}, {in_grains('+')}, {in_grains('-')})"
+    draw = f"if({one_of_many}, xxhash64(option), xxhash64(id, option))"
+    ranking = f"fresh, {appeal}, option = community, {draw}, {in_grains('-')} AS worth"
     offer = f"struct({ranking}, option, tie, lone)"
     # Two lone nodes must not trade places, so only the weaker may join the other.
     stronger = "strength > there OR strength = there AND xxhash64(community) > xxhash64(option)"
