@@ -15,6 +15,7 @@ from knotwork.operators.frames import report_frame, type_of, union_all
 from knotwork.operators.projection import with_known_ends
 from knotwork.runtime import Snapshot, run_together, snapshot, snapshot_scope
 from knotwork.sources.csv import infer_schema, read_csv
+from knotwork.sources.layout import edge_layout
 from knotwork.sources.schemas import SchemaMismatch
 from knotwork.sources.store import EDGES, NODES, Changes, Store
 
@@ -92,7 +93,8 @@ def build_graph(
             REJECTED: union_all(rejected),
             REPORT: report_frame(spark, report, f"element STRING, {counts}"),
         }
-        store.commit(name, Changes(replace=tables), keep_others=False)
+        layouts = {EDGES: edge_layout(tables[EDGES])}
+        store.commit(name, Changes(replace=tables, layouts=layouts), keep_others=False)
     store.prune(name)
     return store.read(name, REPORT)
 

@@ -19,6 +19,7 @@ from knotwork.plans.payments.model import (
     users,
 )
 from knotwork.runtime import materialize, run_together, snapshot_scope
+from knotwork.sources.layout import edge_layout
 from knotwork.sources.store import EDGES, NODES, Changes, Store
 from knotwork.sources.tables import check_delivery
 
@@ -60,7 +61,8 @@ def find_fraud_rings(
         linked = store.save_graph(PROJECTION, projection)
         groups = materialize(rings.group_accounts(users(export.nodes), linked.edges))
         assessed = rings.with_risk(export, groups)
-        update = Changes(replace={NODES: assessed.nodes, EDGES: assessed.edges})
+        tables = {NODES: assessed.nodes, EDGES: assessed.edges}
+        update = Changes(replace=tables, layouts={EDGES: edge_layout(assessed.edges)})
         transfers = export.typed(TRANSFER)
         run_together(
             spark,

@@ -19,7 +19,8 @@ from knotwork.plans.plant import model
 from knotwork.plans.plant.model import FEEDS_INTO, LOGS, MACHINE, SENSOR
 from knotwork.runtime import materialize, run_together, snapshot, snapshot_scope
 from knotwork.sources.csv import MALFORMED, read_csv_text
-from knotwork.sources.store import NODES, Changes, Layout, Store
+from knotwork.sources.layout import Layout
+from knotwork.sources.store import NODES, Changes, Store
 from knotwork.sources.tables import check_delivery, empty_table, read_present, read_table
 
 INPUT_TABLES = ("machines", "sensors", "machine_feeds", "sensor_logs")
@@ -39,11 +40,13 @@ QUARANTINE = "quarantine"
 _NODE_PROPERTIES = (*model.MACHINE_PROPERTIES, "sensor_type")
 _MAX_FOLDERS = 16
 _NODE_ID = "struct(label, number) AS id"
+# A delivery of any size covers few months, so a merge leaves the rest of the history unread.
+_MONTH = "regexp_extract(ts, '^[0-9]{4}-(0[1-9]|1[0-2])', 0)"
 _LAYOUTS = {
-    NODES: Layout(lookup_key=["id"]),
+    NODES: Layout(lookup_key=["id"], partition="id.label"),
     FEED_EDGES: Layout(unique_key=["src", "dst"], sequence="write_seq"),
-    READING_EDGES: Layout(lookup_key=["src", "ts"]),
-    STREAMED_EDGES: Layout(lookup_key=["src", "ts"]),
+    READING_EDGES: Layout(lookup_key=["src", "ts"], partition=_MONTH),
+    STREAMED_EDGES: Layout(lookup_key=["src", "ts"], partition=_MONTH),
 }
 
 

@@ -60,11 +60,13 @@ def _single_machine_folder() -> tempfile.TemporaryDirectory:
     return tempfile.TemporaryDirectory(prefix="knotwork-", ignore_cleanup_errors=True)
 
 
-def write_measured(frame: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
+def write_measured(
+    frame: DataFrame, path: str, *partition_by: str, **metrics: Column
+) -> dict[str, Any]:
     """Write a new Parquet folder; return ``rows`` and the given aggregates from the same job."""
     observation = Observation()
     named = [F.expr("count(*) AS rows"), *(metric.alias(name) for name, metric in metrics.items())]
-    frame.observe(observation, *named).write.parquet(path)
+    frame.observe(observation, *named).write.parquet(path, partitionBy=list(partition_by) or None)
     # The figures arrive as an event, which an overloaded session may drop.
     arrival, deadline = observation._jo.future(), time.monotonic() + _EVENT_SECONDS
     while time.monotonic() < deadline:

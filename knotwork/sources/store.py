@@ -4,7 +4,7 @@ Overwriting a folder in place loses the old rows if the job stops halfway, and c
 and edges together. So every write goes to a new folder, and a small numbered manifest, written
 last, says which folders make up the dataset::
 
-    <root>/<name>/<table>-<random>/part-*.parquet
+    <root>/<name>/<table>-<random>/[<partition>/]part-*.parquet
     <root>/<name>/manifests/<version>.json
 
 A name has one writer at a time and any number of readers. A run removes the superseded folders that
@@ -24,43 +24,27 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from knotwork.graph import Graph
 from knotwork.operators.frames import report_frame, union_all
 from knotwork.operators.groups import lookup
 from knotwork.operators.merge import last_writes
-from knotwork.runtime import run_together, scratch_path, write_measured
+from knotwork.runtime import run_together, scratch_path
 from knotwork.sources import files
+from knotwork.sources.layout import Layout, edge_layout
 from knotwork.sources.schemas import check_schema
 
 ROWS = "rows"
 NODES = "nodes"
 EDGES = "edges"
 
-_BUCKET = "_bucket"
-_BUCKETS = 16_384
-
 log = logging.getLogger(__name__)
 
 # By dataset path, the folders that this process has written.
 _own_folders: dict[str, set[str]] = defaultdict(set)
 
 
-@dataclass(frozen=True)
-class Layout:
-    """How a table that grows batch by batch is kept.
-
-    Its files are sorted by a hash of ``lookup_key``, so that :meth:`Store.find` can skip most of
-    their pages. With a ``unique_key``, an appended row supersedes those with a lower ``sequence``.
-    """
-
-    lookup_key: Sequence[str] = ()
-    unique_key: Sequence[str] = ()
-    sequence: str | None = None
-
-
 @dataclass(frozen=True)
 class Changes:
     """The tables of a dataset to replace, the rows to append to others, and new tables' layouts."""
@@ -121,18 +105,14 @@ class Store:
         return self._open(name, entry)
 
     def find(self, name: str, table: str, keys: DataFrame, *, like: DataFrame) -> DataFrame:
-        """The rows of a table whose lookup key is among ``keys``, which is read twice.
-
-        The keys' hash buckets, of which there is a fixed number, become a filter on the scan.
-        """
+        """The rows of a table whose lookup key is among ``keys``, which is read twice."""
         entry = self._latest(name)[1]["tables"].get(table)
         if not entry or not entry["rows"]:
             return like.limit(0)
-        key = _layout(entry).lookup_key
-        wanted = keys.toDF(*key).distinct()
-        buckets = wanted.agg(F.collect_set(_bucket(key))).first()[0]
-        selective = len(buckets) < _BUCKETS / 16
-        return lookup(self._open(name, entry, buckets if selective else None), wanted, key, "semi")
+        layout = _layout(entry)
+        wanted = keys.toDF(*layout.lookup_key).distinct()
+        nearby = self._open(name, entry, layout.places_of(wanted))
+        return lookup(nearby, wanted, layout.lookup_key, "left_semi")
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace all rows of a single-table dataset, and return them as stored."""
@@ -146,7 +126,9 @@ class Store:
 
     def save_graph(self, name: str, graph: Graph) -> Graph:
         """Save a graph in place of whatever had the name, and return it as stored."""
-        self.commit(name, Changes({NODES: graph.nodes, EDGES: graph.edges}), keep_others=False)
+        tables = {NODES: graph.nodes, EDGES: graph.edges}
+        layouts = {EDGES: edge_layout(graph.edges)}
+        self.commit(name, Changes(tables, layouts=layouts), keep_others=False)
         self.prune(name)
         return self.load_graph(name)
 
@@ -246,14 +228,10 @@ class Store:
     def _folders_in_use(self, name: str) -> set[str]:
         return {f for entry in self._latest(name)[1]["tables"].values() for f in entry["folders"]}
 
-    def _open(self, name: str, entry: dict, buckets: list[int] | None = None) -> DataFrame:
+    def _open(self, name: str, entry: dict, where: Column | None = None) -> DataFrame:
         paths = [f"{self.root}/{name}/{folder}" for folder in entry["folders"]]
         schema, layout = StructType.fromJson(entry["schema"]), _layout(entry)
-        if buckets is None:
-            rows = self.spark.read.schema(schema).parquet(*paths)
-        else:
-            rows = self.spark.read.schema(schema.add(_BUCKET, "integer")).parquet(*paths)
-            rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, [-1, *buckets]))})").drop(_BUCKET)
+        rows = layout.read(self.spark, schema, paths, where)
         if _may_supersede(entry):
             rows = last_writes(rows, layout.unique_key, layout.sequence)
         return rows
@@ -265,12 +243,9 @@ class Store:
 
         def add_folder(table: str) -> int:
             entry, rows = manifest["tables"][table], additions[table]
-            if key := _layout(entry).lookup_key:
-                rows = rows.withColumn(_BUCKET, _bucket(key)).hint("rebalance")
-                rows = rows.sortWithinPartitions(_BUCKET)
             folder = f"{_checked(table)}-{uuid.uuid4().hex}"
             _own_folders[f"{self.root}/{name}"].add(folder)
-            if count := write_measured(rows, f"{self.root}/{name}/{folder}")["rows"]:
+            if count := _layout(entry).write(rows, f"{self.root}/{name}/{folder}"):
                 entry["folders"].append(folder)
                 entry.setdefault("sizes", {})[folder] = count
                 entry["rows"] += count
@@ -312,10 +287,6 @@ def _may_supersede(entry: dict) -> bool:
     return bool(_layout(entry).unique_key) and len(entry["folders"]) > 1
 
 
-def _bucket(key: Sequence[str]) -> Column:
-    return F.pmod(F.hash(*key), F.lit(_BUCKETS))
-
-
 def _checked(name: str) -> str:
     if not re.fullmatch(r"[A-Za-z0-9][\w-]*", name):
         raise ValueError(f"{name!r} is no valid name: use letters, digits, '_' and '-'")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from knotwork.plans.patients.cohort import KIDNEY_REASONS, qualifies
-from knotwork.sources.store import ROWS, Changes, Layout
+from knotwork.sources.layout import Layout
+from knotwork.sources.store import ROWS, Changes
 from knotwork.streaming.batches import Sink
 
 COHORT = "cohort"

@@ -28,7 +28,8 @@ from knotwork.plans.payments.links import (
 from knotwork.plans.payments.model import CARD, TRANSFER, as_edges, users
 from knotwork.plans.payments.rings import group_accounts
 from knotwork.runtime import materialize
-from knotwork.sources.store import ROWS, Changes, Layout, Store
+from knotwork.sources.layout import Layout
+from knotwork.sources.store import ROWS, Changes, Store
 from knotwork.streaming.batches import Sink
 
 CARD_LINKS = "shared_card_links"

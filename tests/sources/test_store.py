@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from pathlib import Path
 
@@ -11,9 +12,10 @@ from pyspark.errors import PySparkException
 from knotwork import Graph, Store
 from knotwork.operators.projection import from_edges
 from knotwork.sources import files
+from knotwork.sources.layout import Layout
 from knotwork.sources.schemas import SchemaMismatch
-from knotwork.sources.store import ROWS, Changes, Layout
-from tests.support import edge_frame, rows
+from knotwork.sources.store import ROWS, Changes
+from tests.support import edge_frame, frame, physical_plan, rows
 
 
 def test_a_failed_replacement_leaves_the_old_graph_whole(spark, store):
@@ -86,6 +88,33 @@ def test_later_rows_supersede_and_compaction_leaves_the_bulk_alone(spark, store)
     assert rows(store.find("t", ROWS, spark.range(1, 4), like=new)) == expected[1:4]
 
 
+def spoil(store: Store, directory: str) -> None:
+    """Overwrite a directory's files with made-up bytes, so that reading any of them fails."""
+    assert (spoilt := list(Path(store.root).rglob(f"*=-{directory}/*.parquet")))
+    for file in spoilt:
+        file.write_bytes(b"spoilt")
+
+
+def test_a_typed_scan_opens_only_the_directory_of_its_type(spark, store):
+    edges = [(n, n, kind) for n, kind in enumerate(["PAYS", "USES", "", None, "a/b é%20", "007"])]
+    saved = store.save_graph("g", from_edges(frame(spark, edges, "src INT, dst INT, type STRING")))
+    assert rows(saved.edges) == edges
+    spoil(store, "USES")
+    assert rows(saved.typed("PAYS", "")) == [edges[0], edges[2]]
+    assert re.search(r"PartitionFilters: \[[^\]]", physical_plan(saved.typed("PAYS")))
+
+
+def test_a_lookup_of_any_size_opens_only_the_directories_of_its_keys(spark, store):
+    layouts = {ROWS: Layout(["id"], partition="string(id div 10000)")}
+    for first in range(2):
+        store.commit("t", Changes(append={ROWS: spark.range(first, 30_000, 2)}, layouts=layouts))
+    spoil(store, "1")
+    keys = spark.range(9_000).union(spark.range(25_000, 35_000))
+    found = store.find("t", ROWS, keys, like=keys)
+    assert found.count() == 14_000
+    assert len(re.findall(r"PartitionFilters: \[[^\]]", physical_plan(found))) == 2
+
+
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_checkpoints", "*"])
 def test_a_name_cannot_lead_out_of_its_folder(spark, store, name):
     with pytest.raises(ValueError, match="no valid name"):

@@ -219,8 +219,8 @@ def scanned_rows(stored) -> int:
     with settings(stored.sparkSession, {"spark.sql.adaptive.enabled": False}):
         plan = stored.select("*")._jdf.queryExecution().executedPlan()
         plan.execute().count()
-    scan = plan.collectLeaves().head()
-    return scan.metrics().apply("numOutputRows").value()
+    scans = plan.collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
 
 
 @pytest.mark.parametrize(
