@@ -89,13 +89,19 @@ def shingle_components(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes, and a digest of what remains."""
-    return find_repeats(read_corpus_table(spark, folder, "documents"), min_bytes=400).selectExpr(
+    """How much of each document lies in repeats of 400 bytes, and a digest of what remains.
+
+    A shared paragraph of fifty words is often shorter than that, so ``n_repeated`` also counts the
+    bytes in repeats of 200.
+    """
+    docs = read_corpus_table(spark, folder, "documents")
+    return find_repeats(docs, min_bytes=400, report_bytes=200).selectExpr(
         "doc_id",
         "n_bytes",
         "n_bytes - length(kept) AS n_removed",
         "bigint(size(spans)) AS n_spans",
         "sha2(kept, 256) AS kept_sha256",
+        "n_repeated",
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.llm.anchors import CHUNK_BYTES, PIECE_FIELDS, PieceCutter, anchor_bytes
-from knotwork.llm.arrays import from_lists, owners
+from knotwork.llm.arrays import bounds_of, from_lists, owners
 from knotwork.llm.deep_shallow import shared_extents
 from knotwork.llm.tasks import (
     checkpoint,
@@ -45,26 +45,38 @@ def find_repeats(
     min_bytes: int,
     keep: Sequence[str] = ("doc_id",),
     bucket_limit: int = BUCKET_LIMIT,
+    report_bytes: int | None = None,
 ) -> DataFrame:
     """For every row, the columns ``keep`` and ``n_bytes, spans, kept`` of its whole ``text``.
 
     A UTF-8 byte is removed if it lies in a string of ``min_bytes`` that also starts anywhere else,
     in any row or the same one. Occurrences may overlap but never cross rows, and all of them go.
     ``spans`` are the maximal removed runs and ``kept`` the other bytes, which may split characters.
+    With a lower limit ``report_bytes``, a second search adds ``n_repeated``: the bytes that this
+    limit would remove. It shows the shared paragraphs that a cautious ``min_bytes`` leaves in.
 
     A null text is empty. Repeated rows repeat each other, ids play no part, and kept columns named
     like the new ones are replaced. Buckets of more than ``bucket_limit`` different pieces are split
     further, which does not change the result.
     """
 
-    def report(texts: Texts, found: pa.Array) -> Sequence:
+    def covered(texts: Texts, found: pa.Array) -> np.ndarray:
+        starts, ends = maximal_runs(texts, *block_spans(texts.bounds, found))
+        return np.diff(bounds_of(ends - starts)[np.searchsorted(starts, texts.bounds)])
+
+    def report(texts: Texts, found: pa.Array, *shorter: pa.Array) -> Sequence:
         spans = maximal_runs(texts, *block_spans(texts.bounds, found))
         kept = list(map(b"".join, outside_spans(texts, *spans)))
-        return np.diff(texts.bounds), span_lists(texts.bounds, *spans), kept
+        repeated = (covered(texts, column) for column in shorter)
+        return np.diff(texts.bounds), span_lists(texts.bounds, *spans), kept, *repeated
 
-    rows, found = _with_spans(docs, min_bytes, bucket_limit)
+    by_text = _spans_by_text(docs, min_bytes, bucket_limit)
     fields = f"n_bytes bigint, spans {SPANS}, kept binary"
-    return map_texts(rows, report, fields, keep, ("text", found))
+    if report_bytes is not None:
+        shorter = _spans_by_text(docs, report_bytes, bucket_limit).toDF("owner", "shorter")
+        by_text, fields = by_text.join(shorter, "owner", "full"), f"{fields}, n_repeated bigint"
+    rows, *found = _with_spans(docs, by_text)
+    return map_texts(rows, report, fields, keep, ("text", *found))
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
@@ -79,13 +91,20 @@ def remove_repeats(docs: DataFrame, min_bytes: int, bucket_limit: int = BUCKET_L
         kept = ["".join(part.decode(errors="ignore") for part in parts) for parts in stretches]
         return [pa.array(kept, pa.string(), mask=original.is_null().to_numpy(zero_copy_only=False))]
 
-    rows, found = _with_spans(docs, min_bytes, bucket_limit)
+    rows, found = _with_spans(docs, _spans_by_text(docs, min_bytes, bucket_limit))
     cleaned = map_texts(rows, cut, "text string", rows.columns, ("text", "text", found))
     return cleaned.where(f"{found} IS NULL OR text != ''").select(*map(named, docs.columns))
 
 
-def _with_spans(docs: DataFrame, min_bytes: int, bucket_limit: int) -> tuple[DataFrame, str]:
-    """``docs`` with a column of overlapping repeated spans, null if none, and its name."""
+def _with_spans(docs: DataFrame, by_text: DataFrame) -> tuple:
+    """``docs`` with their texts' columns of spans, null if none, and then those columns' names."""
+    owner, *found = (unused_name(docs, name) for name in by_text.columns)
+    identified = docs.withColumn(owner, digest("text"))
+    return lookup(identified, by_text.toDF(owner, *found), owner, "left").drop(owner), *found
+
+
+def _spans_by_text(docs: DataFrame, min_bytes: int, bucket_limit: int) -> DataFrame:
+    """``owner, spans``: the digest of each text with repeats, and their overlapping spans."""
     if not 1 < min_bytes <= CHUNK_BYTES:
         raise ValueError(f"min_bytes must be 2 to {CHUNK_BYTES}")
     keyed = docs.select(digest("text").alias("owner"), "text")
@@ -101,11 +120,7 @@ def _with_spans(docs: DataFrame, min_bytes: int, bucket_limit: int) -> tuple[Dat
     by_text = checkpoint(spans.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
     outline.release()
     matched.release()
-
-    owner, found = unused_name(docs, "owner"), unused_name(docs, "found")
-    identified = docs.withColumn(owner, digest("text"))
-    rows = lookup(identified, by_text.frame.toDF(owner, found), owner, "left")
-    return rows.drop(owner), found
+    return by_text.frame
 
 
 def _shared_pieces(docs: DataFrame, outline: DataFrame) -> DataFrame:

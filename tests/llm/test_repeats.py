@@ -29,10 +29,11 @@ def every_window(docs: list[tuple], size: int) -> list[tuple]:
 
 
 def test_the_corpus(spark, data_dir):
-    expected = every_window(table(data_dir, "documents", "doc_id", "text"), 400)
+    docs = table(data_dir, "documents", "doc_id", "text")
+    expected = zip(every_window(docs, 400), every_window(docs, 200))
     assert rows(repeated_passages(spark, data_dir)) == sorted(
-        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in expected
+        (doc_id, size, size - len(kept), len(spans), sha256(kept).hexdigest(), size - len(unique))
+        for (doc_id, size, spans, kept), (_, _, _, unique) in expected
     )
 
 
