@@ -8,9 +8,7 @@ just the piece of text around them, and only if the anchor occurs more than once
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -52,7 +50,7 @@ def find_repeats(
     A UTF-8 byte is removed if it lies in a string of ``min_bytes`` that also starts anywhere else,
     in any row or the same one. Occurrences may overlap but never cross rows, and all of them go.
     ``spans`` are the maximal removed runs and ``kept`` the other bytes, which may split characters.
-    With a lower limit ``report_bytes``, a second search adds ``n_repeated``: the bytes that this
+    With a lower limit ``report_bytes``, the same search adds ``n_repeated``: the bytes that this
     limit would remove. It shows the shared paragraphs that a cautious ``min_bytes`` leaves in.
 
     A null text is empty. Repeated rows repeat each other, ids play no part, and kept columns named
@@ -70,12 +68,10 @@ def find_repeats(
         repeated = (covered(texts, column) for column in shorter)
         return np.diff(texts.bounds), span_lists(texts.bounds, *spans), kept, *repeated
 
-    by_text = _spans_by_text(docs, min_bytes, bucket_limit)
-    fields = f"n_bytes bigint, spans {SPANS}, kept binary"
+    windows, fields = [min_bytes], f"n_bytes bigint, spans {SPANS}, kept binary"
     if report_bytes is not None:
-        shorter = _spans_by_text(docs, report_bytes, bucket_limit).toDF("owner", "shorter")
-        by_text, fields = by_text.join(shorter, "owner", "full"), f"{fields}, n_repeated bigint"
-    rows, *found = _with_spans(docs, by_text)
+        windows, fields = [min_bytes, report_bytes], f"{fields}, n_repeated bigint"
+    rows, *found = _with_spans(docs, _spans_by_text(docs, windows, bucket_limit))
     return map_texts(rows, report, fields, keep, ("text", *found))
 
 
@@ -91,7 +87,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int, bucket_limit: int = BUCKET_L
         kept = ["".join(part.decode(errors="ignore") for part in parts) for parts in stretches]
         return [pa.array(kept, pa.string(), mask=original.is_null().to_numpy(zero_copy_only=False))]
 
-    rows, found = _with_spans(docs, _spans_by_text(docs, min_bytes, bucket_limit))
+    rows, found = _with_spans(docs, _spans_by_text(docs, [min_bytes], bucket_limit))
     cleaned = map_texts(rows, cut, "text string", rows.columns, ("text", "text", found))
     return cleaned.where(f"{found} IS NULL OR text != ''").select(*map(named, docs.columns))
 
@@ -103,23 +99,31 @@ def _with_spans(docs: DataFrame, by_text: DataFrame) -> tuple:
     return lookup(identified, by_text.toDF(owner, *found), owner, "left").drop(owner), *found
 
 
-def _spans_by_text(docs: DataFrame, min_bytes: int, bucket_limit: int) -> DataFrame:
-    """``owner, spans``: the digest of each text with repeats, and their overlapping spans."""
-    if not 1 < min_bytes <= CHUNK_BYTES:
-        raise ValueError(f"min_bytes must be 2 to {CHUNK_BYTES}")
-    keyed = docs.select(digest("text").alias("owner"), "text")
-    cut = map_texts(keyed, PieceCutter(min_bytes), PIECE_FIELDS, ["owner"], limit=CHUNK_BYTES)
-    outline = checkpoint(cut.where("size(pieces) > 0"))
-    pieces = checkpoint(_shared_pieces(docs, outline.frame))
-    matched = _repeated_spans(pieces, min_bytes, bucket_limit, stride=min_bytes)
+def _spans_by_text(docs: DataFrame, windows: Sequence[int], bucket_limit: int) -> DataFrame:
+    """The ``owner`` digest of each text with repeats, and per window its overlapping spans or null.
 
-    ends = outline.frame.selectExpr("owner", "0L AS start", "element_at(pieces.end, -1) AS end")
+    Texts are cut for one length of window at a time. All pieces are then sorted in the same steps.
+    """
+    if not all(1 < window <= CHUNK_BYTES for window in windows):
+        raise ValueError(f"A repeat must be 2 to {CHUNK_BYTES} bytes long")
+    keyed, outlines, shared = docs.select(digest("text").alias("owner"), "text"), [], []
+    for window in set(windows):
+        cut = map_texts(keyed, PieceCutter(window), PIECE_FIELDS, ["owner"], limit=CHUNK_BYTES)
+        sized = {"window": F.lit(window)}
+        outlines.append(checkpoint(cut.where("size(pieces) > 0").withColumns(sized)))
+        shared.append(checkpoint(_shared_pieces(docs, outlines[-1].frame).withColumns(sized)))
+    matched = _repeated_spans(shared, max(windows), bucket_limit, parts=1)
+
+    outline, text = union_all(held.frame for held in outlines), ("owner", "window")
+    ends = outline.selectExpr(*text, "0L AS start", "element_at(pieces.end, -1) AS end")
     copied = ends.groupBy(*ends.columns).count().where("count > 1").drop("count")
-    periodic = outline.frame.selectExpr("owner", "inline(periodic)")
+    periodic = outline.selectExpr(*text, "inline(periodic)")
     spans = union_all([matched.frame, copied, periodic]).groupBy("owner")
-    by_text = checkpoint(spans.agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    outline.release()
-    matched.release()
+    lists = (f"collect_set(if(window = {window}, struct(start, end), NULL))" for window in windows)
+    columns = (F.expr(f"if(size({x}) > 0, {x}, NULL) AS spans_{n}") for n, x in enumerate(lists))
+    by_text = checkpoint(spans.agg(*columns))
+    for held in (*outlines, matched):
+        held.release()
     return by_text.frame
 
 
@@ -142,69 +146,74 @@ def _shared_pieces(docs: DataFrame, outline: DataFrame) -> DataFrame:
     return map_batches(distinct_texts(docs).join(wanted, "content"), extract, _OCCURRENCES)
 
 
-def _repeated_spans(pieces: Snapshot, min_bytes: int, bucket_limit: int, stride: int) -> Snapshot:
-    """``owner, start, end`` of what repeats among ``_OCCURRENCES`` of up to ``stride`` windows.
+def _repeated_spans(shared: list[Snapshot], widest: int, bucket_limit: int, parts: int) -> Snapshot:
+    """``owner, window, start, end`` of what repeats among ``_OCCURRENCES`` with their ``window``.
 
-    Identical pieces are sorted once. The snapshot passed in is released.
+    A piece holds at most its window's length over ``parts`` windows, rounded up. Identical pieces
+    are sorted once. The snapshots passed in are released.
     """
-    occurrences = pieces.frame.withColumn("id", digest("piece"))
-    counted = pieces.frame.groupBy("key", "lead", "piece").count()
-    kinds = checkpoint(counted.withColumn("id", digest("piece")))
-    sizes = kinds.frame.groupBy("key").count()
-    crowded = checkpoint(sizes.where(f"count > {bucket_limit} AND {stride} > 1").select("key"))
+    pieces = union_all(held.frame for held in shared)
+    content = digest(F.expr("concat(binary(window || ':'), piece)"))
+    counted = pieces.groupBy("key", "window", "lead", "piece").count()
+    kinds = checkpoint(counted.withColumn("id", content))
+    sizes = kinds.frame.where(f"window > {parts}").groupBy("key").count()
+    crowded = checkpoint(sizes.where(f"count > {bucket_limit} AND {widest > parts}").select("key"))
 
     calm = lookup(kinds.frame, crowded.frame, "key", "left_anti").drop("count")
-    sort = partial(_sort_buckets, min_bytes=min_bytes)
     found = [
-        map_groups(calm, ["key"], sort, "id binary, low bigint, high bigint"),
+        map_groups(calm, ["window", "key"], _sort_buckets, "id binary, low bigint, high bigint"),
         kinds.frame.where("count > 1").selectExpr("id", "0L AS low", "length(piece) AS high"),
     ]
-    finished = [pieces, kinds, crowded]
+    finished = [*shared, kinds, crowded]
     if crowded.rows:
-        stride = math.ceil(stride / 8)
         hot = lookup(kinds.frame, crowded.frame, "key", "left_semi")
-        parts = checkpoint(_narrowed(hot, min_bytes, stride))
-        finished.append(_repeated_spans(parts, min_bytes, bucket_limit, stride))
-        found.append(finished[-1].frame.toDF("id", "low", "high"))
+        narrower = checkpoint(_narrowed(hot, 8 * parts))
+        finished.append(_repeated_spans([narrower], widest, bucket_limit, 8 * parts))
+        found.append(finished[-1].frame.drop("window").toDF("id", "low", "high"))
 
     # Every span of a piece includes its anchor, so together they are one span.
-    widest = F.min("low").alias("low"), F.max("high").alias("high")
-    extents = union_all(found).groupBy("id").agg(*widest)
-    placed = lookup(occurrences.select("owner", "start", "id"), extents, "id")
-    spans = checkpoint(placed.selectExpr("owner", "start + low AS start", "start + high AS end"))
+    outermost = F.min("low").alias("low"), F.max("high").alias("high")
+    extents = union_all(found).groupBy("id").agg(*outermost)
+    placed = lookup(pieces.select("owner", "window", "start", content.alias("id")), extents, "id")
+    bounds = "start + low AS start", "start + high AS end"
+    spans = checkpoint(placed.selectExpr("owner", "window", *bounds))
     for held in finished:
         held.release()
     return spans
 
 
-def _narrowed(pieces: DataFrame, min_bytes: int, stride: int) -> DataFrame:
-    """Cut pieces into ``_OCCURRENCES`` of up to ``stride`` windows, under more selective keys.
+def _narrowed(pieces: DataFrame, parts: int) -> DataFrame:
+    """Cut pieces into ``_OCCURRENCES`` of fewer windows, the ``stride``, under more selective keys.
 
     Windows are banded by how far they start before their anchor, so equal ones stay together. All
-    windows of a band contain the same stretch of nearly ``min_bytes``, which gives the new key. At
+    windows of a band contain the same stretch of nearly their length, which gives the new key. At
     a stride of 1 the key stands for the whole window, and no bucket has two different pieces.
     """
-    nearest = f"lead - length(piece) + {min_bytes}"
-    bands = f"explode(sequence(({nearest}) div {stride} * {stride}, lead, {stride})) AS band"
-    limits = f"greatest({nearest}, band) AS near", f"least(lead, band + {stride - 1}) AS far"
+    nearest = "lead - length(piece) + window"
+    bands = f"explode(sequence(({nearest}) div stride * stride, lead, stride)) AS band"
+    limits = f"greatest({nearest}, band) AS near", "least(lead, band + stride - 1) AS far"
     return (
-        pieces.selectExpr("*", bands)
+        pieces.selectExpr("*", f"ceil(window / {parts}) AS stride")
+        .selectExpr("*", bands)
         .selectExpr("*", *limits)
         .selectExpr(
             "id AS owner",
+            "window",
             "lead - far AS start",
-            f"xxhash64(band, substring(piece, lead - band + 1, {min_bytes - stride + 1})) AS key",
+            "xxhash64(window, band, substring(piece, lead - band + 1, window - stride + 1)) AS key",
             "far AS lead",
-            f"substring(piece, lead - far + 1, {min_bytes} + far - near) AS piece",
+            "substring(piece, lead - far + 1, window + far - near) AS piece",
         )
     )
 
 
-def _sort_buckets(batch: pa.RecordBatch, buckets: np.ndarray, min_bytes: int) -> Iterator[Sequence]:
+def _sort_buckets(batch: pa.RecordBatch, buckets: np.ndarray) -> Iterator[Sequence]:
     """``id, low, high``: the part of each piece that long matches with other pieces cover."""
-    rows = batch.filter(np.repeat(np.diff(buckets) > 1, np.diff(buckets)))
-    if len(rows):
+    in_company = np.repeat(np.diff(buckets) > 1, np.diff(buckets))
+    windows = batch["window"].to_numpy()
+    for window in np.unique(windows[in_company]).tolist():
+        rows = batch.filter(in_company & (windows == window))
         pieces, leads = Texts.of(rows["piece"]), rows["lead"].to_numpy()
-        before, after = shared_extents(pieces, leads, anchor_bytes(min_bytes), min_bytes)
+        before, after = shared_extents(pieces, leads, anchor_bytes(window), window)
         hit = np.flatnonzero(after)
         yield rows["id"].take(hit), (leads - before)[hit], (leads + after)[hit]
