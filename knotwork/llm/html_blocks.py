@@ -5,18 +5,20 @@ from __future__ import annotations
 import re
 from collections import Counter
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 FEATURES = (
-    "region",
     "link_density",
     "words",
-    "heading",
-    "paragraph",
     "previous_words",
     "previous_link_density",
     "next_words",
     "next_link_density",
+    "heading",
+    "paragraph",
+    "under_title",
+    "region",
 )
 
 _MARKUP = re.compile(
@@ -31,6 +33,10 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
 _NAME_PART = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|([A-Z]?[a-z]+|[A-Z]+)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# A word of usual length in the scripts without spaces: Thai, Lao, Burmese, Khmer, kana and Chinese.
+_UNSPACED = re.compile(
+    r"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff]{4}|[\u3040-\u30ff\u3400-\u9fff]{2}"
+)
 
 # What the enclosing elements say about a piece of text.
 _HIDDEN, _LINK, _FURNITURE, _FORM, _CONTAINER, _ARTICLE, _TITLE, _HEADING, _PARAGRAPH = (
@@ -74,16 +80,33 @@ _CONTAINER_NAMES = frozenset("article content entry main post story".split())
 
 
 class Block(NamedTuple):
-    """A run of text between block-level tags, and the marks that all of it carries."""
+    """A run of text between block-level tags, and what all of it stands in.
+
+    ``named`` counts the elements around it whose class or id sounds like page furniture.
+    """
 
     text: str
     words: int
     link_density: float
     marks: int
+    named: int
+
+
+class Element(NamedTuple):
+    """The blocks that an element holds, and whether it is ``named`` like page furniture."""
+
+    first: int
+    stop: int
+    named: bool
 
 
 def text_blocks_of(html: str) -> list[Block]:
     """The visible, non-empty blocks of a page in order, decoded and with white space collapsed."""
+    return flatten(html)[0]
+
+
+def flatten(html: str) -> tuple[list[Block], list[Element]]:
+    """A page's text blocks, and the elements that hold some, inner ones before outer ones."""
     page, position = _Page(), 0
     for match in _MARKUP.finditer(html):
         if match.start() > position:
@@ -95,33 +118,74 @@ def text_blocks_of(html: str) -> list[Block]:
         elif tag:
             page.open(tag.lower(), attributes)
     page.text(html[position:])
-    page.end_block()
-    return page.blocks
+    page.finish()
+    return page.blocks, page.elements
 
 
-def block_features(blocks: list[Block]) -> list[tuple[float, ...]]:
+def block_features(blocks: list[Block], elements: list[Element]) -> list[tuple[float, ...]]:
     """The ``FEATURES`` of each block of a page.
 
     ``region`` is -2 in page furniture. Otherwise it is 1 inside and -1 outside the part that the
-    markup presents as the content, or 0 if it presents none. ``heading`` is 2 for a top heading.
+    markup presents as the content, or 0 if it presents none. ``heading`` is 2 for the page's main
+    one, and all headings count as a ``paragraph``. ``under_title`` is 1 from the main one to the
+    end of the element that it opens, 0 in other content or without one, and -1 elsewhere.
     """
-    content, edge = _content_mark(blocks), Block("", 0, 0.0, 0)
+    asides, edge = _asides(blocks, elements), Block("", 0, 0.0, 0, 0)
+    plain = [n for n, block in enumerate(blocks) if not asides[n] and block.link_density < 1]
+    content, titled = _content_mark([blocks[n] for n in plain]), _titled(blocks, elements, plain)
     rows = []
     for previous, block, following in zip([edge, *blocks], blocks, [*blocks[1:], edge]):
-        if block.marks & (_FURNITURE | _FORM):
-            region = -2
-        else:
-            region = 0 if not content else 1 if block.marks & content else -1
-        heading = 2 if block.marks & _TITLE else bool(block.marks & _HEADING)
-        kind = heading, bool(block.marks & _PARAGRAPH)
+        place = len(rows)
+        region = -2 if asides[place] else 0 if not content else 1 if block.marks & content else -1
+        under_title = 1 if place in titled else -1 if titled and region < 1 else 0
+        heading = 2 if place in titled[:1] else bool(block.marks & (_TITLE | _HEADING))
+        kind = heading, bool(heading or block.marks & _PARAGRAPH), under_title, region
         around = previous.words, previous.link_density, following.words, following.link_density
-        rows.append((region, block.link_density, block.words, *kind, *around))
+        rows.append((block.link_density, block.words, *around, *kind))
     return rows
 
 
-def _content_mark(blocks: list[Block]) -> int:
+def _asides(blocks: list[Block], elements: list[Element]) -> list[bool]:
+    """Whether each block stands in page furniture.
+
+    Layouts and articles are often named after what they have, such as a sidebar or comments. So a
+    name is not believed on the element that holds the page's main text.
+    """
+    tagged = [bool(block.marks & (_FURNITURE | _FORM)) for block in blocks]
+    weights = [0 if out else b.words * (1 - b.link_density) for b, out in zip(blocks, tagged)]
+    words, titles, articles = (
+        [0, *accumulate(weight * (b.marks & mark == mark) for b, weight in zip(blocks, weights))]
+        for mark in (0, _TITLE, _ARTICLE)
+    )
+    free = [block.marks for block, weight in zip(blocks, weights) if weight and not block.named]
+    unclaimed = not any(marks & (_TITLE | _ARTICLE) for marks in free)
+    doubted = [0] * (len(blocks) + 1)
+    for first, stop, _ in (element for element in elements if element.named):
+        most, title = 2 * (words[stop] - words[first]) > words[-1], titles[stop] > titles[first]
+        if title and articles[stop] > articles[first] or most and (title or unclaimed):
+            doubted[first] += 1
+            doubted[stop] -= 1
+    return [out or b.named > n for b, out, n in zip(blocks, tagged, accumulate(doubted))]
+
+
+def _titled(blocks: list[Block], elements: list[Element], plain: list[int]) -> range:
+    """From the first top heading with much text after it to the end of their common element."""
+    following = {
+        place: sum(blocks[after].words for after in plain[index : index + 4])
+        for index, place in enumerate(plain)
+        if blocks[place].marks & _TITLE
+    }
+    most = max(following.values(), default=0)
+    if not (titles := [place for place, words in following.items() if 4 * words >= most]):
+        return range(0)
+    start = titles[0]
+    since = [0, *accumulate(block.words * (1 - block.link_density) for block in blocks[start:])]
+    around = (stop for first, stop, _ in elements if first <= start and titles[-1] < stop - 1)
+    return range(start, next((s for s in around if 3 * since[s - start] > since[-1]), len(blocks)))
+
+
+def _content_mark(plain: list[Block]) -> int:
     """The narrowest mark on a top heading, on what follows one, or on a fair share of words."""
-    plain = [b for b in blocks if not b.marks & (_FURNITURE | _FORM) and b.link_density < 1]
     total = sum(block.words for block in plain)
     openings = [b for i, top in enumerate(plain) if top.marks & _TITLE for b in plain[i : i + 2]]
     for mark in (_ARTICLE, _CONTAINER):
@@ -136,14 +200,16 @@ class _Page:
 
     def __init__(self) -> None:
         self.blocks: list[Block] = []
-        # Each open element's tag, the marks inside it, and the nearest block-level tag.
-        self._stack = [("", 0, "")]
+        self.elements: list[Element] = []
+        # Each open element's tag, the marks inside it, the nearest block-level tag, the number of
+        # furniture names on the way to it, and its first block.
+        self._stack = [("", 0, "", 0, 0)]
         self._open: Counter[str] = Counter()
-        self._parts: list[tuple[str, int]] = []
+        self._parts: list[tuple[str, int, int]] = []
 
     def text(self, raw: str) -> None:
         if not (marks := self._stack[-1][1]) & _HIDDEN:
-            self._parts.append((unescape(raw), marks))
+            self._parts.append((unescape(raw), marks, self._stack[-1][3]))
 
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCK_TAGS:
@@ -156,9 +222,10 @@ class _Page:
             self.close("a")
         if tag in _VOID_TAGS or (tag == "svg" and attributes.endswith("/")):
             return
-        _, marks, block = self._stack[-1]
+        _, outer, block, names, _ = self._stack[-1]
         block = tag if tag in _BLOCK_TAGS else block
-        self._stack.append((tag, _marks_inside(tag, attributes, marks), block))
+        marks, named = _marks_inside(tag, attributes, outer)
+        self._stack.append((tag, marks, block, (names + named) * (tag != "main"), len(self.blocks)))
         self._open[tag] += 1
 
     def close(self, tag: str) -> None:
@@ -166,22 +233,37 @@ class _Page:
             self.end_block()
         closed = None if self._open[tag] else tag
         while closed != tag:
-            closed = self._stack.pop()[0]
+            closed, _, _, names, first = self._stack.pop()
             self._open[closed] -= 1
+            if first < len(self.blocks):
+                self.elements.append(Element(first, len(self.blocks), names > self._stack[-1][3]))
+
+    def finish(self) -> None:
+        self.end_block()
+        while len(self._stack) > 1:
+            self.close(self._stack[-1][0])
 
     def end_block(self) -> None:
         parts, self._parts = self._parts, []
-        if not parts or not (words := "".join(text for text, _ in parts).split()):
+        if not parts or not (words := "".join(part[0] for part in parts).split()):
             return
-        shared, linked = -1, 0
-        for text, marks in parts:
-            shared &= marks if text.strip() else -1
-            linked += len(text.split()) if marks & _LINK else 0
-        self.blocks.append(Block(" ".join(words), len(words), min(1, linked / len(words)), shared))
+        shared, named, linked = -1, [], 0
+        for text, marks, names in parts:
+            if text.strip():
+                shared &= marks
+                named.append(names)
+                linked += _count_words(text) if marks & _LINK else 0
+        count = _count_words(text := " ".join(words))
+        self.blocks.append(Block(text, count, min(1, linked / count), shared, min(named)))
+
+
+def _count_words(text: str) -> int:
+    return len(text.split()) + (0 if text.isascii() else len(_UNSPACED.findall(text)))
 
 
-def _marks_inside(tag: str, attributes: str, outer: int) -> int:
-    own = _TAG_MARKS.get(tag, 0)
+def _marks_inside(tag: str, attributes: str, outer: int) -> tuple[int, bool]:
+    """The marks inside an element, and whether it is named like page furniture."""
+    own, named = _TAG_MARKS.get(tag, 0), False
     if tag == "header" and not outer & (_ARTICLE | _CONTAINER):
         own = _FURNITURE
     for name, value in _ATTRIBUTE.findall(attributes) if tag not in ("html", "body") else ():
@@ -190,9 +272,12 @@ def _marks_inside(tag: str, attributes: str, outer: int) -> int:
             own |= _HIDDEN
         elif name in ("class", "id", "role", "itemprop"):
             parts = {part.lower() for part in _NAME_PART.findall(value)}
-            own |= _FURNITURE if parts & _FURNITURE_NAMES else 0
+            # The id of a section or a heading is made of its title's words, whatever those are.
+            titled = name == "id" and (tag == "section" or own & (_TITLE | _HEADING))
+            if not titled or parts <= _FURNITURE_NAMES:
+                named |= bool(parts & _FURNITURE_NAMES)
             own |= _CONTAINER if parts & _CONTAINER_NAMES else 0
-    # Some sites wrap the whole page in a form, or in a layout that is named after its sidebar.
+    # Some sites wrap the whole page in a form.
     if tag == "main":
-        return (outer | own) & ~(_FURNITURE | _FORM)
-    return (outer & ~_FORM if own & (_ARTICLE | _CONTAINER) else outer) | own
+        return (outer | own) & ~(_FURNITURE | _FORM), False
+    return (outer & ~_FORM if own & (_ARTICLE | _CONTAINER) else outer) | own, named

@@ -8,6 +8,7 @@ a few pages in one language serves for others.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
 from importlib import resources
 from itertools import compress, pairwise
@@ -19,23 +20,34 @@ from pyspark.sql import functions as F
 
 from knotwork.llm.arrays import bounds_of
 from knotwork.llm.decision_tree import Tree, grow, predict
-from knotwork.llm.html_blocks import FEATURES, Block, block_features, text_blocks_of
+from knotwork.llm.html_blocks import FEATURES, Block, block_features, flatten, text_blocks_of
 from knotwork.llm.tasks import map_batches, map_texts, text_blocks
 from knotwork.llm.text import Texts
 from knotwork.operators.frames import report_frame
 
 _BETWEEN_BLOCKS = "\n\n"
 _MAIN_MARK = "¶"
+_NAMES = re.compile(r"""\s(?:class|id|role)=(?:"[^"]*"|'[^']*'|[^\s>]*)""")
+_REGION_TAGS = re.compile(r"(</?)(?:article|aside|footer|form|header|main|nav|section)\b")
 
 
 def example_pages(spark: SparkSession) -> DataFrame:
-    """``html, main_text``: the hand-labelled pages that come with the library."""
+    """``html, main_text``: the hand-labelled pages that come with the library.
+
+    Each is also there ``without_regions``, so that the tree cannot rely on helpful markup alone.
+    """
     source = resources.files(__package__).joinpath("labelled_pages.html").read_text("utf-8")
-    rows = []
+    rows = {}
     for page in source.split("<!doctype html>")[1:]:
         main = [block.text for block in text_blocks_of(page) if _MAIN_MARK in block.text]
-        rows.append(tuple(x.replace(_MAIN_MARK, "") for x in (page, _BETWEEN_BLOCKS.join(main))))
-    return report_frame(spark, rows, "html: string, main_text: string")
+        html, text = (x.replace(_MAIN_MARK, "") for x in (page, _BETWEEN_BLOCKS.join(main)))
+        rows |= dict.fromkeys([html, without_regions(html)], text)
+    return report_frame(spark, list(rows.items()), "html: string, main_text: string")
+
+
+def without_regions(html: str) -> str:
+    """A page with no classes, ids or roles, and plain ``div`` tags for all of its regions."""
+    return _REGION_TAGS.sub(r"\1div", _NAMES.sub("", html))
 
 
 def label_blocks(pages: DataFrame) -> DataFrame:
@@ -87,6 +99,6 @@ def extract_main_text(
 
 def _parse(htmls: Texts) -> tuple[list[list[Block]], np.ndarray]:
     """Each page's blocks, and a row of features for each block of them all."""
-    blocks = [text_blocks_of(html.decode(errors="replace")) for html in htmls]
-    rows = [row for page in blocks for row in block_features(page)]
-    return blocks, np.array(rows, np.float64).reshape(-1, len(FEATURES))
+    pages = [flatten(html.decode(errors="replace")) for html in htmls]
+    rows = [row for page in pages for row in block_features(*page)]
+    return [blocks for blocks, _ in pages], np.array(rows, np.float64).reshape(-1, len(FEATURES))

@@ -13,6 +13,7 @@ from knotwork.llm.html_extraction import (
     extract_main_text,
     fit_block_tree,
     label_blocks,
+    without_regions,
 )
 from knotwork.llm.queries import page_texts
 from tests.llm.corpus import prose, table, with_clashes
@@ -23,11 +24,18 @@ BLOCKS = [" ".join(prose(n, words).split()) + "." for n, words in enumerate([4,
 ARTICLE = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{text}</p>" for text in BLOCKS[1:])
 MENU = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 2)}</a>" for n in range(5)) + "</ul>"
 CHATTER = f"<p>{prose('chatter', 45)}.</p>"
+SIDEBAR = f"<div class=sidebar>{CHATTER}</div>"
 LAYOUTS = [
     f"<header>{CHATTER}</header>{MENU}<main>{ARTICLE}<aside>{CHATTER}</aside></main>{CHATTER}",
     f"<div class=CookieNotice>{CHATTER}</div><div>{ARTICLE}</div><div id=comments>{CHATTER}</div>",
     f"<div class='has-sidebar'><article>{ARTICLE}<form>{CHATTER}</form></article>{CHATTER}</div>",
     f"{MENU}<div>Sign in</div><div>{ARTICLE}</div>{MENU}<div>All rights reserved</div>",
+    f"{MENU}<div class='content-sidebar-wrap'><article>{ARTICLE}</article>{SIDEBAR}</div>",
+    f"<div class='layout sidebar-right'>{MENU}<div>{ARTICLE}</div>{SIDEBAR}</div>",
+    f"<article class='post comments-open'>{ARTICLE}</article><div id=comments>{CHATTER * 9}</div>",
+    f"<article>{ARTICLE.replace('<p>', '<section id=search-algorithms><p>', 1)}</article>{SIDEBAR}",
+    "<article><header><h1>{}</h1><p>{}</header><h2>{}</h2><p>{}<p>{}</article>".format(*BLOCKS),
+    MENU + "<div><h1>{}</h1><p>{}</div><div><h1>{}</h1><p>{}<p>{}</div>".format(*BLOCKS),
 ]
 
 
@@ -36,16 +44,32 @@ def tree(spark):
     return fit_block_tree(label_blocks(example_pages(spark)))
 
 
+def article_of(html: str) -> str:
+    parts = re.split("<p>|</h1>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
+    blocks = (" ".join(unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts)
+    return "\n\n".join(filter(None, blocks))
+
+
 def test_every_page_gives_its_article(spark, data_dir):
-    expected = []
-    for page_id, url, html in table(data_dir, "pages", "page_id", "url", "html"):
-        parts = re.split("<p>|</h1>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
-        blocks = (" ".join(unescape(re.sub("<[^>]*>", "", part)).split()) for part in parts)
-        text = "\n\n".join(filter(None, blocks))
-        expected.append((page_id, url, text, len(text)))
+    pages = table(data_dir, "pages", "page_id", "url", "html")
+    expected = [(*page[:2], text := article_of(page[2]), len(text)) for page in pages]
     assert_same_rows(rows(page_texts(spark, data_dir)), expected)
 
 
+def test_articles_are_found_without_any_help_from_the_markup(spark, data_dir, tree):
+    pages = table(data_dir, "pages", "page_id", "url", "html")
+    bare = frame(spark, [(*page[:2], without_regions(page[2])) for page in pages], PAGES)
+    expected = [(*page[:2], article_of(page[2])) for page in pages]
+    assert_same_rows(rows(extract_main_text(bare, tree)), expected)
+
+
+def test_words_are_counted_in_scripts_without_spaces(spark, tree):
+    texts = ["河边的老磨坊在春天重新开放，孩子们可以看到水车怎样转动。" * size for size in (3, 2, 4)]
+    page = MENU + "".join(f"<div>{text}</div>" for text in texts) + MENU
+    found = extract_main_text(frame(spark, [(1, "", page)], PAGES), tree)
+    assert rows(found) == [(1, "", "\n\n".join(texts))]
+
+
 def test_unseen_layouts(spark, tree):
     pages = frame(spark, [(n, "", html) for n, html in enumerate(LAYOUTS)], PAGES)
     found = rows(extract_main_text(pages, tree))
