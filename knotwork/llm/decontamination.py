@@ -2,14 +2,15 @@
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z lower-cased, so case,
 punctuation and spacing hide nothing. Documents stream through a suffix automaton of the test items
-where they lie; they are never shuffled.
+where they lie. Items beyond one automaton's size meet only the texts that ``window_sieve`` cannot
+clear, and their findings are joined to the documents once.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,15 @@ from pyspark.sql import functions as F
 
 from knotwork.llm.arrays import bounds_of, from_lists, owners, to_lists
 from knotwork.llm.suffix_automaton import SuffixAutomaton
-from knotwork.llm.tasks import checkpoint, map_texts, named, share, unused_name
+from knotwork.llm.tasks import (
+    checkpoint,
+    digest,
+    distinct_texts,
+    map_texts,
+    named,
+    share,
+    unused_name,
+)
 from knotwork.llm.text import (
     ALPHANUMERIC,
     SPANS,
@@ -29,11 +38,16 @@ from knotwork.llm.text import (
     outside_spans,
     span_lists,
 )
+from knotwork.llm.window_sieve import suspect_texts
+from knotwork.operators.frames import union_all
+from knotwork.operators.groups import lookup
+from knotwork.runtime import Snapshot
 
 _FINDINGS = (
-    "n_words: bigint, n_hit: bigint, longest_match: bigint, "
-    f"item_ids: array<string>, spans: {SPANS}"
+    "struct<n_words: bigint, n_hit: bigint, longest_match: bigint, "
+    f"item_ids: array<string>, spans: {SPANS}>"
 )
+_NOTHING = f"CAST(struct(0, 0, 0, array(), array()) AS {_FINDINGS})"
 
 
 def find_contamination(
@@ -49,11 +63,12 @@ def find_contamination(
     is one window, and one without words has none. The new columns are ``n_words``; ``n_hit``, the
     words inside any occurrence of a window; ``spans``, the UTF-8 byte ranges of the occurrences,
     merged where they overlap; ``item_ids``, their items' distinct ids as sorted strings; and
-    ``longest_match``, the most consecutive words that the text shares with one item.
+    ``longest_match``, the most consecutive words shared with one item that include a window of it.
 
     A null text has no words. An item with a null id hits words but is not listed. Repeated rows and
     null ids each get their row, and kept columns named like the new ones are replaced. Items are
-    divided among automata of about ``automaton_bytes`` of text, with one pass over ``docs`` each.
+    divided among automata of about ``automaton_bytes`` of text. However many those are, the
+    result is the same and ``docs`` is read at most twice.
     """
     found, findings = _scan(docs, items, window, keep, automaton_bytes)
     new = found.schema[findings].dataType.names
@@ -71,52 +86,73 @@ def decontaminate(
 ) -> DataFrame:
     """``docs`` with the spans that ``find_contamination`` reports cut out of ``text``.
 
-    A row with more than ``max_coverage`` of its words hit goes altogether. Rows without a hit stay
-    exactly as they are, null texts and all other columns included.
+    A cut joins the words on its two sides, which may form a new window, so changed rows are scanned
+    again until they are clean. A row with more than ``max_coverage`` of its words hit in any scan
+    goes altogether. Rows without a hit stay exactly as they are, null texts and all other columns
+    included.
     """
-    found, findings = _scan(docs, items, window, docs.columns, automaton_bytes)
+    columns, clean = list(map(named, docs.columns)), []
+    while True:
+        found, findings = _scan(docs, items, window, docs.columns, automaton_bytes)
+        n_hit, n_words = F.col(f"{findings}.n_hit"), F.col(f"{findings}.n_words")
+        held = checkpoint(found.where(n_hit <= max_coverage * n_words), hit=F.count_if(n_hit > 0))
+        clean.append(held.frame.where(n_hit == 0).select(columns))
+        if not held.metrics["hit"]:
+            return reduce(DataFrame.union, clean)
+        hit, inputs = held.frame.where(n_hit > 0), ("text", findings)
+        docs = map_texts(hit, _cut, "text string", docs.columns, inputs).select(columns)
 
-    def cut(texts: Texts, original: pa.Array, seen: pa.Array) -> Sequence:
-        kept = outside_spans(texts, *block_spans(texts.bounds, seen.field("spans")))
-        nulls = original.is_null().to_numpy(zero_copy_only=False)
-        return [pa.array(list(map(b"".join, kept)), pa.binary(), mask=nulls).view(pa.string())]
 
-    tolerable = found.where(f"{findings}.n_hit <= {max_coverage} * {findings}.n_words")
-    cleaned = map_texts(tolerable, cut, "text string", docs.columns, ("text", "text", findings))
-    return cleaned.select(*map(named, docs.columns))
+def _cut(texts: Texts, found: pa.StructArray) -> Sequence:
+    kept = outside_spans(texts, *block_spans(texts.bounds, found.field("spans")))
+    return [pa.array(list(map(b"".join, kept)), pa.binary()).view(pa.string())]
 
 
 def _scan(
     docs: DataFrame, items: DataFrame, window: int, keep: Sequence[str], automaton_bytes: int
 ) -> tuple[DataFrame, str]:
     """The columns ``keep`` with a struct of findings, and the unused name that it was given."""
-    findings, kind = unused_name(docs, "findings"), f"struct<{_FINDINGS}>"
-    rows = docs.withColumn(findings, F.expr("struct(0, 0, 0, array(), array())").cast(kind))
-    held = None
-    for part, last in _item_parts(items, automaton_bytes):
-        automaton = SuffixAutomaton(Texts.of(part["text"]).words(ALPHANUMERIC), window)
-        shared = share(docs.sparkSession, (automaton, part["item_id"]))
-        carried = keep if last else list(dict.fromkeys([*keep, "text"]))
-        match = partial(_match, shared)
-        rows = map_texts(rows, match, f"{findings} {kind}", carried, ("text", findings))
-        if not last:
-            earlier, held = held, checkpoint(rows)
-            rows = held.frame
-            shared.destroy()
-            if earlier:
-                earlier.release()
-    return rows, findings
-
-
-def _item_parts(items: DataFrame, limit: int) -> Iterator[tuple[dict[str, pa.Array], bool]]:
-    """The items' columns in parts of about ``limit`` bytes, each with whether it is the last."""
     plain = items.selectExpr("string(item_id) AS item_id", "string(text) AS text").distinct()
     held = checkpoint(plain, size=F.sum(F.octet_length(F.concat_ws(" ", "item_id", "text"))))
-    parts = math.ceil((held.metrics["size"] or 1) / limit)
-    for part in range(parts):
-        table = held.frame.where(f"pmod(xxhash64(item_id, text), {parts}) = {part}").toArrow()
-        yield {name: table[name].combine_chunks() for name in plain.columns}, part == parts - 1
+    count = math.ceil((held.metrics["size"] or 1) / automaton_bytes)
+    number = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
+    *earlier, last = (held.frame.where(number == part) for part in range(count))
+
+    findings = unused_name(docs, "findings")
+    rows = docs.withColumn(findings, F.expr(_NOTHING))
+    if earlier:
+        content = unused_name(docs, "content")
+        hits = _hits(docs, held, earlier, window).toDF(content, findings)
+        keyed = docs.withColumn(content, digest(F.col("text").cast("string")))
+        rows = lookup(keyed, hits, content, "left")
+        rows = rows.withColumn(findings, F.coalesce(findings, F.expr(_NOTHING)))
+    match = partial(_match, _shared_automaton(last, window))
     held.release()
+    return map_texts(rows, match, f"{findings} {_FINDINGS}", keep, ("text", findings)), findings
+
+
+def _hits(docs: DataFrame, items: Snapshot, parts: Sequence[DataFrame], window: int) -> DataFrame:
+    """The digest of each text that ``parts`` of the items hit, and its findings, not yet counted."""
+    sieved = suspect_texts(docs, items.frame, window, cells=items.metrics["size"])
+    suspects, found = checkpoint(distinct_texts(sieved)), []
+    blank = suspects.frame.withColumn("found", F.expr(_NOTHING))
+    for part in parts:
+        shared = _shared_automaton(part, window)
+        match = partial(_match, shared)
+        scanned = map_texts(blank, match, f"found {_FINDINGS}", ["content"], ("text", "found"))
+        found.append(checkpoint(scanned.select("content", "found.*").where("n_hit > 0")).frame)
+        shared.destroy()
+    suspects.release()
+    lists = "flatten(collect_list(item_ids)), flatten(collect_list(spans))"
+    merged = F.expr(f"struct(0, 0, max(longest_match), {lists})").cast(_FINDINGS)
+    return checkpoint(union_all(found).groupBy("content").agg(merged.alias("found"))).frame
+
+
+def _shared_automaton(part: DataFrame, window: int) -> Broadcast:
+    """The automaton of some items, with their ids."""
+    ids, texts = (column.combine_chunks() for column in part.toArrow().columns)
+    automaton = SuffixAutomaton(Texts.of(texts).words(ALPHANUMERIC), window)
+    return share(part.sparkSession, (automaton, ids))
 
 
 def _match(shared: Broadcast, texts: Texts, so_far: pa.StructArray) -> Sequence:
@@ -127,7 +163,7 @@ def _match(shared: Broadcast, texts: Texts, so_far: pa.StructArray) -> Sequence:
     states, matched = automaton.walk(words)
     last, size, holder = automaton.windows(states, matched)
     longest = so_far.field("longest_match").to_numpy().copy()
-    np.maximum.at(longest, doc, matched)
+    np.maximum.at(longest, doc[last], np.where(size < automaton.window, size, matched[last]))
 
     old_starts, old_ends = block_spans(texts.bounds, so_far.field("spans"))
     starts = np.append(old_starts, words.starts[last - size + 1])

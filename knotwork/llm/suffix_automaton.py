@@ -24,7 +24,7 @@ class SuffixAutomaton:
 
     def __init__(self, items: Words, window: int) -> None:
         symbols, vocabulary = pd.factorize(items.hashes)
-        self._vocabulary, self._window = pd.Index(vocabulary), window
+        self._vocabulary, self.window = pd.Index(vocabulary), window
         moves, links, lengths = _construct(symbols.tolist(), items.bounds.tolist())
         self._link, self._length = np.array(links), np.array(lengths)
         width = len(vocabulary)
@@ -69,7 +69,7 @@ class SuffixAutomaton:
         at, found = np.arange(len(states)), [np.empty((3, 0), np.int64)]
         while len(kept := np.flatnonzero(holder != ROOT)):
             at, holder = at[kept], holder[kept]
-            size = np.minimum(self._length[holder], self._window)
+            size = np.minimum(self._length[holder], self.window)
             found.append(np.stack((at, size, holder))[:, size <= matched[at]])
             holder = self._nearest_window[self._link[holder]]
         return tuple(np.concatenate(found, axis=1))

@@ -9,6 +9,7 @@ import pytest
 from knotwork.llm import sql
 from knotwork.llm.decontamination import decontaminate, find_contamination
 from knotwork.llm.queries import benchmark_overlap
+from knotwork.llm.window_sieve import suspect_texts
 from tests.llm.corpus import documents, odd_rows, plain_words, prose, with_clashes
 from tests.support import assert_matches_sql, assert_same_rows, frame, rows
 
@@ -68,3 +69,20 @@ def test_no_items_or_no_documents(spark):
     docs, none = documents(spark, [(1, "a b")]), frame(spark, [], ITEMS)
     assert rows(find_contamination(docs, none)) == [(1, 2, 0, 0, [], [])]
     assert rows(decontaminate(documents(spark, []), frame(spark, [(1, "a")], ITEMS))) == []
+
+
+@pytest.mark.parametrize("automaton_bytes", [1_000_000, 12])
+def test_a_window_that_a_cut_forms_is_cut_too(spark, automaton_bytes):
+    items, text = frame(spark, [(1, "a b c d"), (2, "w x y z")], ITEMS), prose(1, 40)
+    docs = documents(spark, [(1, f"{text} a b w x a b c d y z c d"), (2, text), (3, None)])
+    cleaned = decontaminate(docs, items, window=4, automaton_bytes=automaton_bytes)
+    assert rows(cleaned) == rows(documents(spark, [(1, f"{text} "), (2, text), (3, None)]))
+
+
+def test_the_sieve_passes_every_text_with_a_window_and_few_others(spark):
+    items = frame(spark, [(n, prose(f"item {n}", 4 + n)) for n in range(30)], ITEMS)
+    leaking = [f"{prose(n, 50)} {prose(f'item {n}', 4 + n)}" for n in range(30)]
+    texts = list(enumerate(leaking + [prose(n, 200) for n in range(30, 330)] + [None, ""]))
+    hit = {texts[n][1] for n, _, n_hit, _ in every_window(texts, rows(items), 10) if n_hit}
+    passed = {text for (text,) in rows(suspect_texts(documents(spark, texts), items, 10, 4_000))}
+    assert len(hit) >= 10 and hit <= passed and len(passed - hit) < 10
