@@ -66,10 +66,11 @@ class Gaussian:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The classes of label 0 and label 1."""
+    """The classes of label 0 and label 1, and whether it was ``trained`` on examples of both."""
 
     poor: Gaussian
     good: Gaussian
+    trained: bool = True
 
     def probability(self, points: np.ndarray) -> np.ndarray:
         """The posterior probability of label 1."""
@@ -116,7 +117,12 @@ def score_quality(
 
 
 def keep_good(docs: DataFrame, model: QualityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows whose ``score_quality`` is at least ``threshold``, exactly as they are."""
+    """The rows whose ``score_quality`` is at least ``threshold``, exactly as they are.
+
+    A model that has not seen both classes cannot tell texts apart, and rejects none.
+    """
+    if not model.trained:
+        return docs
     score = unused_name(docs, "score")
     return _scored(docs, model, score, docs.columns).where(F.col(score) >= threshold).drop(score)
 
@@ -169,7 +175,8 @@ def _discriminant(moments: np.ndarray, pooling: float, shrinkage: float) -> Qual
     counts, size = moments[:, 0, 0], len(STATISTICS)
     priors = (counts + 1) / (counts.sum() + 2)
     if not counts.all():
-        return QualityModel(*(Gaussian.of(np.zeros(size), np.eye(size), p) for p in priors))
+        alike = (Gaussian.of(np.zeros(size), np.eye(size), prior) for prior in priors)
+        return QualityModel(*alike, trained=False)
 
     def spread(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         mean = sums[0, 1:] / sums[0, 0]

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from knotwork.llm.quality import Gaussian, fit_quality, keep_good, score_quality
+from knotwork.llm.quality import Gaussian, fit_quality, keep_good, score_quality, statistics
 from knotwork.llm.queries import quality_scores
+from knotwork.llm.text import Texts
 from tests.llm.corpus import LABELS, documents, odd_rows, prose, table
 from tests.support import frame, rows
 
@@ -34,6 +38,26 @@ def test_held_out_documents_are_classified_well(spark, data_dir):
         assert decisions.count(label) > 0.9 * len(decisions)
 
 
+def test_scores_match_a_discriminant_fitted_one_document_at_a_time(spark, data_dir):
+    docs = sorted(table(data_dir, "documents", "doc_id", "text"))
+    point = {doc: statistics(Texts.of(pa.array([text], pa.string())))[0] for doc, text in docs}
+    marks = table(data_dir, "labels", "doc_id", "quality")
+    marks = [(doc, label) for doc, label in marks if zlib.crc32(b"%d" % doc) % 3 != 1]
+    classes = [np.array([point[doc] for doc, mark in marks if mark == label]) for label in (0, 1)]
+    examples = np.vstack(classes)
+    pooled = sum(len(own) * np.cov(own.T, bias=True) for own in classes) / len(examples)
+    units, densities = examples.var(axis=0) + 1e-4, []
+    for own in classes:
+        blended = 0.9 * np.cov(own.T, bias=True) + 0.1 * pooled
+        spread = 0.98 * blended + 0.02 * np.diag(units) * np.mean(np.diag(blended) / units)
+        gaps = [point[doc] - own.mean(axis=0) for doc, _ in docs]
+        distances = np.array([gap @ np.linalg.solve(spread, gap) for gap in gaps])
+        densities.append(np.log(len(own) + 1) - (np.linalg.slogdet(spread)[1] + distances) / 2)
+    expected = np.exp(densities[1] - np.logaddexp(*densities))
+    scores = [score for _, _, score, _ in rows(quality_scores(spark, data_dir))]
+    assert scores == pytest.approx(expected, abs=1e-6)
+
+
 def test_the_cached_factor_gives_the_gaussian_density():
     chance = np.random.default_rng(0)
     mean, spread, point = chance.normal(size=3), np.cov(chance.normal(size=(3, 9))), np.ones(3)
@@ -58,6 +82,7 @@ def test_without_both_classes_the_score_is_the_smoothed_share(spark, marks, scor
     docs = documents(spark, [(1, "Some words.")])
     model = fit_quality(docs, frame(spark, marks, LABELS))
     assert rows(score_quality(docs, model)) == [(1, pytest.approx(score))]
+    assert rows(keep_good(docs, model)) == rows(docs)
 
 
 def test_no_documents(spark):
