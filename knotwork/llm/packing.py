@@ -17,12 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from knotwork.algorithms.blocks import row_blocks
-from knotwork.llm.arrays import bounds_of, owners, to_binary
+from knotwork.algorithms.blocks import group_blocks, row_blocks
+from knotwork.llm.arrays import bounds_of, owners, run_bounds, to_binary, to_lists
 from knotwork.llm.tasks import checkpoint, map_batches, share, text_blocks
 from knotwork.llm.tokens import Encoder
 
 _PIECE_FIELDS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+_SEQUENCE_FIELDS = "sequence_id bigint, ids binary, doc_ids array<bigint>, offsets array<bigint>"
 _NO_SEQUENCE = 1 << 30
 _NEW_SEQUENCE = 1 << 29
 
@@ -92,6 +93,22 @@ def assemble(placed: DataFrame) -> DataFrame:
     return sequences.selectExpr("sequence_id", ids, "parts.doc_id doc_ids", "parts.offset offsets")
 
 
+def pack_and_assemble(pieces: DataFrame, capacity: int, shard_pieces: int = 4_000) -> DataFrame:
+    """``assemble`` of ``pack``, with the ids shuffled once: a sequence never leaves its shard.
+
+    Shards are smaller than for a plan alone, since a task holds their ids.
+    """
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for rows in group_blocks(batches, ["sequence_id"]):
+            bounds = run_bounds(rows["sequence_id"].to_numpy())
+            ids, *places = (to_lists(bounds, rows[name]) for name in ("ids", "doc_id", "offset"))
+            yield rows["sequence_id"].take(bounds[:-1]), pc.binary_join(ids, b""), *places
+
+    placed = pack(pieces.select("doc_id", "piece", "length", "ids"), capacity, shard_pieces)
+    return map_batches(placed.sortWithinPartitions("sequence_id", "offset"), join, _SEQUENCE_FIELDS)
+
+
 def sum_of_squares(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
     """The sequence and offset of each piece, placed in the order given.
 

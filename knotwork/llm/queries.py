@@ -24,7 +24,7 @@ from knotwork.llm.html_extraction import (
 )
 from knotwork.llm.jaccard_join import similar_documents
 from knotwork.llm.language_model import fit_language_model, score_language
-from knotwork.llm.packing import cut_pieces, pack
+from knotwork.llm.packing import cut_pieces, pack, pack_and_assemble
 from knotwork.llm.quality import fit_quality, score_quality
 from knotwork.llm.repeats import find_repeats
 from knotwork.llm.token_store import write_token_store
@@ -70,10 +70,15 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Every piece of ``docs`` with a checksum of its ids and its place in a training sequence."""
-    pieces = cut_pieces(docs, _encoder(tokenizer_dir, "byte_bpe_50k.json", 0), SEQUENCE_TOKENS)
+    pieces = _pieces(docs, tokenizer_dir)
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``sequence_id, ids, doc_ids, offsets``: the token ids of ``docs``, packed for training."""
+    return pack_and_assemble(_pieces(docs, tokenizer_dir), SEQUENCE_TOKENS)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document is toxic, from a score of 0.7, and how many sentences offend."""
     docs = read_corpus_table(spark, folder, "documents")
@@ -156,5 +161,9 @@ def _decision(threshold: float) -> list[Column | str]:
     return ["doc_id", _in_fold(1, of=3).alias("held_out"), "score", predicted]
 
 
+def _pieces(docs: DataFrame, tokenizer_dir: str | None) -> DataFrame:
+    return cut_pieces(docs, _encoder(tokenizer_dir, "byte_bpe_50k.json", 0), SEQUENCE_TOKENS)
+
+
 def _encoder(tokenizer_dir: str | None, name: str, end_id: int) -> Encoder:
     return Encoder(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name), end_id)
