@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from knotwork.llm.decontamination import decontaminate
 from knotwork.llm.jaccard_join import keep_one_per_group
 from knotwork.llm.quality import fit_quality, keep_good
-from knotwork.llm.queries import packing_plan, read_corpus_table, training_labels
+from knotwork.llm.queries import read_corpus_table, training_labels, training_sequences
 from knotwork.llm.repeats import remove_repeats
 from knotwork.llm.tasks import checkpoint
 from knotwork.runtime import snapshot_scope
@@ -27,8 +27,8 @@ REPEAT_BYTES = 200
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality classifier on the labelled documents, and drop those that it rejects.
 
-    A null text is judged like an empty one, and repeated rows share their decision. Without labels,
-    all documents stay.
+    A null text is judged like an empty one, and repeated rows share their decision. Unless the labels
+    hold both classes, all documents stay.
     """
     return keep_good(docs, fit_quality(docs, training_labels(spark, sf_dir, "quality")))
 
@@ -58,11 +58,12 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every document its place in a training sequence.
+    """Pack all token ids into training sequences: ``sequence_id, ids, doc_ids, offsets``.
 
-    A null or empty text is one end token, and every row is packed, repeated or not.
+    ``ids`` holds little-endian unsigned 32-bit integers, and the lists say where each document's
+    piece begins. A null or empty text is one end token, and every row is packed, repeated or not.
     """
-    return packing_plan(docs)
+    return training_sequences(docs)
 
 
 STAGES = [
