@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow.parquet as pq
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from knotwork.runtime import materialize
-from tests.llm.corpus import odd_rows, prose, with_clashes
-from tests.support import arrow_table, rows
+from tests.llm.corpus import odd_rows, prose, tokenizer_path, with_clashes
+from tests.support import arrow_table, assert_same_rows, rows
 
 # A test question that is made up for this test.
 QUESTION = "If seven boats leave at dawn and two return by noon, how many are still out at sea?"
@@ -25,6 +27,25 @@ def write_corpus(folder, texts=(), labels=(), items=()) -> str:
     return str(folder)
 
 
+def unpacked(sequences) -> list[tuple]:
+    """``doc_id, ids`` of every piece in the sequences."""
+    pieces = []
+    for _, ids, doc_ids, offsets in sequences.collect():
+        assert len(ids) <= 4 * 2_048 and offsets[0] == 0
+        parts = np.split(np.frombuffer(ids, "<u4"), offsets[1:])
+        pieces += zip(doc_ids, (part.tolist() for part in parts))
+    return pieces
+
+
+def encoded(docs) -> list[tuple]:
+    """``doc_id, ids`` of the pieces that the documents should be cut into."""
+    tokenizer, pieces = Tokenizer.from_file(tokenizer_path("byte_bpe_50k.json")), []
+    for doc_id, text, *_ in docs:
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        pieces += [(doc_id, ids[max(end - 2_048, 0) : end]) for end in range(len(ids), 0, -2_048)]
+    return pieces
+
+
 def test_each_stage_mends_its_own_flaw_and_nothing_else(spark, tmp_path):
     clean = [(n, prose(n, 60 + 3 * n)) for n in range(100)]
     # Text that is deliberately corrupted for the test.
@@ -45,15 +66,31 @@ def test_each_stage_mends_its_own_flaw_and_nothing_else(spark, tmp_path):
     kept = rows(docs.select("doc_id", "text", "n_chars"))
     assert [doc_id for doc_id, _, _ in kept] == [*range(100), 300, 301, 400]
     assert all(len(t) == size and PASSAGE not in t and "boats" not in t for _, t, size in kept)
-    packed = rows(corpus_pipeline.run(spark, folder))
-    assert packed == rows(corpus_pipeline.pack_sequences(spark, docs, folder))
-    assert {piece[0] for piece in packed} == {doc_id for doc_id, _, _ in kept}
+    assert sorted(unpacked(corpus_pipeline.run(spark, folder))) == sorted(encoded(kept))
 
 
 def test_odd_rows_reach_the_end_and_a_repeated_one_does_so_once(spark, tmp_path):
-    pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, odd_rows()))
-    firsts = [doc_id for (doc_id,) in rows(pieces.where("piece = 0").select("doc_id"))]
-    assert firsts == [None, -(2**63), 900, 901, 902, 903, 904, 904]
+    folder = write_corpus(tmp_path, odd_rows(), labels=[(n, 0) for n in range(900, 905)])
+    pieces = unpacked(corpus_pipeline.run(spark, folder))
+    ended = [(doc_id,) for doc_id, ids in pieces if ids[-1] == 0]
+    assert_same_rows(ended, list(zip([None, -(2**63), 900, 901, 902, 903, 904, 904])))
+
+
+def test_odd_rows_meet_a_trained_classifier_and_real_items(spark, tmp_path):
+    clean = [(n, prose(n, 3 * n)) for n in range(100)]
+    # Text that is deliberately corrupted for the test.
+    junk = [(n, "!!! ".join(prose(n, 99).upper().split())) for n in [*range(100, 130), None]]
+    leaking = (None, f"{prose(400, 90)} {QUESTION} {prose(-400, 90)}")
+    labels = [(n, int(not 100 <= n < 130)) for n in [*range(130), *range(900, 905)]]
+    items = [(None, QUESTION), (1, None), (2, "")]
+    folder = write_corpus(tmp_path, [*clean, *junk, leaking, leaking, *odd_rows()], labels, items)
+    docs = with_clashes(spark.read.parquet(f"{folder}/documents.parquet"))
+    good = materialize(corpus_pipeline.drop_poor_quality(spark, docs, folder))
+    kept = rows(good.select("doc_id", "text"))
+    assert not set(kept) & set(junk) and kept.count(leaking) == 2
+    cleaned = corpus_pipeline.cut_benchmark_passages(spark, good, folder).select("doc_id", "text")
+    expected = [(doc_id, text and text.replace(QUESTION, "?")) for doc_id, text in kept]
+    assert_same_rows(rows(cleaned), expected)
 
 
 def test_no_documents(spark, tmp_path):
