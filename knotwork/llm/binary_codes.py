@@ -1,10 +1,11 @@
-"""One-bit codes of unit vectors, from which inner products can be estimated with error bounds.
+"""One-bit codes of vectors, from which inner products can be estimated with error bounds.
 
 After Gao and Long, "RaBitQ: Quantizing High-Dimensional Vectors with a Theoretical Error Bound for
 Approximate Nearest Neighbor Search", 2024. A vector is rotated at random and reduced to its signs.
 The inner product of that code with the vector itself is stored as a correction factor. The code's
 inner product with any other vector, divided by that factor, is then an unbiased estimate. The other
 vector is needed only to four bits, rounded at random so that the estimate stays unbiased.
+A code describes a vector's direction; its length is stored beside it as the ``radius``.
 """
 
 from __future__ import annotations
@@ -14,7 +15,8 @@ import math
 import numpy as np
 
 _TOP_LEVEL = 15
-_SCALARS = [("factor", "<f4"), ("low", "<f4"), ("step", "<f4")]
+_SMALLEST_RADIUS = 1e-9
+_SCALARS = [("radius", "<f8"), ("factor", "<f4"), ("low", "<f4"), ("step", "<f4")]
 
 
 def code_type(dimension: int) -> np.dtype:
@@ -34,15 +36,18 @@ class Quantizer:
         self._rotation = (basis * np.sign(np.diag(triangle))).T
         self._dither = random.random(bits)
 
-    def encode(self, units: np.ndarray) -> np.ndarray:
-        """The ``code_type`` record of each unit vector."""
-        rotated = units @ self._rotation
+    def encode(self, vectors: np.ndarray) -> np.ndarray:
+        """The ``code_type`` record of each vector; a vanishing one gets an arbitrary direction."""
+        vanishing = np.linalg.norm(vectors, axis=1, keepdims=True) < _SMALLEST_RADIUS
+        vectors = np.where(vanishing, _SMALLEST_RADIUS, vectors)
+        radius = np.linalg.norm(vectors, axis=1)
+        rotated = vectors / radius[:, None] @ self._rotation
         low = rotated.min(axis=1, keepdims=True)
         step = np.maximum(rotated.max(axis=1, keepdims=True) - low, 1e-9) / _TOP_LEVEL
         levels = np.minimum((rotated - low) / step + self._dither, _TOP_LEVEL).astype(np.uint8)
-        codes = np.empty(len(units), self._type)
+        codes = np.empty(len(vectors), self._type)
         codes["factor"] = np.abs(rotated).sum(axis=1) / math.sqrt(rotated.shape[1])
-        codes["low"], codes["step"] = low[:, 0], step[:, 0]
+        codes["radius"], codes["low"], codes["step"] = radius, low[:, 0], step[:, 0]
         codes["signs"] = np.packbits(rotated > 0, axis=1)
         first_half, second_half = np.hsplit(levels, 2)
         codes["levels"] = first_half << 4 | second_half
@@ -50,7 +55,7 @@ class Quantizer:
 
 
 def estimates(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """The estimated inner product of every vector of ``codes`` with every one of ``others``."""
+    """The estimated cosine of every vector of ``codes`` with every one of ``others``."""
     signs = np.unpackbits(codes["signs"], axis=1) * np.float32(2) - 1
     levels = np.hstack((others["levels"] >> 4, others["levels"] & _TOP_LEVEL))
     coarse = levels * others["step"][:, None] + others["low"][:, None]
@@ -58,7 +63,7 @@ def estimates(codes: np.ndarray, others: np.ndarray) -> np.ndarray:
 
 
 def may_reach(
-    codes: np.ndarray, others: np.ndarray, threshold: float, deviations: float
+    codes: np.ndarray, others: np.ndarray, threshold: float | np.ndarray, deviations: float
 ) -> np.ndarray:
     """Which pairs need an exact look: those whose confidence bound reaches ``threshold``.
 
@@ -67,6 +72,15 @@ def may_reach(
     at most.
     """
     factor, bits = codes["factor"][:, None], 8 * codes["signs"].shape[1]
-    sine_squared = 1 - max(threshold, 0) ** 2
+    sine_squared = 1 - np.clip(threshold, 0, 1) ** 2
     variance = np.abs(1 - factor**2) * sine_squared / (bits - 1) + others["step"] ** 2 / 4
     return estimates(codes, others) + deviations * np.sqrt(variance) / factor >= threshold
+
+
+def may_lie_within(
+    codes: np.ndarray, others: np.ndarray, distance: float, deviations: float
+) -> np.ndarray:
+    """``may_reach`` for the cosine that brings each pair, with its radii, within ``distance``."""
+    own, other = codes["radius"][:, None], others["radius"]
+    needed = (own**2 + other**2 - distance**2) / (2 * own * other)
+    return may_reach(codes, others, needed.astype(np.float32), deviations)

@@ -4,6 +4,9 @@ Vectors meet in buckets of random-hyperplane signs, in as many tables as the all
 needs. Only their codes travel there (see ``binary_codes``). Full vectors are fetched just for the
 pairs whose confidence bound reaches the threshold. A pair counts in the first table where it meets.
 Near copies that overfill a bucket are compared with their centre instead of with each other.
+
+Embeddings often share a direction, and hyperplanes through the origin would then hardly part them.
+So signs and codes are those of a unit vector's *residual* from the mean of its label.
 """
 
 from __future__ import annotations
@@ -19,8 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knotwork.functions.vectors import length
-from knotwork.llm.arrays import from_lists, to_binary, to_lists
-from knotwork.llm.binary_codes import Quantizer, code_type, may_reach
+from knotwork.llm.arrays import bounds_of, from_lists, to_binary, to_lists
+from knotwork.llm.binary_codes import Quantizer, code_type, may_lie_within
 from knotwork.llm.links import (
     LINK_FIELDS,
     content_nodes,
@@ -43,6 +46,9 @@ _PLACES = "space bigint, table int, band bigint, tile bigint, side tinyint, node
 _BUCKET_VECTORS = 64
 _OVERFULL = 4 * _BUCKET_VECTORS
 _ROUNDING = 1e-9
+# A residual shorter than this many link distances says too little about its partners' directions.
+_CORE = 1.6
+_VALUES_AT_ONCE = 1 << 17
 _TABLES_PER_PASS = 3
 # Fewer full vectors are not worth a pass of their own.
 _SMALLEST_PASS = 100_000
@@ -76,23 +82,46 @@ def near_duplicate_vectors(
     space = F.first(F.xxhash64("label", F.size("embedding"))).alias("space")
     nodes = content_nodes(rows, "vec_id", space, F.first("embedding").alias("embedding"))
 
-    largest = nodes.groupBy("space").count().agg(F.max("count")).first()[0] or 1
-    search = _Search.sized(largest, threshold, miss_rate, deviations, seed)
     sent = nodes.selectExpr("node", "space", "CAST(embedding AS array<double>) AS embedding")
+    means = _means(sent)
+    search = _Search.sized(means.metrics["largest"] or 1, threshold, miss_rate, deviations, seed)
     fields = "node bigint, space bigint, dimension bigint, code binary, bands array<bigint>"
-    codes = checkpoint(map_batches(sent, search.encode, fields))
+    encoded = map_batches(lookup(sent, means.frame, "space"), search.encode, fields)
+    codes = checkpoint(encoded, entries=F.sum(F.size(F.array_compact("bands"))))
+    means.release()
     crowds = _crowds(nodes, _entries(codes.frame), threshold)
     coded = checkpoint(codes.frame.join(crowds.drop("copies"), "node", "left"))
     codes.release()
-    found = _links(nodes, coded, search)
+    found = _links(nodes, coded, codes.metrics["entries"] or 0, search)
     groups = linked_groups(nodes, found.union(crowd_links(crowds)))
     coded.release()
     return with_groups(rows, groups, "vec_id").select("vec_id", "n_links", "component_id")
 
 
+def _means(vectors: DataFrame) -> Snapshot:
+    """``space, size, mean`` of the unit vectors, and the ``largest`` size."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for rows, units in _unit_blocks(batches):
+            spaces, space = np.unique(rows["space"].to_numpy(), return_inverse=True)
+            sums = np.column_stack([np.bincount(space, axis) for axis in units.T])
+            bounds = np.arange(len(spaces) + 1) * units.shape[1]
+            yield spaces, np.bincount(space), to_lists(bounds, sums.ravel())
+
+    partial = map_batches(vectors, add_up, "space bigint, size bigint, sums array<double>")
+    axes = partial.select("space", "size", F.posexplode("sums").alias("axis", "value"))
+    totals = axes.groupBy("space", "axis").agg(
+        F.expr("sum(size) AS size"), F.expr("sum(value) / sum(size) AS value")
+    )
+    mean = F.expr("sort_array(collect_list(struct(axis, value))).value AS mean")
+    means = totals.groupBy("space").agg(F.expr("max(size) AS size"), mean)
+    return checkpoint(means, largest=F.max("size"))
+
+
 def _entries(coded: DataFrame) -> DataFrame:
-    """Every vector once for each ``table``, with its ``band`` there."""
-    return coded.select("*", F.posexplode("bands").alias("table", "band")).drop("bands")
+    """Every vector once for each ``table`` that it enters, with its ``band`` there."""
+    listed = coded.select("*", F.posexplode("bands").alias("table", "band"))
+    return listed.drop("bands").where("band IS NOT NULL")
 
 
 def _crowds(nodes: DataFrame, entries: DataFrame, threshold: float) -> DataFrame:
@@ -120,15 +149,16 @@ def _crowds(nodes: DataFrame, entries: DataFrame, threshold: float) -> DataFrame
     return crowds.frame
 
 
-def _links(nodes: DataFrame, coded: Snapshot, search: _Search) -> DataFrame:
+def _links(nodes: DataFrame, coded: Snapshot, n_entries: int, search: _Search) -> DataFrame:
     """The ``LINK_FIELDS`` of all tiles.
 
     Tables grow in number with the input. They are worked off in passes that each shuffle about
     the input's size and then free it, so that the disk needed stays in proportion.
     """
     entries, screened = _entries(coded.frame), []
-    for turn in range(math.ceil(search.tables / _TABLES_PER_PASS)):
-        tiles = in_tiles(entries.where(f"table div {_TABLES_PER_PASS} = {turn}"), _BUCKET, "node")
+    passes = 1 + n_entries // (_TABLES_PER_PASS * max(coded.rows, _SMALLEST_PASS))
+    for turn in range(passes):
+        tiles = in_tiles(entries.where(f"table % {passes} = {turn}"), _BUCKET, "node")
         screened.append(checkpoint(map_groups(tiles, _TILE, search.screen, _PLACES)))
 
     doubtful, found = union_all(held.frame for held in screened), []
@@ -145,43 +175,64 @@ def _links(nodes: DataFrame, coded: Snapshot, search: _Search) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Search:
-    """The steps that run inside tasks."""
+    """The steps that run inside tasks.
+
+    The shorter a residual, the wider the angle to those of its partners, and the more tables it
+    enters. The longer residual of a pair bounds that angle, so the tables that both enter suffice.
+    Two vectors in the *core* around the mean have no useful bound. They meet in tables of their
+    own, which come first and take the signs of the vectors themselves.
+    """
 
     threshold: float
+    miss_rate: float
     deviations: float
     seed: int
-    tables: int
     band_bits: int
 
     @classmethod
     def sized(
         cls, vectors: int, threshold: float, miss_rate: float, deviations: float, seed: int
     ) -> _Search:
-        """Enough bits to keep buckets small, and enough tables to make up for them."""
+        """A search with enough bits to keep buckets small."""
         band_bits = max(4, math.ceil(math.log2(vectors / _BUCKET_VECTORS)))
-        parted = 1 - (1 - math.acos(threshold) / math.pi) ** band_bits
-        tables = math.ceil(math.log(miss_rate) / math.log(max(parted, miss_rate)))
-        return cls(threshold, deviations, seed, tables, band_bits)
+        return cls(threshold, miss_rate, deviations, seed, band_bits)
+
+    @property
+    def distance(self) -> float:
+        """How far apart two linked unit vectors can be, and so their residuals."""
+        return math.sqrt(2 - 2 * self.threshold + _ROUNDING)
+
+    def tables(self, angle: float | np.ndarray) -> np.ndarray:
+        """How many tables bring two directions at ``angle`` together, but for the miss rate."""
+        parted = np.maximum(1 - (1 - angle / math.pi) ** self.band_bits, self.miss_rate)
+        return np.ceil(math.log(self.miss_rate) / np.log(parted)).astype(np.int64)
 
     def encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        """Each vector's code, and its band of hyperplane signs in every table."""
-        projections: dict[int, tuple[Quantizer, np.ndarray]] = {}
-        for batch in batches:
-            lengths = batch["embedding"].value_lengths().to_numpy()
-            for dimension in np.unique(lengths).tolist():
-                if dimension not in projections:
-                    shape = dimension, self.tables * self.band_bits
-                    planes = np.random.default_rng(self.seed).standard_normal(shape)
-                    projections[dimension] = Quantizer(dimension, self.seed), planes
-                quantizer, planes = projections[dimension]
-                rows = batch.filter(lengths == dimension)
-                matrix, norms = _scaled(rows["embedding"])
-                codes = quantizer.encode(matrix / norms[:, None])
-                sides = (matrix @ planes > 0).reshape(-1, self.band_bits)
-                each = np.arange(len(rows) + 1)
-                bands = to_lists(each * self.tables, sides @ 2 ** np.arange(self.band_bits))
-                found = to_binary(each * codes.itemsize, codes.view(np.uint8)), bands
-                yield rows["node"], rows["space"], np.full(len(rows), dimension), *found
+        """The code of each vector's residual, and its bands of hyperplane signs."""
+        quantizers: dict[int, Quantizer] = {}
+        for rows, units in _unit_blocks(batches):
+            size, dimension = units.shape
+            if dimension not in quantizers:
+                quantizers[dimension] = Quantizer(dimension, self.seed)
+            residuals = units - rows["mean"].flatten().to_numpy().reshape(units.shape)
+            codes = quantizers[dimension].encode(residuals)
+            packed = to_binary(np.arange(size + 1) * codes.itemsize, codes.view(np.uint8))
+            bands = self.bands(units, residuals)
+            yield rows["node"], rows["space"], np.full(size, dimension), packed, bands
+
+    def bands(self, units: np.ndarray, residuals: np.ndarray) -> pa.Array:
+        """Each vector's band in the tables up to its last; null in those that it does not enter."""
+        lengths = np.linalg.norm(residuals, axis=1) / self.distance
+        core_tables = self.tables(math.acos(self.threshold))
+        counts = core_tables + self.tables(np.arcsin(1 / np.maximum(lengths, _CORE)))
+        bands = np.empty((len(units), counts.max()), np.int64)
+        random, places = np.random.default_rng(self.seed), 2 ** np.arange(self.band_bits)
+        for table, band in enumerate(bands.T):
+            planes = random.standard_normal((units.shape[1], self.band_bits))
+            band[:] = ((units if table < core_tables else residuals) @ planes > 0) @ places
+        bands[lengths >= _CORE, :core_tables] = -1
+        listed = bands[np.arange(counts.max()) < counts[:, None]]
+        return to_lists(bounds_of(counts), pa.array(listed, mask=listed < 0))
 
     def screen(self, batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Sequence]:
         """The rows that are in a pair which the codes cannot rule out."""
@@ -193,16 +244,20 @@ class _Search:
     def confirm(self, batch: pa.RecordBatch, tiles: np.ndarray) -> Iterator[Sequence]:
         """``LINK_FIELDS`` of the open pairs that reach the threshold and met nowhere earlier."""
         nodes, copies, table = (batch[name].to_numpy() for name in ("node", "copies", "table"))
-        bands = batch["bands"].flatten().to_numpy().reshape(len(batch), -1).T
-        found = [np.empty((3, 0), np.int64)]
+        starts, bands = from_lists(batch["bands"])
+        bands, found = bands.fill_null(-1).to_numpy(), [np.empty((3, 0), np.int64)]
         for left, right, pairs in self._open_pairs(batch, tiles):
-            for band in bands[: table[left[0]]]:
-                pairs &= band[left, None] != band[right]
-            if pairs.any():
-                these, their_norms = _scaled(batch["embedding"].take(left))
-                those, other_norms = _scaled(batch["embedding"].take(right))
-                cosines = these @ those.T / np.outer(their_norms, other_norms)
-                one, other = np.nonzero(pairs & (cosines >= self.threshold))
+            one, other = np.nonzero(pairs)
+            for earlier in range(table[left[0]]):
+                own, met = bands[starts[left] + earlier][one], bands[starts[right] + earlier][other]
+                apart = (own != met) | (own < 0)
+                one, other = one[apart], other[apart]
+                if not len(one):
+                    break
+            else:
+                these, those = (batch["embedding"].take(side) for side in (left, right))
+                linked = _cosines(these, those, one, other) >= self.threshold
+                one, other = one[linked], other[linked]
                 members = np.union1d(left, right)
                 ends = left[one] - members[0], right[other] - members[0]
                 found.append(link_rows(nodes[members], copies[members], *ends))
@@ -218,7 +273,7 @@ class _Search:
             left, right = (np.flatnonzero(sign * side[first:stop] >= 0) for sign in (-1, 1))
             data = codes.data[codes.bounds[first] : codes.bounds[stop]]
             records = np.frombuffer(data, types[dimension])
-            pairs = may_reach(records[left], records[right], self.threshold, self.deviations)
+            pairs = may_lie_within(records[left], records[right], self.distance, self.deviations)
             pairs &= party[first + left, None] != party[first + right]
             if not side[first]:
                 pairs = np.triu(pairs | pairs.T, 1)
@@ -226,6 +281,25 @@ class _Search:
                 yield first + left, first + right, pairs
 
 
+def _unit_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows with equally long embeddings, and those as unit vectors."""
+    for batch in batches:
+        lengths = batch["embedding"].value_lengths().to_numpy()
+        for dimension in np.unique(lengths):
+            rows = batch.filter(lengths == dimension)
+            matrix, norms = _scaled(rows["embedding"])
+            yield rows, matrix / norms[:, None]
+
+
+def _cosines(these: pa.Array, those: pa.Array, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """The exact cosine of each pair ``these[one], those[other]``, and of no other."""
+    (left, left_norms), (right, right_norms) = _scaled(these), _scaled(those)
+    step = max(1, _VALUES_AT_ONCE // left.shape[1])
+    parts = (slice(first, first + step) for first in range(0, len(one), step))
+    dots = [np.einsum("ij,ij->i", left[one[part]], right[other[part]]) for part in parts]
+    return np.concatenate(dots) / (left_norms[one] * right_norms[other])
+
+
 def _scaled(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Equally long vectors and their norms, scaled by powers of two so that nothing overflows."""
     matrix = from_lists(column)[1].cast(pa.float64()).to_numpy().reshape(len(column), -1)

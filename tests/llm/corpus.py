@@ -20,7 +20,7 @@ LABELS = "doc_id BIGINT, label INT"
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
     "score count content owner found findings spans row node label key id piece pieces shingles "
-    "offset sequence_id n_words draw a.b"
+    "offset sequence_id n_words draw copies crowd component_id mean space suspect a.b"
 ).split()
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 
 from knotwork.llm import sql
-from knotwork.llm.embedding_dedup import near_duplicate_vectors
+from knotwork.llm.embedding_dedup import _Search, near_duplicate_vectors
 from knotwork.llm.queries import embedding_duplicates
 from tests.llm.corpus import grouped, with_clashes
-from tests.support import assert_matches_sql, assert_same_rows, frame, rows
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, rows
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>, label INT"
 
@@ -52,6 +54,31 @@ def test_two_tight_crowds_that_link_and_their_fringe(spark):
     assert [links for _, links, _ in rows(found)] == n_links.tolist()
 
 
+def test_the_query_finds_the_links_of_vectors_that_share_a_direction(spark, tmp_path):
+    chance = np.random.default_rng(2)
+    origins = 1 + chance.uniform(0.1, 0.7, (1_000, 1)) * chance.normal(size=(1_000, 64))
+    points = np.vstack((origins, origins + 0.21 * chance.normal(size=origins.shape)))
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    n_links = (units @ units.T >= 0.98).sum(axis=1) - 1
+
+    records = [(n, point, 0) for n, point in enumerate(points.tolist())]
+    pq.write_table(arrow_table(records, VECTORS), tmp_path / "embeddings.parquet")
+    vec_id, found, component, kept = np.transpose(rows(embedding_duplicates(spark, str(tmp_path))))
+    assert (found <= n_links).all() and found.sum() >= 0.999 * n_links.sum() > 1_000
+    assert np.mean(found == n_links) >= 0.998 and (kept == (vec_id == component)).all()
+
+
+def test_a_shared_direction_does_not_make_the_candidates_quadratic():
+    def candidates(size: int) -> int:
+        points = 1 + 0.5 * np.random.default_rng(3).normal(size=(size, 64))
+        units = points / np.linalg.norm(points, axis=1, keepdims=True)
+        bands = _Search.sized(size, 0.98, 1e-4, 5, 0).bands(units, units - units.mean(axis=0))
+        buckets = Counter(entry for own in bands.to_pylist() for entry in enumerate(own))
+        return sum(math.comb(n, 2) for (_, band), n in buckets.items() if band is not None)
+
+    assert candidates(64_000) < 8**1.5 * candidates(8_000)
+
+
 def test_odd_rows(spark):
     alone = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2
     records = [(n, vector, 1) for n, vector in enumerate(alone, 10)]
