@@ -1,9 +1,10 @@
 """Toxicity by multiple-instance learning: documents carry the labels, sentences get the blame.
 
-A sentence offends with a probability given by a logistic model of its words and word stems. A
-document is toxic if any sentence offends, or through a small leak that stands for causes the model
-cannot see (noisy-or; Viola, Platt and Zhang, "Multiple Instance Boosting", 2005). Weights are
-sparse and never negative, so no amount of harmless text can hide an insult.
+A sentence offends with a probability given by a logistic model of its words, word stems and pairs
+of neighbouring words. A document is toxic if any sentence offends, or through a small leak that
+stands for causes the model cannot see (noisy-or; Viola, Platt and Zhang, "Multiple Instance
+Boosting", 2005). Weights are sparse and never negative, so no amount of harmless text can hide an
+insult.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from knotwork.llm.arrays import (
 )
 from knotwork.llm.tasks import checkpoint, map_batches, map_texts, text_blocks
 from knotwork.llm.text import ALPHANUMERIC, Texts, span_lists
+from knotwork.runtime import Snapshot
 
 _ENDS_SENTENCE = bytes(byte in b".!?\n" for byte in range(256))
 _STEM_BYTES = range(4, 9)
@@ -35,12 +37,17 @@ _STEM_BYTES = range(4, 9)
 _INNOCENT = -18.0
 # Before its documents are seen, about one term in a thousand is expected to offend.
 _ACCIDENT_LOG_ODDS = 7.0
+# There are far more pairs of words than words, and so more accidents among them.
+_PAIR_LOG_ODDS = 7.0
 _SCORE_FIELDS = "score double, offending array<struct<start: bigint, end: bigint, score: double>>"
 
 
 @dataclass(frozen=True)
 class Sentences:
-    """A block's sentences as byte spans, and every ``term`` with the ``sentence`` it stands in."""
+    """A block's sentences as byte spans, and every ``term`` with the ``sentence`` it stands in.
+
+    A term is a fingerprint whose lowest bit tells whether it is a pair of words.
+    """
 
     starts: np.ndarray
     ends: np.ndarray
@@ -60,6 +67,10 @@ class Sentences:
             longer = np.flatnonzero(words.ends - words.starts > size)
             terms.append(mix(heads[longer] & np.uint64(2 ** (8 * size) - 1)))
             places.append(sentence[longer])
+        second = np.flatnonzero(sentence[1:] == sentence[:-1]) + 1
+        pairs = mix(words.hashes[second - 1]) + words.hashes[second]
+        terms = [*(single & ~np.uint64(1) for single in terms), pairs | np.uint64(1)]
+        places.append(sentence[second])
         spans = words.starts[cuts[:-1]], words.ends[cuts[1:] - 1]
         doc = owners(np.searchsorted(cuts, words.bounds))
         return cls(*spans, doc, np.concatenate(terms).view(np.int64), np.concatenate(places))
@@ -84,26 +95,26 @@ def fit_toxicity(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 50_000,
-    max_cues: int = 2_048,
+    max_weights: int = 2_000_000,
     max_occurrences: int = 1_000_000,
     sparsity: float = 0.5,
 ) -> ToxicityModel:
     """Learn from ``docs`` (``doc_id, text``) that ``labels`` (``doc_id, label``) marks 0 or 1.
 
-    The fit uses a sample, chosen by hash, of at most ``max_examples`` labels. Spark narrows their
-    terms down to the ``max_cues`` most telling ones. If these occur more than ``max_occurrences``
-    times, the sample is thinned to about that, in whole documents, before the weights are fitted.
-    Other labels and null ids are ignored, and near copies of a text mostly count once. Without
-    examples of label 1, nothing is toxic.
+    The fit uses a sample, chosen by hash, of at most ``max_examples`` labels. Every term that
+    stands mostly in its toxic documents gets a weight; the sample is halved while there are more
+    than ``max_weights`` of them. If they occur more than ``max_occurrences`` times, it is thinned
+    to about that, in whole documents, before the weights are fitted. Other labels and null ids are
+    ignored, and near copies of a text mostly count once. Without examples of label 1, nothing is
+    toxic.
     """
     marks = labels.where("label IN (0, 1)").selectExpr("doc_id", "int(label) AS label").distinct()
     sample = marks.orderBy(F.xxhash64("doc_id"), "label").limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     families = map_texts(labelled, _family, "family bigint", keep=["label", "text"])
     texts = families.groupBy("label", "family").agg(F.min("text").alias("text"))
-    examples = checkpoint(texts, toxic=F.count_if(F.col("label") == 1))
-    counts = examples.rows, examples.metrics["toxic"]
-    cues, doubts = _telling_terms(examples.frame, *counts, max_cues)
+    drawn = texts.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
+    examples, cues, doubts = _examples_and_cues(drawn, max_weights)
     bags = _bags(examples.frame, cues, max_occurrences)
     examples.release()
     weights, leak_log_odds = _maximise_likelihood(bags, sparsity * doubts)
@@ -143,14 +154,28 @@ def _family(texts: Texts) -> Sequence:
     return [keys.view(np.int64)]
 
 
-def _telling_terms(
-    examples: DataFrame, total: int, toxic: int, limit: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The terms whose documents are most clearly toxic, and how likely each is a mere accident.
+def _examples_and_cues(drawn: DataFrame, limit: int) -> tuple[Snapshot, np.ndarray, np.ndarray]:
+    """Examples with at most ``limit`` telling terms, all of those, and how doubtful each one is.
 
-    Only that doubt is penalised in the fit. Otherwise an insult that always comes with others would
-    be explained away.
+    Only the chance of a mere accident is penalised in the fit. Otherwise an insult that always
+    comes with others would be explained away.
     """
+    toxic, share = F.count_if(F.col("label") == 1), 1.0
+    examples = checkpoint(drawn, toxic=toxic)
+    while (telling := checkpoint(_telling_terms(examples))).rows > limit:
+        share, larger = share / 2, examples
+        examples = checkpoint(larger.frame.where(F.col("draw") < share), toxic=toxic)
+        larger.release()
+        telling.release()
+    terms, evidence = (part.to_numpy() for part in telling.frame.toArrow().sort_by("term").columns)
+    telling.release()
+    # Passages that examples share make for ever larger accidents as the sample grows.
+    bar = max(_ACCIDENT_LOG_ODDS, 0.4 * examples.metrics["toxic"] ** 0.5)
+    return examples, terms, _sigmoid(bar + _PAIR_LOG_ODDS * (terms & 1) - evidence)
+
+
+def _telling_terms(examples: Snapshot) -> DataFrame:
+    """``term, evidence`` for the terms whose documents are mostly toxic."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for rows, texts in text_blocks(batches):
@@ -161,16 +186,13 @@ def _telling_terms(
             marked = term[rows["label"].to_numpy()[doc] == 1]
             yield terms, np.bincount(term), np.bincount(marked, minlength=len(terms))
 
-    counts = map_batches(examples, count, "term bigint, docs bigint, toxic bigint").groupBy("term")
-    totals = counts.agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
-    chance, share = (toxic + 1) / (total + 2), F.col("toxic") / (F.col("docs") + 1e-6)
+    counts = map_batches(examples.frame, count, "term bigint, docs bigint, toxic bigint")
+    totals = counts.groupBy("term").agg(F.sum("docs").alias("docs"), F.sum("toxic").alias("toxic"))
+    chance = (examples.metrics["toxic"] + 1) / (examples.rows + 2)
+    share = F.col("toxic") / (F.col("docs") + 1e-6)
     divergence = share * F.log(share / chance) + (1 - share) * F.log((1 - share) / (1 - chance))
     telling = totals.where((F.col("toxic") > 1) & (share > (1 + chance) / 2))
-    weighed = telling.select("term", (F.col("docs") * divergence).alias("evidence"))
-    best = weighed.orderBy(F.desc("evidence"), "term").limit(limit).toArrow()
-    # Passages that examples share make for ever larger accidents as the sample grows.
-    bar = max(_ACCIDENT_LOG_ODDS, 0.4 * toxic**0.5)
-    return best["term"].to_numpy(), _sigmoid(bar - best["evidence"].to_numpy())
+    return telling.select("term", (F.col("docs") * divergence).alias("evidence"))
 
 
 def _bags(examples: DataFrame, cues: np.ndarray, max_occurrences: int) -> pa.Table:
@@ -182,11 +204,10 @@ def _bags(examples: DataFrame, cues: np.ndarray, max_occurrences: int) -> pa.Tab
         bounds = np.searchsorted(found.doc[sentence], np.arange(len(texts) + 1))
         return to_lists(bounds, sentence), to_lists(bounds, cue)
 
-    drawn = examples.withColumn("draw", F.xxhash64("text") / 2.0**64 + 0.5)
     fields = "sentence array<bigint>, cue array<bigint>"
-    reduced = map_texts(drawn, reduce, fields, ["label", "draw"])
-    bags = checkpoint(reduced, size=F.sum(F.size("cue")))
-    share = max_occurrences / (bags.metrics["size"] or 1)
+    reduced = map_texts(examples, reduce, fields, ["label", "draw"])
+    bags = checkpoint(reduced, size=F.sum(F.size("cue")), drawn=F.max("draw"))
+    share = (bags.metrics["drawn"] or 1) * max_occurrences / (bags.metrics["size"] or 1)
     table = bags.frame.where(F.col("draw") <= share).toArrow()
     bags.release()
     return table.sort_by([("draw", "ascending"), ("label", "ascending")])

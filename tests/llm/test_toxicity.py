@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import math
+import random
+import re
+
+import pyarrow as pa
 import pytest
 
 from knotwork.llm.queries import toxicity_scores
-from knotwork.llm.toxicity import fit_toxicity, score_toxicity
+from knotwork.llm.text import Texts
+from knotwork.llm.toxicity import Sentences, fit_toxicity, score_toxicity
 from tests.llm.corpus import LABELS, documents, odd_rows, prose, table
 from tests.support import frame, rows
 
@@ -54,6 +60,40 @@ def test_sentences_combine_by_noisy_or(spark, model):
     assert both / leak == pytest.approx(one / leak * other / leak)
 
 
+def test_scores_match_adding_up_one_sentence_at_a_time(spark, model):
+    weight = dict(zip(model.cues.tolist(), model.weights))
+
+    def score(text: str) -> float:
+        harmless = 1 / (1 + math.exp(model.leak_log_odds))
+        for sentence in re.split(r"[.!?\n]", text):
+            if terms := set(Sentences.of(Texts.of(pa.array([sentence]))).term.tolist()):
+                harmless /= 1 + math.exp(sum(weight.get(term, 0) for term in terms) - 18)
+        return 1 - harmless
+
+    docs = training_data(spark)[0].where("doc_id BETWEEN 0 AND 60")
+    expected = [score(text) for _, text in rows(docs.select("doc_id", "text"))]
+    assert [found for _, found, _ in rows(score_toxicity(docs, model))] == pytest.approx(expected)
+
+
+def test_a_threat_of_two_harmless_words_is_learnt(spark):
+    # A threat that is made up for the test, and harmless uses of its words.
+    phrases = ["frazzle thee", "thee frazzle", "frazzle it", "with thee", "frazzle for thee"]
+    docs = documents(spark, [(n, f"{prose(n, 30)}. {phrases[n % 5]}.") for n in range(300)])
+    model = fit_toxicity(docs, frame(spark, [(n, int(n % 5 == 0)) for n in range(200)], LABELS))
+    unseen = rows(score_toxicity(docs.where("doc_id >= 200"), model))
+    assert [doc for doc, score, _ in unseen if score >= 0.7] == list(range(200, 300, 5))
+
+
+def test_thousands_of_insults_are_all_learnt(spark):
+    insults, chance = [f"q{n:03x}" for n in range(2_500)], random.Random(0)
+    texts = [". ".join(chance.sample(insults[n % 50 :: 50], 50)) for n in range(800)]
+    texts += [""] * 3_200
+    docs = documents(spark, [(n, f"{prose(n, 200)}. {text}") for n, text in enumerate(texts)])
+    model = fit_toxicity(docs, frame(spark, [(n, int(n < 800)) for n in range(4_000)], LABELS))
+    found = rows(score_toxicity(documents(spark, enumerate(insults)), model))
+    assert all(score > 0.7 for _, score, _ in found)
+
+
 def test_odd_rows_are_harmless(spark, model):
     found = rows(score_toxicity(documents(spark, odd_rows()), model, keep=["doc_id", "score"]))
     assert len(found) == len(odd_rows())
