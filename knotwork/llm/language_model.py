@@ -1,10 +1,10 @@
 """Scoring documents with a hashed maximum-entropy language model that is trained on the corpus.
 
 Tokens are the words between ASCII white space, with A-Z lower-cased, and one end per text. They are
-told apart by 64-bit fingerprints. Every token is counted. The most frequent ones are predicted from
-their context (see ``maxent``); the others share one leaf and divide its probability by their
-add-one counts, which stay in a table. So the model has a fixed size, and no frequent word is ever
-a join key.
+told apart by 64-bit fingerprints. Every token is counted and predicted from its context (see
+``maxent``). A frequent one has a leaf of its own. The others are hashed into classes, and divide
+their class's probability by their add-one counts, which stay in a table. So the model has a fixed
+size, and no frequent word is ever a join key.
 """
 
 from __future__ import annotations
@@ -50,6 +50,7 @@ def fit_language_model(
     steps: int = 4,
     rate: float = 0.6,
     damping: float = 4.0,
+    rare_classes: int = 2**15,
 ) -> LanguageModel:
     """Count the tokens of every ``text`` and train on all of them once, in ``steps`` mini-batches.
 
@@ -64,8 +65,8 @@ def fit_language_model(
     counts = checkpoint(totals, tokens=F.sum("count"))
     train_tokens = counts.metrics["tokens"] or 0
     frequent = _most_frequent(counts.frame, frequent_tokens)
-    masses = frequent["count"].to_numpy() + 1
-    masses = np.append(masses, train_tokens + counts.rows + 1 - masses.sum())
+    n_classes = max(1, min(rare_classes, counts.rows - len(frequent)))
+    masses = _leaf_masses(counts.frame, frequent, n_classes)
     classes = Classes.of(frequent["token"].to_numpy(), masses)
 
     weights = np.zeros((len(FEATURES), 2**hash_bits, FAN_OUT), np.float32)
@@ -96,11 +97,12 @@ def score_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         predictor, log_masses = shared.value
         tokens = Tokens.of(texts)
         leaves = predictor.classes.leaves(tokens.keys)
-        rare = np.flatnonzero(leaves == predictor.classes.rare)
+        is_rare, masses = leaves >= predictor.classes.rare, log_masses[leaves]
+        rare = np.flatnonzero(is_rare)
         return (
             np.diff(tokens.bounds),
-            tokens.totals(log_masses[leaves]),
-            tokens.totals(predictor.log10_probabilities(tokens, leaves)),
+            tokens.totals(masses * ~is_rare),
+            tokens.totals(predictor.log10_probabilities(tokens, leaves) - masses * is_rare),
             to_lists(np.searchsorted(rare, tokens.bounds), tokens.keys[rare]),
         )
 
@@ -112,14 +114,14 @@ def score_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
         F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_mass")
     )
     sized, n_rare = rows.withColumn("n_rare", F.size("rare")), F.col("n_rare")
-    within_leaf = F.coalesce("rare_mass", F.lit(0.0)) - n_rare * math.log10(model.leaf_masses[-1])
+    rare_mass = F.coalesce("rare_mass", F.lit(0.0))
     all_mass = math.log10(model.train_tokens + model.distinct_tokens + 1)
     return sized.join(rare_totals, "row", "left").select(
         "doc_id",
         "n_tokens",
         (F.col("n_tokens") - n_rare + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
-        (F.col("log_mass") - F.col("n_tokens") * all_mass + within_leaf).alias("base_score"),
-        (F.col("leaf_score") + within_leaf).alias("score"),
+        (F.col("log_mass") - F.col("n_tokens") * all_mass + rare_mass).alias("base_score"),
+        (F.col("leaf_score") + rare_mass).alias("score"),
     )
 
 
@@ -139,6 +141,17 @@ def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return counts.where(band > beyond).toArrow().sort_by("token")
 
 
+def _leaf_masses(counts: DataFrame, frequent: pa.Table, n_classes: int) -> np.ndarray:
+    """Add-one counts of the ``frequent`` tokens, then of each class, plus one for the unseen."""
+    tokens, own = frequent["token"].to_numpy(), frequent["count"].to_numpy() + 1
+    by_class = counts.groupBy(F.pmod("token", F.lit(n_classes))).agg(F.sum(F.col("count") + 1))
+    numbers, totals = (column.to_numpy() for column in by_class.toArrow().columns)
+    shared = np.ones(n_classes, np.int64)
+    shared[numbers] += totals
+    np.subtract.at(shared, tokens % n_classes, own)
+    return np.append(own, shared)
+
+
 def _tally(texts: DataFrame, model: Broadcast, shape: tuple[int, ...]) -> np.ndarray:
     """The observed and the expected count of every weight's feature in ``texts``."""
 

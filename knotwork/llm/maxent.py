@@ -58,7 +58,7 @@ class Tokens:
 
 @dataclass(frozen=True)
 class Classes:
-    """A Huffman tree whose leaves are the frequent ``tokens`` and, last, all other tokens.
+    """A Huffman tree whose leaves are the frequent ``tokens``, then hashed classes of the rest.
 
     Each node is choice ``choice`` of class ``parent``. Class ``c`` is node ``leaves + c``, and the
     last one is the root. Frequent tokens are close to it and need few softmaxes.
@@ -85,13 +85,19 @@ class Classes:
 
     @property
     def rare(self) -> int:
-        """The leaf that all other tokens share."""
+        """The first of the leaves that the other tokens share."""
         return len(self.tokens)
 
+    @property
+    def n_leaves(self) -> int:
+        return len(self.parent) - len(self.shares)
+
     def leaves(self, keys: np.ndarray) -> np.ndarray:
         """The leaf of every token."""
         found = self.tokens.get_indexer(keys)
-        return np.where(found < 0, self.rare, found)
+        others = np.flatnonzero(found < 0)
+        found[others] = self.rare + keys[others] % (self.n_leaves - self.rare)
+        return found
 
 
 @dataclass(frozen=True)
@@ -131,7 +137,7 @@ class Predictor:
                     odds *= table.take(row, axis=0)
                 yield Softmaxes(at, rows, classes.choice.take(nodes), odds, odds @ _ONES)
                 below = np.flatnonzero(parent < root)
-                at, nodes = at.take(below), parent.take(below) + classes.rare + 1
+                at, nodes = at.take(below), parent.take(below) + classes.n_leaves
 
     def log10_probabilities(self, tokens: Tokens, leaves: np.ndarray) -> np.ndarray:
         """For every token, the probability of its leaf given the tokens before it."""

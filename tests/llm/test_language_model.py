@@ -6,10 +6,15 @@ import math
 import zlib
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from knotwork.llm.arrays import mix
 from knotwork.llm.language_model import fit_language_model, score_language
+from knotwork.llm.maxent import Tokens
 from knotwork.llm.queries import language_scores
+from knotwork.llm.text import Texts
 from tests.llm.corpus import documents, odd_rows, prose, spaced_words, table
 from tests.support import assert_same_rows, rows
 
@@ -56,6 +61,31 @@ def test_word_order_matters_and_partitioning_does_not(spark):
     assert spread == pytest.approx(gathered, rel=1e-4)
 
 
+def plain_score(model, counts: dict[int, int], text: str) -> float:
+    """The log10 probability of ``text``, one token and one softmax at a time."""
+    tokens, classes, total = Tokens.of(Texts.of(pa.array([text]))), model.classes, 0.0
+    for key, node, contexts in zip(tokens.keys, classes.leaves(tokens.keys), tokens.contexts().T):
+        chance = (counts.get(key, 0) + 1) / model.leaf_masses[node]
+        while (parent := classes.parent[node]) >= 0:
+            salt = int(mix(np.array([parent + 1], np.uint64))[0])
+            logits = sum(w[(int(c) ^ salt) % len(w)] for w, c in zip(model.weights, contexts))
+            odds = classes.shares[parent] * np.exp(logits)
+            chance *= float(odds[classes.choice[node]] / odds.sum())
+            node = len(model.leaf_masses) + parent
+        total += math.log10(chance)
+    return total
+
+
+def test_rare_tokens_follow_their_context_and_scores_match_plain_softmaxes(spark):
+    training = [(n, f"lock{n % 50} key{n % 50}") for n in range(1_000)]
+    model = fit_language_model(documents(spark, training), **SMALL | {"frequent_tokens": 5})
+    probes = [f"lock{n} key{(n + shift) % 50}" for shift in (0, 1) for n in range(50)] + ["new", ""]
+    scores = [row[4] for row in rows(score_language(documents(spark, enumerate(probes)), model))]
+    assert np.mean(scores[:50]) > np.mean(scores[50:100]) + 0.5
+    counts = dict(rows(model.counts))
+    assert scores == pytest.approx([plain_score(model, counts, text) for text in probes], rel=1e-4)
+
+
 def test_no_documents(spark):
     model = fit_language_model(documents(spark, []), **SMALL)
     assert rows(score_language(documents(spark, []), model)) == []
