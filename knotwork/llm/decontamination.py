@@ -132,7 +132,7 @@ def _scan(
 
 
 def _hits(docs: DataFrame, items: Snapshot, parts: Sequence[DataFrame], window: int) -> DataFrame:
-    """The digest of each text that ``parts`` of the items hit, and its findings, not yet counted."""
+    """The digest of each text that ``parts`` of the items hit, and its uncounted findings."""
     sieved = suspect_texts(docs, items.frame, window, cells=items.metrics["size"])
     suspects, found = checkpoint(distinct_texts(sieved)), []
     blank = suspects.frame.withColumn("found", F.expr(_NOTHING))

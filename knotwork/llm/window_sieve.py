@@ -2,7 +2,7 @@
 
 All bits of a window lie in one 64-bit cell (Putze, Sanders and Singler, "Cache-, Hash- and
 Space-Efficient Bloom Filters", 2007), so Spark builds the filter by a bitwise aggregation. Its size
-is bounded. An overfull filter lets more clean texts through, but never holds back one with a window.
+is bounded. An overfull filter lets more clean texts through, but never clears one with a window.
 """
 
 from __future__ import annotations
