@@ -27,8 +27,8 @@ REPEAT_BYTES = 200
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the quality classifier on the labelled documents, and drop those that it rejects.
 
-    A null text is judged like an empty one, and repeated rows share their decision. Unless the labels
-    hold both classes, all documents stay.
+    A null text is judged like an empty one, and repeated rows share their decision. Unless the
+    labels hold both classes, all documents stay.
     """
     return keep_good(docs, fit_quality(docs, training_labels(spark, sf_dir, "quality")))
 
