@@ -2,12 +2,15 @@
 
 Both results are exact, so the work grows with the number of connected ordered pairs: little for
 flow lines, much for a graph with a giant cycle. Small components are searched side by side inside
-tasks, and large ones by joins that write each hop's new pairs once.
+tasks. Large ones are searched by joins that write each hop's new pairs once, for a batch of origins
+at a time, so that scratch space does not grow with the number of pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextvars import copy_context
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -19,12 +22,15 @@ from knotwork.algorithms.components import Pieces, split_by_component
 from knotwork.operators.frames import type_of, union_all
 from knotwork.operators.groups import lookup
 from knotwork.operators.projection import simple_edges
-from knotwork.runtime import materialize, snapshot
+from knotwork.runtime import Snapshot, materialize, snapshot, snapshot_scope, task_edges
 
 # A component with many nodes is copied to several tasks, which search from this many each.
 _ORIGINS_PER_SLICE = 1_000
 # Searches times arcs that a task explores at once.
 _ARCS_PER_SWEEP = 8_000_000
+# A batch of searches by joins aims to store this many task budgets of pairs.
+_BUDGETS_PER_BATCH = 1_000
+_BATCH_GROWTH = 16
 
 
 def downstream_reach(edges: DataFrame) -> DataFrame:
@@ -35,12 +41,7 @@ def downstream_reach(edges: DataFrame) -> DataFrame:
     """
     pieces = split_by_component(simple_edges(edges))
     found = _search_small(pieces, _reach_in_block, "direct BIGINT, reached BIGINT, max_hops INT")
-    if pieces.large is None:
-        return found
-    layers = enumerate(_layers(pieces.large), start=1)
-    pairs = union_all(layer.withColumn("hops", F.lit(hops)) for hops, layer in layers)
-    totals = pairs.groupBy("origin").agg(F.expr("count_if(hops = 1)"), F.count("*"), F.max("hops"))
-    return found.unionByName(totals.toDF(*found.columns))
+    return union_all([found, *_search_large(pieces, _reach_in_layers)])
 
 
 def betweenness(edges: DataFrame) -> DataFrame:
@@ -52,28 +53,63 @@ def betweenness(edges: DataFrame) -> DataFrame:
     """
     pieces = split_by_component(simple_edges(edges))
     shares = [_search_small(pieces, _betweenness_in_block, "through DOUBLE")]
-    layers = [] if pieces.large is None else _layers(pieces.large)
-    beyond = layers.pop().selectExpr("*", "0D AS through") if layers else None
-    for layer in reversed(layers):
-        owed = beyond.selectExpr("origin", "id AS dst", "(1 + through) / paths AS owed")
-        due = lookup(owed, pieces.large, "dst").groupBy("origin", F.col("src").alias("id"))
-        paid = layer.join(due.agg(F.expr("sum(owed) AS owed")), ["origin", "id"], "left")
-        beyond = materialize(paid.withColumn("through", F.expr("paths * coalesce(owed, 0)")))
-        shares.append(beyond.select("id", "through"))
+    shares += _search_large(pieces, partial(_betweenness_in_layers, pieces.large))
     totals = union_all(shares).where("through > 0").groupBy("id")
     return totals.agg(F.expr("sum(through) AS betweenness"))
 
 
-def _layers(arcs: DataFrame) -> list[DataFrame]:
+def _search_large(
+    pieces: Pieces, summarize: Callable[[list[DataFrame]], DataFrame]
+) -> list[DataFrame]:
+    """For each batch of origins, what ``summarize`` makes of its layers, which are then removed.
+
+    The first batch would fit even if every origin reached every node. Each later one is sized by
+    the pairs that the one before it stored.
+    """
+    if (arcs := pieces.large) is None:
+        return []
+    spark, size, lasting = arcs.sparkSession, arcs.count(), copy_context()
+    budget, draw = _BUDGETS_PER_BATCH * task_edges(spark), F.xxhash64("src") / 2.0**64 + 0.5
+    done, share, summaries = 0.0, budget / size**2, []
+    while done <= 1:
+        share = max(share, 1 / size)
+        with snapshot_scope(spark):
+            if layers := _layers(arcs.where((draw >= done) & (draw < done + share)), arcs):
+                summary = summarize([layer.frame for layer in layers])
+                summaries.append(lasting.run(materialize, summary))
+        done += share
+        share *= min(_BATCH_GROWTH, budget / max(sum(layer.rows for layer in layers), 1))
+    return summaries
+
+
+def _reach_in_layers(layers: list[DataFrame]) -> DataFrame:
+    pairs = union_all(layer.withColumn("hops", F.lit(hops)) for hops, layer in enumerate(layers, 1))
+    totals = pairs.groupBy("origin").agg(F.expr("count_if(hops = 1)"), F.count("*"), F.max("hops"))
+    return totals.toDF("id", "direct", "reached", "max_hops")
+
+
+def _betweenness_in_layers(arcs: DataFrame, layers: list[DataFrame]) -> DataFrame:
+    shares = [layers[-1].selectExpr("*", "0D AS through")]
+    for layer in reversed(layers[:-1]):
+        owed = shares[-1].selectExpr("origin", "id AS dst", "(1 + through) / paths AS owed")
+        due = lookup(owed, arcs, "dst").groupBy("origin", F.col("src").alias("id"))
+        paid = layer.join(due.agg(F.expr("sum(owed) AS owed")), ["origin", "id"], "left")
+        shares.append(materialize(paid.withColumn("through", F.expr("paths * coalesce(owed, 0)"))))
+    return union_all(shares).groupBy("id").agg(F.expr("sum(through) AS through"))
+
+
+def _layers(first_hops: DataFrame, arcs: DataFrame) -> list[Snapshot]:
     """For 1, 2, ... hops: the ``origin, id`` pairs that far apart, and their shortest ``paths``."""
-    frontier, layers = snapshot(arcs.selectExpr("src AS origin", "dst AS id", "1D AS paths")), []
+    frontier = snapshot(first_hops.selectExpr("src AS origin", "dst AS id", "1D AS paths"))
+    layers = []
     while frontier.rows:
-        layers.append(frontier.frame)
+        layers.append(frontier)
         steps = lookup(frontier.frame.withColumnRenamed("id", "src"), arcs, "src")
         ends = steps.where("dst != origin").groupBy("origin", F.col("dst").alias("id"))
         offers = snapshot(ends.agg(F.expr("sum(paths) AS paths")))
         # Narrowed to the offers first, the earlier layers are scanned but need not be shuffled.
-        seen = union_all(layers).join(offers.frame, ["origin", "id"], "left_semi")
+        earlier = union_all(layer.frame for layer in layers)
+        seen = earlier.join(offers.frame, ["origin", "id"], "left_semi")
         frontier = snapshot(offers.frame.join(seen, ["origin", "id"], "left_anti"))
         offers.release()
     return layers
