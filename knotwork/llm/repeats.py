@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from knotwork.llm.anchors import CHUNK_BYTES, PIECE_FIELDS, PieceCutter, anchor_bytes
 from knotwork.llm.arrays import bounds_of, from_lists, owners
@@ -35,7 +37,7 @@ from knotwork.operators.groups import lookup
 from knotwork.runtime import Snapshot
 
 BUCKET_LIMIT = 256
-_OCCURRENCES = "owner binary, start bigint, key bigint, lead bigint, piece binary"
+_OCCURRENCES = "owner binary, window int, start bigint, key bigint, lead bigint, piece binary"
 
 
 def find_repeats(
@@ -102,57 +104,82 @@ def _with_spans(docs: DataFrame, by_text: DataFrame) -> tuple:
 def _spans_by_text(docs: DataFrame, windows: Sequence[int], bucket_limit: int) -> DataFrame:
     """The ``owner`` digest of each text with repeats, and per window its overlapping spans or null.
 
-    Texts are cut for one length of window at a time. All pieces are then sorted in the same steps.
+    All lengths of window share every step, so a further one adds no scan or shuffle of the texts.
     """
     if not all(1 < window <= CHUNK_BYTES for window in windows):
         raise ValueError(f"A repeat must be 2 to {CHUNK_BYTES} bytes long")
-    keyed, outlines, shared = docs.select(digest("text").alias("owner"), "text"), [], []
-    for window in set(windows):
-        cut = map_texts(keyed, PieceCutter(window), PIECE_FIELDS, ["owner"], limit=CHUNK_BYTES)
-        sized = {"window": F.lit(window)}
-        outlines.append(checkpoint(cut.where("size(pieces) > 0").withColumns(sized)))
-        shared.append(checkpoint(_shared_pieces(docs, outlines[-1].frame).withColumns(sized)))
+    outlines = checkpoint(_outlines(docs, sorted(set(windows))))
+    evident = checkpoint(_evident_spans(outlines.frame))
+    wanted = checkpoint(_shared_pieces(outlines.frame))
+    outlines.release()
+    shared = checkpoint(_occurrences(docs, wanted.frame))
+    wanted.release()
     matched = _repeated_spans(shared, max(windows), bucket_limit, parts=1)
 
-    outline, text = union_all(held.frame for held in outlines), ("owner", "window")
-    ends = outline.selectExpr(*text, "0L AS start", "element_at(pieces.end, -1) AS end")
-    copied = ends.groupBy(*ends.columns).count().where("count > 1").drop("count")
-    periodic = outline.selectExpr(*text, "inline(periodic)")
-    spans = union_all([matched.frame, copied, periodic]).groupBy("owner")
+    spans = union_all([matched.frame, evident.frame]).groupBy("owner")
     lists = (f"collect_set(if(window = {window}, struct(start, end), NULL))" for window in windows)
     columns = (F.expr(f"if(size({x}) > 0, {x}, NULL) AS spans_{n}") for n, x in enumerate(lists))
     by_text = checkpoint(spans.agg(*columns))
-    for held in (*outlines, matched):
-        held.release()
+    evident.release()
+    matched.release()
     return by_text.frame
 
 
-def _shared_pieces(docs: DataFrame, outline: DataFrame) -> DataFrame:
-    """The ``_OCCURRENCES`` of pieces whose anchor is at two places or more, copies aside."""
-    pieces = outline.selectExpr("owner", "inline(pieces)")
+def _outlines(docs: DataFrame, windows: Sequence[int]) -> DataFrame:
+    """``owner, window`` and the ``PIECE_FIELDS`` of every text that is as long as the window."""
+    cutters = [PieceCutter(window) for window in windows]
+    schema = to_arrow_schema(StructType.fromDDL(PIECE_FIELDS))
+
+    def cut(texts: Texts) -> Iterator[pa.Array]:
+        for cutter in cutters:
+            yield pa.record_batch(list(cutter(texts)), schema=schema).to_struct_array()
+
+    fields = ", ".join(f"cut_{window} struct<{PIECE_FIELDS}>" for window in windows)
+    keyed = docs.select(digest("text").alias("owner"), "text")
+    cuts = map_texts(keyed, cut, fields, ["owner"], limit=CHUNK_BYTES)
+    listed = ", ".join(f"{window}, cut_{window}" for window in windows)
+    stacked = cuts.selectExpr("owner", f"stack({len(windows)}, {listed}) AS (window, cut)")
+    return stacked.select("owner", "window", "cut.*").where("size(pieces) > 0")
+
+
+def _evident_spans(outlines: DataFrame) -> DataFrame:
+    """``owner, window, start, end`` of the repeats that need no sorting: copies and loops."""
+    text = "owner", "window"
+    ends = outlines.selectExpr(*text, "0L AS start", "element_at(pieces.end, -1) AS end")
+    copied = ends.groupBy(*ends.columns).count().where("count > 1").drop("count")
+    return union_all([copied, outlines.selectExpr(*text, "inline(periodic)")])
+
+
+def _shared_pieces(outlines: DataFrame) -> DataFrame:
+    """Per ``content``, the ``pieces`` whose anchor is at two places or more, copies aside."""
+    pieces, anchor = outlines.selectExpr("owner", "window", "inline(pieces)"), ["window", "key"]
     place = F.xxhash64("owner", "start")
-    spread = pieces.groupBy("key").agg((F.min(place) != F.max(place)).alias("shared"))
-    shared = lookup(pieces, spread.where("shared").select("key"), "key", "left_semi")
-    listed = F.collect_set(F.struct("start", "end", "lead", "key")).alias("pieces")
-    wanted = shared.groupBy(F.col("owner").alias("content")).agg(listed)
+    spread = pieces.groupBy(anchor).agg((F.min(place) != F.max(place)).alias("shared"))
+    shared = lookup(pieces, spread.where("shared").select(anchor), anchor, "left_semi")
+    listed = F.collect_set(F.struct("start", "end", "lead", *anchor)).alias("pieces")
+    return shared.groupBy(F.col("owner").alias("content")).agg(listed)
+
+
+def _occurrences(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The ``_OCCURRENCES`` of the ``wanted`` pieces, cut from one copy of each text."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         for rows, texts in text_blocks(batches):
             bounds, pieces = from_lists(rows["pieces"])
             spans = zip(*(ends.tolist() for ends in block_spans(texts.bounds, rows["pieces"])))
-            about = map(pieces.field, ("start", "key", "lead"))
+            about = map(pieces.field, ("window", "start", "key", "lead"))
             yield rows["content"].take(owners(bounds)), *about, [texts.data[a:b] for a, b in spans]
 
     return map_batches(distinct_texts(docs).join(wanted, "content"), extract, _OCCURRENCES)
 
 
-def _repeated_spans(shared: list[Snapshot], widest: int, bucket_limit: int, parts: int) -> Snapshot:
-    """``owner, window, start, end`` of what repeats among ``_OCCURRENCES`` with their ``window``.
+def _repeated_spans(shared: Snapshot, widest: int, bucket_limit: int, parts: int) -> Snapshot:
+    """``owner, window, start, end`` of what repeats among ``_OCCURRENCES``.
 
     A piece holds at most its window's length over ``parts`` windows, rounded up. Identical pieces
-    are sorted once. The snapshots passed in are released.
+    are sorted once. The snapshot passed in is released.
     """
-    pieces = union_all(held.frame for held in shared)
+    pieces = shared.frame
     content = digest(F.expr("concat(binary(window || ':'), piece)"))
     counted = pieces.groupBy("key", "window", "lead", "piece").count()
     kinds = checkpoint(counted.withColumn("id", content))
@@ -164,11 +191,11 @@ def _repeated_spans(shared: list[Snapshot], widest: int, bucket_limit: int, part
         map_groups(calm, ["window", "key"], _sort_buckets, "id binary, low bigint, high bigint"),
         kinds.frame.where("count > 1").selectExpr("id", "0L AS low", "length(piece) AS high"),
     ]
-    finished = [*shared, kinds, crowded]
+    finished = [shared, kinds, crowded]
     if crowded.rows:
         hot = lookup(kinds.frame, crowded.frame, "key", "left_semi")
         narrower = checkpoint(_narrowed(hot, 8 * parts))
-        finished.append(_repeated_spans([narrower], widest, bucket_limit, 8 * parts))
+        finished.append(_repeated_spans(narrower, widest, bucket_limit, 8 * parts))
         found.append(finished[-1].frame.drop("window").toDF("id", "low", "high"))
 
     # Every span of a piece includes its anchor, so together they are one span.
