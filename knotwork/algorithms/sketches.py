@@ -5,36 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.operators.groups import lookup, with_group_totals
+from knotwork.operators.groups import lookup
 from knotwork.runtime import materialize
 
 # 2^12 registers give a standard error of 1.6%.
 _REGISTER_BITS = 12
-# Bounds this close put their midpoint within 3% of the truth, and no sketch is needed.
-_TIGHT_BOUNDS = 1.06
 
 
 def shared_neighbor_reach(edges: DataFrame) -> DataFrame:
     """``id, neighbors, reach`` per source: its distinct targets, and who else points to one.
 
-    The true reach lies between the company at the busiest target and the company at all targets
-    added up. That settles most nodes at a hub, whose sketch would otherwise be copied to each of
-    them. The others merge the HyperLogLog sketches of their targets.
+    Every source merges the HyperLogLog sketches of the targets that it shares. The estimate is kept
+    between the company at its busiest target and the company at all of its targets added up.
     """
-    held = edges.select("src", "dst").distinct()
-    held = materialize(with_group_totals(held, "dst", others=F.expr("count(*) - 1")))
-    bounds = held.groupBy("src").agg(
-        F.expr("count(*) AS neighbors"), F.expr("max(others) AS low"), F.expr("sum(others) AS high")
-    )
-    unsure = bounds.where(f"high > low * {_TIGHT_BOUNDS}D").select("src")
-
-    shared = held.where("others > 0").select("src", "dst")
+    held = materialize(edges.select("src", "dst").distinct())
     sketch = F.expr(f"hll_sketch_agg(xxhash64(src), {_REGISTER_BITS}) AS sketch")
-    sketches = shared.groupBy("dst").agg(sketch)
-    estimates = (
-        lookup(lookup(shared, unsure, "src", "left_semi"), sketches, "dst")
-        .groupBy("src")
-        .agg(F.expr("hll_sketch_estimate(hll_union_agg(sketch)) - 1 AS estimate"))
-    )
-    reach = "greatest(low, least(high, coalesce(estimate, (low + high) DIV 2))) AS reach"
-    return bounds.join(estimates, "src", "left").selectExpr("src AS id", "neighbors", reach)
+    shared = held.groupBy("dst").agg(F.expr("count(*) - 1 AS others"), sketch).where("others > 0")
+    estimate = "hll_sketch_estimate(hll_union_agg(sketch)) - 1"
+    reach = f"greatest(0L, max(others), least(sum(others), {estimate})) AS reach"
+    by_source = lookup(held, shared, "dst", "left").groupBy(F.col("src").alias("id"))
+    return by_source.agg(F.expr("count(*) AS neighbors"), F.expr(reach))
