@@ -18,9 +18,7 @@ from knotwork.plans.plant.loading import GRAPH, StoredPlant
 from knotwork.plans.plant.model import COMPLETE_READING, READING_COLUMNS, machine_numbers
 from knotwork.sources.store import Changes
 from knotwork.streaming.batches import Sink
-
-# State outlives its use by this much, in case the clock is behind after a restart.
-_CLOCK_SLACK = timedelta(hours=1)
+from knotwork.streaming.replays import REMEMBER, without_recent_replays
 
 
 def start_readings(
@@ -28,7 +26,7 @@ def start_readings(
     sink: Sink,
     name: str = GRAPH,
     *,
-    remember: timedelta = timedelta(days=2),
+    remember: timedelta = REMEMBER,
     clock: Column | None = None,
 ) -> StreamingQuery:
     """Merge readings into the graph; a replay adds no edge, and incomplete rows are set aside.
@@ -43,14 +41,8 @@ def start_readings(
         rejected = Changes(append={loading.REJECTED_READINGS: incomplete})
         return StoredPlant(sink.store, name).merge_streamed_readings(batch) | rejected
 
-    now, taken = F.current_timestamp() if clock is None else clock, F.col("taken")
-    recent = F.expr(COMPLETE_READING) & taken.between(now - F.lit(remember), now)
-    ages = {"recent": recent.eqNullSafe(True), "postdated": (taken > now).eqNullSafe(True)}
-    aged = logs.withColumn("taken", iso_instant("ts")).withColumns(ages)
-    lifetime = f"{int((remember + _CLOCK_SLACK).total_seconds())} seconds"
-    watched = aged.where("recent").withWatermark("taken", lifetime)
-    firsts = watched.dropDuplicates([*READING_COLUMNS, "taken"]).drop("taken")
-    arrivals = firsts.union(aged.where("NOT recent").drop("taken"))
+    taken = F.when(F.expr(COMPLETE_READING), iso_instant("ts"))
+    arrivals = without_recent_replays(logs, READING_COLUMNS, taken, remember, clock)
     return sink.maintain(name, arrivals, changes_for, stream=f"{name}_readings")
 
 

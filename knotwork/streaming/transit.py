@@ -2,19 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from knotwork.algorithms.paths import Router
+from knotwork.operators.frames import union_all
 from knotwork.operators.projection import exclude_nodes
 from knotwork.plans.transit.network import build_network, crosswalk, station_ids
 from knotwork.plans.transit.routing import UNKNOWN_NAME, resolve_trips, route_while_closed
 from knotwork.runtime import materialize, run_together
-from knotwork.sources.store import ROWS, Changes
+from knotwork.sources.layout import Layout
+from knotwork.sources.store import ROWS, Changes, Store
 from knotwork.streaming.batches import Sink
+from knotwork.streaming.replays import REMEMBER, without_recent_replays
 
 ANSWERS = "trip_answers"
 
+# All requests so far, and those among them that arrived before their own time.
+_ANSWERED = "answered"
+_POSTDATED = "postdated"
+_KEY = ["request_id", "requested_at"]
+_BY_MONTH = Layout(_KEY, partition="left(string(requested_at), 7)")
+
 _OUTCOME = f"""
     CASE WHEN {UNKNOWN_NAME} THEN 'unknown_station'
          WHEN end_closed THEN 'end_closed'
@@ -23,12 +35,21 @@ _OUTCOME = f"""
 
 
 def start_trip_routes(
-    requests: DataFrame, stations: DataFrame, links: DataFrame, closures: DataFrame, sink: Sink
+    requests: DataFrame,
+    stations: DataFrame,
+    links: DataFrame,
+    closures: DataFrame,
+    sink: Sink,
+    *,
+    remember: timedelta = REMEMBER,
+    clock: Column | None = None,
 ) -> StreamingQuery:
     """Add ``request_id, outcome, station_ids`` to ``trip_answers`` when a request first arrives.
 
-    Spark's state remembers the requests. The network is prepared once, at the start, so restart the
-    stream to pick up other closures.
+    A replay has the id and the time of its request. Spark's state holds only the requests made
+    within ``remember`` before the ``clock``; older ones are looked up among those of their month.
+    ``remember`` may be shortened later, but not lengthened. The network is prepared once, at the
+    start, so restart the stream to pick up other closures.
     """
     closed = station_ids(closures)
     router, names = run_together(
@@ -38,9 +59,26 @@ def start_trip_routes(
     )
 
     def changes_for(batch: DataFrame) -> Changes:
-        trips = materialize(resolve_trips(batch, names))
+        new = materialize(_unanswered(sink.store, batch))
+        trips = materialize(resolve_trips(new.select(requests.columns), names))
         routes = route_while_closed(router, trips, closed)
-        answers = routes.selectExpr("request_id", _OUTCOME, "path AS station_ids")
-        return Changes(append={ROWS: answers})
+        tables = {
+            ROWS: routes.selectExpr("request_id", _OUTCOME, "path AS station_ids"),
+            _ANSWERED: new.select(_KEY),
+            _POSTDATED: new.where("postdated").select(_KEY),
+        }
+        return Changes(append=tables, layouts=dict.fromkeys([_ANSWERED, _POSTDATED], _BY_MONTH))
+
+    made = F.expr("try_to_timestamp(string(requested_at) || 'Z')")
+    arrivals = without_recent_replays(requests, ["request_id"], made, remember, clock)
+    return sink.maintain(ANSWERS, arrivals, changes_for)
 
-    return sink.maintain(ANSWERS, requests.dropDuplicates(["request_id"]), changes_for)
+
+def _unanswered(store: Store, batch: DataFrame) -> DataFrame:
+    """Each request of the batch once, unless an earlier batch had it."""
+    suspects = {_ANSWERED: batch.where("NOT recent"), _POSTDATED: batch.where("recent")}
+    known = union_all(
+        store.find(ANSWERS, table, rows.select(_KEY), like=rows.select(_KEY))
+        for table, rows in suspects.items()
+    )
+    return batch.dropDuplicates(["request_id"]).join(known, "request_id", "left_anti")

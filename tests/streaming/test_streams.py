@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from contextlib import ExitStack
+from datetime import datetime
 from itertools import count
 from pathlib import Path
 
@@ -33,6 +34,7 @@ from tests.support import (
     assert_same_rows,
     frame,
     rows,
+    scanned_rows,
     settings,
     sql_rows,
     write_tables,
@@ -201,6 +203,25 @@ def test_trip_routes(spark, replay, store, awkward_dir):
     assert_same_rows(rows(store.read(transit.ANSWERS)), sql_rows(expected, awkward_dir))
 
 
+def test_the_state_forgets_old_requests_and_still_each_is_answered_once(spark, tmp_path, store):
+    def of_month(month: int, numbers: range = range(5)) -> list[tuple]:
+        return [(100 * month + n, "Quay", "Mill", datetime(2024, month, 1, 8)) for n in numbers]
+
+    stations, links = [(1, 1, "Quay"), (2, 2, "Mill")], [(1, 2, "GOES_TO", 60)]
+    folder = write_tables(tmp_path / "static", stations=stations, station_links=links)
+    static = read_tables(spark, folder, "stations", "station_links", "station_closures")
+    landing, sent = Landing(spark, tmp_path, "trip_requests"), set()
+    postdated, late = of_month(5, range(1)), of_month(4)
+    for month, others in ((3, 2 * postdated), (5, of_month(3) + 2 * late)):
+        landing.deliver(2 * of_month(month) + others)
+        sent |= {request[0] for request in of_month(month) + others}
+        clock = F.expr(f"TIMESTAMP '2024-{month}-01 08:30:00Z'")
+        query = transit.start_trip_routes(landing.stream, *static, Sink(store), clock=clock)
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] == 5
+        assert rows(store.read(transit.ANSWERS)) == [(n, "routed", [1, 2]) for n in sorted(sent)]
+
+
 def test_the_command_line_runs_a_stream(spark, tmp_path, store, awkward_dir):
     Landing(spark, tmp_path, "machine_feeds").deliver(awkward_tables()["machine_feeds"])
     main(["stream-feeds", str(tmp_path / "landing"), store.root, "--static-dir", awkward_dir])
@@ -214,15 +235,6 @@ def payment(n: int) -> tuple:
     return (n, first, n - 1, "P2P") if n % 3 == 2 else (n, n, -first - 1, "HAS_CC")
 
 
-def scanned_rows(stored) -> int:
-    """How many rows Spark takes from the files to compute ``stored``."""
-    with settings(stored.sparkSession, {"spark.sql.adaptive.enabled": False}):
-        plan = stored.select("*")._jdf.queryExecution().executedPlan()
-        plan.execute().count()
-    scans = plan.collectLeaves()
-    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
-
-
 @pytest.mark.parametrize(
     ("job", "record"),
     [

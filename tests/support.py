@@ -105,6 +105,15 @@ def shuffled_above(plan: str, operator: str) -> bool:
     return shuffled
 
 
+def scanned_rows(stored: DataFrame) -> int:
+    """How many rows Spark takes from the files to compute ``stored``."""
+    with settings(stored.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        plan = stored.select("*")._jdf.queryExecution().executedPlan()
+        plan.execute().count()
+    scans = plan.collectLeaves()
+    return sum(scans.apply(n).metrics().apply("numOutputRows").value() for n in range(scans.size()))
+
+
 def logged(caplog: pytest.LogCaptureFixture, module: str) -> list[tuple]:
     """The figures in each message that a module of the library has logged."""
     return [record.args for record in caplog.records if record.name.endswith(f".{module}")]
