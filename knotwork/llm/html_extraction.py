@@ -29,19 +29,21 @@ _BETWEEN_BLOCKS = "\n\n"
 _MAIN_MARK = "¶"
 _NAMES = re.compile(r"""\s(?:class|id|role)=(?:"[^"]*"|'[^']*'|[^\s>]*)""")
 _REGION_TAGS = re.compile(r"(</?)(?:article|aside|footer|form|header|main|nav|section)\b")
+_TEXT_TAGS = re.compile(r"</?(?:blockquote|h[1-6]|p|pre)\b[^>]*>")
 
 
 def example_pages(spark: SparkSession) -> DataFrame:
     """``html, main_text``: the hand-labelled pages that come with the library.
 
-    Each is also there ``without_regions``, so that the tree cannot rely on helpful markup alone.
+    Each is also there ``without_regions`` and ``without_roles``, so that the tree cannot rely on
+    helpful markup, and learns to judge a block by its neighbours.
     """
     source = resources.files(__package__).joinpath("labelled_pages.html").read_text("utf-8")
     rows = {}
     for page in source.split("<!doctype html>")[1:]:
         main = [block.text for block in text_blocks_of(page) if _MAIN_MARK in block.text]
         html, text = (x.replace(_MAIN_MARK, "") for x in (page, _BETWEEN_BLOCKS.join(main)))
-        rows |= dict.fromkeys([html, without_regions(html)], text)
+        rows |= dict.fromkeys([html, without_regions(html), without_roles(html)], text)
     return report_frame(spark, list(rows.items()), "html: string, main_text: string")
 
 
@@ -50,6 +52,11 @@ def without_regions(html: str) -> str:
     return _REGION_TAGS.sub(r"\1div", _NAMES.sub("", html))
 
 
+def without_roles(html: str) -> str:
+    """A page ``without_regions`` in which mere rules set off the headings and paragraphs."""
+    return _TEXT_TAGS.sub("<hr>", without_regions(html))
+
+
 def label_blocks(pages: DataFrame) -> DataFrame:
     """The ``FEATURES`` of each block of ``html``, and ``is_main``: whether ``main_text`` has it."""
 

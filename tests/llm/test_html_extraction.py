@@ -70,6 +70,15 @@ def test_words_are_counted_in_scripts_without_spaces(spark, tree):
     assert rows(found) == [(1, "", "\n\n".join(texts))]
 
 
+def test_the_same_short_block_stays_amid_prose_and_goes_beside_links(spark, tree):
+    short, long = "Back soon, we hope.", BLOCKS[1]
+    amid_prose = "".join(f"<div>{text}</div>" for text in (long, short, long))
+    beside_links = f"<div>{long}</div>{MENU}<div>{short}</div>"
+    pages = [(n, "", MENU + html + MENU) for n, html in enumerate((amid_prose, beside_links))]
+    found = rows(extract_main_text(frame(spark, pages, PAGES), tree))
+    assert [text.split("\n\n") for _, _, text in found] == [[long, short, long], [long]]
+
+
 def test_unseen_layouts(spark, tree):
     pages = frame(spark, [(n, "", html) for n, html in enumerate(LAYOUTS)], PAGES)
     found = rows(extract_main_text(pages, tree))
