@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,10 @@ from knotwork.runtime import write_measured
 
 _PART = "_part"
 _BUCKET = "_bucket"
+_STRIPE = "_stripe"
+_WANTED = "_wanted_part"
 _BUCKETS = 16_384
+_RANGES = 32
 
 
 @dataclass(frozen=True)
@@ -23,8 +28,8 @@ class Layout:
 
     Spark writes a directory for each value of ``partition``, a text in SQL with few values. Filters
     prune them if it is a column, and lookups if it follows from the ``lookup_key``. Within them,
-    files are sorted by a hash of that key. With a ``unique_key``, an appended row supersedes those
-    with a lower ``sequence``.
+    a file holds a few stretches of that key's hashes, in order, so a key concerns few files. With a
+    ``unique_key``, an appended row supersedes those with a lower ``sequence``.
     """
 
     lookup_key: Sequence[str] = ()
@@ -38,34 +43,50 @@ class Layout:
         if self.partition:
             rows = rows.withColumn(_PART, self._part())
         if self.lookup_key:
-            rows = rows.withColumn(_BUCKET, self._bucket()).hint("rebalance", *directories)
+            stripes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            stripe = F.expr(f"{_BUCKET} * {stripes}L DIV {_BUCKETS}")
+            rows = rows.withColumn(_BUCKET, self._bucket()).withColumn(_STRIPE, stripe)
+            rows = rows.hint("rebalance", *directories, _STRIPE).drop(_STRIPE)
             rows = rows.sortWithinPartitions(*directories, _BUCKET)
         return write_measured(rows, path, *directories)["rows"]
 
     def read(
-        self, spark: SparkSession, schema: StructType, paths: list[str], where: Column | None
+        self, spark: SparkSession, schema: StructType, paths: list[str], keys: DataFrame | None
     ) -> DataFrame:
-        """The rows in some folders, or those in the places that ``places_of`` gave as ``where``."""
-        if where is None and not self.partition:
+        """The rows in some folders; given lookup ``keys``, only those in places that may match."""
+        if keys is None and not self.partition:
             return spark.read.schema(schema).parquet(*paths)
         stored = StructType(list(schema)).add(_BUCKET, "integer").add(_PART, "string")
         # Spark finds directories below one root at a time.
         roots = [[path] for path in paths] if self.partition and paths else [paths]
-        rows = union_all(spark.read.schema(stored).parquet(*root) for root in roots)
-        rows = rows if where is None else rows.where(where)
+        scans = [spark.read.schema(stored).parquet(*root) for root in roots]
+        if keys is not None:
+            pages = self._pages_of(keys)
+            scans = self._in_directories_of(keys, [scan.where(pages) for scan in scans])
+        rows = union_all(scans)
         if self.partition in schema.names:
             rows = rows.withColumn(self.partition, F.url_decode(F.substr(_PART, F.lit(2))))
         return rows.drop(_BUCKET, _PART)
 
-    def places_of(self, keys: DataFrame) -> Column:
-        """A filter on the directories and pages that can hold rows with these lookup keys."""
-        part = self._part() if self.partition else F.lit("")
-        parts, buckets = keys.agg(F.collect_set(part), F.collect_set(self._bucket())).first()
-        places = F.col(_PART).isin(parts) | F.isnull(_PART) if self.partition else F.lit(True)
-        # A longer list of buckets would skip hardly a page, and take long to plan.
-        if len(buckets) < _BUCKETS / 16:
-            places &= F.expr(f"{_BUCKET} IN ({', '.join(map(str, [-1, *buckets]))})")
-        return places
+    def _in_directories_of(self, keys: DataFrame, scans: list[DataFrame]) -> list[DataFrame]:
+        """Join the scans to the few directory names of ``keys``, for dynamic partition pruning."""
+        if not self.partition:
+            return scans
+        wanted, stored = (F.coalesce(part, F.lit("")) for part in (self._part(), _PART))
+        # Spark prunes by a join only if the other side has a filter.
+        names = keys.groupBy(wanted.alias(_WANTED)).count().where("count > 0").drop("count")
+        same = stored == F.col(_WANTED)
+        return [scan.join(F.broadcast(names), same, "left_semi") for scan in scans]
+
+    def _pages_of(self, keys: DataFrame) -> Column:
+        """A filter for the buckets of ``keys``, of the same size however many they are.
+
+        It names ranges, because Parquet skips pages only by the two ends of a long ``IN`` list.
+        """
+        [buckets] = keys.agg(F.collect_set(self._bucket())).first()
+        ranges = covering_ranges(buckets, _RANGES)
+        tests = [f"{_BUCKET} >= {low} AND {_BUCKET} <= {high}" for low, high in ranges]
+        return F.expr(" OR ".join(tests) or "false")
 
     def _part(self) -> Column:
         """The directory's name, safe on any file system. Spark would read an empty one as null."""
@@ -75,6 +96,14 @@ class Layout:
         return F.pmod(F.hash(*self.lookup_key), F.lit(_BUCKETS))
 
 
+def covering_ranges(numbers: Iterable[int], count: int) -> list[tuple[int, int]]:
+    """At most ``count`` closed ranges that hold all ``numbers``, and as few others as can be."""
+    held = sorted(set(numbers))
+    widest_gaps = nlargest(count - 1, range(1, len(held)), key=lambda at: held[at] - held[at - 1])
+    cuts = sorted({0, *widest_gaps, len(held)})
+    return [(held[first], held[stop - 1]) for first, stop in pairwise(cuts)]
+
+
 def edge_layout(edges: DataFrame) -> Layout:
     """A directory per edge type, if the edges have types."""
     return Layout(partition="type" if ("type", "string") in edges.dtypes else None)

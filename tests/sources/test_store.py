@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import re
 import shutil
+from itertools import combinations, pairwise
 from pathlib import Path
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from knotwork import Graph, Store
 from knotwork.operators.projection import from_edges
 from knotwork.sources import files
-from knotwork.sources.layout import Layout
+from knotwork.sources.layout import Layout, covering_ranges
 from knotwork.sources.schemas import SchemaMismatch
 from knotwork.sources.store import ROWS, Changes
-from tests.support import edge_frame, frame, physical_plan, rows
+from tests.support import edge_frame, frame, physical_plan, rows, scanned_rows
 
 
 def test_a_failed_replacement_leaves_the_old_graph_whole(spark, store):
@@ -112,7 +115,35 @@ def test_a_lookup_of_any_size_opens_only_the_directories_of_its_keys(spark, stor
     keys = spark.range(9_000).union(spark.range(25_000, 35_000))
     found = store.find("t", ROWS, keys, like=keys)
     assert found.count() == 14_000
-    assert len(re.findall(r"PartitionFilters: \[[^\]]", physical_plan(found))) == 2
+    assert physical_plan(found).count("PartitionFilters: [dynamicpruningexpression") == 2
+
+
+def test_a_lookup_finds_null_keys_in_their_directory_and_nothing_for_no_keys(spark, store):
+    stored = frame(spark, zip([None, "", "a/b", "other"]), "id STRING")
+    store.commit("t", Changes({ROWS: stored}, layouts={ROWS: Layout(["id"], partition="id")}))
+    spoil(store, "other")
+    for keys in ([None, "", "a/b"], []):
+        found = store.find("t", ROWS, frame(spark, zip(keys), "id STRING"), like=stored)
+        assert rows(found) == list(zip(keys))
+
+
+def test_a_lookup_of_scattered_keys_skips_the_pages_between_them(spark, store):
+    size = 2_000_000
+    store.commit("t", Changes({ROWS: spark.range(size)}, layouts={ROWS: Layout(["id"])}))
+    keys = spark.range(0, size, size // 25)
+    found = store.find("t", ROWS, keys, like=keys)
+    assert rows(found) == rows(keys)
+    assert scanned_rows(found) < size / 3
+
+
+@given(st.sets(st.integers(0, 40), max_size=9), st.integers(1, 4))
+def test_covering_ranges_are_as_tight_as_any(numbers, count):
+    ranges, held = covering_ranges(numbers, count), sorted(numbers)
+    covered = {n for low, high in ranges for n in range(low, high + 1)}
+    assert len(ranges) <= count and numbers <= covered
+    for cuts in combinations(range(1, len(held)), count - 1) if held else ():
+        other = pairwise([0, *cuts, len(held)])
+        assert len(covered) <= sum(held[stop - 1] - held[first] + 1 for first, stop in other)
 
 
 @pytest.mark.parametrize("name", ["", "..", "a/b", "_checkpoints", "*"])
