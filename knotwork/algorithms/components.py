@@ -66,7 +66,9 @@ def _labels(edges: DataFrame, level: int) -> DataFrame:
     above = _labels(ties.distinct(), level + 1)
     if level + 1 == _LEVELS_BY_ID:
         above = named_by_smallest_member(above, "component")
-    return materialize(with_component(leaders, above, "leader").drop("leader"))
+    labels = with_component(leaders, above, "leader").drop("leader")
+    # The way down is one chain of joins, of which only the end is worth storing.
+    return labels if level else materialize(labels)
 
 
 def _trees(edges: pa.Table) -> pa.Table:

@@ -59,7 +59,7 @@ def shared_card_links(graph: Graph) -> DataFrame:
 
 def shared_id_links(graph: Graph, rules: LinkRules = DEFAULT_RULES) -> DataFrame:
     """``src < dst, shared``: a user and an account with that many identifiers in common."""
-    graph = _tallied(graph)
+    graph = _tallied(graph, rules)
     pairs = _from_users(graph, _close_pairs(graph, rules).select("src", "dst").distinct())
     counted = count_common_neighbors(pairs, graph.edges, {"shared": rules.identifiers})
     return counted.where(f"shared >= {rules.min_shared}").select("src", "dst", "shared")
@@ -67,7 +67,7 @@ def shared_id_links(graph: Graph, rules: LinkRules = DEFAULT_RULES) -> DataFrame
 
 def identity_links(graph: Graph, rules: LinkRules = DEFAULT_RULES) -> DataFrame:
     """``src, dst, type``: the links of both kinds as edges, from one scan of the graph's edges."""
-    graph, by_card = _tallied(graph), f"'{SHARED_CARD_LINK}' AS type"
+    graph, by_card = _tallied(graph, rules, TRANSFER, CARD), f"'{SHARED_CARD_LINK}' AS type"
     paying = _paying_pairs(graph).selectExpr("*", by_card)
     close = _close_pairs(graph, rules).selectExpr("src", "dst", f"'{SHARED_IDS_LINK}' AS type")
     candidates = _from_users(graph, paying.unionByName(close).distinct())
@@ -84,7 +84,7 @@ def link_evidence(graph: Graph, loosest: LinkRules) -> DataFrame:
     ``rarest`` is the lowest in-degree among their shared personal identifiers and ``shared`` counts
     all shared ones, so any stricter limits can be applied to the same rows.
     """
-    graph = _tallied(graph)
+    graph = _tallied(graph, loosest, TRANSFER, CARD)
     in_degrees = hubs(graph.edges, 0, _PARALLEL).toDF("neighbor", "rarest")
     close = lookup(_close_pairs(graph, loosest), in_degrees, "neighbor")
     paying = low_to_high(_paying_pairs(graph)).withColumn("paid", F.lit(True))
@@ -142,9 +142,15 @@ def likely_duplicates(graph: Graph, k: int = 10, rules: LinkRules = DEFAULT_RULE
     return best.select("src", "rank", "dst", "similarity")
 
 
-def _tallied(graph: Graph) -> Graph:
-    """The graph with parallel edges merged and counted, stored for the rules to read in turn."""
-    merged = graph.edges.groupBy("src", "dst", "type").agg(F.count("*").alias(_PARALLEL))
+def _tallied(graph: Graph, rules: LinkRules, *more_types: str) -> Graph:
+    """The graph with parallel edges merged and counted, stored for the rules to read in turn.
+
+    Edges of other types than the rules' and ``more_types`` matter only for in-degrees, so all of
+    those into one node become a single row without source or type.
+    """
+    needed = F.col("type").isin(*rules.personal, *rules.identifiers, *more_types)
+    src, kind = (F.when(needed, F.col(name)).alias(name) for name in ("src", "type"))
+    merged = graph.edges.groupBy(src, "dst", kind).agg(F.count("*").alias(_PARALLEL))
     return Graph(graph.nodes, materialize(merged))
 
 

@@ -162,6 +162,15 @@ def test_the_link_rules_read_a_tally_and_not_the_export(spark, awkward_dir):
     assert not any("pay_edges" in file for file in found.inputFiles())
 
 
+def test_edges_of_any_type_make_an_identifier_too_popular_to_link(spark):
+    nodes = frame(spark, [(1, ["User"]), (2, ["User"])], "id BIGINT, labels ARRAY<STRING>")
+    shared = [(user, card, "HAS_CC") for user in (1, 2) for card in (7, 8, 9)]
+    for others, expected in ((8, [(1, 2, 3)]), (9, [])):
+        noise = [(n, card, ("P2P", None)[n % 2]) for n in range(others) for card in (7, 8, 9)]
+        edges = frame(spark, shared + noise, "src BIGINT, dst BIGINT, type STRING")
+        assert rows(links.shared_id_links(Graph(nodes, edges))) == expected
+
+
 def test_the_backtest_agrees_with_applying_each_setting(spark, any_dir):
     flags = f"SELECT node_id, {FLAG} = 1 FROM pay_nodes WHERE list_contains(node_labels, 'User')"
     flagged = dict(sql_rows(flags, any_dir))
