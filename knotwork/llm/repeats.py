@@ -152,11 +152,13 @@ def _evident_spans(outlines: DataFrame) -> DataFrame:
 
 def _shared_pieces(outlines: DataFrame) -> DataFrame:
     """Per ``content``, the ``pieces`` whose anchor is at two places or more, copies aside."""
-    pieces, anchor = outlines.selectExpr("owner", "window", "inline(pieces)"), ["window", "key"]
+    anchored = outlines.selectExpr("owner", "window", "inline(pieces)")
+    # One well-spread key sorts much faster than a pair that begins with the window.
+    pieces = anchored.withColumn("key", F.xxhash64("key", "window"))
     place = F.xxhash64("owner", "start")
-    spread = pieces.groupBy(anchor).agg((F.min(place) != F.max(place)).alias("shared"))
-    shared = lookup(pieces, spread.where("shared").select(anchor), anchor, "left_semi")
-    listed = F.collect_set(F.struct("start", "end", "lead", *anchor)).alias("pieces")
+    spread = pieces.groupBy("key").agg((F.min(place) != F.max(place)).alias("shared"))
+    shared = lookup(pieces, spread.where("shared").select("key"), "key", "left_semi")
+    listed = F.collect_set(F.struct("start", "end", "lead", "key", "window")).alias("pieces")
     return shared.groupBy(F.col("owner").alias("content")).agg(listed)
 
 
@@ -188,7 +190,7 @@ def _repeated_spans(shared: Snapshot, widest: int, bucket_limit: int, parts: int
 
     calm = lookup(kinds.frame, crowded.frame, "key", "left_anti").drop("count")
     found = [
-        map_groups(calm, ["window", "key"], _sort_buckets, "id binary, low bigint, high bigint"),
+        map_groups(calm, ["key", "window"], _sort_buckets, "id binary, low bigint, high bigint"),
         kinds.frame.where("count > 1").selectExpr("id", "0L AS low", "length(piece) AS high"),
     ]
     finished = [shared, kinds, crowded]
