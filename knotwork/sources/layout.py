@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from knotwork.operators.frames import union_all
+from knotwork.operators.groups import lookup
 from knotwork.runtime import write_measured
 
 _PART = "_part"
@@ -51,34 +52,32 @@ class Layout:
         return write_measured(rows, path, *directories)["rows"]
 
     def read(
-        self, spark: SparkSession, schema: StructType, paths: list[str], keys: DataFrame | None
+        self, spark: SparkSession, schema: StructType, paths: list[str], pages: Column | None
     ) -> DataFrame:
-        """The rows in some folders; given lookup ``keys``, only those in places that may match."""
-        if keys is None and not self.partition:
+        """The rows in some folders, or those in the ``pages_of`` some keys, for ``matching``."""
+        if pages is None and not self.partition:
             return spark.read.schema(schema).parquet(*paths)
         stored = StructType(list(schema)).add(_BUCKET, "integer").add(_PART, "string")
         # Spark finds directories below one root at a time.
         roots = [[path] for path in paths] if self.partition and paths else [paths]
-        scans = [spark.read.schema(stored).parquet(*root) for root in roots]
-        if keys is not None:
-            pages = self._pages_of(keys)
-            scans = self._in_directories_of(keys, [scan.where(pages) for scan in scans])
-        rows = union_all(scans)
+        rows = union_all(spark.read.schema(stored).parquet(*root) for root in roots)
         if self.partition in schema.names:
             rows = rows.withColumn(self.partition, F.url_decode(F.substr(_PART, F.lit(2))))
-        return rows.drop(_BUCKET, _PART)
-
-    def _in_directories_of(self, keys: DataFrame, scans: list[DataFrame]) -> list[DataFrame]:
-        """Join the scans to the few directory names of ``keys``, for dynamic partition pruning."""
-        if not self.partition:
-            return scans
-        wanted, stored = (F.coalesce(part, F.lit("")) for part in (self._part(), _PART))
-        # Spark prunes by a join only if the other side has a filter.
-        names = keys.groupBy(wanted.alias(_WANTED)).count().where("count > 0").drop("count")
-        same = stored == F.col(_WANTED)
-        return [scan.join(F.broadcast(names), same, "left_semi") for scan in scans]
-
-    def _pages_of(self, keys: DataFrame) -> Column:
+        return rows.drop(_BUCKET, _PART) if pages is None else rows.where(pages).drop(_BUCKET)
+
+    def matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Of the rows read from the pages of ``keys``, those that have one of them.
+
+        A join to the few directory names of the keys lets dynamic partition pruning skip the rest.
+        """
+        if self.partition:
+            wanted, stored = (F.coalesce(part, F.lit("")) for part in (self._part(), _PART))
+            # Spark prunes by a join only if the other side has a filter.
+            names = keys.groupBy(wanted.alias(_WANTED)).count().where("count > 0").drop("count")
+            rows = rows.join(F.broadcast(names), stored == F.col(_WANTED), "left_semi")
+        return lookup(rows.drop(_PART), keys, self.lookup_key, "left_semi")
+
+    def pages_of(self, keys: DataFrame) -> Column:
         """A filter for the buckets of ``keys``, of the same size however many they are.
 
         It names ranges, because Parquet skips pages only by the two ends of a long ``IN`` list.

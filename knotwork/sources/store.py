@@ -23,12 +23,11 @@ from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from knotwork.graph import Graph
 from knotwork.operators.frames import report_frame, union_all
-from knotwork.operators.groups import lookup
 from knotwork.operators.merge import last_writes
 from knotwork.runtime import run_together, scratch_path
 from knotwork.sources import files
@@ -109,8 +108,9 @@ class Store:
         entry = self._latest(name)[1]["tables"].get(table)
         if not entry or not entry["rows"]:
             return like.limit(0)
-        wanted = keys.toDF(*_layout(entry).lookup_key).distinct()
-        return lookup(self._open(name, entry, wanted), wanted, wanted.columns, "left_semi")
+        layout = _layout(entry)
+        wanted = keys.toDF(*layout.lookup_key).distinct()
+        return layout.matching(self._open(name, entry, layout.pages_of(wanted)), wanted)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace all rows of a single-table dataset, and return them as stored."""
@@ -226,10 +226,10 @@ class Store:
     def _folders_in_use(self, name: str) -> set[str]:
         return {f for entry in self._latest(name)[1]["tables"].values() for f in entry["folders"]}
 
-    def _open(self, name: str, entry: dict, keys: DataFrame | None = None) -> DataFrame:
+    def _open(self, name: str, entry: dict, pages: Column | None = None) -> DataFrame:
         paths = [f"{self.root}/{name}/{folder}" for folder in entry["folders"]]
         schema, layout = StructType.fromJson(entry["schema"]), _layout(entry)
-        rows = layout.read(self.spark, schema, paths, keys)
+        rows = layout.read(self.spark, schema, paths, pages)
         if _may_supersede(entry):
             rows = last_writes(rows, layout.unique_key, layout.sequence)
         return rows
