@@ -173,3 +173,14 @@ def test_vectors_of_one_direction_tie_although_no_centre_can_part_them(spark):
     vectors = {n: [(n + 1.0) * (-1) ** (n % 7 == 0), 0.0] for n in range(60)}
     found = nearest_neighbors(frame(spark, vectors.items(), VECTOR), tile_rows=16)
     assert_same_rows(rows(found), brute_force.nearest_vectors(vectors, 5))
+
+
+def test_exact_search_keeps_no_row_per_vector_and_ball(spark, caplog, snapshots):
+    """Uniform vectors must visit nearly every ball."""
+    caplog.set_level("INFO", "knotwork")
+    points = np.random.default_rng(7).normal(size=(1500, 32))
+    found = nearest_neighbors(frame(spark, enumerate(points.tolist()), VECTOR), 1, tile_rows=24)
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    assert [dst for _, _, dst, _ in rows(found)] == np.argsort(-unit @ unit.T)[:, 1].tolist()
+    [(_, vectors, balls)] = logged(caplog, "balls")
+    assert max(sum(parts) for _, parts in snapshots) < vectors * balls / 3

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from knotwork import runtime
 from knotwork.runtime import CHECKPOINT_DIR, TASK_EDGES
 from knotwork.session import local_session
 from knotwork.sources.store import Store
@@ -61,6 +64,21 @@ def scratch_store(store: Store, monkeypatch: pytest.MonkeyPatch) -> Store:
     return store
 
 
+@pytest.fixture
+def snapshots(monkeypatch: pytest.MonkeyPatch) -> list[tuple[list[str], list[int]]]:
+    """For every snapshot that the test takes, its columns and the rows that each task wrote."""
+    taken, write = [], runtime.write_measured
+
+    def recording(frame, path, **metrics):
+        measured = write(frame, path, **metrics)
+        parts = [pq.read_metadata(part).num_rows for part in Path(path).glob("*.parquet")]
+        taken.append((frame.columns, parts))
+        return measured
+
+    monkeypatch.setattr(runtime, "write_measured", recording)
+    return taken
+
+
 @pytest.fixture(params=["inside tasks", "by joins"])
 def either_method(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test twice: as usual, and with a task budget that its larger components exceed."""
