@@ -71,19 +71,10 @@ class FMIndex:
 
     def extend(self, phrases: Phrases, side: int) -> Phrases:
         """All that occur of ``phrases`` with one more word on this side."""
-        transform, earlier = self.transforms[side], bounds_of(phrases.counts)
-        phrase_at = np.full(len(transform), -1, np.int32)
-        phrase_at[ranges(phrases.starts[side], phrases.counts)] = owners(earlier)
-        # The k-th occurrence of a word in the transform leads to the k-th row that begins with it.
-        sources = _stable_order(transform)
-        added, parents = transform[sources], phrase_at[sources]
-        bounds = run_bounds(added, parents)
-        found = np.flatnonzero(parents[bounds[:-1]] >= 0)
-        found = found[_stable_order(parents[bounds[found]])]
-        starts, counts = bounds[found], np.diff(bounds)[found]
-        added, parents = added[starts], parents[starts]
+        added, parents, starts, counts = self._runs(phrases, side)
         # On the other side, the extensions divide their parent's interval in the order of the ids.
-        opposite = phrases.starts[1 - side][parents] + bounds_of(counts)[:-1] - earlier[parents]
+        shift = (phrases.starts[1 - side] - bounds_of(phrases.counts)[:-1]).astype(np.int32)
+        opposite = shift[parents] + (np.cumsum(counts, dtype=np.int32) - counts)
 
         whole = added != BREAK
         parts = added[whole], phrases.words[parents[whole]]
@@ -92,6 +83,20 @@ class FMIndex:
             parts, intervals = parts[::-1], intervals[::-1]
         return Phrases(np.column_stack(parts), counts[whole], intervals)
 
+    def _runs(self, phrases: Phrases, side: int) -> tuple[np.ndarray, ...]:
+        """The added id, parent, start and count of every extension, by parent and then id."""
+        transform = self.transforms[side]
+        parents = np.full(len(transform), -1, np.int32)
+        parents[ranges(phrases.starts[side], phrases.counts)] = owners(bounds_of(phrases.counts))
+        # The k-th occurrence of a word in the transform leads to the k-th row that begins with it.
+        sources = _stable_order(transform)
+        added, parents = transform[sources], parents[sources]
+        bounds = run_bounds(added, parents).astype(np.int32)
+        found = np.flatnonzero(parents[bounds[:-1]] >= 0).astype(np.int32)
+        found = found[_stable_order(parents[bounds[found]])]
+        starts = bounds[found]
+        return added[starts], parents[starts], starts, np.diff(bounds)[found]
+
 
 def _transform(ids: np.ndarray, depth: int) -> np.ndarray:
     """The id before each rotation, with the rotations sorted by their first ``depth`` ids."""
@@ -105,4 +110,8 @@ def _transform(ids: np.ndarray, depth: int) -> np.ndarray:
 
 def _stable_order(values: np.ndarray) -> np.ndarray:
     """A stable argsort of 32-bit values, as one plain sort of each value with its place."""
-    return np.sort(values.astype(np.int64) << 32 | np.arange(len(values))) & (2**32 - 1)
+    keys = values.astype(np.int64)
+    keys <<= 32
+    keys |= np.arange(len(values), dtype=np.int32)
+    keys.sort()
+    return keys.astype(np.int32)

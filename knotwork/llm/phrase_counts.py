@@ -9,7 +9,7 @@ shards that hold it. However common a phrase is, it is sent once per shard.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +20,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knotwork.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges, run_bounds, to_binary
+from knotwork.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    mix,
+    owners,
+    ranges,
+    run_bounds,
+    slices,
+    to_binary,
+)
 from knotwork.llm.fm_index import BREAK, FMIndex, Phrases
 from knotwork.llm.tasks import checkpoint, map_batches, text_blocks
 from knotwork.llm.text import Texts, fingerprints
@@ -32,6 +41,8 @@ UNKNOWN_LANGUAGE = "und"
 # The bytes that end a piece of text, and those that belong to words.
 _ENDS_PIECE = bytes(byte in b".,;:!?\n\v\f\r" for byte in range(256))
 _IN_WORD = bytes(not _ENDS_PIECE[byte] and byte not in b" \t" for byte in range(256))
+# Finding words takes many times the memory of their text, so it goes by this many bytes.
+_SCAN = 1 << 18
 
 _SHARD_FIELDS = "length bigint, index binary, vocabulary binary, totals map<string, bigint>"
 _TALLY_FIELDS = "shard bigint, prints binary, counts binary"
@@ -82,34 +93,58 @@ def count_phrases(
     return PhraseCounts(frequent, totals.frame)
 
 
+def _one_at_a_time(work: Callable[..., Iterable], shards: Iterable[tuple]) -> Iterator[Sequence]:
+    """The output of ``work`` for every shard, whose memory is given back before the next begins."""
+    for shard in shards:
+        yield from work(*shard)
+        pa.default_memory_pool().release_unused()
+
+
 def _build(batches: Iterator[pa.RecordBatch], depth: int, limit: int) -> Iterator[Sequence]:
-    """A row of ``_SHARD_FIELDS`` per block of texts. A word has one id in each of its languages."""
-    for rows, texts in text_blocks(batches, limit=limit):
-        words = texts.words(_IN_WORD)
-        if not len(words.starts):
-            continue
-        row = owners(words.bounds)
-        coded = pc.dictionary_encode(words.hashes ^ _language_hashes(rows["lang"])[row])
-        ids = coded.indices.to_numpy()
-        opens_piece = np.zeros(len(ids) + 1, bool)
-        opens_piece[words.bounds] = True
-        opens_piece[words.starts.searchsorted(np.flatnonzero(texts.translated(_ENDS_PIECE)))] = True
-        sequence = np.insert(ids + 1, np.flatnonzero(opens_piece[:-1]), BREAK)
-
-        sample = np.empty(len(coded.dictionary), np.int64)
-        sample[ids] = np.arange(len(ids))
-        starts, lengths = words.starts[sample], (words.ends - words.starts)[sample]
-        letters = np.frombuffer(texts.data.lower(), np.uint8)[ranges(starts, lengths)]
-        spelt = to_binary(bounds_of(lengths), letters).cast(pa.string())
-        vocabulary = pa.table({"lang": rows["lang"].take(row[sample]), "word": spelt})
-        counted = vocabulary.append_column("n", [np.bincount(ids)])
-        totals = counted.group_by("lang", use_threads=False).aggregate([("n", "sum")]).to_pydict()
-        yield (
-            [len(sequence)],
-            [FMIndex.build(sequence, depth).to_bytes()],
-            [_table_bytes(vocabulary)],
-            [list(zip(totals["lang"], totals["n_sum"]))],
-        )
+    """A row of ``_SHARD_FIELDS`` per block of texts that has words."""
+
+    def build(rows: pa.RecordBatch, texts: Texts) -> Iterator[Sequence]:
+        sequence, vocabulary = _encode(rows, texts)
+        if len(sequence):
+            counted = vocabulary.append_column("n", [np.bincount(sequence)[1:]])
+            totals = counted.group_by("lang", use_threads=False).aggregate([("n", "sum")])
+            yield (
+                [len(sequence)],
+                [FMIndex.build(sequence, depth).to_bytes()],
+                [_table_bytes(vocabulary)],
+                [list(zip(totals["lang"].to_pylist(), totals["n_sum"].to_pylist()))],
+            )
+
+    return _one_at_a_time(build, text_blocks(batches, limit=limit))
+
+
+def _encode(rows: pa.RecordBatch, texts: Texts) -> tuple[np.ndarray, pa.Table]:
+    """Word ids with a ``BREAK`` before each piece, and their ``lang, word``."""
+    parts = [_words(rows[part], texts.bounds[part.start]) for part in slices(texts.bounds, _SCAN)]
+    hashes, starts, lengths, opens_piece = map(np.concatenate, zip(*parts))
+    del parts
+    coded = pc.dictionary_encode(hashes)
+    ids = coded.indices.to_numpy()
+    sample = np.empty(len(coded.dictionary), np.int64)
+    sample[ids] = np.arange(len(ids))
+    starts, lengths = starts[sample], lengths[sample]
+    letters = np.frombuffer(texts.data.lower(), np.uint8)[ranges(starts, lengths)]
+    spelt = to_binary(bounds_of(lengths), letters).cast(pa.string())
+    langs = rows["lang"].take(texts.bounds.searchsorted(starts, "right") - 1)
+    sequence = np.insert(ids + 1, np.flatnonzero(opens_piece), BREAK)
+    return sequence, pa.table({"lang": langs, "word": spelt})
+
+
+def _words(rows: pa.RecordBatch, offset: int) -> tuple[np.ndarray, ...]:
+    """Each word's hash with its language, its start and length, and whether it opens a piece."""
+    texts = Texts.of(rows["text"])
+    words = texts.words(_IN_WORD)
+    hashes = words.hashes ^ _language_hashes(rows["lang"])[owners(words.bounds)]
+    opens_piece = np.zeros(len(hashes) + 1, bool)
+    opens_piece[words.bounds] = True
+    opens_piece[words.starts.searchsorted(np.flatnonzero(texts.translated(_ENDS_PIECE)))] = True
+    starts, lengths = words.starts + offset, words.ends - words.starts
+    return hashes, starts.astype(np.uint32), lengths.astype(np.int32), opens_piece[:-1]
 
 
 def _language_hashes(langs: pa.Array) -> np.ndarray:
@@ -148,16 +183,22 @@ class _Shard:
             yield level, prints
 
 
+def _stored_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, int]]:
+    return ((batch, row) for batch in batches for row in range(batch.num_rows))
+
+
 def _tally(batches: Iterator[pa.RecordBatch], depth: int, buckets: int) -> Iterator[Sequence]:
     """Each shard's fingerprints and counts, packed into one row per bucket."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            shard = _Shard(batch, row, depth)
-            listed = [(prints, level.counts) for level, prints in shard.phrases()]
-            prints, counts = map(np.concatenate, zip(*listed))
-            bucket = (prints % np.uint64(buckets)).view(np.int64)
-            keys, *packed = _packed_by(bucket, prints, counts.astype(np.uint32))
-            yield keys, np.full(len(keys), shard.number), *packed
+
+    def tally(batch: pa.RecordBatch, row: int) -> Iterator[Sequence]:
+        shard = _Shard(batch, row, depth)
+        listed = ((prints, level.counts.astype(np.uint32)) for level, prints in shard.phrases())
+        prints, counts = map(np.concatenate, zip(*listed))
+        bucket = (prints % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+        keys, *packed = _packed_by(bucket, prints, counts)
+        yield keys.astype(np.int64), np.full(len(keys), shard.number), *packed
+
+    return _one_at_a_time(tally, _stored_rows(batches))
 
 
 def _packed_by(keys: np.ndarray, *columns: np.ndarray) -> list:
@@ -195,15 +236,17 @@ def _sum_across_shards(tallies: DataFrame, buckets: int, min_count: int) -> Data
 
 def _spell(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[Sequence]:
     """``lang, phrase, size, count`` for the fingerprints that each shard is asked about."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            shard, lists = _Shard(batch, row, depth), batch["lists"][row].values
-            asked = pa.array(_unpacked(lists.field("prints"), np.uint64))
-            totals = pa.array(_unpacked(lists.field("counts"), np.int64))
-            for level, prints in shard.phrases():
-                places = pc.index_in(prints, asked)
-                ids = level.words[places.is_valid().to_numpy(zero_copy_only=False)].T - 1
-                phrases = pc.binary_join_element_wise(*map(shard.vocabulary["word"].take, ids), " ")
-                langs = shard.vocabulary["lang"].take(ids[0])
-                counts = totals.take(places.drop_null())
-                yield langs, phrases, np.full(len(phrases), len(ids)), counts
+
+    def spell(batch: pa.RecordBatch, row: int) -> Iterator[Sequence]:
+        shard, lists = _Shard(batch, row, depth), batch["lists"][row].values
+        asked = pa.array(_unpacked(lists.field("prints"), np.uint64))
+        totals = pa.array(_unpacked(lists.field("counts"), np.int64))
+        for level, prints in shard.phrases():
+            places = pc.index_in(prints, asked)
+            ids = level.words[places.is_valid().to_numpy(zero_copy_only=False)].T - 1
+            phrases = pc.binary_join_element_wise(*map(shard.vocabulary["word"].take, ids), " ")
+            langs = shard.vocabulary["lang"].take(ids[0])
+            counts = totals.take(places.drop_null())
+            yield langs, phrases, np.full(len(phrases), len(ids)), counts
+
+    return _one_at_a_time(spell, _stored_rows(batches))

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from knotwork.llm.collocations import mine_collocations, rank_collocations
 from knotwork.llm.fm_index import BREAK, LEFT, RIGHT, FMIndex
-from knotwork.llm.phrase_counts import PhraseCounts, count_phrases
+from knotwork.llm.phrase_counts import SHARD_BYTES, PhraseCounts, _build, _tally, count_phrases
 from knotwork.llm.queries import phrase_collocations
 from knotwork.llm.sql import PHRASE_COLLOCATIONS
 from knotwork.runtime import snapshot
@@ -110,3 +112,21 @@ def test_scores_are_exact_beyond_64_bits(spark):
 @pytest.mark.parametrize("docs", [[], [("en", None), (None, " .,\n")]])
 def test_no_words(spark, docs):
     assert rows(mine_collocations(corpus(spark, docs))) == []
+
+
+def test_a_task_needs_little_memory_beside_the_shard_in_hand():
+    """The texts are made up of random numbers, so that nearly every phrase is distinct."""
+    numbers = np.random.default_rng(1).integers(10_000, 99_999, (4_000, 340)).tolist()
+    texts = [" ".join(map(str, words)) for words in numbers]
+    batch = pa.record_batch({"lang": ["en"] * len(texts), "text": texts})
+    tracemalloc.start()
+    try:
+        built = _build(iter([batch]), depth=3, limit=SHARD_BYTES)
+        names = ["shard", "length", "index", "vocabulary"]
+        shards = [pa.record_batch([[n], *row[:3]], names) for n, row in enumerate(built)]
+        buckets = list(map(lambda row: len(row[0]), _tally(iter(shards), depth=3, buckets=5)))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert buckets == [5, 5]
+    assert peak < 20 * SHARD_BYTES
