@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from knotwork import Graph
 from knotwork.algorithms.fastrp import fastrp, start_vector
@@ -96,3 +97,18 @@ def test_reach_estimates_with_overlapping_hubs(spark):
     for node, _, estimate in found:
         true = len(set().union(*(holders[target] for target in held[node]))) - 1
         assert abs(estimate - true) <= 0.06 * true
+
+
+@pytest.mark.parametrize("level_weights", [(0, 1, 1), (0.5, 0, 0, 2)])
+def test_unwanted_leaves_count_but_get_no_vector(spark, snapshots, level_weights):
+    spokes = [(leaf % 10, leaf, 1.0) for leaf in range(100, 600)] + chain(range(10))
+    edges = [*spokes, *((dst, src, weight) for src, dst, weight in spokes), *spokes[:30]]
+    edges += [*chain([0, 20, 21, 22, 3]), *chain([1, 23, 24]), *chain([2, 25, 25])]
+    edges += chain([4, 26, 27, 26])
+    graph = from_edges(edge_frame(spark, edges))
+    start = dict(rows(graph.nodes.select("id", start_vector())))
+    expected = brute_force.fastrp(start, edges, level_weights)
+    wanted = [*range(8), 100]
+    found = rows(fastrp(graph, where=F.col("id").isin(wanted), level_weights=level_weights))
+    assert_same_rows(found, [(node, expected[node]) for node in wanted])
+    assert 0 < max(sum(parts) for columns, parts in snapshots if "level" in columns[-1]) < 30
