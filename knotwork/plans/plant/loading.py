@@ -14,7 +14,6 @@ from knotwork.operators.frames import report_frame, union_all
 from knotwork.operators.merge import new_rows
 from knotwork.operators.numbering import merge_id_spaces
 from knotwork.operators.profile import rejected_edges
-from knotwork.operators.projection import endpoints
 from knotwork.plans.plant import model
 from knotwork.plans.plant.model import FEEDS_INTO, LOGS, MACHINE, SENSOR
 from knotwork.runtime import materialize, run_together, snapshot, snapshot_scope
@@ -136,7 +135,9 @@ class StoredPlant:
         return new_rows(edges, union_all(stored), doubtful.columns)
 
     def _new_ends(self, edges: DataFrame) -> DataFrame:
-        bare = _records(endpoints(edges).select("id.*"), listed=False)
+        # The merge reads the ends several times, and there are far fewer of them than readings.
+        ends = materialize(edges.selectExpr("inline(array(src, dst))").distinct())
+        bare = _records(ends, listed=False)
         return new_rows(bare, self._like(NODES, bare), ["id"])
 
     def _like(self, table: str, rows: DataFrame) -> DataFrame:
@@ -205,8 +206,9 @@ def load_plant_graph(
         REJECTED_FEEDS: rejected_feeds(feeds, known),
         REJECTED_READINGS: rejected_readings(logs),
     }
-    accepted = plant.upsert_feeds(feeds, known) | plant.merge_readings(logs)
-    plant.commit(accepted | Changes(replace=rejected))
+    with snapshot_scope(spark):
+        accepted = plant.upsert_feeds(feeds, known) | plant.merge_readings(logs)
+        plant.commit(accepted | Changes(replace=rejected))
     store.compact(GRAPH, _MAX_FOLDERS)
     delivery = {MACHINE: machines, SENSOR: sensors, FEEDS_INTO: feeds, LOGS: logs}
     store.write("load_report", _load_report(store, delivery))

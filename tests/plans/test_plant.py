@@ -14,6 +14,7 @@ from knotwork.algorithms.fastrp import start_vector
 from knotwork.algorithms.shrinking import trim
 from knotwork.plans.plant import job, loading, queries, sql
 from knotwork.sources.schemas import SchemaMismatch
+from knotwork.sources.tables import read_table
 from tests import brute_force
 from tests.support import (
     arrow_table,
@@ -233,3 +234,11 @@ def test_untidy_readings_are_typed_or_quarantined(spark, tmp_path, store):
         ("1.5", "2024-03-09T14:05:00Z", lines[-1]),
         ("loud", "2024-03-09T14:05:00Z", None),
     ]
+
+
+def test_new_ends_are_merged_without_scanning_the_readings_again(spark, tmp_path, store):
+    readings = [(n % 2, 1, "noise", float(n), "noon") for n in range(20)]
+    logs = read_table(spark, write_tables(tmp_path / "in", sensor_logs=readings), "sensor_logs")
+    nodes = loading.StoredPlant(store).merge_readings(logs).append[loading.NODES]
+    assert rows(nodes.select("label", "number")) == [("Machine", 1), ("Sensor", 0), ("Sensor", 1)]
+    assert not set(nodes.inputFiles()) & set(logs.inputFiles())
