@@ -5,9 +5,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from knotwork.algorithms.knn import nearest_neighbors
 from knotwork.plans.vectors.queries import vector_knn_approx
 from tests import brute_force
-from tests.support import rows, sql_rows
+from tests.support import frame, rows, settings, sql_rows
 
 
 def test_most_neighbors_are_among_the_true_five(spark, large_dir):
@@ -21,3 +22,16 @@ def test_most_neighbors_are_among_the_true_five(spark, large_dir):
     assert (np.diff(scores.reshape(-1, 5)) <= 0).all()
     points = np.array(list(vectors.values()))
     assert brute_force.share_among_best(points, scores.reshape(-1, 5)) >= 0.9
+
+
+def test_no_task_hashes_a_whole_group(spark, snapshots):
+    points = np.random.default_rng(8).normal(size=(3000, 4)).tolist()
+    vectors = frame(spark, enumerate(points), "id BIGINT, vector ARRAY<DOUBLE>")
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "4k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+    }
+    with settings(spark, as_if_large):
+        assert nearest_neighbors(vectors, recall=0.9).count() == 5 * len(points)
+    hashed = [parts for columns, parts in snapshots if "digits" in columns]
+    assert hashed and all(max(parts) < 0.75 * sum(parts) for parts in hashed)
