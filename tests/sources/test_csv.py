@@ -10,7 +10,7 @@ import pytest
 
 from knotwork.sources.csv import infer_schema, read_csv, read_csv_text
 from knotwork.sources.records import read_records
-from tests.support import rows, settings
+from tests.support import physical_plan, rows, settings
 
 SMALL_SPLITS = {
     "spark.sql.files.maxPartitionBytes": 700,
@@ -79,3 +79,21 @@ def test_inferred_types_lose_nothing(spark, tmp_path):
     (tmp_path / "a.csv").write_text("\n".join(map(",".join, [names, *records])))
     found = infer_schema(spark, str(tmp_path), {names[-1].upper(): "int"})
     assert [field.dataType.simpleString() for field in found] == list(kinds)
+
+
+def test_the_plan_that_infers_types_does_not_grow_with_the_columns(spark, tmp_path, monkeypatch):
+    def patterns_for(width: int) -> int:
+        path = tmp_path / f"{width}.csv"
+        lines = [[f"c{place}" for place in range(width)], ["1234567890123456"] * width]
+        path.write_text("\n".join(map(",".join, [*lines, ["1"] * (width - 1) + ['"1.5"']])))
+        kinds = [field.dataType.simpleString() for field in infer_schema(spark, str(path))]
+        assert kinds == ["bigint"] * (width - 1) + ["string"]
+        return plans[-1].count("RLIKE")
+
+    def recording(result):
+        plans.append(physical_plan(result))
+        return collect(result)
+
+    plans, collect = [], type(spark.range(0)).collect
+    monkeypatch.setattr(type(spark.range(0)), "collect", recording)
+    assert patterns_for(1) == patterns_for(4) > 0
