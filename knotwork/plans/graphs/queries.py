@@ -30,7 +30,7 @@ def graph_run_algorithm_job(spark: SparkSession, data_dir: str) -> DataFrame:
     transit = Graph(stations.selectExpr("station_id AS id").distinct(), tracks)
 
     def analysed(name: str, graph: Graph, fragmented: bool, **part: Any) -> DataFrame:
-        store.save_graph(name, construct(graph.nodes, graph.edges))
+        store.save_graph(name, construct(graph.nodes, graph.edges, stored=True))
         shape = {"fragmented": fragmented}
         run_algorithm(store, name, "weak-components", "wcc", **part)
         run_algorithm(store, name, "strong-components", "scc", settings=shape, **part)

@@ -65,7 +65,7 @@ def run_algorithm(
     chosen = F.arrays_overlap("labels", F.lit(list(labels))) if labels else F.lit(True)
     with snapshot_scope(store.spark):
         nodes = snapshot(graph.nodes.where(chosen).select("id").distinct())
-        seen = construct(nodes.frame, graph.typed(*types) if types else graph.edges)
+        seen = construct(nodes.frame, graph.typed(*types) if types else graph.edges, stored=True)
         values = ALGORITHMS[algorithm](seen, **(settings or {})).toDF("id", write_property)
         store.commit(name, Changes(replace={NODES: graph.with_results(values).nodes}))
     store.prune(name)
