@@ -2,7 +2,8 @@
 
 The edges that decide a link may arrive in any order and any time apart, so all are kept, in tables
 laid out for lookups. A batch fetches only the neighbourhood of the accounts that it affects, and
-appends only the rows that change.
+appends only the rows that change. A batch so large that this would be most of the graph reads the
+edges once instead.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from knotwork.plans.payments.links import (
 )
 from knotwork.plans.payments.model import CARD, TRANSFER, as_edges, users
 from knotwork.plans.payments.rings import group_accounts
-from knotwork.runtime import materialize
+from knotwork.runtime import materialize, task_edges
 from knotwork.sources.layout import Layout
 from knotwork.sources.store import ROWS, Changes, Store
 from knotwork.streaming.batches import Sink
@@ -43,6 +44,8 @@ _FIRST_USES = "first_uses"
 _LINKS = "links"
 # Who has ever been in each group, apart from the account that names it.
 _PAST_MEMBERS = "past_members"
+# A batch is a bulk load from this share of the stored edges, or of a task's if those are more.
+_BULK_SHARE = 0.1
 
 _CARD_LAYOUTS = {_HISTORY: Layout(["account"]), ROWS: Layout(["src_id"])}
 _GROUP_LAYOUTS = {
@@ -110,6 +113,16 @@ class _History:
         """The edges from ``accounts``, each once."""
         return self.of(accounts).where("account = src").drop("account")
 
+    def whole(self) -> DataFrame:
+        """All edges, each once."""
+        stored = self.store.read(self.name, _HISTORY, like=self.filed)
+        return stored.where("account = src").drop("account").unionByName(self.batch)
+
+    def is_bulk_load(self) -> bool:
+        """Whether looking up the batch's surroundings would cost more than reading everything."""
+        stored = self.store.row_count(self.name, _HISTORY)
+        return self.batch.count() > _BULK_SHARE * max(stored, task_edges(self.store.spark))
+
 
 @dataclass
 class _GroupKeeper:
@@ -121,8 +134,11 @@ class _GroupKeeper:
     def changes_for(self, batch: DataFrame) -> Changes:
         history = _History(self.store, FRAUD_GROUPS, batch)
         first_uses, outgrown = self._first_uses(batch)
-        affected = materialize(batch.unionByName(outgrown).selectExpr("src AS id").distinct())
-        changed_links = materialize(self._changed_links(history, first_uses, affected))
+        if history.is_bulk_load():
+            changed_links = materialize(self._all_changed_links(history))
+        else:
+            affected = materialize(batch.unionByName(outgrown).selectExpr("src AS id").distinct())
+            changed_links = materialize(self._changed_links(history, first_uses, affected))
         changed_users = materialize(self._changed_users(changed_links))
         number = F.lit(self.store.last_batch(FRAUD_GROUPS, FRAUD_GROUPS) + 1).cast("bigint")
         self.just_started = False
@@ -165,12 +181,13 @@ class _GroupKeeper:
         involved = materialize(sharers.select("src").union(partners).distinct())
         nearby = history.leaving(involved).union(lookup(uses, involved, "src", "left_anti"))
         found = edges_touching(identity_links(Graph(self.nodes, nearby), self.rules), affected)
+        now = _holding(found)
+        return _differences(now, self._find(_LINKS, affected, now))
 
-        now = simple_edges(both_ways(found)).withColumn("holds", F.lit(True))
-        before = simple_edges(both_ways(self._find(_LINKS, affected, now).where("holds")))
-        pairs = union_all([now, before]).groupBy("src", "dst")
-        tally = pairs.agg(F.expr("count(holds) > 0 AS holds"), F.expr("count(*) AS sides"))
-        return tally.where("sides = 1").drop("sides")
+    def _all_changed_links(self, history: _History) -> DataFrame:
+        """The same for all accounts, from one pass over the edges."""
+        now = _holding(identity_links(Graph(self.nodes, history.whole()), self.rules))
+        return _differences(now, self.store.read(FRAUD_GROUPS, _LINKS, like=now))
 
     def _changed_users(self, changed_links: DataFrame) -> DataFrame:
         """The rows that differ once the groups with a changed link or user are formed anew."""
@@ -191,3 +208,14 @@ class _GroupKeeper:
         accounts = materialize(users(self.nodes).join(members, "id", "left_semi"))
         after = group_accounts(accounts, links.where("holds"))
         return lookup(after, before, before.columns, "left_anti")
+
+
+def _holding(links: DataFrame) -> DataFrame:
+    return simple_edges(both_ways(links)).withColumn("holds", F.lit(True))
+
+
+def _differences(now: DataFrame, stored: DataFrame) -> DataFrame:
+    """``src, dst, holds`` for the links that hold only ``now``, or only as ``stored``."""
+    pairs = union_all([now, simple_edges(both_ways(stored.where("holds")))]).groupBy("src", "dst")
+    tally = pairs.agg(F.expr("count(holds) > 0 AS holds"), F.expr("count(*) AS sides"))
+    return tally.where("sides = 1").drop("sides")

@@ -22,6 +22,7 @@ from knotwork.plans.payments.model import read_nodes
 from knotwork.plans.plant import loading
 from knotwork.plans.plant import sql as plant_sql
 from knotwork.plans.transit import sql as transit_sql
+from knotwork.runtime import TASK_EDGES
 from knotwork.sources.schemas import SCHEMAS
 from knotwork.sources.store import Store
 from knotwork.sources.tables import read_table, read_tables
@@ -138,6 +139,27 @@ def test_groups_follow_new_hubs_users_and_flags(spark, tmp_path, store):
     assert split == [(1, 1, 1), (2, 2, None), (3, 3, 1), (4, 3, 1), (5, 5, None)]
 
 
+def test_bulk_loads_merge_and_split_groups_without_looking_up_edges(
+    spark, tmp_path, store, monkeypatch
+):
+    landing, looked_up, find = Landing(spark, tmp_path, "pay_edges"), set(), Store.find
+    monkeypatch.setattr(Store, "find", lambda *a, like: looked_up.add(a[2]) or find(*a, like=like))
+    nodes = frame(spark, [(1, ["User"], 1), *((n, ["User"], 0) for n in (2, 3, 4))], NODES)
+
+    def groups_after(edges: list[tuple]) -> list[tuple]:
+        landing.deliver([(0, *edge) for edge in edges])
+        with settings(spark, {TASK_EDGES: 50}):
+            rings.start_fraud_groups(landing.stream, nodes, Sink(store)).awaitTermination()
+        return rows(store.read(rings.FRAUD_GROUPS).select("id", "wcc_id", "fraud_risk"))
+
+    shared = [(100, "USED"), (101, "HAS_IP"), (102, "HAS_IP")]
+    early = [(3, 4, "P2P"), (3, 200, "HAS_CC"), *((n, *held) for n in (1, 2) for held in shared)]
+    assert groups_after(early) == [(1, 1, 1), (2, 1, 1), (3, 3, None), (4, 4, None)]
+    late = [(4, 200, "HAS_CC"), *((stranger, 100, "USED") for stranger in range(50, 59))]
+    assert groups_after(late) == [(1, 1, 1), (2, 2, None), (3, 3, None), (4, 3, None)]
+    assert "history" not in looked_up
+
+
 def test_each_alert_is_raised_once_across_restarts(spark, tmp_path, store):
     landing, at_risk = Landing(spark, tmp_path, "pay_edges"), frame(spark, [(1,)], "id BIGINT")
     early, late = [(1, 1, 2, "P2P"), (2, 1, 2, "USED")], [(3, 2, 1, "P2P"), (4, 1, 1, "P2P")]
