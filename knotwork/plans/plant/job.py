@@ -95,7 +95,8 @@ def analyse_stored_plant(plant: StoredPlant, settings: RiskSettings = DEFAULT_SE
 def _embed_and_match(store: Store, saved: Graph, graph: Graph, settings: RiskSettings) -> DataFrame:
     """Return the embeddings, after saving the projection that carries them and the twins."""
     embedded = roles.embeddings(graph, settings.embedding_size, settings.seed)
-    projection = project_property(saved.with_results(embedded), "embedding", *model.NODE_KEY)
+    carrying = saved.with_results(embedded)
+    projection = project_property(carrying, "embedding", *model.NODE_KEY, stored=True)
     carriers = store.save_graph(EMBEDDED_PROJECTION, projection).nodes
     peers = store.write("twins", roles.twins(carriers, settings.peer_count))
     store.write("closest_pairs", roles.closest_pairs(peers))

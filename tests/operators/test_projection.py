@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from knotwork.operators.projection import construct
+from knotwork import Graph
+from knotwork.operators.projection import construct, project_property
 from knotwork.runtime import materialize
 from tests.support import edge_frame, physical_plan, rows, settings
 
@@ -20,3 +21,12 @@ def test_stored_edges_lose_their_strays_without_being_shuffled(spark, strays):
         kept = construct(nodes, edges, stored=True).edges
         assert "Exchange hashpartitioning" not in physical_plan(kept)
     assert rows(kept) == [RING[0], *RING]
+
+
+def test_a_property_is_projected_without_shuffling_the_stored_edges(spark):
+    nodes = spark.range(5000).selectExpr("id", "array('Machine') labels", "nullif(id, 0) AS rank")
+    graph = Graph(nodes, materialize(edge_frame(spark, RING)))
+    with settings(spark, SMALL_BROADCASTS):
+        kept = project_property(graph, "rank", stored=True).edges
+        assert "Exchange hashpartitioning" not in physical_plan(kept)
+    assert rows(kept) == [edge[:2] for edge in RING[1:-1]]
