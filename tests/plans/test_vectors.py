@@ -6,9 +6,11 @@ import numpy as np
 import pytest
 
 from knotwork.algorithms.knn import nearest_neighbors
+from knotwork.algorithms.tiles import TopSearch
 from knotwork.plans.vectors.queries import vector_knn_approx
+from knotwork.runtime import materialize
 from tests import brute_force
-from tests.support import frame, rows, settings, sql_rows
+from tests.support import frame, physical_plan, rows, settings, sql_rows
 
 
 def test_most_neighbors_are_among_the_true_five(spark, large_dir):
@@ -35,3 +37,13 @@ def test_no_task_hashes_a_whole_group(spark, snapshots):
         assert nearest_neighbors(vectors, recall=0.9).count() == 5 * len(points)
     hashed = [parts for columns, parts in snapshots if "digits" in columns]
     assert hashed and all(max(parts) < 0.75 * sum(parts) for parts in hashed)
+
+
+def test_a_whole_group_is_cut_into_tiles_before_it_is_shuffled(spark):
+    columns = "id", "id DIV 3000 AS group", "array(rand(1)) AS vector", "0D AS floor"
+    vectors = materialize(spark.range(3000).selectExpr(*columns))
+    search = TopSearch(["group", "vector"], lambda a, b: np.ones((len(a), len(b))), 1, 9, 500)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        matches = search.compare(vectors, vectors, ["group"], 3000, few_buckets=True)
+        [shuffle] = [line for line in physical_plan(matches).splitlines() if "hashpart" in line]
+    assert "tile" in shuffle
