@@ -25,7 +25,7 @@ from knotwork.algorithms.blocks import (
 from knotwork.graph import Graph
 from knotwork.operators.frames import type_of
 from knotwork.operators.groups import lookup, named_by_smallest_member
-from knotwork.runtime import Snapshot, materialize, snapshot, task_count, task_edges
+from knotwork.runtime import Snapshot, gathered, materialize, snapshot, task_count, task_edges
 
 # Rooting trees at their smallest id names components for free, but a path with ascending ids would
 # lose one node per level. Later levels root them by a hash, which prunes a share of any graph.
@@ -57,7 +57,7 @@ def _labels(edges: DataFrame, level: int) -> DataFrame:
     trees = map_blocks(ranked, _trees, f"id {kind}, root {kind}", task_edges(edges.sparkSession))
     # However many edges a node has, it has at most one root per block.
     roots = F.expr(f"sort_array(collect_set(struct({priority('root')}, root))).root AS roots")
-    found = snapshot(trees.groupBy("id").agg(roots), ties=F.sum(F.size("roots") - 1))
+    found = snapshot(gathered(trees.groupBy("id").agg(roots)), ties=F.sum(F.size("roots") - 1))
     leaders = found.frame.selectExpr("id", "roots[0] AS leader")
     if not found.metrics["ties"]:
         return leaders.withColumnRenamed("leader", "component")
@@ -68,7 +68,7 @@ def _labels(edges: DataFrame, level: int) -> DataFrame:
         above = named_by_smallest_member(above, "component")
     labels = with_component(leaders, above, "leader").drop("leader")
     # The way down is one chain of joins, of which only the end is worth storing.
-    return labels if level else materialize(labels)
+    return labels if level else materialize(gathered(labels))
 
 
 def _trees(edges: pa.Table) -> pa.Table:

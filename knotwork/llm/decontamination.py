@@ -91,16 +91,20 @@ def decontaminate(
     goes altogether. Rows without a hit stay exactly as they are, null texts and all other columns
     included.
     """
-    columns, clean = list(map(named, docs.columns)), []
+    columns, clean, changed = list(map(named, docs.columns)), [], None
     while True:
         found, findings = _scan(docs, items, window, docs.columns, automaton_bytes)
         n_hit, n_words = F.col(f"{findings}.n_hit"), F.col(f"{findings}.n_words")
         held = checkpoint(found.where(n_hit <= max_coverage * n_words), hit=F.count_if(n_hit > 0))
+        if changed:
+            changed.release()
         clean.append(held.frame.where(n_hit == 0).select(columns))
         if not held.metrics["hit"]:
             return reduce(DataFrame.union, clean)
         hit, inputs = held.frame.where(n_hit > 0), ("text", findings)
-        docs = map_texts(hit, _cut, "text string", docs.columns, inputs).select(columns)
+        # Cutting and scanning in one task would take two Python workers per core.
+        changed = checkpoint(map_texts(hit, _cut, "text string", docs.columns, inputs))
+        docs = changed.frame.select(columns)
 
 
 def _cut(texts: Texts, found: pa.StructArray) -> Sequence:

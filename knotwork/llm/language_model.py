@@ -108,7 +108,7 @@ def score_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     fields = "n_tokens bigint, log_mass double, leaf_score double, rare array<bigint>"
     by_leaf = map_texts(docs, score, fields, keep=["doc_id"])
-    rows = checkpoint(by_leaf.withColumn("row", F.monotonically_increasing_id())).frame
+    rows = checkpoint(by_leaf, row_id="row").frame
     known = lookup(rows.selectExpr("row", "explode(rare) AS token"), model.counts, "token")
     rare_totals = known.groupBy("row").agg(
         F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_mass")

@@ -30,7 +30,7 @@ def content_nodes(rows: DataFrame, row_id: str, *more: Column) -> DataFrame:
     """``content, node, copies, first_id`` and ``more`` aggregates for every non-null content."""
     groups = rows.where("content IS NOT NULL").groupBy("content")
     totals = groups.agg(F.count("*").alias("copies"), F.min(row_id).alias("first_id"), *more)
-    return checkpoint(totals.withColumn("node", F.monotonically_increasing_id())).frame
+    return checkpoint(totals, row_id="node").frame
 
 
 def chunk_count(members: Column) -> Column:

@@ -8,22 +8,24 @@ counts becomes smallest. That keeps gaps of many sizes on offer, so later pieces
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from knotwork.algorithms.blocks import group_blocks, row_blocks
-from knotwork.llm.arrays import bounds_of, owners, run_bounds, to_binary, to_lists
-from knotwork.llm.tasks import checkpoint, map_batches, share, text_blocks
+from knotwork.algorithms.blocks import row_blocks
+from knotwork.llm.arrays import bounds_of, owners, run_bounds, slices, to_binary, to_lists
+from knotwork.llm.tasks import checkpoint, map_batches, release_memory, share, text_blocks
 from knotwork.llm.tokens import Encoder
 
 _PIECE_FIELDS = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SEQUENCE_FIELDS = "sequence_id bigint, ids binary, doc_ids array<bigint>, offsets array<bigint>"
+_BATCH_TOKENS = 1 << 18
 _NO_SEQUENCE = 1 << 30
 _NEW_SEQUENCE = 1 << 29
 
@@ -60,12 +62,35 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000) -> DataFr
     ones are replaced. No pieces give no rows, and a length that is null or outside ``1..capacity``
     is an error.
     """
+
+    def listed(rows: pa.StructArray, chosen: np.ndarray, *places: np.ndarray) -> Iterator[Sequence]:
+        yield rows.take(chosen), *places
+
+    plain = pieces.drop("sequence_id", "offset")
+    schema = StructType().add("row", plain.schema.toNullable(), False)
+    schema = schema.add("sequence_id", "long").add("offset", "long")
+    placed = _pack_shards(plain, capacity, shard_pieces, listed, schema)
+    return placed.select("row.*", *schema.names[1:])
+
+
+def _pack_shards(
+    pieces: DataFrame,
+    capacity: int,
+    shard_pieces: int,
+    report: Callable[..., Iterator[Sequence]],
+    schema: StructType,
+) -> DataFrame:
+    """Place the pieces, and let ``report`` give the columns of ``schema`` in the same worker.
+
+    It gets an instalment's rows, and the position, sequence and offset of each as it was placed.
+    """
     unfit = F.count_if(~F.coalesce(F.col("length").between(1, capacity), F.lit(False)))
-    held = checkpoint(pieces.drop("sequence_id", "offset"), unfit=unfit)
+    held = checkpoint(pieces, unfit=unfit)
     if held.metrics["unfit"]:
         raise ValueError(f"{held.metrics['unfit']} pieces are not 1 to {capacity} tokens long")
     shards = max(1, math.ceil(held.rows / shard_pieces))
     order = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
+    arrow_schema = to_arrow_schema(schema)
 
     def place(
         key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
@@ -73,16 +98,18 @@ def pack(pieces: DataFrame, capacity: int, shard_pieces: int = 20_000) -> DataFr
         first_number = key[0].as_py()
         for instalment in row_blocks(batches, 2 * shard_pieces):
             rows = instalment["row"].combine_chunks()
-            rows = rows.take(pc.sort_indices(rows, order))
-            sequence, offset = sum_of_squares(rows.field("length").to_pylist(), capacity)
+            chosen = pc.sort_indices(rows, order).to_numpy()
+            lengths = rows.field("length").take(chosen).to_pylist()
+            sequence, offset = sum_of_squares(lengths, capacity)
             numbers = first_number + sequence * shards
             first_number = numbers.max() + shards
-            yield pa.record_batch({"row": rows, "sequence_id": numbers, "offset": offset})
+            for columns in report(rows, chosen, numbers, offset):
+                yield pa.record_batch(list(columns), schema=arrow_schema)
+        release_memory()
 
     shard = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(shards)).alias("shard")
     dealt = held.frame.select(F.struct("*").alias("row"), shard).repartition(shards, "shard")
-    schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return dealt.groupBy("shard").applyInArrow(place, schema).select("row.*", *schema.names[1:])
+    return dealt.groupBy("shard").applyInArrow(place, schema)
 
 
 def assemble(placed: DataFrame) -> DataFrame:
@@ -99,14 +126,20 @@ def pack_and_assemble(pieces: DataFrame, capacity: int, shard_pieces: int = 4_00
     Shards are smaller than for a plan alone, since a task holds their ids.
     """
 
-    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-        for rows in group_blocks(batches, ["sequence_id"]):
-            bounds = run_bounds(rows["sequence_id"].to_numpy())
-            ids, *places = (to_lists(bounds, rows[name]) for name in ("ids", "doc_id", "offset"))
-            yield rows["sequence_id"].take(bounds[:-1]), pc.binary_join(ids, b""), *places
-
-    placed = pack(pieces.select("doc_id", "piece", "length", "ids"), capacity, shard_pieces)
-    return map_batches(placed.sortWithinPartitions("sequence_id", "offset"), join, _SEQUENCE_FIELDS)
+    def join(
+        rows: pa.StructArray, chosen: np.ndarray, sequence: np.ndarray, offset: np.ndarray
+    ) -> Iterator[Sequence]:
+        order = np.lexsort((offset, sequence))
+        runs = run_bounds(sequence[order])
+        for some in slices(np.arange(len(runs)) * capacity, _BATCH_TOKENS):
+            placed = order[runs[some.start] : runs[some.stop]]
+            parts, bounds = rows.take(chosen[placed]), run_bounds(sequence[placed])
+            columns = parts.field("ids"), parts.field("doc_id"), offset[placed]
+            ids, *places = (to_lists(bounds, column) for column in columns)
+            yield sequence[placed[bounds[:-1]]], pc.binary_join(ids, b""), *places
+
+    plain = pieces.select("doc_id", "piece", "length", "ids")
+    return _pack_shards(plain, capacity, shard_pieces, join, StructType.fromDDL(_SEQUENCE_FIELDS))
 
 
 def sum_of_squares(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:

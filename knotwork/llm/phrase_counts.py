@@ -72,9 +72,7 @@ def count_phrases(
         f"coalesce(string(lang), '{UNKNOWN_LANGUAGE}') AS lang", "string(text) AS text"
     )
     built = map_batches(texts, partial(_build, depth=max_words, limit=shard_bytes), _SHARD_FIELDS)
-    shards = checkpoint(
-        built.withColumn("shard", F.monotonically_increasing_id()), length=F.sum("length")
-    )
+    shards = checkpoint(built, row_id="shard", length=F.sum("length"))
     totals = shards.frame.selectExpr("explode(totals) AS (lang, n)").groupBy("lang")
     totals = checkpoint(totals.agg(F.sum("n").alias("n")))
 

@@ -20,6 +20,8 @@ _GAPS = bytes(byte in b" \t\n" for byte in range(256))
 _SOLID = bytes(byte > 0x20 and byte not in b"\xc2\xe1\xe2\xe3" for byte in range(256))
 _LETTERS = bytes(bytes([byte]).isalpha() for byte in range(256))
 _STOPS = bytes(byte in b".,:;!?" for byte in range(256))
+# The tokenizer's answer for a piece is many times as large as its ids.
+_PIECES_PER_CALL = 2_048
 _PROBE = "It's  a test:\n\n 12,5 % of\tthe été   ΟΔΟΣ ́x 'll.\nNew York!? \r\nEnd. "
 
 
@@ -89,10 +91,13 @@ class Encoder:
         """Append the pieces' ids to the cache and return their bounds there."""
         # Spark already gives every core a task.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encodings = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        bounds = len(self._ids) + bounds_of(list(map(len, encodings)))
-        self._ids.extend(chain.from_iterable(encoding.ids for encoding in encodings))
-        return bounds
+        start, counts = len(self._ids), []
+        for first in range(0, len(pieces), _PIECES_PER_CALL):
+            some = pieces[first : first + _PIECES_PER_CALL]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            counts.extend(map(len, encodings))
+            self._ids.extend(chain.from_iterable(encoding.ids for encoding in encodings))
+        return start + bounds_of(counts)
 
     def _forget(self) -> None:
         # The largest key closes the table, so that every search ends on an entry.

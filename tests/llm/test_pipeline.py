@@ -7,9 +7,10 @@ import pyarrow.parquet as pq
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from knotwork import runtime
 from knotwork.runtime import materialize
 from tests.llm.corpus import odd_rows, prose, tokenizer_path, with_clashes
-from tests.support import arrow_table, assert_same_rows, rows
+from tests.support import arrow_table, assert_same_rows, physical_plan, rows, settings
 
 # A test question that is made up for this test.
 QUESTION = "If seven boats leave at dawn and two return by noon, how many are still out at sea?"
@@ -95,3 +96,34 @@ def test_odd_rows_meet_a_trained_classifier_and_real_items(spark, tmp_path):
 
 def test_no_documents(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(tmp_path))) == []
+
+
+def test_cutting_and_packing_take_one_python_worker_per_task(spark, tmp_path, monkeypatch):
+    plans, write = [], runtime.write_measured
+
+    def recording(frame, path, **metrics):
+        plans.append(physical_plan(frame))
+        return write(frame, path, **metrics)
+
+    monkeypatch.setattr(runtime, "write_measured", recording)
+    texts = [(1, f"{prose(1, 90)} {QUESTION} {prose(2, 90)}")]
+    folder = write_corpus(tmp_path, texts, items=[(1, QUESTION)])
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    for stage in (corpus_pipeline.cut_benchmark_passages, corpus_pipeline.pack_sequences):
+        docs = materialize(stage(spark, docs, folder))
+    assert unpacked(docs) == encoded([(1, texts[0][1].replace(QUESTION, "?"))])
+    assert max(plan.count("InArrow") for plan in plans) == 1
+
+
+def test_small_working_tables_do_not_get_a_file_per_partition(spark, tmp_path, snapshots):
+    folder = write_corpus(tmp_path, [(n, f"{prose(n, 60)} {PASSAGE}") for n in range(300)])
+    cores = spark.sparkContext.defaultParallelism
+    unmerged = {
+        "spark.sql.shuffle.partitions": 4 * cores,
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+    }
+    with settings(spark, unmerged):
+        docs = spark.read.parquet(f"{folder}/documents.parquet")
+        kept = rows(corpus_pipeline.cut_repeated_passages(spark, docs, folder).select("text"))
+    assert len(kept) == 300 and not any(PASSAGE in text for (text,) in kept)
+    assert max(len(parts) for _, parts in snapshots) <= cores
