@@ -31,7 +31,16 @@ from knotwork.llm.arrays import (
     to_binary,
 )
 from knotwork.llm.fm_index import BREAK, FMIndex, Phrases
-from knotwork.llm.tasks import checkpoint, map_batches, text_blocks
+from knotwork.llm.tasks import (
+    READ_LARGE_ROWS,
+    SMALL_BATCHES,
+    WRITE_LARGE_ROWS,
+    checkpoint,
+    job_settings,
+    map_batches,
+    release_memory,
+    text_blocks,
+)
 from knotwork.llm.text import Texts, fingerprints
 from knotwork.runtime import Snapshot
 
@@ -43,6 +52,8 @@ _ENDS_PIECE = bytes(byte in b".,;:!?\n\v\f\r" for byte in range(256))
 _IN_WORD = bytes(not _ENDS_PIECE[byte] and byte not in b" \t" for byte in range(256))
 # Finding words takes many times the memory of their text, so it goes by this many bytes.
 _SCAN = 1 << 18
+# A bucket's sums are sorted again whenever this many bytes of tallies have arrived.
+_SUM_BYTES = 8 << 20
 
 _SHARD_FIELDS = "length bigint, index binary, vocabulary binary, totals map<string, bigint>"
 _TALLY_FIELDS = "shard bigint, prints binary, counts binary"
@@ -68,11 +79,13 @@ def count_phrases(
     """
     if max_words < 1 or min_count < 1:
         raise ValueError("max_words and min_count must be at least 1")
+    spark = docs.sparkSession
     texts = docs.selectExpr(
         f"coalesce(string(lang), '{UNKNOWN_LANGUAGE}') AS lang", "string(text) AS text"
     )
     built = map_batches(texts, partial(_build, depth=max_words, limit=shard_bytes), _SHARD_FIELDS)
-    shards = checkpoint(built, row_id="shard", length=F.sum("length"))
+    with job_settings(spark, SMALL_BATCHES | WRITE_LARGE_ROWS):
+        shards = checkpoint(built, row_id="shard", length=F.sum("length"))
     totals = shards.frame.selectExpr("explode(totals) AS (lang, n)").groupBy("lang")
     totals = checkpoint(totals.agg(F.sum("n").alias("n")))
 
@@ -80,14 +93,16 @@ def count_phrases(
     buckets = max(1, math.ceil(2 * max_words * (shards.metrics["length"] or 0) / shard_bytes))
     tally = partial(_tally, depth=max_words, buckets=buckets)
     tallies = map_batches(shards.frame.drop("totals"), tally, f"bucket bigint, {_TALLY_FIELDS}")
-    summed = checkpoint(_sum_across_shards(tallies, buckets, min_count))
+    summed = _sum_across_shards(tallies, buckets, min_count).groupBy("shard")
+    with job_settings(spark, READ_LARGE_ROWS | SMALL_BATCHES | WRITE_LARGE_ROWS):
+        wanted = checkpoint(summed.agg(F.expr("collect_list(struct(prints, counts)) AS lists")))
 
-    wanted = summed.frame.groupBy("shard").agg(F.expr("collect_list(struct(prints, counts)) lists"))
-    asked = shards.frame.drop("totals").join(wanted, "shard")
+    asked = shards.frame.drop("totals").join(wanted.frame, "shard")
     fields = "lang string, phrase string, size int, count bigint"
-    frequent = checkpoint(map_batches(asked, partial(_spell, depth=max_words), fields))
+    with job_settings(spark, READ_LARGE_ROWS | SMALL_BATCHES):
+        frequent = checkpoint(map_batches(asked, partial(_spell, depth=max_words), fields))
     shards.release()
-    summed.release()
+    wanted.release()
     return PhraseCounts(frequent, totals.frame)
 
 
@@ -95,7 +110,7 @@ def _one_at_a_time(work: Callable[..., Iterable], shards: Iterable[tuple]) -> It
     """The output of ``work`` for every shard, whose memory is given back before the next begins."""
     for shard in shards:
         yield from work(*shard)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
 
 def _build(batches: Iterator[pa.RecordBatch], depth: int, limit: int) -> Iterator[Sequence]:
@@ -113,7 +128,19 @@ def _build(batches: Iterator[pa.RecordBatch], depth: int, limit: int) -> Iterato
                 [list(zip(totals["lang"].to_pylist(), totals["n_sum"].to_pylist()))],
             )
 
-    return _one_at_a_time(build, text_blocks(batches, limit=limit))
+    return _one_at_a_time(build, text_blocks(_refilled(batches, limit), limit=limit))
+
+
+def _refilled(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, with as many in each batch as ``limit`` bytes of text allow."""
+    rest = []
+    for batch in _joined(filter(len, batches), limit):
+        rows = pa.concat_batches([*rest, batch])
+        lengths = pc.binary_length(rows["text"]).fill_null(0).to_numpy()
+        parts = [rows[part] for part in slices(bounds_of(lengths + 1), limit)]
+        yield from parts[:-1]
+        rest = parts[-1:]
+    yield from rest
 
 
 def _encode(rows: pa.RecordBatch, texts: Texts) -> tuple[np.ndarray, pa.Table]:
@@ -210,12 +237,25 @@ def _unpacked(column: pa.Array, kind: type) -> np.ndarray:
     return np.frombuffer(Texts.of(column).data, kind)
 
 
+def _joined(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches of which all but the last have at ``least`` so many bytes."""
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        size += batch.nbytes
+        if size >= least:
+            rows, held, size = pa.concat_batches(held), [], 0
+            yield rows
+    if held:
+        yield pa.concat_batches(held)
+
+
 def _sum_across_shards(tallies: DataFrame, buckets: int, min_count: int) -> DataFrame:
     """The frequent fingerprints with their totals, packed by a shard that holds them."""
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints, counts, holders = (np.empty(0, kind) for kind in (np.uint64, np.int64, np.int64))
-        for batch in batches:
+        for batch in _joined(batches, _SUM_BYTES):
             sizes = pc.binary_length(batch["prints"]).to_numpy() // prints.itemsize
             holders = np.concatenate((holders, np.repeat(batch["shard"].to_numpy(), sizes)))
             counts = np.concatenate((counts, _unpacked(batch["counts"], np.uint32)))

@@ -12,11 +12,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from knotwork.llm import phrase_counts
 from knotwork.llm.collocations import mine_collocations, rank_collocations
 from knotwork.llm.fm_index import BREAK, LEFT, RIGHT, FMIndex
 from knotwork.llm.phrase_counts import SHARD_BYTES, PhraseCounts, _build, _tally, count_phrases
 from knotwork.llm.queries import phrase_collocations
 from knotwork.llm.sql import PHRASE_COLLOCATIONS
+from knotwork.llm.tasks import BLOCK_BYTES, map_batches
 from knotwork.runtime import snapshot
 from tests.llm.corpus import odd_rows, prose, spaced_words, with_clashes
 from tests.support import assert_matches_sql, frame, rows
@@ -130,3 +132,22 @@ def test_a_task_needs_little_memory_beside_the_shard_in_hand():
         tracemalloc.stop()
     assert buckets == [5, 5]
     assert peak < 20 * SHARD_BYTES
+
+
+def test_texts_reach_a_worker_in_small_batches_and_still_fill_shards(spark, monkeypatch, snapshots):
+    def watched(source, kernel, fields):
+        def checked(batches):
+            for batch in batches:
+                if batch[:-1].nbytes > 2 * BLOCK_BYTES:
+                    raise MemoryError(f"A batch of {batch.nbytes} bytes")
+                yield batch
+
+        return map_batches(source, lambda batches: kernel(checked(batches)), fields)
+
+    monkeypatch.setattr(phrase_counts, "map_batches", watched)
+    docs = spark.range(0, 600, 1, 1).selectExpr("'en' lang", "repeat('red herring. ', 1000) text")
+    counts = count_phrases(docs, max_words=3, min_count=10)
+    assert rows(counts.frequent.frame.select("phrase", "count")) == [
+        (phrase, 600_000) for phrase in ("herring", "red", "red herring")
+    ]
+    assert [sum(parts) for columns, parts in snapshots if "index" in columns] == [2]
