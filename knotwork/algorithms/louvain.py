@@ -1,37 +1,39 @@
 """Communities by modularity (Blondel et al., "Fast unfolding of communities", 2008).
 
 Nodes move to the neighbouring community that gains most, each community shrinks to one node, and
-the process repeats. Every step is a few joins in which a hashed share of the nodes moves at once
-(after Hamann et al., "Distributed Graph Clustering using Modularity and Map Equation", 2018).
-A level's arcs stay where they are, and only the neighbours of movers look at their ties again (see
-``ties``). The other nodes just weigh their last wish against the communities' new sizes.
+the process repeats. In every step a hashed share of the nodes moves at once (after Hamann et al.,
+"Distributed Graph Clustering using Modularity and Map Equation", 2018). Only the neighbours of
+movers look at their ties again. The other nodes just weigh their last wish against the
+communities' new sizes.
+
+A level runs on blocks of nodes that exchange packed arrays (see ``moves``). If a node has more arcs
+than a task may hold, or the ids are not bigints, it makes the same moves by joins (see ``ties``).
 All sums are exact and all draws depend on ids alone, so the partition depends only on the graph.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.algorithms.moves import GRAIN, LOTS, MANY, BlockLevel, Draw
 from knotwork.algorithms.ties import Ties, tracked_ties
 from knotwork.operators.groups import lookup, named_by_smallest_member
 from knotwork.operators.patterns import expand
 from knotwork.operators.projection import both_ways, weighted_pairs
-from knotwork.runtime import Snapshot, materialize, run_together, snapshot
+from knotwork.runtime import Snapshot, materialize, run_together, snapshot, task_edges
 
 TOLERANCE = 0.002
 # Neighbours that all moved at once would keep missing each other.
 _MOVING_SHARE = 0.65
-# A tie is one of many if it is this factor above chance, and as far below its node's strength.
-_MANY = 8
 # Once moves promise only this share of a level's gain, merging whole communities gets there sooner.
 _EXHAUSTED = 0.02
-# Modularity is added up in whole multiples of this, which makes the sum independent of its order.
-_GRAIN = 2.0**-58
 _NODE = ["id", "strength", "mirrors", "community"]
 
 
@@ -48,13 +50,12 @@ def louvain(
         raise ValueError("The tolerance must be positive")
     arcs, levels = _merged(both_ways(_whole_weights(edges, weight))), []
     while True:
-        volume = arcs.metrics["volume"] or 1
-        with tracked_ties(arcs) as ties:
-            members, settled = _move_nodes(ties, volume, tolerance, salt=len(levels))
-            levels.append(members.drop("mirrors"))
+        with _level(arcs) as level:
+            state, settled = _move_nodes(level, tolerance, salt=len(levels))
+            levels.append(level.members(state))
             if settled:
                 break
-            arcs = _merged(ties.between(members))
+            arcs = _merged(level.between(state))
     members = levels.pop()
     for finer in reversed(levels):
         lifted = lookup(finer, members.toDF("community", "merged"), "community")
@@ -102,38 +103,76 @@ def _merged(arcs: DataFrame) -> Snapshot:
         "src", "stack(2, other, amount, src, 0L) AS (dst, weight)"
     )
     pairs = looped.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
-    return snapshot(pairs, volume=F.sum("weight"))
+    return snapshot(pairs, volume=F.sum("weight"), unnamed=F.expr("count_if(src IS NULL)"))
+
+
+class _JoinLevel:
+    """The steps of a ``BlockLevel`` by joins, which divide a hub and take ids of any type."""
+
+    def __init__(self, ties: Ties, volume: int) -> None:
+        self._ties, self._volume = ties, volume
+
+    def start(self, opening: bool) -> Snapshot:
+        alone = "id AS community", "0L AS inside", "id AS wanted", "0L AS pull"
+        return _assess(self._ties.nodes.selectExpr("*", *alone), self._ties, self._volume, opening)
+
+    def step(self, state: Snapshot, draw: Draw) -> Snapshot:
+        drawn = f"pmod(xxhash64(id, {draw.salt}, {draw.step}), {LOTS}) < {draw.below}"
+        moves = f"wanted != community AND ({drawn} OR xxhash64(id) = {draw.keenest}L)"
+        store_moves = self._ties.move(state.frame.where(moves))
+        moved = state.frame.withColumn("community", F.expr(f"if({moves}, wanted, community)"))
+        assess = partial(_assess, moved, self._ties, self._volume)
+        return run_together(moved.sparkSession, assess, store_moves)[0]
 
+    def undo(self) -> None:
+        self._ties.undo()
 
-def _move_nodes(ties: Ties, volume: int, tolerance: float, salt: int) -> tuple[DataFrame, bool]:
-    """``id, mirrors, community`` after one level of moves, and whether none was worth making.
+    def members(self, state: Snapshot) -> DataFrame:
+        return state.frame.select("id", "community")
+
+    def between(self, state: Snapshot) -> DataFrame:
+        return self._ties.between(state.frame.select("id", "mirrors", "community"))
+
+
+@contextmanager
+def _level(arcs: Snapshot) -> Iterator[BlockLevel | _JoinLevel]:
+    """The level of these arcs, in blocks if they allow it. The snapshot is taken over."""
+    volume, budget = arcs.metrics["volume"] or 1, task_edges(arcs.frame.sparkSession)
+    numbered = dict(arcs.frame.dtypes)["src"] == "bigint" and not arcs.metrics["unnamed"]
+    hubs = arcs.frame.groupBy("src").count().where(f"count > {budget}")
+    if numbered and (arcs.rows <= budget or hubs.isEmpty()):
+        with closing(BlockLevel(arcs, volume)) as level:
+            yield level
+    else:
+        with tracked_ties(arcs) as ties:
+            yield _JoinLevel(ties, volume)
+
+
+def _move_nodes(
+    level: BlockLevel | _JoinLevel, tolerance: float, salt: int
+) -> tuple[Snapshot, bool]:
+    """The state after one level of moves, and whether none was worth making.
 
     A step that does not raise the modularity is tried again with fewer movers. The best move always
     takes part and is a gain on its own, so every level makes progress.
     """
-    alone = "id AS community", "0L AS inside", "id AS wanted", "0L AS pull"
-    state = _assess(ties.nodes.selectExpr("*", *alone), ties, volume, opening=salt == 0)
-    settled = (state.metrics["promised"] or 0) * _GRAIN < tolerance / 2
+    state = level.start(opening=salt == 0)
+    settled = (state.metrics["promised"] or 0) * GRAIN < tolerance / 2
     share = _MOVING_SHARE
     for step in () if settled else count():
-        drawn = f"pmod(xxhash64(id, {salt}, {step}), 1048576) < {int(share * 1048576)}"
-        moves = f"wanted != community AND ({drawn} OR xxhash64(id) = {state.metrics['keenest']}L)"
-        store_moves = ties.move(state.frame.where(moves))
-        moved = state.frame.withColumn("community", F.expr(f"if({moves}, wanted, community)"))
-        assess = partial(_assess, moved, ties, volume)
-        trial, _ = run_together(moved.sparkSession, assess, store_moves)
+        trial = level.step(state, Draw(salt, step, int(share * LOTS), state.metrics["keenest"]))
         gained = trial.metrics["modularity"] - state.metrics["modularity"]
-        if gained <= 0 and share * state.rows >= 0.1:
-            ties.undo()
+        if gained <= 0 and share * state.metrics["nodes"] >= 0.1:
+            level.undo()
             trial.release()
             share /= 2
             continue
         state.release()
         state = trial
         promised, so_far = state.metrics["promised"], state.metrics["modularity"]
-        if min(gained, promised) * _GRAIN < tolerance or promised < _EXHAUSTED * so_far:
+        if min(gained, promised) * GRAIN < tolerance or promised < _EXHAUSTED * so_far:
             break
-    return state.frame.select("id", "mirrors", "community"), settled
+    return state, settled
 
 
 def _assess(state: DataFrame, ties: Ties, volume: int, opening: bool = False) -> Snapshot:
@@ -153,8 +192,8 @@ def _assess(state: DataFrame, ties: Ties, volume: int, opening: bool = False) ->
         F.expr("sum(strength) AS there"), F.expr("count(*) = 1 AS lone")
     )
     expected = f"strength * ((there - if(option = community, strength, 0)) / {volume}D)"
-    in_grains = f"bigint((tie {{}} {expected}) / {volume}D / {_GRAIN!r}D)".format
-    one_of_many = f"{opening} AND tie BETWEEN {_MANY} * {expected} AND strength / {_MANY}"
+    in_grains = f"bigint((tie {{}} {expected}) / {volume}D / {GRAIN!r}D)".format
+    one_of_many = f"{opening} AND tie BETWEEN {MANY} * {expected} AND strength / {MANY}"
     appeal = f"if({one_of_many}, {in_grains('+')}, {in_grains('-')})"
     draw = f"if({one_of_many}, xxhash64(option), xxhash64(id, option))"
     ranking = f"fresh, {appeal}, option = community, {draw}, {in_grains('-')} AS worth"
@@ -176,4 +215,5 @@ def _assess(state: DataFrame, ties: Ties, volume: int, opening: bool = False) ->
         )
     )
     keenest = F.expr("max(struct(gain, xxhash64(id) AS node)).node")
-    return snapshot(choices, modularity=F.sum("stay"), promised=2 * F.sum("gain"), keenest=keenest)
+    totals = {"nodes": F.count("*"), "modularity": F.sum("stay"), "promised": 2 * F.sum("gain")}
+    return snapshot(choices, **totals, keenest=keenest)

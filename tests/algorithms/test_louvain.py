@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
+import numpy as np
+
 from knotwork.algorithms.louvain import louvain
+from knotwork.algorithms.parcels import xxhash64
 from knotwork.algorithms.ties import tracked_ties
 from knotwork.runtime import TASK_EDGES, snapshot
 from tests import brute_force
@@ -50,6 +53,27 @@ def test_no_edges_or_only_loops(spark):
     assert rows(louvain(edge_frame(spark, [(1, 1), (2, 2)]))) == [(1, 1), (2, 2)]
 
 
+def test_steps_keep_a_row_per_block_and_choose_as_the_joins_do(spark, snapshots):
+    edges = [((a - 50) << 56, (b - 50) << 56) for a, b, _ in noisy_groups(seed=2, size=100)]
+    edges += [*combinations(range(1, 13), 2), *((-(2**63), leaf) for leaf in range(20, 60))]
+    with settings(spark, {TASK_EDGES: 300}):
+        in_blocks = rows(louvain(edge_frame(spark, edges)))
+    steps = [sum(parts) for columns, parts in snapshots if "gain" in columns]
+    assert len(steps) > 2 and 2 < max(steps) <= 6
+
+    snapshots.clear()
+    with settings(spark, {TASK_EDGES: 1}):
+        assert rows(louvain(edge_frame(spark, edges))) == in_blocks
+    assert max(sum(parts) for columns, parts in snapshots if "gain" in columns) == len(in_blocks)
+
+
+def test_tasks_hash_ids_as_sql_does(spark):
+    ids = np.array([-(2**63), -1, 0, 7, 2**63 - 1])
+    hashes = "xxhash64(id)", "xxhash64(id, ~id)", "xxhash64(id, 0, 70000)"
+    expected = rows(frame(spark, zip(ids.tolist()), "id BIGINT").selectExpr("id", *hashes))
+    assert list(zip(ids, xxhash64(ids), xxhash64(ids, ~ids), xxhash64(ids, 0, 70_000))) == expected
+
+
 def level_arcs(spark, pairs: list[tuple]):
     """Unit arcs both ways, and an empty loop at every node."""
     arcs = [(a, b, 1) for a, b in brute_force.undirected(pairs)]
