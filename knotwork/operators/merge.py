stream_merge_readings: merge each batch in one pass

Symptom: Each batch of readings was deduplicated twice, joined to the stored rows again after the lookup had narrowed them, and copied to scratch space only to be read back.
Evidence: Streaming 1,648,000 readings read 18,625,227 rows in 41 scans and 82 stages. Two stages per later batch scanned and shuffled the same readings, and two more shuffled them again for the joins.
Fix: Where a lookup has narrowed the stored rows, new_rows removes repeated and stored keys in a single aggregation. Its result goes straight to the store, and postdated readings are merged apart only if there are any.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1722 -> 1338 s, shuffle 4.86 -> 3.60 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.11 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 388 -> 370 MB; at 6 GB of input CPU 6661 -> 5276 s, shuffle 29.84 -> 22.53 GB, spill 2.84 -> 2.28 GB, read 20.91 -> 18.78 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 973 -> 940 MB; with hot keys, at 1 GB of input CPU 1617 -> 1215 s, shuffle 4.74 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 3.40 -> 3.05 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 387 -> 371 MB.

@@ -7,18 +7,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from knotwork.operators.frames import union_all
 from knotwork.operators.groups import lookup
 
+_STORED = "_stored"
+
 
 def new_rows(
-    incoming: DataFrame, stored: DataFrame, keys: Sequence[str] | None = None
+    incoming: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str] | None = None,
+    *,
+    narrowed: bool = False,
 ) -> DataFrame:
     """What a merge inserts: one incoming row for each key that is not stored yet.
 
     The key is all columns unless given. Nulls equal each other, and so do NaNs. The stored table
     is narrowed to the incoming keys first, so that a small batch scans it without shuffling it.
+    ``narrowed`` says that a lookup has done so already. One aggregation of both tables then removes
+    repeated and stored keys together, and reads and shuffles ``incoming`` only once.
     """
     keys = list(keys or incoming.columns)
+    if narrowed:
+        both = union_all([incoming, stored.select(keys).withColumn(_STORED, F.lit(True))])
+        values = [F.expr(f"first(`{c}`) AS `{c}`") for c in incoming.columns if c not in keys]
+        merged = both.groupBy(keys).agg(F.max(_STORED).alias(_STORED), *values)
+        return merged.where(f"{_STORED} IS NULL").select(incoming.columns)
     distinct = incoming.dropDuplicates(keys)
     matched = lookup(stored.select(keys), distinct.select(keys), keys, "left_semi")
     return lookup(distinct, matched, keys, "left_anti")

@@ -16,7 +16,7 @@ from knotwork.operators.numbering import merge_id_spaces
 from knotwork.operators.profile import rejected_edges
 from knotwork.plans.plant import model
 from knotwork.plans.plant.model import FEEDS_INTO, LOGS, MACHINE, SENSOR
-from knotwork.runtime import materialize, run_together, snapshot, snapshot_scope
+from knotwork.runtime import materialize, run_together, snapshot_scope
 from knotwork.sources.csv import MALFORMED, read_csv_text
 from knotwork.sources.layout import Layout
 from knotwork.sources.store import NODES, Changes, Store
@@ -84,13 +84,13 @@ class StoredPlant:
         Its readings go to a table of their own, in which those need no lookup. A ``postdated`` one
         will be recent later without the stream having seen it so, and goes to the common table.
         """
-        edges = _reading_edges(logs, "postdated")
-        doubtful = _reading_edges(logs.where("NOT recent"))
-        fresh = snapshot(self._new_readings(edges, doubtful), postdated=F.count_if("postdated"))
-        tables = {STREAMED_EDGES: fresh.frame.where("NOT postdated").drop("postdated")}
-        if fresh.metrics["postdated"]:
-            tables[READING_EDGES] = fresh.frame.where("postdated").drop("postdated")
-        return Changes(append=tables | {NODES: self._new_ends(fresh.frame)}, layouts=_LAYOUTS)
+        due, postdated = logs.where("NOT postdated"), _reading_edges(logs.where("postdated"))
+        doubtful = _reading_edges(due.where("NOT recent"))
+        tables = {STREAMED_EDGES: self._new_readings(_reading_edges(due), doubtful)}
+        if not postdated.isEmpty():
+            tables[READING_EDGES] = self._new_readings(postdated, doubtful=postdated)
+        tables[NODES] = self._new_ends(_reading_edges(logs))
+        return Changes(append=tables, layouts=_LAYOUTS)
 
     def with_results(self, results: DataFrame) -> Changes:
         """Replace some of the ``RESULTS`` on all nodes, by label and number; null where absent."""
@@ -132,13 +132,13 @@ class StoredPlant:
 
     def _new_readings(self, edges: DataFrame, doubtful: DataFrame) -> DataFrame:
         stored = self._like(READING_EDGES, edges), self._like(STREAMED_EDGES, doubtful)
-        return new_rows(edges, union_all(stored), doubtful.columns)
+        return new_rows(edges, union_all(stored), narrowed=True)
 
     def _new_ends(self, edges: DataFrame) -> DataFrame:
         # The merge reads the ends several times, and there are far fewer of them than readings.
         ends = materialize(edges.selectExpr("inline(array(src, dst))").distinct())
         bare = _records(ends, listed=False)
-        return new_rows(bare, self._like(NODES, bare), ["id"])
+        return new_rows(bare, self._like(NODES, bare), ["id"], narrowed=True)
 
     def _like(self, table: str, rows: DataFrame) -> DataFrame:
         return self.store.find(self.name, table, rows.select(_LAYOUTS[table].lookup_key), like=rows)
@@ -148,10 +148,10 @@ def _end(label: str, number: str, end: str) -> str:
     return f"struct('{label}' AS label, {number} AS number) AS {end}"
 
 
-def _reading_edges(logs: DataFrame, *also: str) -> DataFrame:
+def _reading_edges(logs: DataFrame) -> DataFrame:
     ends = _end(SENSOR, "src_sensor_id", "src"), _end(MACHINE, "dst_machine_id", "dst")
     complete = logs.where(model.COMPLETE_READING)
-    return complete.selectExpr(*ends, f"'{LOGS}' AS type", *model.READING_PROPERTIES, *also)
+    return complete.selectExpr(*ends, f"'{LOGS}' AS type", *model.READING_PROPERTIES)
 
 
 def machine_records(machines: DataFrame) -> DataFrame:

@@ -35,6 +35,25 @@ def test_nulls_and_nans_match_what_is_stored(spark):
     assert rows(new_rows(incoming, frame(spark, known, schema))) == [("A", None), ("a", 0.0)]
 
 
+@pytest.mark.parametrize("narrowed", [False, True])
+def test_a_new_key_keeps_one_whole_row_however_odd_it_is(spark, narrowed):
+    schema = "name STRING, value DOUBLE, low INT, high INT"
+    known = [(None, math.nan, 1, 2), ("a", 0.0, 1, 2), ("a", 0.0, 3, 4), ("gone", 1.0, 1, 2)]
+    repeats = [(None, None, None, 2), (None, None, 3, None)]
+    incoming = frame(spark, [(None, math.nan), ("a", -0.0), ("", 0.0, 5, 6), *repeats], schema)
+    stored, keys = frame(spark, known, schema), ["name", "value"]
+    repeated, single = rows(new_rows(incoming, stored, keys, narrowed=narrowed))
+    assert repeated in repeats and single == ("", 0.0, 5, 6)
+    assert rows(new_rows(incoming.limit(0), stored, keys, narrowed=narrowed)) == []
+    assert new_rows(incoming, stored.limit(0), keys, narrowed=narrowed).count() == 4
+
+
+def test_a_merge_into_narrowed_rows_reads_each_side_once_and_shuffles_once(spark):
+    incoming, stored = (spark.range(n, 9).selectExpr("id", "id % 2 AS odd") for n in (0, 4))
+    plan = support.physical_plan(new_rows(incoming, stored, ["id"], narrowed=True))
+    assert (plan.count("Range ("), plan.count("Exchange")) == (2, 1)
+
+
 def test_numbers_are_consecutive_across_partitions_and_exact(spark):
     keys = spark.range(5000).selectExpr("xxhash64(id) AS key")
     with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):

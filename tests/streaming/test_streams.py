@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter
 from contextlib import ExitStack
@@ -22,7 +23,7 @@ from knotwork.plans.payments.model import read_nodes
 from knotwork.plans.plant import loading
 from knotwork.plans.plant import sql as plant_sql
 from knotwork.plans.transit import sql as transit_sql
-from knotwork.runtime import TASK_EDGES
+from knotwork.runtime import TASK_EDGES, materialize
 from knotwork.sources.schemas import SCHEMAS
 from knotwork.sources.store import Store
 from knotwork.sources.tables import read_table, read_tables
@@ -34,6 +35,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     frame,
+    physical_plan,
     rows,
     scanned_rows,
     settings,
@@ -195,6 +197,24 @@ def test_the_state_forgets_old_readings_and_still_none_is_lost_or_doubled(spark,
         assert_same_rows(rows(loading.StoredPlant(store).readings()), sent)
 
 
+def test_a_batch_of_readings_is_merged_without_a_copy_or_a_second_join(spark, store, snapshots):
+    first = [(1, 1, "noise", math.nan, "2024-03-10T08:00:00Z"), (1, 1, "noise", 0.0, "")]
+    second = [(1, 1, "noise", 2.0, ""), (2, 3, "", 0.0, "n/a")]
+    stored, incomplete = loading.StoredPlant(store), [(None, 7, "noise", 1.0, ""), (7, 7)]
+    for records in (2 * first, [], first + 2 * second + incomplete):
+        logs = frame(spark, records, SCHEMAS["sensor_logs"])
+        batch = materialize(logs.selectExpr("*", "false AS recent", "false AS postdated"))
+        snapshots.clear()
+        changes = stored.merge_streamed_readings(batch)
+        plan = physical_plan(changes.append[loading.STREAMED_EDGES])
+        assert [columns for columns, _ in snapshots] == [["label", "number"]]
+        stored.commit(changes)
+    assert "LeftSemi" in plan and "LeftAnti" not in plan
+    assert_same_rows(rows(stored.readings()), first + second)
+    ends = [("Machine", 1), ("Machine", 3), ("Sensor", 1), ("Sensor", 2)]
+    assert rows(store.load_graph(loading.GRAPH).nodes.select("label", "number")) == ends
+
+
 def test_feeds(spark, replay, store, awkward_dir):
     machines = read_table(spark, awkward_dir, "machines")
     replay("machine_feeds", lambda feeds, sink: plant.start_feeds(feeds, machines, sink))
