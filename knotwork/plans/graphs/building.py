@@ -16,6 +16,7 @@ from knotwork.operators.projection import with_known_ends
 from knotwork.runtime import Snapshot, run_together, snapshot, snapshot_scope
 from knotwork.sources.csv import infer_schema, read_csv
 from knotwork.sources.layout import edge_layout
+from knotwork.sources.records import read_records
 from knotwork.sources.schemas import SchemaMismatch
 from knotwork.sources.store import EDGES, NODES, Changes, Store
 
@@ -72,7 +73,7 @@ def build_graph(
     spark, elements = store.spark, [*labels, *(table.type for table in edges)]
     with snapshot_scope(spark):
         read = run_together(spark, *(partial(_read, spark, table) for table in (*nodes, *edges)))
-        keys = {t.label: held.frame.select(_field(held, t, t.id)) for t, held in zip(nodes, read)}
+        keys = {t.label: held.select(_field(held, t, t.id)) for t, held in zip(nodes, read)}
         ids = _Ids({label: type_of(key.toDF("key"), "key") for label, key in keys.items()})
         steps = (partial(_judge_nodes, t, held, ids) for t, held in zip(nodes, read))
         node_rows = run_together(spark, *steps)
@@ -81,11 +82,11 @@ def build_graph(
         edge_rows = run_together(spark, *(partial(_judge_edges, *p, ids, known) for p in pairs))
 
         rejected, report = [], []
-        for element, held, judged in zip(elements, read, node_rows + edge_rows):
+        for element, judged in zip(elements, node_rows + edge_rows):
             refused = judged.frame.where("reason IS NOT NULL").withColumn("element", F.lit(element))
             rejected.append(refused.selectExpr("element", "reason", "to_json(row) row", "copies"))
-            stored = judged.metrics["stored"]
-            report.append((element, held.rows, stored, held.rows - stored))
+            total, stored = judged.metrics["total"], judged.metrics["stored"]
+            report.append((element, total, stored, total - stored))
         counts = "rows_read BIGINT, rows_stored BIGINT, rows_rejected BIGINT"
         tables = {
             NODES: _accepted(node_rows, "id", "array(id.label) AS labels"),
@@ -111,44 +112,56 @@ class _Ids:
         return F.struct(F.lit(label).alias("label"), typed.alias("key"))
 
 
-def _read(spark: SparkSession, table: NodeTable | EdgeTable) -> Snapshot:
-    """Each record as one struct, ``row``. An edge's ends are text, until their nodes type them."""
+def _read(spark: SparkSession, table: NodeTable | EdgeTable) -> DataFrame:
+    """Each record as one struct, ``row``. An edge's ends are text, until their nodes type them.
+
+    Every use of the result parses the files, so a table is judged in a single pass.
+    """
     keys = [table.id] if isinstance(table, NodeTable) else [table.source, table.target]
     ends = dict.fromkeys(keys if isinstance(table, EdgeTable) else [], "string")
-    schema = infer_schema(spark, table.path, {**table.types, **ends})
+    records = read_records(spark, table.path)
+    schema = infer_schema(spark, table.path, {**table.types, **ends}, records=records)
     if not schema.fields:
         columns = dict.fromkeys(keys, "string") | dict(table.types) | ends
         schema = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
-    return snapshot(read_csv(spark, table.path, schema).select(F.struct("*").alias("row")))
+    return read_csv(spark, table.path, schema, records=records).select(F.struct("*").alias("row"))
 
 
-def _field(held: Snapshot, table: NodeTable | EdgeTable, name: str) -> Column:
-    names = held.frame.schema["row"].dataType.names
+def _field(held: DataFrame, table: NodeTable | EdgeTable, name: str) -> Column:
+    names = held.schema["row"].dataType.names
     if name.lower() not in map(str.lower, names):
         raise SchemaMismatch(f"{table.path} has the headers {names}, and no {name!r}")
     return F.col("row")[name]
 
 
-def _judge_nodes(table: NodeTable, held: Snapshot, ids: _Ids) -> Snapshot:
+def _judge_nodes(table: NodeTable, held: DataFrame, ids: _Ids) -> Snapshot:
     """``id, row, reason, copies``, where the rows without a reason are the nodes."""
-    keyed = held.frame.withColumn("id", ids.of(table.label, _field(held, table, table.id)))
-    firsts = keyed.groupBy("id").agg(F.expr("min(row) AS row"), F.expr("count(*) AS rows"))
-    outcomes = "stack(2, NULL, 1L, 'repeated key', rows - 1) AS (reason, copies)"
-    named = firsts.where("id.key IS NOT NULL").selectExpr("id", "row", outcomes).where("copies > 0")
-    unnamed = keyed.where("id.key IS NULL").selectExpr("*", "'null key' AS reason", "1L AS copies")
-    return snapshot(named.unionByName(unnamed), stored=F.expr("count_if(reason IS NULL)"))
+    keyed = held.withColumn("id", ids.of(table.label, _field(held, table, table.id)))
+    # Rows without a key are no repeats of each other, so each is a group of its own.
+    keyed = keyed.withColumn("keyless", F.when(F.isnull("id.key"), F.monotonically_increasing_id()))
+    groups = keyed.groupBy("id", "keyless")
+    firsts = groups.agg(F.expr("min(row) AS row"), F.expr("count(*) AS rows"))
+    reason = "if(id.key IS NULL, 'null key', NULL)"
+    outcomes = f"stack(2, {reason}, 1L, 'repeated key', rows - 1) AS (reason, copies)"
+    return _counted(firsts.selectExpr("id", "row", outcomes).where("copies > 0"))
 
 
-def _judge_edges(table: EdgeTable, held: Snapshot, ids: _Ids, known: DataFrame) -> Snapshot:
+def _judge_edges(table: EdgeTable, held: DataFrame, ids: _Ids, known: DataFrame) -> Snapshot:
     """``src, dst, type, row, reason, copies``, where the rows without a reason are the edges."""
     source, target = (_field(held, table, name) for name in (table.source, table.target))
     ends = {"src": ids.of(table.source_label, source), "dst": ids.of(table.target_label, target)}
     reason = F.when(source.isNull() | target.isNull(), "null end")
     reason = reason.when(F.expr("NOT (src_known AND dst_known)"), "unknown end")
     outcome = {"type": F.lit(table.type), "reason": reason, "copies": F.expr("1L")}
-    judged = with_known_ends(held.frame.withColumns(ends), known, known).withColumns(outcome)
+    judged = with_known_ends(held.withColumns(ends), known, known).withColumns(outcome)
     named = judged.withMetadata("row", {"ends": [table.source.lower(), table.target.lower()]})
-    return snapshot(named.drop("src_known", "dst_known"), stored=F.expr("count_if(reason IS NULL)"))
+    return _counted(named.drop("src_known", "dst_known"))
+
+
+def _counted(judged: DataFrame) -> Snapshot:
+    """Judged rows, with the ``total`` of records that they stand for and the number ``stored``."""
+    total, stored = F.expr("coalesce(sum(copies), 0)"), F.expr("count_if(reason IS NULL)")
+    return snapshot(judged, total=total, stored=stored)
 
 
 def _accepted(tables: list[Snapshot], *own: str) -> DataFrame:

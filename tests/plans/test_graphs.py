@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import asdict
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 
@@ -13,6 +14,7 @@ from knotwork.__main__ import main
 from knotwork.plans.graphs.building import REJECTED, EdgeTable, NodeTable, build_graph
 from knotwork.plans.graphs.queries import graph_run_algorithm_job
 from knotwork.plans.graphs.running import run_algorithm
+from knotwork.sources import records
 from tests import brute_force
 from tests.support import assert_same_rows, frame, rows, sql_rows
 
@@ -51,6 +53,37 @@ def test_any_tables_become_a_graph_with_their_columns_as_properties(spark, tmp_p
     assert "rows" not in store.row_counts("clubs") and store.unused_folders() == []
 
 
+def test_a_build_finds_record_starts_once_and_keeps_one_copy_per_table(tmp_path, store, snapshots):
+    with patch.object(records, "_beginnings", wraps=records._beginnings) as first_pass:
+        build_graph(store, "clubs", *club_tables(tmp_path))
+    assert (first_pass.call_count, len(snapshots)) == (len(FILES), len(FILES))
+
+
+def test_keyless_and_repeated_rows_and_empty_tables_are_all_accounted_for(tmp_path, store):
+    tables = club_tables(tmp_path)
+    (tmp_path / "people.csv").write_text("id,name\n,Al\n,Al\n,Bo\n1,Di\n1,Cy\n1,Cy\n")
+    (tmp_path / "clubs.csv").write_text("code\n")
+    (tmp_path / "members.csv").write_text("who,club\n1,x\n1,x\n1,\n")
+    report = build_graph(store, "clubs", *tables)
+    assert rows(report) == [("Club", 0, 0, 0), ("IN", 3, 0, 3), ("Person", 6, 1, 5)]
+    assert rows(store.read("clubs", REJECTED)) == [
+        ("IN", "null end", '{"who":"1"}', 1),
+        *[("IN", "unknown end", '{"who":"1","club":"x"}', 1)] * 2,
+        *[("Person", "null key", '{"name":"Al"}', 1)] * 2,
+        ("Person", "null key", '{"name":"Bo"}', 1),
+        ("Person", "repeated key", '{"id":1,"name":"Cy"}', 2),
+    ]
+
+
+def test_a_malformed_edge_fails_the_build_and_saves_nothing(tmp_path, store):
+    tables = club_tables(tmp_path)
+    # The short record is made up for the test.
+    (tmp_path / "members.csv").write_text("who,club\n1,x\n1\n")
+    with pytest.raises(Exception, match="Malformed record"):
+        build_graph(store, "clubs", *tables)
+    assert not store.exists("clubs")
+
+
 def test_the_command_line_builds_a_graph_and_ranks_its_nodes(spark, tmp_path, store):
     nodes, edges = ([json.dumps(asdict(t)) for t in tables] for tables in club_tables(tmp_path))
     main(["build-graph", store.root, "clubs", "--nodes", *nodes, "--edges", *edges])
