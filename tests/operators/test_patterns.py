@@ -32,6 +32,20 @@ def test_common_neighbors_by_arrays_by_joins_and_by_both(spark, max_packed):
     assert rows(found) == expected
 
 
+@pytest.mark.parametrize("max_packed", [2048, 3])
+def test_common_neighbors_with_a_count_given_and_an_end_filtered_out(spark, max_packed):
+    edges = [(src, dst, kind) for src in (1, 2, 3) for dst, kind in ((7, "a"), (8, "b"))]
+    edges += [(1, 7, "a"), (1, 9, "a")]
+    found = patterns.count_common_neighbors(
+        frame(spark, [(1, 2, 1), (1, 3, 1), (2, 3, 1)], "src BIGINT, dst BIGINT, a BIGINT"),
+        frame(spark, edges, TYPED),
+        {"a": ["a"], "b": ["b"]},
+        max_packed,
+        filter_ends=lambda ends: ends.where("src != 2"),
+    )
+    assert rows(found) == [(1, 3, 1, 2, 1, 1)]
+
+
 def test_every_edge_counts_towards_making_a_hub(spark):
     cards = [(1, 8, "card"), (2, 8, "card"), (2, 8, "card"), (1, 9, "card"), (2, 9, "card")]
     edges = frame(spark, [*cards, (3, 9, "other"), (3, 9, "other")], TYPED)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from itertools import combinations, product
 
@@ -10,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from knotwork import Graph
+from knotwork.operators.patterns import MAX_PACKED_NEIGHBORS
 from knotwork.plans.payments import exploration, job, links, queries, scoring
 from knotwork.plans.payments.links import LinkRules
 from knotwork.plans.payments.model import FLAG, FRAUD_RISK_USER, LINKS, read_graph
 from knotwork.sources.schemas import SCHEMAS, SchemaMismatch
 from tests import brute_force
-from tests.support import assert_same_rows, frame, rows, sql_rows, write_tables
+from tests.support import assert_same_rows, frame, physical_plan, rows, sql_rows, write_tables
 
 USERS = [*range(1, 10), *range(11, 20)]
 HOLDERS = {
@@ -197,3 +199,31 @@ def test_the_backtest_agrees_with_applying_each_setting(spark, any_dir):
         counts = max(Counter(group.values()).values()), rediscovered, found
         expected.append((limit, least, len(linked), *counts))
     assert rows(queries.fraud_rule_backtest_job(spark, any_dir)) == expected
+
+
+def test_likely_duplicates_compare_only_hubs_pair_by_pair(spark, small_export):
+    plan = physical_plan(links.likely_duplicates(read_graph(spark, small_export)))
+    assert set(re.findall(r"array_intersect\(src_(\w+)#", plan)) == {"hub"}
+    assert "pay_edges" not in plan
+
+
+@pytest.mark.parametrize(("parallel", "best"), [(11, 2 / 3), (MAX_PACKED_NEIGHBORS + 1, 2 / 4)])
+def test_likely_duplicates_with_nulls_repeats_and_holders_who_are_no_users(spark, parallel, best):
+    nodes = [(user, ["User"]) for user in (1, 2, 2, 4, 5, None)] + [(3, ["Shop"]), (6, None)]
+    holders = {101: [1, 1, 2, 3, 6, None], 102: [0, 2, 4], 103: [5], None: [2, 4, 5]}
+    edges = [(src, dst, "HAS_CC") for dst, sources in holders.items() for src in sources]
+    edges += [(1, 101, "USED"), (4, 101, None), (5, 101, "P2P")]
+    edges += [(1, 301, "HAS_IP")] * parallel + [(2, 301, "HAS_IP"), (5, 301, "HAS_IP")]
+    graph = Graph(
+        frame(spark, nodes, "id BIGINT, labels ARRAY<STRING>"),
+        frame(spark, edges, "src BIGINT, dst BIGINT, type STRING"),
+    )
+    # A null target makes 2 and 5 candidates, but is in a set only for pairs counted by joins.
+    assert rows(links.likely_duplicates(graph)) == [
+        (1, 1, 2, best),
+        (2, 1, 1, best),
+        (2, 2, 4, 1 / 3),
+        (2, 3, 5, 1 / 4),
+        (4, 1, 2, 1 / 3),
+        (5, 1, 2, 1 / 4),
+    ]
