@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from functools import partial
 from itertools import product
 
 import pytest
@@ -46,6 +47,15 @@ def test_common_neighbors_with_a_count_given_and_an_end_filtered_out(spark, max_
     assert rows(found) == [(1, 3, 1, 2, 1, 1)]
 
 
+@pytest.mark.parametrize("max_packed", [2048, 1])
+def test_a_null_end_has_common_neighbors_unless_the_ends_are_filtered(spark, max_packed):
+    edges = frame(spark, [(src, 7, "a") for src in (None, 1, 1, 2)], TYPED)
+    pairs = frame(spark, [(None, 1), (2, None), (1, 2)], "src BIGINT, dst BIGINT")
+    count = partial(patterns.count_common_neighbors, pairs, edges, {"a": ["a"]}, max_packed)
+    assert rows(count()) == [(*pair, 1, 1) for pair in rows(pairs)]
+    assert rows(count(filter_ends=lambda ends: ends)) == [(1, 2, 1, 1)]
+
+
 def test_every_edge_counts_towards_making_a_hub(spark):
     cards = [(1, 8, "card"), (2, 8, "card"), (2, 8, "card"), (1, 9, "card"), (2, 9, "card")]
     edges = frame(spark, [*cards, (3, 9, "other"), (3, 9, "other")], TYPED)

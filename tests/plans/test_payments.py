@@ -207,6 +207,16 @@ def test_likely_duplicates_compare_only_hubs_pair_by_pair(spark, small_export):
     assert "pay_edges" not in plan
 
 
+def test_likely_duplicates_hash_the_users_and_shuffle_no_whole_sets(spark, small_export):
+    plan = physical_plan(links.likely_duplicates(read_graph(spark, small_export)))
+    assert set(re.findall(r"ShuffledHashJoin .*, (\w+), BuildRight", plan)) == {"LeftSemi", "Inner"}
+    assert not re.search(r"Exchange .*\n.*partial_collect_set", plan)
+
+
+def test_an_empty_graph_has_no_likely_duplicates(spark, empty_dir):
+    assert rows(links.likely_duplicates(read_graph(spark, empty_dir))) == []
+
+
 @pytest.mark.parametrize(("parallel", "best"), [(11, 2 / 3), (MAX_PACKED_NEIGHBORS + 1, 2 / 4)])
 def test_likely_duplicates_with_nulls_repeats_and_holders_who_are_no_users(spark, parallel, best):
     nodes = [(user, ["User"]) for user in (1, 2, 2, 4, 5, None)] + [(3, ["Shop"]), (6, None)]
