@@ -205,6 +205,7 @@ def test_likely_duplicates_compare_only_hubs_pair_by_pair(spark, small_export):
     plan = physical_plan(links.likely_duplicates(read_graph(spark, small_export)))
     assert set(re.findall(r"array_intersect\(src_(\w+)#", plan)) == {"hub"}
     assert "pay_edges" not in plan
+    assert "pay_nodes" not in plan
 
 
 def test_likely_duplicates_hash_the_users_and_shuffle_no_whole_sets(spark, small_export):
